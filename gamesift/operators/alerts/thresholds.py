@@ -3,6 +3,7 @@
 Polling is replayed for any number of poll times at once: each event is assigned to the few polls that see it.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,11 +21,13 @@ USER_POLL_INTERVAL = timedelta(minutes=10)
 USER_WINDOW = timedelta(minutes=15)
 
 
-def counts_per_minute(collected: DataFrame, samples: int = 3) -> DataFrame:
+def counts_per_minute(
+    collected: DataFrame, samples: int = 3, sample_columns: Sequence[str] = ("distinct_id", "properties")
+) -> DataFrame:
     """Per event name and minute: the `event_count` and the first few events as `sample_events`."""
     key = ["event_name", "minute_start"]
     minutes = collected.withColumn("minute_start", F.date_trunc("minute", "event_timestamp"))
-    sample = F.struct("event_timestamp", "event_id", "distinct_id", "properties")
+    sample = F.struct("event_timestamp", "event_id", *sample_columns)
     counts = minutes.groupBy(*key).agg(F.count("*").alias("event_count"))
     return counts.join(smallest_values(minutes, key, sample, samples, "sample_events"), key)
 

@@ -16,11 +16,26 @@ HORIZONS = (0, 1, 3, 7, 14, 21, 30, 45, 60, 75, *range(90, 361, 30))
 CELL = ("install_date", "platform", "country", "mediasource", "campaign_name", "media_type")
 PLAYER_NAMES = {"first_platform": "platform", "first_country": "country", "first_mediasource": "mediasource"}
 
+# Each measure of a horizon, and whether it counts all days up to the horizon or that day alone.
+MEASURES = {
+    "total_net_revenue": "<=",
+    "total_net_revenue_15_pct": "<=",
+    "ftds": "<=",
+    "retention": "=",
+    "payers_retention": "=",
+}
+
 # The stores' standard cut of a purchase, and the cut assumed for partners on a 'fixed_15' net share.
 STORE_FEE = Decimal("0.30")
 FIXED_FEE = Decimal("0.15")
 
 
+def with_install_periods(rows: DataFrame) -> DataFrame:
+    """Add the `install_week`, `install_month` and `install_year` that reports group and filter by."""
+    periods = {f"install_{grain}": period_start(F.col("install_date"), grain) for grain in ("week", "month")}
+    return rows.withColumns({**periods, "install_year": F.year("install_date")})
+
+
 def cohort_cells(players: DataFrame, costs: DataFrame) -> DataFrame:
     """Installs and spend per `CELL`. Spend without installs and installs without spend both stay."""
     installs = players.withColumnsRenamed(PLAYER_NAMES).dropna(subset="install_date").select(*CELL, "distinct_id")
@@ -35,9 +50,8 @@ def cohort_cells(players: DataFrame, costs: DataFrame) -> DataFrame:
             money_total(F.col("rt_cost")).alias("rt_cost"),
         )
     )
-    periods = {f"install_{grain}": period_start(F.col("install_date"), grain) for grain in ("week", "month")}
     is_test = is_true(F.col("campaign_name").rlike("(?i)(?<![a-z])test(?![a-z])"))
-    return cells.withColumns({**periods, "install_year": F.year("install_date"), "is_test_campaign": is_test})
+    return with_install_periods(cells).withColumn("is_test_campaign", is_test)
 
 
 def cohort_cube(
@@ -60,7 +74,7 @@ def cohort_cube(
         return F.sum("purchase_revenue") * (1 - fee) + F.sum("ad_revenue")
 
     # Ages between two horizons count alike, so merging them leaves few rows for the wide aggregate.
-    next_horizon = F.coalesce(*(F.when(age <= horizon, horizon) for horizon in sorted(horizons)))
+    next_horizon = F.expr(f"CASE {' '.join(f'WHEN age <= {day} THEN {day}' for day in sorted(horizons))} END")
     is_on_horizon = age.isin(*horizons)
     steps = (
         days.select("distinct_id", "event_date", "count_purchases", "purchase_revenue", "ad_revenue")
@@ -77,12 +91,11 @@ def cohort_cube(
             F.count_if(is_on_horizon & first_paid.isNotNull()).alias("payers_retention"),
         )
     )
-    measures = {"ltv_total_net_revenue": F.sum("total_net_revenue"), "ltv_ftds": F.sum("ftds")}
-    for horizon in horizons:
-        so_far, that_day = F.col("horizon") <= horizon, F.col("horizon") == horizon
-        for measure in ("total_net_revenue", "total_net_revenue_15_pct", "ftds"):
-            measures[f"d{horizon}_{measure}"] = F.sum(F.when(so_far, F.col(measure)))
-        for measure in ("retention", "payers_retention"):
-            measures[f"d{horizon}_{measure}"] = F.sum(F.when(that_day, F.col(measure)))
+    measures = {
+        f"d{horizon}_{measure}": F.expr(f"sum({measure}) FILTER (WHERE horizon {comparison} {horizon})")
+        for horizon in horizons
+        for measure, comparison in MEASURES.items()
+    }
+    measures |= {"ltv_total_net_revenue": F.sum("total_net_revenue"), "ltv_ftds": F.sum("ftds")}
     outcomes = steps.groupBy(*CELL).agg(*named(measures))
     return join_null_safe(cohort_cells(players, costs), outcomes, CELL, "left").fillna(0, list(measures))

@@ -6,10 +6,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamesift.functions.logic import named, record
+from gamesift.functions.logic import named
 from gamesift.functions.numbers import or_zero, percent, ratio, rounded_quotient, total
 from gamesift.functions.times import GRAINS, period_start, periods_of
-from gamesift.operators.cohorts.cube import HORIZONS
+from gamesift.operators.cohorts.cube import CELL, HORIZONS, MEASURES
+from gamesift.operators.filters import dimension_values
 
 LIFETIME = "ltv"
 DIMENSIONS = (
@@ -65,41 +66,28 @@ def horizon_sums(
     and `is_mature` tells whether that has reached the horizon. With `fixed_net_share`, cells on a 'fixed_15'
     share count their revenue at that fee, except for lifetime revenue.
     """
+    rows = [", ".join([str(day), *(f"d{day}_{measure}" for measure in MEASURES)]) for day in horizons]
+    rows.append("NULL, ltv_total_net_revenue, ltv_total_net_revenue, ltv_ftds, NULL, NULL")
+    per_horizon = f"stack({len(rows)}, {', '.join(rows)}) AS (day, {', '.join(MEASURES)})"
     is_fixed = (F.col("net_share") == "fixed_15") & fixed_net_share
+    net_revenue = F.when(is_fixed, F.col("total_net_revenue_15_pct")).otherwise(F.col("total_net_revenue"))
     youngest = F.datediff(F.lit(today), F.max("install_date"))
-
-    def at(horizon: int) -> Column:
-        revenue = f"d{horizon}_total_net_revenue"
-        return record(
-            horizon=f"d{horizon}",
-            is_mature=youngest >= horizon,
-            net_revenue=total(F.when(is_fixed, F.col(f"{revenue}_15_pct")).otherwise(F.col(revenue))),
-            ftds=total(f"d{horizon}_ftds"),
-            retained=total(f"d{horizon}_retention"),
-            retained_payers=total(f"d{horizon}_payers_retention"),
-        )
-
-    lifetime = record(
-        horizon=LIFETIME,
-        is_mature=True,
-        net_revenue=total("ltv_total_net_revenue"),
-        ftds=total("ltv_ftds"),
-        retained=None,
-        retained_payers=None,
-    )
-    groups = (
+    return (
         cube.where(F.col("install_date") < today)
-        .groupBy(*dimensions)
+        .selectExpr("*", per_horizon)
+        .groupBy(*dimensions, "day")
         .agg(
-            (total("cost") + total("rt_cost") if add_retargeting else total("cost")).alias("cost"),
-            total("installs").alias("installs"),
-            total("ltv_ftds").alias("ltv_ftds"),
-            F.count_distinct("install_date").alias("install_days"),
+            F.coalesce(F.concat(F.lit("d"), "day"), F.lit(LIFETIME)).alias("horizon"),
+            (youngest >= or_zero("day")).alias("is_mature"),
             youngest.alias("diff_from_today"),
-            F.array(*map(at, horizons), lifetime).alias("horizons"),
+            F.count_distinct("install_date").alias("install_days"),
+            (total("cost") + total("rt_cost") if add_retargeting else total("cost")).alias("cost"),
+            total(net_revenue).alias("net_revenue"),
+            *(total(count).alias(count) for count in ("installs", "ftds", "ltv_ftds")),
+            F.sum("retention").alias("retained"),
+            F.sum("payers_retention").alias("retained_payers"),
         )
     )
-    return groups.where(F.col("install_days") > 0).select("*", F.inline("horizons")).drop("horizons")
 
 
 def acquisition_report(sums: DataFrame, dimensions: Sequence[str]) -> DataFrame:
@@ -157,6 +145,13 @@ def periods_ago(today: date, grain: str, count: int) -> Column:
     return F.date_sub(current, count * {"day": 1, "week": 7}[grain])
 
 
+def filter_options(cells: DataFrame, today: date) -> DataFrame:
+    """Every `label` that occurs in each campaign `dimension`, with its `installs`; spend alone lists it too."""
+    dimensions = {name: F.col(name) for name in CELL if name != "install_date"}
+    options = dimension_values(cells.where(F.col("install_date") < today), dimensions, F.col("installs"))
+    return options.dropna(subset="label").withColumnRenamed("users", "installs")
+
+
 def monthly_spend(cells: DataFrame, today: date) -> DataFrame:
     """Cost per month and platform with a total, and the month's cost if its daily average were to hold."""
     month = F.col("spend_month")

@@ -1,4 +1,9 @@
-"""The vocabulary of the wide event log: names, times, order and what counts as revenue."""
+"""The vocabulary of the wide event log: names, times, order and what counts as revenue.
+
+Columns are immutable and each one costs several calls into the JVM to build, so the common ones are cached.
+"""
+
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,23 +37,28 @@ PENNY_PRICE = 0.01
 TEST_CURRENCY = "UAH"
 
 
+@cache
 def is_event(*names: str) -> Column:
     return F.col("mp_event_name").isin(*names)
 
 
+@cache
 def has_user() -> Column:
     return F.col("distinct_id").isNotNull()
 
 
+@cache
 def event_millis() -> Column:
     """The event time in epoch milliseconds."""
     return F.col("res_timestamp").cast("bigint")
 
 
+@cache
 def event_time() -> Column:
     return F.timestamp_millis(event_millis())
 
 
+@cache
 def is_paid_purchase() -> Column:
     """A successful purchase with a known price and currency that is not a test purchase."""
     is_real = (F.col("price_original") != PENNY_PRICE) & (F.col("currency") != TEST_CURRENCY)

@@ -1,13 +1,16 @@
-"""Fraud patterns that depend on the order of a player's balances."""
+"""Fraud patterns that depend on the order of a player's balances.
+
+They sort whatever events they are given. Narrowing those first to the players with a `balance_swing` or a
+`tutorial_peak` gives the same result and spares most of the log that work.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamesift.functions.logic import any_of, is_true
-from gamesift.functions.numbers import nearest_whole, or_zero
+from gamesift.functions.numbers import or_zero
 from gamesift.operators.events import TIE_BREAKERS, event_millis
-from gamesift.operators.filters import only_users
-from gamesift.operators.fraud.daily_patterns import has_balance, whole_credits, whole_metapoints
+from gamesift.operators.fraud.daily_patterns import has_balance, in_tutorial, whole_credits, whole_metapoints
 from gamesift.operators.fraud.policy import DEFAULT_POLICY, FraudPolicy
 from gamesift.operators.metrics.rollups import player_chapter_days
 from gamesift.operators.sequences import filter_by_neighbors
@@ -16,14 +19,9 @@ from gamesift.operators.sequences import filter_by_neighbors
 REWARD_REACH = {"previous": -1, "next": 1, "next_but_one": 2}
 
 
-def balance_jumps(events: DataFrame, population: DataFrame, policy: FraudPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Players whose balance leaps from one event to the next with no reward event nearby.
-
-    This sorts every balance of the population. Narrowing that to the players with a `balance_swing` first
-    gives the same result and spares most of the log the shuffle.
-    """
-    in_period = events.where((F.col("event_date") >= policy.period_start) & has_balance())
-    balances = only_users(in_period, population).select(
+def balance_jumps(events: DataFrame, policy: FraudPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Players whose balance leaps from one event to the next with no reward event nearby."""
+    balances = events.where((F.col("event_date") >= policy.period_start) & has_balance()).select(
         "distinct_id",
         event_millis().alias("time_ms"),
         *TIE_BREAKERS,
@@ -52,21 +50,15 @@ def balance_jumps(events: DataFrame, population: DataFrame, policy: FraudPolicy
     )
 
 
-def high_tutorial_balance(
-    events: DataFrame, population: DataFrame, policy: FraudPolicy = DEFAULT_POLICY
-) -> DataFrame:
+def high_tutorial_balance(events: DataFrame, policy: FraudPolicy = DEFAULT_POLICY) -> DataFrame:
     """Players who open or close a day's tutorial chapter rich in credits, and paid in none of those."""
-    tutorial = events.where(
-        (F.col("event_date") >= policy.period_start)
-        & nearest_whole(F.col("chapter")).between(1, policy.last_tutorial_chapter)
-    )
+    tutorial = events.where((F.col("event_date") >= policy.period_start) & in_tutorial(policy))
     opening, closing = F.col("first_credit_balance"), F.col("last_credit_balance")
     rich_chapters = player_chapter_days(tutorial).where(
         (opening > policy.max_tutorial_opening_credits) | (closing > policy.max_tutorial_closing_credits)
     )
     return (
-        only_users(rich_chapters, population)
-        .groupBy("distinct_id")
+        rich_chapters.groupBy("distinct_id")
         .agg(
             F.max(opening).alias("max_first_balance"),
             F.max(closing).alias("max_last_balance"),

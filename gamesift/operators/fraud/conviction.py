@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamesift.functions.logic import any_of
-from gamesift.functions.numbers import or_zero
 from gamesift.functions.times import instant
 from gamesift.operators.events import PENNY_PRICE, PURCHASE, has_user, is_event
 from gamesift.operators.filters import STUDIO_COUNTRIES, is_outside
@@ -47,16 +46,17 @@ def merge_manual_flags(convicted: DataFrame, previous: DataFrame, run_time: date
         .where(F.col("is_convicted") | F.col("is_manual"))
         .select(
             "distinct_id",
-            or_zero(F.col("is_manual").cast("int")).alias("manual_flag"),
-            *(or_zero(flag).alias(flag) for flag in FLAGS),
+            F.col("is_manual").cast("int").alias("manual_flag"),
+            *FLAGS,
             F.coalesce("since", instant(run_time)).alias("inserted_at"),
         )
+        .fillna(0)
     )
 
 
 def _is_convicted(platform: PlatformPolicy, policy: FraudPolicy) -> Column:
     def any_flag(patterns: Iterable[str]) -> Column:
-        return any_of(F.col(f"{pattern}_flag") == 1 for pattern in patterns)
+        return F.array_contains(F.array(F.lit(0), *(f"{pattern}_flag" for pattern in patterns)), 1)
 
     ignored = {*policy.supporting_patterns, *platform.ignored}
     is_recent = F.greatest("install_date", "last_purchase_date") >= platform.cutoff

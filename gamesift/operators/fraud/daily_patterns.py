@@ -6,6 +6,7 @@ are reduced to player-days before the first shuffle, which makes a device farm n
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -154,6 +155,23 @@ def privacy_abandonment(policy: FraudPolicy) -> DailyPattern:
     )
 
 
+def penny_purchases(policy: FraudPolicy) -> DailyPattern:
+    """Bought at a hundredth of a currency unit, a price that no product has."""
+    is_penny = is_event(log.PURCHASE) & (F.col("price_original") == log.PENNY_PRICE)
+    count = F.sum("pennies")
+    return DailyPattern(
+        name="suspicious_purchase",
+        reads=is_penny,
+        per_day={"pennies": F.count_if(is_penny), "penny_ms": F.max(F.when(is_penny, event_millis()))},
+        evidence={
+            "penny_purchases": count,
+            "last_penny_time": F.timestamp_millis(F.max("penny_ms")),
+            "is_repeated": count > 1,
+        },
+        flagged=count > 0,
+    )
+
+
 def high_balance(policy: FraudPolicy) -> DailyPattern:
     """Held more credits or metapoints than can be earned."""
     is_high = (whole_credits() > policy.max_credits) | (whole_metapoints() > policy.max_metapoints)
@@ -184,14 +202,35 @@ def balance_swing(policy: FraudPolicy) -> DailyPattern:
     )
 
 
+def tutorial_peak(policy: FraudPolicy) -> DailyPattern:
+    """Not fraud itself: a tutorial balance that would be suspicious if it opened or closed a chapter."""
+    limit = min(policy.max_tutorial_opening_credits, policy.max_tutorial_closing_credits)
+    is_peak = (F.col("credit_balance") > limit) & in_tutorial(policy)
+    return DailyPattern(
+        name="tutorial_peak",
+        reads=is_peak,
+        per_day={"tutorial_peaks": F.count_if(is_peak)},
+        evidence={"peaks": F.sum("tutorial_peaks")},
+        flagged=F.sum("tutorial_peaks") > 0,
+    )
+
+
+def in_tutorial(policy: FraudPolicy) -> Column:
+    """Whether the chapter rounds to one of the tutorial's."""
+    return (F.col("chapter") >= 0.5) & (F.col("chapter") < policy.last_tutorial_chapter + 0.5)
+
+
+@cache
 def whole_credits() -> Column:
     return nearest_whole(F.col("credit_balance"))
 
 
+@cache
 def whole_metapoints() -> Column:
     return nearest_whole(F.col("metapoint_balance"))
 
 
+@cache
 def has_balance() -> Column:
     return F.col("credit_balance").isNotNull() | F.col("metapoint_balance").isNotNull()
 

@@ -1,4 +1,4 @@
-"""Fraud patterns in a player's purchases. Each returns the flagged players of a population, with evidence."""
+"""Fraud patterns in a player's purchases. Each returns one row per flagged user, with the evidence."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,24 +34,7 @@ def purchase_events(events: DataFrame) -> DataFrame:
     )
 
 
-def penny_purchases(
-    events: DataFrame, population: DataFrame, policy: FraudPolicy = DEFAULT_POLICY
-) -> DataFrame:
-    """Bought at a hundredth of a currency unit, a price that no product has."""
-    pennies = events.where(
-        is_event(log.PURCHASE) & _in_period(policy) & (F.col("price_original") == log.PENNY_PRICE)
-    )
-    flagged = pennies.groupBy("distinct_id").agg(
-        F.count("*").alias("penny_purchases"),
-        F.max(event_time()).alias("last_penny_time"),
-        (F.count("*") > 1).alias("is_repeated"),
-    )
-    return only_users(flagged, population)
-
-
-def rapid_purchases(
-    events: DataFrame, population: DataFrame, policy: FraudPolicy = DEFAULT_POLICY
-) -> DataFrame:
+def rapid_purchases(events: DataFrame, policy: FraudPolicy = DEFAULT_POLICY) -> DataFrame:
     """Apple purchases that follow each other faster than the store's dialog allows."""
     times = (
         events.where(is_event(log.PURCHASE) & _in_period(policy) & (F.col("mp_os") == "Apple"))
@@ -61,18 +44,15 @@ def rapid_purchases(
     gap = floor_div(F.col("next.time_ms") - F.col("time_ms"), 1000)
     is_rapid = gap.between(*policy.rapid_purchase_seconds)
     pairs = filter_by_neighbors(times, ["distinct_id"], [], ["time_ms"], {"next": 1}, is_rapid)
-    flagged = pairs.groupBy("distinct_id").agg(
+    return pairs.groupBy("distinct_id").agg(
         F.count("*").alias("rapid_pairs"),
         F.min(gap).alias("min_gap_seconds"),
         F.max(gap).alias("max_gap_seconds"),
         _listed_times().alias("purchase_times"),
     )
-    return only_users(flagged, population)
 
 
-def purchase_flow_anomalies(
-    events: DataFrame, population: DataFrame, policy: FraudPolicy = DEFAULT_POLICY
-) -> DataFrame:
+def purchase_flow_anomalies(events: DataFrame, policy: FraudPolicy = DEFAULT_POLICY) -> DataFrame:
     """A purchase followed by another one with no purchase click between them."""
     steps = (
         events.where(is_event(log.PURCHASE, log.PURCHASE_CLICK) & _in_period(policy))
@@ -88,15 +68,12 @@ def purchase_flow_anomalies(
     anomalies = filter_by_neighbors(
         steps, ["distinct_id"], log.TIE_BREAKERS, ["time_ms", "is_purchase"], {"next": 1}, skips_click
     )
-    flagged = anomalies.groupBy("distinct_id").agg(
+    return anomalies.groupBy("distinct_id").agg(
         F.count("*").alias("anomalies"), _listed_times().alias("anomaly_times")
     )
-    return only_users(flagged, population)
 
 
-def refund_abuse(
-    events: DataFrame, population: DataFrame, store_orders: DataFrame, policy: FraudPolicy = DEFAULT_POLICY
-) -> DataFrame:
+def refund_abuse(events: DataFrame, store_orders: DataFrame, policy: FraudPolicy = DEFAULT_POLICY) -> DataFrame:
     """Android players who had too large a share of their orders refunded."""
     orders = (
         events.where(is_event(log.PURCHASE) & (F.col("mp_os") == "Android"))
@@ -112,7 +89,7 @@ def refund_abuse(
         .distinct()
     )
     ordered, refunded = F.col("total_orders"), F.col("total_refunds")
-    flagged = (
+    return (
         orders.join(refunds, "order_number", "left")
         .groupBy("distinct_id")
         .agg(
@@ -124,14 +101,11 @@ def refund_abuse(
         .where(ordered >= policy.min_orders_for_refund_check)
         .where(refunded * 100 > ordered * policy.max_refund_percent)
     )
-    return only_users(flagged, population)
 
 
-def first_chapter_purchases(
-    events: DataFrame, population: DataFrame, policy: FraudPolicy = DEFAULT_POLICY
-) -> DataFrame:
+def first_chapter_purchases(events: DataFrame, players: DataFrame, policy: FraudPolicy = DEFAULT_POLICY) -> DataFrame:
     """Players installed in the period who bought repeatedly before leaving chapter 1."""
-    flagged = (
+    buyers = (
         events.where(is_paid_purchase() & (nearest_whole(F.col("chapter")) == 1))
         .groupBy("distinct_id")
         .agg(
@@ -140,12 +114,10 @@ def first_chapter_purchases(
         )
         .where(F.col("chapter1_purchases") > policy.max_first_chapter_purchases)
     )
-    return only_users(flagged, population.where(F.col("install_date") >= policy.period_start))
+    return only_users(buyers, players.where(F.col("install_date") >= policy.period_start))
 
 
-def duplicate_transactions(
-    events: DataFrame, population: DataFrame, policy: FraudPolicy = DEFAULT_POLICY
-) -> DataFrame:
+def duplicate_transactions(events: DataFrame, policy: FraudPolicy = DEFAULT_POLICY) -> DataFrame:
     """Presented the same store transaction at different times. Copies of one event are not a reuse."""
     default_stores = (F.when(F.col("mp_os") == os, store) for os, store in DEFAULT_STORES.items())
     store = F.coalesce("payment_platform", *default_stores)
@@ -160,13 +132,12 @@ def duplicate_transactions(
         .agg(F.count("*").alias("uses"), F.min("at").alias("first_use"), F.max("at").alias("last_use"))
         .where(F.col("uses") > 1)
     )
-    flagged = reuses.groupBy("distinct_id").agg(
+    return reuses.groupBy("distinct_id").agg(
         F.count_distinct("id").alias("reused_ids"),
         F.max("uses").alias("max_uses"),
         F.min("first_use").alias("first_use_time"),
         F.max("last_use").alias("last_use_time"),
     )
-    return only_users(flagged, population)
 
 
 def _in_period(policy: FraudPolicy) -> Column:

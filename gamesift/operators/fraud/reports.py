@@ -9,7 +9,7 @@ from gamesift.functions.logic import first_label
 from gamesift.functions.text import or_unknown
 from gamesift.operators.filters import dimension_values
 from gamesift.operators.frames import union_all
-from gamesift.operators.fraud.policy import FLAGS
+from gamesift.operators.fraud.policy import FLAGS, PATTERNS
 from gamesift.operators.fraud.scorecard import flag_total
 from gamesift.operators.merging import diff_snapshots
 
@@ -73,6 +73,13 @@ def newest_fraudsters(
     )
 
 
+def partner_report(suspects: DataFrame) -> DataFrame:
+    """The offer-wall cheaters as their networks need them: by device and advertising id, with the `reasons`."""
+    matched = (F.when(F.col(flag) == 1, pattern) for pattern, flag in zip(PATTERNS, FLAGS))
+    identity = ("source_network", "distinct_id", "device_id", "idfa", "gaid", "install_date")
+    return suspects.where("is_offerwall_cheater").select(*identity, F.concat_ws(", ", *matched).alias("reasons"))
+
+
 def list_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Who a freshly computed list adds, removes and keeps, with their new number of flags."""
     old = stored.select("distinct_id").dropna().distinct()

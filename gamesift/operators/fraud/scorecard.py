@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamesift.functions.logic import any_of, first_label
+from gamesift.functions.logic import first_label
 from gamesift.functions.text import or_unknown
-from gamesift.operators.filters import without_users
+from gamesift.operators.filters import only_users, without_users
 from gamesift.operators.frames import union_all
 from gamesift.operators.fraud import balance_patterns, daily_patterns, purchase_patterns
 from gamesift.operators.fraud.policy import DEFAULT_POLICY, FLAGS, PATTERNS, FraudPolicy
-from gamesift.sources.scratch import materialize
+from gamesift.sources.scratch import materialize_all
 
 PLAYER_COLUMNS = (
     "distinct_id",
@@ -29,9 +29,11 @@ DAILY_PATTERNS = (
     daily_patterns.excessive_harvests,
     daily_patterns.rapid_chapters,
     daily_patterns.privacy_abandonment,
+    daily_patterns.penny_purchases,
     daily_patterns.high_balance,
     daily_patterns.negative_balance,
     daily_patterns.balance_swing,
+    daily_patterns.tutorial_peak,
 )
 
 
@@ -52,29 +54,30 @@ def scored_population(
 def gather_evidence(
     events: DataFrame, population: DataFrame, store_orders: DataFrame, policy: FraudPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """One row per player who matches any pattern, with an evidence struct per pattern, null if unmatched.
+    """One row per user who matches any pattern, with an evidence struct per pattern, null if unmatched.
 
-    The log is scanned four times rather than once per pattern: for the daily patterns, for the purchases,
-    for tutorial balances, and for the balances of the few players who could have made a jump.
+    The log is scanned four times rather than once per pattern, and never shuffled as a whole: for the daily
+    patterns, for the purchases, and twice for the few players whose balances deserve a closer look.
     """
-    daily = materialize(daily_patterns.evaluate_together(events, population, DAILY_PATTERNS, policy), "daily")
-    purchases = materialize(purchase_patterns.purchase_events(events), "purchases")
-    could_jump = daily.where(F.col("balance_swing").isNotNull())
+    daily, purchases = materialize_all(
+        daily=daily_patterns.evaluate_together(events, population, DAILY_PATTERNS, policy),
+        purchases=purchase_patterns.purchase_events(events),
+    )
+    swinging, peaking = (only_users(events, daily.dropna(subset=hint)) for hint in ("balance_swing", "tutorial_peak"))
     findings = {
-        "large_jump": balance_patterns.balance_jumps(events, could_jump, policy),
-        "high_tutorial_balance": balance_patterns.high_tutorial_balance(events, population, policy),
-        "suspicious_purchase": purchase_patterns.penny_purchases(purchases, population, policy),
-        "rapid_purchases": purchase_patterns.rapid_purchases(purchases, population, policy),
-        "purchase_flow_anomaly": purchase_patterns.purchase_flow_anomalies(purchases, population, policy),
-        "refund_abuse": purchase_patterns.refund_abuse(purchases, population, store_orders, policy),
+        "large_jump": balance_patterns.balance_jumps(swinging, policy),
+        "high_tutorial_balance": balance_patterns.high_tutorial_balance(peaking, policy),
+        "rapid_purchases": purchase_patterns.rapid_purchases(purchases, policy),
+        "purchase_flow_anomaly": purchase_patterns.purchase_flow_anomalies(purchases, policy),
+        "refund_abuse": purchase_patterns.refund_abuse(purchases, store_orders, policy),
         "multiple_chapter1_purchases": purchase_patterns.first_chapter_purchases(purchases, population, policy),
-        "duplicate_transaction": purchase_patterns.duplicate_transactions(purchases, population, policy),
+        "duplicate_transaction": purchase_patterns.duplicate_transactions(purchases, policy),
     }
     as_structs = [
         found.select("distinct_id", F.struct(*found.columns[1:]).alias(pattern))
         for pattern, found in findings.items()
     ]
-    stacked = union_all([daily.drop("balance_swing"), *as_structs])
+    stacked = union_all([daily.drop("balance_swing", "tutorial_peak"), *as_structs])
     pennies = F.col("suspicious_purchase")
     return (
         stacked.groupBy("distinct_id")
@@ -91,22 +94,22 @@ def score_suspects(
 
     Merely abandoning the privacy screen is not held against an offer-wall partner.
     """
-    matches = {pattern: F.col(pattern).isNotNull() for pattern in PATTERNS}
-    is_suspect = any_of(matches[pattern] for pattern in PATTERNS if pattern not in policy.supporting_patterns)
-    details = [
-        F.col(pattern)[field].alias(f"{pattern}_{field}")
+    incriminating = [pattern for pattern in PATTERNS if pattern not in policy.supporting_patterns]
+    flags = (f"int({pattern} IS NOT NULL) AS {flag}" for pattern, flag in zip(PATTERNS, FLAGS))
+    details = (
+        f"{pattern}.{field} AS {pattern}_{field}"
         for pattern in PATTERNS
         for field in evidence.schema[pattern].dataType.names
-    ]
+    )
     return (
-        population.join(evidence.where(is_suspect), "distinct_id")
-        .withColumns({flag: matches[pattern].cast("int") for pattern, flag in zip(PATTERNS, FLAGS)})
+        population.join(evidence.dropna(how="all", subset=incriminating), "distinct_id")
+        .selectExpr("*", *flags)
         .withColumn("total_fraud_flags", flag_total())
         .withColumn("is_offerwall_cheater", F.col("total_fraud_flags") > F.col("privacy_abandonment_flag"))
-        .select(*SCORE_COLUMNS, *details)
+        .selectExpr(*SCORE_COLUMNS, *details)
     )
 
 
 def flag_total() -> Column:
     """How many of the fifteen automatic flags are set."""
-    return sum(F.col(flag) for flag in FLAGS)
+    return F.expr(" + ".join(FLAGS))

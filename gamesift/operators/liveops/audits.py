@@ -122,6 +122,12 @@ def combine_audits(audits: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def mismatch_summary(verdicts: DataFrame) -> DataFrame:
+    """How many users of `combine_audits` got each wrong value in each field, which points to the cell to fix."""
+    mismatches = verdicts.select("feature", "live_ops_id", "expected_segment", F.inline("mismatches"))
+    return mismatches.groupBy(*mismatches.columns).agg(F.count("*").alias("users"))
+
+
 def segments_only(audit: DataFrame) -> DataFrame:
     """The audit without its configuration check, which the optimizer then drops from the plan."""
     unchecked = {name: F.lit(None).cast(audit.schema[name].dataType) for name in ("differences", "mismatches")}

@@ -19,6 +19,17 @@ from gamesift.operators.sequences import session_spans
 RETENTION_DAYS = (0, 1, 3, 7, 14, 21, 30, 45, 60, 75, 90, 120, 150, 180)
 SESSION_GAP = timedelta(minutes=30)
 LATE_DAYS = 3
+# Each lifetime total, and the daily measure that it adds up.
+LIFETIME_TOTALS = {
+    "ltv_purchases": "count_purchases",
+    "ltv_iap_revenue": "purchase_revenue",
+    "ltv_ad_revenue": "ad_revenue",
+    "ltv_revenue": "total_revenue",
+    "ltv_ads_impressions": "count_video_watched",
+    "ltv_generations_count": "generations_count",
+    "ltv_merges_count": "merges_count",
+    "ltv_total_credits_spent": "total_credits_spent",
+}
 
 
 def player_days(events: DataFrame) -> DataFrame:
@@ -47,41 +58,27 @@ def player_lifetimes(
     events: DataFrame, players: DataFrame, retention_days: Sequence[int] = RETENTION_DAYS
 ) -> DataFrame:
     """Every player's install attributes, lifetime value, first purchase, latest state and retention flags."""
-
-    def in_order(condition: Column, column: str) -> Column:
-        return F.when(condition, F.struct(*log.EVENT_ORDER, F.col(column).alias("value")))
-
-    days = events.groupBy("distinct_id", "event_date").agg(
-        *named(_measures()),
+    measures = _measures()
+    purchase = F.when(is_paid_purchase(), F.struct(*log.EVENT_ORDER, log.event_time().alias("time"), "price_usd"))
+    lives = events.groupBy("distinct_id").agg(
+        F.collect_set("event_date").alias("active_dates"),
+        *(measures[measure].alias(name) for name, measure in LIFETIME_TOTALS.items()),
+        F.min(purchase)["time"].alias("first_purchase_time"),
+        F.min(purchase)["price_usd"].alias("first_purchase_value"),
         F.max(log.event_time()).alias("last_event_time"),
-        F.min(in_order(is_paid_purchase(), "price_usd")).alias("first_purchase"),
-        F.max(in_order(F.col("chapter").isNotNull(), "chapter")).alias("last_chapter"),
-        F.max(in_order(F.col("credit_balance").isNotNull(), "credit_balance")).alias("last_balance"),
-    )
-    lives = days.groupBy("distinct_id").agg(
-        F.collect_list("event_date").alias("active_dates"),
-        F.sum("count_purchases").alias("ltv_purchases"),
-        F.sum("purchase_revenue").alias("ltv_iap_revenue"),
-        F.sum("ad_revenue").alias("ltv_ad_revenue"),
-        F.sum("total_revenue").alias("ltv_revenue"),
-        F.min("first_purchase").alias("first_purchase"),
-        *(F.max(column).alias(column) for column in ("last_event_time", "last_chapter", "last_balance")),
+        to_integer(last_known(F.col("chapter"))).alias("last_chapter"),
+        last_known(F.col("credit_balance")).alias("last_credit_balance"),
+        last_known(F.col("mp_os")).alias("last_platform"),
     )
-    totals = ("ltv_purchases", "ltv_iap_revenue", "ltv_ad_revenue", "ltv_revenue")
     returned = {
         f"d{day}_retention": F.array_contains("active_dates", F.date_add("install_date", day)).cast("int")
         for day in retention_days
     }
-    return players.join(lives, "distinct_id", "left").select(
-        *players.columns,
-        or_zero(F.array_size("active_dates")).cast("bigint").alias("active_days"),
-        *(or_zero(column).alias(column) for column in totals),
-        F.timestamp_millis(F.col("first_purchase.res_timestamp").cast("bigint")).alias("first_purchase_time"),
-        F.col("first_purchase.value").alias("first_purchase_value"),
-        "last_event_time",
-        to_integer(F.col("last_chapter.value")).alias("last_chapter"),
-        F.col("last_balance.value").alias("last_credit_balance"),
-        *(or_zero(flag).alias(name) for name, flag in returned.items()),
+    active_days = F.array_size("active_dates").cast("bigint").alias("active_days")
+    return (
+        players.join(lives, "distinct_id", "left")
+        .select(*players.columns, active_days, *lives.drop("distinct_id", "active_dates").columns, *named(returned))
+        .fillna(0, ["active_days", *LIFETIME_TOTALS, *returned])
     )
 
 
@@ -117,9 +114,8 @@ def event_days(events: DataFrame, late_days: int = LATE_DAYS, gap: timedelta = S
 def _measures() -> dict[str, Column]:
     purchase_revenue = money_total(F.when(is_paid_purchase(), F.col("price_usd")))
     ad_revenue = money_total(F.when(is_event(log.AD_REVENUE), F.col("revenue")))
-    credits_spent = F.when(is_event(log.GENERATION), F.abs("delta_credits")).when(
-        is_event(log.BUBBLE_PURCHASE), F.col("bubble_cost")
-    )
+    generation_credits = total(F.when(is_event(log.GENERATION), F.abs("delta_credits")))
+    bubble_credits = total(F.when(is_event(log.BUBBLE_PURCHASE), F.col("bubble_cost").cast("double")))
     return {
         "count_purchases": F.count_if(is_paid_purchase()),
         "count_video_watched": F.count_if(is_event(log.AD_REVENUE)),
@@ -128,7 +124,9 @@ def _measures() -> dict[str, Column]:
         "purchase_revenue": purchase_revenue,
         "ad_revenue": ad_revenue,
         "total_revenue": purchase_revenue + ad_revenue,
-        "total_credits_spent": total(credits_spent),
+        "generation_credits_spent": generation_credits,
+        "bubble_credits_spent": bubble_credits,
+        "total_credits_spent": generation_credits + bubble_credits,
     }
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gamesift.functions.json_values import as_array, as_number, as_string, member, parse_json
-from gamesift.functions.logic import all_of, any_of
+from gamesift.functions.logic import all_of, any_of, bind
 from gamesift.functions.numbers import parse_number
 from gamesift.functions.text import fits, trimmed
 from gamesift.functions.times import epoch_millis, instant, millis, parse_iso_time
@@ -22,6 +22,19 @@ Check = Callable[[Column], Column]
 # Epoch times above this are taken for milliseconds, and others for seconds.
 LARGEST_EPOCH_SECONDS = 10**12
 
+# Patterns of common ids, for `matching`.
+TRANSACTION_ID = "[A-Za-z0-9._-]{5,}"
+MD5_HASH = "[0-9a-f]{32}"
+SHORT_HEX = "[0-9A-Fa-f]{4,10}"
+UUID = "(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})"
+OS_VERSION = r"[0-9]+(?:\.[0-9]+){1,2}|(?s:(?:Android OS|Mac OS X) .*)"
+# An app's private folder on Android, iOS and macOS.
+APP_FOLDERS = (
+    "/data/user/[0-9]+/[^/]+/files",
+    f"/var/mobile/Containers/Data/Application/{UUID}/Documents",
+    "/Users/[^/]+/Library/Application Support/[^/]+",
+)
+
 
 def every(*checks: Check) -> Check:
     return lambda value: all_of(check(value) for check in checks)
@@ -48,11 +61,35 @@ def one_of(allowed: Collection[Any]) -> Check:
     return lambda value: value.isin(list(allowed))
 
 
+def loosely_one_of(allowed: Collection[Any]) -> Check:
+    """For values that went through text: '1.0' counts as 1, and 'true' and 'false' may be in any case."""
+    words = [str(item).lower() for item in allowed if isinstance(item, bool)]
+    numbers = [float(item) for item in allowed if type(item) in (int, float)]
+    texts = [item for item in allowed if isinstance(item, str)]
+    in_any_form = either(one_of(texts), after(parse_number, one_of(numbers)), after(F.lower, one_of(words)))
+    return lambda value: in_any_form(trimmed(value.cast("string")))
+
+
+def or_written_null(check: Check) -> Check:
+    """Also accept the ways in which a client writes null as text: 'null', 'none' and nothing."""
+    return either(lambda value: fits(trimmed(value.cast("string")), "(?i)null|none|"), check)
+
+
 def matching(pattern: str) -> Check:
     """The pattern must cover the whole text."""
     return lambda text: fits(text, pattern)
 
 
+def starting_like(pattern: str) -> Check:
+    """The pattern must match at the start of the text."""
+    return lambda text: text.rlike(rf"\A(?:{pattern})")
+
+
+def app_file(relative_path: str) -> Check:
+    """The full path of a file, given as a pattern, in the app's private folder on any platform."""
+    return matching(f"(?:{'|'.join(APP_FOLDERS)})/(?:{relative_path})")
+
+
 def not_blank(text: Column) -> Column:
     return trimmed(text) != ""
 
@@ -72,6 +109,16 @@ def labelled(label: Check, value: Check) -> Check:
     return check
 
 
+def fraction(numerator: Check, denominator: Check) -> Check:
+    """'x/y' in whole numbers that pass their checks."""
+
+    def check(text: Column) -> Column:
+        left, right = (F.substring_index(text, "/", side).try_cast("double") for side in (1, -1))
+        return fits(text, "[0-9]+/[0-9]+") & numerator(left) & denominator(right)
+
+    return check
+
+
 def progress_fraction(text: Column) -> Column:
     """'x/y' in whole numbers of any length, with x at most y and y above 0."""
     done, goal = (F.lpad(F.substring_index(text, "/", side), F.length(text), "0") for side in (1, -1))
@@ -86,34 +133,39 @@ def epoch_time(unit: timedelta, earliest: datetime, latest: datetime, max_decima
     """Numeric text that, counted in `unit` since 1970, lies in an inclusive range."""
     lowest, highest = (Decimal(epoch_millis(bound)) / millis(unit) for bound in (earliest, latest))
 
-    def check(text: Column) -> Column:
-        value = _exact_epoch(text)
+    def check(value: Column) -> Column:
         in_range = value.between(lowest, highest)
         return in_range if max_decimals is None else in_range & (F.round(value, max_decimals) == value)
 
-    return check
+    return lambda text: bind(_exact_epoch(text), check)
 
 
-def fresh(arrival: str, before: timedelta, after: timedelta) -> Check:
-    """An ISO time, or epoch seconds or milliseconds, not too far from the row's `arrival` time."""
+def fresh(arrival: str, behind: timedelta, ahead: timedelta) -> Check:
+    """Text with an ISO time, or epoch seconds or milliseconds, not too far from the row's `arrival` time."""
 
-    def check(value: Column) -> Column:
-        text = trimmed(value.cast("string"))
-        number = _exact_epoch(text)
-        micros = F.when(number > LARGEST_EPOCH_SECONDS, number * 1000).otherwise(number * 1_000_000)
-        lead = F.coalesce(micros, F.unix_micros(parse_iso_time(text))) - F.unix_micros(arrival)
-        return lead.between(-1000 * millis(before), 1000 * millis(after))
+    def check(text: Column) -> Column:
+        micros = F.coalesce(bind(_exact_epoch(text), _epoch_micros), F.unix_micros(parse_iso_time(text)))
+        return bind(micros, lambda time: _is_near(time, arrival, behind, ahead))
 
     return check
 
 
+def fresh_epoch(arrival: str, behind: timedelta, ahead: timedelta) -> Check:
+    """`fresh` for a numeric column."""
+    return lambda number: _is_near(_epoch_micros(number.cast("double")), arrival, behind, ahead)
+
+
 def valid_json(text: Column) -> Column:
     return parse_json(text).isNotNull()
 
 
-def json_array(element: Check) -> Check:
-    """JSON text that is an array, possibly empty, whose elements all pass. They are checked as variants."""
-    return lambda text: F.forall(as_array(parse_json(text)), element)
+def json_array(element: Check, min_items: int = 0) -> Check:
+    """JSON text that is an array whose elements all pass. They are checked as variants."""
+
+    def check(items: Column) -> Column:
+        return (F.array_size(items) >= min_items) & F.forall(items, element)
+
+    return lambda text: bind(as_array(parse_json(text)), check)
 
 
 def json_object(**members: Check) -> Check:
@@ -149,3 +201,12 @@ def json_number(value: Column) -> Column:
 def _exact_epoch(text: Column) -> Column:
     """Numeric text as a decimal, because a double blurs the fractions of epoch milliseconds."""
     return F.when(parse_number(text).between(1, 1e15), text.try_cast("decimal(38,22)"))
+
+
+def _epoch_micros(number: Column) -> Column:
+    return F.when(number > LARGEST_EPOCH_SECONDS, number * 1000).otherwise(number * 1_000_000)
+
+
+def _is_near(micros: Column, arrival: str, behind: timedelta, ahead: timedelta) -> Column:
+    arrived = F.unix_micros(arrival)
+    return micros.between(arrived - 1000 * millis(behind), arrived + 1000 * millis(ahead))

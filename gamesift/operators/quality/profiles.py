@@ -5,10 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamesift.functions.logic import exact_column, first_label, record
+from gamesift.functions.logic import exact_column, first_label
+from gamesift.functions.numbers import total
 from gamesift.functions.text import fits
+from gamesift.operators.frames import union_all
 from gamesift.operators.medians import weighted_medians
-from gamesift.operators.quality.values import ValueCounts, is_numeric, value_text
+from gamesift.operators.quality.values import ValueCounts, filled_cells, is_numeric, name_at_position, value_text
 
 FIXED_SET_VALUES = 20
 FIXED_SET_PERCENT = 1
@@ -74,27 +76,38 @@ def fixed_set_values(counts: ValueCounts, profile: DataFrame) -> DataFrame:
     return in_fixed_sets.select("column_name", value_text().alias("value"), "occurrences")
 
 
-def estimated_profile(rows: DataFrame, columns: Sequence[str], group: Column) -> DataFrame:
+def estimated_profile(rows: DataFrame, columns: Sequence[str], group: str) -> DataFrame:
     """Per `group` and column: exact null counts, and sketched distinct counts and medians.
 
     Only sketches are shuffled. Distinct counts are within about 2%, and medians within 0.1% of the ranks.
     """
-
-    def summary(column: str) -> Column:
-        value = exact_column(column)
-        numeric = is_numeric(rows.schema[column])
-        # Hashing first lets one sketch type take any column, and keeps it from skipping empty text.
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), 13)
-        return record(
-            column_name=column,
-            row_count=F.count("*"),
-            null_count=F.count("*") - F.count(value),
-            approx_distinct=F.hll_sketch_estimate(sketch),
-            approx_median=(F.percentile_approx(value, 0.5, 1000) if numeric else F.lit(None)).cast("double"),
+    numeric = [column for column in columns if is_numeric(rows.schema[column])]
+    # Hashes let columns of all types share one array.
+    hashes = [F.when(value.isNotNull(), F.xxhash64(value)) for value in map(exact_column, columns)]
+    counts = (
+        filled_cells(rows, hashes, group)
+        .groupBy(group, "position")
+        .agg(F.count("*").alias("filled"), F.approx_count_distinct("cell", 0.02).alias("approx_distinct"))
+        .withColumn("column_name", name_at_position(columns))
+    )
+    medians = (
+        filled_cells(rows, [*map(exact_column, numeric), F.lit(None).cast("double")], group)
+        .groupBy(group, "position")
+        .agg(F.percentile_approx("cell", 0.5, 1000).alias("approx_median"))
+        .withColumn("column_name", name_at_position(numeric))
+    )
+    names = F.explode(F.lit(list(columns)))
+    sizes = rows.groupBy(group).agg(F.count("*").alias("row_count")).withColumn("column_name", names)
+    return (
+        union_all([sizes, counts, medians])
+        .groupBy(group, "column_name")
+        .agg(
+            total("row_count").alias("row_count"),
+            (total("row_count") - total("filled")).alias("null_count"),
+            total("approx_distinct").alias("approx_distinct"),
+            F.max("approx_median").alias("approx_median"),
         )
-
-    groups = rows.groupBy(group.alias("group")).agg(F.array(*map(summary, columns)).alias("columns"))
-    return groups.select("group", F.inline("columns"))
+    )
 
 
 def inferred_formats(counts: ValueCounts) -> DataFrame:

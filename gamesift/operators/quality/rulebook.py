@@ -1,5 +1,6 @@
 """The explicit rules for this game's event parameters. Audits take rules as arguments; these are the defaults."""
 
+import re
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, SparkSession
@@ -37,8 +38,9 @@ LATEST_TIME = datetime(2027, 5, 17, 15, 59, 59, tzinfo=UTC)
 
 def country_code(text: Column) -> Column:
     """An officially assigned ISO 3166-1 alpha-2 code in any case, as the JVM lists them."""
-    codes = SparkSession.active()._jvm.java.util.Locale.getISOCountries()
-    return fits(text, "[A-Za-z]{2}") & F.upper(text).isin(list(codes))
+    locale = SparkSession.active()._jvm.java.util.Locale
+    codes = re.findall("[A-Z]{2}", locale.getISOCountries(locale.IsoCountryCode.PART1_ALPHA2).toString())
+    return fits(text, "[A-Za-z]{2}") & F.upper(text).isin(codes)
 
 
 RANGES: dict[str, Check] = {
@@ -70,16 +72,16 @@ VALUE_SETS: dict[str, Check] = {
 FORMATS: dict[str, Check] = {
     "distinct_id": after(F.length, one_of((24,))),
     "device_id": after(F.length, one_of((32, 36))),
-    "purchase_id": matching("[A-Za-z0-9._-]{5,}"),
+    "purchase_id": matching(checks.TRANSACTION_ID),
     "checkout_id": matching("[A-Za-z0-9._-]+"),
     "google_order_number": matching("[A-Za-z0-9.-]+"),
-    "version_hash": matching("[0-9a-f]{32}"),
-    "purchase_funnel_id": matching("(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"),
-    "mp_os_version": after(trimmed, matching(r"(?s)[0-9]+(?:\.[0-9]+){1,2}|(?:Android OS|Mac OS X) .*")),
+    "version_hash": matching(checks.MD5_HASH),
+    "purchase_funnel_id": matching(checks.UUID),
+    "mp_os_version": after(trimmed, matching(checks.OS_VERSION)),
     "screen_name": checks.not_blank,
 }
 
-FRESH = checks.fresh("loaded_at", before=timedelta(days=5), after=timedelta(days=1))
+FRESHNESS = {"arrival": "loaded_at", "behind": timedelta(days=5), "ahead": timedelta(days=1)}
 
 # Clients write times in several ways, so each column has a check per way, by name.
 TIMESTAMPS: dict[str, dict[str, Check]] = {
@@ -89,9 +91,9 @@ TIMESTAMPS: dict[str, dict[str, Check]] = {
         "epoch_millis": after(
             trimmed, checks.epoch_time(timedelta(milliseconds=1), EARLIEST_TIME, LATEST_TIME, max_decimals=2)
         ),
-        "fresh": FRESH,
+        "fresh": after(trimmed, checks.fresh(**FRESHNESS)),
     },
-    "res_timestamp": {"fresh": FRESH},
+    "res_timestamp": {"fresh": checks.fresh_epoch(**FRESHNESS)},
 }
 
 JSON_PAYLOADS: dict[str, Check] = {

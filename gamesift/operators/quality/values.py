@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, NumericType, StructField
 
-from gamesift.functions.logic import exact_column, named, record
+from gamesift.functions.logic import exact_column, named
 from gamesift.functions.numbers import number_text, total
 from gamesift.operators.frames import literal_frame, union_all
+from gamesift.operators.merging import delete_where
 from gamesift.sources.scratch import materialize
 
 VALUE_KEY = ("column_name", "number", "text")
@@ -44,13 +45,13 @@ class ValueCounts:
     def per_column(self, **aggregates: Column) -> DataFrame:
         """`row_count`, `null_count`, `distinct_count` and the aggregates of every column, even an empty one."""
         names = literal_frame(self.frame.sparkSession, [[field.name] for field in self.fields], "column_name string")
+        aggregates = {"filled": total("occurrences"), "distinct_count": F.count("occurrences"), **aggregates}
         table_rows = total(F.when(F.col("column_name").isNull(), F.col("filled")))
-        summary = F.struct("column_name", "filled", "distinct_count", *aggregates)
         return (
             union_all([self.frame, names])
             .groupBy("column_name")
-            .agg(total("occurrences").alias("filled"), F.count("occurrences").alias("distinct_count"), *named(aggregates))
-            .agg(table_rows.alias("row_count"), F.collect_list(summary).alias("columns"))
+            .agg(*named(aggregates))
+            .agg(table_rows.alias("row_count"), F.collect_list(F.struct("column_name", *aggregates)).alias("columns"))
             .select("row_count", F.inline("columns"))
             .dropna(subset="column_name")
             .withColumn("null_count", F.col("row_count") - F.col("filled"))
@@ -77,6 +78,10 @@ class ValueComparison:
     def new(self) -> ValueCounts:
         return self._side("new_rows")
 
+    def without(self, columns: Sequence[str]) -> "ValueComparison":
+        kept = delete_where(self.frame, F.col("column_name").isin(list(columns)))
+        return ValueComparison(kept, tuple(field for field in self.fields if field.name not in columns))
+
     def _side(self, rows: str) -> ValueCounts:
         present = self.frame.where(F.col(rows) > 0)
         return ValueCounts(present.select(*VALUE_KEY, F.col(rows).alias("occurrences")), self.fields)
@@ -103,24 +108,41 @@ def value_text() -> Column:
     return F.coalesce("text", number_text(F.col("number")))
 
 
+def filled_cells(rows: DataFrame, values: Sequence[Column], *kept: Column | str) -> DataFrame:
+    """One row per non-null value of each row, as its `position` among the values and the `cell` itself."""
+    return rows.select(*kept, F.posexplode(F.array(*values)).alias("position", "cell")).dropna(subset="cell")
+
+
+def name_at_position(names: Sequence[str]) -> Column:
+    """The `column_name` for a `position` of `filled_cells`; null beyond the names."""
+    return F.get(F.lit(list(names)).cast("array<string>"), "position").alias("column_name")
+
+
 def _counted_cells(rows: DataFrame, fields: Sequence[StructField], counts: Mapping[str, Column]) -> DataFrame:
-    row_marker = record(number=F.lit(None).cast("double"), text=F.lit(None).cast("string"))
-    cells = F.posexplode(F.array(*map(_cell, fields), row_marker)).alias("position", "cell")
-    names = F.lit([field.name for field in fields]).cast("array<string>")
-    return (
-        rows.select(*named(counts), cells)
-        .dropna(subset="cell")
-        .groupBy("position", "cell.number", "cell.text")
-        .agg(*(F.count_if(name).alias(name) for name in counts))
-        .select(F.get(names, "position").alias("column_name"), "number", "text", *counts)
-    )
-
-
-def _cell(field: StructField) -> Column:
-    value = exact_column(field.name)
-    if not is_numeric(field):
-        return F.when(value.isNotNull(), record(number=None, text=value.cast("string")))
-    # Long ids that a double cannot tell apart also keep their digits.
-    is_too_long = ~value.between(-LARGEST_EXACT_DOUBLE, LARGEST_EXACT_DOUBLE)
-    digits = F.when(is_too_long, value.cast("string")) if isinstance(field.dataType, LongType) else None
-    return F.when(value.isNotNull(), record(number=value.cast("double"), text=digits))
+    """Numbers and texts are counted apart. They read different columns, and flat arrays explode fastest."""
+    numbers, texts = {}, {}
+    for field in fields:
+        value = exact_column(field.name)
+        if isinstance(field.dataType, LongType):
+            # Long ids that a double cannot tell apart are counted by their digits.
+            is_exact = value.between(-LARGEST_EXACT_DOUBLE, LARGEST_EXACT_DOUBLE)
+            numbers[field.name] = F.when(is_exact, value.cast("double"))
+            texts[field.name] = F.when(~is_exact, value.cast("string"))
+        elif is_numeric(field):
+            numbers[field.name] = value.cast("double")
+        else:
+            texts[field.name] = value.cast("string")
+
+    def counted(names: Sequence[str], values: Sequence[Column], kind: str) -> DataFrame:
+        return (
+            filled_cells(rows, values, *named(counts))
+            .groupBy("position", "cell")
+            .agg(*(F.count_if(name).alias(name) for name in counts))
+            .select(name_at_position(names), F.col("cell").alias(kind), *counts)
+        )
+
+    row_marker, no_text = F.lit(0.0), F.lit(None).cast("string")
+    long_id = F.when(F.col("column_name").isin(list(numbers)), F.col("text").cast("double"))
+    counted_numbers = counted(list(numbers), [*numbers.values(), row_marker], "number")
+    counted_texts = counted(list(texts), [*texts.values(), no_text], "text").withColumn("number", long_id)
+    return union_all([counted_numbers, counted_texts]).select(*VALUE_KEY, *counts)

@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gamesift.functions.logic import all_of, record
+from gamesift.functions.logic import record
 from gamesift.functions.numbers import floor_div
 from gamesift.functions.times import millis
 from gamesift.operators.frames import union_all
@@ -114,27 +114,25 @@ def nearest_join(
     order = ["time_ms", *tie_breakers]
     payload = [column for column in right.columns if column not in (*keys, *order)]
     lefts = left.withColumns({"_slice": time_slice(width), "_is_left": F.lit(True)})
-    rights = right.where(all_of(F.col(key).isNotNull() for key in keys)).select(
-        *keys,
-        "time_ms",
-        F.struct(*order, *payload).alias(name),
-        slices_around(tolerance, tolerance, width).alias("_slice"),
+    rights = (
+        right.dropna(subset=list(keys))
+        .select(*keys, *order, F.struct(*order, *payload).alias("_right"))
+        .withColumn("_slice", slices_around(tolerance, tolerance, width))
     )
-
-    def last_right_row(time_order: Column) -> Column:
-        # Among equal times the lowest right row sorts last, followed by the left rows.
-        window = Window.partitionBy(*keys, "_slice").orderBy(time_order, F.desc_nulls_last(name))
-        return F.last(name, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, 0))
-
-    def distance(side: str) -> Column:
-        return F.abs(F.col(side)["time_ms"] - F.col("time_ms"))
-
-    shortest = F.least(distance("_before"), distance("_after"), F.lit(millis(tolerance)))
-    nearest = F.coalesce(*(F.when(distance(side) == shortest, F.col(side)) for side in ("_before", "_after")))
+    # Right rows sort before the left rows of the same instant, and only the first of them can win.
+    in_order = Window.partitionBy(*keys, "_slice").orderBy("time_ms", "_is_left", *tie_breakers)
+    is_first_of_instant = ~F.lag("time_ms").over(in_order).eqNullSafe(F.col("time_ms"))
+    sides = {
+        "_before": F.last("_right", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
+        "_after": F.expr("lead(_right) IGNORE NULLS").over(in_order),
+    }
+    distances = {side: F.abs(F.col(side)["time_ms"] - F.col("time_ms")) for side in sides}
+    shortest = F.least(*distances.values(), F.lit(millis(tolerance)))
+    nearest = F.coalesce(*(F.when(distance == shortest, F.col(side)) for side, distance in distances.items()))
     return (
         union_all([lefts, rights])
-        .withColumn("_before", last_right_row(F.asc("time_ms")))
-        .withColumn("_after", last_right_row(F.desc("time_ms")))
+        .withColumn("_right", F.when(is_first_of_instant, F.col("_right")))
+        .withColumns(sides)
         .where("_is_left")
         .select(*left.columns, nearest.alias(name))
     )

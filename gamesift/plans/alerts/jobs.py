@@ -14,6 +14,7 @@ from gamesift.operators.alerts.cooldown import apply_cooldown
 from gamesift.operators.alerts.rules import active_rules
 from gamesift.operators.alerts.tiers import HISTORY_KEY, QueryRule
 from gamesift.operators.frames import literal_frame
+from gamesift.parallel import concurrently
 from gamesift.plans.steps import Report, describe, logger, run_steps
 from gamesift.sources.inputs import SCHEMAS, Inputs
 from gamesift.sources.scratch import materialize
@@ -106,17 +107,19 @@ def run_tiered_alerts(
 
 def run_query_rules(warehouse: Warehouse, rules: Sequence[QueryRule], run_time: datetime) -> Report:
     """Add one row per tier of each rule to `query_rule_history`. A failing rule gets its error recorded instead."""
-    history, errors = [], {}
-    for rule in rules:
+
+    def judge(rule: QueryRule) -> list[tuple]:
         try:
-            history += [(*tier, None) for tier in tiers.judge_query(rule).collect()]
+            return [(*tier, None) for tier in tiers.judge_query(rule).collect()]
         except Exception as error:
             logger.exception("rule %s failed", rule.name)
-            errors[rule.name] = reason = describe(error)
-            history += [(rule.name, *tier, None, None, False, None, reason) for tier in rule.thresholds.items()]
+            return [(rule.name, *tier, None, None, False, None, describe(error)) for tier in rule.thresholds.items()]
+
+    verdicts = concurrently(warehouse.spark, {rule.name: partial(judge, rule) for rule in rules})
+    history = [tier for rule_tiers in verdicts.values() for tier in rule_tiers]
     rows = literal_frame(warehouse.spark, history, QUERY_HISTORY_SCHEMA).withColumn("run_time", instant(run_time))
     recorded = warehouse["query_rule_history"].append_new(rows.coalesce(1), ["rule_name", "tier", "run_time"])
-    return {"tiers": recorded, "errors": errors}
+    return {"tiers": recorded, "errors": {name: error for name, *_, error in history if error}}
 
 
 def run_sql_rules(inputs: Inputs, warehouse: Warehouse, run_time: datetime, rules: Mapping[str, str]) -> Report:

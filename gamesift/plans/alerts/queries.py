@@ -4,15 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamesift.functions.times import EPOCH
-from gamesift.operators.alerts.thresholds import error_reach
+from gamesift.operators.alerts.thresholds import counts_per_minute, error_reach
 from gamesift.operators.alerts.tiers import QueryRule
 from gamesift.operators.events import PURCHASE_FAILED, has_user, is_event
 from gamesift.plans.alerts import jobs
 from gamesift.plans.ingestion.jobs import collect_events
+from gamesift.plans.ingestion.queries import collected_events
 from gamesift.plans.snapshot import HISTORY_START, NOW, TODAY, trial_run
 from gamesift.sources.inputs import Inputs
 
 
+def minute_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each watched event came in each minute, with sample ids. This is what thresholds are set from."""
+    counts = counts_per_minute(collected_events(Inputs(spark, data_dir)), sample_columns=())
+    return counts.withColumn("sample_event_ids", F.col("sample_events.event_id")).drop("sample_events")
+
+
 def detect_minute_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes with more collected events than a rule allows, with sample event ids."""
     inputs, warehouse = trial_run(spark, data_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gamesift.functions.times import GRAINS
 from gamesift.operators.cohorts import onboarding, reports
-from gamesift.operators.cohorts.cube import HORIZONS, cohort_cube
+from gamesift.operators.cohorts.cube import HORIZONS, cohort_cube, with_install_periods
 from gamesift.operators.filters import Selection
 from gamesift.operators.frames import union_all
 from gamesift.operators.metrics.rollups import player_days
@@ -76,11 +76,23 @@ def refresh_onboarding_cube(inputs: Inputs, warehouse: Warehouse, steps: Sequenc
 
 def report_onboarding(inputs: Inputs, warehouse: Warehouse, selection: Selection = EVERYTHING) -> Report:
     """Replace `onboarding_report`: step rates overall, by media type, by version and in detail."""
-    cube = warehouse["onboarding_cube"].read_or(onboarding.onboarding_cube(inputs.events, inputs.players))
-    report = onboarding.step_report(selection.apply(cube).where(onboarding.has_platform()))
+    report = onboarding.step_report(_onboarding_cube(inputs, warehouse, selection))
     return {"rows": warehouse["onboarding_report"].replace(report)}
 
 
+def chart_onboarding(
+    inputs: Inputs, warehouse: Warehouse, grains: Sequence[str] = GRAINS, selection: Selection = EVERYTHING
+) -> Report:
+    """Replace `onboarding_trend`: step rates per install day, week or month."""
+    trend = onboarding.step_trend(_onboarding_cube(inputs, warehouse, selection), grains)
+    return {"rows": warehouse["onboarding_trend"].replace(trend)}
+
+
+def _onboarding_cube(inputs: Inputs, warehouse: Warehouse, selection: Selection) -> DataFrame:
+    cube = warehouse["onboarding_cube"].read_or(onboarding.onboarding_cube(inputs.events, inputs.players))
+    return selection.apply(with_install_periods(cube)).where(onboarding.has_platform())
+
+
 def _cohort_cube(inputs: Inputs, warehouse: Warehouse, horizons: Sequence[int]) -> DataFrame:
     stored = warehouse["cohort_cube"]
     return stored.read() if stored.exists() else fresh_cohort_cube(inputs, horizons)

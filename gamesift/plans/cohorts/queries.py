@@ -11,10 +11,11 @@ from gamesift.plans.cohorts import jobs
 from gamesift.plans.snapshot import TODAY, trial_run, with_double_amounts
 from gamesift.sources.inputs import Inputs
 
-# The standard acquisition report, and the three months that the onboarding report opens on.
+# The settings of the standard reports.
 BY_MONTH_AND_SOURCE = ("install_month", "mediasource")
 STORE_PLATFORMS = Selection(values={"platform": ("Apple", "Android")})
 FULL_ACCOUNTING = {"add_retargeting": True, "fixed_net_share": True}
+OFFERWALLS = Selection(values={"media_type": ("Offerwalls",)})
 LAST_THREE_MONTHS = Selection(first_day=date(2025, 10, 20), last_day=TODAY)
 
 
@@ -46,6 +47,20 @@ def cohort_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_double_amounts(warehouse["cohort_time_series"].read())
 
 
+def offerwall_recent_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-7 and lifetime return and retention of offer-wall installs, for this week and the ten before it."""
+    inputs, warehouse = trial_run(spark, data_dir)
+    jobs.chart_cohorts(inputs, warehouse, TODAY, ["week"], [7], trailing_periods=10, selection=OFFERWALLS)
+    return with_double_amounts(warehouse["cohort_time_series"].read().drop("grain"))
+
+
+def cohort_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values on offer in each filter of the standard acquisition report, with their installs."""
+    inputs = Inputs(spark, data_dir)
+    cells = cohort_cells(inputs.players, inputs.read("marketing_costs"))
+    return reports.filter_options(STORE_PLATFORMS.apply(cells), TODAY)
+
+
 def monthly_spend_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marketing cost per month and platform, and where each month ends up at its daily average."""
     inputs = Inputs(spark, data_dir)

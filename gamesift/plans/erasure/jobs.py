@@ -18,6 +18,8 @@ from gamesift.sources.inputs import Inputs
 from gamesift.sources.scratch import materialize
 from gamesift.sources.warehouse import Warehouse
 
+MAX_BROADCAST_USERS = 1_000_000
+
 
 def take_in_requests(
     inputs: Inputs,
@@ -104,7 +106,10 @@ def erase_due_users(inputs: Inputs, warehouse: Warehouse) -> Report:
     # At most one row per calendar day.
     deleted = dict(footprint.read().where(F.col("rows_deleted") > 0).select("event_date", "rows_deleted").collect())
     if deleted:
-        log.replace_days(without_users(log.read_days(deleted), users), deleted)
+        # With few enough users to broadcast, files are filtered in place and the log is not shuffled.
+        are_few = users.count() <= MAX_BROADCAST_USERS
+        remaining = without_users(log.read_days(deleted), F.broadcast(users) if are_few else users)
+        log.replace_days(remaining, deleted, is_gathered=are_few)
     retired = literal_frame(inputs.spark, [[path] for path in log.retired_folders()], "path string")
     to_purge = warehouse["erasure_purge_list"].replace(retired.coalesce(1))
     return {"rows_deleted": sum(deleted.values()), "dates_rewritten": len(deleted), "folders_to_purge": to_purge}

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gamesift.operators.filters import only_users
 from gamesift.operators.fraud import balance_patterns, daily_patterns, purchase_patterns, reports
 from gamesift.operators.fraud.conviction import convict, merge_manual_flags
-from gamesift.operators.fraud.daily_patterns import evaluate, evaluate_together
+from gamesift.operators.fraud.daily_patterns import PatternFactory, evaluate, evaluate_together
 from gamesift.operators.fraud.scorecard import SCORE_COLUMNS, scored_population
 from gamesift.plans.fraud import jobs
 from gamesift.plans.snapshot import NOW, TODAY, trial_run
@@ -42,35 +43,36 @@ def fraud_balance_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_balance_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players whose balance leapt with no reward to explain it."""
-    events, population = _events_and_population(spark, data_dir)
-    could_jump = materialize(evaluate(events, population, daily_patterns.balance_swing), "swings")
-    return balance_patterns.balance_jumps(events, could_jump)
+    return balance_patterns.balance_jumps(_events_of(spark, data_dir, daily_patterns.balance_swing))
 
 
 def fraud_tutorial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players who were rich in the tutorial without paying."""
-    return balance_patterns.high_tutorial_balance(*_events_and_population(spark, data_dir))
+    return balance_patterns.high_tutorial_balance(_events_of(spark, data_dir, daily_patterns.tutorial_peak))
 
 
 def fraud_penny_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players who bought at a price of 0.01."""
-    return purchase_patterns.penny_purchases(*_events_and_population(spark, data_dir))
+    return evaluate(*_events_and_population(spark, data_dir), daily_patterns.penny_purchases)
 
 
 def fraud_rapid_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players with Apple purchases only seconds apart."""
-    return purchase_patterns.rapid_purchases(*_events_and_population(spark, data_dir))
+    events, population = _events_and_population(spark, data_dir)
+    return only_users(purchase_patterns.rapid_purchases(events), population)
 
 
 def fraud_purchase_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players with purchases that no click led to."""
-    return purchase_patterns.purchase_flow_anomalies(*_events_and_population(spark, data_dir))
+    events, population = _events_and_population(spark, data_dir)
+    return only_users(purchase_patterns.purchase_flow_anomalies(events), population)
 
 
 def fraud_refund_abuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Android players who had more than a quarter of their orders refunded."""
     store_orders = Inputs(spark, data_dir).read("store_orders")
-    return purchase_patterns.refund_abuse(*_events_and_population(spark, data_dir), store_orders)
+    events, population = _events_and_population(spark, data_dir)
+    return only_users(purchase_patterns.refund_abuse(events, store_orders), population)
 
 
 def fraud_first_chapter_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +82,8 @@ def fraud_first_chapter_purchases(spark: SparkSession, data_dir: str) -> DataFra
 
 def fraud_duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players who redeemed one store transaction several times."""
-    return purchase_patterns.duplicate_transactions(*_events_and_population(spark, data_dir))
+    events, population = _events_and_population(spark, data_dir)
+    return only_users(purchase_patterns.duplicate_transactions(events), population)
 
 
 def fraud_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +93,11 @@ def fraud_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse["potential_fraudsters"].read().select(*SCORE_COLUMNS)
 
 
+def offerwall_cheaters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The suspects to report to the partners who were paid for them, with their ids and the patterns they match."""
+    return reports.partner_report(jobs.find_suspects(Inputs(spark, data_dir)))
+
+
 def fraud_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confirmed fraudsters after today's run."""
     inputs, warehouse = trial_run(spark, data_dir)
@@ -121,6 +129,12 @@ def _events_and_population(spark: SparkSession, data_dir: str) -> tuple[DataFram
     return inputs.events, scored_population(inputs.players, inputs.user_list("exclusion"))
 
 
+def _events_of(spark: SparkSession, data_dir: str, hint: PatternFactory) -> DataFrame:
+    """The events of the scored players who match a daily pattern."""
+    events, population = _events_and_population(spark, data_dir)
+    return only_users(events, materialize(evaluate(events, population, hint), "players"))
+
+
 def _fraudsters_and_suspects(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     suspects = materialize(jobs.find_suspects(inputs).select(*SCORE_COLUMNS), "suspects")
     return merge_manual_flags(convict(suspects, inputs.events), inputs.user_list("fraudsters"), NOW), suspects

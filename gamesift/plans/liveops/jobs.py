@@ -12,8 +12,9 @@ from gamesift.operators.filters import clean_population
 from gamesift.operators.frames import tally, union_all
 from gamesift.operators.liveops import audits, segments
 from gamesift.operators.metrics.rollups import player_days
+from gamesift.parallel import concurrently
 from gamesift.plans.lists.jobs import current_list
-from gamesift.plans.steps import Report, run_steps, with_total
+from gamesift.plans.steps import Report, attempt, conclude, with_total
 from gamesift.sources.exports import write_export
 from gamesift.sources.inputs import Inputs
 from gamesift.sources.scratch import materialize
@@ -60,11 +61,14 @@ def audit_configuration(
             verdicts = verdicts.where(F.col("live_ops_id") == live_ops_id)
         finished[feature] = materialize(audits.segments_only(verdicts) if segments_only else verdicts, "verdicts")
 
-    def write_verdicts() -> Report:
-        table, path = warehouse["config_verdicts"], warehouse.new_export_path("config_verdicts")
-        table.replace(audits.combine_audits(finished))
-        verdicts = table.read()
-        write_export(verdicts.withColumn("mismatches", F.to_json("mismatches", {"ignoreNullFields": "false"})), path)
-        return {"export": path, "verdicts": with_total(tally(verdicts, "verdict"))}
+    attempts = {feature: partial(attempt, partial(run_audit, feature)) for feature in features}
+    outcomes = concurrently(inputs.spark, attempts)
+    return conclude({**outcomes, "write": attempt(partial(_write_verdicts, warehouse, finished))})
 
-    return run_steps({**{feature: partial(run_audit, feature) for feature in features}, "write": write_verdicts})
+
+def _write_verdicts(warehouse: Warehouse, finished: dict[str, DataFrame]) -> Report:
+    table, path = warehouse["config_verdicts"], warehouse.new_export_path("config_verdicts")
+    table.replace(audits.combine_audits(finished))
+    verdicts = table.read()
+    write_export(verdicts.withColumn("mismatches", F.to_json("mismatches", {"ignoreNullFields": "false"})), path)
+    return {"export": path, "verdicts": with_total(tally(verdicts, "verdict"))}

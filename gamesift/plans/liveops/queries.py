@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gamesift.operators.filters import clean_population
 from gamesift.operators.liveops import segments
-from gamesift.operators.liveops.audits import AUDIT_KEY
+from gamesift.operators.liveops.audits import AUDIT_KEY, mismatch_summary
 from gamesift.operators.metrics.rollups import player_days
 from gamesift.plans.liveops import jobs
 from gamesift.plans.snapshot import TODAY, trial_run
@@ -55,6 +55,13 @@ def config_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def config_mismatch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wrong values that players were served, by feature, segment and field, with the expected ones."""
+    inputs, warehouse = trial_run(spark, data_dir)
+    jobs.audit_configuration(inputs, warehouse, TODAY)
+    return mismatch_summary(warehouse["config_verdicts"].read())
+
+
 def _audit(spark: SparkSession, data_dir: str, feature: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     events = clean_population(inputs.events, inputs.user_list(*jobs.EXCLUDED_LISTS))

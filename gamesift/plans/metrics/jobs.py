@@ -11,6 +11,7 @@ from gamesift.operators.filters import TEST_COUNTRIES, is_outside, without_users
 from gamesift.operators.frames import union_all
 from gamesift.operators.metrics import engagement, rollups
 from gamesift.operators.metrics.revenue import cleaning_effect
+from gamesift.parallel import concurrently
 from gamesift.plans.fraud.jobs import confirm_fraudsters, rebuild_suspects
 from gamesift.plans.lists.jobs import current_list, refresh_temporary_users
 from gamesift.plans.steps import Report
@@ -50,25 +51,24 @@ def report_engagement(inputs: Inputs, warehouse: Warehouse, split_by: Sequence[s
     lists = (current_list(inputs, warehouse, name) for name in ("potential_fraudsters", "temp_users"))
     days = engagement.activity_days(inputs.events.where(is_outside(TEST_COUNTRIES)))
     days = materialize(without_users(days, union_all(users.select("distinct_id") for users in lists)), "activity")
-    power_user_days = warehouse["power_user_days"].replace(engagement.power_user_days(days))
-    if split_by:
-        days = days.join(inputs.players.select("distinct_id", *split_by), "distinct_id", "left")
-    rows = warehouse["daily_engagement"].replace(engagement.engagement_by_day(days, split_by))
-    return {"rows": rows, "power_user_days": power_user_days}
+    split = days.join(inputs.players.select("distinct_id", *split_by), "distinct_id", "left") if split_by else days
+    return warehouse.replace_all(
+        daily_engagement=engagement.engagement_by_day(split, split_by), power_user_days=engagement.power_user_days(days)
+    )
 
 
 def refresh_nightly(inputs: Inputs, warehouse: Warehouse, run_time: datetime, since: date | None = None) -> Report:
     """Refresh the user lists and the daily rollup, then write to `cleaning_effect` what the lists remove.
 
     `since` limits the rebuild of the rollup. Each step can be repeated, so after a stop the job is simply run
-    again. Unlike the fraud run it stops at the first failure, since metrics must not use stale lists.
+    again. If any refresh fails the metric is not computed, since it must not use stale lists.
     """
-    report = {
-        **rebuild_suspects(inputs, warehouse, run_time),
-        **confirm_fraudsters(inputs, warehouse, run_time),
-        "temporary_users": refresh_temporary_users(inputs, warehouse, run_time),
-        "player_daily": build_player_daily(inputs, warehouse, since, since and utc(run_time).date()),
+    refreshes = {
+        "fraud": lambda: rebuild_suspects(inputs, warehouse, run_time) | confirm_fraudsters(inputs, warehouse, run_time),
+        "temporary_users": lambda: refresh_temporary_users(inputs, warehouse, run_time),
+        "player_daily": lambda: build_player_daily(inputs, warehouse, since, since and utc(run_time).date()),
     }
+    report = concurrently(inputs.spark, refreshes)
     effect = cleaning_effect(
         warehouse["player_daily"].read(),
         inputs.players,

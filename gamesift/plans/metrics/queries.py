@@ -16,19 +16,23 @@ from gamesift.sources import calendar
 from gamesift.sources.inputs import Inputs
 from gamesift.sources.sheets import currency_rates
 
+# Columns of the stored rollups that these queries leave out.
+CREDIT_SPLIT = ("generation_credits_spent", "bubble_credits_spent")
+PLAY_DETAILS = ("ltv_ads_impressions", "ltv_generations_count", "ltv_merges_count", "ltv_total_credits_spent")
+
 
 def player_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's revenue, actions and first and last state per day."""
     inputs, warehouse = trial_run(spark, data_dir)
     jobs.build_player_daily(inputs, warehouse)
-    return with_double_amounts(warehouse["player_daily"].read())
+    return with_double_amounts(warehouse["player_daily"].read().drop(*CREDIT_SPLIT))
 
 
 def player_chapter_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's revenue, actions and credit balances per day and chapter."""
     inputs, warehouse = trial_run(spark, data_dir)
     jobs.build_player_chapter_daily(inputs, warehouse)
-    return with_double_amounts(warehouse["player_chapter_daily"].read())
+    return with_double_amounts(warehouse["player_chapter_daily"].read().drop(*CREDIT_SPLIT))
 
 
 def player_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +40,7 @@ def player_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = trial_run(spark, data_dir)
     jobs.build_player_dimension(inputs, warehouse)
     attributes = set(inputs.players.columns) - {"distinct_id", "install_date"}
-    return with_double_amounts(warehouse["player_dimension"].read().drop(*attributes))
+    return with_double_amounts(warehouse["player_dimension"].read().drop(*attributes, *PLAY_DETAILS, "last_platform"))
 
 
 def event_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +64,20 @@ def daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse["daily_engagement"].read()
 
 
+def engagement_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`daily_engagement` split by the platform on which players installed."""
+    inputs, warehouse = trial_run(spark, data_dir)
+    jobs.report_engagement(inputs, warehouse, split_by=["first_platform"])
+    return warehouse["daily_engagement"].read()
+
+
+def power_user_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a player of the clean population had more than 100 events."""
+    inputs, warehouse = trial_run(spark, data_dir)
+    jobs.report_engagement(inputs, warehouse)
+    return warehouse["power_user_days"].read()
+
+
 def active_user_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, weekly and monthly actives, stickiness and week-over-week retention as of every day."""
     active_days = engagement.session_days(Inputs(spark, data_dir).events)

@@ -1,14 +1 @@
-WITH clean AS (
-    SELECT *, count(*) OVER (PARTITION BY distinct_id, event_date) AS events_that_day
-    FROM game_events
-    ANTI JOIN (SELECT * FROM user_lists WHERE list_name IN ('potential_fraudsters', 'temp_users')) USING (distinct_id)
-    WHERE distinct_id IS NOT NULL AND mp_country_code NOT IN ('UA', 'IL', 'AM')
-)
-SELECT event_date, count(DISTINCT distinct_id) AS users,
-       count(DISTINCT distinct_id) FILTER (mp_event_name = 'session_start') AS dau,
-       count(*) AS event_count, event_count / users AS events_per_user,
-       count(DISTINCT distinct_id) FILTER (events_that_day > 100) AS power_users,
-       count(DISTINCT distinct_id) FILTER (mp_event_name = 'scapes_tasks_new_chapter' AND end_of_content = 1)
-           AS end_of_content_users
-FROM clean
-GROUP BY event_date
+SELECT * EXCLUDE (is_overall, first_platform) FROM {{engagement_figures}} WHERE is_overall

@@ -1,7 +1,6 @@
 """Jobs that profile tables and check app versions."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +12,7 @@ from gamesift.operators.quality import drift, profiles, rulebook, validation
 from gamesift.operators.quality.checks import Check
 from gamesift.operators.quality.sampling import version_samples
 from gamesift.operators.quality.values import ValueCounts, compare_values, count_values
+from gamesift.parallel import concurrently
 from gamesift.plans.lists.jobs import current_list
 from gamesift.plans.steps import Report
 from gamesift.sources.exports import write_export
@@ -78,20 +78,25 @@ def validate_release(
     events = _clean_events(inputs, warehouse, first_day, last_day)
     columns = parameters(events, include, exclude)
     comparison = compare_values(events, columns, is_version(old_version), is_version(new_version))
-    if not use_stored_rules:
-        _store_rules(warehouse, comparison.old)
-    rules, value_sets = warehouse["learned_rules"].read(), warehouse["learned_value_sets"].read()
-
-    report = warehouse["validation_report"]
-    validated = report.replace(validation.validate(comparison.new, rules, value_sets, explicit, known_tickets))
-    timeless = replace(comparison, frame=comparison.frame.where(~F.col("column_name").isin(*TIME_COLUMNS)))
-    outputs = {
-        "applied_rules": validation.prefer_explicit(rules, explicit),
-        "validation_failures": validation.failures_with_total(report.read()),
-        "unseen_values": drift.unseen_values(timeless),
-        "column_changes": drift.appeared_and_vanished(comparison),
-    }
-    return {"validation_report": validated, **{name: warehouse[name].replace(rows) for name, rows in outputs.items()}}
+
+    def check_rules() -> Report:
+        if not use_stored_rules:
+            _store_rules(warehouse, comparison.old)
+        rules, value_sets = warehouse["learned_rules"].read(), warehouse["learned_value_sets"].read()
+        report = warehouse["validation_report"]
+        validated = report.replace(validation.validate(comparison.new, rules, value_sets, explicit, known_tickets))
+        return {"validation_report": validated} | warehouse.replace_all(
+            applied_rules=validation.prefer_explicit(rules, explicit),
+            validation_failures=validation.failures_with_total(report.read()),
+        )
+
+    def check_drift() -> Report:
+        return warehouse.replace_all(
+            unseen_values=drift.unseen_values(comparison.without(TIME_COLUMNS)),
+            column_changes=drift.appeared_and_vanished(comparison),
+        )
+
+    return concurrently(inputs.spark, {"rules": check_rules, "drift": check_drift})
 
 
 def export_samples(

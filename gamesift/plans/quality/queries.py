@@ -27,8 +27,8 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_columns_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, and estimated distinct values and medians, of every event parameter per app version."""
     events = Inputs(spark, data_dir).events.dropna(subset="version_float")
-    profile = profiles.estimated_profile(events, parameters(events), F.col("version_float"))
-    return profile.withColumn("group", number_text(F.col("group"))).withColumnRenamed("group", "app_version")
+    profile = profiles.estimated_profile(events, parameters(events), "version_float")
+    return profile.select(number_text(F.col("version_float")).alias("app_version"), "*").drop("version_float")
 
 
 def infer_column_formats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,18 +18,25 @@ class StepsFailed(RuntimeError):
         self.report = report
 
 
+def attempt(step: Callable[[], Any]) -> Report:
+    """Whether a step `succeeded`, with its `result` or its `error`."""
+    try:
+        return {"succeeded": True, "result": step()}
+    except Exception as error:
+        logger.exception("a step failed")
+        return {"succeeded": False, "error": describe(error)}
+
+
+def conclude(outcomes: Report) -> Report:
+    """The outcomes of a job's named `attempt`s as its report. Raises `StepsFailed` if any of them failed."""
+    if not all(outcome["succeeded"] for outcome in outcomes.values()):
+        raise StepsFailed(outcomes)
+    return outcomes
+
+
 def run_steps(steps: Mapping[str, Callable[[], Any]]) -> Report:
-    """Try every step in order, and report for each whether it succeeded, with its result or error."""
-    report = {}
-    for name, step in steps.items():
-        try:
-            report[name] = {"succeeded": True, "result": step()}
-        except Exception as error:
-            logger.exception("step %s failed", name)
-            report[name] = {"succeeded": False, "error": describe(error)}
-    if not all(outcome["succeeded"] for outcome in report.values()):
-        raise StepsFailed(report)
-    return report
+    """Attempt every step in order."""
+    return conclude({name: attempt(step) for name, step in steps.items()})
 
 
 def describe(error: Exception) -> str:

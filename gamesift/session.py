@@ -16,6 +16,21 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Stages that parse JSON or write many dates are slow per byte, so small shuffles keep all cores too.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Listing a year of day folders takes longer with a task for each than with a few tasks for all.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
+    # Sketches are kept per column and version. Beyond this many groups, 128 by default, Spark sorts instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # The JVM does not compile larger methods, which the wide event log could otherwise give rise to.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+# Settings that can only be made when a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column operation takes longer than planning the wide reports.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job of many stages needs more generated classes than the default cache keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -31,7 +46,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a configured session, on the master that spark-submit names unless one is given."""
-    builder = SparkSession.builder.appName("gamesift").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("gamesift").config(map={**STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return configure(builder.config(map=dict(settings or {})).getOrCreate())
+    return configure(builder.getOrCreate())

@@ -1,4 +1,4 @@
-"""CSV and JSON-lines exports that read back unchanged."""
+"""Exports as CSV, JSON lines or Parquet that read back unchanged."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,6 +18,7 @@ FORMAT_OPTIONS = {
         "timestampFormat": MICROSECOND_TIME,
     },
     "json": {"ignoreNullFields": "false", "timestampFormat": MICROSECOND_TIME},
+    "parquet": {},
 }
 UNUSED_NULL_MARKER = "\0null\0"
 

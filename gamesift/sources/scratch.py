@@ -1,10 +1,12 @@
 """Intermediate results on shared storage, where they outlive the executors that computed them."""
 
 import tempfile
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gamesift.parallel import concurrently
 from gamesift.sources.files import Folder
 
 
@@ -27,3 +29,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = f"{scratch_folder(spark, label)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(**frames: DataFrame) -> list[DataFrame]:
+    """`materialize` several frames side by side, labelled by their keywords."""
+    spark = next(iter(frames.values())).sparkSession
+    writes = {label: partial(materialize, rows, label) for label, rows in frames.items()}
+    return list(concurrently(spark, writes).values())

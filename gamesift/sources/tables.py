@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gamesift.functions.logic import exact_column
 from gamesift.sources.files import Folder
 
 
@@ -74,7 +73,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> int:
         """Make `rows` the whole table. Like all writes, returns the number of rows written."""
-        return self._write(rows, keeps=lambda folder: False)
+        return self._write(self._gathered(rows), keeps=lambda folder: False)
 
     def create_if_absent(self, initial: DataFrame) -> None:
         if not self.exists():
@@ -82,7 +81,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, creating the table if need be. New columns read as null in older rows."""
-        return self._write(rows, keeps=lambda folder: True)
+        return self._write(self._gathered(rows), keeps=lambda folder: True)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> int:
         """Add the rows whose key is not stored yet, which makes a rerun harmless. Keys must not be null."""
@@ -90,10 +89,13 @@ class Table:
             rows = rows.join(self.read().select(*key), list(key), "left_anti")
         return self.append(rows)
 
-    def replace_days(self, rows: DataFrame, days: Iterable[date]) -> int:
-        """Make `rows` the content of these days, emptying those that get no row. Other days stay."""
-        days = list(days)
+    def replace_days(self, rows: DataFrame, days: Iterable[date], is_gathered: bool = False) -> int:
+        """Make `rows` the content of these days, emptying those that get no row. Other days stay.
+
+        `is_gathered` says that each task's rows are already of a few days only, which saves a shuffle.
+        """
         is_replaced = self._holds_any(days)
+        rows = rows if is_gathered else self._gathered(rows)
         return self._write(rows, keeps=lambda folder: not is_replaced(folder), accepts=is_replaced)
 
     def restore(self, version: Version) -> None:
@@ -118,8 +120,10 @@ class Table:
         paths = [f"{self._data}/{folder}" for folder in folders]
         if not paths:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        rows = self.spark.read.schema(schema).option("basePath", self._data).parquet(*paths)
-        return rows.select(*map(exact_column, schema.names))
+        reader = self.spark.read.schema(schema)
+        if not self.day_column:
+            return reader.parquet(*paths)
+        return reader.option("basePath", self._data).parquet(*paths).to(schema.toNullable())
 
     def _holds_any(self, days: Iterable[date]) -> Callable[[str], bool]:
         if not self.day_column:
@@ -155,11 +159,12 @@ class Table:
         saved = vars(version) | {"schema": version.schema.jsonValue()}
         self._versions.publish_text(f"{version.number:012d}.json", json.dumps(saved))
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each day together so that it makes few files, yet split a day that is too large for one task."""
+        return rows.hint("rebalance", self.day_column) if self.day_column else rows
+
     def _save(self, rows: DataFrame, path: str) -> int:
         partition_columns = [self.day_column] if self.day_column else []
-        if self.day_column:
-            # Gathers each day into few files, yet splits a day that is too large for one task.
-            rows = rows.hint("rebalance", self.day_column)
         written = Observation()
         rows.observe(written, F.count("*").alias("rows")).write.partitionBy(partition_columns).parquet(path)
         return written.get["rows"]

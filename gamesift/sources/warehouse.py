@@ -1,10 +1,12 @@
 """The folder in which jobs keep their tables, exports and stream checkpoints."""
 
 from datetime import UTC, datetime
+from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from gamesift.parallel import concurrently
 from gamesift.sources.scratch import scratch_folder
 from gamesift.sources.tables import Table
 
@@ -34,6 +36,10 @@ class Warehouse:
     def __getitem__(self, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}", DAY_COLUMNS.get(name))
 
+    def replace_all(self, **tables: DataFrame) -> dict[str, int]:
+        """Replace several tables side by side, and return how many rows each has."""
+        return concurrently(self.spark, {name: partial(self[name].replace, rows) for name, rows in tables.items()})
+
     def new_export_path(self, name: str) -> str:
         """A path of its own for each export, so that earlier ones stay as they were handed out."""
         return f"{self.root}/exports/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"

@@ -23,6 +23,7 @@ GRACE = timedelta(minutes=5)
 COOLDOWN_SECONDS = (120, 300, 7200)
 
 BREACH_SCHEMA = "rule_id bigint, minute_start timestamp, event_name string, event_count bigint"
+SEND_COLUMNS = ("rule_id", "cooldown_seconds", "second", "event_count", "suppressed_before")
 SEND_SCHEMA = "rule_id bigint, cooldown_seconds int, second bigint, event_count bigint, suppressed_before bigint"
 
 
@@ -82,7 +83,7 @@ def cooled_down(breaches: DataFrame, cooldown_seconds: Sequence[int] = COOLDOWN_
                 suppressed += 1
         state.update((last_send, suppressed))
         if sends:
-            yield pd.DataFrame(sends)
+            yield pd.DataFrame(sends, columns=list(SEND_COLUMNS))
 
     cooldowns = F.explode(F.lit(list(cooldown_seconds))).alias("cooldown_seconds")
     sent = (
