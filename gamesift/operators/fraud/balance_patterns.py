@@ -29,6 +29,10 @@ def balance_jumps(events: DataFrame, policy: FraudPolicy = DEFAULT_POLICY) -> Da
         whole_metapoints().alias("metapoints"),
         F.col("mp_event_name").contains("reward").alias("is_reward"),
     )
+    # Copies of an event count as neighbors, but only the first can be a jump and it sees no more than two others.
+    kept_copies = F.least(F.count("*"), F.lit(3)).cast("int").alias("copies")
+    balances = balances.groupBy(*balances.columns).agg(kept_copies)
+    balances = balances.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
 
     def rise(balance: str) -> Column:
         return F.col(balance) - or_zero(F.col("previous")[balance])

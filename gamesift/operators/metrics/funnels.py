@@ -39,6 +39,7 @@ def monthly_funnel(
             event_millis().alias("time_ms"),
             first_label({number: is_event(name) for number, name in zip(numbers, steps)}).alias("step"),
         )
+        .distinct()
         .withColumn("slice", slices_around(timedelta(0), longest_chain, max(SLICE, 6 * longest_chain)))
         .withColumn("ends_chain", step == 1)
     )

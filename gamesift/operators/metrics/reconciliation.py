@@ -11,6 +11,7 @@ from gamesift.operators import events as log
 from gamesift.operators.events import is_event
 from gamesift.operators.frames import union_all
 from gamesift.operators.temporal import nearest_join
+from gamesift.sources.scratch import materialize
 
 
 def purchases_against_store(events: DataFrame, store_orders: DataFrame, rates: DataFrame) -> DataFrame:
@@ -82,13 +83,10 @@ def ads_against_network(events: DataFrame, impressions: DataFrame) -> DataFrame:
     )
 
 
-def errors_with_context(
-    collected: DataFrame, events: DataFrame, tolerance: timedelta = timedelta(minutes=5)
-) -> DataFrame:
-    """Each error among the collected events, with the same player's nearest game event that is no error."""
-    errors = collected.where(F.col("event_name").startswith(log.ERROR_PREFIX)).select(
-        F.col("event_id").alias("error_id"), "distinct_id", F.unix_millis("event_timestamp").alias("time_ms")
-    )
+def errors_with_context(errors: DataFrame, events: DataFrame, tolerance: timedelta = timedelta(minutes=5)) -> DataFrame:
+    """Each collected error with the same player's nearest game event that is no error itself."""
+    timed = errors.select("event_id", "distinct_id", F.unix_millis("event_timestamp"))
+    errors = materialize(timed.toDF("error_id", "distinct_id", "time_ms"), "errors")
     actions = events.where(~F.col("mp_event_name").startswith(log.ERROR_PREFIX)).select(
         "distinct_id", log.event_millis().alias("time_ms"), "event_id", "mp_event_name"
     )

@@ -1,8 +1,9 @@
 """Joins on a key and a distance in time, without forming pairs.
 
 A range join compares every left row of a key with every right row, which is quadratic for a busy player or
-device. These joins add a time slice to the key and use aggregates or running windows instead. Both sides
-carry their time in `time_ms`. A null key matches nothing.
+device. These joins add a time slice to the key and use aggregates or running windows instead. Only one
+right row per instant can match, and the others are dropped before they are shuffled. Both sides carry their
+time in `time_ms`. A null key matches nothing.
 """
 
 from collections.abc import Sequence
@@ -15,6 +16,7 @@ from gamesift.functions.logic import record
 from gamesift.functions.numbers import floor_div
 from gamesift.functions.times import millis
 from gamesift.operators.frames import union_all
+from gamesift.operators.ranking import first_per_key, latest_per_key
 from gamesift.operators.sequences import SLICE, time_slice
 
 
@@ -66,8 +68,8 @@ def asof_join(
     order = ["time_ms", *tie_breakers]
     payload = [column for column in right.columns if column not in (*keys, *order)]
     lefts = left.withColumns({"_slice": time_slice(width), "_is_left": F.lit(True)})
-    rights = right.dropna(subset=list(keys)).select(
-        *keys, *order, time_slice(width).alias("_slice"), F.struct(*order, *payload).alias(name)
+    rights = latest_per_key(right.dropna(subset=list(keys)), [*keys, "time_ms"], order).select(
+        *keys, "time_ms", time_slice(width).alias("_slice"), F.struct(*order, *payload).alias(name)
     )
     both = union_all([lefts, rights])
 
@@ -77,14 +79,11 @@ def asof_join(
         .agg(F.max(name).alias(name), F.bool_or("_is_left").alias("_has_left"))
         .withColumn(name, F.last(name, ignorenulls=True).over(earlier_slices))
         .where(F.col("_has_left") & F.col(name).isNotNull())
-        .select(*keys, "_slice", name, *(F.col(name)[column].alias(column) for column in order))
+        .select(*keys, "_slice", name, F.col(name)["time_ms"].alias("time_ms"))
     )
     # Left rows sort first, so they do not see right rows of the same instant.
-    so_far = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy("time_ms", F.desc("_is_left"), *tie_breakers)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    in_order = Window.partitionBy(*keys, "_slice").orderBy("time_ms", F.desc("_is_left"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     match = F.col(name)
     if lookback is not None:
         match = F.when(F.col("time_ms") - match["time_ms"] <= millis(lookback), match)
@@ -108,20 +107,19 @@ def nearest_join(
     """Add to each left row, as the struct `name`, the right row nearest in time; null if none is close.
 
     Ties go to the earlier right row, then to the lowest `tie_breakers`. Right rows near the border of a slice
-    are copied across it, so each left row finds both of its neighbors in its own slice.
+    are copied across it, so each left row finds both of its neighbors in its own slice. Slices without a left
+    row are dropped before anything is sorted, for which `left` is read twice.
     """
     width = max(width, tolerance)
     order = ["time_ms", *tie_breakers]
     payload = [column for column in right.columns if column not in (*keys, *order)]
     lefts = left.withColumns({"_slice": time_slice(width), "_is_left": F.lit(True)})
-    rights = (
-        right.dropna(subset=list(keys))
-        .select(*keys, *order, F.struct(*order, *payload).alias("_right"))
-        .withColumn("_slice", slices_around(tolerance, tolerance, width))
+    sliced = right.withColumn("_slice", slices_around(tolerance, tolerance, width))
+    near = sliced.join(lefts.select(*keys, "_slice").distinct(), [*keys, "_slice"], "left_semi")
+    rights = first_per_key(near, [*keys, "_slice", "time_ms"], order).select(
+        *keys, "_slice", "time_ms", F.struct(*order, *payload).alias("_right")
     )
-    # Right rows sort before the left rows of the same instant, and only the first of them can win.
-    in_order = Window.partitionBy(*keys, "_slice").orderBy("time_ms", "_is_left", *tie_breakers)
-    is_first_of_instant = ~F.lag("time_ms").over(in_order).eqNullSafe(F.col("time_ms"))
+    in_order = Window.partitionBy(*keys, "_slice").orderBy("time_ms", "_is_left")
     sides = {
         "_before": F.last("_right", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
         "_after": F.expr("lead(_right) IGNORE NULLS").over(in_order),
@@ -131,7 +129,6 @@ def nearest_join(
     nearest = F.coalesce(*(F.when(distance == shortest, F.col(side)) for side, distance in distances.items()))
     return (
         union_all([lefts, rights])
-        .withColumn("_right", F.when(is_first_of_instant, F.col("_right")))
         .withColumns(sides)
         .where("_is_left")
         .select(*left.columns, nearest.alias(name))

@@ -28,7 +28,7 @@ QUERY_HISTORY_SCHEMA = """
 
 def detect_anomalies(inputs: Inputs, warehouse: Warehouse, start: datetime, end: datetime) -> Report:
     """Put each minute of `collected_events` that breaks a rule into `minute_alert_outbox`, with sample events."""
-    events = _stored_events(warehouse, start, end)
+    events = _stored_events(warehouse, start.replace(second=0, microsecond=0), end)
     breaches = thresholds.minute_breaches(thresholds.counts_per_minute(events), _rules(inputs, "count"))
     return {"alerts": warehouse["minute_alert_outbox"].append_new(breaches, ["rule_id", "minute_start"])}
 

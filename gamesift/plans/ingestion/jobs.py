@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gamesift.functions.times import days_between, instant, within
@@ -10,28 +10,27 @@ from gamesift.operators.alerts.rules import active_rules
 from gamesift.operators.frames import literal_frame, tally, union_all
 from gamesift.plans.steps import Report, with_total
 from gamesift.sources import ad_reports, calendar
-from gamesift.sources.event_export import first_deliveries, parse_event_lines
+from gamesift.sources.event_export import append_unseen, parse_event_lines
 from gamesift.sources.inputs import Inputs
+from gamesift.sources.scratch import stage
 from gamesift.sources.warehouse import Warehouse
 
 LOAD_MODES = ("replace", "append")
 CALENDAR_PARSERS = {"calendar_csv": calendar.parse_calendar_records, "calendar_page": calendar.parse_calendar_pages}
 
 
-def collect_events(inputs: Inputs, warehouse: Warehouse, start: datetime, end: datetime) -> Report:
-    """Add the exported events of a time range that alert rules watch to `collected_events`, each only once."""
-    skipped = Observation()
-    invalid_lines = F.count_if(~F.col("is_valid")).alias("invalid_lines")
-    parsed = parse_event_lines(inputs.feed("events")).observe(skipped, invalid_lines)
-    table = warehouse["collected_events"]
-    table.append_new(watched_events(inputs, parsed, start, end), ["event_id"])
-    return {**skipped.get, "loaded": with_total(tally(table.read_last_load(), "event_name"))}
-
+def collect_events(
+    inputs: Inputs, warehouse: Warehouse, start: datetime, end: datetime, lookup_days: int | None = None
+) -> Report:
+    """Add the exported events of a time range that alert rules watch to `collected_events`, each only once.
 
-def watched_events(inputs: Inputs, parsed: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The rows that `collect_events` makes of the parsed export."""
-    rules = active_rules(inputs.read("alert_rules"), "count")
-    return first_deliveries(parsed.where(within(F.col("event_timestamp"), start, end)), rules)
+    Frequent runs can set `lookup_days`, so that only that many days around the range are searched for repeats.
+    """
+    is_valid, in_range = F.col("is_valid"), within(F.col("event_timestamp"), start, end)
+    staged, skipped = stage(parse_event_lines(inputs.feed("events")), is_valid & in_range, invalid_lines=~is_valid)
+    table = warehouse["collected_events"]
+    append_unseen(table, staged, active_rules(inputs.read("alert_rules"), "count"), lookup_days)
+    return {**skipped, "loaded": with_total(tally(table.read_last_load(), "event_name"))}
 
 
 def collect_ad_reports(
@@ -48,8 +47,8 @@ def collect_ad_reports(
     covered = literal_frame(inputs.spark, dates, "platform string, impression_date date, run_date date")
     days = {row.impression_date for row in dates}
 
-    rejected = Observation()
-    fresh = ad_reports.final_impressions(_parse_ads(lines, rejected), covered)
+    staged, rejected = _stage_ads(lines, F.isnotnull("impression_date"))
+    fresh = ad_reports.final_impressions(staged, covered)
     table, key = warehouse["ad_impressions"], ["platform", "impression_date"]
     rows, deleted = fresh, {}
     if table.exists():
@@ -57,8 +56,7 @@ def collect_ad_reports(
         rows = union_all([fresh, stored.join(covered, key, "left_anti")])
         deleted = tally(stored.join(covered, key, "left_semi"), "platform")
     table.replace_days(rows, days)
-    loaded = tally(table.read_last_load().join(covered, key, "left_semi"), "platform")
-    return {**rejected.get, "deleted": with_total(deleted), "loaded": with_total(loaded)}
+    return {**rejected, "deleted": with_total(deleted), "loaded": with_total(tally(fresh, "platform"))}
 
 
 def backfill_ad_reports(
@@ -68,14 +66,13 @@ def backfill_ad_reports(
     days = days_between(first_day, last_day)
     if mode not in LOAD_MODES:
         raise ValueError(f"unknown mode {mode!r}; choose from {LOAD_MODES}")
-    rejected = Observation()
-    parsed = _parse_ads(inputs.feed("ads_backfill"), rejected)
-    rows = parsed.where(F.col("impression_date").between(first_day, last_day)).select(*ad_reports.IMPRESSION_COLUMNS)
+    staged, rejected = _stage_ads(inputs.feed("ads_backfill"), F.col("impression_date").between(first_day, last_day))
+    rows = staged.select(*ad_reports.IMPRESSION_COLUMNS)
     table = warehouse["ad_impressions"]
     rows_before = table.read_days(days).count() if table.exists() else 0
     inserted = table.replace_days(rows, days) if mode == "replace" else table.append(rows)
     return {
-        **rejected.get,
+        **rejected,
         "rows_before": rows_before,
         "rows_deleted": rows_before if mode == "replace" else 0,
         "rows_inserted": inserted,
@@ -107,6 +104,5 @@ def import_calendar(
     return {**skipped.get, "imported": imported}
 
 
-def _parse_ads(lines: DataFrame, rejected: Observation) -> DataFrame:
-    count = F.count_if(F.isnull("impression_date")).alias("rejected_records")
-    return ad_reports.parse_ad_lines(lines).observe(rejected, count)
+def _stage_ads(lines: DataFrame, keep: Column) -> tuple[DataFrame, Report]:
+    return stage(ad_reports.parse_ad_lines(lines), keep, rejected_records=F.isnull("impression_date"))

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamesift.functions.numbers import money_total
+from gamesift.functions.times import within
+from gamesift.operators.alerts.rules import active_rules
 from gamesift.operators.frames import union_all
 from gamesift.plans.ingestion import jobs
 from gamesift.plans.snapshot import HISTORY_START, NOW, trial_run, with_double_amounts
 from gamesift.sources import ad_reports
-from gamesift.sources.event_export import parse_event_lines
+from gamesift.sources.event_export import first_deliveries, parse_event_lines
 from gamesift.sources.inputs import Inputs
 
 OUTAGE = (date(2025, 12, 10), date(2025, 12, 24))
@@ -19,7 +21,8 @@ CALENDAR_RANGE = (date(2026, 1, 1), date(2026, 2, 28))
 
 def collected_events(inputs: Inputs) -> DataFrame:
     """The rows of `collect_event_export`, for queries that need not store them first."""
-    return jobs.watched_events(inputs, parse_event_lines(inputs.feed("events")), HISTORY_START, NOW)
+    parsed = parse_event_lines(inputs.feed("events")).where(within(F.col("event_timestamp"), HISTORY_START, NOW))
+    return first_deliveries(parsed, active_rules(inputs.read("alert_rules"), "count"))
 
 
 def ad_impressions(inputs: Inputs) -> DataFrame:

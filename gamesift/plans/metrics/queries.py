@@ -14,6 +14,7 @@ from gamesift.plans.metrics import jobs
 from gamesift.plans.snapshot import HISTORY_START, NOW, TODAY, trial_run, with_double_amounts
 from gamesift.sources import calendar
 from gamesift.sources.inputs import Inputs
+from gamesift.sources.scratch import materialize
 from gamesift.sources.sheets import currency_rates
 
 # Columns of the stored rollups that these queries leave out.
@@ -136,7 +137,8 @@ def calendar_entry_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     entries = calendar.parse_calendar_records(inputs.workspace("calendar_csv"))
     current = entries.where(F.col("is_readable") & calendar.touches(*CALENDAR_RANGE))
-    earned = revenue.purchases_during(current.select("document_id", "date_start", "date_end"), inputs.events)
+    dates = materialize(current.select("document_id", "date_start", "date_end"), "calendar")
+    earned = revenue.purchases_during(dates, inputs.events)
     return with_double_amounts(earned.select("document_id", "date_start", "last_day", "purchases", "payers", "revenue"))
 
 
@@ -156,7 +158,8 @@ def reconcile_ad_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_errors_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each player was doing nearest in time to each error they reported."""
     inputs = Inputs(spark, data_dir)
-    return reconciliation.errors_with_context(collected_events(inputs), inputs.events)
+    errors = collected_events(inputs).where(F.col("event_name").startswith(log.ERROR_PREFIX))
+    return reconciliation.errors_with_context(errors, inputs.events)
 
 
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

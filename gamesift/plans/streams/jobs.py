@@ -21,12 +21,15 @@ from gamesift.streaming.temporary_users import restored_starts
 CATCH_UP = Pace()
 
 
-def ingest_events(inputs: Inputs, warehouse: Warehouse, pace: Pace = CATCH_UP) -> Report:
-    """Stream the event export into `collected_events`, with counts of skipped lines in `ingest_log`."""
+def ingest_events(inputs: Inputs, warehouse: Warehouse, pace: Pace = CATCH_UP, lookup_days: int | None = 7) -> Report:
+    """Stream the event export into `collected_events`, with counts of skipped lines in `ingest_log`.
+
+    Repeats are looked for within `lookup_days` of a batch, or in the whole table if that is None.
+    """
     lines = read_stream(inputs, "vendor_lines", pace).where(F.col("feed") == "events")
     watched = active_rules(inputs.read("alert_rules"), "count")
     table = warehouse["collected_events"]
-    load = partial(load_batch, watched=watched, table=table, log=warehouse["ingest_log"])
+    load = partial(load_batch, watched=watched, table=table, log=warehouse["ingest_log"], lookup_days=lookup_days)
     StreamJob(warehouse, "event_ingest").run(lines.writeStream.foreachBatch(load), pace)
     return {"output": table.path}
 

@@ -1,5 +1,7 @@
 """The event vendor's export: JSON lines of `{event, properties: {time, distinct_id, $insert_id, ...}}`."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from gamesift.functions.logic import record
 from gamesift.functions.text import non_empty
 from gamesift.operators.frames import with_computed
 from gamesift.operators.ranking import first_per_key
+from gamesift.sources.tables import Table
 
 # The declared schema of a line: each field's path and JSON type. All other properties are open.
 LINE_SCHEMA = {
@@ -57,3 +60,24 @@ def first_deliveries(parsed: DataFrame, watched: DataFrame) -> DataFrame:
         F.get_json_object("raw_line", "$.properties").alias("properties"),
         F.to_date("event_timestamp").alias("event_date"),
     )
+
+
+def append_unseen(table: Table, staged: DataFrame, watched: DataFrame, lookup_days: int | None = None) -> int:
+    """Append the `first_deliveries` of the staged lines whose ids the table lacks, and return how many.
+
+    Ids are looked up in the whole table, or only within `lookup_days` of the lines' own days. A line that is
+    delivered again has the same time, so a limited lookup can only miss an id that was given to two events.
+    """
+    fresh = first_deliveries(staged, watched)
+    if not table.exists():
+        return table.append(fresh)
+    if lookup_days is None:
+        stored = table.read()
+    else:
+        # At most one row per calendar day.
+        days = staged.select(F.to_date("event_timestamp")).distinct().collect()
+        offsets = range(-lookup_days, lookup_days + 1)
+        stored = table.read_days(day + timedelta(days=offset) for (day,) in days for offset in offsets)
+    # Unless the load is too large to broadcast, this filters the stored ids where they lie, without a shuffle.
+    seen = stored.select("event_id").join(staged, "event_id", "left_semi")
+    return table.append(fresh.join(seen, "event_id", "left_anti"))

@@ -10,13 +10,16 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._to_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         return self._fs.isDirectory(self._root)
 
+    def has_file(self, name: str) -> bool:
+        return self._fs.exists(self._to_path(self._root, name))
+
     def create(self) -> None:
         self._fs.mkdirs(self._root)
 

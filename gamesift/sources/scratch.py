@@ -4,7 +4,8 @@ import tempfile
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from gamesift.parallel import concurrently
 from gamesift.sources.files import Folder
@@ -36,3 +37,14 @@ def materialize_all(**frames: DataFrame) -> list[DataFrame]:
     spark = next(iter(frames.values())).sparkSession
     writes = {label: partial(materialize, rows, label) for label, rows in frames.items()}
     return list(concurrently(spark, writes).values())
+
+
+def stage(rows: DataFrame, keep: Column, **counted: Column) -> tuple[DataFrame, dict[str, int]]:
+    """`materialize` the rows to keep, and in the same pass count how many of all rows meet each condition.
+
+    Counts that are observed before a shuffle instead are lost if the optimizer drops an empty branch, and
+    inflated if a stage is run again.
+    """
+    counts = Observation()
+    observed = rows.observe(counts, *(F.count_if(condition).alias(name) for name, condition in counted.items()))
+    return materialize(observed.where(keep), "staged"), counts.get

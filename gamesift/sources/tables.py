@@ -13,6 +13,7 @@ one writer at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -46,7 +47,18 @@ class Table:
         self._versions = Folder(spark, f"{self.path}/versions")
 
     def exists(self) -> bool:
-        return bool(self._versions.names())
+        return self._has_version(1)
+
+    def current(self) -> Version:
+        """The latest version. It is found by bisection, since a streamed table has too many to list."""
+        beyond = 1
+        while self._has_version(beyond):
+            beyond *= 2
+        if beyond == 1:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        missing = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda number: not self._has_version(number))
+        saved = json.loads(self._versions.read_text(f"{missing - 1}.json"))
+        return Version(**saved | {"schema": StructType.fromJson(saved["schema"])})
 
     def read(self) -> DataFrame:
         version = self.current()
@@ -109,12 +121,8 @@ class Table:
         written = (folder for load in loads for folder in self._folders_of(load))
         return [f"{self._data}/{folder}" for folder in written if folder not in live]
 
-    def current(self) -> Version:
-        names = self._versions.names()
-        if not names:
-            raise FileNotFoundError(f"no table has been written at {self.path}")
-        saved = json.loads(self._versions.read_text(names[-1]))
-        return Version(**saved | {"schema": StructType.fromJson(saved["schema"])})
+    def _has_version(self, number: int) -> bool:
+        return self._versions.has_file(f"{number}.json")
 
     def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self._data}/{folder}" for folder in folders]
@@ -149,7 +157,7 @@ class Table:
         load = f"load=v{number}-{uuid4().hex[:12]}"
 
         count = self._save(rows, f"{self._data}/{load}")
-        added = self._folders_of(load)
+        added = self._folders_of(load) if count else []
         if strays := [folder for folder in added if not accepts(folder)]:
             raise ValueError(f"rows lie outside the days being replaced: {strays}")
         self._publish(Version(number, schema, kept + added, load))
@@ -157,7 +165,7 @@ class Table:
 
     def _publish(self, version: Version) -> None:
         saved = vars(version) | {"schema": version.schema.jsonValue()}
-        self._versions.publish_text(f"{version.number:012d}.json", json.dumps(saved))
+        self._versions.publish_text(f"{version.number}.json", json.dumps(saved))
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each day together so that it makes few files, yet split a day that is too large for one task."""

@@ -2,34 +2,38 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamesift.functions.times import interval
 from gamesift.operators.frames import literal_frame
-from gamesift.sources.event_export import first_deliveries, parse_event_lines
+from gamesift.sources.event_export import append_unseen, parse_event_lines
+from gamesift.sources.scratch import stage
 from gamesift.sources.tables import Table
 
 MAX_DELAY = timedelta(minutes=15)
-LOG_SCHEMA = "batch_id bigint, lines bigint, invalid_lines bigint, late_lines bigint"
+LOG_SCHEMA = "batch_id bigint, invalid_lines bigint, late_lines bigint"
 
 
 def load_batch(
-    lines: DataFrame, batch_id: int, watched: DataFrame, table: Table, log: Table, max_delay: timedelta = MAX_DELAY
+    lines: DataFrame,
+    batch_id: int,
+    watched: DataFrame,
+    table: Table,
+    log: Table,
+    lookup_days: int | None,
+    max_delay: timedelta = MAX_DELAY,
 ) -> None:
     """Append one micro-batch's on-time events that the table lacks, and log the lines that were skipped.
 
-    The stream keeps no state: the table itself says which ids were seen. That also makes it harmless to
-    repeat a batch after a stop. `dropDuplicates` would keep an arbitrary line of a batch, not the first.
+    The stream's only state is the table's last `lookup_days`, which say which ids were seen. That also makes it
+    harmless to repeat a batch after a stop. `dropDuplicates` would keep any line of a batch, not the first.
     """
-    fetched = F.col("inserted_at")
+    is_valid, fetched = F.col("is_valid"), F.col("inserted_at")
     is_on_time = F.col("event_timestamp").between(fetched - interval(max_delay), fetched)
-    skipped = Observation()
-    parsed = parse_event_lines(lines).observe(
-        skipped,
-        F.count("*").alias("lines"),
-        F.count_if(~F.col("is_valid")).alias("invalid_lines"),
-        F.count_if(F.col("is_valid") & ~is_on_time).alias("late_lines"),
+    staged, skipped = stage(
+        parse_event_lines(lines), is_valid & is_on_time, invalid_lines=~is_valid, late_lines=is_valid & ~is_on_time
     )
-    table.append_new(first_deliveries(parsed.where(is_on_time), watched), ["event_id"])
-    log.append_new(literal_frame(table.spark, [(batch_id, *skipped.get.values())], LOG_SCHEMA), ["batch_id"])
+    append_unseen(table, staged, watched, lookup_days)
+    entry = (batch_id, skipped["invalid_lines"], skipped["late_lines"])
+    log.append_new(literal_frame(table.spark, [entry], LOG_SCHEMA), ["batch_id"])

@@ -35,6 +35,7 @@ def restored_starts(events: DataFrame, limit: timedelta = RESTORE_LIMIT, max_del
         .select("device_id", "time", slices_around(limit, timedelta(0), limit))
         .toDF("restored_device", "restore_time", "restore_slice")
         .withWatermark("restore_time", delay)
+        .dropDuplicates()
     )
     is_match = (
         (F.col("device_id") == F.col("restored_device"))
