@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamesift.functions.logic import first_label
+from gamesift.functions.logic import first_label, named
 from gamesift.functions.text import or_unknown
 from gamesift.operators.filters import only_users, without_users
 from gamesift.operators.frames import union_all
@@ -54,7 +54,7 @@ def scored_population(
 def gather_evidence(
     events: DataFrame, population: DataFrame, store_orders: DataFrame, policy: FraudPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """One row per user who matches any pattern, with an evidence struct per pattern, null if unmatched.
+    """Per user who stands out at all: the `FLAGS`, their total, and the evidence as `<pattern>_<field>`.
 
     The log is scanned four times rather than once per pattern, and never shuffled as a whole: for the daily
     patterns, for the purchases, and twice for the few players whose balances deserve a closer look.
@@ -73,43 +73,42 @@ def gather_evidence(
         "multiple_chapter1_purchases": purchase_patterns.first_chapter_purchases(purchases, population, policy),
         "duplicate_transaction": purchase_patterns.duplicate_transactions(purchases, policy),
     }
-    as_structs = [
-        found.select("distinct_id", F.struct(*found.columns[1:]).alias(pattern))
-        for pattern, found in findings.items()
-    ]
-    stacked = union_all([daily.drop("balance_swing", "tutorial_peak"), *as_structs])
-    pennies = F.col("suspicious_purchase")
-    return (
-        stacked.groupBy("distinct_id")
-        .agg(*(F.max(pattern).alias(pattern) for pattern in stacked.columns[1:]))
-        .withColumn("penny_purchase", F.when(pennies["is_repeated"], pennies))
-        .dropna(how="all", subset=list(PATTERNS))
-    )
+    matches = [_daily_columns(daily), *(_pattern_columns(pattern, found) for pattern, found in findings.items())]
+    stacked = union_all(matches).withColumn("penny_purchase_flag", F.col("suspicious_purchase_is_repeated").cast("int"))
+    flags = {flag: F.expr(f"coalesce(max({flag}), 0)") for flag in FLAGS}
+    details = (F.expr(f"max({column}) AS {column}") for column in stacked.columns[1:] if column not in FLAGS)
+    return stacked.groupBy("distinct_id").agg(*named(flags), sum(flags.values()).alias("total_fraud_flags"), *details)
 
 
 def score_suspects(
     evidence: DataFrame, population: DataFrame, policy: FraudPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """The suspects, with `SCORE_COLUMNS` and then all evidence as `<pattern>_<field>` columns.
+    """The suspects, with `SCORE_COLUMNS` and then all evidence.
 
     Merely abandoning the privacy screen is not held against an offer-wall partner.
     """
-    incriminating = [pattern for pattern in PATTERNS if pattern not in policy.supporting_patterns]
-    flags = (f"int({pattern} IS NOT NULL) AS {flag}" for pattern, flag in zip(PATTERNS, FLAGS))
-    details = (
-        f"{pattern}.{field} AS {pattern}_{field}"
-        for pattern in PATTERNS
-        for field in evidence.schema[pattern].dataType.names
-    )
+    supporting = sum(F.col(f"{pattern}_flag") for pattern in policy.supporting_patterns)
+    score = F.col("total_fraud_flags")
     return (
-        population.join(evidence.dropna(how="all", subset=incriminating), "distinct_id")
-        .selectExpr("*", *flags)
-        .withColumn("total_fraud_flags", flag_total())
-        .withColumn("is_offerwall_cheater", F.col("total_fraud_flags") > F.col("privacy_abandonment_flag"))
-        .selectExpr(*SCORE_COLUMNS, *details)
+        population.join(evidence, "distinct_id")
+        .where(score > supporting)
+        .withColumn("is_offerwall_cheater", score > F.col("privacy_abandonment_flag"))
+        .select(*SCORE_COLUMNS, *(column for column in evidence.columns if column not in SCORE_COLUMNS))
     )
 
 
 def flag_total() -> Column:
     """How many of the fifteen automatic flags are set."""
     return F.expr(" + ".join(FLAGS))
+
+
+def _pattern_columns(pattern: str, found: DataFrame) -> DataFrame:
+    evidence = (f"{column} AS {pattern}_{column}" for column in found.columns[1:])
+    return found.selectExpr("distinct_id", f"1 AS {pattern}_flag", *evidence)
+
+
+def _daily_columns(daily: DataFrame) -> DataFrame:
+    patterns = [field for field in daily.schema if field.name in PATTERNS]
+    flags = (f"int({pattern.name} IS NOT NULL) AS {pattern.name}_flag" for pattern in patterns)
+    evidence = (f"{p.name}.{field} AS {p.name}_{field}" for p in patterns for field in p.dataType.names)
+    return daily.selectExpr("distinct_id", *flags, *evidence)

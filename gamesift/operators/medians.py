@@ -14,13 +14,15 @@ RANGES_PER_PASS = 32
 
 
 def weighted_medians(counts: DataFrame, values_per_task: int = VALUES_PER_TASK) -> DataFrame:
-    """The `median` of each `key`, from one row per distinct `value` with its `weight`.
+    """The `median` of each `key`, from rows that give a `value` and its `weight`.
 
     While a key has more values than one task should sort, they are split at approximate quantiles, and all
     that lie outside the range with the median are merged into one value on either side. That leaves the median
     as it was and shrinks the key about thirtyfold.
     """
-    while not counts.groupBy("key").count().where(F.col("count") > max(values_per_task, RANGES_PER_PASS)).isEmpty():
+    counts = counts.groupBy("key", "value").agg(F.sum("weight").alias("weight"))
+    is_too_large = F.col("count") > max(values_per_task, RANGES_PER_PASS)
+    while not counts.groupBy("key").count().where(is_too_large).isEmpty():
         counts = materialize(_narrowed(counts), "median")
     low, high = F.min("value"), F.max("value")
     return _middle_rows(counts).groupBy("key").agg((low / 2 + high / 2).alias("median"))
@@ -43,9 +45,8 @@ def _narrowed(counts: DataFrame) -> DataFrame:
 def _middle_rows(counts: DataFrame) -> DataFrame:
     """The one or two rows of each key that hold its middle positions."""
     of_key = Window.partitionBy("key")
-    placed = counts.withColumns(
-        {"upto": F.sum("weight").over(of_key.orderBy("value")), "total": F.sum("weight").over(of_key)}
-    )
+    so_far = of_key.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = counts.withColumns({"upto": F.sum("weight").over(so_far), "total": F.sum("weight").over(of_key)})
 
     def holds(position: Column) -> Column:
         return position.between(F.col("upto") - F.col("weight") + 1, F.col("upto"))

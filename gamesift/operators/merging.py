@@ -21,9 +21,9 @@ def delete_where(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.where(~is_true(condition))
 
 
-def upsert(target: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Replace the target's rows of every incoming key with the incoming rows."""
-    return union_all([join_null_safe(target, incoming.select(*key), key, "left_anti"), incoming])
+def upsert(target: DataFrame, incoming: DataFrame, keys: DataFrame) -> DataFrame:
+    """Replace the target's rows of the given keys with the incoming rows. A key that gets none is deleted."""
+    return union_all([join_null_safe(target, keys, keys.columns, "left_anti"), incoming])
 
 
 def update_by_key(target: DataFrame, patches: DataFrame, key: Sequence[str]) -> DataFrame:

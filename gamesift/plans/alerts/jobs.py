@@ -123,10 +123,14 @@ def run_query_rules(warehouse: Warehouse, rules: Sequence[QueryRule], run_time:
 
 
 def run_sql_rules(inputs: Inputs, warehouse: Warehouse, run_time: datetime, rules: Mapping[str, str]) -> Report:
-    """Run rules written in Spark SQL, by name. A rule names a raw table in braces, as in `FROM {game_events}`."""
+    """Run rules written in Spark SQL over the raw tables. `rules` maps each rule's name to its query."""
 
     def query(text: str) -> DataFrame:
-        return inputs.spark.sql(text, **{table: inputs.read(table) for table in SCHEMAS if f"{{{table}}}" in text})
+        for table in SCHEMAS:
+            if table in text.lower():
+                inputs.read(table).createOrReplaceTempView(table)
+        # The parentheses admit only queries, so a rule cannot change anything.
+        return inputs.spark.sql(f"({text}\n)")
 
     return run_query_rules(warehouse, [QueryRule(name, partial(query, text)) for name, text in rules.items()], run_time)
 

@@ -70,7 +70,8 @@ def update_statuses(
     states.replace(tickets.check_tickets(ledger, picked_up, inputs.players))
     checked = states.read().where("checked")
     statuses = (f"{system}_status" for system in tickets.AUTOMATIC_SYSTEMS)
-    patches = checked.select("ledger_id", *statuses, "is_request_completed", instant(run_time).alias("checked_at"))
+    closes = F.when(F.col("is_request_completed"), True).alias("is_request_completed")
+    patches = checked.select("ledger_id", *statuses, closes, instant(run_time).alias("checked_at"))
     warehouse["erasure_ledger"].replace(update_by_key(ledger, patches, ["ledger_id"]))
     closed = tally(checked, "is_request_completed")
     return {"closed": closed.get(True, 0), "still_open": closed.get(False, 0)}

@@ -1,6 +1,5 @@
 """Jobs that maintain the column catalog and the vector tables, and search them."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
@@ -76,7 +75,7 @@ def index_catalog(
     """Encode a document for every column of the catalog, and upsert them into `column_vectors`."""
     documents = catalog.column_documents(_stored_catalog(inputs, warehouse)).select(*COLUMN_METADATA)
     encoder = encoder or word_hashing(CATALOG_VECTOR_SIZE)
-    return _index(warehouse["column_vectors"], documents, COLUMN_KEY, clear_namespace, encoder)
+    return _index(warehouse["column_vectors"], documents, documents.select(*COLUMN_KEY), clear_namespace, encoder)
 
 
 def index_tables(
@@ -84,7 +83,7 @@ def index_tables(
 ) -> Report:
     """Encode a document for every table of the catalog, and upsert them into `table_vectors`."""
     documents = catalog.table_documents(_stored_catalog(inputs, warehouse))
-    return _index(warehouse["table_vectors"], documents, ["related_table"], clear_namespace, encoder)
+    return _index(warehouse["table_vectors"], documents, documents.select("related_table"), clear_namespace, encoder)
 
 
 def index_manuals(
@@ -95,9 +94,9 @@ def index_manuals(
     encoder: Encoder | None = None,
 ) -> Report:
     """Encode every section of every manual into `manual_vectors`, in place of that manual's earlier sections."""
-    sections = markdown_sections(inputs.workspace("manual")).withColumn("index_space", F.lit(namespace))
-    cleared = namespace if clear_first else None
-    return _index(warehouse["manual_vectors"], sections, ["index_space", "document_id"], cleared, encoder)
+    manuals, space = inputs.workspace("manual"), F.lit(namespace).alias("index_space")
+    sections, replaced = markdown_sections(manuals).select("*", space), manuals.select("document_id", space)
+    return _index(warehouse["manual_vectors"], sections, replaced, namespace if clear_first else None, encoder)
 
 
 def embed_collection(inputs: Inputs, warehouse: Warehouse, encoder: Encoder | None = None) -> Report:
@@ -132,9 +131,9 @@ def _stored_catalog(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
 
 
 def _index(
-    table: Table, documents: DataFrame, key: Sequence[str], cleared: str | None, encoder: Encoder | None
+    table: Table, documents: DataFrame, replaced: DataFrame, cleared: str | None, encoder: Encoder | None
 ) -> Report:
     vectors = embed(documents, "content", encoder)
     if table.exists():
-        vectors = upsert(delete_where(table.read(), F.col("index_space") == F.lit(cleared)), vectors, key)
+        vectors = upsert(delete_where(table.read(), F.col("index_space") == F.lit(cleared)), vectors, replaced)
     return {"vectors": table.replace(vectors)}

@@ -21,10 +21,12 @@ from gamesift.streaming.temporary_users import restored_starts
 CATCH_UP = Pace()
 
 
-def ingest_events(inputs: Inputs, warehouse: Warehouse, pace: Pace = CATCH_UP, lookup_days: int | None = 7) -> Report:
+def ingest_events(
+    inputs: Inputs, warehouse: Warehouse, pace: Pace = CATCH_UP, lookup_days: int | None = None
+) -> Report:
     """Stream the event export into `collected_events`, with counts of skipped lines in `ingest_log`.
 
-    Repeats are looked for within `lookup_days` of a batch, or in the whole table if that is None.
+    Each batch scans the stored ids for repeats. `lookup_days` limits that scan to the days around the batch.
     """
     lines = read_stream(inputs, "vendor_lines", pace).where(F.col("feed") == "events")
     watched = active_rules(inputs.read("alert_rules"), "count")

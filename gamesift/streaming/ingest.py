@@ -26,8 +26,8 @@ def load_batch(
 ) -> None:
     """Append one micro-batch's on-time events that the table lacks, and log the lines that were skipped.
 
-    The stream's only state is the table's last `lookup_days`, which say which ids were seen. That also makes it
-    harmless to repeat a batch after a stop. `dropDuplicates` would keep any line of a batch, not the first.
+    The stream itself holds no state, however long it runs: the table says which ids were seen. That also makes
+    it harmless to repeat a batch after a stop. `dropDuplicates` would keep any line of a batch, not the first.
     """
     is_valid, fetched = F.col("is_valid"), F.col("inserted_at")
     is_on_time = F.col("event_timestamp").between(fetched - interval(max_delay), fetched)

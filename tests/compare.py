@@ -41,6 +41,14 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     assert len(actual) == len(expected)
 
 
+def assert_estimates(estimated: dict, exact: dict) -> None:
+    """The same keys, with 95% of the counts within 5% or 2 of the truth, and all within 15% or 3."""
+    assert estimated.keys() == exact.keys()
+    errors = [(abs(estimated[key] - count), count) for key, count in exact.items()]
+    assert sum(error <= max(0.05 * count, 2) for error, count in errors) >= 0.95 * len(errors)
+    assert all(error <= max(0.15 * count, 3) for error, count in errors)
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.replace(tzinfo=None)

@@ -112,7 +112,8 @@ def test_an_update_sets_only_the_given_fields(pairs):
 
 
 def test_an_upsert_treats_null_as_a_key(pairs):
-    merged = upsert(pairs((None, "old", None), (1, "old", None)), pairs((None, "new", None)), ["id"])
+    incoming = pairs((None, "new", None))
+    merged = upsert(pairs((None, "old", None), (1, "old", None)), incoming, incoming.select("id"))
     assert tuples(merged, "id", "a") == [(None, "new"), (1, "old")]
 
 
