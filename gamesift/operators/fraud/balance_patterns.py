@@ -1,7 +1,7 @@
 """Fraud patterns that depend on the order of a player's balances.
 
-They sort whatever events they are given. Narrowing those first to the players with a `balance_swing` or a
-`tutorial_peak` gives the same result and spares most of the log that work.
+They sort whatever events they are given. Narrowing those first to the `hinted_events` of a `balance_swing` or
+a `tutorial_peak` gives the same result and spares most of the log that work.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -70,6 +70,12 @@ def evaluate(
     return findings.select("distinct_id", "evidence.*")
 
 
+def hinted_events(events: DataFrame, findings: DataFrame, hint: str) -> DataFrame:
+    """The events of the players and days that a hint among the findings names. Days spread a busy player out."""
+    days = findings.select("distinct_id", F.explode(F.col(hint)["days"]).alias("event_date"))
+    return events.join(days, ["distinct_id", "event_date"], "left_semi")
+
+
 def fast_progression(policy: FraudPolicy) -> DailyPattern:
     """Reached a late chapter by the midnight that ends the install day, without paying on that day."""
     is_late_chapter = is_event(log.NEW_CHAPTER) & (F.col("chapter") >= policy.fast_chapter)
@@ -185,7 +191,7 @@ def negative_balance(policy: FraudPolicy) -> DailyPattern:
 
 
 def balance_swing(policy: FraudPolicy) -> DailyPattern:
-    """Not fraud itself: balances that span enough for a jump to be possible, and so worth sorting."""
+    """A hint, not fraud itself: the `days` of a player whose balances span enough for a jump to be possible."""
     credit_span = F.max("most_credits") - F.min("least_credits")
     metapoint_span = F.max("most_metapoints") - F.min("least_metapoints")
     return DailyPattern(
@@ -197,20 +203,20 @@ def balance_swing(policy: FraudPolicy) -> DailyPattern:
             "most_metapoints": F.max(whole_metapoints()),
             "least_metapoints": F.min(F.when(has_balance(), or_zero(whole_metapoints()))),
         },
-        evidence={"credit_span": credit_span, "metapoint_span": metapoint_span},
+        evidence={"days": F.collect_list("event_date")},
         flagged=(credit_span > policy.max_credit_rise) | (metapoint_span > policy.max_metapoint_rise),
     )
 
 
 def tutorial_peak(policy: FraudPolicy) -> DailyPattern:
-    """Not fraud itself: a tutorial balance that would be suspicious if it opened or closed a chapter."""
+    """A hint, not fraud itself: the `days` with a balance that is too high to open or close a tutorial chapter."""
     limit = min(policy.max_tutorial_opening_credits, policy.max_tutorial_closing_credits)
     is_peak = (F.col("credit_balance") > limit) & in_tutorial(policy)
     return DailyPattern(
         name="tutorial_peak",
         reads=is_peak,
         per_day={"tutorial_peaks": F.count_if(is_peak)},
-        evidence={"peaks": F.sum("tutorial_peaks")},
+        evidence={"days": F.collect_list(F.when(F.col("tutorial_peaks") > 0, F.col("event_date")))},
         flagged=F.sum("tutorial_peaks") > 0,
     )
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from gamesift.functions.logic import first_label, named
 from gamesift.functions.text import or_unknown
-from gamesift.operators.filters import only_users, without_users
+from gamesift.operators.filters import without_users
 from gamesift.operators.frames import union_all
 from gamesift.operators.fraud import balance_patterns, daily_patterns, purchase_patterns
+from gamesift.operators.fraud.daily_patterns import hinted_events
 from gamesift.operators.fraud.policy import DEFAULT_POLICY, FLAGS, PATTERNS, FraudPolicy
 from gamesift.sources.scratch import materialize_all
 
@@ -63,7 +64,7 @@ def gather_evidence(
         daily=daily_patterns.evaluate_together(events, population, DAILY_PATTERNS, policy),
         purchases=purchase_patterns.purchase_events(events),
     )
-    swinging, peaking = (only_users(events, daily.dropna(subset=hint)) for hint in ("balance_swing", "tutorial_peak"))
+    swinging, peaking = (hinted_events(events, daily, hint) for hint in ("balance_swing", "tutorial_peak"))
     findings = {
         "large_jump": balance_patterns.balance_jumps(swinging, policy),
         "high_tutorial_balance": balance_patterns.high_tutorial_balance(peaking, policy),

@@ -9,37 +9,42 @@ from pyspark.sql import functions as F
 from gamesift.functions.numbers import floor_div
 from gamesift.sources.scratch import materialize
 
-VALUES_PER_TASK = 2_000_000
+VALUES_PER_TASK = 500_000
 RANGES_PER_PASS = 32
 
 
 def weighted_medians(counts: DataFrame, values_per_task: int = VALUES_PER_TASK) -> DataFrame:
-    """The `median` of each `key`, from rows that give a `value` and its `weight`.
+    """The `median` of each of a few `key`s, such as column names, from rows of a `value` and its `weight`.
 
     While a key has more values than one task should sort, they are split at approximate quantiles, and all
     that lie outside the range with the median are merged into one value on either side. That leaves the median
     as it was and shrinks the key about thirtyfold.
     """
-    counts = counts.groupBy("key", "value").agg(F.sum("weight").alias("weight"))
-    is_too_large = F.col("count") > max(values_per_task, RANGES_PER_PASS)
-    while not counts.groupBy("key").count().where(is_too_large).isEmpty():
-        counts = materialize(_narrowed(counts), "median")
+    while True:
+        sizes = counts.groupBy("key").count()
+        large = [row.key for row in sizes.where(F.col("count") > max(values_per_task, RANGES_PER_PASS)).collect()]
+        if not large:
+            break
+        is_large = F.col("key").isin(large)
+        counts = counts.where(~is_large).unionByName(materialize(_narrowed(counts.where(is_large)), "median"))
     low, high = F.min("value"), F.max("value")
     return _middle_rows(counts).groupBy("key").agg((low / 2 + high / 2).alias("median"))
 
 
 def _narrowed(counts: DataFrame) -> DataFrame:
+    """One pass of narrowing. What is broadcast has one row per key."""
     value = F.col("value")
     quantiles = [step / RANGES_PER_PASS for step in range(1, RANGES_PER_PASS)]
     borders = counts.groupBy("key").agg(F.percentile_approx(value, quantiles, 1000).alias("borders"))
     ranges = (
-        counts.join(borders, "key")
-        .groupBy("key", F.array_size(F.filter("borders", lambda border: border < value)))
+        counts.join(F.broadcast(borders), "key")
+        .groupBy("key", F.array_position(F.sort_array(F.array_append("borders", value)), value))
         .agg(F.min(value).alias("value"), F.max(value).alias("highest"), F.sum("weight").alias("weight"))
     )
     middle = _middle_rows(ranges).groupBy("key").agg(F.min(value).alias("low"), F.max("highest").alias("high"))
     merged = F.when(value < F.col("low"), float("-inf")).when(value > F.col("high"), float("inf")).otherwise(value)
-    return counts.join(middle, "key").groupBy("key", merged.alias("value")).agg(F.sum("weight").alias("weight"))
+    merged_counts = counts.join(F.broadcast(middle), "key").withColumn("value", merged)
+    return merged_counts.groupBy("key", "value").agg(F.sum("weight").alias("weight"))
 
 
 def _middle_rows(counts: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from gamesift.functions.numbers import ratio
 from gamesift.functions.times import millis
 from gamesift.operators import events as log
 from gamesift.operators.events import event_millis, has_user, is_event
-from gamesift.operators.sequences import SLICE, number_in_sequence
+from gamesift.operators.sequences import SLICE, in_slices, number_in_sequence
 from gamesift.operators.temporal import slices_around
 
 PURCHASE_STEPS = (log.STORE_SHOWN, log.PURCHASE_CLICK, log.PURCHASE)
@@ -40,11 +40,11 @@ def monthly_funnel(
             first_label({number: is_event(name) for number, name in zip(numbers, steps)}).alias("step"),
         )
         .distinct()
-        .withColumn("slice", slices_around(timedelta(0), longest_chain, max(SLICE, 6 * longest_chain)))
-        .withColumn("ends_chain", step == 1)
     )
+    overlapping = slices_around(timedelta(0), longest_chain, max(SLICE, 6 * longest_chain))
+    rows = in_slices(rows, ["funnel_month", "distinct_id"], overlapping).withColumn("ends_chain", step == 1)
     so_far = (
-        Window.partitionBy("funnel_month", "distinct_id", "slice")
+        Window.partitionBy("funnel_month", "distinct_id", "_slice")
         .orderBy("time_ms", "step")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamesift.functions.logic import named
-from gamesift.functions.numbers import money_total, or_zero, to_integer, total
+from gamesift.functions.numbers import money_total, to_integer, total
 from gamesift.operators import events as log
 from gamesift.operators.events import first_known, has_user, is_event, is_paid_purchase, last_known
 from gamesift.operators.sequences import session_spans

@@ -42,9 +42,8 @@ def exact_profile(counts: ValueCounts) -> DataFrame:
     numbers = counts.values.dropna(subset="number")
     means = numbers.groupBy("column_name").agg((F.sum(number * weight) / F.sum(weight)).alias("mean_value"))
     squares = F.sum(weight * (number - F.col("mean_value")) ** 2)
-    # One row per column, so the broadcast is bounded by the width of the table.
     spreads = (
-        numbers.join(F.broadcast(means), "column_name")
+        counts.join_columns(means)
         .groupBy("column_name", "mean_value")
         .agg(F.sqrt(F.try_divide(squares, F.sum(weight) - 1)).alias("stddev_value"))
     )
@@ -72,7 +71,7 @@ def exact_profile(counts: ValueCounts) -> DataFrame:
 
 def fixed_set_values(counts: ValueCounts, profile: DataFrame) -> DataFrame:
     """Every value of the columns that the profile calls fixed sets, with its count."""
-    in_fixed_sets = counts.values.join(profile.where("is_fixed_set"), "column_name", "left_semi")
+    in_fixed_sets = counts.join_columns(profile.where("is_fixed_set"), "left_semi")
     return in_fixed_sets.select("column_name", value_text().alias("value"), "occurrences")
 
 

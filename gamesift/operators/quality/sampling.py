@@ -14,14 +14,13 @@ from gamesift.sources.scratch import materialize
 SAMPLE_MODES = ("plain", "keep_purchases")
 
 
-def version_samples(
+def choose_samples(
     events: DataFrame, versions: Sequence[float], target: int = 10_000, modes: Sequence[str] = SAMPLE_MODES
 ) -> DataFrame:
-    """Up to `target` distinct events of each version in each `sample_mode`, with all their columns.
+    """Up to `target` event ids per version and `sample_mode`, with their `source_version` and `sample_type`.
 
     Events are picked by a hash of their time, so the same data always gives the same sample. Purchases are
-    too rare to show up in it reliably, and 'keep_purchases' adds all of them. The choice is made on four narrow
-    columns, and only the chosen events are read in full.
+    too rare to show up in it reliably, and 'keep_purchases' adds all of them.
     """
     if unknown := set(modes) - set(SAMPLE_MODES):
         raise ValueError(f"unknown sample modes {sorted(unknown)}; choose from {SAMPLE_MODES}")
@@ -39,13 +38,16 @@ def version_samples(
         .distinct()
     )
     candidates = materialize(candidates, "sample").withColumn("sample_mode", F.explode(F.lit(list(modes))))
-    drawn = top_per_group(
-        candidates.where(is_drawn & ~is_kept_purchase), ["sample_mode", "version_float"], ["hash", "event_id"], target
-    )
-    chosen = union_all([drawn, candidates.where(is_kept_purchase)]).select(
+    strata, order = ["sample_mode", "version_float"], ["hash", "event_id"]
+    drawn = top_per_group(candidates.where(is_drawn & ~is_kept_purchase), strata, order, target)
+    return union_all([drawn, candidates.where(is_kept_purchase)]).select(
         "event_id",
         "sample_mode",
         number_text(F.col("version_float")).alias("source_version"),
         F.when(is_kept_purchase, "purchase").otherwise("sampled").alias("sample_type"),
     )
+
+
+def sampled_events(events: DataFrame, chosen: DataFrame) -> DataFrame:
+    """All columns of the `choose_samples` events, each once per mode."""
     return events.join(materialize(chosen, "sample"), "event_id").distinct()

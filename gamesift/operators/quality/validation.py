@@ -53,7 +53,7 @@ def learn_rules(trusted: ValueCounts) -> DataFrame:
 def learned_value_sets(trusted: ValueCounts, rules: DataFrame) -> DataFrame:
     """The allowed values of every 'value_set' rule. They can be 1% of the rows, so they stay a table."""
     with_sets = rules.where(F.col("rule_kind") == "value_set")
-    return trusted.values.join(with_sets, "column_name", "left_semi").select(*VALUE_KEY)
+    return trusted.join_columns(with_sets, "left_semi").select(*VALUE_KEY)
 
 
 def prefer_explicit(rules: DataFrame, explicit: Mapping[str, Check]) -> DataFrame:
@@ -79,9 +79,7 @@ def validate(
     """Per column of the candidate: how many rows keep its rule, and the smallest values that break it."""
     rules = prefer_explicit(rules, explicit).drop("distinct_count")
     allowed = value_sets.withColumn("is_in_set", F.lit(True))
-    # One row per column, so the broadcast is bounded by the width of the table.
-    with_rules = candidate.values.join(F.broadcast(rules), "column_name")
-    judged = join_null_safe(with_rules, allowed, VALUE_KEY, "left")
+    judged = join_null_safe(candidate.join_columns(rules), allowed, VALUE_KEY, "left")
     broken = judged.where(~is_true(_keeps_rule(candidate, explicit))).select(*VALUE_KEY, "occurrences")
     broken = materialize(broken, "invalid-values")
 

@@ -8,7 +8,7 @@ then work on the distinct values, so a costly check runs once per value rather t
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, NumericType, StructField
 
@@ -36,6 +36,10 @@ class ValueCounts:
     def values(self) -> DataFrame:
         return self.frame.dropna(subset="column_name")
 
+    def join_columns(self, per_column: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the values to a table of one row per column, whose broadcast is bounded by the table's width."""
+        return self.values.join(F.broadcast(per_column), "column_name", how)
+
     def materialized(self) -> "ValueCounts":
         return replace(self, frame=materialize(self.frame, "value-counts"))
 

@@ -40,35 +40,31 @@ def exact_search(
     k: int = 8,
     min_score: float = -math.inf,
     metric: str = "cosine",
-    namespace: str = "index_space",
+    namespace: str | None = "index_space",
     where: Column | None = None,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Each question's k best entries in its own namespace that meet `where`; ties go to the lower id.
 
+    With `namespace` None, all entries are candidates for all questions.
+
     A namespace's questions and entries are hashed into blocks of about `tile_rows`, and each pair of blocks is
-    a tile for one matrix product. So a large namespace spreads over many tasks, nothing is broadcast, and a
-    tile emits only k rows per question instead of all its pairs.
+    a tile for one matrix product. So a large namespace spreads over many tasks, no vector is broadcast, and
+    a tile emits only k rows per question instead of all its pairs.
     """
     if metric not in METRICS:
         raise ValueError(f"unknown metric {metric!r}; choose from {METRICS}")
     if k < 1:
         raise ValueError("k must be at least 1")
     sides = {"question": questions, "entry": entries if where is None else entries.where(where)}
-    blocks = (
-        union_all(rows.select(namespace, F.lit(1).alias(side)) for side, rows in sides.items())
-        .groupBy(namespace)
-        .agg(*(F.ceil(F.sum(side) / tile_rows).alias(f"{side}_blocks") for side in sides))
-        .dropna()
-    )
+    sides = _with_block_counts(sides, namespace, tile_rows)
 
     def tiled(side: str, other: str) -> GroupedData:
         own_block = F.pmod(F.xxhash64(f"{side}_id"), f"{side}_blocks")
         other_blocks = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))
         return (
             sides[side]
-            .join(blocks, namespace)
-            .select(namespace, own_block, other_blocks, f"{side}_id", "embedding")
+            .select("space", own_block, other_blocks, f"{side}_id", "embedding")
             .toDF("space", f"{side}_block", f"{other}_block", f"{side}_id", "embedding")
             .groupBy("space", "question_block", "entry_block")
         )
@@ -96,7 +92,7 @@ def approximate_search(
     questions, entries = questions.select("question_id", "embedding"), entries.select("entry_id", "embedding")
     cells = min(math.isqrt(entries.count()), MAX_CELLS)
     if cells < 2 or questions.isEmpty():
-        return _search_everywhere(questions, entries, k, min_score)
+        return exact_search(questions, entries, k, min_score, namespace=None)
     training = _repeatable_sample(entries, "entry_id", cells * TRAINING_VECTORS_PER_CELL).toArrow()
     centroids = train_centroids(to_matrix(training["embedding"]), cells)
     margin = _calibrate_margin(questions, entries, centroids, k, min_score, recall)
@@ -115,9 +111,18 @@ def approximate_search(
     return exact_search(probes.withColumn("cell", F.explode("cell")), filed, k, min_score, namespace="cell")
 
 
-def _search_everywhere(questions: DataFrame, entries: DataFrame, k: int, min_score: float = -math.inf) -> DataFrame:
-    one_space = {"index_space": F.lit("all")}
-    return exact_search(questions.withColumns(one_space), entries.withColumns(one_space), k, min_score)
+def _with_block_counts(sides: dict[str, DataFrame], namespace: str | None, tile_rows: int) -> dict[str, DataFrame]:
+    """Give the rows of both sides their `space`, and the number of blocks that each side has in it."""
+    if namespace is None:
+        blocks = {f"{side}_blocks": F.lit(rows.count() // tile_rows + 1).cast("bigint") for side, rows in sides.items()}
+        return {side: rows.withColumns({"space": F.lit(0), **blocks}) for side, rows in sides.items()}
+    blocks = (
+        union_all(rows.select(namespace, F.lit(1).alias(side)) for side, rows in sides.items())
+        .groupBy(namespace)
+        .agg(*(F.ceil(F.sum(side) / tile_rows).alias(f"{side}_blocks") for side in sides))
+        .dropna()
+    )
+    return {side: rows.join(blocks, namespace).withColumn("space", F.col(namespace)) for side, rows in sides.items()}
 
 
 def _repeatable_sample(rows: DataFrame, id_column: str, size: int) -> DataFrame:
@@ -130,7 +135,7 @@ def _calibrate_margin(
     """The smallest margin that reaches the cells of `recall` of a question sample's true matches."""
     sample = materialize(_repeatable_sample(questions, "question_id", CALIBRATION_QUESTIONS), "calibration")
     matches = (
-        _search_everywhere(sample, entries, k)
+        exact_search(sample, entries, k, namespace=None)
         .join(sample.withColumnRenamed("embedding", "asked"), "question_id")
         .join(entries, "entry_id")
         .toArrow()

@@ -23,6 +23,11 @@ def time_slice(width: timedelta) -> Column:
     return floor_div(F.col("time_ms"), millis(width))
 
 
+def in_slices(rows: DataFrame, keys: Sequence[str], slices: Column) -> DataFrame:
+    """Add `_slice` and shuffle by it. Left alone, Spark would keep an earlier partitioning by the keys only."""
+    return rows.withColumn("_slice", slices).repartition(*keys, "_slice")
+
+
 def filter_by_neighbors(
     rows: DataFrame,
     keys: Sequence[str],
@@ -41,7 +46,7 @@ def filter_by_neighbors(
     reach = max(abs(offset) for offset in offsets.values())
     in_slice = Window.partitionBy(*keys, "_slice").orderBy("time_ms", *tie_breakers)
     position = F.row_number().over(in_slice)
-    sliced = rows.withColumn("_slice", time_slice(width)).withColumns(
+    sliced = in_slices(rows, keys, time_slice(width)).withColumns(
         {
             "_position": position,
             "_at_edge": (position <= reach) | F.lead("_slice", reach).over(in_slice).isNull(),

@@ -43,12 +43,12 @@ def fraud_balance_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_balance_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players whose balance leapt with no reward to explain it."""
-    return balance_patterns.balance_jumps(_events_of(spark, data_dir, daily_patterns.balance_swing))
+    return balance_patterns.balance_jumps(_hinted_events(spark, data_dir, daily_patterns.balance_swing))
 
 
 def fraud_tutorial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players who were rich in the tutorial without paying."""
-    return balance_patterns.high_tutorial_balance(_events_of(spark, data_dir, daily_patterns.tutorial_peak))
+    return balance_patterns.high_tutorial_balance(_hinted_events(spark, data_dir, daily_patterns.tutorial_peak))
 
 
 def fraud_penny_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,10 +129,10 @@ def _events_and_population(spark: SparkSession, data_dir: str) -> tuple[DataFram
     return inputs.events, scored_population(inputs.players, inputs.user_list("exclusion"))
 
 
-def _events_of(spark: SparkSession, data_dir: str, hint: PatternFactory) -> DataFrame:
-    """The events of the scored players who match a daily pattern."""
+def _hinted_events(spark: SparkSession, data_dir: str, hint: PatternFactory) -> DataFrame:
     events, population = _events_and_population(spark, data_dir)
-    return only_users(events, materialize(evaluate(events, population, hint), "players"))
+    hints = materialize(evaluate_together(events, population, [hint]).toDF("distinct_id", "hint"), "hints")
+    return daily_patterns.hinted_events(events, hints, "hint")
 
 
 def _fraudsters_and_suspects(inputs: Inputs) -> tuple[DataFrame, DataFrame]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamesift.functions.times import within
-from gamesift.operators.filters import clean_population
+from gamesift.operators.filters import TEST_COUNTRIES, is_outside, without_users
 from gamesift.operators.frames import tally, union_all
 from gamesift.operators.liveops import audits, segments
 from gamesift.operators.metrics.rollups import player_days
@@ -24,15 +24,18 @@ FEATURES = ("missions", "race", "timed_tasks")
 EXCLUDED_LISTS = ("potential_fraudsters", "temp_users")
 
 
-def audit_feature(inputs: Inputs, feature: str, events: DataFrame, run_date: date) -> DataFrame:
+def audit_feature(inputs: Inputs, feature: str, events: DataFrame, excluded: DataFrame, run_date: date) -> DataFrame:
     """Audit what `events` show of one feature. Spending and loaded configurations come from the whole log."""
-    sheets = inputs.read("config_sheets")
+    sheets, events = inputs.read("config_sheets"), events.where(is_outside(TEST_COUNTRIES))
     if feature == "missions":
-        return audits.audit_missions(events, segments.mission_segments(player_days(inputs.events), run_date), sheets)
-    if feature == "race":
-        return audits.audit_races(events, segments.listed_segments(inputs.user_list("race_segments")), sheets)
-    listed = segments.listed_segments(inputs.user_list("timed_task_segments"))
-    return audits.audit_timed_tasks(events, inputs.events, listed, sheets)
+        expected = segments.mission_segments(player_days(inputs.events), run_date)
+        verdicts = audits.audit_missions(events, expected, sheets)
+    elif feature == "race":
+        verdicts = audits.audit_races(events, segments.listed_segments(inputs.user_list("race_segments")), sheets)
+    else:
+        expected = segments.listed_segments(inputs.user_list("timed_task_segments"))
+        verdicts = audits.audit_timed_tasks(events, inputs.events, expected, sheets)
+    return without_users(verdicts, excluded)
 
 
 def audit_configuration(
@@ -52,11 +55,11 @@ def audit_configuration(
     if not features or set(features) - set(FEATURES):
         raise ValueError(f"cannot audit {list(features)}; choose from {FEATURES}")
     excluded = union_all(current_list(inputs, warehouse, name).select("distinct_id") for name in EXCLUDED_LISTS)
-    events = clean_population(inputs.events.where(within(F.col("event_date"), first_day, last_day)), excluded)
+    events = inputs.events.where(within(F.col("event_date"), first_day, last_day))
     finished = {}
 
     def run_audit(feature: str) -> None:
-        verdicts = audit_feature(inputs, feature, events, run_date)
+        verdicts = audit_feature(inputs, feature, events, excluded, run_date)
         if live_ops_id is not None:
             verdicts = verdicts.where(F.col("live_ops_id") == live_ops_id)
         finished[feature] = materialize(audits.segments_only(verdicts) if segments_only else verdicts, "verdicts")

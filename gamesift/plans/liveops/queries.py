@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gamesift.operators.filters import clean_population
 from gamesift.operators.liveops import segments
 from gamesift.operators.liveops.audits import AUDIT_KEY, mismatch_summary
 from gamesift.operators.metrics.rollups import player_days
@@ -64,5 +63,5 @@ def config_mismatch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _audit(spark: SparkSession, data_dir: str, feature: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    events = clean_population(inputs.events, inputs.user_list(*jobs.EXCLUDED_LISTS))
-    return jobs.audit_feature(inputs, feature, events, TODAY).select(*AUDIT_KEY, "verdict", "differences")
+    verdicts = jobs.audit_feature(inputs, feature, inputs.events, inputs.user_list(*jobs.EXCLUDED_LISTS), TODAY)
+    return verdicts.select(*AUDIT_KEY, "verdict", "differences")

@@ -63,8 +63,12 @@ def refresh_nightly(inputs: Inputs, warehouse: Warehouse, run_time: datetime, si
     `since` limits the rebuild of the rollup. Each step can be repeated, so after a stop the job is simply run
     again. If any refresh fails the metric is not computed, since it must not use stale lists.
     """
+
+    def refresh_fraud_lists() -> Report:
+        return rebuild_suspects(inputs, warehouse, run_time) | confirm_fraudsters(inputs, warehouse, run_time)
+
     refreshes = {
-        "fraud": lambda: rebuild_suspects(inputs, warehouse, run_time) | confirm_fraudsters(inputs, warehouse, run_time),
+        "fraud": refresh_fraud_lists,
         "temporary_users": lambda: refresh_temporary_users(inputs, warehouse, run_time),
         "player_daily": lambda: build_player_daily(inputs, warehouse, since, since and utc(run_time).date()),
     }

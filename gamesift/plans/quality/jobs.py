@@ -10,7 +10,7 @@ from gamesift.functions.times import within
 from gamesift.operators.filters import clean_population
 from gamesift.operators.quality import drift, profiles, rulebook, validation
 from gamesift.operators.quality.checks import Check
-from gamesift.operators.quality.sampling import version_samples
+from gamesift.operators.quality.sampling import choose_samples, sampled_events
 from gamesift.operators.quality.values import ValueCounts, compare_values, count_values
 from gamesift.parallel import concurrently
 from gamesift.plans.lists.jobs import current_list
@@ -110,8 +110,10 @@ def export_samples(
     file_format: str = "csv",
 ) -> Report:
     """Replace `version_samples`, and export each mode's sample as CSV or JSON lines, one folder per version."""
-    events, samples = _clean_events(inputs, warehouse, first_day, last_day), warehouse["version_samples"]
-    rows = samples.replace(version_samples(events, versions, target, modes))
+    chosen = choose_samples(_clean_events(inputs, warehouse, first_day, last_day), versions, target, modes)
+    events = _events(inputs, first_day, last_day).where(F.col("version_float").isin(list(versions)))
+    samples = warehouse["version_samples"]
+    rows = samples.replace(sampled_events(events, chosen))
     paths = {mode: warehouse.new_export_path(f"version_samples_{mode}") for mode in modes}
     for mode, path in paths.items():
         sample = samples.read().where(F.col("sample_mode") == mode).drop("sample_mode")
@@ -119,9 +121,13 @@ def export_samples(
     return {"rows": rows, "exports": paths}
 
 
+def _events(inputs: Inputs, first_day: date | None, last_day: date | None) -> DataFrame:
+    return inputs.read_all_columns("game_events").where(within(F.col("event_date"), first_day, last_day))
+
+
 def _clean_events(inputs: Inputs, warehouse: Warehouse, first_day: date | None, last_day: date | None) -> DataFrame:
-    events = inputs.read_all_columns("game_events").where(within(F.col("event_date"), first_day, last_day))
-    return clean_population(events, current_list(inputs, warehouse, "potential_fraudsters"))
+    suspects = current_list(inputs, warehouse, "potential_fraudsters")
+    return clean_population(_events(inputs, first_day, last_day), suspects)
 
 
 def _store_rules(warehouse: Warehouse, trusted: ValueCounts) -> Report:

@@ -63,7 +63,8 @@ def covered_dates(lines: DataFrame) -> DataFrame:
 
 def final_impressions(parsed: DataFrame, covered: DataFrame) -> DataFrame:
     """The impressions that remain once every report has replaced what earlier ones said about its dates."""
-    kept = parsed.join(covered, ["platform", "impression_date", "run_date"], "left_semi")
+    # `covered` has at most one row per platform and calendar day.
+    kept = parsed.join(F.broadcast(covered), ["platform", "impression_date", "run_date"], "left_semi")
     return kept.select(*IMPRESSION_COLUMNS)
 
 
