@@ -33,7 +33,8 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 def hash_words(texts: Sequence[str], size: int) -> np.ndarray:
     """Signed feature hashing of each text's set of words, so cosines approximate the overlap of those sets."""
-    split = pc.utf8_split_whitespace(pc.utf8_lower(pa.array(texts, pa.large_string())))
+    # Arrow's Unicode splitter looks past the end of a text, so its last word could depend on the batch.
+    split = pc.ascii_split_whitespace(pc.utf8_lower(pa.array(texts, pa.large_string())))
     words = pc.utf8_trim(split.flatten(), string.punctuation).dictionary_encode()
     vocabulary = words.dictionary.to_numpy(zero_copy_only=False)
     occurrences = np.asarray(pc.list_parent_indices(split)) * len(vocabulary) + np.asarray(words.indices)

@@ -1,6 +1,6 @@
 WITH RECURSIVE candidates AS (
-    SELECT *, unnest(generate_series(date_trunc('hour', event_time), event_time + INTERVAL 15 MINUTE, INTERVAL 10 MINUTE))
-                  AS poll_time
+    SELECT *, unnest(generate_series(
+               date_trunc('hour', event_time), event_time + INTERVAL 15 MINUTE, INTERVAL 10 MINUTE)) AS poll_time
     FROM {{rule_matches}}
     WHERE rule_kind = 'users' AND distinct_id IS NOT NULL
 ), breaches AS MATERIALIZED (

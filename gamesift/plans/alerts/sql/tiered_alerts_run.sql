@@ -18,4 +18,5 @@ SELECT rule_id, period_start, tier, row_count, threshold,
 FROM periods JOIN tiers USING (rule_id)
 WHERE threshold IS NOT NULL
 WINDOW earlier AS (
-    PARTITION BY rule_id, tier, period_start::DATE ORDER BY period_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    PARTITION BY rule_id, tier, period_start::DATE ORDER BY period_start
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)

@@ -18,7 +18,8 @@ WITH horizons AS (
     UNION ALL BY NAME
     SELECT day, cost_date AS install_date, marketing_costs.* EXCLUDE (cost_id, cost_date) FROM horizons, marketing_costs
 )
-SELECT install_date, platform, country, mediasource, campaign_name, media_type, day, coalesce('d' || day, 'ltv') AS horizon,
+SELECT install_date, platform, country, mediasource, campaign_name, media_type, day,
+       coalesce('d' || day, 'ltv') AS horizon,
        count(*) FILTER (net_share = 'fixed_15') > 0 AS is_fixed, count(distinct_id) AS installs,
        coalesce(sum(cost::DECIMAL(32, 6)), 0) AS cost, coalesce(sum(rt_cost::DECIMAL(32, 6)), 0) AS rt_cost,
        coalesce(sum(bought), 0)::DOUBLE AS bought, coalesce(sum(ads), 0)::DOUBLE AS ads,

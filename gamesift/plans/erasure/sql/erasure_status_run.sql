@@ -10,7 +10,8 @@ WITH tickets AS (
                      'completed', 'pending')
              ELSE analytics_status END AS analytics_status,
         CASE WHEN checked AND attribution_request_id <> '' AND attribution_reply IS NOT NULL
-             THEN if(attribution_status = 'completed' OR attribution_reply IN ('completed', 'success', 'done', 'fulfilled'),
+             THEN if(attribution_status = 'completed'
+                 OR attribution_reply IN ('completed', 'success', 'done', 'fulfilled'),
                      'completed', 'pending')
              ELSE attribution_status END AS attribution_status,
         CASE WHEN checked AND ad_network_status IS NULL THEN if(has_advertising_id, 'pending', 'completed')

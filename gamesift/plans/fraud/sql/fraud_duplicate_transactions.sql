@@ -1,6 +1,7 @@
 WITH purchases AS (
     SELECT distinct_id, event_time,
-           coalesce(payment_platform, CASE mp_os WHEN 'Android' THEN 'googleplay' WHEN 'Apple' THEN 'apple' END) AS store,
+           coalesce(payment_platform, CASE mp_os WHEN 'Android' THEN 'googleplay' WHEN 'Apple' THEN 'apple' END)
+               AS store,
            CASE store WHEN 'stash' THEN checkout_id WHEN 'googleplay' THEN google_order_number
                       WHEN 'apple' THEN purchase_id END AS id
     FROM {{scored_events}}

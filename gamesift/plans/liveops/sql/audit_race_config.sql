@@ -24,6 +24,7 @@ WITH shown AS (
         ON sheet = 'race' AND config.live_ops_id = shown.live_ops_id AND row_key = expected_segment
     WHERE json_type(snapshot) = 'OBJECT'
 ), compared AS (
-    SELECT *, (actual IS NULL AND expected = '') OR coalesce(actual, 0) = TRY_CAST(expected AS DOUBLE) AS agrees FROM paired
+    SELECT *, (actual IS NULL AND expected = '') OR coalesce(actual, 0) = TRY_CAST(expected AS DOUBLE) AS agrees
+    FROM paired
 )
 SELECT * FROM {{config_verdicts}}

@@ -5,6 +5,7 @@ SELECT distinct_id, live_ops_id,
             WHEN row_id IS NULL THEN 'missing_config'
             WHEN bool_and(coalesce(agrees, false)) THEN 'match'
             ELSE 'config_mismatch' END AS verdict,
-       CASE WHEN verdict IN ('match', 'config_mismatch') THEN count(*) FILTER (agrees IS NOT TRUE)::INT END AS differences
+       CASE WHEN verdict IN ('match', 'config_mismatch')
+           THEN count(*) FILTER (agrees IS NOT TRUE)::INT END AS differences
 FROM compared
 GROUP BY distinct_id, live_ops_id, actual_segment, expected_segment, row_id

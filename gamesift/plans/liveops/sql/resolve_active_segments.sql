@@ -15,10 +15,12 @@ WITH tasks AS (
     SELECT tasks.*, load_event_id,
            list_filter(entries, lambda x: (x ->> '$.config_type') = 'TimedBoardTaskFeatureConfigData' AND (
                live_ops_id IS NULL OR TRY_CAST((x -> '$.liveops_id')::VARCHAR AS DOUBLE) = live_ops_id))[1] AS entry
-    FROM tasks ASOF LEFT JOIN loads ON tasks.distinct_id = loads.distinct_id AND tasks.res_timestamp > loads.res_timestamp
+    FROM tasks ASOF LEFT JOIN loads
+        ON tasks.distinct_id = loads.distinct_id AND tasks.res_timestamp > loads.res_timestamp
 )
 SELECT event_id, distinct_id, load_event_id, live_ops_id,
-       coalesce(CASE WHEN json_type(entry, '$.liveops_segment') = 'VARCHAR' THEN nullif(entry ->> '$.liveops_segment', '') END,
+       coalesce(CASE WHEN json_type(entry, '$.liveops_segment') = 'VARCHAR'
+           THEN nullif(entry ->> '$.liveops_segment', '') END,
                 CASE WHEN json_type(snapshot, '$.config_segment') = 'VARCHAR' THEN snapshot ->> '$.config_segment' END)
            AS segment
 FROM joined

@@ -5,7 +5,8 @@ WITH lives AS (
            coalesce(sum(purchase_usd + ad_usd), 0)::DOUBLE AS ltv_revenue,
            min(event_time) FILTER (is_paid) AS first_purchase_time,
            first(price_usd ORDER BY place) FILTER (is_paid) AS first_purchase_value, max(event_time) AS last_event_time,
-           round(arg_max(chapter, place))::BIGINT AS last_chapter, arg_max(credit_balance, place) AS last_credit_balance,
+           round(arg_max(chapter, place))::BIGINT AS last_chapter,
+           arg_max(credit_balance, place) AS last_credit_balance,
            list(DISTINCT coalesce(event_date - install_date, -1)) AS ages
     FROM players LEFT JOIN {{valued_events}} USING (distinct_id)
     GROUP BY ALL

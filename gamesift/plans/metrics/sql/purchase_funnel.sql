@@ -12,7 +12,8 @@ WITH steps AS (
 ), reached AS (
     SELECT 'timed' AS funnel_mode, * FROM (FROM steps WHERE step = 1 UNION FROM clicked UNION FROM bought)
     UNION ALL
-    SELECT 'any_order', * FROM steps QUALIFY step = dense_rank() OVER (PARTITION BY funnel_month, distinct_id ORDER BY step)
+    SELECT 'any_order', * FROM steps
+    QUALIFY step = dense_rank() OVER (PARTITION BY funnel_month, distinct_id ORDER BY step)
 ), lines AS (
     SELECT *, unnest([1, 2, 3]) AS step
     FROM (SELECT DISTINCT funnel_month, unnest(['any_order', 'timed']) AS funnel_mode FROM steps WHERE step = 1)

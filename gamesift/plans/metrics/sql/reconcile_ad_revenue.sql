@@ -2,7 +2,8 @@ WITH client AS (
     SELECT distinct_id, event_date AS revenue_date, count(*) AS shown, sum(ad_usd) AS usd
     FROM {{valued_events}} WHERE is_ad AND distinct_id <> '' GROUP BY ALL
 ), network AS (
-    SELECT user_id AS distinct_id, impression_date AS revenue_date, count(*) AS shown, sum(revenue::DECIMAL(32, 6)) AS usd
+    SELECT user_id AS distinct_id, impression_date AS revenue_date, count(*) AS shown,
+           sum(revenue::DECIMAL(32, 6)) AS usd
     FROM {{collect_ad_revenue}} WHERE user_id <> '' GROUP BY ALL
 )
 SELECT distinct_id, revenue_date,

@@ -19,5 +19,6 @@ WITH client AS (
 )
 SELECT order_number,
        CASE WHEN events IS NULL THEN 'store_only' WHEN is_charged THEN 'matched' ELSE 'client_only' END AS status,
-       distinct_id, coalesce(events, 0) AS client_events, client_usd, store_usd, store_usd - client_usd AS difference_usd
+       distinct_id, coalesce(events, 0) AS client_events, client_usd, store_usd,
+       store_usd - client_usd AS difference_usd
 FROM client FULL JOIN store USING (order_number)

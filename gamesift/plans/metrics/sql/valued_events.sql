@@ -6,6 +6,6 @@ SELECT *, epoch_ms(res_timestamp::BIGINT) AS event_time,
        coalesce(CASE WHEN is_paid THEN price_usd END, 0)::DECIMAL(32, 6) AS purchase_usd,
        mp_event_name = 'rewarded_video_revenue_from_impression_data' AS is_ad,
        coalesce(CASE WHEN is_ad THEN revenue END, 0)::DECIMAL(32, 6) AS ad_usd,
-       coalesce(CASE mp_event_name WHEN 'generation' THEN abs(delta_credits) WHEN 'bubble_purchase' THEN bubble_cost END,
-                0) AS credits_spent
+       coalesce(CASE mp_event_name WHEN 'generation' THEN abs(delta_credits)
+                                   WHEN 'bubble_purchase' THEN bubble_cost END, 0) AS credits_spent
 FROM game_events

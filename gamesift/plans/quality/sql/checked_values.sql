@@ -64,7 +64,8 @@ WITH prepared AS (
             AND (x ->> '$.type') IN ('Paid', 'Free'))))
 
         WHEN column_name = 'stickers_state' THEN ('packed', bare SIMILAR TO '\d+/\d+'
-            AND TRY_CAST(split_part(bare, '/', 2) AS HUGEINT) >= greatest(TRY_CAST(split_part(bare, '/', 1) AS HUGEINT), 1))
+            AND TRY_CAST(split_part(bare, '/', 2) AS HUGEINT)
+                >= greatest(TRY_CAST(split_part(bare, '/', 1) AS HUGEINT), 1))
         WHEN column_name = 'received_stickers_list' THEN ('packed', len(items) = len(list_filter(items, lambda x:
             (x ->> '$') SIMILAR TO '\s*slot_\d+\s*:\s*\d*[1-9]\d*\s*,\s*\d+\s*,(\s*regular\s*,)?\s*(True|False)\s*')))
         WHEN column_name = 'pack_rarities_weights' THEN ('packed', len(items) = len(list_filter(items, lambda x:

@@ -3,7 +3,8 @@ WITH events AS (
     SELECT * EXCLUDE (event_id, event_date, loaded_at), version_float AS version,
            mp_country_code NOT IN ('UA', 'IL', 'AM') AND NOT EXISTS (
                SELECT 1 FROM user_lists
-               WHERE list_name = 'potential_fraudsters' AND user_lists.distinct_id = game_events.distinct_id) AS is_clean
+               WHERE list_name = 'potential_fraudsters'
+                   AND user_lists.distinct_id = game_events.distinct_id) AS is_clean
     FROM game_events
 ), written AS (
     SELECT version, is_clean, COLUMNS(* EXCLUDE (version, is_clean))::VARCHAR FROM events

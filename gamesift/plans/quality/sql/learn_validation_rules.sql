@@ -1,5 +1,6 @@
 WITH trusted AS (
-    SELECT * FROM (SELECT column_name FROM (DESCRIBE SELECT * EXCLUDE (event_id, event_date, loaded_at) FROM game_events))
+    SELECT *
+    FROM (SELECT column_name FROM (DESCRIBE SELECT * EXCLUDE (event_id, event_date, loaded_at) FROM game_events))
     LEFT JOIN (SELECT * FROM {{counted_values}} WHERE is_clean AND version = 0.377) USING (column_name)
 )
 SELECT column_name,

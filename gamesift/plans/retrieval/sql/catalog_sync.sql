@@ -10,6 +10,7 @@ SELECT related_table, column_name,
        if(change = 'removed', old.is_cluster, live.is_cluster) AS is_cluster,
        if(change = 'added', false, old.is_primary_key) AS is_primary_key,
        if(change = 'added', '', old.column_description) AS column_description,
-       if(change IN ('added', 'updated'), TIMESTAMP '2026-01-20 12:00:00', timezone('UTC', old.updated_at)) AS updated_at
+       if(change IN ('added', 'updated'), TIMESTAMP '2026-01-20 12:00:00',
+           timezone('UTC', old.updated_at)) AS updated_at
 FROM (FROM entries WHERE origin = 'stored') AS old
 FULL JOIN (FROM entries WHERE origin = 'live') AS live USING (related_table, column_name)

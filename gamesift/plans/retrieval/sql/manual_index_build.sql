@@ -4,7 +4,8 @@ WITH lines AS (
 ), sections AS (
     SELECT document_id, file_name, headings, arg_min(line, number) AS first_line,
            trim(string_agg(line, e'\n' ORDER BY number), e' \t\r\n') AS content
-    FROM (SELECT *, count(*) FILTER (line LIKE '#%') OVER (PARTITION BY document_id ORDER BY number) AS headings FROM lines)
+    FROM (SELECT *, count(*) FILTER (line LIKE '#%') OVER (PARTITION BY document_id ORDER BY number) AS headings
+        FROM lines)
     GROUP BY ALL
 )
 SELECT document_id, (row_number() OVER (PARTITION BY document_id ORDER BY headings) - 1)::INT AS section_index,

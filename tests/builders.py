@@ -32,7 +32,9 @@ def event(user: str | None, name: str, time: datetime, **fields) -> dict:
 
 
 def purchase(user: str | None, time: datetime, usd: float | None = 5.0, **fields) -> dict:
-    return event(user, "purchase_successful", time, **{"price_usd": usd, "price_original": 5.0, "currency": "USD"} | fields)
+    return event(
+        user, "purchase_successful", time, **{"price_usd": usd, "price_original": 5.0, "currency": "USD"} | fields
+    )
 
 
 def player(user: str, installed: str | None = "2025-06-01", **fields) -> dict:
@@ -52,13 +54,17 @@ def line(feed: str, text: str | None, fetched: datetime, platform: str | None =
     return {"line_id": next(_ids), "feed": feed, "platform": platform, "fetched_at": fetched, "raw_line": text}
 
 
-def export_line(name: str, time: datetime, fetched: datetime | None = None, insert_id: str | None = None, **more) -> dict:
+def export_line(
+    name: str, time: datetime, fetched: datetime | None = None, insert_id: str | None = None, **more
+) -> dict:
     properties = {"time": int(time.timestamp()), "$insert_id": insert_id or f"id{next(_ids):06d}", **more}
     return line("events", json.dumps({"event": name, "properties": properties}), fetched or time)
 
 
 def ad_line(day: str, fetched: str, platform: str = "ios", revenue: str = "1", feed: str = "ads") -> dict:
-    return line(feed, f"{day} 10:00:00,unit,name,fall,REWARD,place,us,phone,a,b,user,{revenue},board", at(fetched), platform)
+    return line(
+        feed, f"{day} 10:00:00,unit,name,fall,REWARD,place,us,phone,a,b,user,{revenue},board", at(fetched), platform
+    )
 
 
 def arrow_table(table: str, rows: list[dict]) -> pa.Table:
@@ -82,7 +88,9 @@ def values(frame: DataFrame, column: str) -> list:
     return [value for (value,) in tuples(frame, column)]
 
 
-def evaluate(spark: SparkSession, expression: Callable[[Column], Column], inputs: Iterable, kind: str = "string") -> list:
+def evaluate(
+    spark: SparkSession, expression: Callable[[Column], Column], inputs: Iterable, kind: str = "string"
+) -> list:
     """The expression's value for each input, in order."""
     frame = literal_frame(spark, [[value] for value in inputs], f"value {kind}")
     return [row["value"] for row in rows_of(frame.select(expression(frame["value"]).alias("value")))]

@@ -21,7 +21,9 @@ DELAYS_S = (0, 0, 0, 1, 60, 300, 300.001, 600, -1, 48 * 3600, 48 * 3600 + 1, 4 *
 USERS = (*(f"{number:024x}" for number in range(1, 56)), "", "Ünïcode", "a-b_c")
 COUNTRIES = ("US",) * 12 + ("GB", "UA", "IL", "AM", "us ", "XX", "ıt", "", None)
 SEGMENTS = ("default", "default", "default", " Default\t", "keen", "keen", "above_chapter_12", "mission_2", "", None)
-AD_IDS = (None, None, "", " ", "junk", "0" * 8 + "-0000" * 3 + "-" + "0" * 12, " " + "a-" * 4 + "b" * 28 + "\n", "-" * 36)
+AD_IDS = (
+    None, None, "", " ", "junk", "0" * 8 + "-0000" * 3 + "-" + "0" * 12, " " + "a-" * 4 + "b" * 28 + "\n", "-" * 36
+)
 BURSTS = (
     ("purchase_successful", "purchase_successful", "purchase_click", "impression_store"),
     ("purchase_successful", "purchase_click", "impression_store", "purchase_failed", "Purchase_Successful"),
@@ -67,14 +69,25 @@ PARAMETERS = {
     "stickers_state": ("3/9", " 009/9 ", "10/9", "0/0", "0/01", "-1/5", "1/2/3", "1 /2", ""),
     "reward_center": ("[]", "[1, 4.0, 1e2]", "[0]", "[1.5]", '["1"]', "[true]", "[null]", "1", "[1] x", "[1", " [2] "),
     "click_on_screen": (
-        *('[{"tap_count": 2}]', '[{"tap_count": 2.0}]', '[{"tap_count": null, "threshold": 1}]', '[{"threshold": 0.5}]'),
+        *(
+            '[{"tap_count": 2}]',
+            '[{"tap_count": 2.0}]',
+            '[{"tap_count": null, "threshold": 1}]',
+            '[{"threshold": 0.5}]',
+        ),
         *('[{"target_path": "a", "timestamp": 1, "x": 1.5, "y": -2}]', '[{"x": 1, "threshold": "1"}]', "[[]]", "{}"),
         '[{"target_path": 1, "timestamp": 1, "x": 1, "y": 1, "threshold": 1}]',
     ),
     "presented_offers_string": tuple(
         json.dumps([{"sku": "a.b_1", "original_price": None, "currency": None, "type": "Free"} | change])
         for change in (
-            *({}, {"original_price": " 4.99"}, {"original_price": 2}, {"original_price": "x"}, {"original_price": True}),
+            *(
+                {},
+                {"original_price": " 4.99"},
+                {"original_price": 2},
+                {"original_price": "x"},
+                {"original_price": True},
+            ),
             *({"currency": "EUR"}, {"currency": "JPY"}, {"sku": ""}, {"sku": 5}, {"type": None}),
         )
     ),
@@ -105,7 +118,9 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "erasure_ledger": maker.numbered("ledger_id", maker.ledger()),
         "column_catalog": maker.numbered("catalog_id", maker.catalog()),
         "workspace_docs": maker.numbered("document_id", maker.calendar() + maker.manuals() + maker.questions()),
-        "documents": maker.numbered("doc_id", [{"text": text} for text in (None, " \n", "a b", "a b", "...", " ", "語")]),
+        "documents": maker.numbered(
+            "doc_id", [{"text": text} for text in (None, " \n", "a b", "a b", "...", " ", "語")]
+        ),
     }
 
 
@@ -140,9 +155,20 @@ class _Maker(random.Random):
             for _ in range(length):
                 rows += [self.event(user, self.choice(names), time)] * self.pick(*[1] * 12, 2, 3)
                 time += timedelta(milliseconds=self.choice(gaps))
+        rows += self.restores()
         self.shuffle(rows)
         return rows
 
+    def restores(self) -> list[dict]:
+        rows = []
+        for number in range(60):
+            device = {"mp_os": "Android", "device_id": f"device-{number % 20}"}
+            shown = at(self.choice(DAYS[-6:]), seconds=self.randrange(240))
+            restored = shown + timedelta(milliseconds=self.pick(-1, 0, 60_000, 120_000, 120_001))
+            rows.append(self.event(self.choice(USERS[45:]), "impression_privacy", shown) | device)
+            rows.append(self.event(None, "impression_restore_user_state_by_device_id", restored) | device)
+        return rows + rows[:10]
+
     def event(self, user: str | None, name: str, time: datetime) -> dict:
         fields = {column: self.maybe(self.choice(options)) for column, options in PARAMETERS.items()}
         if fields["version_float"] == 0.377:
@@ -152,11 +178,22 @@ class _Maker(random.Random):
         loaded = time + timedelta(seconds=self.choice(DELAYS_S))
         client = loaded + timedelta(days=self.pick(0, -5, 1, -2500, 600), milliseconds=self.pick(-1, 0, 1))
         written = (
-            *(client.isoformat(), f"{client:%Y-%m-%d %H:%M:%S}", f"{client:%Y-%m-%dT%H:%M:%S}-0130", f"{client:%Y-%m-%d}"),
-            *(f"{client.timestamp():.3f}", f" {client.timestamp() * 1000:.0f}.250\n", f"{client.timestamp() * 1000:.0f}.125"),
+            *(
+                client.isoformat(),
+                f"{client:%Y-%m-%d %H:%M:%S}",
+                f"{client:%Y-%m-%dT%H:%M:%S}-0130",
+                f"{client:%Y-%m-%d}",
+            ),
+            *(
+                f"{client.timestamp():.3f}",
+                f" {client.timestamp() * 1000:.0f}.250\n",
+                f"{client.timestamp() * 1000:.0f}.125",
+            ),
             *("1.7e9", "2026-02-30T00:00:00Z", "2026-01-01T24:00:00", "NaN", ""),
         )
-        fields |= {"loaded_at": loaded, "mp_country_code": self.choice(COUNTRIES), "timestamp_client": self.choice(written)}
+        fields |= {
+            "loaded_at": loaded, "mp_country_code": self.choice(COUNTRIES), "timestamp_client": self.choice(written)
+        }
         return event(user, name, time, **fields, **self.snapshots())
 
     def snapshots(self) -> dict:
@@ -171,11 +208,16 @@ class _Maker(random.Random):
         prizes = [{"place": place} | numbers("item_id_1", "item_quantity_1") for place in self.pick([1], [1, 1], [3])]
         entries = [
             {"config_id": self.pick(1, 1, 1, 1.0), "config_segment": "x", "liveops_id": self.pick(1, 1, 2, "1")}
-            | {"config_type": self.pick("TimedBoardTaskFeatureConfigData", "Other"), "liveops_segment": self.choice(SEGMENTS)}
+            | {
+                "config_type": self.pick("TimedBoardTaskFeatureConfigData", "Other"),
+                "liveops_segment": self.choice(SEGMENTS),
+            }
             for _ in range(self.randint(0, 4))
         ]
         segment = {"config_segment": self.pick(*SEGMENTS, 5)}
-        task = {"liveops_id": self.pick(1, 1, 2, "1", None)} | numbers("task_id", "item_id_1", "item_id_3", "item_quantity_1")
+        task = {"liveops_id": self.pick(1, 1, 2, "1", None)} | numbers(
+            "task_id", "item_id_1", "item_id_3", "item_quantity_1"
+        )
         return {
             "missions_snapshot": self.damaged(segment | {"mission_tasks": self.maybe(tasks, 0.95)}),
             "race_snapshot": self.damaged(segment | numbers("target_points") | {"place_rewards": prizes}),
@@ -184,7 +226,10 @@ class _Maker(random.Random):
         }
 
     def campaign(self) -> dict:
-        return {"media_type": self.pick("Offerwalls", "Offerwalls", "Unknown", None), "campaign_name": self.pick("a_test", None)}
+        return {
+            "media_type": self.pick("Offerwalls", "Offerwalls", "Unknown", None),
+            "campaign_name": self.pick("a_test", None),
+        }
 
     def players(self) -> list[dict]:
         return [
@@ -196,7 +241,11 @@ class _Maker(random.Random):
                 "is_low_payers_country": self.pick(True, False, None),
                 "first_app_version": self.pick(0.377, 1.0, None),
                 **{f"{end}_mediasource": self.pick("coinquay", "perk reef", "", None) for end in ("first", "last")},
-                **{f"{end}_{kind}": self.choice(AD_IDS) for end in ("first", "last") for kind in ("idfa", "gaid", "device_id")},
+                **{
+                    f"{end}_{kind}": self.choice(AD_IDS)
+                    for end in ("first", "last")
+                    for kind in ("idfa", "gaid", "device_id")
+                },
                 **self.campaign(),
             }
             for user in (*USERS[:50], *USERS[-3:], "no-events-at-all")
@@ -225,7 +274,10 @@ class _Maker(random.Random):
                 "distinct_id": self.pick(*[source["distinct_id"]] * 8, 5),
                 "$insert_id": self.pick(*[f"i{self.randrange(900)}"] * 6, "", None, 7),
                 "price_usd": self.pick(1.5, " 2e0 ", "free", True, None),
-                **{key: self.pick(f"v{self.randrange(30)}", "é\n", "Unknown", 5) for key in ("error_code", "sku", "screen_name")},
+                **{
+                    key: self.pick(f"v{self.randrange(30)}", "é\n", "Unknown", 5)
+                    for key in ("error_code", "sku", "screen_name")
+                },
             }
             name = self.pick(*["impression_error_a"] * 4, source["mp_event_name"], source["mp_event_name"], None)
             text = self.damaged({"event": name, "properties": properties})
@@ -236,13 +288,28 @@ class _Maker(random.Random):
     def ad_lines(self) -> list[dict]:
         lines = []
         for _ in range(300):
-            run = at(self.pick("2025-12-10", "2025-12-24", "2026-01-13"), days=self.pick(0, 1, 2, 2, 4), hours=self.pick(0, 23))
+            run = at(
+                self.pick("2025-12-10", "2025-12-24", "2026-01-13"),
+                days=self.pick(0, 1, 2, 2, 4),
+                hours=self.pick(0, 23),
+            )
             day = f"{run - timedelta(days=self.pick(0, 1, 1, 2, 2, 3)):%Y-%m-%d}"
             written = day + self.pick("", " 23:59:59", " 01:02:03.1234567", "T10:00:00", " 25:00:00", " 1:2:3")
             revenue = self.pick("0.1", "0.2", " 4E-7 ", "", "n/a", "NaN", "-1.")
-            fields = [self.pick(*[written] * 9, "2025-02-30", ""), "u", 'a, "b"', " w ", self.pick("", "All", "REWARD"), "p\nq"]
-            fields += [self.pick("us", "US", ""), "", "", "", self.choice(USERS[:3] + USERS[-3:]), revenue, self.pick("", "x")]
-            lines.append(line(self.pick("ads", "ads", "ads_backfill"), self.csv_record(fields), run, self.pick("iOS", "x", None)))
+            fields = [
+                self.pick(*[written] * 9, "2025-02-30", ""),
+                "u",
+                'a, "b"',
+                " w ",
+                self.pick("", "All", "REWARD"),
+                "p\nq",
+            ]
+            fields += [
+                self.pick("us", "US", ""), "", "", "", self.choice(USERS[:3] + USERS[-3:]), revenue, self.pick("", "x")
+            ]
+            lines.append(
+                line(self.pick("ads", "ads", "ads_backfill"), self.csv_record(fields), run, self.pick("iOS", "x", None))
+            )
         return [*lines, line("ads", "a report without one whole record", at("2025-12-13"), "ios")]
 
     def store_orders(self) -> list[dict]:
@@ -288,7 +355,15 @@ class _Maker(random.Random):
             rule("users", "purchase_successful", alert_threshold=1.0),
             rule("users", "purchase", alert_threshold=0.0),
             rule("users", "", match_type="prefix"),
-            rule("tiered", "impression_", match_type="prefix", resolution="H", threshold_critical=9, cap_critical=2, **tiers),
+            rule(
+                "tiered",
+                "impression_",
+                match_type="prefix",
+                resolution="H",
+                threshold_critical=9,
+                cap_critical=2,
+                **tiers,
+            ),
             rule("tiered", "generation", resolution="h", **tiers),
             rule("tiered", "merge", **tiers),
         ]
@@ -311,7 +386,10 @@ class _Maker(random.Random):
         rates = {"USD": ("1",), "EUR": ("1.25", " 1.5", "n/a")}
         return [
             *(row(sheet, key, self.pick(1, 2), cells) for sheet, cells in sheets.items() for key in keys * 2),
-            *(row("currency_rates", day, self.pick(1, None), rates) for day in ("2025-06-01", "2025-05-31", "2025-6-2") * 2),
+            *(
+                row("currency_rates", day, self.pick(1, None), rates)
+                for day in ("2025-06-01", "2025-05-31", "2025-6-2") * 2
+            ),
         ]
 
     def messages(self) -> list[dict]:
@@ -320,7 +398,13 @@ class _Maker(random.Random):
             parts = [
                 self.pick("Please DELETE this user", "Please DELETE this user", "keep this user"),
                 self.pick(f"user_id: {user}", f"Distinct ID={user}", f"id {user}", f"é{user}é", "who?"),
-                self.pick(f"ticket number {ticket}", f"Ticket\n{ticket}", f"ticket_id={ticket}", f"#{ticket} ticket", "ticket number"),
+                self.pick(
+                    f"ticket number {ticket}",
+                    f"Ticket\n{ticket}",
+                    f"ticket_id={ticket}",
+                    f"#{ticket} ticket",
+                    "ticket number",
+                ),
                 self.pick("", "2026-01-05", "2026-02-30 or 01/06/2026", "13/01/2026 01-07-2026", "2026-13-01"),
                 self.pick("", "", "", "", ":computer:", ":Computer:", "✅"),
             ]
@@ -329,7 +413,10 @@ class _Maker(random.Random):
 
         reactions = (None, [], [None], [{"name": "eyes"}], [{"name": None}, {"name": "white_check_mark"}])
         times = ["soon", *(f"{1_767_225_599 + number * 43_200}.999999" for number in range(90))]
-        return [{"message_ts": ts, "message_text": self.maybe(text(), 0.95), "reactions": self.choice(reactions)} for ts in times]
+        return [
+            {"message_ts": ts, "message_text": self.maybe(text(), 0.95), "reactions": self.choice(reactions)}
+            for ts in times
+        ]
 
     def ledger(self) -> list[dict]:
         systems = ("analytics", "attribution", "ad_network", "warehouse", "game_state")
@@ -341,9 +428,15 @@ class _Maker(random.Random):
                 "install_date": self.maybe(at("2025-01-01").date(), 0.6),
                 "last_activity_date": self.maybe(at("2025-01-02").date(), 0.6),
                 "inserted_at": at(self.pick("2026-01-01", "2026-01-02")),
-                **{f"{system}_status": self.pick(*["completed"] * 3, "pending", "not started", None) for system in systems},
+                **{
+                    f"{system}_status": self.pick(*["completed"] * 3, "pending", "not started", None)
+                    for system in systems
+                },
                 **{f"{vendor}_request_id": self.pick("r", "r", "", None) for vendor in systems[:2]},
-                **{f"{vendor}_reply": self.pick("done", "DONE", "fulfilled", " done", "", None) for vendor in systems[:2]},
+                **{
+                    f"{vendor}_reply": self.pick("done", "DONE", "fulfilled", " done", "", None)
+                    for vendor in systems[:2]
+                },
             }
             for _ in range(110)
         ]
@@ -352,7 +445,9 @@ class _Maker(random.Random):
         topic = random.Random(self.randrange(3))
         exact = [topic.gauss(0, 1) for _ in range(32)]
         near = [value + self.gauss(0, 0.5) for value in exact]
-        return self.pick(*[near] * 8, exact, exact, [2 * value for value in exact], [0.0] * 32, near[:31], [None, *near[1:]], None)
+        return self.pick(
+            *[near] * 8, exact, exact, [2 * value for value in exact], [0.0] * 32, near[:31], [None, *near[1:]], None
+        )
 
     def catalog(self) -> list[dict]:
         return [
@@ -362,7 +457,10 @@ class _Maker(random.Random):
                 "related_table": self.pick("a.b", "a-b", "A.b", "é%s"),
                 "column_name": f"c.{self.randrange(30)}",
                 "column_type": self.pick(*["INT64"] * 5, "STRING"),
-                **{flag: self.pick(*[False] * 6, True, None) for flag in ("is_partition", "is_cluster", "is_primary_key")},
+                **{
+                    flag: self.pick(*[False] * 6, True, None)
+                    for flag in ("is_partition", "is_cluster", "is_primary_key")
+                },
                 "column_description": self.pick("the user's id", "100% of\nrevenue ", "", " \n", None),
                 "updated_at": self.maybe(at("2025-07-01")),
                 "embedding": self.vector(),
@@ -373,23 +471,55 @@ class _Maker(random.Random):
     def questions(self) -> list[dict]:
         spaces, bodies = ("big", "small", "unknown", None), ("Which column has the revenue?", "", None)
         return [
-            {"kind": "question", "index_space": self.choice(spaces), "embedding": self.vector(), "body": self.choice(bodies)}
+            {
+                "kind": "question",
+                "index_space": self.choice(spaces),
+                "embedding": self.vector(),
+                "body": self.choice(bodies),
+            }
             for _ in range(40)
         ]
 
     def manuals(self) -> list[dict]:
-        pieces = ("\n# Title\n", "\r\n##  Sub #\r\n", "\n#\n", "\n # no\n", "\n\n", ". ", "😀" * 98, "x" * 99, "y" * 100, " " * 500)
-        bodies = [None, "", " \n", "\n\n#a", " #a", "x" * 1000, "x" * 800 + "\n\n" + "y" * 199, "x" * 799 + ". " + "y" * 200]
+        pieces = (
+            "\n# Title\n",
+            "\r\n##  Sub #\r\n",
+            "\n#\n",
+            "\n # no\n",
+            "\n\n",
+            ". ",
+            "😀" * 98,
+            "x" * 99,
+            "y" * 100,
+            " " * 500,
+        )
+        bodies = [
+            None, "", " \n", "\n\n#a", " #a", "x" * 1000, "x" * 800 + "\n\n" + "y" * 199, "x" * 799 + ". " + "y" * 200
+        ]
         bodies += ["".join(self.choices(pieces, k=self.randint(1, 60))) for _ in range(30)]
         return [{"kind": "manual", "file_name": self.pick("a.md", "a.md.mdx", None), "body": body} for body in bodies]
 
     def calendar(self) -> list[dict]:
-        days = ("2025-12-20", "2025-12-31", "2026-01-01", "2026-01-19", "2026-02-28", "2026-03-01", "2026-02-30", "2026-1-2", "")
+        days = (
+            "2025-12-20",
+            "2025-12-31",
+            "2026-01-01",
+            "2026-01-19",
+            "2026-02-28",
+            "2026-03-01",
+            "2026-02-30",
+            "2026-1-2",
+            "",
+        )
         written = (*days, "January 6, 2026", "January 18, 2026", "February 30, 2026", "soon")
         rows = []
         for _ in range(70):
-            ranges = [self.pick("{} → {}", " {}→{} ", "{}", "{} → {} → x").format(*self.choices(written, k=2)) for _ in "ab"]
-            fields = ["url", ' say "hi"\n', *ranges, *self.choices(("", " x ", "a,b"), k=8), self.pick("YES", "✓", "no", "")]
+            ranges = [
+                self.pick("{} → {}", " {}→{} ", "{}", "{} → {} → x").format(*self.choices(written, k=2)) for _ in "ab"
+            ]
+            fields = [
+                "url", ' say "hi"\n', *ranges, *self.choices(("", " x ", "a,b"), k=8), self.pick("YES", "✓", "no", "")
+            ]
             fields += ["", self.pick("http://a , http://b", "draft", "")]
             rows.append({"kind": "calendar_csv", "body": self.csv_record(fields)})
 
@@ -400,7 +530,11 @@ class _Maker(random.Random):
                 **{"Name": {"title": text}, "Item ID": {"rich_text": text}, "Badge": {"url": self.pick("u", 5, None)}},
                 "Liveop Type": {"select": self.pick({"name": ""}, {"name": "Sale"}, None)},
                 "Ready for production": {"checkbox": self.pick(True, False, "true", 1)},
-                "Config File": {"files": self.pick([], [{"file": {"url": "f"}}], [{"file": None, "external": {"url": "e"}}])},
+                "Config File": {
+                    "files": self.pick([], [{"file": {"url": "f"}}], [{"file": None, "external": {"url": "e"}}])
+                },
             }
-            rows.append({"kind": "calendar_page", "body": self.damaged({"url": self.pick("u", None), "properties": properties})})
+            rows.append(
+                {"kind": "calendar_page", "body": self.damaged({"url": self.pick("u", None), "properties": properties})}
+            )
         return rows

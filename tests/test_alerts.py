@@ -27,7 +27,9 @@ def test_prefixes_match_literally_with_few_or_many_rules(make_inputs, monkeypatc
 
 def test_count_alerts_need_more_than_the_threshold_and_are_sent_once(make_inputs, warehouse):
     lines = [export_line("crash", at(NOON, seconds=second)) for second in (-120, -119, 0, 1, 2)]
-    inputs = make_inputs(vendor_lines=lines, alert_rules=[rule("count", "crash", alert_threshold=2.0, alert_channel="#ops")])
+    inputs = make_inputs(
+        vendor_lines=lines, alert_rules=[rule("count", "crash", alert_threshold=2.0, alert_channel="#ops")]
+    )
     collect_events(inputs, warehouse, *THE_DAY)
     assert [jobs.detect_anomalies(inputs, warehouse, *THE_DAY)["alerts"] for _ in range(2)] == [1, 0]
     assert [jobs.poll_event_counts(inputs, warehouse, at(NOON))["alerts"] for _ in range(2)] == [1, 0]
@@ -37,13 +39,17 @@ def test_count_alerts_need_more_than_the_threshold_and_are_sent_once(make_inputs
 
 def test_the_cooldown_survives_restarts_and_is_not_extended(make_inputs, warehouse, stop_writing):
     polls = [at(NOON, minutes=minute) for minute in (0, 110, 120)]
-    events = [event(None, "other", at(f"{poll:%F %T}", minutes=-1), screen_name="crash", device_id="d") for poll in polls]
+    events = [
+        event(None, "other", at(f"{poll:%F %T}", minutes=-1), screen_name="crash", device_id="d") for poll in polls
+    ]
     inputs = make_inputs(game_events=events, alert_rules=[rule("users", "crash", alert_threshold=0.0)])
     columns = {"name_column": "screen_name", "user_column": "device_id", "time_column": "loaded_at"}
     with stop_writing("user_alert_outbox"):
         jobs.poll_user_counts(inputs, warehouse, polls[0], **columns)
     assert [jobs.poll_user_counts(inputs, warehouse, poll, **columns)["sent"] for poll in polls] == [1, 0, 1]
-    assert [sent for _, sent in tuples(warehouse["user_alert_history"].read(), "poll_time", "sent")] == [True, False, True]
+    assert [
+        sent for _, sent in tuples(warehouse["user_alert_history"].read(), "poll_time", "sent")
+    ] == [True, False, True]
 
 
 @pytest.fixture
@@ -51,7 +57,9 @@ def tiered_inputs(make_inputs):
     hourly = {"resolution": "H", "threshold_sandbox": 1, "cap_sandbox": 1}
     return make_inputs(
         game_events=[event("u", "crash", at("2026-01-10 22:30", hours=hour)) for hour in range(3)],
-        alert_rules=[rule("tiered", "crash", rule_id=1, **hourly), rule("tiered", "crash", rule_id=2, threshold_critical=2)],
+        alert_rules=[
+            rule("tiered", "crash", rule_id=1, **hourly), rule("tiered", "crash", rule_id=2, threshold_critical=2)
+        ],
     )
 
 
@@ -85,5 +93,7 @@ def test_sql_rules_are_silent_on_zero_counts_and_record_errors(tiered_inputs, wa
     report = jobs.run_sql_rules(tiered_inputs, warehouse, at(NOON), rules)
     assert (report["tiers"], list(report["errors"])) == (18, ["broken", "no query"])
     history = warehouse["query_rule_history"].read()
-    assert tuples(history.where("fired"), "rule_name", "tier") == [("rows", "sandbox"), ("zero in a later row", "sandbox")]
+    assert tuples(history.where("fired"), "rule_name", "tier") == [
+        ("rows", "sandbox"), ("zero in a later row", "sandbox")
+    ]
     assert set(values(history.dropna(subset="error"), "rule_name")) == {"broken", "no query"}

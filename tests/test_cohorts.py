@@ -32,7 +32,11 @@ def inputs(make_inputs):
 
 def test_every_cube_column_holds_its_horizons_outcome(spark, odd_dir):
     long_form = [
-        {**{name: cell[name] for name in CELL}, "day": day, **{measure: cell[f"d{day}_{measure}"] for measure in MEASURES}}
+        {
+            **{name: cell[name] for name in CELL},
+            "day": day,
+            **{measure: cell[f"d{day}_{measure}"] for measure in MEASURES},
+        }
         for cell in rows_of(build_cohort_cube(spark, odd_dir))
         for day in HORIZONS
     ]
@@ -52,7 +56,9 @@ def test_the_report_takes_switches_filters_and_any_dimensions(spark, inputs, war
     jobs.refresh_cohort_cube(inputs, warehouse)
     assert day_seven((), Selection(values={"platform": []})) == [(2, 20, 14)]
     assert day_seven(add_retargeting=True, fixed_net_share=True) == [(2, 34, 17)]
-    assert day_seven(["install_year"], Selection(last_day=date(2026, 1, 13), flags={"is_test_campaign": False})) == [(1, 10, 7)]
+    assert day_seven(
+        ["install_year"], Selection(last_day=date(2026, 1, 13), flags={"is_test_campaign": False})
+    ) == [(1, 10, 7)]
     with pytest.raises(ValueError, match="unknown dimensions"):
         day_seven(["shoe_size"])
 
@@ -60,7 +66,9 @@ def test_the_report_takes_switches_filters_and_any_dimensions(spark, inputs, war
 def test_the_exported_total_counts_only_groups_that_reached_the_horizon(spark, inputs, warehouse):
     export = jobs.report_acquisition(inputs, warehouse, TODAY, ["mediasource"])["export"]
     totals = spark.read.csv(export, header=True).where("is_total = 'true' AND horizon IN ('d3', 'd7', 'd14')")
-    assert tuples(totals, "horizon", "mature_groups", "roas") == [("d14", "0", "0.0"), ("d3", "2", "0.7"), ("d7", "1", "0.7")]
+    assert tuples(totals, "horizon", "mature_groups", "roas") == [
+        ("d14", "0", "0.0"), ("d3", "2", "0.7"), ("d7", "1", "0.7")
+    ]
 
 
 def test_the_chart_masks_immature_values_and_keeps_trailing_periods(inputs, warehouse):

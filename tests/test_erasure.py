@@ -18,7 +18,9 @@ def message(day: int, text: str) -> dict:
 
 
 def ticket(ledger_id: int, ticket_id: str | None, user: str, **fields) -> dict:
-    return {"ledger_id": ledger_id, "ticket_id": ticket_id, "distinct_id": user, "inserted_at": at("2026-01-01"), **fields}
+    return {
+        "ledger_id": ledger_id, "ticket_id": ticket_id, "distinct_id": user, "inserted_at": at("2026-01-01"), **fields
+    }
 
 
 def test_intake_defers_active_players_and_survives_a_stop(make_inputs, warehouse, stop_writing):
@@ -38,7 +40,9 @@ def test_intake_defers_active_players_and_survives_a_stop(make_inputs, warehouse
     for _ in range(2):
         report = jobs.take_in_requests(inputs, warehouse, RUN_TIME, date(2026, 1, 2))
         assert report == {"started": 2, "deferred": 1, "unreadable": 1}
-    ledger = tuples(warehouse["erasure_ledger"].read(), "ledger_id", "distinct_id", "ad_network_status", "warehouse_status")
+    ledger = tuples(
+        warehouse["erasure_ledger"].read(), "ledger_id", "distinct_id", "ad_network_status", "warehouse_status"
+    )
     assert [row[1:] for row in ledger] == [
         ("someone", None, None),
         ("idle-14", "pending", "not started"),
@@ -54,7 +58,9 @@ def test_intake_defers_active_players_and_survives_a_stop(make_inputs, warehouse
 def test_a_status_run_changes_only_the_latest_rows_of_checked_tickets(make_inputs, warehouse):
     answered = {"analytics_status": "pending", "analytics_request_id": "r", "analytics_reply": "DONE"}
     inputs = make_inputs(
-        erasure_ledger=[ticket(1, "7", "a", **answered), ticket(2, "7", "a", **answered), ticket(3, "8", "b", **answered)],
+        erasure_ledger=[
+            ticket(1, "7", "a", **answered), ticket(2, "7", "a", **answered), ticket(3, "8", "b", **answered)
+        ],
         erasure_messages=[message(10, ":computer: delete user_id: a, ticket 7")],
     )
     expected = {row["ledger_id"]: row | {"checked_at": None} for row in rows_of(inputs.read("erasure_ledger"))}
@@ -87,7 +93,9 @@ def test_a_repair_that_stops_loses_nothing_and_a_second_one_finds_nothing(make_i
 
 
 @pytest.mark.parametrize("max_broadcast_users", [1, 0])
-def test_erasing_rewrites_only_the_dates_of_due_users(make_inputs, warehouse, stop_writing, monkeypatch, max_broadcast_users):
+def test_erasing_rewrites_only_the_dates_of_due_users(
+    make_inputs, warehouse, stop_writing, monkeypatch, max_broadcast_users
+):
     monkeypatch.setattr(jobs, "MAX_BROADCAST_USERS", max_broadcast_users)
     present = {"2026-01-01": ["kept"], "2026-01-02": ["due", "due", "kept", None], "2026-01-03": ["due"]}
     inputs = make_inputs(

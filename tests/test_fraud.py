@@ -29,7 +29,10 @@ def flagged(spark, make_inputs):
 
 def test_fast_progression_ends_with_the_install_days_midnight(flagged):
     reached = {"at-midnight": 0, "too-late": 1, "paid": 0, "paid-too-late": 0}
-    events = [event(user, "scapes_tasks_new_chapter", at(DAY, days=1, milliseconds=ms), chapter=20.0) for user, ms in reached.items()]
+    events = [
+        event(user, "scapes_tasks_new_chapter", at(DAY, days=1, milliseconds=ms), chapter=20.0)
+        for user, ms in reached.items()
+    ]
     events += [purchase("paid", at(DAY, days=1)), purchase("paid-too-late", at(DAY, days=1, milliseconds=1))]
     assert flagged(queries.fraud_fast_progression, events) == ["at-midnight", "paid-too-late"]
 
@@ -90,12 +93,16 @@ def inputs(make_inputs):
         *(event(user, "merge", at(DAY), credit_balance=-1.0) for user in ("old", "recent", "excluded")),
         purchase("recent", at("2025-08-13")),
     ]
-    lists = [listed("exclusion", "excluded"), listed("fraudsters", "by-hand", manual_flag=1), listed("fraudsters", "stale")]
+    lists = [
+        listed("exclusion", "excluded"), listed("fraudsters", "by-hand", manual_flag=1), listed("fraudsters", "stale")
+    ]
     players = [player(user, DAY) for user in {row["distinct_id"] for row in events}]
     return make_inputs(game_events=events, players=players, user_lists=lists)
 
 
-def test_the_daily_run_writes_all_lists_and_keeps_manual_flags_through_a_stop(inputs, make_inputs, warehouse, stop_writing):
+def test_the_daily_run_writes_all_lists_and_keeps_manual_flags_through_a_stop(
+    inputs, make_inputs, warehouse, stop_writing
+):
     report = jobs.run_fraud_day(inputs, warehouse, RUN_TIME)
     assert all(step["succeeded"] for step in report.values())
     assert tuples(warehouse["potential_fraudsters"].read(), "distinct_id", "negative_balance_extreme_balance") == [
@@ -131,7 +138,9 @@ def test_a_later_period_start_is_applied_and_stamped(inputs, warehouse):
 
 def test_staging_reports_changes_without_touching_the_lists(inputs, warehouse):
     report = jobs.stage_fraud_lists(inputs, warehouse, RUN_TIME)
-    assert report == {"fraudsters added": 3, "fraudsters kept": 1, "fraudsters removed": 1, "potential_fraudsters added": 4}
+    assert report == {
+        "fraudsters added": 3, "fraudsters kept": 1, "fraudsters removed": 1, "potential_fraudsters added": 4
+    }
     assert warehouse["staging_fraudsters"].exists() and not warehouse["fraudsters"].exists()
 
 

@@ -71,7 +71,9 @@ def test_iso_times_are_utc_unless_they_name_a_zone(spark):
     assert evaluate(spark, times.parse_iso_time, texts) == [datetime(2026, 1, 2, 10)] * 4
 
 
-@pytest.mark.parametrize("bounds", [(date(2026, 1, 2), date(2026, 1, 1)), ("2026-01-01", "2026-01-02"), (None, date.max)])
+@pytest.mark.parametrize(
+    "bounds", [(date(2026, 1, 2), date(2026, 1, 1)), ("2026-01-01", "2026-01-02"), (None, date.max)]
+)
 def test_a_malformed_date_range_is_refused(bounds):
     with pytest.raises(ValueError):
         times.days_between(*bounds)

@@ -84,4 +84,6 @@ def test_a_calendar_import_replaces_the_table_and_counts_what_it_skips(make_inpu
     report = jobs.import_calendar(inputs, warehouse, date(2026, 1, 1), date(2026, 2, 1), NOON)
     assert report == {"unreadable": 2, "undated": 1, "imported": 2}
     jobs.import_calendar(inputs, warehouse, date(2026, 1, 2), date(2026, 2, 1), NOON)
-    assert tuples(warehouse["liveops_calendar"].read(), "document_id", "imported_at") == [(2, NOON.replace(tzinfo=None))]
+    assert tuples(warehouse["liveops_calendar"].read(), "document_id", "imported_at") == [
+        (2, NOON.replace(tzinfo=None))
+    ]

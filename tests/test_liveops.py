@@ -36,7 +36,12 @@ def test_segments_change_exactly_at_their_borders(spark, make_inputs):
 
 @pytest.fixture
 def inputs(make_inputs):
-    shown = {"right": ("Keen", 100, 7), "wrong-target": ("keen", 90, 7), "wrong-segment": ("idle", 100, 7), "other": ("keen", 1, 8)}
+    shown = {
+        "right": ("Keen", 100, 7),
+        "wrong-target": ("keen", 90, 7),
+        "wrong-segment": ("idle", 100, 7),
+        "other": ("keen", 1, 8),
+    }
     popups = [
         event(
             user,

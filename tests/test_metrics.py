@@ -10,9 +10,12 @@ from tests.builders import at, event, listed, player, purchase, tuples
 from tests.compare import assert_estimates, rows_of, run_sql
 
 EXACT_ACTIVES = """
-    SELECT unnest(['day', 'month']) AS grain, unnest([event_date, date_trunc('month', event_date)::DATE]) AS start, *
-    FROM (SELECT *, unnest(['All', if(mp_os IN ('Android', 'Apple'), mp_os, 'Other')]) AS platform FROM game_events)
-    WHERE distinct_id IS NOT NULL"""
+    WITH by_platform AS (
+        SELECT *, unnest(['All', if(mp_os IN ('Android', 'Apple'), mp_os, 'Other')]) AS platform FROM game_events)
+    SELECT grain, date_trunc(grain, event_date)::DATE, platform, count(*), count(DISTINCT distinct_id)
+    FROM (SELECT *, unnest(['day', 'month']) AS grain FROM by_platform)
+    WHERE distinct_id IS NOT NULL
+    GROUP BY ALL"""
 
 
 @pytest.mark.parametrize("table", ["player_daily", "player_chapter_daily"])
@@ -49,7 +52,9 @@ def test_the_nightly_metric_waits_for_fresh_lists(make_inputs, warehouse, stop_w
     assert not warehouse["cleaning_effect"].exists()
     jobs.refresh_nightly(inputs, warehouse, at("2026-01-20"))
     revenue = warehouse["cleaning_effect"].read().where("metric_kind = 'revenue'")
-    assert tuples(revenue, "bucket", "users", "purchase_revenue") == [(bucket, 1, 5) for bucket in ("clean", "fraud", "unknown")]
+    assert tuples(revenue, "bucket", "users", "purchase_revenue") == [
+        (bucket, 1, 5) for bucket in ("clean", "fraud", "unknown")
+    ]
 
 
 def test_a_timed_funnel_accepts_any_chain_however_many_slices_it_spans(make_inputs):
@@ -72,10 +77,9 @@ def test_a_timed_funnel_accepts_any_chain_however_many_slices_it_spans(make_inpu
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
 def test_estimated_actives_are_close_to_exact_counts(request, spark, data):
     folder = request.getfixturevalue(data)
-    counting = f"SELECT grain, start, platform, count(*), count(DISTINCT distinct_id) FROM ({EXACT_ACTIVES}) GROUP BY ALL"
     exact, estimated = (
         {tuple(row.values())[:4]: tuple(row.values())[4] for row in rows}
-        for rows in (run_sql(counting, folder), rows_of(active_users_approx(spark, folder)))
+        for rows in (run_sql(EXACT_ACTIVES, folder), rows_of(active_users_approx(spark, folder)))
     )
     assert_estimates(estimated, exact)
 

@@ -48,7 +48,9 @@ CHECKS = {
         ["/data/user/0/com.example.game/files/db/main.realm"],
         ["/sdcard/db/main.realm"],
     ),
-    "fraction": (checks.fraction(checks.between(1, 5), checks.between(5, 9)), ["1/5", "05/9"], ["0/5", "1/10", "1.0/5"]),
+    "fraction": (
+        checks.fraction(checks.between(1, 5), checks.between(5, 9)), ["1/5", "05/9"], ["0/5", "1/10", "1.0/5"]
+    ),
     "progress": (checks.progress_fraction, [f"{10**50}/{10**50}"], [f"{10**50 + 1}/{10**50}"]),
 }
 
@@ -64,7 +66,9 @@ def test_any_table_can_be_profiled(spark):
     rows = [(2**60, True, None), (2**60 + 1, True, None), (1, None, None)]
     frame = literal_frame(spark, rows, "`long.id` bigint, flag boolean, unused double")
     profile = profiles.exact_profile(count_values(frame, frame.columns).materialized())
-    assert tuples(profile, "column_name", "null_count", "distinct_count", "is_unique", "min_length", "median_value") == [
+    assert tuples(
+        profile, "column_name", "null_count", "distinct_count", "is_unique", "min_length", "median_value"
+    ) == [
         ("flag", 1, 1, False, 4, None),
         ("long.id", 0, 3, True, None, 2**60),
         ("unused", 3, 0, True, None, None),
@@ -100,8 +104,12 @@ def test_release_validation_writes_every_report(spark, odd_dir, warehouse):
         assert_same_rows(rows_of(warehouse[table].read()), run_sql(expected_sql(statement), odd_dir))
     report, failures = warehouse["validation_report"].read(), warehouse["validation_failures"].read()
     invalid = [count for count in values(report, "invalid_count") if count]
-    assert tuples(failures, "is_total", "invalid_count") == [*((False, count) for count in invalid), (True, sum(invalid))]
-    assert tuples(warehouse["applied_rules"].read(), "column_name", "rule_kind") == tuples(report, "column_name", "rule_kind")
+    assert tuples(failures, "is_total", "invalid_count") == [
+        *((False, count) for count in invalid), (True, sum(invalid))
+    ]
+    assert tuples(warehouse["applied_rules"].read(), "column_name", "rule_kind") == tuples(
+        report, "column_name", "rule_kind"
+    )
 
 
 def test_a_version_keeps_the_stored_rules_that_were_learned_from_it(spark, odd_dir, warehouse):
@@ -132,9 +140,12 @@ def test_the_estimated_profile_is_close_to_the_exact_one(request, spark, data):
                count(DISTINCT value) AS distinct_count, list(number ORDER BY number) FILTER (number NOT NULL) AS numbers
         FROM ({expected_sql("event_cells")}) WHERE version IS NOT NULL GROUP BY ALL"""
     exact = {(row["version"], row["column_name"]): row for row in run_sql(statement, folder)}
-    profile = {(float(row["app_version"]), row["column_name"]): row for row in rows_of(profile_columns_approx(spark, folder))}
+    profile = {
+        (float(row["app_version"]), row["column_name"]): row for row in rows_of(profile_columns_approx(spark, folder))
+    }
     assert_estimates(
-        {key: row["approx_distinct"] for key, row in profile.items()}, {key: row["distinct_count"] for key, row in exact.items()}
+        {key: row["approx_distinct"] for key, row in profile.items()},
+        {key: row["distinct_count"] for key, row in exact.items()},
     )
     for key, row in profile.items():
         assert (row["row_count"], row["null_count"]) == (exact[key]["row_count"], exact[key]["null_count"])

@@ -53,7 +53,9 @@ def test_approximate_search_keeps_its_recall_on_questions_it_was_not_calibrated_
     monkeypatch.setattr(search, "CALIBRATION_QUESTIONS", 100)
     generator = np.random.default_rng(2)
     topics = generator.normal(size=(400, 32))
-    asked, stored = ((generator.choice(topics, n) + generator.normal(0, 0.5, (n, 32))).astype("f") for n in (1000, 4000))
+    asked, stored = (
+        (generator.choice(topics, n) + generator.normal(0, 0.5, (n, 32))).astype("f") for n in (1000, 4000)
+    )
     frames = vector_frame(spark, asked, "question_id"), vector_frame(spark, stored, "entry_id")
     found = tuples(search.approximate_search(*frames))
     scores = np.array([true_scores(question, stored, "cosine") for question in asked])
@@ -69,8 +71,12 @@ def test_approximate_matches_have_true_scores_and_miss_few(request, spark, data)
         SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY score DESC, catalog_id) AS true_rank
         FROM ({expected_sql("cosine_pairs")}) WHERE score >= 0.7"""
     close = {(row["question_id"], row["catalog_id"]): row for row in run_sql(ranked, folder)}
-    found = {(row["question_id"], row["catalog_id"]): row for row in rows_of(queries.similarity_search_approx(spark, folder))}
-    assert all(row["score"] == pytest.approx(close[pair]["score"]) and row["match_rank"] <= 8 for pair, row in found.items())
+    found = {
+        (row["question_id"], row["catalog_id"]): row for row in rows_of(queries.similarity_search_approx(spark, folder))
+    }
+    assert all(
+        row["score"] == pytest.approx(close[pair]["score"]) and row["match_rank"] <= 8 for pair, row in found.items()
+    )
     true = {pair for pair, row in close.items() if row["true_rank"] <= 8}
     assert len(true & set(found)) >= 0.9 * len(true)
 
@@ -80,13 +86,17 @@ def test_reranking_keeps_five_of_the_ten_nearest(spark, odd_dir):
     nearest = {(row["question_id"], row["catalog_id"], row["match_rank"]) for row in run_sql(ten_nearest, odd_dir)}
     kept = queries.rerank_matches(spark, odd_dir)
     assert set(tuples(kept, "question_id", "catalog_id", "match_rank")) < nearest
-    assert tuples(kept, "question_id", "rerank") == sorted((question, rank) for question, _, rank in nearest if rank <= 5)
+    assert tuples(kept, "question_id", "rerank") == sorted(
+        (question, rank) for question, _, rank in nearest if rank <= 5
+    )
 
 
 def test_a_rare_shared_word_or_a_callers_model_decides_the_rerank(spark):
     passages = ["the level of the player", "the churn_risk score", "the install date", None]
     rows = [(1, rank, 0.9 - rank / 100, "What is the Churn risk?", text) for rank, text in enumerate(passages)]
-    matches = literal_frame(spark, rows, "question_id int, match_rank int, score double, question string, passage string")
+    matches = literal_frame(
+        spark, rows, "question_id int, match_rank int, score double, question string, passage string"
+    )
     assert values(context.most_relevant(context.lexical_relevance(matches, matches), 1), "passage") == [passages[1]]
     by_model = context.model_relevance(matches, lambda _, texts: ["date" in text for text in texts])
     assert values(context.most_relevant(by_model, 1), "passage") == [passages[2]]
@@ -103,13 +113,19 @@ def test_chunks_of_a_long_text_cover_all_of_it(spark):
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
 def test_document_vectors_have_length_one_and_keep_similar_texts_close(request, spark, data):
     folder = request.getfixturevalue(data)
-    texts = {row["doc_id"]: row["text"] for row in run_sql("FROM documents", folder) if (row["text"] or "").strip(" \t\r\n")}
+    texts = {
+        row["doc_id"]: row["text"] for row in run_sql("FROM documents", folder) if (row["text"] or "").strip(" \t\r\n")
+    }
     vectors = {row["doc_id"]: row for row in rows_of(queries.embed_documents(spark, folder))}
     assert {id_: row["text_length"] for id_, row in vectors.items()} == {id_: len(text) for id_, text in texts.items()}
     matrix = np.array([vectors[id_]["embedding"] for id_ in texts])
     assert np.allclose(np.linalg.norm(matrix, axis=1), 1)
     words, cosines = [set(text.split()) for text in texts.values()], matrix @ matrix.T
-    pairs = (pair for pair in combinations(range(len(words)), 2) if 0.8 <= len(words[pair[0]]) / (len(words[pair[1]]) or 1) <= 1.25)
+    pairs = (
+        pair
+        for pair in combinations(range(len(words)), 2)
+        if 0.8 <= len(words[pair[0]]) / (len(words[pair[1]]) or 1) <= 1.25
+    )
     similar = [cosines[a, b] for a, b in pairs if len(words[a] & words[b]) >= 0.8 * len(words[a] | words[b])]
     assert similar and min(similar) > np.median(cosines)
 
@@ -140,7 +156,10 @@ def catalog_inputs(make_inputs):
     stored = {"same": "kept", "retyped": "described", "bare": " ", "dropped": "gone"}
     live = {"same": "INT64", "retyped": "STRING", "bare": "STRING", "new": "INT64"}
     rows = [
-        *({"origin": "stored", "column_name": name, "column_description": text, "embedding": [0.5, 2.0]} for name, text in stored.items()),
+        *(
+            {"origin": "stored", "column_name": name, "column_description": text, "embedding": [0.5, 2.0]}
+            for name, text in stored.items()
+        ),
         *({"origin": "live", "column_name": name, "column_type": kind} for name, kind in live.items()),
         {"origin": "stored", "column_name": "elsewhere", "related_table": "other", "index_space": "other"},
     ]

@@ -48,13 +48,17 @@ def test_neighbors_are_found_across_slices(spark, width):
     rows = timeline(3) + timeline(3)[:20]
     offsets = {"before": -1, "after": 1, "later": 3}
     condition = F.coalesce(F.col("later.id"), F.lit(0)) % 3 != 1
-    found = filter_by_neighbors(literal_frame(spark, rows, SCHEMA), ["key"], ["id"], ["id"], offsets, condition, ms(width))
+    found = filter_by_neighbors(
+        literal_frame(spark, rows, SCHEMA), ["key"], ["id"], ["id"], offsets, condition, ms(width)
+    )
     expected = []
     for sequence in sequences(rows):
         ids = dict(enumerate(row[2] for row in sequence))
         expected += [tuple(ids.get(place + offset) for offset in (0, -1, 1, 3)) for place in ids]
     kept = [row for row in expected if (row[3] or 0) % 3 != 1]
-    assert sorted(tuples(found.select("id", *(f"{name}.id" for name in offsets)).toDF(*"abcd")), key=repr) == sorted(kept, key=repr)
+    assert sorted(
+        tuples(found.select("id", *(f"{name}.id" for name in offsets)).toDF(*"abcd")), key=repr
+    ) == sorted(kept, key=repr)
 
 
 @WIDTHS

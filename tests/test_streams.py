@@ -22,7 +22,9 @@ class Feed:
     """Hands out a table of the odd data in arrival order, a few files at a time."""
 
     def __init__(self, spark, source: str, folder: Path, table: str):
-        self.rows = pq.read_table(f"{source}/{table}.parquet").sort_by([(key, "ascending") for key in ARRIVAL_ORDER[table]])
+        self.rows = pq.read_table(f"{source}/{table}.parquet").sort_by(
+            [(key, "ascending") for key in ARRIVAL_ORDER[table]]
+        )
         self.folder = folder / f"{table}.parquet"
         self.folder.mkdir(parents=True)
         pq.write_table(pq.read_table(f"{source}/alert_rules.parquet"), folder / "alert_rules.parquet")
@@ -55,7 +57,9 @@ def state_rows(warehouse, stream: str, **options) -> int:
     return warehouse.spark.read.format("statestore").options(**options).load(checkpoint).count()
 
 
-def test_the_chain_from_export_to_outbox_resumes_after_a_failed_batch(feed, warehouse, odd_dir, assert_output, stop_writing):
+def test_the_chain_from_export_to_outbox_resumes_after_a_failed_batch(
+    feed, warehouse, odd_dir, assert_output, stop_writing
+):
     lines = feed("vendor_lines")
     jobs.ingest_events(lines.deliver(range(1)), warehouse)
     for number, table in ((1, "collected_events"), (2, "ingest_log")):
