@@ -1,4 +1,4 @@
-"""The command line. Every job is a command whose options are the job's parameters; `query` runs a query."""
+"""The command line. Every job, and every query after `query`, is a command with its parameters as options."""
 
 import argparse
 import dataclasses
@@ -37,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(argv)
     spark = build_session(options.master)
     if options.command == "query":
-        rows = all_queries()[options.name](spark, options.data)
+        rows = options.function(spark, options.data, **keyword_arguments(options))
         if options.output:
             write_export(rows, options.output, options.format)
         else:
@@ -46,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     inputs, warehouse = Inputs(spark, options.data), Warehouse(spark, options.warehouse)
     try:
-        report, exit_code = options.job(inputs, warehouse, **job_arguments(options)), 0
+        report, exit_code = options.function(inputs, warehouse, **keyword_arguments(options)), 0
     except StepsFailed as failure:
         report, exit_code = failure.report, 1
     print(json.dumps(report, indent=2))
@@ -54,35 +54,24 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--data", required=True, help="the folder with the raw tables")
-    common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser = argparse.ArgumentParser(prog="gamesift")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-
-    query = commands.add_parser("query", parents=[common], help="Show or export the result of a ready-made query.")
-    query.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
-    query.add_argument("--output", help="a new folder to write all rows to; without it the first rows are shown")
-    query.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
-
-    for name, job in all_jobs().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, parents=[common], help=description.splitlines()[0], description=description)
+    query_command = commands.add_parser("query", help="Show or export the result of a ready-made query.")
+    queries = query_command.add_subparsers(required=True, metavar="query")
+    for query in all_queries().values():
+        command = _add_command(queries.add_parser, query)
+        command.add_argument("--output", help="a new folder to write all rows to; without it the first rows are shown")
+        command.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
+    for job in all_jobs().values():
+        command = _add_command(commands.add_parser, job)
         command.add_argument("--warehouse", required=True, help="the folder in which the jobs keep their tables")
-        command.set_defaults(job=job)
-        for parameter in _own_parameters(job):
-            if parameter.annotation in SETTINGS:
-                for field in dataclasses.fields(parameter.annotation):
-                    _add_option(command, field.name, field.type, is_required=False)
-            else:
-                _add_option(command, parameter.name, parameter.annotation, parameter.default is parameter.empty)
     return parser
 
 
-def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
-    """The job's keyword arguments. Options that were not given are left to the job's defaults."""
+def keyword_arguments(options: argparse.Namespace) -> dict[str, Any]:
+    """The arguments for the chosen job or query. Options that were not given are left to its defaults."""
     given, arguments = vars(options), {}
-    for parameter in _own_parameters(options.job):
+    for parameter in _own_parameters(options.function):
         if parameter.annotation in SETTINGS:
             fields = (field.name for field in dataclasses.fields(parameter.annotation))
             arguments[parameter.name] = parameter.annotation(**{name: given[name] for name in fields if name in given})
@@ -91,8 +80,23 @@ def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
     return arguments
 
 
-def _own_parameters(job: Callable) -> list[inspect.Parameter]:
-    return list(inspect.signature(job).parameters.values())[2:]
+def _own_parameters(function: Callable) -> list[inspect.Parameter]:
+    return list(inspect.signature(function).parameters.values())[2:]
+
+
+def _add_command(add_parser: Callable[..., argparse.ArgumentParser], function: Callable) -> argparse.ArgumentParser:
+    description = inspect.getdoc(function)
+    command = add_parser(function.__name__, help=description.splitlines()[0], description=description)
+    command.set_defaults(function=function)
+    command.add_argument("--data", required=True, help="the folder with the raw tables")
+    command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    for parameter in _own_parameters(function):
+        if parameter.annotation in SETTINGS:
+            for field in dataclasses.fields(parameter.annotation):
+                _add_option(command, field.name, field.type, is_required=False)
+        else:
+            _add_option(command, parameter.name, parameter.annotation, parameter.default is parameter.empty)
+    return command
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, annotation: Any, is_required: bool) -> None:

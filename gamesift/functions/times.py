@@ -1,5 +1,6 @@
 """Calendar periods and strict parsing of dates and times. Everything is UTC."""
 
+from calendar import monthrange
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
 
@@ -58,6 +59,12 @@ def days_between(first: date, last: date) -> list[date]:
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
+def add_months(day: date, months: int) -> date:
+    """The same day of another month, or that month's last day if it is shorter."""
+    year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
+    return date(year, month + 1, min(day.day, monthrange(year, month + 1)[1]))
+
+
 def within(value: Column, first: date | None, last: date | None) -> Column:
     """Whether a date or timestamp lies in an inclusive range; a bound of None is open."""
     condition = F.lit(True)

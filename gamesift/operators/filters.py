@@ -14,6 +14,9 @@ from gamesift.functions.times import within
 # Where the game is developed, and where it is also tested.
 STUDIO_COUNTRIES = ("UA", "IL")
 TEST_COUNTRIES = ("UA", "IL", "AM")
+# The user lists that figures leave out: confirmed fraudsters for revenue, and every suspect for all else.
+REVENUE_EXCLUSIONS = ("fraudsters", "temp_users")
+ACTIVITY_EXCLUSIONS = ("potential_fraudsters", "temp_users")
 
 
 @dataclass(frozen=True)
@@ -53,10 +56,7 @@ def only_users(rows: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def clean_population(rows: DataFrame, listed: DataFrame, country: str = "mp_country_code") -> DataFrame:
-    """Drop test countries, unknown countries and the listed users.
-
-    Revenue figures leave out confirmed fraudsters, and all other figures leave out every suspect.
-    """
+    """Drop test countries, unknown countries and the listed users."""
     return without_users(rows.where(is_outside(TEST_COUNTRIES, country)), listed)
 
 

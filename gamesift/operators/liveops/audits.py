@@ -1,7 +1,8 @@
 """Comparing what players were shown with the configuration sheets.
 
-Each audit returns one row per user and live-ops id with the `expected_segment`, the `actual_segment`, a
-`verdict`, the number of `differences` and the `mismatches` themselves as field, expected and actual.
+Each audit returns one verdict per user and live-ops id. A sheet row is turned once into an array of values in a
+fixed order of fields, a player's snapshot into another, and the two are compared item by item. A value is a
+struct of its trimmed `text` and its `number`, either of which may be null.
 """
 
 from collections.abc import Callable, Iterable
@@ -10,17 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamesift.functions.json_values import as_array, as_number, as_string, is_object, member, parse_json
-from gamesift.functions.logic import bind, first_label, is_true, record
+from gamesift.functions.logic import bind, is_true, record
 from gamesift.functions.numbers import number_text, parse_number
 from gamesift.functions.text import non_empty, trimmed
 from gamesift.operators.events import EVENT_ORDER, TIE_BREAKERS, is_event
-from gamesift.operators.frames import union_all, with_computed
+from gamesift.operators.frames import with_computed
 from gamesift.operators.liveops.segments import timed_tasks, with_served_segment
+from gamesift.operators.liveops.verdicts import AUDIT_KEY, judge
 from gamesift.operators.ranking import latest_per_key
 from gamesift.sources.sheets import cell, current_rows
 
-AUDIT_KEY = ("distinct_id", "live_ops_id")
-
 MISSION_POSITIONS = range(1, 9)
 # A mission task's members, and the ending of the sheet header that each is compared with.
 MISSION_FIELDS = {
@@ -57,7 +57,7 @@ def audit_missions(events: DataFrame, segments: DataFrame, sheets: DataFrame) ->
 
     actual = _by_slot(member(F.col("snapshot"), "mission_tasks"), "position", MISSION_POSITIONS, values_of)
     joined = _with_expectations(shown, segments, current_rows(sheets, "missions"), headers)
-    return _verdicts(joined, _compare(actual, agrees))
+    return judge(joined, F.isnotnull("expected"), _compare(actual, agrees))
 
 
 def audit_races(events: DataFrame, segments: DataFrame, sheets: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def audit_races(events: DataFrame, segments: DataFrame, sheets: DataFrame) -> Da
     actual = F.array_prepend(prizes, _from_json(member(snapshot, "target_points")))
     headers = ["SubConfig1TargetPoints", *prize_headers]
     joined = _with_expectations(shown, segments, current_rows(sheets, "race"), headers)
-    return _verdicts(joined, _compare(actual, agrees))
+    return judge(joined, F.isnotnull("expected"), _compare(actual, agrees))
 
 
 def audit_timed_tasks(events: DataFrame, loads: DataFrame, segments: DataFrame, sheets: DataFrame) -> DataFrame:
@@ -107,39 +107,7 @@ def audit_timed_tasks(events: DataFrame, loads: DataFrame, segments: DataFrame,
         return record(field=check["field"], expected=expected, actual=number_text(check["actual"]))
 
     joined = _with_expectations(shown, segments, current_rows(sheets, "timed_tasks"), headers, "row_key")
-    return _verdicts(joined, F.transform(F.filter(F.array(*checks), fails), described))
-
-
-def combine_audits(audits: dict[str, DataFrame]) -> DataFrame:
-    """The audits of several features as one table, with totals per feature and live-ops id on every row."""
-    verdicts = union_all(audit.withColumn("feature", F.lit(feature)) for feature, audit in audits.items())
-    is_difference = F.col("verdict") != "match"
-    totals = verdicts.groupBy("feature", "live_ops_id").agg(
-        F.count("*").alias("audited_users"), F.count_if(is_difference).alias("differing_users")
-    )
-    return verdicts.join(totals, ["feature", "live_ops_id"]).withColumns(
-        {"is_difference": is_difference, "segments_only_verdict": _segments_only_verdict()}
-    )
-
-
-def mismatch_summary(verdicts: DataFrame) -> DataFrame:
-    """How many users of `combine_audits` got each wrong value in each field, which points to the cell to fix."""
-    mismatches = verdicts.select("feature", "live_ops_id", "expected_segment", F.inline("mismatches"))
-    return mismatches.groupBy(*mismatches.columns).agg(F.count("*").alias("users"))
-
-
-def segments_only(audit: DataFrame) -> DataFrame:
-    """The audit without its configuration check, which the optimizer then drops from the plan."""
-    unchecked = {name: F.lit(None).cast(audit.schema[name].dataType) for name in ("differences", "mismatches")}
-    return audit.withColumns({"verdict": _segments_only_verdict(), **unchecked})
-
-
-def _is_wrong_segment() -> Column:
-    return ~is_true(F.lower(trimmed("actual_segment")) == F.lower("expected_segment"))
-
-
-def _segments_only_verdict() -> Column:
-    return F.when(_is_wrong_segment(), "segment_mismatch").otherwise("match")
+    return judge(joined, F.isnotnull("expected"), F.transform(F.filter(F.array(*checks), fails), described))
 
 
 def _last_snapshots(popups: DataFrame, id_column: str, snapshot_column: str) -> DataFrame:
@@ -188,26 +156,11 @@ def _by_slot(
 
 
 def _compare(actual: Column, agrees: Callable[[Column, Column], Column]) -> Column:
+    """The fields, with both values, in which an array of served values does not agree with `expected`."""
+
     def mismatch(expected: Column, value: Column) -> Column:
         shown = F.coalesce(value["text"], number_text(value["number"]))
         described = record(field=expected["field"], expected=expected["text"], actual=shown)
         return F.when(~is_true(agrees(expected, value)), described)
 
     return F.array_compact(F.zip_with("expected", actual, mismatch))
-
-
-def _verdicts(joined: DataFrame, mismatches: Column) -> DataFrame:
-    is_unconfigured, differences = F.col("expected").isNull(), F.array_size("mismatches")
-    verdicts = {
-        "segment_mismatch": _is_wrong_segment(),
-        "missing_config": is_unconfigured,
-        "config_mismatch": differences > 0,
-    }
-    return with_computed(joined, "mismatches", F.when(~_is_wrong_segment() & ~is_unconfigured, mismatches)).select(
-        *AUDIT_KEY,
-        first_label(verdicts, "match").alias("verdict"),
-        differences.alias("differences"),
-        "expected_segment",
-        "actual_segment",
-        "mismatches",
-    )

@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 # Tasks get this module's code along with their data, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-QUESTIONS_PER_PRODUCT = 256
+ROWS_PER_PRODUCT = 256
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -80,9 +80,8 @@ def train_centroids(sample: np.ndarray, count: int, iterations: int = 8) -> np.n
     points = unit_rows(sample[_copy_numbers(sample) == 0])
     centroids = points[:count]
     for _ in range(iterations):
-        parts = np.array_split(points, len(points) // 4096 + 1)
         sums = np.zeros_like(centroids)
-        np.add.at(sums, np.concatenate([(part @ centroids.T).argmax(axis=1) for part in parts]), points)
+        np.add.at(sums, home_cells(points, centroids), points)
         centroids = np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centroids)
     return centroids
 
@@ -93,6 +92,21 @@ def cell_shortfalls(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return cosines.max(axis=1, keepdims=True) - cosines
 
 
+def home_cells(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """The nearest centroid of each vector."""
+    return np.concatenate([(part @ centroids.T).argmax(axis=1) for part in _parts(vectors)])
+
+
+def near_cells(vectors: np.ndarray, centroids: np.ndarray, margin: float) -> pa.Array:
+    """For each vector, the list of centroids that fall short of its nearest one by at most the margin."""
+    is_near = np.concatenate([cell_shortfalls(part, centroids) <= margin for part in _parts(vectors)])
+    return to_lists(is_near.nonzero()[1], is_near.sum(axis=1))
+
+
+def _parts(matrix: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(matrix, len(matrix) // ROWS_PER_PRODUCT + 1)
+
+
 def _copy_numbers(matrix: np.ndarray) -> np.ndarray:
     """For each row, how many equal rows come before it."""
     rows = np.ascontiguousarray(matrix).view(f"V{matrix.itemsize * matrix.shape[1]}").ravel()
@@ -110,8 +124,8 @@ def _short_list(
     # Each of k disjoint runs of entries has a best score, so the k-th best is at least the lowest of those.
     runs = np.linspace(0, len(stored), min(k, len(stored)), endpoint=False).astype(int)
     pairs = []
-    for start in range(0, len(asked), QUESTIONS_PER_PRODUCT):
-        closeness = asked[start : start + QUESTIONS_PER_PRODUCT] @ stored.T
+    for start in range(0, len(asked), ROWS_PER_PRODUCT):
+        closeness = asked[start : start + ROWS_PER_PRODUCT] @ stored.T
         if metric == "euclidean":
             closeness -= squared_lengths / 2
         floor = np.maximum.reduceat(closeness, runs, axis=1).min(axis=1, keepdims=True)

@@ -15,15 +15,16 @@ from pyspark.sql.types import StructType
 
 from gamesift.operators.frames import union_all
 from gamesift.operators.ranking import top_per_group
-from gamesift.operators.retrieval.kernels import cell_shortfalls, nearest_in_tile, to_lists, to_matrix, train_centroids
-from gamesift.sources.scratch import materialize
+from gamesift.operators.retrieval import kernels
+from gamesift.operators.retrieval.kernels import to_matrix
+from gamesift.sources.scratch import materialize, materialize_all
 
 METRICS = ("cosine", "dot", "euclidean")
 TILE_ROWS = 8192
 
 # Bounds on what approximate search brings to one machine to train and calibrate its index.
 MAX_CELLS = 4096
-TRAINING_VECTORS_PER_CELL = 24
+TRAINING_VECTORS_PER_CELL = 16
 CALIBRATION_QUESTIONS = 1000
 MIN_CALIBRATION_MATCHES = 200
 
@@ -73,7 +74,9 @@ def exact_search(
     no_matches = to_arrow_schema(schema.toNullable()).empty_table()
 
     def search_tile(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        return nearest_in_tile(asked, stored, k, metric, min_score) if len(asked) and len(stored) else no_matches
+        if len(asked) == 0 or len(stored) == 0:
+            return no_matches
+        return kernels.nearest_in_tile(asked, stored, k, metric, min_score)
 
     found = tiled("question", "entry").cogroup(tiled("entry", "question")).applyInArrow(search_tile, schema)
     best = top_per_group(found, ["question_id"], [F.desc("score"), "entry_id"], k, "match_rank")
@@ -90,24 +93,25 @@ def approximate_search(
     than guessed: a sample of questions is searched exactly, and the margin is set to reach their matches.
     """
     questions, entries = questions.select("question_id", "embedding"), entries.select("entry_id", "embedding")
-    cells = min(math.isqrt(entries.count()), MAX_CELLS)
-    if cells < 2 or questions.isEmpty():
+    cells = min(2 * math.isqrt(entries.count()), MAX_CELLS)
+    if cells == 0 or questions.isEmpty():
         return exact_search(questions, entries, k, min_score, namespace=None)
     training = _repeatable_sample(entries, "entry_id", cells * TRAINING_VECTORS_PER_CELL).toArrow()
-    centroids = train_centroids(to_matrix(training["embedding"]), cells)
+    centroids = kernels.train_centroids(to_matrix(training["embedding"]), cells)
     margin = _calibrate_margin(questions, entries, centroids, k, min_score, recall)
 
     @F.arrow_udf("bigint")
     def home_cell(vectors: pa.Array) -> pa.Array:
-        return pa.array(cell_shortfalls(to_matrix(vectors), centroids).argmin(axis=1))
+        return pa.array(kernels.home_cells(to_matrix(vectors), centroids))
 
     @F.arrow_udf("array<bigint>")
     def near_cells(vectors: pa.Array) -> pa.Array:
-        is_near = cell_shortfalls(to_matrix(vectors), centroids) <= margin
-        return to_lists(is_near.nonzero()[1], is_near.sum(axis=1))
+        return kernels.near_cells(to_matrix(vectors), centroids, margin)
 
-    filed = materialize(entries.withColumn("cell", home_cell("embedding")), "cells")
-    probes = materialize(questions.withColumn("cell", near_cells("embedding")), "probes")
+    filed, probes = materialize_all(
+        cells=entries.withColumn("cell", home_cell("embedding")),
+        probes=questions.withColumn("cell", near_cells("embedding")),
+    )
     return exact_search(probes.withColumn("cell", F.explode("cell")), filed, k, min_score, namespace="cell")
 
 
@@ -140,8 +144,8 @@ def _calibrate_margin(
         .join(entries, "entry_id")
         .toArrow()
     )
-    homes = cell_shortfalls(to_matrix(matches["embedding"]), centroids).argmin(axis=1)
-    needed = cell_shortfalls(to_matrix(matches["asked"]), centroids)[np.arange(len(homes)), homes]
+    homes = kernels.home_cells(to_matrix(matches["embedding"]), centroids)
+    needed = kernels.cell_shortfalls(to_matrix(matches["asked"]), centroids)[np.arange(len(homes)), homes]
     good = needed[matches["score"].to_numpy() >= min_score]
     if len(good) >= MIN_CALIBRATION_MATCHES:
         margin = np.quantile(good, recall, method="higher")

@@ -1,5 +1,7 @@
 """The alerts that the rules would have raised over the whole snapshot."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,51 +12,51 @@ from gamesift.operators.events import PURCHASE_FAILED, has_user, is_event
 from gamesift.plans.alerts import jobs
 from gamesift.plans.ingestion.jobs import collect_events
 from gamesift.plans.ingestion.queries import collected_events
-from gamesift.plans.snapshot import HISTORY_START, NOW, TODAY, trial_run
+from gamesift.plans.snapshot import HISTORY_START, NOW, trial_run
 from gamesift.sources.inputs import Inputs
 
 
-def minute_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def minute_event_counts(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """How often each watched event came in each minute, with sample ids. This is what thresholds are set from."""
-    counts = counts_per_minute(collected_events(Inputs(spark, data_dir)), sample_columns=())
+    counts = counts_per_minute(collected_events(Inputs(spark, data_dir), now), sample_columns=())
     return counts.withColumn("sample_event_ids", F.col("sample_events.event_id")).drop("sample_events")
 
 
-def detect_minute_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_minute_anomalies(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The minutes with more collected events than a rule allows, with sample event ids."""
     inputs, warehouse = trial_run(spark, data_dir)
-    collect_events(inputs, warehouse, HISTORY_START, NOW)
-    jobs.detect_anomalies(inputs, warehouse, HISTORY_START, NOW)
+    collect_events(inputs, warehouse, HISTORY_START, now)
+    jobs.detect_anomalies(inputs, warehouse, HISTORY_START, now)
     alerts, samples = warehouse["minute_alert_outbox"].read(), F.col("sample_events.event_id").alias("sample_event_ids")
     return alerts.select(
         "rule_id", "minute_start", "event_name", "event_count", "threshold", samples, "rule_total", "rule_peak"
     )
 
 
-def poll_trailing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def poll_trailing_alerts(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The two-minute polls at which a rule's trailing window held too many events."""
     inputs, warehouse = trial_run(spark, data_dir)
-    collect_events(inputs, warehouse, HISTORY_START, NOW)
-    jobs.poll_event_counts(inputs, warehouse, NOW, first_poll=HISTORY_START)
+    collect_events(inputs, warehouse, HISTORY_START, now)
+    jobs.poll_event_counts(inputs, warehouse, now, first_poll=HISTORY_START)
     alerts = warehouse["trailing_alert_outbox"].read()
     return alerts.select("rule_id", "poll_time", "window_start", "event_name", "event_count", "threshold")
 
 
-def poll_distinct_user_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def poll_distinct_user_alerts(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The ten-minute polls that saw too many affected users, and which of them got past the cooldown."""
     inputs, warehouse = trial_run(spark, data_dir)
-    jobs.poll_user_counts(inputs, warehouse, NOW, first_poll=EPOCH)
+    jobs.poll_user_counts(inputs, warehouse, now, first_poll=EPOCH)
     return warehouse["user_alert_history"].read().select("rule_id", "poll_time", "user_count", "sent")
 
 
-def tiered_alerts_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def tiered_alerts_run(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The outcome of every tier of every tiered rule, for each hour or day with matching events."""
     inputs, warehouse = trial_run(spark, data_dir)
-    jobs.run_tiered_alerts(inputs, warehouse, NOW, replay=True)
+    jobs.run_tiered_alerts(inputs, warehouse, now, replay=True)
     return warehouse["tier_history"].read().drop("run_time")
 
 
-def rule_query_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_query_alerts(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Which tiers the four standing checks of the event log fire."""
     inputs, warehouse = trial_run(spark, data_dir)
     events = inputs.events
@@ -63,9 +65,9 @@ def rule_query_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         "negative_credits": lambda: events.where(F.col("credit_balance") < 0).select("event_id"),
         "failed_payers": lambda: failures.groupBy("distinct_id").agg(F.count("*").alias("failure_count")),
         "missing_users": lambda: events.agg(F.count_if(~has_user()).alias("null_count")),
-        "future_events": lambda: events.agg(F.count_if(F.col("event_date") > TODAY).alias("future_count")),
+        "future_events": lambda: events.agg(F.count_if(F.col("event_date") > now.date()).alias("future_count")),
     }
-    jobs.run_query_rules(warehouse, [QueryRule(name, query) for name, query in checks.items()], NOW)
+    jobs.run_query_rules(warehouse, [QueryRule(name, query) for name, query in checks.items()], now)
     return warehouse["query_rule_history"].read().drop("error", "run_time")
 
 

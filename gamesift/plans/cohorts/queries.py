@@ -1,14 +1,15 @@
 """Acquisition and onboarding reports."""
 
-from datetime import date
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gamesift.functions.times import add_months
 from gamesift.operators.cohorts import onboarding, reports
 from gamesift.operators.cohorts.cube import cohort_cells
 from gamesift.operators.filters import Selection
 from gamesift.plans.cohorts import jobs
-from gamesift.plans.snapshot import TODAY, trial_run, with_double_amounts
+from gamesift.plans.snapshot import NOW, trial_run, with_double_amounts
 from gamesift.sources.inputs import Inputs
 
 # The settings of the standard reports.
@@ -16,7 +17,6 @@ BY_MONTH_AND_SOURCE = ("install_month", "mediasource")
 STORE_PLATFORMS = Selection(values={"platform": ("Apple", "Android")})
 FULL_ACCOUNTING = {"add_retargeting": True, "fixed_net_share": True}
 OFFERWALLS = Selection(values={"media_type": ("Offerwalls",)})
-LAST_THREE_MONTHS = Selection(first_day=date(2025, 10, 20), last_day=TODAY)
 
 
 def build_cohort_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,46 +26,46 @@ def build_cohort_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_double_amounts(warehouse["cohort_cube"].read())
 
 
-def cohort_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_report(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Spend, return, payers and retention per install month, media source and horizon."""
     inputs, warehouse = trial_run(spark, data_dir)
-    jobs.report_acquisition(inputs, warehouse, TODAY, BY_MONTH_AND_SOURCE, STORE_PLATFORMS, **FULL_ACCOUNTING)
+    jobs.report_acquisition(inputs, warehouse, now.date(), BY_MONTH_AND_SOURCE, STORE_PLATFORMS, **FULL_ACCOUNTING)
     return with_double_amounts(warehouse["acquisition_report"].read())
 
 
-def cohort_mature_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_mature_total(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The total of `cohort_report` per horizon, over the groups that are old enough for it."""
     cube = STORE_PLATFORMS.apply(jobs.fresh_cohort_cube(Inputs(spark, data_dir)))
-    sums = reports.horizon_sums(cube, BY_MONTH_AND_SOURCE, TODAY, **FULL_ACCOUNTING)
+    sums = reports.horizon_sums(cube, BY_MONTH_AND_SOURCE, now.date(), **FULL_ACCOUNTING)
     return with_double_amounts(reports.mature_total(sums))
 
 
-def cohort_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_time_series(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Return, payer conversion and retention per install day, week and month, without immature values."""
     inputs, warehouse = trial_run(spark, data_dir)
-    jobs.chart_cohorts(inputs, warehouse, TODAY)
+    jobs.chart_cohorts(inputs, warehouse, now.date())
     return with_double_amounts(warehouse["cohort_time_series"].read())
 
 
-def offerwall_recent_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+def offerwall_recent_weeks(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Day-7 and lifetime return and retention of offer-wall installs, for this week and the ten before it."""
     inputs, warehouse = trial_run(spark, data_dir)
-    jobs.chart_cohorts(inputs, warehouse, TODAY, ["week"], [7], trailing_periods=10, selection=OFFERWALLS)
+    jobs.chart_cohorts(inputs, warehouse, now.date(), ["week"], [7], trailing_periods=10, selection=OFFERWALLS)
     return with_double_amounts(warehouse["cohort_time_series"].read().drop("grain"))
 
 
-def cohort_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_filter_options(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The values on offer in each filter of the standard acquisition report, with their installs."""
     inputs = Inputs(spark, data_dir)
     cells = cohort_cells(inputs.players, inputs.read("marketing_costs"))
-    return reports.filter_options(STORE_PLATFORMS.apply(cells), TODAY)
+    return reports.filter_options(STORE_PLATFORMS.apply(cells), now.date())
 
 
-def monthly_spend_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_spend_projection(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Marketing cost per month and platform, and where each month ends up at its daily average."""
     inputs = Inputs(spark, data_dir)
     cells = cohort_cells(inputs.players, inputs.read("marketing_costs"))
-    return with_double_amounts(reports.monthly_spend(cells, TODAY))
+    return with_double_amounts(reports.monthly_spend(cells, now.date()))
 
 
 def build_onboarding_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +75,10 @@ def build_onboarding_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse["onboarding_cube"].read()
 
 
-def onboarding_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def onboarding_report(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The last three months' step rates overall, by media type, by version and in detail."""
     inputs, warehouse = trial_run(spark, data_dir)
-    jobs.report_onboarding(inputs, warehouse, LAST_THREE_MONTHS)
+    jobs.report_onboarding(inputs, warehouse, Selection(add_months(now.date(), -3), now.date()))
     return warehouse["onboarding_report"].read()
 
 

@@ -1,5 +1,7 @@
 """Deletion requests, and what each erasure job does to the ledger or the event log."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +23,10 @@ def erasure_device_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return advertising_ids(extract_requests(inputs.read("erasure_messages")), inputs.players)
 
 
-def erasure_intake_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def erasure_intake_run(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The ledger rows that today's intake appends."""
     inputs, warehouse = trial_run(spark, data_dir)
-    jobs.take_in_requests(inputs, warehouse, NOW)
+    jobs.take_in_requests(inputs, warehouse, now)
     appended = warehouse["erasure_ledger"].read_last_load()
     return appended.select(
         "message_ts",
@@ -38,10 +40,10 @@ def erasure_intake_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def erasure_status_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def erasure_status_run(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Every ticket's statuses after the vendors' replies are applied, and the systems it still waits for."""
     inputs, warehouse = trial_run(spark, data_dir)
-    jobs.update_statuses(inputs, warehouse, NOW)
+    jobs.update_statuses(inputs, warehouse, now)
     return warehouse["erasure_tickets"].read()
 
 

@@ -69,13 +69,16 @@ def run_fraud_day(
 def stage_fraud_lists(
     inputs: Inputs, warehouse: Warehouse, run_time: datetime, policy: FraudPolicy = DEFAULT_POLICY
 ) -> Report:
-    """Compute the fraud lists into staging tables only, and write how they differ to `fraud_list_changes`."""
+    """Compute the fraud lists into staging tables only, and write how they differ to `fraud_list_changes`.
+
+    The staging tables start as empty clones of the stored lists, so a failed run leaves no stale results in them.
+    """
     stored = {name: current_list(inputs, warehouse, name) for name in ("potential_fraudsters", "fraudsters")}
+    warehouse.replace_all(**{f"staging_{name}": entries.limit(0) for name, entries in stored.items()})
 
     def stage(name: str, fresh: DataFrame) -> DataFrame:
-        staging, empty_clone = warehouse[f"staging_{name}"], stored[name].limit(0)
-        staging.replace(union_all([empty_clone, fresh]))
-        return staging.read()
+        warehouse[f"staging_{name}"].append(fresh)
+        return warehouse[f"staging_{name}"].read()
 
     suspects = stage("potential_fraudsters", find_suspects(inputs, policy))
     convicted = convict(suspects, inputs.events, policy)

@@ -1,5 +1,7 @@
 """Each fraud pattern on its own, the fraud lists, and reports on them."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gamesift.operators.filters import only_users
@@ -8,7 +10,7 @@ from gamesift.operators.fraud.conviction import convict, merge_manual_flags
 from gamesift.operators.fraud.daily_patterns import PatternFactory, evaluate, evaluate_together
 from gamesift.operators.fraud.scorecard import SCORE_COLUMNS, scored_population
 from gamesift.plans.fraud import jobs
-from gamesift.plans.snapshot import NOW, TODAY, trial_run
+from gamesift.plans.snapshot import NOW, trial_run
 from gamesift.sources.inputs import Inputs
 from gamesift.sources.scratch import materialize
 
@@ -86,10 +88,10 @@ def fraud_duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFram
     return only_users(purchase_patterns.duplicate_transactions(events), population)
 
 
-def fraud_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_scorecard(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Every suspect's fifteen flags, and whether they count as an offer-wall cheater."""
     inputs, warehouse = trial_run(spark, data_dir)
-    jobs.rebuild_suspects(inputs, warehouse, NOW)
+    jobs.rebuild_suspects(inputs, warehouse, now)
     return warehouse["potential_fraudsters"].read().select(*SCORE_COLUMNS)
 
 
@@ -98,30 +100,30 @@ def offerwall_cheaters(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.partner_report(jobs.find_suspects(Inputs(spark, data_dir)))
 
 
-def fraud_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_daily_run(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The confirmed fraudsters after today's run."""
     inputs, warehouse = trial_run(spark, data_dir)
-    jobs.run_fraud_day(inputs, warehouse, NOW)
+    jobs.run_fraud_day(inputs, warehouse, now)
     return warehouse["fraudsters"].read()
 
 
-def fraud_list_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_list_diff(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Who today's run would add to, remove from and keep on the stored fraud lists."""
     inputs, warehouse = trial_run(spark, data_dir)
-    jobs.stage_fraud_lists(inputs, warehouse, NOW)
+    jobs.stage_fraud_lists(inputs, warehouse, now)
     return warehouse["fraud_list_changes"].read()
 
 
-def fraud_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_dashboard(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The sizes of the fraud lists, and the fraudsters by day, flag, detection, platform and country."""
     inputs = Inputs(spark, data_dir)
-    return reports.dashboard_panels(*_fraudsters_and_suspects(inputs), inputs.players, TODAY)
+    return reports.dashboard_panels(*_fraudsters_and_suspects(inputs, now), inputs.players, now.date())
 
 
-def recent_fraudsters(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_fraudsters(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The 1,000 most recently listed fraudsters."""
     inputs = Inputs(spark, data_dir)
-    return reports.newest_fraudsters(*_fraudsters_and_suspects(inputs), inputs.players)
+    return reports.newest_fraudsters(*_fraudsters_and_suspects(inputs, now), inputs.players)
 
 
 def _events_and_population(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -135,6 +137,6 @@ def _hinted_events(spark: SparkSession, data_dir: str, hint: PatternFactory) ->
     return daily_patterns.hinted_events(events, hints, "hint")
 
 
-def _fraudsters_and_suspects(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+def _fraudsters_and_suspects(inputs: Inputs, now: datetime) -> tuple[DataFrame, DataFrame]:
     suspects = materialize(jobs.find_suspects(inputs).select(*SCORE_COLUMNS), "suspects")
-    return merge_manual_flags(convict(suspects, inputs.events), inputs.user_list("fraudsters"), NOW), suspects
+    return merge_manual_flags(convict(suspects, inputs.events), inputs.user_list("fraudsters"), now), suspects

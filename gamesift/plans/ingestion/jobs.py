@@ -1,5 +1,6 @@
 """Jobs that load downloaded files."""
 
+from contextlib import AbstractContextManager
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gamesift.functions.times import days_between, instant, within
 from gamesift.operators.alerts.rules import active_rules
-from gamesift.operators.frames import literal_frame, tally, union_all
+from gamesift.operators.frames import literal_frame, tally
 from gamesift.plans.steps import Report, with_total
 from gamesift.sources import ad_reports, calendar
 from gamesift.sources.event_export import append_unseen, parse_event_lines
@@ -27,9 +28,9 @@ def collect_events(
     Frequent runs can set `lookup_days`, so that only that many days around the range are searched for repeats.
     """
     is_valid, in_range = F.col("is_valid"), within(F.col("event_timestamp"), start, end)
-    staged, skipped = stage(parse_event_lines(inputs.feed("events")), is_valid & in_range, invalid_lines=~is_valid)
-    table = warehouse["collected_events"]
-    append_unseen(table, staged, active_rules(inputs.read("alert_rules"), "count"), lookup_days)
+    parsed, table = parse_event_lines(inputs.feed("events")), warehouse["collected_events"]
+    with stage(parsed, is_valid & in_range, invalid_lines=~is_valid) as (staged, skipped):
+        append_unseen(table, staged, active_rules(inputs.read("alert_rules"), "count"), lookup_days)
     return {**skipped, "loaded": with_total(tally(table.read_last_load(), "event_name"))}
 
 
@@ -47,16 +48,13 @@ def collect_ad_reports(
     covered = literal_frame(inputs.spark, dates, "platform string, impression_date date, run_date date")
     days = {row.impression_date for row in dates}
 
-    staged, rejected = _stage_ads(lines, F.isnotnull("impression_date"))
-    fresh = ad_reports.final_impressions(staged, covered)
     table, key = warehouse["ad_impressions"], ["platform", "impression_date"]
-    rows, deleted = fresh, {}
-    if table.exists():
-        stored = table.read_days(days)
-        rows = union_all([fresh, stored.join(covered, key, "left_anti")])
-        deleted = tally(stored.join(covered, key, "left_semi"), "platform")
-    table.replace_days(rows, days)
-    return {**rejected, "deleted": with_total(deleted), "loaded": with_total(tally(fresh, "platform"))}
+    with _stage_ads(lines, F.isnotnull("impression_date")) as (staged, rejected):
+        fresh = ad_reports.final_impressions(staged, covered)
+        stored = table.read_days(days) if table.exists() else fresh.limit(0)
+        table.replace_days(fresh.unionByName(stored.join(covered, key, "left_anti")), days)
+        deleted, loaded = (tally(rows, "platform") for rows in (stored.join(covered, key, "left_semi"), fresh))
+    return {**rejected, "deleted": with_total(deleted), "loaded": with_total(loaded)}
 
 
 def backfill_ad_reports(
@@ -66,11 +64,11 @@ def backfill_ad_reports(
     days = days_between(first_day, last_day)
     if mode not in LOAD_MODES:
         raise ValueError(f"unknown mode {mode!r}; choose from {LOAD_MODES}")
-    staged, rejected = _stage_ads(inputs.feed("ads_backfill"), F.col("impression_date").between(first_day, last_day))
-    rows = staged.select(*ad_reports.IMPRESSION_COLUMNS)
-    table = warehouse["ad_impressions"]
+    table, in_range = warehouse["ad_impressions"], F.col("impression_date").between(first_day, last_day)
     rows_before = table.read_days(days).count() if table.exists() else 0
-    inserted = table.replace_days(rows, days) if mode == "replace" else table.append(rows)
+    with _stage_ads(inputs.feed("ads_backfill"), in_range) as (staged, rejected):
+        rows = staged.select(*ad_reports.IMPRESSION_COLUMNS)
+        inserted = table.replace_days(rows, days) if mode == "replace" else table.append(rows)
     return {
         **rejected,
         "rows_before": rows_before,
@@ -104,5 +102,5 @@ def import_calendar(
     return {**skipped.get, "imported": imported}
 
 
-def _stage_ads(lines: DataFrame, keep: Column) -> tuple[DataFrame, Report]:
+def _stage_ads(lines: DataFrame, keep: Column) -> AbstractContextManager[tuple[DataFrame, Report]]:
     return stage(ad_reports.parse_ad_lines(lines), keep, rejected_records=F.isnull("impression_date"))

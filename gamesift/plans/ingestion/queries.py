@@ -1,12 +1,12 @@
 """The tables that the loading jobs produce."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamesift.functions.numbers import money_total
-from gamesift.functions.times import within
+from gamesift.functions.times import add_months, within
 from gamesift.operators.alerts.rules import active_rules
 from gamesift.operators.frames import union_all
 from gamesift.plans.ingestion import jobs
@@ -15,13 +15,16 @@ from gamesift.sources import ad_reports
 from gamesift.sources.event_export import first_deliveries, parse_event_lines
 from gamesift.sources.inputs import Inputs
 
-OUTAGE = (date(2025, 12, 10), date(2025, 12, 24))
-CALENDAR_RANGE = (date(2026, 1, 1), date(2026, 2, 28))
 
+def calendar_range(today: date) -> tuple[date, date]:
+    """This month and the next."""
+    first_day = today.replace(day=1)
+    return first_day, add_months(first_day, 2) - timedelta(days=1)
 
-def collected_events(inputs: Inputs) -> DataFrame:
+
+def collected_events(inputs: Inputs, now: datetime) -> DataFrame:
     """The rows of `collect_event_export`, for queries that need not store them first."""
-    parsed = parse_event_lines(inputs.feed("events")).where(within(F.col("event_timestamp"), HISTORY_START, NOW))
+    parsed = parse_event_lines(inputs.feed("events")).where(within(F.col("event_timestamp"), HISTORY_START, now))
     return first_deliveries(parsed, active_rules(inputs.read("alert_rules"), "count"))
 
 
@@ -31,10 +34,10 @@ def ad_impressions(inputs: Inputs) -> DataFrame:
     return ad_reports.final_impressions(ad_reports.parse_ad_lines(lines), ad_reports.covered_dates(lines))
 
 
-def collect_event_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def collect_event_export(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The narrow event table after loading the whole export: each watched event once."""
     inputs, warehouse = trial_run(spark, data_dir)
-    jobs.collect_events(inputs, warehouse, HISTORY_START, NOW)
+    jobs.collect_events(inputs, warehouse, HISTORY_START, now)
     return warehouse["collected_events"].read().drop("event_date")
 
 
@@ -45,8 +48,10 @@ def collect_ad_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse["ad_impressions"].read()
 
 
-def backfill_ad_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What reloading the outage does to each platform and date of the impression table, in either mode."""
+def backfill_ad_revenue(
+    spark: SparkSession, data_dir: str, *, first_day: date = date(2025, 12, 10), last_day: date = date(2025, 12, 24)
+) -> DataFrame:
+    """What reloading an outage does to each platform and date of the impression table, in either mode."""
     inputs, warehouse = trial_run(spark, data_dir)
     jobs.collect_ad_reports(inputs, warehouse)
     table = warehouse["ad_impressions"]
@@ -55,12 +60,12 @@ def backfill_ad_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     states = [table.read().withColumns({"load_mode": both_modes, "state": F.lit("before")})]
     for mode in jobs.LOAD_MODES:
         table.restore(start)
-        jobs.backfill_ad_reports(inputs, warehouse, *OUTAGE, mode)
+        jobs.backfill_ad_reports(inputs, warehouse, first_day, last_day, mode)
         for state, rows in {"inserted": table.read_last_load(), "after": table.read()}.items():
             states.append(rows.withColumns({"load_mode": F.lit(mode), "state": F.lit(state)}))
 
     was_there, is_new, is_there = (F.col("state") == state for state in ("before", "inserted", "after"))
-    is_replaced = (F.col("load_mode") == "replace") & F.col("impression_date").between(*OUTAGE)
+    is_replaced = (F.col("load_mode") == "replace") & F.col("impression_date").between(first_day, last_day)
     return with_double_amounts(
         union_all(states)
         .groupBy("load_mode", "platform", "impression_date")
@@ -74,17 +79,17 @@ def backfill_ad_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def import_calendar_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_calendar_csv(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The calendar of this month and the next, from the CSV export."""
-    return _imported_calendar(spark, data_dir, "calendar_csv")
+    return _imported_calendar(spark, data_dir, "calendar_csv", now)
 
 
-def import_calendar_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_calendar_pages(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The calendar of this month and the next, from the JSON pages."""
-    return _imported_calendar(spark, data_dir, "calendar_page")
+    return _imported_calendar(spark, data_dir, "calendar_page", now)
 
 
-def _imported_calendar(spark: SparkSession, data_dir: str, export: str) -> DataFrame:
+def _imported_calendar(spark: SparkSession, data_dir: str, export: str, now: datetime) -> DataFrame:
     inputs, warehouse = trial_run(spark, data_dir)
-    jobs.import_calendar(inputs, warehouse, *CALENDAR_RANGE, NOW, export)
+    jobs.import_calendar(inputs, warehouse, *calendar_range(now.date()), now, export)
     return warehouse["liveops_calendar"].read().drop("imported_at")

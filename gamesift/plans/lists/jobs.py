@@ -1,11 +1,13 @@
 """Jobs that maintain and publish user lists."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamesift.functions.times import instant, utc
+from gamesift.operators.frames import union_all
 from gamesift.operators.markers import MARKERS, marker_batches
 from gamesift.operators.temporary_users import temporary_users
 from gamesift.plans.steps import Report
@@ -18,6 +20,11 @@ def current_list(inputs: Inputs, warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse[name].read_or(inputs.user_list(name))
 
 
+def listed_users(inputs: Inputs, warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
+    """The ids on any of the current lists."""
+    return union_all(current_list(inputs, warehouse, name).select("distinct_id") for name in names)
+
+
 def refresh_temporary_users(inputs: Inputs, warehouse: Warehouse, run_time: datetime, days_back: int = 2) -> Report:
     """Add the temporary ids of the last days to `temp_users`, and publish the whole list."""
     table = warehouse["temp_users"]
@@ -29,9 +36,15 @@ def refresh_temporary_users(inputs: Inputs, warehouse: Warehouse, run_time: date
     return {"inserted": inserted, **publish_list(inputs, warehouse, "temp_users", run_time)}
 
 
-def publish_list(inputs: Inputs, warehouse: Warehouse, list_name: str, run_time: datetime) -> Report:
-    """Put profile updates for everyone on a list into `marker_outbox`, one row per request to the vendor."""
+def publish_list(
+    inputs: Inputs, warehouse: Warehouse, list_name: str, run_time: datetime, property_prefix: str | None = None
+) -> Report:
+    """Put profile updates for everyone on a list into `marker_outbox`, one row per request to the vendor.
+
+    Unless another prefix is given, the profile properties are named after the list, so a user can be on several.
+    """
     if list_name not in MARKERS:
         raise ValueError(f"list {list_name!r} has no marker; choose from {sorted(MARKERS)}")
-    batches = marker_batches(current_list(inputs, warehouse, list_name), list_name, run_time)
+    prefix = f"{list_name}_" if property_prefix is None else property_prefix
+    batches = marker_batches(current_list(inputs, warehouse, list_name), list_name, run_time, prefix)
     return {"batches": warehouse["marker_outbox"].append_new(batches, ["batch_id"])}

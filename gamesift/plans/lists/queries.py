@@ -1,5 +1,7 @@
 """The list of temporary users and the published profile updates."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,18 +11,18 @@ from gamesift.plans.lists import jobs
 from gamesift.plans.snapshot import NOW, trial_run
 
 
-def temporary_users_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def temporary_users_run(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The list of temporary users after today's run, and which of them the run added."""
     inputs, warehouse = trial_run(spark, data_dir)
-    jobs.refresh_temporary_users(inputs, warehouse, NOW)
+    jobs.refresh_temporary_users(inputs, warehouse, now)
     table = warehouse["temp_users"]
     added = table.read_last_load().select("distinct_id", F.lit(True).alias("is_new"))
     return table.read().join(added, "distinct_id", "left").select("distinct_id", is_true("is_new").alias("is_new"))
 
 
-def cohort_marker_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_marker_batches(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The profile update of each stored fraudster and temporary user, and the batch that carries it."""
     inputs, warehouse = trial_run(spark, data_dir)
     for list_name in MARKERS:
-        jobs.publish_list(inputs, warehouse, list_name, NOW)
+        jobs.publish_list(inputs, warehouse, list_name, now, property_prefix="")
     return batched_updates(warehouse["marker_outbox"].read())

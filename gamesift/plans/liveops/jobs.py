@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamesift.functions.times import within
-from gamesift.operators.filters import TEST_COUNTRIES, is_outside, without_users
-from gamesift.operators.frames import tally, union_all
+from gamesift.operators.filters import ACTIVITY_EXCLUSIONS, TEST_COUNTRIES, is_outside, without_users
+from gamesift.operators.frames import tally
 from gamesift.operators.liveops import audits, segments
+from gamesift.operators.liveops.verdicts import combine_audits, without_config_check
 from gamesift.operators.metrics.rollups import player_days
 from gamesift.parallel import concurrently
-from gamesift.plans.lists.jobs import current_list
+from gamesift.plans.lists.jobs import listed_users
 from gamesift.plans.steps import Report, attempt, conclude, with_total
 from gamesift.sources.exports import write_export
 from gamesift.sources.inputs import Inputs
@@ -21,7 +22,6 @@ from gamesift.sources.scratch import materialize
 from gamesift.sources.warehouse import Warehouse
 
 FEATURES = ("missions", "race", "timed_tasks")
-EXCLUDED_LISTS = ("potential_fraudsters", "temp_users")
 
 
 def audit_feature(inputs: Inputs, feature: str, events: DataFrame, excluded: DataFrame, run_date: date) -> DataFrame:
@@ -54,7 +54,7 @@ def audit_configuration(
     """
     if not features or set(features) - set(FEATURES):
         raise ValueError(f"cannot audit {list(features)}; choose from {FEATURES}")
-    excluded = union_all(current_list(inputs, warehouse, name).select("distinct_id") for name in EXCLUDED_LISTS)
+    excluded = listed_users(inputs, warehouse, ACTIVITY_EXCLUSIONS)
     events = inputs.events.where(within(F.col("event_date"), first_day, last_day))
     finished = {}
 
@@ -62,7 +62,7 @@ def audit_configuration(
         verdicts = audit_feature(inputs, feature, events, excluded, run_date)
         if live_ops_id is not None:
             verdicts = verdicts.where(F.col("live_ops_id") == live_ops_id)
-        finished[feature] = materialize(audits.segments_only(verdicts) if segments_only else verdicts, "verdicts")
+        finished[feature] = materialize(without_config_check(verdicts) if segments_only else verdicts, "verdicts")
 
     attempts = {feature: partial(attempt, partial(run_audit, feature)) for feature in features}
     outcomes = concurrently(inputs.spark, attempts)
@@ -71,7 +71,7 @@ def audit_configuration(
 
 def _write_verdicts(warehouse: Warehouse, finished: dict[str, DataFrame]) -> Report:
     table, path = warehouse["config_verdicts"], warehouse.new_export_path("config_verdicts")
-    table.replace(audits.combine_audits(finished))
+    table.replace(combine_audits(finished))
     verdicts = table.read()
     write_export(verdicts.withColumn("mismatches", F.to_json("mismatches", {"ignoreNullFields": "false"})), path)
     return {"export": path, "verdicts": with_total(tally(verdicts, "verdict"))}

@@ -1,18 +1,21 @@
 """Players' segments, and whether they were served the right configuration."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from gamesift.operators.filters import ACTIVITY_EXCLUSIONS
 from gamesift.operators.liveops import segments
-from gamesift.operators.liveops.audits import AUDIT_KEY, mismatch_summary
+from gamesift.operators.liveops.verdicts import AUDIT_KEY, mismatch_summary
 from gamesift.operators.metrics.rollups import player_days
 from gamesift.plans.liveops import jobs
-from gamesift.plans.snapshot import TODAY, trial_run
+from gamesift.plans.snapshot import NOW, trial_run
 from gamesift.sources.inputs import Inputs
 
 
-def assign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_segments(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The missions segment of each recently active spender."""
-    return segments.mission_segments(player_days(Inputs(spark, data_dir).events), TODAY)
+    return segments.mission_segments(player_days(Inputs(spark, data_dir).events), now.date())
 
 
 def resolve_active_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,25 +25,25 @@ def resolve_active_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return tasks.select("event_id", "distinct_id", "load_event_id", "live_ops_id", "segment")
 
 
-def audit_mission_config(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_mission_config(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Whether each player's missions are those of the segment that their spending puts them in."""
-    return _audit(spark, data_dir, "missions")
+    return _audit(spark, data_dir, "missions", now)
 
 
-def audit_race_config(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_race_config(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Whether each player's race target and prizes are those of their listed segment."""
-    return _audit(spark, data_dir, "race")
+    return _audit(spark, data_dir, "race", now)
 
 
-def audit_timed_task_config(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_timed_task_config(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Whether each player's first timed task fits their listed segment and its goal item."""
-    return _audit(spark, data_dir, "timed_tasks")
+    return _audit(spark, data_dir, "timed_tasks", now)
 
 
-def config_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def config_audit_run(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The verdicts of all three features, with totals per live-ops id."""
     inputs, warehouse = trial_run(spark, data_dir)
-    jobs.audit_configuration(inputs, warehouse, TODAY)
+    jobs.audit_configuration(inputs, warehouse, now.date())
     verdicts = warehouse["config_verdicts"].read()
     return verdicts.select(
         "feature",
@@ -54,14 +57,14 @@ def config_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def config_mismatch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def config_mismatch_summary(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The wrong values that players were served, by feature, segment and field, with the expected ones."""
     inputs, warehouse = trial_run(spark, data_dir)
-    jobs.audit_configuration(inputs, warehouse, TODAY)
+    jobs.audit_configuration(inputs, warehouse, now.date())
     return mismatch_summary(warehouse["config_verdicts"].read())
 
 
-def _audit(spark: SparkSession, data_dir: str, feature: str) -> DataFrame:
+def _audit(spark: SparkSession, data_dir: str, feature: str, now: datetime) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    verdicts = jobs.audit_feature(inputs, feature, inputs.events, inputs.user_list(*jobs.EXCLUDED_LISTS), TODAY)
+    verdicts = jobs.audit_feature(inputs, feature, inputs.events, inputs.user_list(*ACTIVITY_EXCLUSIONS), now.date())
     return verdicts.select(*AUDIT_KEY, "verdict", "differences")

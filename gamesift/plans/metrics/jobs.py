@@ -7,13 +7,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamesift.functions.times import days_between, utc
-from gamesift.operators.filters import TEST_COUNTRIES, is_outside, without_users
-from gamesift.operators.frames import union_all
+from gamesift.operators.filters import (
+    ACTIVITY_EXCLUSIONS,
+    REVENUE_EXCLUSIONS,
+    TEST_COUNTRIES,
+    clean_population,
+    is_outside,
+    only_users,
+    without_users,
+)
 from gamesift.operators.metrics import engagement, rollups
-from gamesift.operators.metrics.revenue import cleaning_effect
+from gamesift.operators.metrics.revenue import cleaning_effect, revenue_by_day
 from gamesift.parallel import concurrently
 from gamesift.plans.fraud.jobs import confirm_fraudsters, rebuild_suspects
-from gamesift.plans.lists.jobs import current_list, refresh_temporary_users
+from gamesift.plans.lists.jobs import listed_users, refresh_temporary_users
 from gamesift.plans.steps import Report
 from gamesift.sources.inputs import Inputs
 from gamesift.sources.scratch import materialize
@@ -48,15 +55,30 @@ def build_player_dimension(inputs: Inputs, warehouse: Warehouse) -> Report:
 
 def report_engagement(inputs: Inputs, warehouse: Warehouse, split_by: Sequence[str] = ()) -> Report:
     """Replace `daily_engagement`, optionally split by player attributes, and `power_user_days`."""
-    lists = (current_list(inputs, warehouse, name) for name in ("potential_fraudsters", "temp_users"))
     days = engagement.activity_days(inputs.events.where(is_outside(TEST_COUNTRIES)))
-    days = materialize(without_users(days, union_all(users.select("distinct_id") for users in lists)), "activity")
+    days = materialize(without_users(days, listed_users(inputs, warehouse, ACTIVITY_EXCLUSIONS)), "activity")
     split = days.join(inputs.players.select("distinct_id", *split_by), "distinct_id", "left") if split_by else days
     return warehouse.replace_all(
         daily_engagement=engagement.engagement_by_day(split, split_by), power_user_days=engagement.power_user_days(days)
     )
 
 
+def report_from_rollups(inputs: Inputs, warehouse: Warehouse, first_day: date, last_day: date) -> Report:
+    """Replace `daily_revenue` and `active_user_trends` for a date range without reading the event log.
+
+    They come from the stored `player_daily` and `event_daily_summary`, of which only the days needed are listed.
+    """
+    excluded = listed_users(inputs, warehouse, REVENUE_EXCLUSIONS)
+    clean_players = clean_population(inputs.players, excluded, "first_country")
+    days = warehouse["player_daily"].read_days(days_between(first_day, last_day))
+    with_month_before = days_between(first_day - timedelta(days=engagement.MONTH), last_day)
+    active_days = engagement.session_days(warehouse["event_daily_summary"].read_days(with_month_before))
+    return warehouse.replace_all(
+        daily_revenue=revenue_by_day(only_users(days, clean_players)),
+        active_user_trends=engagement.rolling_actives(active_days, first_day, last_day),
+    )
+
+
 def refresh_nightly(inputs: Inputs, warehouse: Warehouse, run_time: datetime, since: date | None = None) -> Report:
     """Refresh the user lists and the daily rollup, then write to `cleaning_effect` what the lists remove.
 

@@ -1,17 +1,24 @@
 """Rollups, and engagement, retention, revenue and funnel metrics."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamesift.operators import events as log
-from gamesift.operators.filters import STUDIO_COUNTRIES, clean_population, is_outside, only_users
+from gamesift.operators.filters import (
+    ACTIVITY_EXCLUSIONS,
+    REVENUE_EXCLUSIONS,
+    STUDIO_COUNTRIES,
+    clean_population,
+    is_outside,
+    only_users,
+)
 from gamesift.operators.metrics import engagement, funnels, reconciliation, retention, revenue, rollups
 from gamesift.operators.metrics.properties import top_property_values
-from gamesift.plans.ingestion.queries import CALENDAR_RANGE, ad_impressions, collected_events
+from gamesift.plans.ingestion.queries import ad_impressions, calendar_range, collected_events
 from gamesift.plans.metrics import jobs
-from gamesift.plans.snapshot import HISTORY_START, NOW, TODAY, trial_run, with_double_amounts
+from gamesift.plans.snapshot import HISTORY_START, NOW, trial_run, with_double_amounts
 from gamesift.sources import calendar
 from gamesift.sources.inputs import Inputs
 from gamesift.sources.scratch import materialize
@@ -51,10 +58,10 @@ def event_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse["event_daily_summary"].read()
 
 
-def nightly_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def nightly_metrics_refresh(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Each day's users and revenue, split by why today's fresh lists would exclude them."""
     inputs, warehouse = trial_run(spark, data_dir)
-    jobs.refresh_nightly(inputs, warehouse, NOW)
+    jobs.refresh_nightly(inputs, warehouse, now)
     return with_double_amounts(warehouse["cleaning_effect"].read())
 
 
@@ -79,10 +86,10 @@ def power_user_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse["power_user_days"].read()
 
 
-def active_user_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_user_trends(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Daily, weekly and monthly actives, stickiness and week-over-week retention as of every day."""
     active_days = engagement.session_days(Inputs(spark, data_dir).events)
-    return engagement.rolling_actives(active_days, HISTORY_START.date() + timedelta(days=1), TODAY)
+    return engagement.rolling_actives(active_days, HISTORY_START.date() + timedelta(days=1), now.date())
 
 
 def active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,16 +102,16 @@ def session_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.sessions_by_day(Inputs(spark, data_dir).events)
 
 
-def audience_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_distribution(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Players, their activity in the last 30 days and their value, per platform and top country."""
     inputs = Inputs(spark, data_dir)
-    return engagement.audience(inputs.events, inputs.players, TODAY - timedelta(days=30))
+    return engagement.audience(inputs.events, inputs.players, now.date() - timedelta(days=30))
 
 
-def install_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def install_cohort_retention(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Installs, activation and day 1, 7 and 30 retention per install date, for the clean population."""
     inputs = Inputs(spark, data_dir)
-    return retention.install_cohorts(inputs.events, _clean_players(inputs, "potential_fraudsters"), TODAY)
+    return retention.install_cohorts(inputs.events, _clean_players(inputs, ACTIVITY_EXCLUSIONS), now.date())
 
 
 def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +123,7 @@ def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and revenue per active user per day, without fraudsters and test traffic."""
     inputs = Inputs(spark, data_dir)
-    days = only_users(rollups.player_days(inputs.events), _clean_players(inputs, "fraudsters"))
+    days = only_users(rollups.player_days(inputs.events), _clean_players(inputs, REVENUE_EXCLUSIONS))
     return with_double_amounts(revenue.revenue_by_day(days))
 
 
@@ -126,17 +133,17 @@ def revenue_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_double_amounts(revenue.lifetime_revenue_by_cohort(inputs.events, inputs.players))
 
 
-def ad_revenue_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_revenue_breakdown(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The ad network's impressions and revenue per day, and by format and country for the last week."""
     impressions = ad_impressions(Inputs(spark, data_dir))
-    return with_double_amounts(revenue.ad_breakdown(impressions, TODAY - timedelta(days=7)))
+    return with_double_amounts(revenue.ad_breakdown(impressions, now.date() - timedelta(days=7)))
 
 
-def calendar_entry_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_entry_revenue(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The purchases, payers and revenue while each entry of the current calendar was running."""
     inputs = Inputs(spark, data_dir)
     entries = calendar.parse_calendar_records(inputs.workspace("calendar_csv"))
-    current = entries.where(F.col("is_readable") & calendar.touches(*CALENDAR_RANGE))
+    current = entries.where(F.col("is_readable") & calendar.touches(*calendar_range(now.date())))
     dates = materialize(current.select("document_id", "date_start", "date_end"), "calendar")
     earned = revenue.purchases_during(dates, inputs.events)
     return with_double_amounts(earned.select("document_id", "date_start", "last_day", "purchases", "payers", "revenue"))
@@ -155,10 +162,10 @@ def reconcile_ad_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_double_amounts(reconciliation.ads_against_network(inputs.events, ad_impressions(inputs)))
 
 
-def match_errors_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_errors_to_events(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """What each player was doing nearest in time to each error they reported."""
     inputs = Inputs(spark, data_dir)
-    errors = collected_events(inputs).where(F.col("event_name").startswith(log.ERROR_PREFIX))
+    errors = collected_events(inputs, now).where(F.col("event_name").startswith(log.ERROR_PREFIX))
     return reconciliation.errors_with_context(errors, inputs.events)
 
 
@@ -181,7 +188,7 @@ def user_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnels.screen_journeys(Inputs(spark, data_dir).events)
 
 
-def property_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def property_breakdown(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The most frequent screens, signup methods, products and error codes."""
     name = F.col("event_name")
     properties = {
@@ -190,8 +197,8 @@ def property_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
         "sku": name == log.PURCHASE,
         "error_code": name.startswith(log.ERROR_PREFIX),
     }
-    return with_double_amounts(top_property_values(collected_events(Inputs(spark, data_dir)), properties))
+    return with_double_amounts(top_property_values(collected_events(Inputs(spark, data_dir), now), properties))
 
 
-def _clean_players(inputs: Inputs, fraud_list: str) -> DataFrame:
-    return clean_population(inputs.players, inputs.user_list(fraud_list, "temp_users"), "first_country")
+def _clean_players(inputs: Inputs, lists: tuple[str, ...]) -> DataFrame:
+    return clean_population(inputs.players, inputs.user_list(*lists), "first_country")

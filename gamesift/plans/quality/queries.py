@@ -37,38 +37,46 @@ def infer_column_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.inferred_formats(count_values(events, parameters(events)))
 
 
-def learn_validation_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_validation_rules(spark: SparkSession, data_dir: str, *, version: float = TRUSTED_VERSION) -> DataFrame:
     """The rule that the trusted version suggests for each event parameter."""
     inputs, warehouse = trial_run(spark, data_dir)
-    jobs.learn_rules(inputs, warehouse, TRUSTED_VERSION)
+    jobs.learn_rules(inputs, warehouse, version)
     return warehouse["learned_rules"].read()
 
 
-def release_validation_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_validation_run(
+    spark: SparkSession, data_dir: str, *, old_version: float = TRUSTED_VERSION, new_version: float = NEW_VERSION
+) -> DataFrame:
     """How well each event parameter of the new version keeps its explicit or learned rule."""
     inputs, warehouse = trial_run(spark, data_dir)
-    jobs.validate_release(inputs, warehouse, TRUSTED_VERSION, NEW_VERSION)
+    jobs.validate_release(inputs, warehouse, old_version, new_version)
     return warehouse["validation_report"].read()
 
 
-def new_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_value_drift(
+    spark: SparkSession, data_dir: str, *, old_version: float = TRUSTED_VERSION, new_version: float = NEW_VERSION
+) -> DataFrame:
     """The values that only the new version sends, per event parameter."""
     events = _clean_events(spark, data_dir)
     columns = parameters(events, exclude=jobs.TIME_COLUMNS)
-    return drift.unseen_values(compare_values(events, columns, is_version(TRUSTED_VERSION), is_version(NEW_VERSION)))
+    return drift.unseen_values(compare_values(events, columns, is_version(old_version), is_version(new_version)))
 
 
-def column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_changes(
+    spark: SparkSession, data_dir: str, *, old_version: float = TRUSTED_VERSION, new_version: float = NEW_VERSION
+) -> DataFrame:
     """The event parameters that appeared or vanished with the new version."""
-    events, sides = _clean_events(spark, data_dir), (is_version(TRUSTED_VERSION), is_version(NEW_VERSION))
+    events, sides = _clean_events(spark, data_dir), (is_version(old_version), is_version(new_version))
     changed = drift.one_sided_columns(events, parameters(events), *sides)
     return drift.appeared_and_vanished(compare_values(events, changed, *sides))
 
 
-def export_version_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_version_samples(
+    spark: SparkSession, data_dir: str, *, old_version: float = TRUSTED_VERSION, new_version: float = NEW_VERSION
+) -> DataFrame:
     """The events in the exported samples of both versions, with and without all purchases."""
     inputs, warehouse = trial_run(spark, data_dir)
-    jobs.export_samples(inputs, warehouse, (TRUSTED_VERSION, NEW_VERSION), modes=SAMPLE_MODES)
+    jobs.export_samples(inputs, warehouse, (old_version, new_version), modes=SAMPLE_MODES)
     samples = warehouse["version_samples"].read()
     return samples.select("sample_mode", "event_id", "source_version", "sample_type", "mp_event_name")
 

@@ -21,6 +21,7 @@ from gamesift.sources.warehouse import Warehouse
 
 # The length of the vectors that the catalog and the questions come with.
 CATALOG_VECTOR_SIZE = 32
+REPORTED_CHANGES = 100
 COLUMN_METADATA = (*COLUMN_KEY, "index_space", "vector_id", "title", "content", *catalog.SCHEMA_FIELDS)
 
 
@@ -29,17 +30,20 @@ def sync_catalog(
 ) -> Report:
     """Merge the live schema of one table, or of all, into `column_catalog`, keeping hand-written fields.
 
-    `catalog_changes` records what happened to each column. A dry run only counts the changes.
+    `catalog_changes` records what happened to each column. A dry run writes nothing, and reports the first
+    few changes along with the counts.
     """
     stored = _stored_catalog(inputs, warehouse)
     in_scope = F.lit(True) if table is None else F.col("related_table") == table
     live = catalog.current_entries(inputs.catalog("live"))
     changes = catalog.merge_schema(stored.where(in_scope), live.where(in_scope), run_time)
-    if not dry_run:
-        warehouse["catalog_changes"].replace(changes)
-        changes = warehouse["catalog_changes"].read()
-        synced = delete_where(changes, F.col("change") == "removed").drop("change")
-        warehouse["column_catalog"].replace(delete_where(stored, in_scope).unionByName(synced))
+    if dry_run:
+        changed = changes.where(F.col("change") != "unchanged").select("change", *COLUMN_KEY).orderBy(*COLUMN_KEY)
+        return {**tally(changes, "change"), "first_changes": [" ".join(row) for row in changed.take(REPORTED_CHANGES)]}
+    warehouse["catalog_changes"].replace(changes)
+    changes = warehouse["catalog_changes"].read()
+    synced = delete_where(changes, F.col("change") == "removed").drop("change")
+    warehouse["column_catalog"].replace(delete_where(stored, in_scope).unionByName(synced))
     return tally(changes, "change")
 
 

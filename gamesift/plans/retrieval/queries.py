@@ -1,5 +1,7 @@
 """The catalog's changes, the searchable documents, and the matches for analysts' questions."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,19 +15,19 @@ from gamesift.sources.inputs import Inputs
 from gamesift.sources.scratch import materialize
 
 
-def catalog_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_sync(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Every column of the catalog after merging in the live schema, and how it changed."""
     inputs, warehouse = trial_run(spark, data_dir)
-    jobs.sync_catalog(inputs, warehouse, NOW)
+    jobs.sync_catalog(inputs, warehouse, now)
     changes = warehouse["catalog_changes"].read()
     return changes.select(*COLUMN_KEY, "change", *SCHEMA_FIELDS, *CURATED_DEFAULTS, "updated_at")
 
 
-def catalog_vector_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_vector_sync(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """What the schema changes do to each column's vector, and whether it has one before and after."""
     inputs, warehouse = trial_run(spark, data_dir)
     before = jobs.stored_column_vectors(inputs, warehouse)
-    jobs.sync_catalog_vectors(inputs, warehouse, NOW)
+    jobs.sync_catalog_vectors(inputs, warehouse, now)
     columns = warehouse["vector_changes"].read().select(*COLUMN_KEY, "change", "outcome")
     for flag, vectors in {"had_vector": before, "has_vector": warehouse["column_vectors"].read()}.items():
         columns = columns.join(vectors.select(*COLUMN_KEY, F.lit(True).alias(flag)), list(COLUMN_KEY), "left")

@@ -1,4 +1,4 @@
-"""What the ready-made queries have in common. Jobs take their dates as arguments instead."""
+"""What the ready-made queries have in common."""
 
 from datetime import UTC, datetime
 
@@ -9,10 +9,9 @@ from pyspark.sql.types import DecimalType
 from gamesift.sources.inputs import Inputs
 from gamesift.sources.warehouse import Warehouse
 
-# The period that the snapshot of the raw tables covers.
+# When the raw tables begin, and the moment that a query describes unless it is given another `now`.
 HISTORY_START = datetime(2025, 1, 1, tzinfo=UTC)
 NOW = datetime(2026, 1, 20, 12, tzinfo=UTC)
-TODAY = NOW.date()
 
 
 def trial_run(spark: SparkSession, data_dir: str) -> tuple[Inputs, Warehouse]:

@@ -22,6 +22,11 @@ PREFERRED_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # The JVM does not compile larger methods, which the wide event log could otherwise give rise to.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A stream that catches up on a backlog holds more state than the default store can keep on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # Settings that can only be made when a session starts.

@@ -23,15 +23,6 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._root)
 
-    def create_temporary(self, name: str) -> str:
-        """Make a new subfolder that goes away when the application ends, and return its path."""
-        child = self._to_path(self._root, name)
-        if self._fs.exists(child):
-            raise FileExistsError(f"{self.path}/{name}")
-        self._fs.mkdirs(child)
-        self._fs.deleteOnExit(child)
-        return f"{self.path}/{name}"
-
     def names(self) -> list[str]:
         """The sorted names of the entries, without those that Spark treats as hidden."""
         if not self.exists():
@@ -56,3 +47,16 @@ class Folder:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A newly made subfolder that goes away when it is discarded, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+        self.create()
+        self._fs.deleteOnExit(self._root)
+
+    def discard(self) -> None:
+        self._fs.cancelDeleteOnExit(self._root)
+        self._fs.delete(self._root, True)

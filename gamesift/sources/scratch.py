@@ -1,24 +1,25 @@
 """Intermediate results on shared storage, where they outlive the executors that computed them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gamesift.parallel import concurrently
-from gamesift.sources.files import Folder
+from gamesift.sources.files import TemporaryFolder
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
+def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     """A new folder under `spark.checkpoint.dir` that lasts as long as the application."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         shared = tempfile.gettempdir()
-    return Folder(spark, shared).create_temporary(f"gamesift-{label}-{uuid4().hex}")
+    return TemporaryFolder(spark, shared, f"gamesift-{label}")
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -26,10 +27,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     Besides cutting lineage, this tells the planner their true size, so it broadcasts them if they are small.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, label))
 
 
 def materialize_all(**frames: DataFrame) -> list[DataFrame]:
@@ -39,12 +37,22 @@ def materialize_all(**frames: DataFrame) -> list[DataFrame]:
     return list(concurrently(spark, writes).values())
 
 
-def stage(rows: DataFrame, keep: Column, **counted: Column) -> tuple[DataFrame, dict[str, int]]:
-    """`materialize` the rows to keep, and in the same pass count how many of all rows meet each condition.
+@contextmanager
+def stage(rows: DataFrame, keep: Column, **counted: Column) -> Iterator[tuple[DataFrame, dict[str, int]]]:
+    """Materialize the rows to keep for the length of a block, counting how many of all rows meet each condition.
 
     Counts that are observed before a shuffle instead are lost if the optimizer drops an empty branch, and
     inflated if a stage is run again.
     """
-    counts = Observation()
+    counts, folder = Observation(), scratch_folder(rows.sparkSession, "staged")
     observed = rows.observe(counts, *(F.count_if(condition).alias(name) for name, condition in counted.items()))
-    return materialize(observed.where(keep), "staged"), counts.get
+    try:
+        yield _written(observed.where(keep), folder), counts.get
+    finally:
+        folder.discard()
+
+
+def _written(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    path = f"{folder.path}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

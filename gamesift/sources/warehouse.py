@@ -31,7 +31,7 @@ class Warehouse:
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the shared scratch folder, for running a job without keeping its tables."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        return cls(spark, scratch_folder(spark, "warehouse").path)
 
     def __getitem__(self, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}", DAY_COLUMNS.get(name))

@@ -31,9 +31,8 @@ def load_batch(
     """
     is_valid, fetched = F.col("is_valid"), F.col("inserted_at")
     is_on_time = F.col("event_timestamp").between(fetched - interval(max_delay), fetched)
-    staged, skipped = stage(
-        parse_event_lines(lines), is_valid & is_on_time, invalid_lines=~is_valid, late_lines=is_valid & ~is_on_time
-    )
-    append_unseen(table, staged, watched, lookup_days)
+    counted = {"invalid_lines": ~is_valid, "late_lines": is_valid & ~is_on_time}
+    with stage(parse_event_lines(lines), is_valid & is_on_time, **counted) as (staged, skipped):
+        append_unseen(table, staged, watched, lookup_days)
     entry = (batch_id, skipped["invalid_lines"], skipped["late_lines"])
     log.append_new(literal_frame(table.spark, [entry], LOG_SCHEMA), ["batch_id"])

@@ -6,11 +6,13 @@ import pytest
 from gamesift import cli
 from gamesift.operators.filters import Selection
 from gamesift.streaming.runner import Pace
-from tests.builders import at
+from tests.builders import at, values
 
 
 def arguments(command: str, *options: str) -> dict:
-    return cli.job_arguments(cli.build_parser().parse_args([command, "--data", "in", "--warehouse", "out", *options]))
+    return cli.keyword_arguments(
+        cli.build_parser().parse_args([command, "--data", "in", "--warehouse", "out", *options])
+    )
 
 
 def test_options_become_typed_job_arguments():
@@ -33,7 +35,7 @@ def test_only_the_run_time_may_be_left_to_the_clock():
 
 def test_a_job_prints_its_report(spark, odd_dir, tmp_path, capsys):
     assert cli.main(["sync_catalog", "--data", odd_dir, "--warehouse", str(tmp_path), "--dry-run"]) == 0
-    assert set(json.loads(capsys.readouterr().out)) == {"added", "removed", "unchanged", "updated"}
+    assert set(json.loads(capsys.readouterr().out)) == {"added", "removed", "unchanged", "updated", "first_changes"}
 
 
 def test_failed_steps_are_printed_and_set_the_exit_code(spark, tmp_path, capsys):
@@ -41,6 +43,7 @@ def test_failed_steps_are_printed_and_set_the_exit_code(spark, tmp_path, capsys)
     assert "PATH_NOT_FOUND" in json.loads(capsys.readouterr().out)["rebuild_suspects"]["error"]
 
 
-def test_a_query_is_exported(spark, odd_dir, tmp_path):
-    assert cli.main(["query", "session_metrics", "--data", odd_dir, "--output", str(tmp_path / "out")]) == 0
-    assert "avg_session_minutes" in spark.read.parquet(str(tmp_path / "out")).columns
+def test_a_query_is_exported_as_of_the_given_time(spark, odd_dir, tmp_path):
+    output = str(tmp_path / "out")
+    assert cli.main(["query", "active_user_trends", "--data", odd_dir, "--now", "2025-01-04", "--output", output]) == 0
+    assert [day.day for day in values(spark.read.parquet(output), "as_of")] == [2, 3, 4]

@@ -43,6 +43,19 @@ def test_daily_refreshes_add_up_to_a_full_build(make_inputs, warehouse):
     assert tuples(refreshed, "event_count", "sessions") == [(2, 2), (2, 2)]
 
 
+def test_reports_from_the_stored_rollups_need_no_event_log(make_inputs, warehouse):
+    events = [
+        event("early", "session_start", at("2026-01-01")),
+        *(purchase(user, at("2026-01-31")) for user in ("early", "flagged")),
+    ]
+    people = {"players": [player("early"), player("flagged")], "user_lists": [listed("fraudsters", "flagged")]}
+    for build in (jobs.build_player_daily, jobs.refresh_event_summary):
+        build(make_inputs(game_events=events), warehouse)
+    jobs.report_from_rollups(make_inputs(**people), warehouse, date(2026, 1, 31), date(2026, 2, 1))
+    assert tuples(warehouse["daily_revenue"].read(), "dau", "arpdau") == [(1, 5)]
+    assert [mau for _, mau in tuples(warehouse["active_user_trends"].read(), "as_of", "mau")] == [1, 0]
+
+
 def test_the_nightly_metric_waits_for_fresh_lists(make_inputs, warehouse, stop_writing):
     events = [purchase(user, at("2026-01-19")) for user in ("honest", "flagged", "stranger")]
     lists = [listed("fraudsters", "flagged", manual_flag=1)]

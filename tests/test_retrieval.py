@@ -169,7 +169,8 @@ def catalog_inputs(make_inputs):
 
 def test_a_catalog_sync_can_be_tried_stopped_limited_and_repeated(catalog_inputs, warehouse, stop_writing):
     changes = {"added": 1, "removed": 1, "unchanged": 1, "updated": 2}
-    assert jobs.sync_catalog(catalog_inputs, warehouse, RUN_TIME, "t", dry_run=True) == changes
+    listing = {"first_changes": ["updated t bare", "removed t dropped", "added t new", "updated t retyped"]}
+    assert jobs.sync_catalog(catalog_inputs, warehouse, RUN_TIME, "t", dry_run=True) == changes | listing
     assert not warehouse["catalog_changes"].exists()
     with stop_writing("column_catalog"):
         jobs.sync_catalog(catalog_inputs, warehouse, RUN_TIME)

@@ -82,9 +82,10 @@ def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path, monkeypat
     assert all(str(tmp_path) in file for file in materialize(spark.range(3), "numbers").inputFiles())
 
 
-def test_staging_counts_rows_even_if_none_is_kept(spark):
-    kept, counts = stage(spark.range(10), F.col("id") < 0, odd=F.col("id") % 2 == 1)
-    assert (kept.count(), counts) == (0, {"odd": 5})
+def test_staging_counts_rows_even_if_none_is_kept_and_leaves_no_files(spark):
+    with stage(spark.range(10), F.col("id") < 0, odd=F.col("id") % 2 == 1) as (kept, counts):
+        assert (kept.count(), counts) == (0, {"odd": 5})
+    assert not any(Path(file.removeprefix("file://")).exists() for file in kept.inputFiles())
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
