@@ -42,7 +42,7 @@ def tier_counts(events: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def judge_tiers(counts: DataFrame, history: DataFrame | None = None) -> DataFrame:
+def tier_outcomes(counts: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """The history rows for those `tier_counts` that `history` lacks, each 'below', 'capped' or 'sent'.
 
     An hourly rule's tier is capped once it has been sent `cap` times that day, earlier runs included.
@@ -70,7 +70,7 @@ def judge_tiers(counts: DataFrame, history: DataFrame | None = None) -> DataFram
     )
 
 
-def judge_query(rule: QueryRule) -> DataFrame:
+def query_outcomes(rule: QueryRule) -> DataFrame:
     """One row per tier of the rule, from a single aggregate over its query's result.
 
     Queries like `SELECT count(*) ...` return a row even when nothing is wrong. So no tier fires if the first

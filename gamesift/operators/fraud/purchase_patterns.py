@@ -44,11 +44,12 @@ def rapid_purchases(events: DataFrame, policy: FraudPolicy = DEFAULT_POLICY) ->
     gap = floor_div(F.col("next.time_ms") - F.col("time_ms"), 1000)
     is_rapid = gap.between(*policy.rapid_purchase_seconds)
     pairs = filter_by_neighbors(times, ["distinct_id"], [], ["time_ms"], {"next": 1}, is_rapid)
-    return pairs.groupBy("distinct_id").agg(
-        F.count("*").alias("rapid_pairs"),
-        F.min(gap).alias("min_gap_seconds"),
-        F.max(gap).alias("max_gap_seconds"),
-        _listed_times().alias("purchase_times"),
+    days = _with_times_per_day(pairs, F.min(gap).alias("min_gap"), F.max(gap).alias("max_gap"))
+    return days.groupBy("distinct_id").agg(
+        F.sum("cases").alias("rapid_pairs"),
+        F.min("min_gap").alias("min_gap_seconds"),
+        F.max("max_gap").alias("max_gap_seconds"),
+        _joined(F.col("times")).alias("purchase_times"),
     )
 
 
@@ -68,8 +69,10 @@ def purchase_flow_anomalies(events: DataFrame, policy: FraudPolicy = DEFAULT_POL
     anomalies = filter_by_neighbors(
         steps, ["distinct_id"], log.TIE_BREAKERS, ["time_ms", "is_purchase"], {"next": 1}, skips_click
     )
-    return anomalies.groupBy("distinct_id").agg(
-        F.count("*").alias("anomalies"), _listed_times().alias("anomaly_times")
+    return (
+        _with_times_per_day(anomalies)
+        .groupBy("distinct_id")
+        .agg(F.sum("cases").alias("anomalies"), _joined(F.col("times")).alias("anomaly_times"))
     )
 
 
@@ -144,8 +147,14 @@ def _in_period(policy: FraudPolicy) -> Column:
     return F.col("event_date") >= policy.period_start
 
 
-def _listed_times() -> Column:
-    """Aggregate: the distinct seconds of `time_ms` as one ascending, comma-separated text."""
-    seconds = F.sort_array(F.collect_set(floor_div(F.col("time_ms"), 1000)))
-    texts = F.transform(seconds, lambda second: F.date_format(F.timestamp_seconds(second), SECOND_FORMAT))
-    return F.array_join(texts, ", ")
+def _with_times_per_day(cases: DataFrame, *aggregates: Column) -> DataFrame:
+    """The `cases` and their `times` as text per user and day, so that a user's one task only joins days."""
+    time = F.timestamp_millis("time_ms")
+    return cases.groupBy("distinct_id", F.to_date(time).alias("day")).agg(
+        F.count("*").alias("cases"), _joined(F.date_format(time, SECOND_FORMAT)).alias("times"), *aggregates
+    )
+
+
+def _joined(texts: Column) -> Column:
+    """Aggregate: the distinct texts in ascending order, separated by commas."""
+    return F.array_join(F.sort_array(F.collect_set(texts)), ", ")

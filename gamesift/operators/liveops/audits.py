@@ -17,7 +17,7 @@ from gamesift.functions.text import non_empty, trimmed
 from gamesift.operators.events import EVENT_ORDER, TIE_BREAKERS, is_event
 from gamesift.operators.frames import with_computed
 from gamesift.operators.liveops.segments import timed_tasks, with_served_segment
-from gamesift.operators.liveops.verdicts import AUDIT_KEY, judge
+from gamesift.operators.liveops.verdicts import AUDIT_KEY, give_verdicts
 from gamesift.operators.ranking import latest_per_key
 from gamesift.sources.sheets import cell, current_rows
 
@@ -57,7 +57,7 @@ def audit_missions(events: DataFrame, segments: DataFrame, sheets: DataFrame) ->
 
     actual = _by_slot(member(F.col("snapshot"), "mission_tasks"), "position", MISSION_POSITIONS, values_of)
     joined = _with_expectations(shown, segments, current_rows(sheets, "missions"), headers)
-    return judge(joined, F.isnotnull("expected"), _compare(actual, agrees))
+    return give_verdicts(joined, F.isnotnull("expected"), _compare(actual, agrees))
 
 
 def audit_races(events: DataFrame, segments: DataFrame, sheets: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def audit_races(events: DataFrame, segments: DataFrame, sheets: DataFrame) -> Da
     actual = F.array_prepend(prizes, _from_json(member(snapshot, "target_points")))
     headers = ["SubConfig1TargetPoints", *prize_headers]
     joined = _with_expectations(shown, segments, current_rows(sheets, "race"), headers)
-    return judge(joined, F.isnotnull("expected"), _compare(actual, agrees))
+    return give_verdicts(joined, F.isnotnull("expected"), _compare(actual, agrees))
 
 
 def audit_timed_tasks(events: DataFrame, loads: DataFrame, segments: DataFrame, sheets: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def audit_timed_tasks(events: DataFrame, loads: DataFrame, segments: DataFrame,
         return record(field=check["field"], expected=expected, actual=number_text(check["actual"]))
 
     joined = _with_expectations(shown, segments, current_rows(sheets, "timed_tasks"), headers, "row_key")
-    return judge(joined, F.isnotnull("expected"), F.transform(F.filter(F.array(*checks), fails), described))
+    return give_verdicts(joined, F.isnotnull("expected"), F.transform(F.filter(F.array(*checks), fails), described))
 
 
 def _last_snapshots(popups: DataFrame, id_column: str, snapshot_column: str) -> DataFrame:

@@ -12,7 +12,7 @@ from gamesift.operators.frames import union_all, with_computed
 AUDIT_KEY = ("distinct_id", "live_ops_id")
 
 
-def judge(served: DataFrame, has_config: Column, mismatches: Column) -> DataFrame:
+def give_verdicts(served: DataFrame, has_config: Column, mismatches: Column) -> DataFrame:
     """The `verdict` on each row with an `expected_segment` and an `actual_segment`.
 
     `mismatches` is an array of field, expected and actual value. It is only looked at, and counted as

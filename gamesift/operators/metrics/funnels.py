@@ -11,8 +11,8 @@ from gamesift.functions.numbers import ratio
 from gamesift.functions.times import millis
 from gamesift.operators import events as log
 from gamesift.operators.events import event_millis, has_user, is_event
-from gamesift.operators.sequences import SLICE, in_slices, number_in_sequence
-from gamesift.operators.temporal import slices_around
+from gamesift.operators.sequences import in_slices, number_in_sequence
+from gamesift.operators.temporal import overlap_width, slices_around
 
 PURCHASE_STEPS = (log.STORE_SHOWN, log.PURCHASE_CLICK, log.PURCHASE)
 
@@ -41,7 +41,7 @@ def monthly_funnel(
         )
         .distinct()
     )
-    overlapping = slices_around(timedelta(0), longest_chain, max(SLICE, 6 * longest_chain))
+    overlapping = slices_around(timedelta(0), longest_chain, overlap_width(longest_chain))
     rows = in_slices(rows, ["funnel_month", "distinct_id"], overlapping).withColumn("ends_chain", step == 1)
     so_far = (
         Window.partitionBy("funnel_month", "distinct_id", "_slice")

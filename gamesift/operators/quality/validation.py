@@ -79,8 +79,8 @@ def validate(
     """Per column of the candidate: how many rows keep its rule, and the smallest values that break it."""
     rules = prefer_explicit(rules, explicit).drop("distinct_count")
     allowed = value_sets.withColumn("is_in_set", F.lit(True))
-    judged = join_null_safe(candidate.join_columns(rules), allowed, VALUE_KEY, "left")
-    broken = judged.where(~is_true(_keeps_rule(candidate, explicit))).select(*VALUE_KEY, "occurrences")
+    checked = join_null_safe(candidate.join_columns(rules), allowed, VALUE_KEY, "left")
+    broken = checked.where(~is_true(_keeps_rule(candidate, explicit))).select(*VALUE_KEY, "occurrences")
     broken = materialize(broken, "invalid-values")
 
     invalid, tested = or_zero("invalid"), F.col("row_count")

@@ -120,7 +120,7 @@ def _short_list(
     if metric == "cosine":
         asked, stored = unit_rows(asked), unit_rows(stored)
     squared_lengths = (stored**2).sum(axis=1)
-    slack = 1e-9 * max(squared_lengths.max(), (asked**2).sum(axis=1).max())
+    leeway = 1e-9 * max(squared_lengths.max(), (asked**2).sum(axis=1).max())
     # Each of k disjoint runs of entries has a best score, so the k-th best is at least the lowest of those.
     runs = np.linspace(0, len(stored), min(k, len(stored)), endpoint=False).astype(int)
     pairs = []
@@ -131,7 +131,7 @@ def _short_list(
         floor = np.maximum.reduceat(closeness, runs, axis=1).min(axis=1, keepdims=True)
         if metric != "euclidean":
             floor = np.maximum(floor, min_score)
-        pairs.append(np.flatnonzero(closeness >= floor - slack) + start * len(stored))
+        pairs.append(np.flatnonzero(closeness >= floor - leeway) + start * len(stored))
     return np.divmod(np.concatenate(pairs), len(stored))
 
 

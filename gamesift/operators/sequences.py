@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gamesift.functions.numbers import floor_div, or_zero
 from gamesift.functions.times import millis
 
-SLICE = timedelta(hours=1)
+SLICE = timedelta(minutes=10)
 
 
 def time_slice(width: timedelta) -> Column:

@@ -27,6 +27,11 @@ def slices_around(before: timedelta, after: timedelta, width: timedelta) -> Colu
     return F.explode(F.sequence(first, last))
 
 
+def overlap_width(overlap: timedelta) -> timedelta:
+    """A slice width at which `slices_around` copies no more than a quarter of the rows."""
+    return max(SLICE, 4 * overlap)
+
+
 def followed_within(left: DataFrame, right: DataFrame, keys: Sequence[str], limit: timedelta) -> DataFrame:
     """The left rows that a right row follows after 0 to `limit`, inclusive.
 
@@ -102,7 +107,7 @@ def nearest_join(
     tie_breakers: Sequence[str],
     name: str,
     tolerance: timedelta,
-    width: timedelta = SLICE,
+    width: timedelta | None = None,
 ) -> DataFrame:
     """Add to each left row, as the struct `name`, the right row nearest in time; null if none is close.
 
@@ -110,7 +115,7 @@ def nearest_join(
     are copied across it, so each left row finds both of its neighbors in its own slice. Slices without a left
     row are dropped before anything is sorted, for which `left` is read twice.
     """
-    width = max(width, tolerance)
+    width = width or overlap_width(2 * tolerance)
     order = ["time_ms", *tie_breakers]
     payload = [column for column in right.columns if column not in (*keys, *order)]
     lefts = left.withColumns({"_slice": time_slice(width), "_is_left": F.lit(True)})

@@ -74,8 +74,8 @@ def poll_user_counts(
     earlier_sends = None
     if history.exists():
         earlier_sends = history.read().where(F.col("sent") & (F.col("poll_time") < instant(first_poll)))
-    judged = apply_cooldown(breaches, "poll_time", timedelta(seconds=cooldown_seconds), earlier_sends)
-    recorded = history.append_new(judged, key)
+    outcomes = apply_cooldown(breaches, "poll_time", timedelta(seconds=cooldown_seconds), earlier_sends)
+    recorded = history.append_new(outcomes, key)
     sent = warehouse["user_alert_outbox"].append_new(history.read().where("sent").drop("sent"), key)
     return {"breaches": recorded, "sent": sent}
 
@@ -87,7 +87,7 @@ def run_tiered_alerts(
     resolutions: Sequence[str] = RESOLUTIONS,
     replay: bool = False,
 ) -> Report:
-    """Judge the last full hour ('H') or day ('D') of the tiered rules, or with `replay` every period of the log.
+    """Evaluate the last full hour ('H') or day ('D') of the tiered rules, or with `replay` every period of the log.
 
     Every evaluated tier is added to `tier_history`, and the sent ones to `tier_alert_outbox`. All rules share
     one scan. Should that fail, each rule is tried on its own, so that a broken one cannot silence the others.
@@ -96,26 +96,26 @@ def run_tiered_alerts(
         raise ValueError(f"unknown resolutions {sorted(unknown)}; choose from {RESOLUTIONS}")
     resolution = F.when(F.col("resolution") == "H", "H").otherwise("D")
     rules = _rules(inputs, "tiered").where(resolution.isin(list(resolutions)))
-    judge = partial(_judge_tiers, inputs, warehouse, run_time, replay)
+    evaluate = partial(_evaluate_tiers, inputs, warehouse, run_time, replay)
     try:
-        return judge(rules)
+        return evaluate(rules)
     except Exception:
         logger.exception("the tiered rules failed together; trying them one by one")
     ids = sorted(row.rule_id for row in rules.select("rule_id").collect())
-    return run_steps({f"rule {id_}": partial(judge, rules.where(F.col("rule_id") == id_)) for id_ in ids})
+    return run_steps({f"rule {id_}": partial(evaluate, rules.where(F.col("rule_id") == id_)) for id_ in ids})
 
 
 def run_query_rules(warehouse: Warehouse, rules: Sequence[QueryRule], run_time: datetime) -> Report:
     """Add one row per tier of each rule to `query_rule_history`. A failing rule gets its error recorded instead."""
 
-    def judge(rule: QueryRule) -> list[tuple]:
+    def evaluate(rule: QueryRule) -> list[tuple]:
         try:
-            return [(*tier, None) for tier in tiers.judge_query(rule).collect()]
+            return [(*tier, None) for tier in tiers.query_outcomes(rule).collect()]
         except Exception as error:
             logger.exception("rule %s failed", rule.name)
             return [(rule.name, *tier, None, None, False, None, describe(error)) for tier in rule.thresholds.items()]
 
-    verdicts = concurrently(warehouse.spark, {rule.name: partial(judge, rule) for rule in rules})
+    verdicts = concurrently(warehouse.spark, {rule.name: partial(evaluate, rule) for rule in rules})
     history = [tier for rule_tiers in verdicts.values() for tier in rule_tiers]
     rows = literal_frame(warehouse.spark, history, QUERY_HISTORY_SCHEMA).withColumn("run_time", instant(run_time))
     recorded = warehouse["query_rule_history"].append_new(rows.coalesce(1), ["rule_name", "tier", "run_time"])
@@ -144,7 +144,7 @@ def _stored_events(warehouse: Warehouse, start: datetime, end: datetime) -> Data
     return warehouse["collected_events"].read().where(on_days & within(F.col("event_timestamp"), start, end))
 
 
-def _judge_tiers(inputs: Inputs, warehouse: Warehouse, run_time: datetime, replay: bool, rules: DataFrame) -> Report:
+def _evaluate_tiers(inputs: Inputs, warehouse: Warehouse, run_time: datetime, replay: bool, rules: DataFrame) -> Report:
     if replay:
         counts = tiers.tier_counts(inputs.events, rules)
     else:
@@ -154,7 +154,7 @@ def _judge_tiers(inputs: Inputs, warehouse: Warehouse, run_time: datetime, repla
         recent = inputs.events.where(F.col("event_date").between(yesterday.date(), this_hour.date()))
         counts = tiers.tier_counts(recent, rules).where(F.col("period_start") == due_period)
     history = warehouse["tier_history"]
-    judged = tiers.judge_tiers(counts, history.read() if history.exists() else None)
-    recorded = history.append(judged.withColumn("run_time", instant(run_time)))
+    outcomes = tiers.tier_outcomes(counts, history.read() if history.exists() else None)
+    recorded = history.append(outcomes.withColumn("run_time", instant(run_time)))
     sent = warehouse["tier_alert_outbox"].append_new(history.read().where(F.col("outcome") == "sent"), HISTORY_KEY)
     return {"tiers": recorded, "sent": sent}

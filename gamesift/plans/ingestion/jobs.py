@@ -21,14 +21,20 @@ CALENDAR_PARSERS = {"calendar_csv": calendar.parse_calendar_records, "calendar_p
 
 
 def collect_events(
-    inputs: Inputs, warehouse: Warehouse, start: datetime, end: datetime, lookup_days: int | None = None
+    inputs: Inputs,
+    warehouse: Warehouse,
+    start: datetime,
+    end: datetime,
+    fetched_since: datetime | None = None,
+    lookup_days: int | None = None,
 ) -> Report:
     """Add the exported events of a time range that alert rules watch to `collected_events`, each only once.
 
-    Frequent runs can set `lookup_days`, so that only that many days around the range are searched for repeats.
+    Frequent runs can skip the lines before `fetched_since`, and look for repeats only `lookup_days` around the range.
     """
     is_valid, in_range = F.col("is_valid"), within(F.col("event_timestamp"), start, end)
-    parsed, table = parse_event_lines(inputs.feed("events")), warehouse["collected_events"]
+    lines = inputs.feed("events").where(within(F.col("fetched_at"), fetched_since, None))
+    parsed, table = parse_event_lines(lines), warehouse["collected_events"]
     with stage(parsed, is_valid & in_range, invalid_lines=~is_valid) as (staged, skipped):
         append_unseen(table, staged, active_rules(inputs.read("alert_rules"), "count"), lookup_days)
     return {**skipped, "loaded": with_total(tally(table.read_last_load(), "event_name"))}

@@ -11,7 +11,7 @@ WITH cells AS (
                 THEN TRY_CAST(text AS DECIMAL(28, 12)) END AS number,
            coalesce(epoch_us(iso), number * if(number > 1000000000000, 1000, 1000000)) AS micros
     FROM cells
-), judged AS (
+), checked AS (
     SELECT column_name, text, unnest(['iso', 'epoch_seconds', 'epoch_millis', 'fresh']) AS rule_name,
            unnest([iso <= latest,
                    number BETWEEN 1577836800 AND epoch(latest)::BIGINT,
@@ -21,6 +21,6 @@ WITH cells AS (
 )
 SELECT column_name, rule_name, count(*) AS tested, count(*) - count(text) AS null_count,
        count(*) FILTER (text IS NULL OR passes) AS valid_count, tested - valid_count AS invalid_count
-FROM judged
+FROM checked
 WHERE column_name = 'timestamp_client' OR rule_name = 'fresh'
 GROUP BY column_name, rule_name

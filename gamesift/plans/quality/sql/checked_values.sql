@@ -4,7 +4,7 @@ WITH prepared AS (
            CASE WHEN NOT json_valid(text) THEN NULL
                 WHEN json_type(text) = 'ARRAY' THEN json_extract(text, '$[*]') END AS items
     FROM {{counted_values}}
-), judged AS (
+), checked AS (
     SELECT *, CASE
         WHEN column_name = 'chapter' THEN ('ranges', number BETWEEN 1 AND 118)
         WHEN column_name = 'counter_per_session_game_side' THEN ('ranges', number BETWEEN 1 AND 100000)
@@ -77,4 +77,4 @@ WITH prepared AS (
 )
 SELECT * EXCLUDE (bare, items, verdict), verdict.audit AS audit,
        value IS NULL OR coalesce(verdict.passes, false) AS is_valid
-FROM judged
+FROM checked

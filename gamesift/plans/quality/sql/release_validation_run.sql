@@ -1,4 +1,4 @@
-WITH clean AS MATERIALIZED (SELECT * FROM {{checked_values}} WHERE is_clean), judged AS (
+WITH clean AS MATERIALIZED (SELECT * FROM {{checked_values}} WHERE is_clean), checked AS (
     SELECT column_name, value, occurrences, if(audit IS NULL, rules.rule_kind, 'explicit') AS kind,
            value IS NULL OR CASE kind
                WHEN 'explicit' THEN is_valid
@@ -19,5 +19,5 @@ SELECT column_name, kind AS rule_kind, sum(occurrences)::BIGINT AS tested,
        valid_count / tested AS valid_ratio,
        coalesce((list(value ORDER BY value) FILTER (NOT passes))[1:5], []) AS invalid_examples,
        CASE column_name WHEN 'mp_os' THEN 'QA-101' WHEN 'chapter' THEN 'QA-102' END AS known_ticket
-FROM judged
+FROM checked
 GROUP BY column_name, kind

@@ -153,5 +153,5 @@ def test_the_estimated_profile_is_close_to_the_exact_one(request, spark, data):
         assert (median in numbers) if numbers else (median is None)
         if numbers:
             first, last = bisect.bisect_left(numbers, median) + 1, bisect.bisect_right(numbers, median)
-            slack = 0.01 * len(numbers) + 1
-            assert first - slack <= len(numbers) / 2 <= last + slack
+            leeway = 0.01 * len(numbers) + 1
+            assert first - leeway <= len(numbers) / 2 <= last + leeway
