@@ -44,9 +44,11 @@ def main(argv: Sequence[str] | None = None) -> int:
             rows.show()
         return 0
 
-    inputs, warehouse = Inputs(spark, options.data), Warehouse(spark, options.warehouse)
+    inputs = Inputs(spark, options.data)
+    warehouse = Warehouse(spark, options.warehouse)
     try:
-        report, exit_code = options.function(inputs, warehouse, **keyword_arguments(options)), 0
+        report = options.function(inputs, warehouse, **keyword_arguments(options))
+        exit_code = 0
     except StepsFailed as failure:
         report, exit_code = failure.report, 1
     print(json.dumps(report, indent=2))

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamesift.functions.logic import any_of
+from gamesift.operators.frames import broadcast_if_small
 
 DEFAULT_THRESHOLDS = {"count": 5.0, "users": 10.0}
 DEFAULT_WINDOW_MINUTES = 1
-# With up to this many distinct name patterns, they are also pushed into the scan as a filter.
+# With up to this many rules, they are broadcast and their names are pushed into the scan as a filter.
 PUSHDOWN_PATTERNS = 100
 
 
@@ -22,6 +23,11 @@ def active_rules(rules: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def count_rules(rules: DataFrame) -> DataFrame:
+    """The active rules on event counts, ready to be joined by `event_name`. Only their events are collected."""
+    return broadcast_if_small(active_rules(rules, "count"))
+
+
 def match_rules(events: DataFrame, rules: DataFrame, name_column: str = "mp_event_name") -> DataFrame:
     """Pair each event, of a table or a stream, with every rule that names it exactly or by a prefix.
 
@@ -33,6 +39,7 @@ def match_rules(events: DataFrame, rules: DataFrame, name_column: str = "mp_even
     if len(patterns) <= PUSHDOWN_PATTERNS:
         events = events.where(any_of(name.startswith(text) if cut else name == text for text, cut in patterns))
         lengths = F.lit(sorted({len(text) for text, _ in patterns})).cast("array<int>")
+        rules = F.broadcast(rules)
     else:
         lengths = F.sequence(F.lit(0), F.length(name))
     return (

@@ -31,9 +31,7 @@ def tier_counts(events: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per rule, tier with a threshold, and hour or day in which the rule has matching events."""
     is_hourly = F.col("resolution").eqNullSafe("H")
     tiers = [record(tier=tier, threshold=F.col(f"threshold_{tier}"), cap=F.col(f"cap_{tier}")) for tier in TIERS]
-    period = F.when(F.col("is_hourly"), F.date_trunc("hour", event_time())).otherwise(
-        F.date_trunc("day", event_time())
-    )
+    period = F.when(F.col("is_hourly"), F.date_trunc("hour", event_time())).otherwise(F.date_trunc("day", event_time()))
     return (
         match_rules(events, rules.select("rule_id", "event_name", "is_prefix", is_hourly.alias("is_hourly")))
         .groupBy("rule_id", "is_hourly", period.alias("period_start"))

@@ -66,15 +66,11 @@ def horizon_sums(
     and `is_mature` tells whether that has reached the horizon. With `fixed_net_share`, cells on a 'fixed_15'
     share count their revenue at that fee, except for lifetime revenue.
     """
-    rows = [", ".join([str(day), *(f"d{day}_{measure}" for measure in MEASURES)]) for day in horizons]
-    rows.append("NULL, ltv_total_net_revenue, ltv_total_net_revenue, ltv_ftds, NULL, NULL")
-    per_horizon = f"stack({len(rows)}, {', '.join(rows)}) AS (day, {', '.join(MEASURES)})"
     is_fixed = (F.col("net_share") == "fixed_15") & fixed_net_share
     net_revenue = F.when(is_fixed, F.col("total_net_revenue_15_pct")).otherwise(F.col("total_net_revenue"))
     youngest = F.datediff(F.lit(today), F.max("install_date"))
     return (
-        cube.where(F.col("install_date") < today)
-        .selectExpr("*", per_horizon)
+        _stack_horizons(cube.where(F.col("install_date") < today), horizons)
         .groupBy(*dimensions, "day")
         .agg(
             F.coalesce(F.concat(F.lit("d"), "day"), F.lit(LIFETIME)).alias("horizon"),
@@ -177,6 +173,13 @@ def monthly_spend(cells: DataFrame, today: date) -> DataFrame:
     )
 
 
+def _stack_horizons(cube: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    """Repeat each cell with the `MEASURES` of every horizon `day`, and of the lifetime, whose `day` is null."""
+    rows = [", ".join([str(day), *(f"d{day}_{measure}" for measure in MEASURES)]) for day in horizons]
+    rows.append("NULL, ltv_total_net_revenue, ltv_total_net_revenue, ltv_ftds, NULL, NULL")
+    return cube.selectExpr("*", f"stack({len(rows)}, {', '.join(rows)}) AS (day, {', '.join(MEASURES)})")
+
+
 def _rate(name: str) -> Column:
     numerator, denominator, divide = RATES[name]
     return divide(F.col(numerator), F.col(denominator))

@@ -56,7 +56,12 @@ def admit_requests(
         .join(_known_to_ad_network(players), "distinct_id", "left")
         .join(earlier, "ticket_id", "left")
         .select(
-            *("message_ts", "distinct_id", "ticket_id", "request_date", "install_date", "last_activity_date"),
+            "message_ts",
+            "distinct_id",
+            "ticket_id",
+            "request_date",
+            "install_date",
+            "last_activity_date",
             is_idle.alias("eligible"),
             *(
                 F.when(is_idle, status).otherwise(NOT_STARTED).alias(f"{system}_status")
@@ -79,7 +84,8 @@ def check_tickets(ledger: DataFrame, picked_up: DataFrame, players: DataFrame) -
     statuses = {f"{vendor}_status": after_reply(vendor) for vendor in FINISHED_REPLIES}
     statuses["ad_network_status"] = F.coalesce("ad_network_status", F.when(checked, _initial_ad_network_status()))
     unfinished = (F.when(~_is_completed(system), system) for system in (*AUTOMATIC_SYSTEMS, *MANUAL_SYSTEMS))
-    pending, was_closed = F.concat_ws(",", *unfinished), is_true("is_request_completed")
+    pending = F.concat_ws(",", *unfinished)
+    was_closed = is_true("is_request_completed")
     return (
         latest_tickets(ledger)
         .join(picked_up.select("ticket_id", F.lit(True).alias("is_named")).distinct(), "ticket_id", "left")
@@ -87,7 +93,11 @@ def check_tickets(ledger: DataFrame, picked_up: DataFrame, players: DataFrame) -
         .withColumn("checked", is_true("is_named") & ~was_closed)
         .withColumns(statuses)
         .select(
-            *("ticket_id", "ledger_id", "distinct_id", "checked", *statuses),
+            "ticket_id",
+            "ledger_id",
+            "distinct_id",
+            "checked",
+            *statuses,
             all_of(map(_is_completed, AUTOMATIC_SYSTEMS)).alias("automatic_done"),
             (was_closed | (checked & (pending == ""))).alias("is_request_completed"),
             pending.alias("pending_systems"),

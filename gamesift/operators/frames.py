@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from gamesift.functions.logic import all_of
 
+MAX_BROADCAST_ROWS = 50_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -26,6 +28,14 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a lookup table's rows now, and mark it for broadcast if they are few.
+
+    This is for joins on keys like event names, which are so skewed that a shuffle should be the last resort.
+    """
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti equi-join in which null is a key value like any other."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -57,7 +57,8 @@ def balance_jumps(events: DataFrame, policy: FraudPolicy = DEFAULT_POLICY) -> Da
 def high_tutorial_balance(events: DataFrame, policy: FraudPolicy = DEFAULT_POLICY) -> DataFrame:
     """Players who open or close a day's tutorial chapter rich in credits, and paid in none of those."""
     tutorial = events.where((F.col("event_date") >= policy.period_start) & in_tutorial(policy))
-    opening, closing = F.col("first_credit_balance"), F.col("last_credit_balance")
+    opening = F.col("first_credit_balance")
+    closing = F.col("last_credit_balance")
     rich_chapters = player_chapter_days(tutorial).where(
         (opening > policy.max_tutorial_opening_credits) | (closing > policy.max_tutorial_closing_credits)
     )

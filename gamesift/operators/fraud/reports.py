@@ -51,9 +51,7 @@ def dashboard_panels(
     )
 
 
-def newest_fraudsters(
-    fraudsters: DataFrame, suspects: DataFrame, players: DataFrame, count: int = 1000
-) -> DataFrame:
+def newest_fraudsters(fraudsters: DataFrame, suspects: DataFrame, players: DataFrame, count: int = 1000) -> DataFrame:
     """The most recently listed fraudsters, numbered from the newest, with their attributes."""
     newest_first = [F.desc("inserted_at"), F.asc("distinct_id")]
     newest = (

@@ -38,9 +38,7 @@ DAILY_PATTERNS = (
 )
 
 
-def scored_population(
-    players: DataFrame, exclusions: DataFrame, policy: FraudPolicy = DEFAULT_POLICY
-) -> DataFrame:
+def scored_population(players: DataFrame, exclusions: DataFrame, policy: FraudPolicy = DEFAULT_POLICY) -> DataFrame:
     """The players who are checked for fraud, with the ids by which ad partners know them."""
     source = F.coalesce("first_mediasource", "last_mediasource")
     networks = {network: source == raw_name for raw_name, network in policy.network_names.items()}
@@ -81,9 +79,7 @@ def gather_evidence(
     return stacked.groupBy("distinct_id").agg(*named(flags), sum(flags.values()).alias("total_fraud_flags"), *details)
 
 
-def score_suspects(
-    evidence: DataFrame, population: DataFrame, policy: FraudPolicy = DEFAULT_POLICY
-) -> DataFrame:
+def score_suspects(evidence: DataFrame, population: DataFrame, policy: FraudPolicy = DEFAULT_POLICY) -> DataFrame:
     """The suspects, with `SCORE_COLUMNS` and then all evidence.
 
     Merely abandoning the privacy screen is not held against an offer-wall partner.

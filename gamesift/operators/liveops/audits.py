@@ -15,7 +15,7 @@ from gamesift.functions.logic import bind, is_true, record
 from gamesift.functions.numbers import number_text, parse_number
 from gamesift.functions.text import non_empty, trimmed
 from gamesift.operators.events import EVENT_ORDER, TIE_BREAKERS, is_event
-from gamesift.operators.frames import with_computed
+from gamesift.operators.frames import broadcast_if_small, with_computed
 from gamesift.operators.liveops.segments import timed_tasks, with_served_segment
 from gamesift.operators.liveops.verdicts import AUDIT_KEY, give_verdicts
 from gamesift.operators.ranking import latest_per_key
@@ -63,7 +63,8 @@ def audit_missions(events: DataFrame, segments: DataFrame, sheets: DataFrame) ->
 def audit_races(events: DataFrame, segments: DataFrame, sheets: DataFrame) -> DataFrame:
     """Check the target and prizes of each user's last first-level race popup against their segment's row."""
     popups = events.where(is_event("impression_race_popup") & (F.col("race_board_level") == 1))
-    shown, snapshot = _last_snapshots(popups, "race_live_ops_id", "race_snapshot"), F.col("snapshot")
+    shown = _last_snapshots(popups, "race_live_ops_id", "race_snapshot")
+    snapshot = F.col("snapshot")
     prize_headers = [f"SubConfig1Place{place}{end}" for place in RACE_PLACES for end in PRIZE_FIELDS.values()]
 
     def values_of(prize: Column) -> list[Column]:
@@ -126,9 +127,10 @@ def _with_expectations(
 ) -> DataFrame:
     """Add the user's segment and, as the array `expected`, the sheet row's values under the headers."""
     values = F.transform(F.lit(headers), lambda header: _from_text(cell(header)).withField("field", header))
-    rows = with_computed(sheet, "expected", values).select("live_ops_id", F.col("row_key").alias(row_key), "expected")
+    rows = with_computed(broadcast_if_small(sheet), "expected", values)
     expected_segments = segments.select("distinct_id", F.col("segment").alias("expected_segment"))
-    return shown.join(expected_segments, "distinct_id", "left").join(rows, ["live_ops_id", row_key], "left")
+    expected_values = rows.select("live_ops_id", F.col("row_key").alias(row_key), "expected")
+    return shown.join(expected_segments, "distinct_id", "left").join(expected_values, ["live_ops_id", row_key], "left")
 
 
 def _from_text(text: Column) -> Column:
@@ -139,9 +141,7 @@ def _from_json(value: Column) -> Column:
     return record(text=F.lit(None).cast("string"), number=as_number(value))
 
 
-def _by_slot(
-    items: Column, slot_key: str, slots: Iterable[int], values_of: Callable[[Column], list[Column]]
-) -> Column:
+def _by_slot(items: Column, slot_key: str, slots: Iterable[int], values_of: Callable[[Column], list[Column]]) -> Column:
     """The values of a JSON array's items as one array in slot order. The last item listed for a slot counts."""
 
     def in_order(listed: Column) -> Column:

@@ -48,9 +48,7 @@ def mission_segments(days: DataFrame, today: date) -> DataFrame:
     segment = F.when(median < MEDIUM_SPEND[0], low_spender).when(
         F.col("spend_days") >= REGULAR_SPEND_DAYS, F.concat(tier, stage)
     )
-    return spenders.select(
-        "distinct_id", F.coalesce(segment, F.lit("default")).alias("segment"), *spenders.columns[1:]
-    )
+    return spenders.select("distinct_id", F.coalesce(segment, F.lit("default")).alias("segment"), *spenders.columns[1:])
 
 
 def listed_segments(entries: DataFrame) -> DataFrame:

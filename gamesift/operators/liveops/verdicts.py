@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gamesift.functions.logic import first_label, is_true
 from gamesift.functions.text import trimmed
-from gamesift.operators.frames import union_all, with_computed
+from gamesift.operators.frames import broadcast_if_small, union_all, with_computed
 
 AUDIT_KEY = ("distinct_id", "live_ops_id")
 
@@ -47,7 +47,7 @@ def combine_audits(audits: Mapping[str, DataFrame]) -> DataFrame:
     totals = verdicts.groupBy("feature", "live_ops_id").agg(
         F.count("*").alias("audited_users"), F.count_if(is_difference).alias("differing_users")
     )
-    return verdicts.join(totals, ["feature", "live_ops_id"]).withColumns(
+    return verdicts.join(broadcast_if_small(totals), ["feature", "live_ops_id"]).withColumns(
         {"is_difference": is_difference, "segments_only_verdict": _segments_only_verdict()}
     )
 

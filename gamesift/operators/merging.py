@@ -77,7 +77,8 @@ def merge_snapshots(
     Added keys take `defaults`, or else what `new` has. Removed keys are returned as they were; drop the rows
     whose `change` is 'removed' to get the new table.
     """
-    is_added, is_removed = F.col("change") == "added", F.col("change") == "removed"
+    is_added = F.col("change") == "added"
+    is_removed = F.col("change") == "removed"
 
     def merged(column: str) -> Column:
         before, after = F.col("old")[column], F.col("new")[column]

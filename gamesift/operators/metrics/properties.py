@@ -19,7 +19,8 @@ def top_property_values(collected: DataFrame, properties: Mapping[str, Column],
     `properties` maps the name of a string property to the condition for the events that carry it.
     """
     relevant = collected.where(any_of(properties.values()))
-    parsed, json = with_computed(relevant, "json", F.try_parse_json("properties")), F.col("json")
+    parsed = with_computed(relevant, "json", F.try_parse_json("properties"))
+    json = F.col("json")
     values = [
         F.when(applies, record(property_name=name, property_value=or_unknown(as_string(member(json, name)))))
         for name, applies in properties.items()

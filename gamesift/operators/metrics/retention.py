@@ -10,9 +10,7 @@ from gamesift.functions.numbers import ratio, rounded_quotient
 from gamesift.operators.events import ONBOARDING_COMPLETED, is_event
 
 
-def install_cohorts(
-    events: DataFrame, players: DataFrame, today: date, days: Sequence[int] = (1, 7, 30)
-) -> DataFrame:
+def install_cohorts(events: DataFrame, players: DataFrame, today: date, days: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """Per install date: installs, same-day activation, and who was back exactly N days later.
 
     Day N is null until it is over, so that a young cohort does not look like a bad one.

@@ -7,7 +7,7 @@ costs no more than aggregating the log for that metric alone.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamesift.functions.logic import named
@@ -82,7 +82,7 @@ def player_lifetimes(
     )
 
 
-def event_days(events: DataFrame, late_days: int = LATE_DAYS, gap: timedelta = SESSION_GAP) -> DataFrame:
+def event_days(events: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
     """One row per day, player and event name: count, first and last time, sessions and main platform.
 
     Events loaded more than `late_days` after their day are left out, since a daily refresh never sees them.
@@ -93,21 +93,23 @@ def event_days(events: DataFrame, late_days: int = LATE_DAYS, gap: timedelta = S
     spans = session_spans(
         in_time.withColumn("time_ms", log.event_millis()),
         keys=["event_date", "distinct_id"],
-        gap=gap,
+        gap=SESSION_GAP,
         split_by=["mp_event_name", "mp_os"],
     )
-    os_rows = F.sum("row_count").over(Window.partitionBy(*key, "mp_os"))
-    most_frequent = F.when(F.col("mp_os").isNotNull(), F.struct(-F.col("os_rows"), "mp_os"))
-    return (
-        spans.withColumn("os_rows", os_rows)
-        .groupBy(*key)
-        .agg(
-            F.sum("row_count").alias("event_count"),
-            F.timestamp_millis(F.min("first_ms")).alias("first_event_time"),
-            F.timestamp_millis(F.max("last_ms")).alias("last_event_time"),
-            F.count_distinct("session").alias("sessions"),
-            F.min(most_frequent)["mp_os"].alias("platform"),
-        )
+    # A day has room for at most 48 sessions, so a set of them fits the bits of one number.
+    per_os = spans.groupBy(*key, "mp_os").agg(
+        F.sum("row_count").alias("row_count"),
+        F.min("first_ms").alias("first_ms"),
+        F.max("last_ms").alias("last_ms"),
+        F.bit_or(F.expr("shiftleft(1L, int(session))")).alias("session_bits"),
+    )
+    most_frequent = F.when(F.col("mp_os").isNotNull(), F.struct(-F.col("row_count"), "mp_os"))
+    return per_os.groupBy(*key).agg(
+        F.sum("row_count").alias("event_count"),
+        F.timestamp_millis(F.min("first_ms")).alias("first_event_time"),
+        F.timestamp_millis(F.max("last_ms")).alias("last_event_time"),
+        F.bit_count(F.bit_or("session_bits")).cast("bigint").alias("sessions"),
+        F.min(most_frequent)["mp_os"].alias("platform"),
     )
 
 

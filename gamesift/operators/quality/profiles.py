@@ -62,8 +62,19 @@ def exact_profile(counts: ValueCounts) -> DataFrame:
         basics.join(spreads, "column_name", "left")
         .join(medians.toDF("column_name", "median_value"), "column_name", "left")
         .select(
-            *("column_name", "row_count", "null_count", "distinct_count", "is_unique", "min_length", "max_length"),
-            *("min_value", "max_value", "mean_value", "median_value", "stddev_value", "is_integer"),
+            "column_name",
+            "row_count",
+            "null_count",
+            "distinct_count",
+            "is_unique",
+            "min_length",
+            "max_length",
+            "min_value",
+            "max_value",
+            "mean_value",
+            "median_value",
+            "stddev_value",
+            "is_integer",
             is_fixed_set.alias("is_fixed_set"),
         )
     )

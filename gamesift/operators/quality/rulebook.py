@@ -117,9 +117,7 @@ JSON_PAYLOADS: dict[str, Check] = {
     "presented_offers_string": json_array(
         json_object(
             sku=after(as_string, matching("[A-Za-z0-9._]+")),
-            original_price=either(
-                F.is_variant_null, json_number, after(as_string, after(parse_number, F.isnotnull))
-            ),
+            original_price=either(F.is_variant_null, json_number, after(as_string, after(parse_number, F.isnotnull))),
             currency=either(F.is_variant_null, after(as_string, one_of(OFFER_CURRENCIES))),
             type=after(as_string, one_of(("Paid", "Free"))),
         )

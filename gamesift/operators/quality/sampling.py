@@ -38,7 +38,8 @@ def choose_samples(
         .distinct()
     )
     candidates = materialize(candidates, "sample").withColumn("sample_mode", F.explode(F.lit(list(modes))))
-    strata, order = ["sample_mode", "version_float"], ["hash", "event_id"]
+    strata = ["sample_mode", "version_float"]
+    order = ["hash", "event_id"]
     drawn = top_per_group(candidates.where(is_drawn & ~is_kept_purchase), strata, order, target)
     return union_all([drawn, candidates.where(is_kept_purchase)]).select(
         "event_id",

@@ -19,7 +19,9 @@ from gamesift.sources.scratch import materialize
 
 def learn_rules(trusted: ValueCounts) -> DataFrame:
     """One rule per column: the first of 'value_set', 'timestamp', 'pattern', 'range' and 'length' that suits."""
-    number, distinct, kind = F.col("number"), F.col("distinct_count"), F.col("rule_kind")
+    number = F.col("number")
+    distinct = F.col("distinct_count")
+    kind = F.col("rule_kind")
     has_one_class = (F.count("class") == F.count("occurrences")) & (F.min("class") == F.max("class"))
     columns = trusted.with_columns(**{"class": profiles.text_class()}).per_column(
         epoch_format=profiles.epoch_format(),
@@ -113,7 +115,9 @@ def failures_with_total(report: DataFrame) -> DataFrame:
 
 
 def _keeps_rule(candidate: ValueCounts, explicit: Mapping[str, Check]) -> Column:
-    kind, number, text = F.col("rule_kind"), F.col("number"), F.col("text")
+    kind = F.col("rule_kind")
+    number = F.col("number")
+    text = F.col("text")
     passes_explicit = any_of(
         (F.col("column_name") == field.name) & explicit[field.name](number if is_numeric(field) else text)
         for field in candidate.fields

@@ -1,7 +1,7 @@
 """How often each value of each column occurs.
 
 Exact distinct counts of many columns in one aggregate would copy every row once per column, nulls and all.
-Here only the non-null cells are emitted and counted, in one scan. Profiles, learned rules and comparisons
+Here only the non-null cells are emitted and counted. Profiles, learned rules and comparisons
 then work on the distinct values, so a costly check runs once per value rather than once per row.
 """
 

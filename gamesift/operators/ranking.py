@@ -39,8 +39,6 @@ def smallest_values(rows: DataFrame, keys: Sequence[str], value: Column, k: int,
     return smallest.groupBy(*keys).agg(F.sort_array(F.collect_list(name)).alias(name))
 
 
-def _first_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str
-) -> DataFrame:
+def _first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= k)

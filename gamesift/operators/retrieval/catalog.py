@@ -28,7 +28,8 @@ def current_entries(catalog: DataFrame) -> DataFrame:
 
 def merge_schema(stored: DataFrame, live: DataFrame, run_time: datetime) -> DataFrame:
     """The stored catalog brought in line with the live schema, with each column's `change`."""
-    old, new = stored.select(*CATALOG_COLUMNS), live.select(*CATALOG_COLUMNS)
+    old = stored.select(*CATALOG_COLUMNS)
+    new = live.select(*CATALOG_COLUMNS)
     stamp = F.when(F.col("change").isin("added", "updated"), instant(run_time)).otherwise(F.col("updated_at"))
     return merge_snapshots(old, new, COLUMN_KEY, SCHEMA_FIELDS, CURATED_DEFAULTS).withColumn("updated_at", stamp)
 

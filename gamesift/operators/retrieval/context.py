@@ -27,7 +27,8 @@ def lexical_relevance(matches: DataFrame, passages: DataFrame, weight: float = 0
     words that the passage holds, each weighted by its inverse frequency among all `passages`, as in BM25.
     """
     frequencies = passages.select(F.explode(_words("passage")).alias("word")).groupBy("word").count()
-    collection_size, holders = passages.agg(F.count("*")).scalar(), or_zero("count")
+    collection_size = passages.agg(F.count("*")).scalar()
+    holders = or_zero("count")
     rarity = F.log1p((collection_size - holders + 0.5) / (holders + 0.5))
     questions = (
         matches.select("question_id", "question")

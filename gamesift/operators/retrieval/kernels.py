@@ -59,7 +59,8 @@ def nearest_in_tile(questions: pa.Table, entries: pa.Table, k: int, metric: str,
     """
     entries = entries.sort_by("entry_id")
     entries = entries.filter(_copy_numbers(to_matrix(entries["embedding"])) < k)
-    asked, stored = to_matrix(questions["embedding"]), to_matrix(entries["embedding"])
+    asked = to_matrix(questions["embedding"])
+    stored = to_matrix(entries["embedding"])
     question, entry = _short_list(asked, stored, k, metric, min_score)
     score = _pair_scores(asked, stored, question, entry, metric)
 

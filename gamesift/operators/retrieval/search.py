@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gamesift.operators.frames import union_all
+from gamesift.operators.frames import broadcast_if_small, union_all
 from gamesift.operators.ranking import top_per_group
 from gamesift.operators.retrieval import kernels
 from gamesift.operators.retrieval.kernels import to_matrix
@@ -126,6 +126,7 @@ def _with_block_counts(sides: dict[str, DataFrame], namespace: str | None, tile_
         .agg(*(F.ceil(F.sum(side) / tile_rows).alias(f"{side}_blocks") for side in sides))
         .dropna()
     )
+    blocks = broadcast_if_small(materialize(blocks, "blocks"))
     return {side: rows.join(blocks, namespace).withColumn("space", F.col(namespace)) for side, rows in sides.items()}
 
 

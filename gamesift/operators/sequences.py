@@ -95,9 +95,7 @@ def number_in_sequence(
     )
 
 
-def session_spans(
-    rows: DataFrame, keys: Sequence[str], gap: timedelta, split_by: Sequence[str] = ()
-) -> DataFrame:
+def session_spans(rows: DataFrame, keys: Sequence[str], gap: timedelta, split_by: Sequence[str] = ()) -> DataFrame:
     """Condense rows into spans (`first_ms`, `last_ms`, `row_count`) and number each span's `session`.
 
     A key starts a new session after a pause longer than `gap`. A span covers one gap-wide slice, so no

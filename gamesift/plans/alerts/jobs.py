@@ -11,7 +11,7 @@ from pyspark.sql.types import NumericType
 from gamesift.functions.times import instant, utc, within
 from gamesift.operators.alerts import thresholds, tiers
 from gamesift.operators.alerts.cooldown import apply_cooldown
-from gamesift.operators.alerts.rules import active_rules
+from gamesift.operators.alerts.rules import active_rules, count_rules
 from gamesift.operators.alerts.tiers import HISTORY_KEY, QueryRule
 from gamesift.operators.frames import literal_frame
 from gamesift.parallel import concurrently
@@ -29,7 +29,7 @@ QUERY_HISTORY_SCHEMA = """
 def detect_anomalies(inputs: Inputs, warehouse: Warehouse, start: datetime, end: datetime) -> Report:
     """Put each minute of `collected_events` that breaks a rule into `minute_alert_outbox`, with sample events."""
     events = _stored_events(warehouse, start.replace(second=0, microsecond=0), end)
-    breaches = thresholds.minute_breaches(thresholds.counts_per_minute(events), _rules(inputs, "count"))
+    breaches = thresholds.minute_breaches(thresholds.counts_per_minute(events), count_rules(inputs.read("alert_rules")))
     return {"alerts": warehouse["minute_alert_outbox"].append_new(breaches, ["rule_id", "minute_start"])}
 
 
@@ -40,7 +40,7 @@ def poll_event_counts(
 
     With `first_poll`, every two-minute poll from then up to `poll_time` is replayed in one pass.
     """
-    first_poll, rules = first_poll or poll_time, _rules(inputs, "count")
+    first_poll, rules = first_poll or poll_time, count_rules(inputs.read("alert_rules"))
     longest_window = rules.agg(F.max("window_minutes")).first()[0] or 0
     events = _stored_events(warehouse, first_poll - timedelta(minutes=longest_window + 1), poll_time)
     breaches = thresholds.trailing_breaches(events, rules, first_poll, poll_time)
@@ -64,7 +64,8 @@ def poll_user_counts(
     """
     first_poll, key = first_poll or poll_time, ["rule_id", "poll_time"]
     days = (utc(first_poll - thresholds.USER_WINDOW).date(), utc(poll_time).date())
-    source, time = inputs.events.where(F.col("event_date").between(*days)), F.col(time_column)
+    source = inputs.events.where(F.col("event_date").between(*days))
+    time = F.col(time_column)
     if isinstance(source.schema[time_column].dataType, NumericType):
         time = F.timestamp_millis(time.cast("bigint"))
     events = source.select(name_column, user_column, time, "loaded_at").toDF("name", "user", "time", "loaded_at")
@@ -149,7 +150,8 @@ def _evaluate_tiers(inputs: Inputs, warehouse: Warehouse, run_time: datetime, re
         counts = tiers.tier_counts(inputs.events, rules)
     else:
         this_hour = utc(run_time).replace(minute=0, second=0, microsecond=0)
-        last_hour, yesterday = this_hour - timedelta(hours=1), this_hour.replace(hour=0) - timedelta(days=1)
+        last_hour = this_hour - timedelta(hours=1)
+        yesterday = this_hour.replace(hour=0) - timedelta(days=1)
         due_period = F.when(F.col("is_hourly"), last_hour).otherwise(yesterday)
         recent = inputs.events.where(F.col("event_date").between(yesterday.date(), this_hour.date()))
         counts = tiers.tier_counts(recent, rules).where(F.col("period_start") == due_period)

@@ -27,7 +27,8 @@ def detect_minute_anomalies(spark: SparkSession, data_dir: str, *, now: datetime
     inputs, warehouse = trial_run(spark, data_dir)
     collect_events(inputs, warehouse, HISTORY_START, now)
     jobs.detect_anomalies(inputs, warehouse, HISTORY_START, now)
-    alerts, samples = warehouse["minute_alert_outbox"].read(), F.col("sample_events.event_id").alias("sample_event_ids")
+    alerts = warehouse["minute_alert_outbox"].read()
+    samples = F.col("sample_events.event_id").alias("sample_event_ids")
     return alerts.select(
         "rule_id", "minute_start", "event_name", "event_count", "threshold", samples, "rule_total", "rule_peak"
     )

@@ -34,7 +34,8 @@ def take_in_requests(
     """
     table = warehouse["erasure_ledger"]
     table.create_if_absent(inputs.read("erasure_ledger"))
-    ledger, messages = table.read(), _messages(inputs, first_day, last_day)
+    ledger = table.read()
+    messages = _messages(inputs, first_day, last_day)
     requests = extract_requests(messages)
     new = requests.where(F.col("stage") == "new")
     admitted = tickets.admit_requests(new, ledger, inputs.players, inputs.events, utc(run_time).date())

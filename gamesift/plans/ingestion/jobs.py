@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gamesift.functions.times import days_between, instant, within
-from gamesift.operators.alerts.rules import active_rules
+from gamesift.operators.alerts.rules import count_rules
 from gamesift.operators.frames import literal_frame, tally
 from gamesift.plans.steps import Report, with_total
 from gamesift.sources import ad_reports, calendar
@@ -32,11 +32,13 @@ def collect_events(
 
     Frequent runs can skip the lines before `fetched_since`, and look for repeats only `lookup_days` around the range.
     """
-    is_valid, in_range = F.col("is_valid"), within(F.col("event_timestamp"), start, end)
+    is_valid = F.col("is_valid")
+    in_range = within(F.col("event_timestamp"), start, end)
     lines = inputs.feed("events").where(within(F.col("fetched_at"), fetched_since, None))
-    parsed, table = parse_event_lines(lines), warehouse["collected_events"]
+    parsed = parse_event_lines(lines)
+    table = warehouse["collected_events"]
     with stage(parsed, is_valid & in_range, invalid_lines=~is_valid) as (staged, skipped):
-        append_unseen(table, staged, active_rules(inputs.read("alert_rules"), "count"), lookup_days)
+        append_unseen(table, staged, count_rules(inputs.read("alert_rules")), lookup_days)
     return {**skipped, "loaded": with_total(tally(table.read_last_load(), "event_name"))}
 
 
@@ -54,7 +56,8 @@ def collect_ad_reports(
     covered = literal_frame(inputs.spark, dates, "platform string, impression_date date, run_date date")
     days = {row.impression_date for row in dates}
 
-    table, key = warehouse["ad_impressions"], ["platform", "impression_date"]
+    table = warehouse["ad_impressions"]
+    key = ["platform", "impression_date"]
     with _stage_ads(lines, F.isnotnull("impression_date")) as (staged, rejected):
         fresh = ad_reports.final_impressions(staged, covered)
         stored = table.read_days(days) if table.exists() else fresh.limit(0)
@@ -70,7 +73,8 @@ def backfill_ad_reports(
     days = days_between(first_day, last_day)
     if mode not in LOAD_MODES:
         raise ValueError(f"unknown mode {mode!r}; choose from {LOAD_MODES}")
-    table, in_range = warehouse["ad_impressions"], F.col("impression_date").between(first_day, last_day)
+    table = warehouse["ad_impressions"]
+    in_range = F.col("impression_date").between(first_day, last_day)
     rows_before = table.read_days(days).count() if table.exists() else 0
     with _stage_ads(inputs.feed("ads_backfill"), in_range) as (staged, rejected):
         rows = staged.select(*ad_reports.IMPRESSION_COLUMNS)

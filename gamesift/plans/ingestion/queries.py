@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gamesift.functions.numbers import money_total
 from gamesift.functions.times import add_months, within
-from gamesift.operators.alerts.rules import active_rules
+from gamesift.operators.alerts.rules import count_rules
 from gamesift.operators.frames import union_all
 from gamesift.plans.ingestion import jobs
 from gamesift.plans.snapshot import HISTORY_START, NOW, trial_run, with_double_amounts
@@ -25,7 +25,7 @@ def calendar_range(today: date) -> tuple[date, date]:
 def collected_events(inputs: Inputs, now: datetime) -> DataFrame:
     """The rows of `collect_event_export`, for queries that need not store them first."""
     parsed = parse_event_lines(inputs.feed("events")).where(within(F.col("event_timestamp"), HISTORY_START, now))
-    return first_deliveries(parsed, active_rules(inputs.read("alert_rules"), "count"))
+    return first_deliveries(parsed, count_rules(inputs.read("alert_rules")))
 
 
 def ad_impressions(inputs: Inputs) -> DataFrame:

@@ -66,11 +66,14 @@ def audit_configuration(
 
     attempts = {feature: partial(attempt, partial(run_audit, feature)) for feature in features}
     outcomes = concurrently(inputs.spark, attempts)
-    return conclude({**outcomes, "write": attempt(partial(_write_verdicts, warehouse, finished))})
+    if finished:
+        outcomes["write"] = attempt(partial(_write_verdicts, warehouse, finished))
+    return conclude(outcomes)
 
 
 def _write_verdicts(warehouse: Warehouse, finished: dict[str, DataFrame]) -> Report:
-    table, path = warehouse["config_verdicts"], warehouse.new_export_path("config_verdicts")
+    table = warehouse["config_verdicts"]
+    path = warehouse.new_export_path("config_verdicts")
     table.replace(combine_audits(finished))
     verdicts = table.read()
     write_export(verdicts.withColumn("mismatches", F.to_json("mismatches", {"ignoreNullFields": "false"})), path)

@@ -70,7 +70,7 @@ def validate_release(
     explicit: Mapping[str, Check] = rulebook.EXPLICIT_RULES,
     known_tickets: Mapping[str, str] = rulebook.KNOWN_TICKETS,
 ) -> Report:
-    """Hold a new app version to explicit rules and to rules learned from an old one, in one scan of the log.
+    """Hold a new app version to explicit rules and to rules learned from an old one.
 
     Replaces `applied_rules`, `validation_report`, `validation_failures`, `unseen_values` and `column_changes`.
     The learned rules are stored as well, unless `use_stored_rules` asks for those of an earlier run.
@@ -82,7 +82,8 @@ def validate_release(
     def check_rules() -> Report:
         if not use_stored_rules:
             _store_rules(warehouse, comparison.old)
-        rules, value_sets = warehouse["learned_rules"].read(), warehouse["learned_value_sets"].read()
+        rules = warehouse["learned_rules"].read()
+        value_sets = warehouse["learned_value_sets"].read()
         report = warehouse["validation_report"]
         validated = report.replace(validation.validate(comparison.new, rules, value_sets, explicit, known_tickets))
         return {"validation_report": validated} | warehouse.replace_all(

@@ -66,7 +66,8 @@ def column_changes(
     spark: SparkSession, data_dir: str, *, old_version: float = TRUSTED_VERSION, new_version: float = NEW_VERSION
 ) -> DataFrame:
     """The event parameters that appeared or vanished with the new version."""
-    events, sides = _clean_events(spark, data_dir), (is_version(old_version), is_version(new_version))
+    events = _clean_events(spark, data_dir)
+    sides = (is_version(old_version), is_version(new_version))
     changed = drift.one_sided_columns(events, parameters(events), *sides)
     return drift.appeared_and_vanished(compare_values(events, changed, *sides))
 

@@ -57,7 +57,8 @@ def sync_catalog_vectors(
     live = catalog.current_entries(inputs.catalog("live"))
     merged = catalog.merge_schema(_stored_catalog(inputs, warehouse), live, run_time)
     warehouse["vector_changes"].replace(merged.withColumn("outcome", catalog.vector_outcome()))
-    changes, outcome = warehouse["vector_changes"].read(), F.col("outcome")
+    changes = warehouse["vector_changes"].read()
+    outcome = F.col("outcome")
 
     documents = catalog.column_documents(changes.where(outcome == "embedded")).select(*COLUMN_METADATA)
     fresh = embed(documents, "content", encoder or word_hashing(CATALOG_VECTOR_SIZE))
@@ -98,8 +99,10 @@ def index_manuals(
     encoder: Encoder | None = None,
 ) -> Report:
     """Encode every section of every manual into `manual_vectors`, in place of that manual's earlier sections."""
-    manuals, space = inputs.workspace("manual"), F.lit(namespace).alias("index_space")
-    sections, replaced = markdown_sections(manuals).select("*", space), manuals.select("document_id", space)
+    manuals = inputs.workspace("manual")
+    space = F.lit(namespace).alias("index_space")
+    sections = markdown_sections(manuals).select("*", space)
+    replaced = manuals.select("document_id", space)
     return _index(warehouse["manual_vectors"], sections, replaced, namespace if clear_first else None, encoder)
 
 

@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
-from gamesift.operators.alerts.rules import active_rules
+from gamesift.operators.alerts.rules import active_rules, count_rules
 from gamesift.plans.steps import Report
 from gamesift.sources.inputs import Inputs
 from gamesift.sources.warehouse import Warehouse
@@ -29,7 +29,7 @@ def ingest_events(
     Each batch scans the stored ids for repeats. `lookup_days` limits that scan to the days around the batch.
     """
     lines = read_stream(inputs, "vendor_lines", pace).where(F.col("feed") == "events")
-    watched = active_rules(inputs.read("alert_rules"), "count")
+    watched = count_rules(inputs.read("alert_rules"))
     table = warehouse["collected_events"]
     load = partial(load_batch, watched=watched, table=table, log=warehouse["ingest_log"], lookup_days=lookup_days)
     StreamJob(warehouse, "event_ingest").run(lines.writeStream.foreachBatch(load), pace)
@@ -39,7 +39,7 @@ def ingest_events(
 def alert_on_minutes(inputs: Inputs, warehouse: Warehouse, pace: Pace = CATCH_UP) -> Report:
     """Stream `collected_events` into alerts for the minutes that break a rule."""
     stream = StreamJob(warehouse, "minute_alerts")
-    rules = active_rules(inputs.read("alert_rules"), "count")
+    rules = count_rules(inputs.read("alert_rules"))
     return stream.append(alerts.minute_alerts(warehouse["collected_events"].read_stream(), rules, stream.clock()), pace)
 
 

@@ -39,7 +39,8 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Add a file that readers see whole or not at all. An existing file is never replaced."""
-        draft, target = self._to_path(self._root, f".{uuid4().hex}"), self._to_path(self._root, name)
+        draft = self._to_path(self._root, f".{uuid4().hex}")
+        target = self._to_path(self._root, name)
         stream = self._fs.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))

@@ -44,7 +44,8 @@ def stage(rows: DataFrame, keep: Column, **counted: Column) -> Iterator[tuple[Da
     Counts that are observed before a shuffle instead are lost if the optimizer drops an empty branch, and
     inflated if a stage is run again.
     """
-    counts, folder = Observation(), scratch_folder(rows.sparkSession, "staged")
+    counts = Observation()
+    folder = scratch_folder(rows.sparkSession, "staged")
     observed = rows.observe(counts, *(F.count_if(condition).alias(name) for name, condition in counted.items()))
     try:
         yield _written(observed.where(keep), folder), counts.get

@@ -38,7 +38,8 @@ class Pace:
 
 def read_stream(inputs: Inputs, table: str, pace: Pace) -> DataFrame:
     """A raw table as a stream of its files, with its declared schema."""
-    reader, path = inputs.spark.readStream.schema(SCHEMAS[table]), inputs.path(table)
+    reader = inputs.spark.readStream.schema(SCHEMAS[table])
+    path = inputs.path(table)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     if not Folder(inputs.spark, path).exists():
