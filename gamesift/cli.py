@@ -117,5 +117,6 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: Any, is
     else:
         return
     now = datetime.now(UTC).replace(microsecond=0)
-    default = {"run_time": now, "run_date": now.date()}.get(name) if is_required else argparse.SUPPRESS
+    from_clock = {"run_time": now, "poll_time": now, "run_date": now.date()}
+    default = from_clock.get(name) if is_required else argparse.SUPPRESS
     command.add_argument(f"--{name.replace('_', '-')}", required=default is None, default=default, **style)

@@ -1 +1,4 @@
-"""DataFrame transformations. They take DataFrames and parameters, and know no paths and no clock."""
+"""DataFrame transformations. They take DataFrames and parameters, and know no paths and no clock.
+
+Most are lazy. A few compute a small intermediate result when they are called, so that it is made only once.
+"""

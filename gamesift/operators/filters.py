@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamesift.functions.logic import all_of, record
+from gamesift.functions.logic import all_of, exact_column, record
 from gamesift.functions.times import within
 
 # Where the game is developed, and where it is also tested.
@@ -18,6 +18,8 @@ TEST_COUNTRIES = ("UA", "IL", "AM")
 REVENUE_EXCLUSIONS = ("fraudsters", "temp_users")
 ACTIVITY_EXCLUSIONS = ("potential_fraudsters", "temp_users")
 
+MAX_BROADCAST_USERS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -55,9 +57,31 @@ def only_users(rows: DataFrame, users: DataFrame) -> DataFrame:
     return rows.join(users.select("distinct_id"), "distinct_id", "left_semi")
 
 
-def clean_population(rows: DataFrame, listed: DataFrame, country: str = "mp_country_code") -> DataFrame:
-    """Drop test countries, unknown countries and the listed users."""
-    return without_users(rows.where(is_outside(TEST_COUNTRIES, country)), listed)
+def are_few(users: DataFrame) -> bool:
+    """Count the users now, and tell whether their ids may be broadcast."""
+    return users.count() <= MAX_BROADCAST_USERS
+
+
+def without_events_of(events: DataFrame, users: DataFrame, can_broadcast: bool) -> DataFrame:
+    """`without_users` for the raw log, in which one user's rows are too many for one task.
+
+    Few users are broadcast, and the log is not shuffled at all. Many are matched by user and day.
+    """
+    if can_broadcast:
+        return without_users(events, F.broadcast(users))
+    key = ["distinct_id", "event_date"]
+    their_days = only_users(events.select(*key).distinct(), users)
+    return events.join(their_days, key, "left_anti").select(*map(exact_column, events.columns))
+
+
+def clean_players(players: DataFrame, listed: DataFrame) -> DataFrame:
+    """Drop the listed players, and those who installed in a test country or an unknown one."""
+    return without_users(players.where(is_outside(TEST_COUNTRIES, "first_country")), listed)
+
+
+def clean_events(events: DataFrame, listed: DataFrame) -> DataFrame:
+    """Drop the events of listed users, and those from a test country or an unknown one."""
+    return without_events_of(events.where(is_outside(TEST_COUNTRIES)), listed, are_few(listed))
 
 
 def dimension_values(rows: DataFrame, dimensions: Mapping[str, Column], weight: Column) -> DataFrame:

@@ -6,7 +6,6 @@ are reduced to player-days before the first shuffle, which makes a device farm n
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -226,17 +225,14 @@ def in_tutorial(policy: FraudPolicy) -> Column:
     return (F.col("chapter") >= 0.5) & (F.col("chapter") < policy.last_tutorial_chapter + 0.5)
 
 
-@cache
 def whole_credits() -> Column:
     return nearest_whole(F.col("credit_balance"))
 
 
-@cache
 def whole_metapoints() -> Column:
     return nearest_whole(F.col("metapoint_balance"))
 
 
-@cache
 def has_balance() -> Column:
     return F.col("credit_balance").isNotNull() | F.col("metapoint_balance").isNotNull()
 

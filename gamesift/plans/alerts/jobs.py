@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from gamesift.functions.times import instant, utc, within
+from gamesift.functions.times import days_between, instant, utc, within
 from gamesift.operators.alerts import thresholds, tiers
 from gamesift.operators.alerts.cooldown import apply_cooldown
 from gamesift.operators.alerts.rules import active_rules, count_rules
@@ -21,6 +21,7 @@ from gamesift.sources.scratch import materialize
 from gamesift.sources.warehouse import Warehouse
 
 RESOLUTIONS = ("H", "D")
+POLL_KEY = ("rule_id", "poll_time")
 QUERY_HISTORY_SCHEMA = """
     rule_name string, tier string, threshold bigint, row_count bigint, all_zero boolean, fired boolean,
     high_volume boolean, error string"""
@@ -40,11 +41,12 @@ def poll_event_counts(
 
     With `first_poll`, every two-minute poll from then up to `poll_time` is replayed in one pass.
     """
-    first_poll, rules = first_poll or poll_time, count_rules(inputs.read("alert_rules"))
-    longest_window = rules.agg(F.max("window_minutes")).first()[0] or 0
+    first_poll = first_poll or poll_time
+    rules = count_rules(inputs.read("alert_rules"))
+    longest_window = max(rules.agg(F.max("window_minutes")).first()[0] or 0, 0)
     events = _stored_events(warehouse, first_poll - timedelta(minutes=longest_window + 1), poll_time)
     breaches = thresholds.trailing_breaches(events, rules, first_poll, poll_time)
-    return {"alerts": warehouse["trailing_alert_outbox"].append_new(breaches, ["rule_id", "poll_time"])}
+    return {"alerts": warehouse["trailing_alert_outbox"].append_new(breaches, POLL_KEY)}
 
 
 def poll_user_counts(
@@ -62,7 +64,7 @@ def poll_user_counts(
     With `first_poll`, every ten-minute poll from then up to `poll_time` is replayed in one pass. The time column
     holds timestamps or epoch milliseconds. Sent alerts go to `user_alert_outbox`.
     """
-    first_poll, key = first_poll or poll_time, ["rule_id", "poll_time"]
+    first_poll = first_poll or poll_time
     days = (utc(first_poll - thresholds.USER_WINDOW).date(), utc(poll_time).date())
     source = inputs.events.where(F.col("event_date").between(*days))
     time = F.col(time_column)
@@ -76,8 +78,8 @@ def poll_user_counts(
     if history.exists():
         earlier_sends = history.read().where(F.col("sent") & (F.col("poll_time") < instant(first_poll)))
     outcomes = apply_cooldown(breaches, "poll_time", timedelta(seconds=cooldown_seconds), earlier_sends)
-    recorded = history.append_new(outcomes, key)
-    sent = warehouse["user_alert_outbox"].append_new(history.read().where("sent").drop("sent"), key)
+    recorded = history.append_new(outcomes, POLL_KEY)
+    sent = warehouse["user_alert_outbox"].append_new(history.read().where("sent").drop("sent"), POLL_KEY)
     return {"breaches": recorded, "sent": sent}
 
 
@@ -130,7 +132,7 @@ def run_sql_rules(inputs: Inputs, warehouse: Warehouse, run_time: datetime, rule
         for table in SCHEMAS:
             if table in text.lower():
                 inputs.read(table).createOrReplaceTempView(table)
-        # The parentheses admit only queries, so a rule cannot change anything.
+        # The parentheses admit only queries, not commands such as DROP or INSERT.
         return inputs.spark.sql(f"({text}\n)")
 
     return run_query_rules(warehouse, [QueryRule(name, partial(query, text)) for name, text in rules.items()], run_time)
@@ -141,8 +143,8 @@ def _rules(inputs: Inputs, kind: str) -> DataFrame:
 
 
 def _stored_events(warehouse: Warehouse, start: datetime, end: datetime) -> DataFrame:
-    on_days = F.col("event_date").between(utc(start).date(), utc(end).date())
-    return warehouse["collected_events"].read().where(on_days & within(F.col("event_timestamp"), start, end))
+    days = days_between(utc(start).date(), utc(end).date())
+    return warehouse["collected_events"].read_days(days).where(within(F.col("event_timestamp"), start, end))
 
 
 def _evaluate_tiers(inputs: Inputs, warehouse: Warehouse, run_time: datetime, replay: bool, rules: DataFrame) -> Report:

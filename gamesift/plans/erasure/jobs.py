@@ -10,7 +10,7 @@ from gamesift.functions.times import instant, utc, within
 from gamesift.operators.erasure import ledger as tickets
 from gamesift.operators.erasure.ledger import NOT_STARTED, PENDING
 from gamesift.operators.erasure.requests import advertising_ids, extract_requests, is_request, message_date
-from gamesift.operators.filters import without_users
+from gamesift.operators.filters import are_few, without_events_of
 from gamesift.operators.frames import literal_frame, tally, union_all
 from gamesift.operators.merging import backfill_columns, update_by_key
 from gamesift.plans.steps import Report
@@ -18,8 +18,6 @@ from gamesift.sources.inputs import Inputs
 from gamesift.sources.scratch import materialize
 from gamesift.sources.warehouse import Warehouse
 
-MAX_BROADCAST_USERS = 1_000_000
-
 
 def take_in_requests(
     inputs: Inputs,
@@ -108,10 +106,9 @@ def erase_due_users(inputs: Inputs, warehouse: Warehouse) -> Report:
     # At most one row per calendar day.
     deleted = dict(footprint.read().where(F.col("rows_deleted") > 0).select("event_date", "rows_deleted").collect())
     if deleted:
-        # With few enough users to broadcast, files are filtered in place and the log is not shuffled.
-        are_few = users.count() <= MAX_BROADCAST_USERS
-        remaining = without_users(log.read_days(deleted), F.broadcast(users) if are_few else users)
-        log.replace_days(remaining, deleted, is_gathered=are_few)
+        # With few enough users to broadcast, each file is filtered where it lies and stays with its day.
+        in_place = are_few(users)
+        log.replace_days(without_events_of(log.read_days(deleted), users, in_place), deleted, is_gathered=in_place)
     retired = literal_frame(inputs.spark, [[path] for path in log.retired_folders()], "path string")
     to_purge = warehouse["erasure_purge_list"].replace(retired.coalesce(1))
     return {"rows_deleted": sum(deleted.values()), "dates_rewritten": len(deleted), "folders_to_purge": to_purge}

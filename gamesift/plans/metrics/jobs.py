@@ -11,7 +11,7 @@ from gamesift.operators.filters import (
     ACTIVITY_EXCLUSIONS,
     REVENUE_EXCLUSIONS,
     TEST_COUNTRIES,
-    clean_population,
+    clean_players,
     is_outside,
     only_users,
     without_users,
@@ -68,13 +68,12 @@ def report_from_rollups(inputs: Inputs, warehouse: Warehouse, first_day: date, l
 
     They come from the stored `player_daily` and `event_daily_summary`, of which only the days needed are listed.
     """
-    excluded = listed_users(inputs, warehouse, REVENUE_EXCLUSIONS)
-    clean_players = clean_population(inputs.players, excluded, "first_country")
+    players = clean_players(inputs.players, listed_users(inputs, warehouse, REVENUE_EXCLUSIONS))
     days = warehouse["player_daily"].read_days(days_between(first_day, last_day))
     with_month_before = days_between(first_day - timedelta(days=engagement.MONTH), last_day)
     active_days = engagement.session_days(warehouse["event_daily_summary"].read_days(with_month_before))
     return warehouse.replace_all(
-        daily_revenue=revenue_by_day(only_users(days, clean_players)),
+        daily_revenue=revenue_by_day(only_users(days, players)),
         active_user_trends=engagement.rolling_actives(active_days, first_day, last_day),
     )
 

@@ -10,7 +10,7 @@ from gamesift.operators.filters import (
     ACTIVITY_EXCLUSIONS,
     REVENUE_EXCLUSIONS,
     STUDIO_COUNTRIES,
-    clean_population,
+    clean_players,
     is_outside,
     only_users,
 )
@@ -111,7 +111,8 @@ def audience_distribution(spark: SparkSession, data_dir: str, *, now: datetime =
 def install_cohort_retention(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Installs, activation and day 1, 7 and 30 retention per install date, for the clean population."""
     inputs = Inputs(spark, data_dir)
-    return retention.install_cohorts(inputs.events, _clean_players(inputs, ACTIVITY_EXCLUSIONS), now.date())
+    players = clean_players(inputs.players, inputs.user_list(*ACTIVITY_EXCLUSIONS))
+    return retention.install_cohorts(inputs.events, players, now.date())
 
 
 def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +124,8 @@ def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and revenue per active user per day, without fraudsters and test traffic."""
     inputs = Inputs(spark, data_dir)
-    days = only_users(rollups.player_days(inputs.events), _clean_players(inputs, REVENUE_EXCLUSIONS))
+    players = clean_players(inputs.players, inputs.user_list(*REVENUE_EXCLUSIONS))
+    days = only_users(rollups.player_days(inputs.events), players)
     return with_double_amounts(revenue.revenue_by_day(days))
 
 
@@ -198,7 +200,3 @@ def property_breakdown(spark: SparkSession, data_dir: str, *, now: datetime = NO
         "error_code": name.startswith(log.ERROR_PREFIX),
     }
     return with_double_amounts(top_property_values(collected_events(Inputs(spark, data_dir), now), properties))
-
-
-def _clean_players(inputs: Inputs, lists: tuple[str, ...]) -> DataFrame:
-    return clean_population(inputs.players, inputs.user_list(*lists), "first_country")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamesift.functions.times import within
-from gamesift.operators.filters import clean_population
+from gamesift.operators.filters import clean_events
 from gamesift.operators.quality import drift, profiles, rulebook, validation
 from gamesift.operators.quality.checks import Check
 from gamesift.operators.quality.sampling import choose_samples, sampled_events
@@ -53,7 +53,7 @@ def learn_rules(
     inputs: Inputs, warehouse: Warehouse, version: float, first_day: date | None = None, last_day: date | None = None
 ) -> Report:
     """Replace `learned_rules` and `learned_value_sets` with what a trusted app version sends."""
-    events = _clean_events(inputs, warehouse, first_day, last_day).where(is_version(version))
+    events = _checked_events(inputs, warehouse, first_day, last_day).where(is_version(version))
     return _store_rules(warehouse, count_values(events, parameters(events)).materialized())
 
 
@@ -75,7 +75,7 @@ def validate_release(
     Replaces `applied_rules`, `validation_report`, `validation_failures`, `unseen_values` and `column_changes`.
     The learned rules are stored as well, unless `use_stored_rules` asks for those of an earlier run.
     """
-    events = _clean_events(inputs, warehouse, first_day, last_day)
+    events = _checked_events(inputs, warehouse, first_day, last_day)
     columns = parameters(events, include, exclude)
     comparison = compare_values(events, columns, is_version(old_version), is_version(new_version))
 
@@ -111,7 +111,7 @@ def export_samples(
     file_format: str = "csv",
 ) -> Report:
     """Replace `version_samples`, and export each mode's sample as CSV or JSON lines, one folder per version."""
-    chosen = choose_samples(_clean_events(inputs, warehouse, first_day, last_day), versions, target, modes)
+    chosen = choose_samples(_checked_events(inputs, warehouse, first_day, last_day), versions, target, modes)
     events = _events(inputs, first_day, last_day).where(F.col("version_float").isin(list(versions)))
     samples = warehouse["version_samples"]
     rows = samples.replace(sampled_events(events, chosen))
@@ -126,9 +126,9 @@ def _events(inputs: Inputs, first_day: date | None, last_day: date | None) -> Da
     return inputs.read_all_columns("game_events").where(within(F.col("event_date"), first_day, last_day))
 
 
-def _clean_events(inputs: Inputs, warehouse: Warehouse, first_day: date | None, last_day: date | None) -> DataFrame:
+def _checked_events(inputs: Inputs, warehouse: Warehouse, first_day: date | None, last_day: date | None) -> DataFrame:
     suspects = current_list(inputs, warehouse, "potential_fraudsters")
-    return clean_population(_events(inputs, first_day, last_day), suspects)
+    return clean_events(_events(inputs, first_day, last_day), suspects)
 
 
 def _store_rules(warehouse: Warehouse, trusted: ValueCounts) -> Report:

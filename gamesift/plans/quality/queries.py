@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamesift.functions.numbers import number_text
-from gamesift.operators.filters import clean_population
+from gamesift.operators.filters import clean_events
 from gamesift.operators.quality import drift, profiles, rulebook
 from gamesift.operators.quality.audits import audit, audit_by_version
 from gamesift.operators.quality.sampling import SAMPLE_MODES
@@ -57,7 +57,7 @@ def new_value_drift(
     spark: SparkSession, data_dir: str, *, old_version: float = TRUSTED_VERSION, new_version: float = NEW_VERSION
 ) -> DataFrame:
     """The values that only the new version sends, per event parameter."""
-    events = _clean_events(spark, data_dir)
+    events = _checked_events(spark, data_dir)
     columns = parameters(events, exclude=jobs.TIME_COLUMNS)
     return drift.unseen_values(compare_values(events, columns, is_version(old_version), is_version(new_version)))
 
@@ -66,7 +66,7 @@ def column_changes(
     spark: SparkSession, data_dir: str, *, old_version: float = TRUSTED_VERSION, new_version: float = NEW_VERSION
 ) -> DataFrame:
     """The event parameters that appeared or vanished with the new version."""
-    events = _clean_events(spark, data_dir)
+    events = _checked_events(spark, data_dir)
     sides = (is_version(old_version), is_version(new_version))
     changed = drift.one_sided_columns(events, parameters(events), *sides)
     return drift.appeared_and_vanished(compare_values(events, changed, *sides))
@@ -112,6 +112,6 @@ def audit_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit(Inputs(spark, data_dir).events, rulebook.TIMESTAMPS)
 
 
-def _clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def _checked_events(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    return clean_population(inputs.events, inputs.user_list("potential_fraudsters"))
+    return clean_events(inputs.events, inputs.user_list("potential_fraudsters"))

@@ -16,6 +16,7 @@ from gamesift.operators.retrieval.embedding import Encoder, embed, word_hashing
 from gamesift.operators.retrieval.search import exact_search, has_direction
 from gamesift.plans.steps import Report
 from gamesift.sources.inputs import Inputs
+from gamesift.sources.scratch import materialize
 from gamesift.sources.tables import Table
 from gamesift.sources.warehouse import Warehouse
 
@@ -117,12 +118,29 @@ def embed_collection(inputs: Inputs, warehouse: Warehouse, encoder: Encoder | No
 def build_contexts(inputs: Inputs, warehouse: Warehouse, matches: int = 8, min_score: float = 0.3) -> Report:
     """Replace `question_contexts`: every question with the catalog passages that suit it best."""
     questions, entries = searchable(inputs)
-    passages = entries.select("entry_id", "related_table", "column_name", "column_description")
-    found = exact_search(questions, entries, matches, min_score).join(
-        passages.toDF("entry_id", "source", "section", "passage"), "entry_id"
-    )
-    asked = inputs.workspace("question").select("document_id", "body").toDF("question_id", "question")
-    return {"questions": warehouse["question_contexts"].replace(assemble_contexts(asked, found))}
+    cited = {"related_table": "source", "column_name": "section", "column_description": "passage"}
+    contexts = _contexts(inputs, questions, entries.withColumnsRenamed(cited), matches, min_score)
+    return {"questions": warehouse["question_contexts"].replace(contexts)}
+
+
+def build_manual_contexts(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    namespace: str = "manuals",
+    matches: int = 8,
+    min_score: float = 0.3,
+    encoder: Encoder | None = None,
+) -> Report:
+    """Replace `manual_contexts`: every question with the sections of `manual_vectors` that suit its text best.
+
+    The encoder must be the one that the manuals were indexed with.
+    """
+    encoded = embed(_question_texts(inputs), "question", encoder).withColumn("index_space", F.lit(namespace))
+    section_id = F.format_string("%d/%09d", "document_id", "section_index")
+    sections = warehouse["manual_vectors"].read().withColumn("entry_id", section_id)
+    sections = sections.withColumnsRenamed({"title": "section", "content": "passage"})
+    contexts = _contexts(inputs, materialize(encoded, "questions"), sections, matches, min_score)
+    return {"questions": warehouse["manual_contexts"].replace(contexts)}
 
 
 def searchable(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
@@ -132,6 +150,16 @@ def searchable(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     return questions.where(has_direction(CATALOG_VECTOR_SIZE)), entries.where(has_direction(CATALOG_VECTOR_SIZE))
 
 
+def _question_texts(inputs: Inputs) -> DataFrame:
+    return inputs.workspace("question").select("document_id", "body").toDF("question_id", "question")
+
+
+def _contexts(inputs: Inputs, questions: DataFrame, entries: DataFrame, matches: int, min_score: float) -> DataFrame:
+    passages = entries.select("entry_id", "source", "section", "passage")
+    found = exact_search(questions, entries, matches, min_score).join(passages, "entry_id")
+    return assemble_contexts(_question_texts(inputs), found)
+
+
 def _stored_catalog(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     initial = catalog.current_entries(inputs.catalog("stored")).select(*catalog.CATALOG_COLUMNS)
     return warehouse["column_catalog"].read_or(initial)

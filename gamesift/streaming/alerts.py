@@ -55,6 +55,8 @@ def sliding_user_alerts(
         has_user() & F.col("loaded_at").between(time, time + interval(grace))
     )
     matched = match_rules(on_time, rules).select("time", "distinct_id", "rule_id", "threshold")
+    # Every arrival moves the clock, or a burst of errors would only be reported once the next error comes.
+    clock = clock.union(events.select("loaded_at"))
     # The offset makes windows end, rather than start, on multiples of the slide.
     windows = F.window("time", duration(window), duration(slide), duration(-window % slide))
     return _count_distinct(matched, clock, "distinct_id", windows, grace).select(

@@ -24,7 +24,8 @@ class Pace:
 
     By default it takes everything that has arrived as one batch and stops. `files_per_batch` works through a
     backlog in steps, which requires that files were written in arrival order. `poll_seconds` keeps it running.
-    `is_final` declares that no more input will come, so that the last windows are closed as well.
+    `is_final` declares that no more input will come, so that the last windows are closed as well;
+    rows that come after all are then dropped as late.
     """
 
     files_per_batch: int | None = None

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from gamesift.operators import filters
 from gamesift.plans.erasure import jobs
 from tests.builders import at, event, player, tuples, values
 from tests.compare import rows_of
@@ -96,7 +97,7 @@ def test_a_repair_that_stops_loses_nothing_and_a_second_one_finds_nothing(make_i
 def test_erasing_rewrites_only_the_dates_of_due_users(
     make_inputs, warehouse, stop_writing, monkeypatch, max_broadcast_users
 ):
-    monkeypatch.setattr(jobs, "MAX_BROADCAST_USERS", max_broadcast_users)
+    monkeypatch.setattr(filters, "MAX_BROADCAST_USERS", max_broadcast_users)
     present = {"2026-01-01": ["kept"], "2026-01-02": ["due", "due", "kept", None], "2026-01-03": ["due"]}
     inputs = make_inputs(
         game_events=[event(user, "merge", at(day)) for day, users in present.items() for user in users],

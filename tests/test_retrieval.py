@@ -151,6 +151,26 @@ def test_reindexing_replaces_a_manuals_sections_and_keeps_vectors_with_their_tex
     assert index({1: "only"}, "a", True) == [("a", "only"), ("b", "elsewhere")]
 
 
+def test_a_question_finds_its_section_in_the_indexed_manuals(make_inputs, warehouse):
+    manual = "# Revenue\nSum the price of each purchase.\n# Retention\nPlayers who return on day seven."
+    documents = [
+        {"document_id": 1, "kind": "manual", "file_name": "metrics.md", "body": manual},
+        {"document_id": 2, "kind": "question", "body": "Which players return on day seven?"},
+        {"document_id": 3, "kind": "question", "body": " "},
+    ]
+    inputs = make_inputs(workspace_docs=documents)
+    jobs.index_manuals(inputs, warehouse)
+    jobs.build_manual_contexts(inputs, warehouse)
+    unanswered, answer = values(warehouse["manual_contexts"].read(), "context")
+    assert unanswered == "" and answer.startswith("[Context 1 - Source: metrics.md, Section: Retention,")
+    assert "Revenue" not in answer
+
+
+def test_blank_documents_are_counted(spark, odd_dir, warehouse):
+    report = jobs.embed_collection(Inputs(spark, odd_dir), warehouse, length_encoder())
+    assert report == {"vectors": 5, "blank_texts": 2}
+
+
 @pytest.fixture
 def catalog_inputs(make_inputs):
     stored = {"same": "kept", "retyped": "described", "bare": " ", "dropped": "gone"}

@@ -10,7 +10,7 @@ from gamesift.plans.expected import expected_sql
 from gamesift.plans.streams import jobs
 from gamesift.sources.inputs import Inputs
 from gamesift.streaming.runner import Pace, StreamJob
-from tests.builders import tuples
+from tests.builders import at, event, rule, tuples, values
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 ARRIVAL_ORDER = {"game_events": ["loaded_at"], "vendor_lines": ["fetched_at", "line_id"]}
@@ -87,6 +87,14 @@ def test_sliding_windows_close_once_and_free_their_state(feed, warehouse, assert
     assert_output("user_alerts", "stream_sliding_users")
 
 
+def test_a_burst_is_reported_as_soon_as_any_traffic_has_moved_on(make_inputs, warehouse):
+    events = [event("a", "crash", at("2026-01-10 12:01")), event("b", "merge", at("2026-01-10 12:16"))]
+    jobs.alert_on_users(
+        make_inputs(game_events=events, alert_rules=[rule("users", "crash", alert_threshold=0.0)]), warehouse
+    )
+    assert values(StreamJob(warehouse, "user_alerts").read_output(), "user_count") == [1]
+
+
 def test_temporary_users_are_matched_across_batches(feed, warehouse, assert_output):
     events = feed("game_events")
     for numbers in (range(3), range(3, FILES)):
