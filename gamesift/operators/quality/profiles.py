@@ -40,13 +40,6 @@ def exact_profile(counts: ValueCounts) -> DataFrame:
     """Nulls, distinct values, lengths and numeric statistics per column. Reads `counts` several times."""
     number, weight = F.col("number"), F.col("occurrences")
     numbers = counts.values.dropna(subset="number")
-    means = numbers.groupBy("column_name").agg((F.sum(number * weight) / F.sum(weight)).alias("mean_value"))
-    squares = F.sum(weight * (number - F.col("mean_value")) ** 2)
-    spreads = (
-        counts.join_columns(means)
-        .groupBy("column_name", "mean_value")
-        .agg(F.sqrt(F.try_divide(squares, F.sum(weight) - 1)).alias("stddev_value"))
-    )
     medians = weighted_medians(numbers.select("column_name", number, weight).toDF("key", "value", "weight"))
     basics = counts.per_column(
         is_unique=F.count_if(weight > 1) == 0,
@@ -59,7 +52,7 @@ def exact_profile(counts: ValueCounts) -> DataFrame:
     distinct = F.col("distinct_count")
     is_fixed_set = (distinct < FIXED_SET_VALUES) | (distinct * 100 < F.col("row_count") * FIXED_SET_PERCENT)
     return (
-        basics.join(spreads, "column_name", "left")
+        basics.join(_means_and_deviations(counts), "column_name", "left")
         .join(medians.toDF("column_name", "median_value"), "column_name", "left")
         .select(
             "column_name",
@@ -149,6 +142,22 @@ def text_class() -> Column:
     return _class_of(TEXT_PATTERNS)
 
 
+def _means_and_deviations(counts: ValueCounts) -> DataFrame:
+    """Takes two passes, since sums of squares would lose all digits on values as large as epoch times."""
+    number, weight = F.col("number"), F.col("occurrences")
+    numbers = counts.values.dropna(subset="number")
+    rough = numbers.groupBy("column_name").agg((F.sum(number * weight) / F.sum(weight)).alias("rough_mean"))
+    offset = number - F.col("rough_mean")
+    return (
+        counts.join_columns(rough)
+        .groupBy("column_name")
+        .agg(
+            (F.max("rough_mean") + F.sum(weight * offset) / F.sum(weight)).alias("mean_value"),
+            F.sqrt(F.try_divide(F.sum(weight * offset * offset), F.sum(weight) - 1)).alias("stddev_value"),
+        )
+    )
+
+
 def _class_of(classes: Mapping[str, str]) -> Column:
     label = first_label({name: fits(F.col("text"), pattern) for name, pattern in classes.items()})
     return F.when(F.col("number").isNull(), label)

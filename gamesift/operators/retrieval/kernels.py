@@ -118,20 +118,24 @@ def _copy_numbers(matrix: np.ndarray) -> np.ndarray:
 def _short_list(
     asked: np.ndarray, stored: np.ndarray, k: int, metric: str, min_score: float
 ) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that may be among the best, from single-precision products with leeway for their rounding."""
     if metric == "cosine":
         asked, stored = unit_rows(asked), unit_rows(stored)
+    longest = max(np.linalg.norm(side, axis=1).max() for side in (asked, stored)) or 1.0
+    asked, stored = ((side / longest).astype(np.float32) for side in (asked, stored))
+    leeway = 4 * (stored.shape[1] + 4) * np.finfo(np.float32).eps
+    least_product = np.float32(np.clip(min_score / longest**2, -2, 2))
     squared_lengths = (stored**2).sum(axis=1)
-    leeway = 1e-9 * max(squared_lengths.max(), (asked**2).sum(axis=1).max())
-    # Each of k disjoint runs of entries has a best score, so the k-th best is at least the lowest of those.
-    runs = np.linspace(0, len(stored), min(k, len(stored)), endpoint=False).astype(int)
+    # The k-th best of the best scores of disjoint runs of entries is a cheap floor for the k-th best of all.
+    runs = np.linspace(0, len(stored), min(4 * k, len(stored)), endpoint=False).astype(int)
     pairs = []
     for start in range(0, len(asked), ROWS_PER_PRODUCT):
         closeness = asked[start : start + ROWS_PER_PRODUCT] @ stored.T
         if metric == "euclidean":
             closeness -= squared_lengths / 2
-        floor = np.maximum.reduceat(closeness, runs, axis=1).min(axis=1, keepdims=True)
+        floor = np.sort(np.maximum.reduceat(closeness, runs, axis=1))[:, [-min(k, len(runs))]]
         if metric != "euclidean":
-            floor = np.maximum(floor, min_score)
+            floor = np.maximum(floor, least_product)
         pairs.append(np.flatnonzero(closeness >= floor - leeway) + start * len(stored))
     return np.divmod(np.concatenate(pairs), len(stored))
 

@@ -92,13 +92,16 @@ def approximate_search(
     compared only with the cells whose centroid is nearly as close as its best one. How near is measured rather
     than guessed: a sample of questions is searched exactly, and the margin is set to reach their matches.
     """
-    questions, entries = questions.select("question_id", "embedding"), entries.select("entry_id", "embedding")
-    cells = min(2 * math.isqrt(entries.count()), MAX_CELLS)
-    if cells == 0 or questions.isEmpty():
+    questions = questions.select("question_id", "embedding")
+    entries = entries.select("entry_id", "embedding")
+    question_count, entry_count = questions.count(), entries.count()
+    if question_count == 0 or entry_count == 0:
         return exact_search(questions, entries, k, min_score, namespace=None)
-    training = _repeatable_sample(entries, "entry_id", cells * TRAINING_VECTORS_PER_CELL).toArrow()
-    centroids = kernels.train_centroids(to_matrix(training["embedding"]), cells)
-    margin = _calibrate_margin(questions, entries, centroids, k, min_score, recall)
+    cells = min(2 * math.isqrt(entry_count), MAX_CELLS)
+    training = _repeatable_sample(entries, "entry_id", entry_count, cells * TRAINING_VECTORS_PER_CELL)
+    centroids = kernels.train_centroids(to_matrix(training.toArrow()["embedding"]), cells)
+    sample = _repeatable_sample(questions, "question_id", question_count, CALIBRATION_QUESTIONS)
+    margin = _calibrate_margin(materialize(sample, "calibration"), entries, centroids, k, min_score, recall)
 
     @F.arrow_udf("bigint")
     def home_cell(vectors: pa.Array) -> pa.Array:
@@ -130,15 +133,16 @@ def _with_block_counts(sides: dict[str, DataFrame], namespace: str | None, tile_
     return {side: rows.join(blocks, namespace).withColumn("space", F.col(namespace)) for side, rows in sides.items()}
 
 
-def _repeatable_sample(rows: DataFrame, id_column: str, size: int) -> DataFrame:
-    return rows.orderBy(F.xxhash64(id_column), id_column).limit(size)
+def _repeatable_sample(rows: DataFrame, id_column: str, row_count: int, size: int) -> DataFrame:
+    """About `size` rows, thinned out by hash before they are gathered, and always the same for the same ids."""
+    id_hash = F.xxhash64(id_column)
+    return rows.where(F.pmod(id_hash, F.lit(row_count)) < size).orderBy(id_hash, id_column).limit(size)
 
 
 def _calibrate_margin(
-    questions: DataFrame, entries: DataFrame, centroids: np.ndarray, k: int, min_score: float, recall: float
+    sample: DataFrame, entries: DataFrame, centroids: np.ndarray, k: int, min_score: float, recall: float
 ) -> float:
     """The smallest margin that reaches the cells of `recall` of a question sample's true matches."""
-    sample = materialize(_repeatable_sample(questions, "question_id", CALIBRATION_QUESTIONS), "calibration")
     matches = (
         exact_search(sample, entries, k, namespace=None)
         .join(sample.withColumnRenamed("embedding", "asked"), "question_id")

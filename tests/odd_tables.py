@@ -11,11 +11,11 @@ from datetime import datetime, timedelta
 
 from tests.builders import at, event, line, listed, rule
 
-DAYS = (
-    *("2025-02-28", "2025-03-01", "2025-03-02", "2025-04-17", "2025-05-14", "2025-05-15", "2025-08-12", "2025-08-13"),
-    *("2025-10-20", "2025-12-06", "2025-12-20", "2025-12-21", "2025-12-31", "2026-01-01", "2026-01-06", "2026-01-07"),
-    *("2026-01-12", "2026-01-13", "2026-01-17", "2026-01-18", "2026-01-19", "2026-01-20", "2026-01-21"),
-)
+DAYS = """
+    2025-02-28 2025-03-01 2025-03-02 2025-04-17 2025-05-14 2025-05-15 2025-08-12 2025-08-13
+    2025-10-20 2025-12-06 2025-12-20 2025-12-21 2025-12-31 2026-01-01 2026-01-06 2026-01-07
+    2026-01-12 2026-01-13 2026-01-17 2026-01-18 2026-01-19 2026-01-20 2026-01-21
+""".split()
 GAPS_MS = (0, 0, 0, 1, 999, 1000, 7999, 8000, 60_000, 120_000, 120_001, 300_000, 600_000, 600_001, 1_800_000, 1_800_001)
 DELAYS_S = (0, 0, 0, 1, 60, 300, 300.001, 600, -1, 48 * 3600, 48 * 3600 + 1, 4 * 86_400)
 USERS = (*(f"{number:024x}" for number in range(1, 56)), "", "Ünïcode", "a-b_c")
@@ -63,41 +63,56 @@ PARAMETERS = {
     "task_cycle": (1, 1, 1, 0),
     "goal_item_id_1": (5.0, 5.0, 7.0, 7.5),
     "server_segments": ("new", "new, payer ,new", "new,", "", "New"),
-    "screen_name": ("board", "shop", " \t", " ", "😀", "￿"),
+    "screen_name": ("board", "shop", " \t", "\xa0", "😀", "\uffff"),
     "mp_os_version": ("17.1", " 17.1.2\n", "17", "1.2.3.4", "Android OS 9\nx", "Android OS ", "١.٢"),
     "version_hash": ("a" * 32, "A" * 32, "a" * 32 + "\n"),
     "stickers_state": ("3/9", " 009/9 ", "10/9", "0/0", "0/01", "-1/5", "1/2/3", "1 /2", ""),
     "reward_center": ("[]", "[1, 4.0, 1e2]", "[0]", "[1.5]", '["1"]', "[true]", "[null]", "1", "[1] x", "[1", " [2] "),
     "click_on_screen": (
-        *(
-            '[{"tap_count": 2}]',
-            '[{"tap_count": 2.0}]',
-            '[{"tap_count": null, "threshold": 1}]',
-            '[{"threshold": 0.5}]',
-        ),
-        *('[{"target_path": "a", "timestamp": 1, "x": 1.5, "y": -2}]', '[{"x": 1, "threshold": "1"}]', "[[]]", "{}"),
+        '[{"tap_count": 2}]',
+        '[{"tap_count": 2.0}]',
+        '[{"tap_count": null, "threshold": 1}]',
+        '[{"threshold": 0.5}]',
+        '[{"target_path": "a", "timestamp": 1, "x": 1.5, "y": -2}]',
+        '[{"x": 1, "threshold": "1"}]',
+        "[[]]",
+        "{}",
         '[{"target_path": 1, "timestamp": 1, "x": 1, "y": 1, "threshold": 1}]',
     ),
     "presented_offers_string": tuple(
         json.dumps([{"sku": "a.b_1", "original_price": None, "currency": None, "type": "Free"} | change])
         for change in (
-            *(
-                {},
-                {"original_price": " 4.99"},
-                {"original_price": 2},
-                {"original_price": "x"},
-                {"original_price": True},
-            ),
-            *({"currency": "EUR"}, {"currency": "JPY"}, {"sku": ""}, {"sku": 5}, {"type": None}),
+            {},
+            {"original_price": " 4.99"},
+            {"original_price": 2},
+            {"original_price": "x"},
+            {"original_price": True},
+            {"currency": "EUR"},
+            {"currency": "JPY"},
+            {"sku": ""},
+            {"sku": 5},
+            {"type": None},
         )
     ),
     "received_stickers_list": (
-        *('["slot_1: 8, 2, True"]', '[" slot_12 :08,0, regular ,False "]', '["slot_1: 0, 2, True"]', "[]", "[1]"),
-        *('["slot_1: 8, 2, true"]', '["slot_1: 8: 2, True"]', '["slot_: 8, 2, True"]', '["slot_1: 8, 2, True", ""]'),
+        '["slot_1: 8, 2, True"]',
+        '[" slot_12 :08,0, regular ,False "]',
+        '["slot_1: 0, 2, True"]',
+        "[]",
+        "[1]",
+        '["slot_1: 8, 2, true"]',
+        '["slot_1: 8: 2, True"]',
+        '["slot_: 8, 2, True"]',
+        '["slot_1: 8, 2, True", ""]',
     ),
     "pack_rarities_weights": (
-        *('["slot_1_rarity_2: 1"]', '["slot_rarity_: 5e-1"]', '["slot_1_missing_probability :0"]'),
-        *('["slot_1_rarity_2: 1.01"]', '["slot_1: 0.5"]', '["x_rarity_1: 0.5"]', '["slot_1_rarity_2: NaN"]'),
+        '["slot_1_rarity_2: 1"]',
+        '["slot_rarity_: 5e-1"]',
+        '["slot_1_missing_probability :0"]',
+        '["slot_1_rarity_2: 1.01"]',
+        '["slot_1: 0.5"]',
+        '["x_rarity_1: 0.5"]',
+        '["slot_1_rarity_2: NaN"]',
     ),
 }
 
@@ -119,7 +134,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "column_catalog": maker.numbered("catalog_id", maker.catalog()),
         "workspace_docs": maker.numbered("document_id", maker.calendar() + maker.manuals() + maker.questions()),
         "documents": maker.numbered(
-            "doc_id", [{"text": text} for text in (None, " \n", "a b", "a b", "...", " ", "語")]
+            "doc_id", [{"text": text} for text in (None, " \n", "a b", "a b", "...", "\xa0", "語")]
         ),
     }
 
@@ -178,18 +193,18 @@ class _Maker(random.Random):
         loaded = time + timedelta(seconds=self.choice(DELAYS_S))
         client = loaded + timedelta(days=self.pick(0, -5, 1, -2500, 600), milliseconds=self.pick(-1, 0, 1))
         written = (
-            *(
-                client.isoformat(),
-                f"{client:%Y-%m-%d %H:%M:%S}",
-                f"{client:%Y-%m-%dT%H:%M:%S}-0130",
-                f"{client:%Y-%m-%d}",
-            ),
-            *(
-                f"{client.timestamp():.3f}",
-                f" {client.timestamp() * 1000:.0f}.250\n",
-                f"{client.timestamp() * 1000:.0f}.125",
-            ),
-            *("1.7e9", "2026-02-30T00:00:00Z", "2026-01-01T24:00:00", "NaN", ""),
+            client.isoformat(),
+            f"{client:%Y-%m-%d %H:%M:%S}",
+            f"{client:%Y-%m-%dT%H:%M:%S}-0130",
+            f"{client:%Y-%m-%d}",
+            f"{client.timestamp():.3f}",
+            f" {client.timestamp() * 1000:.0f}.250\n",
+            f"{client.timestamp() * 1000:.0f}.125",
+            "1.7e9",
+            "2026-02-30T00:00:00Z",
+            "2026-01-01T24:00:00",
+            "NaN",
+            "",
         )
         fields |= {
             "loaded_at": loaded, "mp_country_code": self.choice(COUNTRIES), "timestamp_client": self.choice(written)

@@ -15,8 +15,8 @@ from tests.builders import evaluate
 
 
 def test_trimming_strips_line_breaks_but_no_other_unicode_spaces(spark):
-    assert evaluate(spark, trimmed, [" \t a b\r\n", " a", None]) == ["a b", " a", None]
-    assert evaluate(spark, is_blank, [None, " \n", " "]) == [True, True, False]
+    assert evaluate(spark, trimmed, [" \t a b\r\n", "\xa0a", None]) == ["a b", "\xa0a", None]
+    assert evaluate(spark, is_blank, [None, " \n", "\xa0"]) == [True, True, False]
 
 
 def test_a_pattern_must_cover_a_final_line_break(spark):

@@ -1,6 +1,7 @@
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +9,7 @@ from gamesift.operators.frames import literal_frame
 from gamesift.operators.retrieval import context, search
 from gamesift.operators.retrieval.documents import overlapping_chunks
 from gamesift.operators.retrieval.embedding import embed
+from gamesift.operators.retrieval.kernels import nearest_in_tile
 from gamesift.plans.expected import expected_sql
 from gamesift.plans.retrieval import jobs, queries
 from gamesift.sources.inputs import Inputs
@@ -49,6 +51,18 @@ def test_tiled_search_equals_brute_force_with_copies_and_a_filter(spark, metric)
     assert tuples(found, "question_id", "match_rank", "entry_id", "score") == expected
 
 
+@pytest.mark.parametrize("metric", search.METRICS)
+@pytest.mark.parametrize("scale", [1e-30, 1, 1e30])
+def test_a_tile_tells_apart_scores_that_single_precision_cannot(metric, scale):
+    generator = np.random.default_rng(3)
+    vectors = (scale * (generator.normal(size=32) + generator.normal(0, 1e-5, (400, 32)))).astype("f")
+    asked, stored = vectors[:20], vectors[20:]
+    questions = pa.table({"question_id": range(len(asked)), "embedding": list(asked)})
+    entries = pa.table({"entry_id": range(len(stored)), "embedding": list(stored)})
+    found = nearest_in_tile(questions, entries, 3, metric, -np.inf)["entry_id"].to_pylist()
+    assert found == [id_ for question in asked for id_ in np.argsort(-true_scores(question, stored, metric))[:3]]
+
+
 def test_approximate_search_keeps_its_recall_on_questions_it_was_not_calibrated_with(spark, monkeypatch):
     monkeypatch.setattr(search, "CALIBRATION_QUESTIONS", 100)
     generator = np.random.default_rng(2)

@@ -1,5 +1,6 @@
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from gamesift.operators.frames import literal_frame
 from gamesift.operators.merging import backfill_columns, delete_where, merge_snapshots, update_by_key, upsert
 from gamesift.sources.exports import read_export, write_export
-from gamesift.sources.scratch import materialize, stage
+from gamesift.sources.scratch import materialize, scratch_folder, stage
 from gamesift.sources.tables import Table
 from tests.builders import at, tuples, values
 
@@ -82,6 +83,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path, monkeypat
     assert all(str(tmp_path) in file for file in materialize(spark.range(3), "numbers").inputFiles())
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "anything")
+
+
 def test_staging_counts_rows_even_if_none_is_kept_and_leaves_no_files(spark):
     with stage(spark.range(10), F.col("id") < 0, odd=F.col("id") % 2 == 1) as (kept, counts):
         assert (kept.count(), counts) == (0, {"odd": 5})
