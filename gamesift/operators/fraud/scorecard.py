@@ -1,6 +1,9 @@
 """Combining the fraud patterns into one row per suspect."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Mapping
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamesift.functions.logic import first_label, named
@@ -10,7 +13,8 @@ from gamesift.operators.frames import union_all
 from gamesift.operators.fraud import balance_patterns, daily_patterns, purchase_patterns
 from gamesift.operators.fraud.daily_patterns import hinted_events
 from gamesift.operators.fraud.policy import DEFAULT_POLICY, FLAGS, PATTERNS, FraudPolicy
-from gamesift.sources.scratch import materialize_all
+from gamesift.parallel import concurrently
+from gamesift.sources.scratch import materialize
 
 PLAYER_COLUMNS = (
     "distinct_id",
@@ -58,22 +62,12 @@ def gather_evidence(
     The log is scanned four times rather than once per pattern, and never shuffled as a whole: for the daily
     patterns, for the purchases, and twice for the few players whose balances deserve a closer look.
     """
-    daily, purchases = materialize_all(
-        daily=daily_patterns.evaluate_together(events, population, DAILY_PATTERNS, policy),
-        purchases=purchase_patterns.purchase_events(events),
-    )
-    swinging, peaking = (hinted_events(events, daily, hint) for hint in ("balance_swing", "tutorial_peak"))
-    findings = {
-        "large_jump": balance_patterns.balance_jumps(swinging, policy),
-        "high_tutorial_balance": balance_patterns.high_tutorial_balance(peaking, policy),
-        "rapid_purchases": purchase_patterns.rapid_purchases(purchases, policy),
-        "purchase_flow_anomaly": purchase_patterns.purchase_flow_anomalies(purchases, policy),
-        "refund_abuse": purchase_patterns.refund_abuse(purchases, store_orders, policy),
-        "multiple_chapter1_purchases": purchase_patterns.first_chapter_purchases(purchases, population, policy),
-        "duplicate_transaction": purchase_patterns.duplicate_transactions(purchases, policy),
+    branches = {
+        "play": lambda: _play_findings(events, population, policy),
+        "purchases": lambda: _purchase_findings(events, population, store_orders, policy),
     }
-    matches = [_daily_columns(daily), *(_pattern_columns(pattern, found) for pattern, found in findings.items())]
-    stacked = union_all(matches).withColumn("penny_purchase_flag", F.col("suspicious_purchase_is_repeated").cast("int"))
+    stacked = union_all(concurrently(events.sparkSession, branches).values())
+    stacked = stacked.withColumn("penny_purchase_flag", F.col("suspicious_purchase_is_repeated").cast("int"))
     flags = {flag: F.expr(f"coalesce(max({flag}), 0)") for flag in FLAGS}
     details = (F.expr(f"max({column}) AS {column}") for column in stacked.columns[1:] if column not in FLAGS)
     return stacked.groupBy("distinct_id").agg(*named(flags), sum(flags.values()).alias("total_fraud_flags"), *details)
@@ -99,9 +93,40 @@ def flag_total() -> Column:
     return F.expr(" + ".join(FLAGS))
 
 
-def _pattern_columns(pattern: str, found: DataFrame) -> DataFrame:
-    evidence = (f"{column} AS {pattern}_{column}" for column in found.columns[1:])
-    return found.selectExpr("distinct_id", f"1 AS {pattern}_flag", *evidence)
+def _play_findings(events: DataFrame, population: DataFrame, policy: FraudPolicy) -> DataFrame:
+    daily = materialize(daily_patterns.evaluate_together(events, population, DAILY_PATTERNS, policy), "daily")
+    swinging = hinted_events(events, daily, "balance_swing")
+    peaking = hinted_events(events, daily, "tutorial_peak")
+    patterns = {
+        "large_jump": lambda: balance_patterns.balance_jumps(swinging, policy),
+        "high_tutorial_balance": lambda: balance_patterns.high_tutorial_balance(peaking, policy),
+    }
+    return union_all([_daily_columns(daily), _run_patterns(events.sparkSession, patterns)])
+
+
+def _purchase_findings(
+    events: DataFrame, population: DataFrame, store_orders: DataFrame, policy: FraudPolicy
+) -> DataFrame:
+    purchases = materialize(purchase_patterns.purchase_events(events), "purchases")
+    patterns = {
+        "rapid_purchases": lambda: purchase_patterns.rapid_purchases(purchases, policy),
+        "purchase_flow_anomaly": lambda: purchase_patterns.purchase_flow_anomalies(purchases, policy),
+        "refund_abuse": lambda: purchase_patterns.refund_abuse(purchases, store_orders, policy),
+        "multiple_chapter1_purchases": lambda: purchase_patterns.first_chapter_purchases(purchases, population, policy),
+        "duplicate_transaction": lambda: purchase_patterns.duplicate_transactions(purchases, policy),
+    }
+    return _run_patterns(events.sparkSession, patterns)
+
+
+def _run_patterns(spark: SparkSession, patterns: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
+    """Compute the patterns side by side, and stack their rows with each one's flag and evidence columns."""
+
+    def run(pattern: str) -> DataFrame:
+        found = materialize(patterns[pattern](), pattern)
+        evidence = (f"{column} AS {pattern}_{column}" for column in found.columns if column != "distinct_id")
+        return found.selectExpr("distinct_id", f"1 AS {pattern}_flag", *evidence)
+
+    return union_all(concurrently(spark, {pattern: partial(run, pattern) for pattern in patterns}).values())
 
 
 def _daily_columns(daily: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Properties of the physical plans that decide whether a query holds up on large, skewed data."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
 
+from gamesift.operators.fraud import scorecard
 from gamesift.plans.fraud.jobs import find_suspects
 from gamesift.plans.index import all_queries
 from gamesift.sources.inputs import Inputs
@@ -68,8 +70,11 @@ def test_a_fraud_pattern_pushes_its_period_and_events_into_the_scan(plan):
     assert "GreaterThanOrEqual(event_date,2025-03-01)" in pushed and "In(mp_event_name" in pushed
 
 
-def test_after_its_two_shared_scans_the_scorecard_reads_the_log_only_twice(spark, odd_dir, plan):
-    assert len(re.findall(r"Location: .*game_events", plan(find_suspects(Inputs(spark, odd_dir))))) == 2
+def test_fifteen_fraud_patterns_share_four_scans_of_the_log(spark, odd_dir, plan):
+    with patch.object(scorecard, "materialize", wraps=scorecard.materialize) as materialize:
+        suspects = find_suspects(Inputs(spark, odd_dir))
+    frames = [suspects, *(call.args[0] for call in materialize.call_args_list)]
+    assert sum(len(re.findall(r"Location: .*game_events", plan(frame))) for frame in frames) == 4
 
 
 def test_each_export_line_is_parsed_once(plan):
