@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from gamesift.functions.logic import is_true, named
 from gamesift.functions.numbers import money_total
+from gamesift.functions.text import or_unknown
 from gamesift.functions.times import period_start
-from gamesift.operators.frames import join_null_safe, union_all
+from gamesift.operators.frames import union_all
 
 # The cohort ages, in days, at which outcomes are measured.
 HORIZONS = (0, 1, 3, 7, 14, 21, 30, 45, 60, 75, *range(90, 361, 30))
-CELL = ("install_date", "platform", "country", "mediasource", "campaign_name", "media_type")
+CAMPAIGN = ("platform", "country", "mediasource", "campaign_name", "media_type")
+CELL = ("install_date", *CAMPAIGN)
 PLAYER_NAMES = {"first_platform": "platform", "first_country": "country", "first_mediasource": "mediasource"}
 
 # Each measure of a horizon, and whether it counts all days up to the horizon or that day alone.
@@ -38,10 +40,9 @@ def with_install_periods(rows: DataFrame) -> DataFrame:
 
 def cohort_cells(players: DataFrame, costs: DataFrame) -> DataFrame:
     """Installs and spend per `CELL`. Spend without installs and installs without spend both stay."""
-    installs = players.withColumnsRenamed(PLAYER_NAMES).dropna(subset="install_date").select(*CELL, "distinct_id")
-    spend = costs.withColumnRenamed("cost_date", "install_date").select(*CELL, "net_share", "cost", "rt_cost")
+    spend = _in_cells(costs.withColumnRenamed("cost_date", "install_date"), "net_share", "cost", "rt_cost")
     cells = (
-        union_all([installs, spend])
+        union_all([_installs(players), spend])
         .groupBy(*CELL)
         .agg(
             F.when(F.bool_or(F.col("net_share") == "fixed_15"), "fixed_15").otherwise("actual").alias("net_share"),
@@ -78,7 +79,7 @@ def cohort_cube(
     is_on_horizon = age.isin(*horizons)
     steps = (
         days.select("distinct_id", "event_date", "count_purchases", "purchase_revenue", "ad_revenue")
-        .join(players.withColumnsRenamed(PLAYER_NAMES).select("distinct_id", *CELL), "distinct_id")
+        .join(_installs(players), "distinct_id")
         .withColumn("age", F.datediff("event_date", "install_date"))
         .where(age >= 0)
         .withColumn("first_paid", first_paid_age)
@@ -98,4 +99,13 @@ def cohort_cube(
     }
     measures |= {"ltv_total_net_revenue": F.sum("total_net_revenue"), "ltv_ftds": F.sum("ftds")}
     outcomes = steps.groupBy(*CELL).agg(*named(measures))
-    return join_null_safe(cohort_cells(players, costs), outcomes, CELL, "left").fillna(0, list(measures))
+    return cohort_cells(players, costs).join(outcomes, list(CELL), "left").fillna(0, list(measures))
+
+
+def _installs(players: DataFrame) -> DataFrame:
+    return _in_cells(players.withColumnsRenamed(PLAYER_NAMES).dropna(subset="install_date"), "distinct_id")
+
+
+def _in_cells(rows: DataFrame, *columns: str) -> DataFrame:
+    """A missing dimension becomes 'Unknown', so that reports can show it and filter on it."""
+    return rows.select("install_date", *(or_unknown(dimension).alias(dimension) for dimension in CAMPAIGN), *columns)

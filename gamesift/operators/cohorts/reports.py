@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gamesift.functions.logic import named
 from gamesift.functions.numbers import or_zero, percent, ratio, rounded_quotient, total
 from gamesift.functions.times import GRAINS, period_start, periods_of
-from gamesift.operators.cohorts.cube import CELL, HORIZONS, MEASURES
+from gamesift.operators.cohorts.cube import CAMPAIGN, HORIZONS, MEASURES
 from gamesift.operators.filters import dimension_values
 
 LIFETIME = "ltv"
@@ -143,9 +143,9 @@ def periods_ago(today: date, grain: str, count: int) -> Column:
 
 def filter_options(cells: DataFrame, today: date) -> DataFrame:
     """Every `label` that occurs in each campaign `dimension`, with its `installs`; spend alone lists it too."""
-    dimensions = {name: F.col(name) for name in CELL if name != "install_date"}
+    dimensions = {name: F.col(name) for name in CAMPAIGN}
     options = dimension_values(cells.where(F.col("install_date") < today), dimensions, F.col("installs"))
-    return options.dropna(subset="label").withColumnRenamed("users", "installs")
+    return options.withColumnRenamed("users", "installs")
 
 
 def monthly_spend(cells: DataFrame, today: date) -> DataFrame:

@@ -17,6 +17,10 @@ WITH horizons AS (
     GROUP BY ALL
     UNION ALL BY NAME
     SELECT day, cost_date AS install_date, marketing_costs.* EXCLUDE (cost_id, cost_date) FROM horizons, marketing_costs
+), labelled AS (
+    SELECT coalesce(COLUMNS(['platform', 'country', 'mediasource', 'campaign_name', 'media_type']), 'Unknown') AS '\0',
+           * EXCLUDE (platform, country, mediasource, campaign_name, media_type)
+    FROM parts
 )
 SELECT install_date, platform, country, mediasource, campaign_name, media_type, day,
        coalesce('d' || day, 'ltv') AS horizon,
@@ -26,6 +30,6 @@ SELECT install_date, platform, country, mediasource, campaign_name, media_type,
        count(*) FILTER (has_paid) AS ftds, count(*) FILTER (ever_paid) AS ltv_ftds,
        CASE WHEN day IS NOT NULL THEN count(*) FILTER (returned) END AS retained,
        CASE WHEN day IS NOT NULL THEN count(*) FILTER (returned AND ever_paid) END AS retained_payers
-FROM parts
+FROM labelled
 WHERE install_date IS NOT NULL
 GROUP BY install_date, platform, country, mediasource, campaign_name, media_type, day

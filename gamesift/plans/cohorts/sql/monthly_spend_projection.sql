@@ -1,7 +1,8 @@
 WITH days AS (
-    SELECT cost_date AS day, platform, coalesce(cost, 0)::DECIMAL(32, 6) AS usd FROM marketing_costs
+    SELECT cost_date AS day, coalesce(platform, 'Unknown') AS platform, coalesce(cost, 0)::DECIMAL(32, 6) AS usd
+    FROM marketing_costs
     UNION ALL
-    SELECT install_date, first_platform, 0 FROM players
+    SELECT install_date, coalesce(first_platform, 'Unknown'), 0 FROM players
 ), months AS (
     SELECT date_trunc('month', day)::DATE AS spend_month, platform, grouping(platform) = 1 AS is_total,
            sum(usd) AS usd, count(DISTINCT day) AS days_with_data

@@ -3,10 +3,15 @@
 import re
 from pathlib import Path
 
+import pytz
+
 FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def expected_sql(name: str) -> str:
     """The statement in `<name>.sql`, with each `{{other}}` replaced by that file's statement in parentheses."""
+    if name == "country_codes":
+        # The assigned ISO 3166-1 alpha-2 codes, as the time zone database lists them.
+        return ", ".join(f"'{code}'" for code in sorted(pytz.country_names))
     text = FILES[name].read_text(encoding="utf-8").strip()
     return re.sub(r"\{\{(\w+)\}\}", lambda include: f"(\n{expected_sql(include[1])}\n)", text)

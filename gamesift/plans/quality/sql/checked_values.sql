@@ -21,13 +21,8 @@ WITH prepared AS (
         WHEN column_name = 'payment_platform' THEN ('sets', bare IN ('apple', 'stash', 'googleplay'))
         WHEN column_name = 'currency'
             THEN ('sets', bare IN ('USD', 'GBP', 'EUR', 'CAD', 'BRL', 'INR', 'AUD', 'JPY', 'UAH', 'ILS'))
-        -- The assigned ISO 3166-1 alpha-2 codes, by first letter.
-        WHEN column_name = 'mp_country_code' THEN ('sets', bare SIMILAR TO concat_ws('|',
-            '(?i)A[DEFGILMOQRSTUWXZ]', 'B[ABDEFGHIJLMNOQRSTVWYZ]', 'C[ACDFGHIKLMNORUVWXYZ]', 'D[EJKMOZ]', 'E[CEGHRST]',
-            'F[IJKMOR]', 'G[ABDEFGHILMNPQRSTUWY]', 'H[KMNRTU]', 'I[DELMNOQRST]', 'J[EMOP]', 'K[EGHIMNPRWYZ]',
-            'L[ABCIKRSTUVY]', 'M[ACDEFGHKLMNOPQRSTUVWXYZ]', 'N[ACEFGILOPRUZ]', 'OM', 'P[AEFGHKLMNRSTWY]', 'QA',
-            'R[EOSUW]', 'S[ABCDEGHIJKLMNORSTVXYZ]', 'T[CDFGHJKLMNORTVWZ]', 'U[AGMSYZ]', 'V[ACEGINU]', 'W[FS]', 'Y[ET]',
-            'Z[AMW]'))
+        WHEN column_name = 'mp_country_code'
+            THEN ('sets', bare SIMILAR TO '[A-Za-z]{2}' AND upper(bare) IN {{country_codes}})
         WHEN column_name IN ('is_turbo_tip_jar', 'end_of_content') THEN ('sets', number IN (0, 1))
         WHEN column_name = 'mode_status' THEN ('sets', number IN (0, 1, 2))
         WHEN column_name = 'server_segments' THEN ('sets', text || ',' SIMILAR TO '(\s*(new|payer|lapsed|tester)\s*,)+')
