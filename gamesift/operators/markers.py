@@ -20,7 +20,7 @@ def marker_batches(
 ) -> DataFrame:
     """One row per request: its `distinct_ids` and a `body` that is a JSON array of their profile updates.
 
-    Ids are hashed into buckets of a few thousand and cut into batches there, which fills nearly all batches
+    Ids are hashed into buckets of some fifty batches and cut into batches there, which fills nearly all batches
     without a global order. `batch_id` is a digest of the body, so the same request always has the same id.
     `property_prefix` goes before the names of the two profile properties, which keeps several lists apart.
     """
@@ -49,6 +49,6 @@ def marker_batches(
 def batched_updates(batches: DataFrame) -> DataFrame:
     """One row per user in the batches, with that user's own update as `payload`."""
     payloads = F.from_json("body", "array<string>").alias("payload")
-    return batches.select(
-        "*", F.inline(F.arrays_zip(F.col("distinct_ids").alias("distinct_id"), payloads))
-    ).select("list_name", "distinct_id", "marker", "updated_at", "payload", "batch_id")
+    updates = F.inline(F.arrays_zip(F.col("distinct_ids").alias("distinct_id"), payloads))
+    per_user = batches.select("*", updates)
+    return per_user.select("list_name", "distinct_id", "marker", "updated_at", "payload", "batch_id")

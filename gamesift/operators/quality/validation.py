@@ -22,10 +22,10 @@ def learn_rules(trusted: ValueCounts) -> DataFrame:
     number = F.col("number")
     distinct = F.col("distinct_count")
     kind = F.col("rule_kind")
-    has_one_class = (F.count("class") == F.count("occurrences")) & (F.min("class") == F.max("class"))
-    columns = trusted.with_columns(**{"class": profiles.text_class()}).per_column(
+    has_one_class = (F.count("text_class") == F.count("occurrences")) & (F.min("text_class") == F.max("text_class"))
+    columns = trusted.with_columns(text_class=profiles.text_class()).per_column(
         epoch_format=profiles.epoch_format(),
-        only_class=F.when(has_one_class, F.min("class")),
+        only_class=F.when(has_one_class, F.min("text_class")),
         is_number=F.count(number) > 0,
         least=F.min(F.coalesce(number, F.length("text"))),
         most=F.max(F.coalesce(number, F.length("text"))),
@@ -78,7 +78,10 @@ def validate(
     known_tickets: Mapping[str, str],
     examples: int = 5,
 ) -> DataFrame:
-    """Per column of the candidate: how many rows keep its rule, and the smallest values that break it."""
+    """Per column of the candidate: how many rows keep its rule, and the smallest values that break it.
+
+    A column that did not exist when the rules were learned is left out.
+    """
     rules = prefer_explicit(rules, explicit).drop("distinct_count")
     allowed = value_sets.withColumn("is_in_set", F.lit(True))
     checked = join_null_safe(candidate.join_columns(rules), allowed, VALUE_KEY, "left")

@@ -110,6 +110,8 @@ def run_tiered_alerts(
 
 def run_query_rules(warehouse: Warehouse, rules: Sequence[QueryRule], run_time: datetime) -> Report:
     """Add one row per tier of each rule to `query_rule_history`. A failing rule gets its error recorded instead."""
+    if len({rule.name for rule in rules}) < len(rules):
+        raise ValueError("every rule needs a name of its own")
 
     def evaluate(rule: QueryRule) -> list[tuple]:
         try:
@@ -125,7 +127,13 @@ def run_query_rules(warehouse: Warehouse, rules: Sequence[QueryRule], run_time:
     return {"tiers": recorded, "errors": {name: error for name, *_, error in history if error}}
 
 
-def run_sql_rules(inputs: Inputs, warehouse: Warehouse, run_time: datetime, rules: Mapping[str, str]) -> Report:
+def run_sql_rules(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    run_time: datetime,
+    rules: Mapping[str, str],
+    tier_thresholds: Mapping[str, int] = tiers.DEFAULT_TIER_THRESHOLDS,
+) -> Report:
     """Run rules written in Spark SQL over the raw tables. `rules` maps each rule's name to its query."""
 
     def query(text: str) -> DataFrame:
@@ -135,7 +143,8 @@ def run_sql_rules(inputs: Inputs, warehouse: Warehouse, run_time: datetime, rule
         # The parentheses admit only queries, not commands such as DROP or INSERT.
         return inputs.spark.sql(f"({text}\n)")
 
-    return run_query_rules(warehouse, [QueryRule(name, partial(query, text)) for name, text in rules.items()], run_time)
+    query_rules = [QueryRule(name, partial(query, text), tier_thresholds) for name, text in rules.items()]
+    return run_query_rules(warehouse, query_rules, run_time)
 
 
 def _rules(inputs: Inputs, kind: str) -> DataFrame:

@@ -76,5 +76,5 @@ def _write_verdicts(warehouse: Warehouse, finished: dict[str, DataFrame]) -> Rep
     path = warehouse.new_export_path("config_verdicts")
     table.replace(combine_audits(finished))
     verdicts = table.read()
-    write_export(verdicts.withColumn("mismatches", F.to_json("mismatches", {"ignoreNullFields": "false"})), path)
+    write_export(verdicts, path)
     return {"export": path, "verdicts": with_total(tally(verdicts, "verdict"))}

@@ -1,7 +1,8 @@
 """Exports as CSV, JSON lines or Parquet that read back unchanged."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 MICROSECOND_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -24,13 +25,19 @@ UNUSED_NULL_MARKER = "\0null\0"
 
 
 def write_export(rows: DataFrame, path: str, file_format: str = "csv", split_by: str | None = None) -> None:
-    """Write the rows to a new folder, with one subfolder per value of `split_by` if that is given."""
+    """Write the rows to a new folder, with one subfolder per value of `split_by` if that is given.
+
+    CSV has no nested types, so arrays and structs go into it as JSON text.
+    """
+    if file_format == "csv":
+        nested = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType | MapType | StructType)]
+        rows = rows.withColumns({name: F.to_json(name, FORMAT_OPTIONS["json"]) for name in nested})
     writer = rows.write.format(file_format).options(**_options(file_format))
     writer.partitionBy([split_by] if split_by else []).save(path)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType, file_format: str = "csv") -> DataFrame:
-    """Read what `write_export` wrote."""
+    """Read what `write_export` wrote. For CSV, the schema must declare nested columns as text."""
     reader = spark.read.format(file_format).options(**_options(file_format), nullValue=UNUSED_NULL_MARKER)
     return reader.schema(schema).load(path)
 
