@@ -14,10 +14,6 @@ REQUIRED_SETTINGS = {
 PREFERRED_SETTINGS = {
     # One player can own a large share of the log, so a skewed join is split even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Stages that parse JSON or write many dates are slow per byte, so small shuffles keep all cores too.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    # Listing a year of day folders takes longer with a task for each than with a few tasks for all.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # Sketches are kept per column and version. Beyond this many groups, 128 by default, Spark sorts instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # The JVM does not compile larger methods, which the wide event log could otherwise give rise to.
@@ -43,10 +39,15 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to an existing session."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    for key, value in PREFERRED_SETTINGS.items():
+    prefer(spark, PREFERRED_SETTINGS)
+    return spark
+
+
+def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of the settings for which the session has no value of its own."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

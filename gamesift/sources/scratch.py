@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     Besides cutting lineage, this tells the planner their true size, so it broadcasts them if they are small.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, label))
+    return _written(rows, f"{scratch_folder(rows.sparkSession, label).path}/rows")
 
 
 def materialize_all(**frames: DataFrame) -> list[DataFrame]:
@@ -48,12 +49,32 @@ def stage(rows: DataFrame, keep: Column, **counted: Column) -> Iterator[tuple[Da
     folder = scratch_folder(rows.sparkSession, "staged")
     observed = rows.observe(counts, *(F.count_if(condition).alias(name) for name, condition in counted.items()))
     try:
-        yield _written(observed.where(keep), folder), counts.get
+        yield _written(observed.where(keep), f"{folder.path}/rows"), counts.get
     finally:
         folder.discard()
 
 
-def _written(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
-    path = f"{folder.path}/rows"
+class Workspace:
+    """Intermediate results that are needed only within a `with` block and are removed at its end."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._folder = scratch_folder(spark, label)
+        self._numbers = count()
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.discard()
+
+    def new_path(self, label: str) -> str:
+        return f"{self._folder.path}/{next(self._numbers)}-{label}"
+
+    def keep(self, rows: DataFrame, label: str) -> DataFrame:
+        """Like `materialize`, for the length of the block."""
+        return _written(rows, self.new_path(label))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
