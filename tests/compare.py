@@ -9,19 +9,16 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from gamesift.sources.inputs import SCHEMAS
-
 JSON_COLUMNS = {"properties"}
 
 
 def run_sql(statement: str, data_dir: str) -> list[dict]:
     """The statement's rows, with the raw tables of the folder as views."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         result = connection.sql(statement)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
