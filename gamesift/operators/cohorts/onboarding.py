@@ -46,7 +46,7 @@ def installs(players: DataFrame) -> DataFrame:
 
 
 def has_platform() -> Column:
-    """Installs whose platform is unknown or 'none' come from tools, and no report shows them."""
+    """Installs whose platform is unknown or 'none' come from test builds, and no report shows them."""
     return ~fits(F.col("platform"), "(?i)none")
 
 

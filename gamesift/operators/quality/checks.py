@@ -28,12 +28,6 @@ MD5_HASH = "[0-9a-f]{32}"
 SHORT_HEX = "[0-9A-Fa-f]{4,10}"
 UUID = "(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})"
 OS_VERSION = r"[0-9]+(?:\.[0-9]+){1,2}|(?s:(?:Android OS|Mac OS X) .*)"
-# An app's private folder on Android, iOS and macOS.
-APP_FOLDERS = (
-    "/data/user/[0-9]+/[^/]+/files",
-    f"/var/mobile/Containers/Data/Application/{UUID}/Documents",
-    "/Users/[^/]+/Library/Application Support/[^/]+",
-)
 
 
 def every(*checks: Check) -> Check:
@@ -85,11 +79,6 @@ def starting_like(pattern: str) -> Check:
     return lambda text: text.rlike(rf"\A(?:{pattern})")
 
 
-def app_file(relative_path: str) -> Check:
-    """The full path of a file, given as a pattern, in the app's private folder on any platform."""
-    return matching(f"(?:{'|'.join(APP_FOLDERS)})/(?:{relative_path})")
-
-
 def not_blank(text: Column) -> Column:
     return trimmed(text) != ""
 

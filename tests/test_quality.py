@@ -43,11 +43,6 @@ CHECKS = {
     ),
     "start": (checks.starting_like("a+|b"), ["aax", "b"], ["xa", "xb"]),
     "hex": (checks.matching(checks.SHORT_HEX), ["00fF"], ["abc", "a" * 11]),
-    "app file": (
-        checks.app_file(r"db/\w+\.realm"),
-        ["/data/user/0/com.example.game/files/db/main.realm"],
-        ["/sdcard/db/main.realm"],
-    ),
     "fraction": (
         checks.fraction(checks.between(1, 5), checks.between(5, 9)), ["1/5", "05/9"], ["0/5", "1/10", "1.0/5"]
     ),
