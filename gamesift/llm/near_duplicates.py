@@ -100,7 +100,7 @@ def _classes(rows: DataFrame, rule: Similarity, block_size: int) -> DataFrame:
         texts = relabel(relabel(texts, "class", followers.toDF("node", "component")), "class", components)
         texts = work.keep(texts, "classified")
         firsts = texts.groupBy("class").agg(earliest("fingerprint", "number").alias("first"))
-        classes = texts.join(firsts, "class").select(
+        classes = texts.join(work.keep(firsts, "firsts"), "class").select(
             "digest",
             "size",
             "doc_id",
@@ -193,7 +193,8 @@ def _settle_around_centers(work: Workspace, sets: DataFrame, rule: Similarity) -
     merit = F.struct("support", (F.col("n_shared") / F.col("size")).alias("share"), "center", "size", "room")
     offers = postings.where(takes_equals).groupBy("shingle", band.alias("band")).agg(F.max(merit).alias("offer"))
     passes = rule.fits(F.col("size"), F.col("offer.room")) & rule.fits(F.col("offer.size"), F.col("room"))
-    choices = postings.join(offers, "shingle").where(passes | (takes_equals & (band == F.col("band"))))
+    is_own_band = takes_equals & (band == F.col("band"))
+    choices = postings.join(work.keep(offers, "offers"), "shingle").where(passes | is_own_band)
     choice = F.max(F.struct(passes.alias("passes"), "offer"))["offer"]["center"]
     centers = work.keep(choices.groupBy("group").agg(choice.alias("center")), "centers")
 
