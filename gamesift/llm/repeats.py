@@ -77,7 +77,8 @@ def _find_spans(texts: DataFrame, length: int, runs_per_group: int) -> DataFrame
         shared = work.keep(runs.groupBy("anchor").agg(recurs.alias("recurs")).where("recurs"), "anchors")
         suspects = work.keep(runs.join(shared, "anchor", "left_semi"), "suspects")
         distinct = work.keep(_first_of_each(suspects, "anchor", "digest").drop("digest"), "distinct")
-        rivals = distinct.groupBy("anchor").agg(F.count("*").alias("rivals"))
+        # Spark splits a skewed join only if neither side is an aggregate that is still to be computed.
+        rivals = work.keep(distinct.groupBy("anchor").agg(F.count("*").alias("rivals")), "counts")
         distinct = work.keep(distinct.join(rivals, "anchor"), "rivals")
 
         run = F.struct("anchor", "start", "windows", (F.col("rivals") > runs_per_group).alias("crowded"))
