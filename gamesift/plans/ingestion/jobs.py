@@ -11,7 +11,7 @@ from gamesift.operators.alerts.rules import count_rules
 from gamesift.operators.frames import literal_frame, tally
 from gamesift.plans.steps import Report, with_total
 from gamesift.sources import ad_reports, calendar
-from gamesift.sources.event_export import append_unseen, parse_event_lines
+from gamesift.sources.event_export import append_unseen, mark_watched, parse_event_lines
 from gamesift.sources.inputs import Inputs
 from gamesift.sources.scratch import stage
 from gamesift.sources.warehouse import Warehouse
@@ -21,24 +21,18 @@ CALENDAR_PARSERS = {"calendar_csv": calendar.parse_calendar_records, "calendar_p
 
 
 def collect_events(
-    inputs: Inputs,
-    warehouse: Warehouse,
-    start: datetime,
-    end: datetime,
-    fetched_since: datetime | None = None,
-    lookup_days: int | None = None,
+    inputs: Inputs, warehouse: Warehouse, start: datetime, end: datetime, fetched_since: datetime | None = None
 ) -> Report:
     """Add the exported events of a time range that alert rules watch to `collected_events`, each only once.
 
-    Frequent runs can skip the lines before `fetched_since`, and look for repeats only `lookup_days` around the range.
+    Frequent runs can skip the lines before `fetched_since`.
     """
-    is_valid = F.col("is_valid")
-    in_range = within(F.col("event_timestamp"), start, end)
     lines = inputs.feed("events").where(within(F.col("fetched_at"), fetched_since, None))
-    parsed = parse_event_lines(lines)
+    parsed = mark_watched(parse_event_lines(lines), count_rules(inputs.read("alert_rules")))
+    is_kept = F.col("is_wanted") & within(F.col("event_timestamp"), start, end)
     table = warehouse["collected_events"]
-    with stage(parsed, is_valid & in_range, invalid_lines=~is_valid) as (staged, skipped):
-        append_unseen(table, staged, count_rules(inputs.read("alert_rules")), lookup_days)
+    with stage(parsed, is_kept, invalid_lines=~F.col("is_valid")) as (staged, skipped):
+        append_unseen(table, staged)
     return {**skipped, "loaded": with_total(tally(table.read_last_load(), "event_name"))}
 
 

@@ -12,8 +12,9 @@ from gamesift.operators.frames import union_all
 from gamesift.plans.ingestion import jobs
 from gamesift.plans.snapshot import HISTORY_START, NOW, trial_run, with_double_amounts
 from gamesift.sources import ad_reports
-from gamesift.sources.event_export import first_deliveries, parse_event_lines
+from gamesift.sources.event_export import first_deliveries, mark_watched, parse_event_lines
 from gamesift.sources.inputs import Inputs
+from gamesift.sources.warehouse import Warehouse
 
 
 def calendar_range(today: date) -> tuple[date, date]:
@@ -25,7 +26,7 @@ def calendar_range(today: date) -> tuple[date, date]:
 def collected_events(inputs: Inputs, now: datetime) -> DataFrame:
     """The rows of `collect_event_export`, for queries that need not store them first."""
     parsed = parse_event_lines(inputs.feed("events")).where(within(F.col("event_timestamp"), HISTORY_START, now))
-    return first_deliveries(parsed, count_rules(inputs.read("alert_rules")))
+    return first_deliveries(mark_watched(parsed, count_rules(inputs.read("alert_rules"))).where("is_wanted"))
 
 
 def ad_impressions(inputs: Inputs) -> DataFrame:
@@ -54,13 +55,13 @@ def backfill_ad_revenue(
     """What reloading an outage does to each platform and date of the impression table, in either mode."""
     inputs, warehouse = trial_run(spark, data_dir)
     jobs.collect_ad_reports(inputs, warehouse)
-    table = warehouse["ad_impressions"]
-    start = table.current()
+    before = warehouse["ad_impressions"].read()
     both_modes = F.explode(F.lit(list(jobs.LOAD_MODES)))
-    states = [table.read().withColumns({"load_mode": both_modes, "state": F.lit("before")})]
-    for mode in jobs.LOAD_MODES:
-        table.restore(start)
-        jobs.backfill_ad_reports(inputs, warehouse, first_day, last_day, mode)
+    states = [before.withColumns({"load_mode": both_modes, "state": F.lit("before")})]
+    for mode, copy in zip(jobs.LOAD_MODES, (warehouse, Warehouse.temporary(spark)), strict=True):
+        table = copy["ad_impressions"]
+        table.create_if_absent(before)
+        jobs.backfill_ad_reports(inputs, copy, first_day, last_day, mode)
         for state, rows in {"inserted": table.read_last_load(), "after": table.read()}.items():
             states.append(rows.withColumns({"load_mode": F.lit(mode), "state": F.lit(state)}))
 

@@ -1,7 +1,5 @@
 """The event vendor's export: JSON lines of `{event, properties: {time, distinct_id, $insert_id, ...}}`."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,12 +43,14 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def first_deliveries(parsed: DataFrame, watched: DataFrame) -> DataFrame:
-    """The narrow event rows for the valid lines whose `event_name` is watched.
+def mark_watched(parsed: DataFrame, watched: DataFrame) -> DataFrame:
+    """Add `is_wanted`: whether a line is valid and its `event_name` is watched."""
+    names = watched.select("event_name", F.lit(True).alias("is_wanted")).distinct()
+    return parsed.join(names, "event_name", "left").withColumn("is_wanted", F.col("is_valid") & F.col("is_wanted"))
 
-    Fetches overlap, so each event is taken from the first line that delivered it.
-    """
-    wanted = parsed.where("is_valid").join(watched.select("event_name"), "event_name", "left_semi")
+
+def first_deliveries(wanted: DataFrame) -> DataFrame:
+    """The narrow event rows. Fetches overlap, so each event is taken from the first line that delivered it."""
     return first_per_key(wanted, ["event_id"], ["inserted_at", "line_id"]).select(
         "event_id",
         "event_timestamp",
@@ -62,22 +62,14 @@ def first_deliveries(parsed: DataFrame, watched: DataFrame) -> DataFrame:
     )
 
 
-def append_unseen(table: Table, staged: DataFrame, watched: DataFrame, lookup_days: int | None = None) -> int:
+def append_unseen(table: Table, staged: DataFrame) -> int:
     """Append the `first_deliveries` of the staged lines whose ids the table lacks, and return how many.
 
-    Ids are looked up in the whole table, or only within `lookup_days` of the lines' own days. A line that is
-    delivered again has the same time, so a limited lookup can only miss an id that was given to two events.
+    An id can come again with another time, so the id column of all days is looked at.
     """
-    fresh = first_deliveries(staged, watched)
+    fresh = first_deliveries(staged)
     if not table.exists():
         return table.append(fresh)
-    if lookup_days is None:
-        stored = table.read()
-    else:
-        # At most one row per calendar day.
-        days = staged.select(F.to_date("event_timestamp")).distinct().collect()
-        offsets = range(-lookup_days, lookup_days + 1)
-        stored = table.read_days(day + timedelta(days=offset) for (day,) in days for offset in offsets)
     # Unless the load is too large to broadcast, this filters the stored ids where they lie, without a shuffle.
-    seen = stored.select("event_id").join(staged, "event_id", "left_semi")
+    seen = table.read().select("event_id").join(staged, "event_id", "left_semi")
     return table.append(fresh.join(seen, "event_id", "left_anti"))

@@ -30,6 +30,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def remove(self, name: str) -> None:
+        """Remove an entry, with all that it holds. It must be one that this run made."""
+        self._fs.delete(self._to_path(self._root, name), True)
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._to_path(self._root, name))
         try:

@@ -4,27 +4,36 @@ Jobs replace tables that they also read, such as the fraudster list with its han
 place would lose those rows if the job stopped halfway. So every write goes to a new folder, and one small
 file then names the folders that make up the table:
 
-    <table>/data/load=<id>/[<day column>=<day>/]part-*.parquet
+    <table>/data/load=<tier>-<run>-<id>/[<day column>=<day>/]part-*.parquet
     <table>/versions/<number>.json
 
-A write that fails changes nothing, and a DataFrame keeps reading the version it was made from. Nothing is
-ever deleted here: `retired_folders` tells the storage's retention process what it may purge. A table takes
+A write that fails changes nothing, and a DataFrame keeps reading the folders it was made from. Appended folders
+are merged in tiers, so their number grows only with the logarithm of the appends. `purge` removes the unused
+folders that this run wrote; those of earlier runs are left to the storage's retention process. A table takes
 one writer at a time.
 """
 
 import json
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import count
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gamesift.operators.frames import join_null_safe, union_all
 from gamesift.sources.files import Folder
 
+FOLDERS_PER_TIER = 8
+# Appended rows are in tier 0, merged ones in the tiers above, and a replacement is never merged.
+APPENDED, REPLACEMENT = 0, "r"
+THIS_RUN = uuid4().hex[:12]
+
 
 @dataclass(frozen=True)
 class Version:
@@ -79,9 +88,10 @@ class Table:
         return self._scan(version.schema, (name for name in version.folders if name.startswith(version.load)))
 
     def read_stream(self) -> DataFrame:
-        """An append-only table as a stream, without its day column. A repeated write may be seen twice."""
+        """The appended rows as a stream, without the day column. An append that stopped and was redone comes twice."""
         stored = StructType([field for field in self.current().schema if field.name != self.day_column])
-        return self.spark.readStream.schema(stored).option("recursiveFileLookup", True).parquet(self._data)
+        reader = self.spark.readStream.schema(stored).option("recursiveFileLookup", True)
+        return reader.parquet(f"{self._data}/load={APPENDED}-*")
 
     def replace(self, rows: DataFrame) -> int:
         """Make `rows` the whole table. Like all writes, returns the number of rows written."""
@@ -93,14 +103,35 @@ class Table:
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, creating the table if need be. New columns read as null in older rows."""
-        return self._write(self._gathered(rows), keeps=lambda folder: True)
+        self._merge_full_tiers()
+        return self._write(self._gathered(rows), keeps=lambda folder: True, tier=APPENDED)
+
+    def append_new(self, rows: DataFrame, key: Sequence[str], among: Column | None = None) -> int:
+        """Add the rows whose key is not stored yet, which makes a rerun harmless.
 
-    def append_new(self, rows: DataFrame, key: Sequence[str]) -> int:
-        """Add the rows whose key is not stored yet, which makes a rerun harmless. Keys must not be null."""
+        `among` is a condition on the key that all the rows meet. It lets the scan skip the other stored rows.
+        """
         if self.exists():
-            rows = rows.join(self.read().select(*key), list(key), "left_anti")
+            stored = self.read() if among is None else self.read().where(among)
+            rows = join_null_safe(rows, stored.select(*key), key, "left_anti")
         return self.append(rows)
 
+    def upsert(self, rows: DataFrame, key: Sequence[str], among: Column) -> int:
+        """Like `append_new`, but rows also take the place of stored ones. Returns the number of new keys.
+
+        Only the folders that hold one of the keys are rewritten.
+        """
+        self._merge_full_tiers()
+        if not self.exists():
+            return self.append(rows)
+        version = self.current()
+        located = self.read().where(among).select(*key, F.regexp_extract(F.input_file_name(), "/(load=.*)/", 1))
+        holding = join_null_safe(located, rows.select(*key), key, "left_semi").drop(*key).distinct()
+        touched = {folder for (folder,) in holding.collect()}
+        before = self._scan(version.schema, touched)
+        after = union_all([join_null_safe(before, rows.select(*key), key, "left_anti"), rows])
+        return self._write(self._gathered(after), lambda folder: folder not in touched, tier=APPENDED) - before.count()
+
     def replace_days(self, rows: DataFrame, days: Iterable[date], is_gathered: bool = False) -> int:
         """Make `rows` the content of these days, emptying those that get no row. Other days stay.
 
@@ -110,16 +141,37 @@ class Table:
         rows = rows if is_gathered else self._gathered(rows)
         return self._write(rows, keeps=lambda folder: not is_replaced(folder), accepts=is_replaced)
 
-    def restore(self, version: Version) -> None:
-        """Undo the writes since `version` was `current`, provided that its folders have not been purged."""
-        self._publish(Version(self.current().number + 1, version.schema, version.folders, version.load))
-
     def retired_folders(self) -> list[str]:
         """Paths whose rows are no longer part of the table: replaced data and leftovers of failed writes."""
+        return [f"{self._data}/{folder}" for folder in self._retired()]
+
+    def purge(self) -> list[str]:
+        """Remove the `retired_folders` that this run wrote, and return the others."""
+        data = Folder(self.spark, self._data)
+        for folder in self._retired():
+            if f"-{THIS_RUN}-" in folder:
+                data.remove(folder)
+        return self.retired_folders()
+
+    def _retired(self) -> list[str]:
         live = set(self.current().folders)
+        live_loads = {folder.partition("/")[0] for folder in live}
         loads = Folder(self.spark, self._data).names()
-        written = (folder for load in loads for folder in self._folders_of(load))
-        return [f"{self._data}/{folder}" for folder in written if folder not in live]
+        written = (folder for load in loads for folder in (self._folders_of(load) if load in live_loads else [load]))
+        return [folder for folder in written if folder not in live]
+
+    def _merge_full_tiers(self) -> None:
+        """Wherever a day, or a table without days, has a tier's worth of folders, make them one of the next tier."""
+        for tier in count(APPENDED) if self.exists() else ():
+            version = self.current()
+            days = {name: name.partition("/")[2] for name in version.folders if name.startswith(f"load={tier}-")}
+            folders_of_day = Counter(days.values())
+            full = {name for name, day in days.items() if folders_of_day[day] >= FOLDERS_PER_TIER}
+            if not full:
+                break
+            rows = self._scan(version.schema, sorted(full))
+            merged = self._gathered(rows) if self.day_column else rows.hint("rebalance")
+            self._write(merged, keeps=lambda folder: folder not in full, tier=tier + 1)
 
     def _has_version(self, number: int) -> bool:
         return self._versions.has_file(f"{number}.json")
@@ -149,19 +201,21 @@ class Table:
         rows: DataFrame,
         keeps: Callable[[str], bool],
         accepts: Callable[[str], bool] = lambda folder: True,
+        tier: int | str = REPLACEMENT,
     ) -> int:
         previous = self.current() if self.exists() else Version(0, rows.schema, [], "")
         kept = list(filter(keeps, previous.folders))
-        schema = _widened(previous.schema, rows.schema) if kept else rows.schema
-        number = previous.number + 1
-        load = f"load=v{number}-{uuid4().hex[:12]}"
+        schema = _widened(previous.schema, rows.schema) if kept or tier != REPLACEMENT else rows.schema
+        load = f"load={tier}-{THIS_RUN}-{uuid4().hex[:12]}"
 
-        count = self._save(rows, f"{self._data}/{load}")
-        added = self._folders_of(load) if count else []
+        written = self._save(rows, f"{self._data}/{load}")
+        if not written:
+            Folder(self.spark, self._data).remove(load)
+        added = self._folders_of(load) if written else []
         if strays := [folder for folder in added if not accepts(folder)]:
             raise ValueError(f"rows lie outside the days being replaced: {strays}")
-        self._publish(Version(number, schema, kept + added, load))
-        return count
+        self._publish(Version(previous.number + 1, schema, kept + added, load))
+        return written
 
     def _publish(self, version: Version) -> None:
         saved = vars(version) | {"schema": version.schema.jsonValue()}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gamesift.functions.times import interval
 from gamesift.operators.frames import literal_frame
-from gamesift.sources.event_export import append_unseen, parse_event_lines
+from gamesift.sources.event_export import append_unseen, mark_watched, parse_event_lines
 from gamesift.sources.scratch import stage
 from gamesift.sources.tables import Table
 
@@ -16,13 +16,7 @@ LOG_SCHEMA = "batch_id bigint, invalid_lines bigint, late_lines bigint"
 
 
 def load_batch(
-    lines: DataFrame,
-    batch_id: int,
-    watched: DataFrame,
-    table: Table,
-    log: Table,
-    lookup_days: int | None,
-    max_delay: timedelta = MAX_DELAY,
+    lines: DataFrame, batch_id: int, watched: DataFrame, table: Table, log: Table, max_delay: timedelta = MAX_DELAY
 ) -> None:
     """Append one micro-batch's on-time events that the table lacks, and log the lines that were skipped.
 
@@ -32,7 +26,8 @@ def load_batch(
     is_valid, fetched = F.col("is_valid"), F.col("inserted_at")
     is_on_time = F.col("event_timestamp").between(fetched - interval(max_delay), fetched)
     counted = {"invalid_lines": ~is_valid, "late_lines": is_valid & ~is_on_time}
-    with stage(parse_event_lines(lines), is_valid & is_on_time, **counted) as (staged, skipped):
-        append_unseen(table, staged, watched, lookup_days)
+    parsed = mark_watched(parse_event_lines(lines), watched)
+    with stage(parsed, F.col("is_wanted") & is_on_time, **counted) as (staged, skipped):
+        append_unseen(table, staged)
     entry = (batch_id, skipped["invalid_lines"], skipped["late_lines"])
-    log.append_new(literal_frame(table.spark, [entry], LOG_SCHEMA), ["batch_id"])
+    log.append_new(literal_frame(table.spark, [entry], LOG_SCHEMA), ["batch_id"], F.col("batch_id") == batch_id)

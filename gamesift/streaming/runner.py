@@ -1,7 +1,5 @@
 """Reading the raw tables as streams, and running a stream from its checkpoint."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from uuid import uuid4
@@ -11,11 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gamesift.functions.times import epoch_millis
+from gamesift.session import prefer
 from gamesift.sources.files import Folder
 from gamesift.sources.inputs import SCHEMAS, Inputs
 from gamesift.sources.warehouse import Warehouse
 
 END_OF_STREAM = datetime(9999, 1, 1, tzinfo=UTC)
+PROGRESS_CHECK_SECONDS = 5
+
+
+class RowsDropped(RuntimeError):
+    """Rows were read after later ones had closed their windows, so the output lacks them."""
 
 
 @dataclass(frozen=True)
@@ -24,8 +28,8 @@ class Pace:
 
     By default it takes everything that has arrived as one batch and stops. `files_per_batch` works through a
     backlog in steps, which requires that files were written in arrival order. `poll_seconds` keeps it running.
-    `is_final` declares that no more input will come, so that the last windows are closed as well;
-    rows that come after all are then dropped as late.
+    `is_final` declares that no more input will come, so that the last windows are closed as well. If files are out
+    of order, or rows come after a final run, their windows are closed already and the run fails with `RowsDropped`.
     """
 
     files_per_batch: int | None = None
@@ -83,23 +87,16 @@ class StreamJob:
         self._until_stopped(writer)
 
     def _until_stopped(self, writer: DataStreamWriter) -> None:
-        with _state_partitions(self.spark):
-            query = writer.start()
+        context = self.spark.sparkContext
+        if context.master.startswith("local"):
+            # Streams cannot coalesce partitions, so one machine would otherwise keep 200 state stores.
+            prefer(self.spark, {"spark.sql.shuffle.partitions": str(context.defaultParallelism)})
+        query, has_ended = writer.start(), False
         try:
-            query.awaitTermination()
+            while not has_ended:
+                has_ended = query.awaitTermination(PROGRESS_CHECK_SECONDS)
+                operators = (operator for batch in query.recentProgress for operator in batch.stateOperators)
+                if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
+                    raise RowsDropped(f"at least {dropped} rows came out of arrival order; replay in a new warehouse")
         finally:
             query.stop()
-
-
-@contextmanager
-def _state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Streams cannot coalesce partitions, so on one machine use a state store per core instead of 200."""
-    setting = "spark.sql.shuffle.partitions"
-    if spark.conf.get(setting, None) or not spark.sparkContext.master.startswith("local"):
-        yield
-        return
-    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(setting)

@@ -9,7 +9,7 @@ import pytest
 from gamesift.plans.expected import expected_sql
 from gamesift.plans.streams import jobs
 from gamesift.sources.inputs import Inputs
-from gamesift.streaming.runner import Pace, StreamJob
+from gamesift.streaming.runner import Pace, RowsDropped, StreamJob
 from tests.builders import at, event, rule, tuples, values
 from tests.compare import assert_same_rows, rows_of, run_sql
 
@@ -102,6 +102,13 @@ def test_temporary_users_are_matched_across_batches(feed, warehouse, assert_outp
     assert_output("temporary_users", "stream_temporary_users")
 
 
+def test_files_out_of_arrival_order_fail_the_run_instead_of_vanishing(feed, warehouse):
+    events = feed("game_events")
+    jobs.alert_on_users(events.deliver(range(1, FILES)), warehouse)
+    with pytest.raises(RowsDropped):
+        jobs.alert_on_users(events.deliver(range(1)), warehouse)
+
+
 def test_a_polling_stream_has_no_final_run():
     with pytest.raises(ValueError):
         Pace(poll_seconds=10, is_final=True)

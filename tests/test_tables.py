@@ -48,14 +48,32 @@ def test_a_failed_write_changes_nothing(table):
     assert values(table.read(), "name") == ["a", "b", "c"]
 
 
-def test_a_table_can_be_rewritten_from_itself_and_restored(table):
-    start, before = table.current(), table.read()
+def test_a_table_can_be_rewritten_from_itself(table):
+    before = table.read()
     for _ in range(5):
         table.replace(table.read().withColumn("name", F.concat("name", F.lit("+"))))
     assert values(table.read(), "name") == ["a+++++", "b+++++", "c+++++"]
-    table.restore(start)
-    assert table.current().number == 7
-    assert tuples(table.read()) == tuples(before)
+    assert (table.current().number, values(before, "name")) == (6, ["a", "b", "c"])
+
+
+@pytest.mark.parametrize("day_column", ["day", None])
+def test_many_appends_leave_few_folders(spark, tmp_path, rows, monkeypatch, day_column):
+    monkeypatch.setattr("gamesift.sources.tables.FOLDERS_PER_TIER", 2)
+    table = Table(spark, tmp_path / "appended", day_column)
+    for name in "abcdefghi":
+        table.append(rows((0, name)))
+    assert len(table.current().folders) == 2
+    assert (values(table.read(), "name"), values(table.read_last_load(), "name")) == (list("abcdefghi"), ["i"])
+
+
+def test_a_purge_removes_only_what_this_run_wrote(table, rows, monkeypatch):
+    monkeypatch.setattr("gamesift.sources.tables.THIS_RUN", "later")
+    for name in ("first", "second"):
+        table.replace_days(rows((1, name)), DAYS[1:2])
+    retired = table.retired_folders()
+    (of_earlier_run,) = table.purge()
+    assert [path for path in retired if Path(path).exists()] == [of_earlier_run] != retired
+    assert values(table.read(), "name") == ["a", "c", "second"]
 
 
 def test_appending_new_keys_twice_adds_them_once(table, rows):
