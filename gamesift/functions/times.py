@@ -52,6 +52,11 @@ def epoch_millis(moment: datetime) -> int:
     return millis(utc(moment) - EPOCH)
 
 
+def round_down(moment: datetime, step: timedelta) -> datetime:
+    """The last multiple of the step since 1970 that is not after the moment."""
+    return utc(moment) - (utc(moment) - EPOCH) % step
+
+
 def days_between(first: date, last: date) -> list[date]:
     """Every day of an inclusive range. Refuses a range that is not two dates in order."""
     if type(first) is not date or type(last) is not date or first > last:

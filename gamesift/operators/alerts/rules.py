@@ -38,10 +38,8 @@ def match_rules(events: DataFrame, rules: DataFrame, name_column: str = "mp_even
     patterns = rules.select("event_name", "is_prefix").limit(PUSHDOWN_PATTERNS + 1).collect()
     if len(patterns) <= PUSHDOWN_PATTERNS:
         events = events.where(any_of(name.startswith(text) if cut else name == text for text, cut in patterns))
-        lengths = F.lit(sorted({len(text) for text, _ in patterns})).cast("array<int>")
         rules = F.broadcast(rules)
-    else:
-        lengths = F.sequence(F.lit(0), F.length(name))
+    lengths = F.lit(sorted(rules.agg(F.collect_set(F.length("event_name"))).first()[0])).cast("array<int>")
     return (
         events.withColumn("_length", F.explode(lengths))
         .where(F.col("_length") <= F.length(name))

@@ -33,14 +33,15 @@ def counts_per_minute(
 
 
 def minute_breaches(counts: DataFrame, rules: DataFrame) -> DataFrame:
-    """The `counts_per_minute` above a rule's threshold, with the total and peak of that rule's breaches."""
-    of_rule = Window.partitionBy("rule_id")
-    return (
-        counts.join(rules.select("rule_id", "event_name", "threshold", "alert_channel"), "event_name")
-        .where(F.col("event_count") > F.col("threshold"))
-        .withColumn("rule_total", F.sum("event_count").over(of_rule))
-        .withColumn("rule_peak", F.max("event_count").over(of_rule))
-    )
+    """The `counts_per_minute` above a rule's threshold."""
+    judged = counts.join(rules.select("rule_id", "event_name", "threshold", "alert_channel"), "event_name")
+    return judged.where(F.col("event_count") > F.col("threshold"))
+
+
+def with_rule_totals(breaches: DataFrame) -> DataFrame:
+    """Add to `minute_breaches` the total and the peak of all breaches of their rule."""
+    figures = F.sum("event_count").alias("rule_total"), F.max("event_count").alias("rule_peak")
+    return breaches.join(breaches.groupBy("rule_id").agg(*figures), "rule_id")
 
 
 def trailing_breaches(

@@ -41,29 +41,35 @@ def tier_counts(events: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def tier_outcomes(counts: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """The history rows for those `tier_counts` that `history` lacks, each 'below', 'capped' or 'sent'.
+    """The history rows for the `tier_counts` that `history` lacks or has with another count.
 
-    An hourly rule's tier is capped once it has been sent `cap` times that day, earlier runs included.
+    Each is 'below', 'capped' or 'sent'. An hourly rule's tier is capped once it has been sent `cap` times that
+    day, earlier runs included. So a period that was still open can fire later, and one that was sent stays sent.
     """
     tier_day = ["rule_id", "tier", "day"]
     counts = counts.withColumn("day", F.to_date("period_start"))
     if history is None:
-        counts = counts.withColumn("sent_earlier", F.lit(0))
+        counts = counts.withColumns({"sent_earlier": F.lit(0), "was_sent": F.lit(False)})
     else:
-        sends = (
-            history.where(F.col("outcome") == "sent")
-            .groupBy("rule_id", "tier", F.to_date("period_start").alias("day"))
-            .agg(F.count("*").alias("sent_earlier"))
+        was_sent = (F.col("outcome") == "sent").alias("was_sent")
+        stored = history.select(*HISTORY_KEY, F.col("row_count").alias("stored_count"), was_sent)
+        sends = stored.groupBy("rule_id", "tier", F.to_date("period_start").alias("day")).agg(
+            F.count_if("was_sent").alias("sent_earlier")
         )
-        counts = counts.join(history, list(HISTORY_KEY), "left_anti").join(sends, tier_day, "left")
-    fires = F.col("row_count") >= F.col("threshold")
-    firings = or_zero("sent_earlier") + F.count_if(fires).over(Window.partitionBy(*tier_day).orderBy("period_start"))
+        counts = (
+            counts.join(stored, list(HISTORY_KEY), "left")
+            .where(~F.col("row_count").eqNullSafe(F.col("stored_count")))
+            .join(sends, tier_day, "left")
+        )
+    fires, is_settled = F.col("row_count") >= F.col("threshold"), is_true("was_sent")
+    so_far = Window.partitionBy(*tier_day).orderBy("period_start")
+    firings = or_zero("sent_earlier") + F.count_if(fires & ~is_settled).over(so_far)
     is_capped = F.col("is_hourly") & (F.col("cap") > 0) & (firings > F.col("cap"))
     return counts.select(
         *HISTORY_KEY,
         "row_count",
         "threshold",
-        first_label({"below": ~fires, "capped": is_capped}, "sent").alias("outcome"),
+        first_label({"sent": is_settled, "below": ~fires, "capped": is_capped}, "sent").alias("outcome"),
         (F.col("row_count") > HIGH_VOLUME_ROWS).alias("high_volume"),
     )
 

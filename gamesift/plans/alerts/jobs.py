@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from gamesift.functions.times import days_between, instant, utc, within
+from gamesift.functions.times import days_between, instant, round_down, utc, within
 from gamesift.operators.alerts import thresholds, tiers
 from gamesift.operators.alerts.cooldown import apply_cooldown
 from gamesift.operators.alerts.rules import active_rules, count_rules
@@ -20,6 +20,7 @@ from gamesift.sources.inputs import SCHEMAS, Inputs
 from gamesift.sources.scratch import materialize
 from gamesift.sources.warehouse import Warehouse
 
+MINUTE = timedelta(minutes=1)
 RESOLUTIONS = ("H", "D")
 POLL_KEY = ("rule_id", "poll_time")
 QUERY_HISTORY_SCHEMA = """
@@ -28,10 +29,15 @@ QUERY_HISTORY_SCHEMA = """
 
 
 def detect_anomalies(inputs: Inputs, warehouse: Warehouse, start: datetime, end: datetime) -> Report:
-    """Put each minute of `collected_events` that breaks a rule into `minute_alert_outbox`, with sample events."""
-    events = _stored_events(warehouse, start.replace(second=0, microsecond=0), end)
+    """Put each minute of `collected_events` that breaks a rule into `minute_alert_outbox`, with sample events.
+
+    A minute that an earlier run saw in part has its figures updated and is not alerted again.
+    """
+    first, last = round_down(start, MINUTE), round_down(end, MINUTE)
+    events = _stored_events(warehouse, first, last + MINUTE - timedelta.resolution)
     breaches = thresholds.minute_breaches(thresholds.counts_per_minute(events), count_rules(inputs.read("alert_rules")))
-    return {"alerts": warehouse["minute_alert_outbox"].append_new(breaches, ["rule_id", "minute_start"])}
+    key, in_range = ["rule_id", "minute_start"], within(F.col("minute_start"), first, last)
+    return {"alerts": warehouse["minute_alert_outbox"].upsert(materialize(breaches, "breaches"), key, in_range)}
 
 
 def poll_event_counts(
@@ -39,14 +45,16 @@ def poll_event_counts(
 ) -> Report:
     """Put the rules whose trailing window of `collected_events` is too full into `trailing_alert_outbox`.
 
-    With `first_poll`, every two-minute poll from then up to `poll_time` is replayed in one pass.
+    Polls are at the even minutes, to which both times are rounded down. With `first_poll`, every poll from then
+    up to `poll_time` is replayed in one pass.
     """
-    first_poll = first_poll or poll_time
+    first_poll, poll_time = _on_grid(first_poll, poll_time, thresholds.COUNT_POLL_INTERVAL)
     rules = count_rules(inputs.read("alert_rules"))
     longest_window = max(rules.agg(F.max("window_minutes")).first()[0] or 0, 0)
     events = _stored_events(warehouse, first_poll - timedelta(minutes=longest_window + 1), poll_time)
     breaches = thresholds.trailing_breaches(events, rules, first_poll, poll_time)
-    return {"alerts": warehouse["trailing_alert_outbox"].append_new(breaches, POLL_KEY)}
+    these_polls = within(F.col("poll_time"), first_poll, poll_time)
+    return {"alerts": warehouse["trailing_alert_outbox"].append_new(breaches, POLL_KEY, these_polls)}
 
 
 def poll_user_counts(
@@ -61,10 +69,11 @@ def poll_user_counts(
 ) -> Report:
     """Record in `user_alert_history` the rules that too many users ran into, and send them with a cooldown.
 
-    With `first_poll`, every ten-minute poll from then up to `poll_time` is replayed in one pass. The time column
-    holds timestamps or epoch milliseconds. Sent alerts go to `user_alert_outbox`.
+    Polls are at every tenth minute, to which both times are rounded down. With `first_poll`, every poll from then
+    up to `poll_time` is replayed in one pass. The time column holds timestamps or epoch milliseconds. Sent alerts
+    go to `user_alert_outbox`.
     """
-    first_poll = first_poll or poll_time
+    first_poll, poll_time = _on_grid(first_poll, poll_time, thresholds.USER_POLL_INTERVAL)
     days = (utc(first_poll - thresholds.USER_WINDOW).date(), utc(poll_time).date())
     source = inputs.events.where(F.col("event_date").between(*days))
     time = F.col(time_column)
@@ -73,13 +82,16 @@ def poll_user_counts(
     events = source.select(name_column, user_column, time, "loaded_at").toDF("name", "user", "time", "loaded_at")
     breaches = materialize(thresholds.user_breaches(events, _rules(inputs, "users"), first_poll, poll_time), "breaches")
 
-    history = warehouse["user_alert_history"]
+    history, cooldown = warehouse["user_alert_history"], timedelta(seconds=cooldown_seconds)
     earlier_sends = None
     if history.exists():
-        earlier_sends = history.read().where(F.col("sent") & (F.col("poll_time") < instant(first_poll)))
-    outcomes = apply_cooldown(breaches, "poll_time", timedelta(seconds=cooldown_seconds), earlier_sends)
-    recorded = history.append_new(outcomes, POLL_KEY)
-    sent = warehouse["user_alert_outbox"].append_new(history.read().where("sent").drop("sent"), POLL_KEY)
+        still_cooling = within(F.col("poll_time"), first_poll - cooldown, first_poll - timedelta.resolution)
+        earlier_sends = history.read().where(F.col("sent") & still_cooling)
+    these_polls = within(F.col("poll_time"), first_poll, poll_time)
+    outcomes = materialize(apply_cooldown(breaches, "poll_time", cooldown, earlier_sends), "outcomes")
+    # The outbox comes first, so that the history never calls an alert sent that is not in it.
+    sent = warehouse["user_alert_outbox"].append_new(outcomes.where("sent").drop("sent"), POLL_KEY, these_polls)
+    recorded = history.append_new(outcomes, POLL_KEY, these_polls)
     return {"breaches": recorded, "sent": sent}
 
 
@@ -92,8 +104,9 @@ def run_tiered_alerts(
 ) -> Report:
     """Evaluate the last full hour ('H') or day ('D') of the tiered rules, or with `replay` every period of the log.
 
-    Every evaluated tier is added to `tier_history`, and the sent ones to `tier_alert_outbox`. All rules share
-    one scan. Should that fail, each rule is tried on its own, so that a broken one cannot silence the others.
+    Every evaluated tier is recorded in `tier_history`, and the sent ones in `tier_alert_outbox`. A period whose
+    count has changed since is evaluated again, but never sent twice. All rules share one scan. Should that fail,
+    each rule is tried on its own, so that a broken one cannot silence the others.
     """
     if unknown := set(resolutions) - set(RESOLUTIONS):
         raise ValueError(f"unknown resolutions {sorted(unknown)}; choose from {RESOLUTIONS}")
@@ -151,6 +164,10 @@ def _rules(inputs: Inputs, kind: str) -> DataFrame:
     return active_rules(inputs.read("alert_rules"), kind)
 
 
+def _on_grid(first_poll: datetime | None, last_poll: datetime, step: timedelta) -> tuple[datetime, datetime]:
+    return round_down(first_poll or last_poll, step), round_down(last_poll, step)
+
+
 def _stored_events(warehouse: Warehouse, start: datetime, end: datetime) -> DataFrame:
     days = days_between(utc(start).date(), utc(end).date())
     return warehouse["collected_events"].read_days(days).where(within(F.col("event_timestamp"), start, end))
@@ -158,7 +175,7 @@ def _stored_events(warehouse: Warehouse, start: datetime, end: datetime) -> Data
 
 def _evaluate_tiers(inputs: Inputs, warehouse: Warehouse, run_time: datetime, replay: bool, rules: DataFrame) -> Report:
     if replay:
-        counts = tiers.tier_counts(inputs.events, rules)
+        counts, these_days = tiers.tier_counts(inputs.events, rules), F.lit(True)
     else:
         this_hour = utc(run_time).replace(minute=0, second=0, microsecond=0)
         last_hour = this_hour - timedelta(hours=1)
@@ -166,8 +183,9 @@ def _evaluate_tiers(inputs: Inputs, warehouse: Warehouse, run_time: datetime, re
         due_period = F.when(F.col("is_hourly"), last_hour).otherwise(yesterday)
         recent = inputs.events.where(F.col("event_date").between(yesterday.date(), this_hour.date()))
         counts = tiers.tier_counts(recent, rules).where(F.col("period_start") == due_period)
+        these_days = within(F.col("period_start"), yesterday, None)
     history = warehouse["tier_history"]
-    outcomes = tiers.tier_outcomes(counts, history.read() if history.exists() else None)
-    recorded = history.append(outcomes.withColumn("run_time", instant(run_time)))
-    sent = warehouse["tier_alert_outbox"].append_new(history.read().where(F.col("outcome") == "sent"), HISTORY_KEY)
-    return {"tiers": recorded, "sent": sent}
+    outcomes = tiers.tier_outcomes(counts, history.read().where(these_days) if history.exists() else None)
+    outcomes = materialize(outcomes.withColumn("run_time", instant(run_time)), "tiers")
+    sent = warehouse["tier_alert_outbox"].upsert(outcomes.where(F.col("outcome") == "sent"), HISTORY_KEY, these_days)
+    return {"tiers": history.upsert(outcomes, HISTORY_KEY, these_days), "sent": sent}

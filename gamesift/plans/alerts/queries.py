@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamesift.functions.times import EPOCH
-from gamesift.operators.alerts.thresholds import counts_per_minute, error_reach
+from gamesift.operators.alerts.thresholds import counts_per_minute, error_reach, with_rule_totals
 from gamesift.operators.alerts.tiers import QueryRule
 from gamesift.operators.events import PURCHASE_FAILED, has_user, is_event
 from gamesift.plans.alerts import jobs
@@ -27,7 +27,7 @@ def detect_minute_anomalies(spark: SparkSession, data_dir: str, *, now: datetime
     inputs, warehouse = trial_run(spark, data_dir)
     collect_events(inputs, warehouse, HISTORY_START, now)
     jobs.detect_anomalies(inputs, warehouse, HISTORY_START, now)
-    alerts = warehouse["minute_alert_outbox"].read()
+    alerts = with_rule_totals(warehouse["minute_alert_outbox"].read())
     samples = F.col("sample_events.event_id").alias("sample_event_ids")
     return alerts.select(
         "rule_id", "minute_start", "event_name", "event_count", "threshold", samples, "rule_total", "rule_peak"

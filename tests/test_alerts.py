@@ -37,6 +37,33 @@ def test_count_alerts_need_more_than_the_threshold_and_are_sent_once(make_inputs
         assert tuples(warehouse[outbox].read(), "alert_channel", "event_count") == [("#ops", 3)]
 
 
+def test_a_minute_that_a_run_cut_in_two_is_completed_and_alerted_once(make_inputs, warehouse):
+    lines = [export_line("crash", at(NOON, seconds=5 * number)) for number in range(10)]
+    inputs = make_inputs(vendor_lines=lines, alert_rules=[rule("count", "crash")])
+    alerts, cut = [], at(NOON, seconds=27)
+    for span in ((THE_DAY[0], cut), (cut, THE_DAY[1]), (THE_DAY[0], cut)):
+        collect_events(inputs, warehouse, *span)
+        alerts.append(jobs.detect_anomalies(inputs, warehouse, *span)["alerts"])
+    assert (alerts, values(warehouse["minute_alert_outbox"].read(), "event_count")) == ([1, 0, 0], [10])
+
+    polls = (at(NOON, minutes=2, seconds=second) for second in (3, 9))
+    assert [jobs.poll_event_counts(inputs, warehouse, poll)["alerts"] for poll in polls] == [1, 0]
+    assert [f"{time:%T}" for time in values(warehouse["trailing_alert_outbox"].read(), "poll_time")] == ["12:02:00"]
+
+
+def test_a_period_that_was_still_open_fires_once_it_has_filled(make_inputs, warehouse):
+    events = [event("u", "crash", at(NOON, hours=hour)) for hour in range(5)]
+    rules = [rule("tiered", "crash", threshold_critical=3)]
+
+    def replay(hours: int) -> int:
+        inputs = make_inputs(game_events=events[:hours], alert_rules=rules)
+        return jobs.run_tiered_alerts(inputs, warehouse, at(NOON, hours=hours), replay=True)["sent"]
+
+    assert [replay(hours) for hours in (1, 4, 5)] == [0, 1, 0]
+    for table in ("tier_history", "tier_alert_outbox"):
+        assert tuples(warehouse[table].read(), "row_count", "outcome") == [(5, "sent")]
+
+
 def test_the_cooldown_survives_restarts_and_is_not_extended(make_inputs, warehouse, stop_writing):
     polls = [at(NOON, minutes=minute) for minute in (0, 110, 120)]
     events = [
