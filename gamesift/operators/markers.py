@@ -11,24 +11,26 @@ from gamesift.functions.times import utc
 
 # The value that the vendor's cohort of each list filters on.
 MARKERS = {"fraudsters": "fraudster_cohort_active_v8", "temp_users": "state_loss_temp_user_cohort_v1"}
+# The profile properties that hold each list's marker and time. They differ, so a user can be on both lists.
+PROPERTY_NAMES = {
+    "fraudsters": ("fraudster_cohort_marker", "fraudster_last_updated"),
+    "temp_users": ("state_loss_temp_user_cohort_marker", "state_loss_last_updated"),
+}
 BATCH_SIZE = 200
 BATCHES_PER_BUCKET = 50
 
 
-def marker_batches(
-    users: DataFrame, list_name: str, run_time: datetime, property_prefix: str = "", batch_size: int = BATCH_SIZE
-) -> DataFrame:
+def marker_batches(users: DataFrame, list_name: str, run_time: datetime, batch_size: int = BATCH_SIZE) -> DataFrame:
     """One row per request: its `distinct_ids` and a `body` that is a JSON array of their profile updates.
 
     Ids are hashed into buckets of some fifty batches and cut into batches there, which fills nearly all batches
     without a global order. `batch_id` is a digest of the body, so the same request always has the same id.
-    `property_prefix` goes before the names of the two profile properties, which keeps several lists apart.
     """
     ids = users.select("distinct_id").dropna().distinct()
     buckets = ids.agg(F.greatest(F.ceil(F.count("*") / (batch_size * BATCHES_PER_BUCKET)), F.lit(1))).scalar()
     position = F.row_number().over(Window.partitionBy("bucket").orderBy("distinct_id"))
     profile = {"marker": MARKERS[list_name], "updated_at": f"{utc(run_time):%Y-%m-%d %H:%M:%S}"}
-    properties = record(**{property_prefix + name: value for name, value in profile.items()})
+    properties = record(**dict(zip(PROPERTY_NAMES[list_name], profile.values())))
     updates = F.transform("distinct_ids", lambda id_: record(**{"$distinct_id": id_, "$set": properties}))
     return (
         ids.withColumn("bucket", F.pmod(F.xxhash64("distinct_id"), buckets))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamesift.functions.times import instant, utc
+from gamesift.operators.filters import are_few, without_events_of
 from gamesift.operators.frames import union_all
 from gamesift.operators.markers import MARKERS, marker_batches
 from gamesift.operators.temporary_users import temporary_users
@@ -25,26 +26,28 @@ def listed_users(inputs: Inputs, warehouse: Warehouse, names: Sequence[str]) ->
     return union_all(current_list(inputs, warehouse, name).select("distinct_id") for name in names)
 
 
+def without_erased_users(events: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Leave out the events of everyone in `erased_users`, who must not come back from the raw log."""
+    if not warehouse["erased_users"].exists():
+        return events
+    erased = warehouse["erased_users"].read()
+    return without_events_of(events, erased, are_few(erased))
+
+
 def refresh_temporary_users(inputs: Inputs, warehouse: Warehouse, run_time: datetime, days_back: int = 2) -> Report:
-    """Add the temporary ids of the last days to `temp_users`, and publish the whole list."""
+    """Add the raw list and the temporary ids of the last days to `temp_users`, and publish the whole list."""
     table = warehouse["temp_users"]
     known = inputs.user_list("temp_users").dropna(subset="distinct_id")
-    table.create_if_absent(known.groupBy("distinct_id").agg(F.min("inserted_at").alias("inserted_at")))
+    table.append_new(known.groupBy("distinct_id").agg(F.min("inserted_at").alias("inserted_at")), ["distinct_id"])
     recent = inputs.events.where(F.col("event_date") >= utc(run_time).date() - timedelta(days=days_back))
     found = temporary_users(recent).withColumn("inserted_at", instant(run_time))
     inserted = table.append_new(found, ["distinct_id"])
     return {"inserted": inserted, **publish_list(inputs, warehouse, "temp_users", run_time)}
 
 
-def publish_list(
-    inputs: Inputs, warehouse: Warehouse, list_name: str, run_time: datetime, property_prefix: str | None = None
-) -> Report:
-    """Put profile updates for everyone on a list into `marker_outbox`, one row per request to the vendor.
-
-    Unless another prefix is given, the profile properties are named after the list, so a user can be on several.
-    """
+def publish_list(inputs: Inputs, warehouse: Warehouse, list_name: str, run_time: datetime) -> Report:
+    """Put profile updates for everyone on a list into `marker_outbox`, one row per request to the vendor."""
     if list_name not in MARKERS:
         raise ValueError(f"list {list_name!r} has no marker; choose from {sorted(MARKERS)}")
-    prefix = f"{list_name}_" if property_prefix is None else property_prefix
-    batches = marker_batches(current_list(inputs, warehouse, list_name), list_name, run_time, prefix)
+    batches = marker_batches(current_list(inputs, warehouse, list_name), list_name, run_time)
     return {"batches": warehouse["marker_outbox"].append_new(batches, ["batch_id"])}

@@ -24,5 +24,5 @@ def cohort_marker_batches(spark: SparkSession, data_dir: str, *, now: datetime =
     """The profile update of each stored fraudster and temporary user, and the batch that carries it."""
     inputs, warehouse = trial_run(spark, data_dir)
     for list_name in MARKERS:
-        jobs.publish_list(inputs, warehouse, list_name, now, property_prefix="")
+        jobs.publish_list(inputs, warehouse, list_name, now)
     return batched_updates(warehouse["marker_outbox"].read())

@@ -172,6 +172,12 @@ def test_every_listed_user_gets_one_profile_update(spark, odd_dir):
     on_lists = "FROM user_lists WHERE list_name IN ('fraudsters', 'temp_users') AND distinct_id IS NOT NULL"
     expected = {(row["list_name"], row["distinct_id"]) for row in run_sql(on_lists, odd_dir)}
     assert sorted((row["list_name"], row["distinct_id"]) for row in updates) == sorted(expected)
+    time = "2026-01-20 12:00:00"
+    profiles = {
+        "fraudsters": {"fraudster_cohort_marker": "fraudster_cohort_active_v8", "fraudster_last_updated": time},
+        "temp_users": {
+            "state_loss_temp_user_cohort_marker": "state_loss_temp_user_cohort_v1", "state_loss_last_updated": time
+        },
+    }
     for row in updates:
-        profile = {"marker": row["marker"], "updated_at": "2026-01-20 12:00:00"}
-        assert json.loads(row["payload"]) == {"$distinct_id": row["distinct_id"], "$set": profile}
+        assert json.loads(row["payload"]) == {"$distinct_id": row["distinct_id"], "$set": profiles[row["list_name"]]}
