@@ -34,12 +34,17 @@ LIFETIME_TOTALS = {
 
 def player_days(events: DataFrame) -> DataFrame:
     """One row per player and day: revenue, actions, and the state at the day's start and end."""
+    purchase = F.when(is_paid_purchase(), F.struct(*log.EVENT_ORDER, log.event_time().alias("time"), "price_usd"))
     state = {
         "first_chapter": to_integer(first_known(F.col("chapter"))),
         "last_chapter": to_integer(last_known(F.col("chapter"))),
         **_first_and_last("credit_balance", "credit_balance"),
         **_first_and_last("platform", "mp_os"),
         **_first_and_last("country", "mp_country_code"),
+        "event_count": F.count("*"),
+        "first_purchase_time": F.min(purchase)["time"],
+        "first_purchase_value": F.min(purchase)["price_usd"],
+        "last_event_time": F.max(log.event_time()),
     }
     return events.where(has_user()).groupBy("distinct_id", "event_date").agg(*named(_measures() | state))
 
@@ -54,21 +59,18 @@ def player_chapter_days(events: DataFrame) -> DataFrame:
     )
 
 
-def player_lifetimes(
-    events: DataFrame, players: DataFrame, retention_days: Sequence[int] = RETENTION_DAYS
-) -> DataFrame:
-    """Every player's install attributes, lifetime value, first purchase, latest state and retention flags."""
-    measures = _measures()
-    purchase = F.when(is_paid_purchase(), F.struct(*log.EVENT_ORDER, log.event_time().alias("time"), "price_usd"))
-    lives = events.groupBy("distinct_id").agg(
+def player_lifetimes(days: DataFrame, players: DataFrame, retention_days: Sequence[int] = RETENTION_DAYS) -> DataFrame:
+    """From `player_days`: every player's attributes, lifetime value, first purchase, latest state and retention."""
+    purchase_day = F.when(F.col("count_purchases") > 0, F.col("event_date"))
+
+    def latest(name: str) -> Column:
+        return F.max_by(name, F.when(F.isnotnull(name), F.col("event_date"))).alias(name)
+
+    lives = days.groupBy("distinct_id").agg(
         F.collect_set("event_date").alias("active_dates"),
-        *(measures[measure].alias(name) for name, measure in LIFETIME_TOTALS.items()),
-        F.min(purchase)["time"].alias("first_purchase_time"),
-        F.min(purchase)["price_usd"].alias("first_purchase_value"),
-        F.max(log.event_time()).alias("last_event_time"),
-        to_integer(last_known(F.col("chapter"))).alias("last_chapter"),
-        last_known(F.col("credit_balance")).alias("last_credit_balance"),
-        last_known(F.col("mp_os")).alias("last_platform"),
+        *(total(measure).alias(name) for name, measure in LIFETIME_TOTALS.items()),
+        *(F.min_by(name, purchase_day).alias(name) for name in ("first_purchase_time", "first_purchase_value")),
+        *map(latest, ("last_event_time", "last_chapter", "last_credit_balance", "last_platform")),
     )
     returned = {
         f"d{day}_retention": F.array_contains("active_dates", F.date_add("install_date", day)).cast("int")

@@ -25,9 +25,14 @@ def fresh_cohort_cube(inputs: Inputs, horizons: Sequence[int] = HORIZONS) -> Dat
     return cohort_cube(inputs.players, player_days(inputs.events), inputs.read("marketing_costs"), horizons)
 
 
-def refresh_cohort_cube(inputs: Inputs, warehouse: Warehouse) -> Report:
-    """Replace `cohort_cube`. Once it exists, acquisition reports read it instead of the event log."""
-    return {"rows": warehouse["cohort_cube"].replace(fresh_cohort_cube(inputs))}
+def refresh_cohort_cube(inputs: Inputs, warehouse: Warehouse, run_date: date, from_rollup: bool = False) -> Report:
+    """Replace `cohort_cube`, from the event log or with `from_rollup` from the stored `player_daily`.
+
+    Once it exists, acquisition reports read it instead of the log, and judge maturity no later than its `as_of`.
+    """
+    days = warehouse["player_daily"].read() if from_rollup else player_days(inputs.events)
+    cube = cohort_cube(inputs.players, days, inputs.read("marketing_costs"))
+    return {"rows": warehouse["cohort_cube"].replace(cube.withColumn("as_of", F.lit(run_date)))}
 
 
 def report_acquisition(
@@ -42,8 +47,8 @@ def report_acquisition(
     """Replace `acquisition_report`, grouped by any of the cube's dimensions, and export it with its total as CSV."""
     if unknown := set(dimensions) - set(reports.DIMENSIONS):
         raise ValueError(f"unknown dimensions {sorted(unknown)}; choose from {reports.DIMENSIONS}")
-    cube = selection.apply(_cohort_cube(inputs, warehouse, HORIZONS))
-    sums = reports.horizon_sums(cube, dimensions, run_date, HORIZONS, add_retargeting, fixed_net_share)
+    cube, as_of = _cohort_cube(inputs, warehouse, HORIZONS, run_date)
+    sums = reports.horizon_sums(selection.apply(cube), dimensions, as_of, HORIZONS, add_retargeting, fixed_net_share)
     sums = materialize(sums, "cohort-sums")
     report = reports.acquisition_report(sums, dimensions)
     rows = warehouse["acquisition_report"].replace(report)
@@ -63,8 +68,8 @@ def chart_cohorts(
     selection: Selection = EVERYTHING,
 ) -> Report:
     """Replace `cohort_time_series`: rates per install day, week or month, optionally for the last few only."""
-    cube = selection.apply(_cohort_cube(inputs, warehouse, horizons))
-    series = reports.time_series(cube, run_date, grains, horizons, trailing_periods)
+    cube, as_of = _cohort_cube(inputs, warehouse, horizons, run_date)
+    series = reports.time_series(selection.apply(cube), as_of, grains, horizons, trailing_periods)
     return {"rows": warehouse["cohort_time_series"].replace(series)}
 
 
@@ -93,6 +98,11 @@ def _onboarding_cube(inputs: Inputs, warehouse: Warehouse, selection: Selection)
     return selection.apply(with_install_periods(cube)).where(onboarding.has_platform())
 
 
-def _cohort_cube(inputs: Inputs, warehouse: Warehouse, horizons: Sequence[int]) -> DataFrame:
-    stored = warehouse["cohort_cube"]
-    return stored.read() if stored.exists() else fresh_cohort_cube(inputs, horizons)
+def _cohort_cube(
+    inputs: Inputs, warehouse: Warehouse, horizons: Sequence[int], run_date: date
+) -> tuple[DataFrame, date]:
+    """The cube, and the date that it has reached: the run date, unless it is a stored one from before."""
+    if not warehouse["cohort_cube"].exists():
+        return fresh_cohort_cube(inputs, horizons), run_date
+    cube = warehouse["cohort_cube"].read()
+    return cube, min([run_date, *(row.as_of for row in cube.select("as_of").take(1))])

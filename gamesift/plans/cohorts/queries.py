@@ -19,11 +19,11 @@ FULL_ACCOUNTING = {"add_retargeting": True, "fixed_net_share": True}
 OFFERWALLS = Selection(values={"media_type": ("Offerwalls",)})
 
 
-def build_cohort_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_cohort_cube(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Spend, installs, net revenue, payers and retention at twenty horizons, per install date and campaign."""
     inputs, warehouse = trial_run(spark, data_dir)
-    jobs.refresh_cohort_cube(inputs, warehouse)
-    return with_double_amounts(warehouse["cohort_cube"].read())
+    jobs.refresh_cohort_cube(inputs, warehouse, now.date())
+    return with_double_amounts(warehouse["cohort_cube"].read().drop("as_of"))
 
 
 def cohort_report(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamesift.functions.times import days_between, utc
+from gamesift.functions.times import days_between, instant, utc
 from gamesift.operators.filters import (
     ACTIVITY_EXCLUSIONS,
     REVENUE_EXCLUSIONS,
@@ -16,15 +17,16 @@ from gamesift.operators.filters import (
     only_users,
     without_users,
 )
-from gamesift.operators.metrics import engagement, rollups
+from gamesift.operators.liveops.segments import mission_segments
+from gamesift.operators.metrics import engagement, progression, rollups
 from gamesift.operators.metrics.revenue import cleaning_effect, revenue_by_day
 from gamesift.parallel import concurrently
+from gamesift.plans.cohorts.jobs import refresh_cohort_cube
 from gamesift.plans.fraud.jobs import confirm_fraudsters, rebuild_suspects
-from gamesift.plans.lists.jobs import listed_users, refresh_temporary_users
+from gamesift.plans.lists.jobs import listed_users, refresh_temporary_users, without_erased_users
 from gamesift.plans.steps import Report
 from gamesift.sources.inputs import Inputs
 from gamesift.sources.scratch import materialize
-from gamesift.sources.tables import Table
 from gamesift.sources.warehouse import Warehouse
 
 
@@ -32,25 +34,80 @@ def build_player_daily(
     inputs: Inputs, warehouse: Warehouse, first_day: date | None = None, last_day: date | None = None
 ) -> Report:
     """Rebuild `player_daily` for a date range, or all of it."""
-    return _rebuild(warehouse["player_daily"], rollups.player_days, inputs.events, first_day, last_day)
+    return _rebuild(inputs, warehouse, "player_daily", rollups.player_days, first_day, last_day)
 
 
 def build_player_chapter_daily(
     inputs: Inputs, warehouse: Warehouse, first_day: date | None = None, last_day: date | None = None
 ) -> Report:
     """Rebuild `player_chapter_daily` for a date range, or all of it."""
-    return _rebuild(warehouse["player_chapter_daily"], rollups.player_chapter_days, inputs.events, first_day, last_day)
+    return _rebuild(inputs, warehouse, "player_chapter_daily", rollups.player_chapter_days, first_day, last_day)
 
 
 def refresh_event_summary(inputs: Inputs, warehouse: Warehouse, run_date: date | None = None) -> Report:
     """Recompute `event_daily_summary` for a date and the three days before it, or build all of it."""
     first_day = run_date and run_date - timedelta(days=rollups.LATE_DAYS)
-    return _rebuild(warehouse["event_daily_summary"], rollups.event_days, inputs.events, first_day, run_date)
+    return _rebuild(inputs, warehouse, "event_daily_summary", rollups.event_days, first_day, run_date)
 
 
-def build_player_dimension(inputs: Inputs, warehouse: Warehouse) -> Report:
-    """Replace `player_dimension`: every player's install attributes and lifetime figures."""
-    return {"rows": warehouse["player_dimension"].replace(rollups.player_lifetimes(inputs.events, inputs.players))}
+def build_player_dimension(inputs: Inputs, warehouse: Warehouse, from_rollup: bool = False) -> Report:
+    """Replace `player_dimension`: every player's install attributes and lifetime figures.
+
+    They come from the event log, or with `from_rollup` from the stored `player_daily`.
+    """
+    days = warehouse["player_daily"].read() if from_rollup else rollups.player_days(inputs.events)
+    players = without_users(inputs.players, warehouse["erased_users"].read_or(inputs.players.limit(0)))
+    return {"rows": warehouse["player_dimension"].replace(rollups.player_lifetimes(days, players))}
+
+
+def refresh_rollups(
+    inputs: Inputs, warehouse: Warehouse, run_date: date, loaded_before: datetime | None = None
+) -> Report:
+    """Fold newly loaded events, however late, into both daily rollups, and derive the player tables from those.
+
+    Only the dates that gained events are computed again. `player_dimension`, `player_segments` and `cohort_cube`
+    are then replaced without reading the log. `rollup_progress` holds the last load time that was taken in; it is
+    written last, so a run that stops is simply repeated.
+    """
+    progress, loaded = warehouse["rollup_progress"], F.col("loaded_at")
+    events = without_erased_users(inputs.events, warehouse)
+    if loaded_before:
+        events = events.where(loaded < instant(loaded_before))
+    new = events.where(loaded > progress.read().scalar()) if progress.exists() else events
+    gains = materialize(new.groupBy("event_date").agg(F.max(loaded).alias("loaded_at")), "gains")
+    # At most one row per calendar day.
+    days = [row.event_date for row in gains.select("event_date").collect()]
+    touched = events.where(F.col("event_date").isin(days))
+    rebuilt = {"player_daily": rollups.player_days, "player_chapter_daily": rollups.player_chapter_days}
+    report = concurrently(
+        inputs.spark,
+        {name: partial(warehouse[name].replace_days, rollup(touched), days) for name, rollup in rebuilt.items()},
+    )
+    segments = mission_segments(warehouse["player_daily"].read(), run_date)
+    derived = {
+        "player_dimension": partial(build_player_dimension, inputs, warehouse, from_rollup=True),
+        "player_segments": partial(warehouse["player_segments"].replace, segments),
+        "cohort_cube": partial(refresh_cohort_cube, inputs, warehouse, run_date, from_rollup=True),
+    }
+    report |= concurrently(inputs.spark, derived)
+    if days:
+        progress.replace(gains.agg(F.max(loaded).alias("loaded_through")))
+    return {"dates": len(days), **report}
+
+
+def report_chapters(inputs: Inputs, warehouse: Warehouse) -> Report:
+    """Replace `chapter_progression` from the stored `player_chapter_daily`, for the clean population."""
+    temporary, suspects, fraudsters = (
+        listed_users(inputs, warehouse, [name]) for name in ("temp_users", "potential_fraudsters", "fraudsters")
+    )
+    days = only_users(warehouse["player_chapter_daily"].read(), clean_players(inputs.players, temporary))
+    return {"rows": warehouse["chapter_progression"].replace(progression.chapter_report(days, suspects, fraudsters))}
+
+
+def find_state_losses(inputs: Inputs, warehouse: Warehouse) -> Report:
+    """Replace `state_losses`: every fall in chapter on a device, and whether it was restored or is permanent."""
+    losses = progression.state_losses(without_erased_users(inputs.events, warehouse))
+    return {"rows": warehouse["state_losses"].replace(losses)}
 
 
 def report_engagement(inputs: Inputs, warehouse: Warehouse, split_by: Sequence[str] = ()) -> Report:
@@ -104,12 +161,14 @@ def refresh_nightly(inputs: Inputs, warehouse: Warehouse, run_time: datetime, si
 
 
 def _rebuild(
-    table: Table,
+    inputs: Inputs,
+    warehouse: Warehouse,
+    name: str,
     rollup: Callable[[DataFrame], DataFrame],
-    events: DataFrame,
     first_day: date | None,
     last_day: date | None,
 ) -> Report:
+    table, events = warehouse[name], without_erased_users(inputs.events, warehouse)
     if first_day is None and last_day is None:
         return {"rows": table.replace(rollup(events))}
     days = days_between(first_day, last_day)

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gamesift.functions.times import round_down
 from gamesift.operators import events as log
 from gamesift.operators.filters import (
     ACTIVITY_EXCLUSIONS,
@@ -26,6 +27,7 @@ from gamesift.sources.sheets import currency_rates
 
 # Columns of the stored rollups that these queries leave out.
 CREDIT_SPLIT = ("generation_credits_spent", "bubble_credits_spent")
+FOR_LIFETIMES = ("event_count", "first_purchase_time", "first_purchase_value", "last_event_time")
 PLAY_DETAILS = ("ltv_ads_impressions", "ltv_generations_count", "ltv_merges_count", "ltv_total_credits_spent")
 
 
@@ -33,7 +35,7 @@ def player_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's revenue, actions and first and last state per day."""
     inputs, warehouse = trial_run(spark, data_dir)
     jobs.build_player_daily(inputs, warehouse)
-    return with_double_amounts(warehouse["player_daily"].read().drop(*CREDIT_SPLIT))
+    return with_double_amounts(warehouse["player_daily"].read().drop(*CREDIT_SPLIT, *FOR_LIFETIMES))
 
 
 def player_chapter_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +53,47 @@ def player_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_double_amounts(warehouse["player_dimension"].read().drop(*attributes, *PLAY_DETAILS, "last_platform"))
 
 
+def rollup_refresh_run(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+    """Each player's lifetime figures from the rollups, and the days that the loads since yesterday added or changed."""
+    inputs, warehouse = trial_run(spark, data_dir)
+    day, key = timedelta(days=1), ["distinct_id", "event_date"]
+    jobs.refresh_rollups(inputs, warehouse, now.date() - day, loaded_before=round_down(now, day) - day)
+    before = warehouse["player_daily"].read().select(*key, F.col("event_count").alias("count_before"))
+    jobs.refresh_rollups(inputs, warehouse, now.date())
+    compared = warehouse["player_daily"].read().join(before, key, "left")
+    changes = compared.groupBy("distinct_id").agg(
+        F.count_if(F.isnull("count_before")).alias("added_days"),
+        F.count_if(F.col("event_count") > F.col("count_before")).alias("restated_days"),
+    )
+    segments = warehouse["player_segments"].read().select("distinct_id", "segment")
+    players = warehouse["player_dimension"].read().join(changes, "distinct_id", "left").fillna(0, changes.columns[1:])
+    totals = ("purchases", "ads_impressions", "generations_count", "merges_count", "revenue", "total_credits_spent")
+    return with_double_amounts(players.join(segments, "distinct_id", "left")).select(
+        "distinct_id",
+        "active_days",
+        *changes.columns[1:],
+        *(f"ltv_{name}" for name in totals),
+        "last_chapter",
+        "last_platform",
+        "segment",
+    )
+
+
+def chapter_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per chapter, how many players play it, how many get no further, and what they spend and pay there."""
+    inputs, warehouse = trial_run(spark, data_dir)
+    jobs.build_player_chapter_daily(inputs, warehouse)
+    jobs.report_chapters(inputs, warehouse)
+    return with_double_amounts(warehouse["chapter_progression"].read())
+
+
+def state_loss_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fall in chapter on a device, whether a restore followed, and whether the loss is permanent."""
+    inputs, warehouse = trial_run(spark, data_dir)
+    jobs.find_state_losses(inputs, warehouse)
+    return warehouse["state_losses"].read()
+
+
 def event_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, times, sessions and platform per day, player and event name."""
     inputs, warehouse = trial_run(spark, data_dir)

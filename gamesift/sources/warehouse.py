@@ -18,6 +18,7 @@ DAY_COLUMNS = {
     "event_log": "event_date",
     "player_chapter_daily": "event_date",
     "player_daily": "event_date",
+    "state_losses": "event_date",
 }
 
 

@@ -53,7 +53,7 @@ def test_the_report_takes_switches_filters_and_any_dimensions(spark, inputs, war
         jobs.report_acquisition(inputs, warehouse, TODAY, *arguments, **switches)
         return tuples(warehouse["acquisition_report"].read().where("horizon = 'd7'"), "installs", "cost", "net_revenue")
 
-    jobs.refresh_cohort_cube(inputs, warehouse)
+    jobs.refresh_cohort_cube(inputs, warehouse, TODAY)
     assert day_seven((), Selection(values={"platform": []})) == [(2, 20, 14)]
     assert day_seven(add_retargeting=True, fixed_net_share=True) == [(2, 34, 17)]
     assert day_seven(
@@ -101,3 +101,10 @@ def test_the_default_version_is_the_numerically_highest_large_one(make_inputs):
     players = make_inputs(players=[player(str(id_), first_app_version=v) for id_, v in enumerate(versions)]).players
     shares = onboarding.install_shares(onboarding.installs(players), major_version_users=2)
     assert tuples(shares.where("is_default"), "dimension", "label") == [("version", "10")]
+
+
+def test_a_horizon_that_a_stale_cube_has_not_reached_is_not_mature(inputs, warehouse):
+    jobs.refresh_cohort_cube(inputs, warehouse, TODAY)
+    jobs.chart_cohorts(inputs, warehouse, date(2026, 3, 1), ["day"], [7])
+    series = tuples(warehouse["cohort_time_series"].read().where("horizon = 'd7'"), "period_start", "roas")
+    assert series == [(date(2026, 1, 13), 0.7), (date(2026, 1, 14), None)]
