@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gamesift.functions.logic import exact_column
 from gamesift.functions.numbers import number_text
 from gamesift.operators.events import PURCHASE, event_millis, is_event
 from gamesift.operators.frames import union_all
@@ -14,10 +15,10 @@ from gamesift.sources.scratch import materialize
 SAMPLE_MODES = ("plain", "keep_purchases")
 
 
-def choose_samples(
+def sample_versions(
     events: DataFrame, versions: Sequence[float], target: int = 10_000, modes: Sequence[str] = SAMPLE_MODES
 ) -> DataFrame:
-    """Up to `target` event ids per version and `sample_mode`, with their `source_version` and `sample_type`.
+    """Up to `target` distinct events per version and `sample_mode`, with their `source_version` and `sample_type`.
 
     Events are picked by a hash of their time, so the same data always gives the same sample. Purchases are
     too rare to show up in it reliably, and 'keep_purchases' adds all of them.
@@ -34,21 +35,18 @@ def choose_samples(
     candidates = (
         ids.join(F.broadcast(divisors), "version_float")
         .withColumn("hash", time_hash)
-        .where(is_drawn | F.col("is_purchase"))
+        .where(is_drawn)
         .distinct()
     )
     candidates = materialize(candidates, "sample").withColumn("sample_mode", F.explode(F.lit(list(modes))))
     strata = ["sample_mode", "version_float"]
     order = ["hash", "event_id"]
-    drawn = top_per_group(candidates.where(is_drawn & ~is_kept_purchase), strata, order, target)
-    return union_all([drawn, candidates.where(is_kept_purchase)]).select(
-        "event_id",
-        "sample_mode",
-        number_text(F.col("version_float")).alias("source_version"),
-        F.when(is_kept_purchase, "purchase").otherwise("sampled").alias("sample_type"),
-    )
-
-
-def sampled_events(events: DataFrame, chosen: DataFrame) -> DataFrame:
-    """All columns of the `choose_samples` events, each once per mode."""
-    return events.join(materialize(chosen, "sample"), "event_id").distinct()
+    drawn = top_per_group(candidates.where(~is_kept_purchase), strata, order, target)
+    drawn = drawn.select("event_id", "sample_mode", F.lit("sampled").alias("sample_type"))
+    # The target bounds the drawn ids and purchases need no join, so the wide log is filtered where it lies.
+    parts = [events.join(F.broadcast(drawn), "event_id")]
+    if "keep_purchases" in modes:
+        tags = {"sample_mode": F.lit("keep_purchases"), "sample_type": F.lit("purchase")}
+        parts.append(events.where(is_event(PURCHASE)).withColumns(tags))
+    version = number_text(F.col("version_float")).alias("source_version")
+    return union_all(parts).distinct().select(*map(exact_column, events.columns), "sample_mode", version, "sample_type")

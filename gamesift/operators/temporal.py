@@ -18,6 +18,7 @@ from gamesift.functions.times import millis
 from gamesift.operators.frames import union_all
 from gamesift.operators.ranking import first_per_key, latest_per_key
 from gamesift.operators.sequences import SLICE, time_slice
+from gamesift.sources.scratch import materialize
 
 
 def slices_around(before: timedelta, after: timedelta, width: timedelta) -> Column:
@@ -76,7 +77,7 @@ def asof_join(
     rights = latest_per_key(right.dropna(subset=list(keys)), [*keys, "time_ms"], order).select(
         *keys, "time_ms", time_slice(width).alias("_slice"), F.struct(*order, *payload).alias(name)
     )
-    both = union_all([lefts, rights])
+    both = materialize(union_all([lefts, rights]), "asof")
 
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried_in = (

@@ -6,11 +6,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamesift.functions.times import within
 from gamesift.operators.filters import clean_events
 from gamesift.operators.quality import drift, profiles, rulebook, validation
 from gamesift.operators.quality.checks import Check
-from gamesift.operators.quality.sampling import choose_samples, sampled_events
+from gamesift.operators.quality.sampling import sample_versions
 from gamesift.operators.quality.values import ValueCounts, compare_values, count_values
 from gamesift.parallel import concurrently
 from gamesift.plans.lists.jobs import current_list
@@ -111,10 +110,9 @@ def export_samples(
     file_format: str = "csv",
 ) -> Report:
     """Replace `version_samples`, and export each mode's sample as CSV or JSON lines, one folder per version."""
-    chosen = choose_samples(_checked_events(inputs, warehouse, first_day, last_day), versions, target, modes)
-    events = _events(inputs, first_day, last_day).where(F.col("version_float").isin(list(versions)))
+    events = _checked_events(inputs, warehouse, first_day, last_day)
     samples = warehouse["version_samples"]
-    rows = samples.replace(sampled_events(events, chosen))
+    rows = samples.replace(sample_versions(events, versions, target, modes))
     paths = {mode: warehouse.new_export_path(f"version_samples_{mode}") for mode in modes}
     for mode, path in paths.items():
         sample = samples.read().where(F.col("sample_mode") == mode).drop("sample_mode")
@@ -122,13 +120,9 @@ def export_samples(
     return {"rows": rows, "exports": paths}
 
 
-def _events(inputs: Inputs, first_day: date | None, last_day: date | None) -> DataFrame:
-    return inputs.read_all_columns("game_events").where(within(F.col("event_date"), first_day, last_day))
-
-
 def _checked_events(inputs: Inputs, warehouse: Warehouse, first_day: date | None, last_day: date | None) -> DataFrame:
     suspects = current_list(inputs, warehouse, "potential_fraudsters")
-    return clean_events(_events(inputs, first_day, last_day), suspects)
+    return clean_events(inputs.read_all_columns("game_events", first_day, last_day), suspects)
 
 
 def _store_rules(warehouse: Warehouse, trusted: ValueCounts) -> Report:

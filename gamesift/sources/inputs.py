@@ -1,9 +1,13 @@
 """The raw tables and their declared schemas."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gamesift.functions.times import within
 from gamesift.session import configure
+from gamesift.sources.files import Folder
 
 SCHEMAS = {
     "game_events": """
@@ -75,9 +79,19 @@ class Inputs:
         """A table with its declared columns."""
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
-    def read_all_columns(self, table: str) -> DataFrame:
-        """A table with whatever columns its files hold, for jobs that must see or keep undeclared ones."""
-        return self.spark.read.option("mergeSchema", True).parquet(self.path(table))
+    def read_all_columns(self, table: str, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+        """A table with whatever columns its files hold, for jobs that must see or keep undeclared ones.
+
+        A range of days filters by `event_date`. If the table is partitioned by it, no other day's file is opened.
+        """
+        path, reader = self.path(table), self.spark.read.option("mergeSchema", True)
+        in_range = within(F.col("event_date"), first_day, last_day)
+        first, last = f"event_date={first_day or date.min}", f"event_date={last_day or date.max}"
+        partitions = [name for name in Folder(self.spark, path).names() if name.startswith("event_date=")]
+        if not partitions or first_day is last_day is None:
+            return reader.parquet(path).where(in_range)
+        wanted = [name for name in partitions if first <= name <= last] or partitions[-1:]
+        return reader.option("basePath", path).parquet(*(f"{path}/{name}" for name in wanted)).where(in_range)
 
     @property
     def events(self) -> DataFrame:

@@ -1,11 +1,13 @@
 """Properties of the physical plans that decide whether a query holds up on large, skewed data."""
 
 import re
+from datetime import date
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
 
+from gamesift.operators import temporal
 from gamesift.operators.fraud import scorecard
 from gamesift.plans.fraud.jobs import find_suspects
 from gamesift.plans.index import all_queries
@@ -79,3 +81,19 @@ def test_fifteen_fraud_patterns_share_four_scans_of_the_log(spark, odd_dir, plan
 
 def test_each_export_line_is_parsed_once(plan):
     assert plan("property_breakdown").count("parseJson(concat") == 1
+
+
+def test_the_served_segments_take_two_scans_of_the_log(spark, odd_dir, plan):
+    with patch.object(temporal, "materialize", wraps=temporal.materialize) as materialize:
+        frames = [QUERIES["resolve_active_segments"](spark, odd_dir), materialize.call_args.args[0]]
+    assert sum(len(re.findall(r"Location: .*game_events", plan(frame))) for frame in frames) == 2
+
+
+def test_a_dated_read_of_all_columns_opens_no_file_of_another_day(spark, tmp_path):
+    log = tmp_path / "game_events.parquet"
+    spark.range(1).write.parquet(str(log / "event_date=2026-01-02"))
+    (log / "event_date=2026-01-01").mkdir()
+    # Corrupted on purpose.
+    (log / "event_date=2026-01-01" / "part.parquet").write_text("not Parquet")
+    day = date(2026, 1, 2)
+    assert Inputs(spark, tmp_path).read_all_columns("game_events", day, day).collect() == [(0, day)]
