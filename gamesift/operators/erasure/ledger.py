@@ -10,12 +10,13 @@ from gamesift.functions.text import fits
 from gamesift.operators.erasure.requests import ADVERTISING_IDS
 from gamesift.operators.filters import only_users
 from gamesift.operators.frames import union_all
-from gamesift.operators.merging import delete_where
+from gamesift.operators.merging import delete_where, update_by_key
 from gamesift.operators.ranking import latest_per_key
 
 NOT_STARTED, PENDING, COMPLETED = "not started", "pending", "completed"
 AUTOMATIC_SYSTEMS = ("analytics", "attribution", "ad_network")
 MANUAL_SYSTEMS = ("warehouse", "game_state")
+SYSTEMS = (*AUTOMATIC_SYSTEMS, *MANUAL_SYSTEMS)
 # The answers by which each vendor says that it has finished.
 FINISHED_REPLIES = {"analytics": "(?i)completed|success|done", "attribution": "completed|success|done|fulfilled"}
 # Deleting a player who still plays would only see the data come back.
@@ -28,6 +29,22 @@ def latest_tickets(ledger: DataFrame) -> DataFrame:
     return latest_per_key(ledger.dropna(subset="ticket_id"), ["ticket_id"], ["inserted_at", "ledger_id"])
 
 
+def with_news(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The stored ledger with what the delivered one has gained: rows, request ids, replies and completed steps."""
+    news = {f"{system}_status": F.when(_is_completed(system), COMPLETED) for system in SYSTEMS}
+    for vendor in FINISHED_REPLIES:
+        news |= {name: F.col(name) for name in (f"{vendor}_request_id", f"{vendor}_reply")}
+    common = [name for name in stored.columns if name in delivered.columns]
+    added = delivered.select(common).join(stored, "ledger_id", "left_anti")
+    if patches := [value.alias(name) for name, value in news.items() if name in common]:
+        stored = update_by_key(stored, delivered.select("ledger_id", *patches), ["ledger_id"])
+    return union_all([stored, added])
+
+
+def has_started() -> Column:
+    return F.col("analytics_status").isin(PENDING, COMPLETED)
+
+
 def known_dates(users: DataFrame, players: DataFrame, events: DataFrame) -> DataFrame:
     """The `install_date` and `last_activity_date` of those users who are in either table."""
     sightings = union_all([players.select("distinct_id", "install_date"), events.select("distinct_id", "event_date")])
@@ -83,7 +100,7 @@ def check_tickets(ledger: DataFrame, picked_up: DataFrame, players: DataFrame) -
 
     statuses = {f"{vendor}_status": after_reply(vendor) for vendor in FINISHED_REPLIES}
     statuses["ad_network_status"] = F.coalesce("ad_network_status", F.when(checked, _initial_ad_network_status()))
-    unfinished = (F.when(~_is_completed(system), system) for system in (*AUTOMATIC_SYSTEMS, *MANUAL_SYSTEMS))
+    unfinished = (F.when(~_is_completed(system), system) for system in SYSTEMS)
     pending = F.concat_ws(",", *unfinished)
     was_closed = is_true("is_request_completed")
     return (
@@ -117,19 +134,20 @@ def repair_tickets(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     return delete_where(repaired, ticket == MISREAD_TICKET).select(*ledger.columns, "was_repaired")
 
 
-def due_users(ledger: DataFrame) -> DataFrame:
-    """The users with a started request whose warehouse step is still open."""
-    has_started = F.col("analytics_status").isin(PENDING, COMPLETED)
-    due = latest_tickets(ledger).where(has_started & ~_is_completed("warehouse"))
-    return due.select("distinct_id").dropna().distinct()
+def due_tickets(ledger: DataFrame) -> DataFrame:
+    """The latest rows of the started requests whose warehouse step is still open."""
+    return latest_tickets(ledger).where(has_started() & ~_is_completed("warehouse")).dropna(subset="distinct_id")
+
+
+def complete_step(ledger: DataFrame, rows: DataFrame, system: str) -> DataFrame:
+    """The ledger with one system's step completed on the given rows."""
+    return update_by_key(ledger, rows.select("ledger_id", F.lit(COMPLETED).alias(f"{system}_status")), ["ledger_id"])
 
 
-def erasure_footprint(events: DataFrame, users: DataFrame) -> DataFrame:
-    """Per date of the log: its rows, how many are these distinct users', and how many of the users appear."""
+def erasure_footprint(user_days: DataFrame, users: DataFrame) -> DataFrame:
+    """Per date, from each user's `count` of rows: all rows, those of these distinct users, and how many appear."""
     return (
-        events.groupBy("event_date", "distinct_id")
-        .count()
-        .join(users.withColumn("is_due", F.lit(True)), "distinct_id", "left")
+        user_days.join(users.withColumn("is_due", F.lit(True)), "distinct_id", "left")
         .groupBy("event_date")
         .agg(
             F.sum("count").alias("rows_before"),

@@ -1,23 +1,51 @@
 """Jobs that keep `erasure_ledger` and delete users from the event log."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamesift.functions.logic import record
+from gamesift.functions.logic import is_true, record
+from gamesift.functions.numbers import total
 from gamesift.functions.times import instant, utc, within
 from gamesift.operators.erasure import ledger as tickets
 from gamesift.operators.erasure.ledger import NOT_STARTED, PENDING
 from gamesift.operators.erasure.requests import advertising_ids, extract_requests, is_request, message_date
-from gamesift.operators.filters import are_few, without_events_of
+from gamesift.operators.filters import are_few, only_users, without_events_of, without_users
 from gamesift.operators.frames import literal_frame, tally, union_all
-from gamesift.operators.merging import backfill_columns, update_by_key
+from gamesift.operators.merging import backfill_columns, update_by_key, with_missing_columns
+from gamesift.plans.lists.jobs import without_erased_users
 from gamesift.plans.steps import Report
 from gamesift.sources.inputs import Inputs
-from gamesift.sources.scratch import materialize
+from gamesift.sources.scratch import Workspace, materialize
+from gamesift.sources.tables import Table
 from gamesift.sources.warehouse import Warehouse
 
+# Rows made here are numbered far above those of the delivered ledger, which keeps growing.
+FIRST_OWN_LEDGER_ID = 1 << 62
+OUTBOX_KEY = ("message_ts", "ticket_id", "system", "subject")
+# The tables that are built from the event log and have rows of single users.
+ROLLUPS = ("player_daily", "player_chapter_daily", "event_daily_summary", "player_dimension", "player_segments")
+
+
+def complete_requests(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    run_time: datetime,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> Report:
+    """Take requests from message to closed ticket: record them, erase the users, and apply the answers so far.
+
+    Every step can be repeated, so after a stop or after `confirm_step` the job is simply run again.
+    """
+    return {
+        **take_in_requests(inputs, warehouse, run_time, first_day, last_day),
+        **erase_due_users(inputs, warehouse),
+        **update_statuses(inputs, warehouse, run_time, first_day, last_day, check_all_started=True),
+    }
+
 
 def take_in_requests(
     inputs: Inputs,
@@ -28,24 +56,31 @@ def take_in_requests(
 ) -> Report:
     """Append the new requests among the messages of a date range to the ledger.
 
-    What the vendors must be asked for the eligible ones goes to `erasure_outbox`.
+    What the vendors must be asked for the eligible ones goes to `erasure_outbox`. A deferred request is recorded
+    again once it becomes eligible, and a started one never is.
     """
-    table = warehouse["erasure_ledger"]
-    table.create_if_absent(inputs.read("erasure_ledger"))
-    ledger = table.read()
+    ledger = _current_ledger(inputs, warehouse)
     messages = _messages(inputs, first_day, last_day)
     requests = extract_requests(messages)
     new = requests.where(F.col("stage") == "new")
     admitted = tickets.admit_requests(new, ledger, inputs.players, inputs.events, utc(run_time).date())
-    next_id = (ledger.agg(F.max("ledger_id")).first()[0] or 0) + 1
-    numbered = admitted.orderBy("message_ts").withColumn("ledger_id", F.monotonically_increasing_id() + next_id)
+    next_id = max((ledger.agg(F.max("ledger_id")).first()[0] or 0) + 1, FIRST_OWN_LEDGER_ID)
+    numbered = (
+        admitted.join(ledger.groupBy("ticket_id").agg(F.max("inserted_at").alias("inserted_at")), "ticket_id", "left")
+        .withColumn("inserted_at", F.greatest("inserted_at", instant(run_time)))
+        .orderBy("message_ts")
+        .withColumn("ledger_id", F.monotonically_increasing_id() + next_id)
+    )
     admitted = materialize(numbered, "requests")
 
-    to_vendors = _vendor_requests(admitted, inputs.players)
-    warehouse["erasure_outbox"].append_new(to_vendors, ["message_ts", "system", "subject"])
+    table = warehouse["erasure_ledger"]
+    table.replace(with_missing_columns(ledger, admitted))
+    unstarted = admitted.join(table.read().where("eligible"), "message_ts", "left_anti")
+    to_vendors = union_all([_user_requests(unstarted), _device_requests(unstarted, inputs.players)])
+    warehouse["erasure_outbox"].append_new(to_vendors, OUTBOX_KEY)
     untouched = {f"{system}_status": F.lit(NOT_STARTED) for system in tickets.MANUAL_SYSTEMS}
-    rows = admitted.withColumns({**untouched, "is_request_completed": F.lit(False), "inserted_at": instant(run_time)})
-    table.append_new(rows, ["message_ts", "inserted_at"])
+    rows = unstarted.withColumns({**untouched, "is_request_completed": F.lit(False)})
+    table.append_new(rows, ["message_ts", "eligible"])
 
     eligible = tally(admitted, "eligible")
     unreadable = messages.where(is_request()).join(requests, "message_ts", "left_anti").count()
@@ -58,16 +93,23 @@ def update_statuses(
     run_time: datetime,
     first_day: date | None = None,
     last_day: date | None = None,
+    check_all_started: bool = False,
 ) -> Report:
     """Apply the vendors' replies to the open tickets that the messages of a date range mark as picked up.
 
-    Only those tickets' latest ledger rows change. `erasure_tickets` is replaced with the state of every ticket.
+    Only those tickets' latest ledger rows change. One that now waits for the ad network gets its request in
+    `erasure_outbox`. `erasure_tickets` is replaced with the state of every ticket.
     """
     ledger = _current_ledger(inputs, warehouse)
     picked_up = extract_requests(_messages(inputs, first_day, last_day)).where(F.col("stage") == "in_progress")
+    if check_all_started:
+        started = tickets.latest_tickets(ledger).where(tickets.has_started())
+        picked_up = picked_up.select("ticket_id").union(started.select("ticket_id"))
     states = warehouse["erasure_tickets"]
     states.replace(tickets.check_tickets(ledger, picked_up, inputs.players))
     checked = states.read().where("checked")
+    undecided = checked.join(ledger.where(F.isnull("ad_network_status")).select("ledger_id", "message_ts"), "ledger_id")
+    warehouse["erasure_outbox"].append_new(_device_requests(undecided, inputs.players), OUTBOX_KEY)
     statuses = (f"{system}_status" for system in tickets.AUTOMATIC_SYSTEMS)
     closes = F.when(F.col("is_request_completed"), True).alias("is_request_completed")
     patches = checked.select("ledger_id", *statuses, closes, instant(run_time).alias("checked_at"))
@@ -76,6 +118,16 @@ def update_statuses(
     return {"closed": closed.get(True, 0), "still_open": closed.get(False, 0)}
 
 
+def confirm_step(inputs: Inputs, warehouse: Warehouse, system: str, ticket_ids: Sequence[str]) -> Report:
+    """Record that a system, such as 'ad_network' or 'game_state', has finished these tickets."""
+    if system not in tickets.SYSTEMS or system == "warehouse":
+        raise ValueError(f"{system!r} is not a system that confirms its own step")
+    ledger = _current_ledger(inputs, warehouse)
+    confirmed = tickets.latest_tickets(ledger).where(F.col("ticket_id").isin(list(ticket_ids)))
+    warehouse["erasure_ledger"].replace(tickets.complete_step(ledger, confirmed, system))
+    return {"confirmed": confirmed.count()}
+
+
 def backfill_ledger(inputs: Inputs, warehouse: Warehouse) -> Report:
     """Fill the ledger's missing install and last-activity dates. `ledger_backfill` tells which rows changed."""
     ledger = _current_ledger(inputs, warehouse)
@@ -88,52 +140,84 @@ def repair_ledger(inputs: Inputs, warehouse: Warehouse) -> Report:
     """Correct or delete the ledger rows with a misread ticket. `ledger_repair` tells which rows changed."""
     ledger = _current_ledger(inputs, warehouse)
     repaired = tickets.repair_tickets(ledger, extract_requests(inputs.read("erasure_messages")))
+    dropped = ledger.join(repaired, "ledger_id", "left_anti").select("ledger_id")
+    warehouse["dropped_ledger_rows"].append_new(dropped, ["ledger_id"])
     report = _rewrite_ledger(warehouse, repaired, "was_repaired", "ledger_repair")
     return {**report, "deleted": ledger.count() - report["rows"]}
 
 
 def erase_due_users(inputs: Inputs, warehouse: Warehouse) -> Report:
-    """Remove the users whose warehouse step is due from `event_log`, rewriting only the dates that hold them.
+    """Remove the users whose warehouse step is due from `event_log` and the rollups, rewriting only their dates.
 
-    The log is first copied from the raw tables if the warehouse lacks it. `erasure_footprint` gets the counts
-    per date. The replaced files stay on storage until they are purged, so `erasure_purge_list` names them.
+    The log first takes in the raw events that were loaded since. `erased_users` keeps the users from coming back,
+    and `erasure_footprint` gets the counts per date. Replaced files are deleted if this run wrote them; those of
+    earlier runs are named in `erasure_purge_list` for the storage's retention process. The warehouse step is
+    completed by the first run that finds none of them left.
     """
-    log = warehouse["event_log"]
-    log.create_if_absent(inputs.read_all_columns("game_events"))
-    users = materialize(tickets.due_users(_current_ledger(inputs, warehouse)), "due-users")
+    log, ledger = warehouse["event_log"], _current_ledger(inputs, warehouse)
+    arrived = without_erased_users(inputs.read_all_columns("game_events"), warehouse)
+    if log.exists():
+        arrived = arrived.where(~is_true(F.col("loaded_at") <= log.read().agg(F.max("loaded_at")).scalar()))
+    log.append(arrived)
+
+    due = tickets.due_tickets(ledger)
+    users = materialize(due.select("distinct_id").distinct(), "due-users")
     footprint = warehouse["erasure_footprint"]
-    footprint.replace(tickets.erasure_footprint(log.read(), users))
+    with Workspace(inputs.spark, "erasure") as work:
+        user_days = work.keep(log.read().groupBy("event_date", "distinct_id").count(), "user-days")
+        footprint.replace(tickets.erasure_footprint(user_days, users))
+        erased = users.join(user_days, "distinct_id", "left").groupBy("distinct_id")
+        warehouse["erased_users"].append_new(erased.agg(total("count").alias("events_deleted")), ["distinct_id"])
     # At most one row per calendar day.
     deleted = dict(footprint.read().where(F.col("rows_deleted") > 0).select("event_date", "rows_deleted").collect())
-    if deleted:
+
+    leftovers = _erase(log, users, list(deleted))
+    for rollup in filter(Table.exists, map(warehouse.__getitem__, ROLLUPS)):
+        theirs = only_users(rollup.read(), users).select(rollup.day_column or F.lit(None)).distinct()
+        leftovers += _erase(rollup, users, [day for (day,) in theirs.collect()])
+    warehouse["erasure_purge_list"].replace(literal_frame(inputs.spark, zip(leftovers), "path string").coalesce(1))
+    if not leftovers:
+        warehouse["erasure_ledger"].replace(tickets.complete_step(ledger, due, "warehouse"))
+    return {"rows_deleted": sum(deleted.values()), "dates_rewritten": len(deleted), "folders_to_purge": len(leftovers)}
+
+
+def _erase(table: Table, users: DataFrame, days: Sequence[date | None]) -> list[str]:
+    """Rewrite the days that hold the users, None standing for a whole table, and return what is left to purge."""
+    if days and table.day_column:
         # With few enough users to broadcast, each file is filtered where it lies and stays with its day.
         in_place = are_few(users)
-        log.replace_days(without_events_of(log.read_days(deleted), users, in_place), deleted, is_gathered=in_place)
-    retired = literal_frame(inputs.spark, [[path] for path in log.retired_folders()], "path string")
-    to_purge = warehouse["erasure_purge_list"].replace(retired.coalesce(1))
-    return {"rows_deleted": sum(deleted.values()), "dates_rewritten": len(deleted), "folders_to_purge": to_purge}
+        table.replace_days(without_events_of(table.read_days(days), users, in_place), days, is_gathered=in_place)
+    elif days:
+        table.replace(without_users(table.read(), users))
+    return table.purge()
 
 
 def _current_ledger(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    return warehouse["erasure_ledger"].read_or(inputs.read("erasure_ledger"))
+    """The stored ledger with everything that has been delivered since, except the rows that a repair dropped."""
+    delivered = inputs.read("erasure_ledger")
+    if not warehouse["erasure_ledger"].exists():
+        return delivered
+    if warehouse["dropped_ledger_rows"].exists():
+        delivered = delivered.join(warehouse["dropped_ledger_rows"].read(), "ledger_id", "left_anti")
+    return materialize(tickets.with_news(warehouse["erasure_ledger"].read(), delivered), "ledger")
 
 
 def _messages(inputs: Inputs, first_day: date | None, last_day: date | None) -> DataFrame:
     return inputs.read("erasure_messages").where(within(message_date(), first_day, last_day))
 
 
-def _vendor_requests(admitted: DataFrame, players: DataFrame) -> DataFrame:
-    """One row per message, `system` to ask, and `subject`: the user's id, or an advertising id for the ad network."""
-    request = ("message_ts", "ticket_id", "distinct_id")
+def _user_requests(admitted: DataFrame) -> DataFrame:
+    """For each eligible request, one row per `system` that deletes by the user's id, which is the `subject`."""
     by_user = [record(system=system, subject=F.col("distinct_id")) for system in tickets.FINISHED_REPLIES]
-    for_ad_network = admitted.where(F.col("ad_network_status") == PENDING)
-    by_device = for_ad_network.join(advertising_ids(for_ad_network, players).where("needs_request"), "distinct_id")
-    return union_all(
-        [
-            admitted.where("eligible").select(*request, F.inline(F.array(*by_user))),
-            by_device.select(*request, F.lit("ad_network").alias("system"), F.col("advertising_id").alias("subject")),
-        ]
-    )
+    return admitted.where("eligible").select("message_ts", "ticket_id", "distinct_id", F.inline(F.array(*by_user)))
+
+
+def _device_requests(rows: DataFrame, players: DataFrame) -> DataFrame:
+    """For each ledger row that waits for the ad network, one row per advertising id, which is the `subject`."""
+    waiting = rows.where(F.col("ad_network_status") == PENDING)
+    by_device = waiting.join(advertising_ids(waiting, players).where("needs_request"), "distinct_id")
+    request = F.lit("ad_network").alias("system"), F.col("advertising_id").alias("subject")
+    return by_device.select("message_ts", "ticket_id", "distinct_id", *request)
 
 
 def _rewrite_ledger(warehouse: Warehouse, rows: DataFrame, flag: str, record_name: str) -> Report:

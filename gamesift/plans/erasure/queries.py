@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamesift.operators.erasure.ledger import AUTOMATIC_SYSTEMS
+from gamesift.operators.erasure.ledger import AUTOMATIC_SYSTEMS, SYSTEMS
 from gamesift.operators.erasure.requests import advertising_ids, extract_requests
+from gamesift.operators.frames import join_null_safe
 from gamesift.plans.erasure import jobs
 from gamesift.plans.snapshot import NOW, trial_run
 from gamesift.sources.inputs import Inputs
@@ -69,3 +70,23 @@ def erase_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
     remaining = warehouse["event_log"].read().groupBy("event_date").agg(F.count("*").alias("rows_after"))
     days = warehouse["erasure_footprint"].read().join(remaining, "event_date", "left").fillna(0)
     return days.select("event_date", "rows_before", "rows_deleted", "rows_after", "users_erased")
+
+
+def erasure_completion_run(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+    """Every ticket after intake, erasure and the vendors' answers, with what was deleted and requested for it."""
+    inputs, warehouse = trial_run(spark, data_dir)
+    jobs.complete_requests(inputs, warehouse, now)
+    request = ["ticket_id", "message_ts"]
+    asked = warehouse["erasure_outbox"].read().where(F.col("system") == "ad_network").groupBy(*request).count()
+    outcomes = warehouse["erasure_tickets"].read().select("ledger_id", "pending_systems", "is_request_completed")
+    rows = warehouse["erasure_ledger"].read().drop("is_request_completed").join(outcomes, "ledger_id")
+    rows = join_null_safe(rows, asked, request, "left").join(warehouse["erased_users"].read(), "distinct_id", "left")
+    return rows.fillna(0, ["count", "events_deleted"]).select(
+        "ticket_id",
+        "distinct_id",
+        *(f"{system}_status" for system in SYSTEMS),
+        "events_deleted",
+        F.col("count").alias("ad_ids_requested"),
+        "pending_systems",
+        "is_request_completed",
+    )

@@ -1,12 +1,15 @@
 """The chat messages and advertising ids here are made up for the tests."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from gamesift.operators import filters
 from gamesift.plans.erasure import jobs
+from gamesift.plans.metrics.jobs import build_player_daily
 from tests.builders import at, event, player, tuples, values
 from tests.compare import rows_of
 
@@ -116,3 +119,55 @@ def test_erasing_rewrites_only_the_dates_of_due_users(
     on_storage = {str(path) for path in Path(log.path).glob("data/*/event_date=*")}
     in_use = {str(Path(file.removeprefix("file://")).parent) for file in log.read().inputFiles()}
     assert set(values(warehouse["erasure_purge_list"].read(), "path")) == on_storage - in_use
+
+
+def users_on_storage(warehouse, table: str) -> set[str]:
+    files = Path(warehouse[table].path).rglob("*.parquet")
+    return {user for file in files for user in pq.ParquetFile(file).read(["distinct_id"])["distinct_id"].to_pylist()}
+
+
+def test_a_request_goes_from_message_to_closed_ticket_despite_a_stop(make_inputs, warehouse, stop_writing):
+    inputs = make_inputs(
+        erasure_messages=[message(10, "delete user_id: leaver, ticket 7")],
+        players=[player("leaver", last_gaid=AD_ID)],
+        game_events=[event(user, "merge", at("2025-12-01")) for user in ("leaver", "stayer")],
+    )
+    build_player_daily(inputs, warehouse)
+    with stop_writing("player_daily"):
+        jobs.complete_requests(inputs, warehouse, RUN_TIME)
+    for system in ("analytics", "attribution", "ad_network", "game_state"):
+        assert jobs.confirm_step(inputs, warehouse, system, ["7"]) == {"confirmed": 1}
+    assert jobs.complete_requests(inputs, warehouse, at("2026-01-21"))["closed"] == 1
+
+    build_player_daily(inputs, warehouse)
+    assert users_on_storage(warehouse, "event_log") == users_on_storage(warehouse, "player_daily") == {"stayer"}
+    assert values(warehouse["erasure_ledger"].read(), "is_request_completed") == [True]
+    assert values(warehouse["erasure_outbox"].read(), "system") == ["ad_network", "analytics", "attribution"]
+
+
+def test_the_warehouse_step_waits_until_the_files_of_earlier_runs_are_purged(make_inputs, warehouse, monkeypatch):
+    inputs = make_inputs(
+        game_events=[event("due", "merge", at("2026-01-01"))],
+        erasure_ledger=[ticket(1, "7", "due", analytics_status="pending")],
+    )
+    warehouse["event_log"].replace(inputs.events)
+    monkeypatch.setattr("gamesift.sources.tables.THIS_RUN", "later")
+    assert jobs.erase_due_users(inputs, warehouse)["folders_to_purge"] == 1
+    assert not warehouse["erasure_ledger"].exists()
+    shutil.rmtree(*values(warehouse["erasure_purge_list"].read(), "path"))
+    assert jobs.erase_due_users(inputs, warehouse)["folders_to_purge"] == 0
+    assert values(warehouse["erasure_ledger"].read(), "warehouse_status") == ["completed"]
+    assert not users_on_storage(warehouse, "event_log")
+
+
+def test_replies_and_rows_that_come_between_two_runs_are_applied(make_inputs, warehouse):
+    asked = ticket(1, "7", "a", analytics_status="pending", analytics_request_id="r")
+    others = {
+        "erasure_messages": [message(10, ":computer: delete user_id: a, ticket 7")],
+        "players": [player("a", last_gaid=AD_ID)],
+    }
+    for ledger in ([asked], [asked | {"analytics_reply": "done"}, ticket(2, "8", "b")]):
+        jobs.update_statuses(make_inputs(erasure_ledger=ledger, **others), warehouse, RUN_TIME)
+    stored = tuples(warehouse["erasure_ledger"].read(), "ticket_id", "analytics_status", "ad_network_status")
+    assert stored == [("7", "completed", "pending"), ("8", None, None)]
+    assert tuples(warehouse["erasure_outbox"].read(), "system", "subject") == [("ad_network", AD_ID)]
