@@ -10,10 +10,13 @@ from datetime import UTC, date, datetime
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from gamesift.functions.times import utc
 from gamesift.operators.filters import Selection
 from gamesift.plans.index import all_jobs, all_queries
-from gamesift.plans.steps import StepsFailed
+from gamesift.plans.steps import Report, StepsFailed
 from gamesift.session import build_session
 from gamesift.sources.exports import FORMAT_OPTIONS, write_export
 from gamesift.sources.inputs import Inputs
@@ -51,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         exit_code = 0
     except StepsFailed as failure:
         report, exit_code = failure.report, 1
-    print(json.dumps(report, indent=2))
+    _print_report(report)
     return exit_code
 
 
@@ -82,6 +85,15 @@ def keyword_arguments(options: argparse.Namespace) -> dict[str, Any]:
     return arguments
 
 
+def _print_report(report: Report) -> None:
+    """Print the figures as JSON, and then any rows in the report as JSON lines, a partition at a time."""
+    listings = {name: value for name, value in report.items() if isinstance(value, DataFrame)}
+    print(json.dumps({name: value for name, value in report.items() if name not in listings}, indent=2))
+    for rows in listings.values():
+        for (line,) in rows.select(F.to_json(F.struct("*"))).toLocalIterator():
+            print(line)
+
+
 def _own_parameters(function: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(function).parameters.values())[2:]
 

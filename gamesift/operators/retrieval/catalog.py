@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from gamesift.functions.logic import first_label
 from gamesift.functions.text import is_blank, non_empty
 from gamesift.functions.times import instant
-from gamesift.operators.merging import merge_snapshots
+from gamesift.operators.frames import union_all
+from gamesift.operators.merging import diff_snapshots, merge_snapshots
 from gamesift.operators.ranking import latest_per_key
 
 COLUMN_KEY = ("related_table", "column_name")
@@ -34,14 +35,30 @@ def merge_schema(stored: DataFrame, live: DataFrame, run_time: datetime) -> Data
     return merge_snapshots(old, new, COLUMN_KEY, SCHEMA_FIELDS, CURATED_DEFAULTS).withColumn("updated_at", stamp)
 
 
-def vector_outcome() -> Column:
-    """What a merged column's change means for its vector. One without a description is not worth encoding."""
+def vector_changes(encoded: DataFrame, synced: DataFrame) -> DataFrame:
+    """Compare the synced catalog with the schema that each column had when it was encoded.
+
+    Returns the synced fields, the `change` and its `outcome`. A column without a description is not worth encoding.
+    """
+    changes = diff_snapshots(encoded, synced, COLUMN_KEY, SCHEMA_FIELDS)
+    fields = (f"new.{name}" for name in synced.columns if name not in COLUMN_KEY)
     outcomes = {
         "deleted": F.col("change") == "removed",
         "kept": F.col("change") == "unchanged",
         "skipped": is_blank("column_description"),
     }
-    return first_label(outcomes, "embedded")
+    return changes.select(*COLUMN_KEY, *fields, "change", first_label(outcomes, "embedded").alias("outcome"))
+
+
+def refresh_summary(changes: DataFrame, outcomes: DataFrame, **counted: DataFrame) -> DataFrame:
+    """Per table, how many columns and vectors a sync changed, and how many rows it has in each `counted` frame."""
+    kinds = {"columns_inserted": "added", "columns_updated": "updated", "columns_deleted": "removed"}
+    parts = {name: changes.where(F.col("change") == change) for name, change in kinds.items()}
+    parts |= {f"vectors_{outcome}": outcomes.where(F.col("outcome") == outcome) for outcome in ("embedded", "skipped")}
+    parts |= counted
+    rows = union_all(part.select("related_table", F.lit(name).alias("part")) for name, part in parts.items())
+    counts = (F.count_if(F.col("part") == name).alias(name) for name in parts)
+    return rows.groupBy("related_table").agg((~F.bool_or(F.col("part").isin(*kinds))).alias("up_to_date"), *counts)
 
 
 def render_document(kind: str, name: Column, fields: dict[str, Column]) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamesift.functions.text import is_blank
-from gamesift.operators.retrieval.kernels import hash_words, to_lists, unit_rows
+from gamesift.operators.retrieval.kernels import count_words, hash_words, to_lists, unit_rows
 
 # Takes a batch of texts and returns one vector per text, in the same order.
 Encoder = Callable[[Sequence[str]], ArrayLike]
@@ -23,20 +23,40 @@ def word_hashing(size: int = DEFAULT_SIZE) -> Encoder:
     return partial(hash_words, size=size)
 
 
-def embed(rows: DataFrame, text_column: str, encoder: Encoder | None = None, batch_size: int = 512) -> DataFrame:
-    """Drop the rows with a blank text, and add to the others an `embedding` of the whole text, of length 1."""
+def word_counts(size: int) -> Encoder:
+    """An offline encoder that any other system can reproduce: word counts at positions given by MD5."""
+    return partial(count_words, size=size)
+
+
+def embed(
+    rows: DataFrame,
+    text_column: str,
+    encoder: Encoder | None = None,
+    batch_size: int = 512,
+    size: int | None = None,
+    normalize: bool = True,
+) -> DataFrame:
+    """Drop the rows with a blank text, and add to the others an `embedding` of the whole text.
+
+    It is scaled to length 1, which a zero vector cannot be, unless `normalize` is off. If a `size` is given,
+    vectors of any other size are refused.
+    """
     encode = encoder or word_hashing()
 
     def encode_batch(texts: list[str]) -> np.ndarray:
         vectors = np.asarray(encode(texts), dtype=np.float64)
         if vectors.ndim != 2 or len(vectors) != len(texts) or not np.isfinite(vectors).all():
             raise ValueError(f"the encoder must return one finite vector for each of the {len(texts)} texts")
-        return vectors
+        if size not in (None, vectors.shape[1]):
+            raise ValueError(f"the encoder gives vectors of size {vectors.shape[1]}, but the index has size {size}")
+        if normalize and not vectors.any(axis=1).all():
+            raise ValueError("the encoder returned a vector without a direction")
+        return (unit_rows(vectors) if normalize else vectors).astype(np.float32)
 
     @F.arrow_udf("array<float>")
     def embedding(texts: pa.Array) -> pa.Array:
         batches = (texts[start : start + batch_size].to_pylist() for start in range(0, len(texts), batch_size))
-        vectors = unit_rows(np.concatenate([encode_batch(batch) for batch in batches])).astype(np.float32)
+        vectors = np.concatenate([encode_batch(batch) for batch in batches])
         return to_lists(vectors.ravel(), np.full(len(vectors), vectors.shape[1]))
 
     return rows.where(~is_blank(text_column)).withColumn("embedding", embedding(text_column))

@@ -1,5 +1,7 @@
 """The array arithmetic that runs inside tasks, on one bounded batch or tile at a time."""
 
+import hashlib
+import re
 import string
 import sys
 from collections.abc import Sequence
@@ -51,7 +53,18 @@ def hash_words(texts: Sequence[str], size: int) -> np.ndarray:
     return vectors
 
 
-def nearest_in_tile(questions: pa.Table, entries: pa.Table, k: int, metric: str, min_score: float) -> pa.Table:
+def count_words(texts: Sequence[str], size: int) -> np.ndarray:
+    """How often each text has the words that MD5 puts at each position. A to Z are lower-cased."""
+    vectors = np.zeros((len(texts), size))
+    for vector, text in zip(vectors, texts):
+        for word in re.findall(rb"[0-9a-z\x80-\xff]+", text.encode().lower()):
+            vector[int.from_bytes(hashlib.md5(word).digest()[:4]) % size] += 1
+    return vectors
+
+
+def nearest_in_tile(
+    questions: pa.Table, entries: pa.Table, k: int, metric: str, min_score: float, rounded: bool = False
+) -> pa.Table:
     """Each question's k best entries of a tile, by descending score and then ascending `entry_id`.
 
     A matrix product finds a short list. Its last digits depend on where a vector sits in the matrix, so the
@@ -63,6 +76,8 @@ def nearest_in_tile(questions: pa.Table, entries: pa.Table, k: int, metric: str,
     stored = to_matrix(entries["embedding"])
     question, entry = _short_list(asked, stored, k, metric, min_score)
     score = _pair_scores(asked, stored, question, entry, metric)
+    if rounded:
+        score = np.floor(score * 1e6 + 0.5) / 1e6
 
     order = np.lexsort((entry, -score, question))
     rank = np.arange(len(order)) - np.searchsorted(question[order], question[order])
@@ -76,38 +91,6 @@ def nearest_in_tile(questions: pa.Table, entries: pa.Table, k: int, metric: str,
     )
 
 
-def train_centroids(sample: np.ndarray, count: int, iterations: int = 8) -> np.ndarray:
-    """Spherical k-means, started from the sample's first distinct vectors."""
-    points = unit_rows(sample[_copy_numbers(sample) == 0])
-    centroids = points[:count]
-    for _ in range(iterations):
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, home_cells(points, centroids), points)
-        centroids = np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centroids)
-    return centroids
-
-
-def cell_shortfalls(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    """By how much each vector's cosine with each centroid falls short of that with its nearest one."""
-    cosines = unit_rows(vectors) @ centroids.T
-    return cosines.max(axis=1, keepdims=True) - cosines
-
-
-def home_cells(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    """The nearest centroid of each vector."""
-    return np.concatenate([(part @ centroids.T).argmax(axis=1) for part in _parts(vectors)])
-
-
-def near_cells(vectors: np.ndarray, centroids: np.ndarray, margin: float) -> pa.Array:
-    """For each vector, the list of centroids that fall short of its nearest one by at most the margin."""
-    is_near = np.concatenate([cell_shortfalls(part, centroids) <= margin for part in _parts(vectors)])
-    return to_lists(is_near.nonzero()[1], is_near.sum(axis=1))
-
-
-def _parts(matrix: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(matrix, len(matrix) // ROWS_PER_PRODUCT + 1)
-
-
 def _copy_numbers(matrix: np.ndarray) -> np.ndarray:
     """For each row, how many equal rows come before it."""
     rows = np.ascontiguousarray(matrix).view(f"V{matrix.itemsize * matrix.shape[1]}").ravel()

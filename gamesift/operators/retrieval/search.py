@@ -6,7 +6,6 @@ match, with `match_rank` and `score`. A higher score is better, so 'euclidean' s
 
 import math
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -16,17 +15,15 @@ from pyspark.sql.types import StructType
 from gamesift.operators.frames import broadcast_if_small, union_all
 from gamesift.operators.ranking import top_per_group
 from gamesift.operators.retrieval import kernels
-from gamesift.operators.retrieval.kernels import to_matrix
 from gamesift.sources.scratch import materialize, materialize_all
 
 METRICS = ("cosine", "dot", "euclidean")
 TILE_ROWS = 8192
 
-# Bounds on what approximate search brings to one machine to train and calibrate its index.
-MAX_CELLS = 4096
-TRAINING_VECTORS_PER_CELL = 16
-CALIBRATION_QUESTIONS = 1000
-MIN_CALIBRATION_MATCHES = 200
+# The approximate index has this many cells, and is calibrated on this many questions, per square root of its input.
+CELLS_PER_ROOT = 2
+CALIBRATION_QUESTIONS_PER_ROOT = 10
+LLOYD_STEPS = 1
 
 
 def has_direction(size: int) -> Column:
@@ -44,10 +41,12 @@ def exact_search(
     namespace: str | None = "index_space",
     where: Column | None = None,
     tile_rows: int = TILE_ROWS,
+    rounded: bool = False,
 ) -> DataFrame:
     """Each question's k best entries in its own namespace that meet `where`; ties go to the lower id.
 
-    With `namespace` None, all entries are candidates for all questions.
+    With `namespace` None, all entries are candidates for all questions. With `rounded`, cosines are rounded to six
+    places before they are compared.
 
     A namespace's questions and entries are hashed into blocks of about `tile_rows`, and each pair of blocks is
     a tile for one matrix product. So a large namespace spreads over many tasks, no vector is broadcast, and
@@ -76,7 +75,7 @@ def exact_search(
     def search_tile(asked: pa.Table, stored: pa.Table) -> pa.Table:
         if len(asked) == 0 or len(stored) == 0:
             return no_matches
-        return kernels.nearest_in_tile(asked, stored, k, metric, min_score)
+        return kernels.nearest_in_tile(asked, stored, k, metric, min_score, rounded)
 
     found = tiled("question", "entry").cogroup(tiled("entry", "question")).applyInArrow(search_tile, schema)
     best = top_per_group(found, ["question_id"], [F.desc("score"), "entry_id"], k, "match_rank")
@@ -88,34 +87,33 @@ def approximate_search(
 ) -> DataFrame:
     """Close entries by cosine across all namespaces, finding about `recall` of the true matches.
 
-    This is an inverted-file index. Entries are filed under their nearest k-means centroid, and a question is
-    compared only with the cells whose centroid is nearly as close as its best one. How near is measured rather
-    than guessed: a sample of questions is searched exactly, and the margin is set to reach their matches.
+    This is an inverted-file index that is built and searched with `exact_search`, so no vector leaves Spark.
+    Entries are filed under their nearest k-means centroid, and a question is compared only with the cells of its
+    nearest centroids. How many is measured rather than guessed: some of the questions are searched exactly.
     """
     questions = questions.select("question_id", "embedding")
     entries = entries.select("entry_id", "embedding")
     question_count, entry_count = questions.count(), entries.count()
     if question_count == 0 or entry_count == 0:
         return exact_search(questions, entries, k, min_score, namespace=None)
-    cells = min(2 * math.isqrt(entry_count), MAX_CELLS)
-    training = _repeatable_sample(entries, "entry_id", entry_count, cells * TRAINING_VECTORS_PER_CELL)
-    centroids = kernels.train_centroids(to_matrix(training.toArrow()["embedding"]), cells)
-    sample = _repeatable_sample(questions, "question_id", question_count, CALIBRATION_QUESTIONS)
-    margin = _calibrate_margin(materialize(sample, "calibration"), entries, centroids, k, min_score, recall)
-
-    @F.arrow_udf("bigint")
-    def home_cell(vectors: pa.Array) -> pa.Array:
-        return pa.array(kernels.home_cells(to_matrix(vectors), centroids))
-
-    @F.arrow_udf("array<bigint>")
-    def near_cells(vectors: pa.Array) -> pa.Array:
-        return kernels.near_cells(to_matrix(vectors), centroids, margin)
-
-    filed, probes = materialize_all(
-        cells=entries.withColumn("cell", home_cell("embedding")),
-        probes=questions.withColumn("cell", near_cells("embedding")),
+    cells = CELLS_PER_ROOT * math.isqrt(entry_count)
+    bucket = F.pmod(F.xxhash64("entry_id"), F.lit(cells)).alias("cell")
+    centroids = materialize(entries.groupBy(bucket).agg(F.min_by("embedding", "entry_id").alias("embedding")), "seeds")
+    for _ in range(LLOYD_STEPS):
+        centroids = materialize(_recentered(centroids, _filed(entries, centroids)), "centroids")
+    lot = F.pmod(F.xxhash64("question_id"), F.lit(question_count))
+    filed, sample = materialize_all(
+        cells=_filed(entries, centroids),
+        calibration=questions.where(lot < CALIBRATION_QUESTIONS_PER_ROOT * math.sqrt(question_count)),
     )
-    return exact_search(probes.withColumn("cell", F.explode("cell")), filed, k, min_score, namespace="cell")
+
+    true_matches = exact_search(sample, entries, k, namespace=None).join(filed.drop("embedding"), "entry_id")
+    needed = true_matches.join(_nearest_cells(sample, centroids, cells), ["question_id", "cell"])
+    # The sample may hold few matches that score enough, so the weaker ones must be reached as well.
+    turns = F.col("turn"), F.when(F.col("score") >= min_score, F.col("turn"))
+    visits = needed.agg(F.ceil(F.greatest(*(F.percentile(turn, recall) for turn in turns)))).first()[0] or cells
+    probes = materialize(questions.join(_nearest_cells(questions, centroids, visits), "question_id"), "probes")
+    return exact_search(probes, filed, k, min_score, namespace="cell")
 
 
 def _with_block_counts(sides: dict[str, DataFrame], namespace: str | None, tile_rows: int) -> dict[str, DataFrame]:
@@ -133,28 +131,26 @@ def _with_block_counts(sides: dict[str, DataFrame], namespace: str | None, tile_
     return {side: rows.join(blocks, namespace).withColumn("space", F.col(namespace)) for side, rows in sides.items()}
 
 
-def _repeatable_sample(rows: DataFrame, id_column: str, row_count: int, size: int) -> DataFrame:
-    """About `size` rows, thinned out by hash before they are gathered, and always the same for the same ids."""
-    id_hash = F.xxhash64(id_column)
-    return rows.where(F.pmod(id_hash, F.lit(row_count)) < size).orderBy(id_hash, id_column).limit(size)
+def _nearest_cells(vectors: DataFrame, centroids: DataFrame, count: int) -> DataFrame:
+    """For rows of an id and an `embedding`: the id, and the nearest centroids as `cell`, numbered by `turn`."""
+    sides = vectors.toDF("question_id", "embedding"), centroids.toDF("entry_id", "embedding")
+    return exact_search(*sides, count, namespace=None).drop("score").toDF(vectors.columns[0], "cell", "turn")
+
+
+def _filed(entries: DataFrame, centroids: DataFrame) -> DataFrame:
+    return entries.join(_nearest_cells(entries, centroids, 1).drop("turn"), "entry_id")
 
 
-def _calibrate_margin(
-    sample: DataFrame, entries: DataFrame, centroids: np.ndarray, k: int, min_score: float, recall: float
-) -> float:
-    """The smallest margin that reaches the cells of `recall` of a question sample's true matches."""
-    matches = (
-        exact_search(sample, entries, k, namespace=None)
-        .join(sample.withColumnRenamed("embedding", "asked"), "question_id")
-        .join(entries, "entry_id")
-        .toArrow()
+def _recentered(centroids: DataFrame, filed: DataFrame) -> DataFrame:
+    """The mean direction of each cell that has entries. Sums are of integers, so their order does not matter."""
+    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, value: total + F.pow(value, 2)))
+    mean = F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].cast(centroids.schema["embedding"].dataType)
+    means = (
+        filed.withColumn("length", length)
+        .select("cell", "length", F.posexplode("embedding"))
+        .groupBy("cell", "pos")
+        .agg(F.sum((F.col("col") / F.col("length") * 2**20).cast("bigint")).alias("sum"))
+        .groupBy("cell")
+        .agg(F.when(F.bool_or(F.col("sum") != 0), mean).alias("mean"))
     )
-    homes = kernels.home_cells(to_matrix(matches["embedding"]), centroids)
-    needed = kernels.cell_shortfalls(to_matrix(matches["asked"]), centroids)[np.arange(len(homes)), homes]
-    good = needed[matches["score"].to_numpy() >= min_score]
-    if len(good) >= MIN_CALIBRATION_MATCHES:
-        margin = np.quantile(good, recall, method="higher")
-    else:
-        # With too few good matches to go by, the weaker ones count as well; they only widen the margin.
-        margin = max(np.quantile(needed, recall, method="higher"), good.max(initial=0))
-    return float(margin) + 1e-9
+    return centroids.join(means, "cell").select("cell", F.coalesce("mean", "embedding").alias("embedding"))

@@ -1,20 +1,22 @@
 """Jobs that maintain the column catalog and the vector tables, and search them."""
 
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from gamesift.functions.numbers import total
 from gamesift.functions.text import is_blank
-from gamesift.operators.frames import tally
+from gamesift.operators.frames import join_null_safe, tally, union_all
 from gamesift.operators.merging import delete_where, upsert
 from gamesift.operators.retrieval import catalog
 from gamesift.operators.retrieval.catalog import COLUMN_KEY
-from gamesift.operators.retrieval.context import assemble_contexts
+from gamesift.operators.retrieval.context import Scorer, assemble_contexts, model_relevance, most_relevant
 from gamesift.operators.retrieval.documents import markdown_sections
 from gamesift.operators.retrieval.embedding import Encoder, embed, word_hashing
-from gamesift.operators.retrieval.search import exact_search, has_direction
-from gamesift.plans.steps import Report
+from gamesift.operators.retrieval.search import TILE_ROWS, exact_search, has_direction
+from gamesift.plans.steps import Report, logger, run_steps
 from gamesift.sources.inputs import Inputs
 from gamesift.sources.scratch import materialize
 from gamesift.sources.tables import Table
@@ -22,7 +24,8 @@ from gamesift.sources.warehouse import Warehouse
 
 # The length of the vectors that the catalog and the questions come with.
 CATALOG_VECTOR_SIZE = 32
-REPORTED_CHANGES = 100
+VALUES_PER_TILE = 1 << 21
+RESCORED_MATCHES, KEPT_AFTER_RESCORING = 10, 5
 COLUMN_METADATA = (*COLUMN_KEY, "index_space", "vector_id", "title", "content", *catalog.SCHEMA_FIELDS)
 
 
@@ -31,44 +34,116 @@ def sync_catalog(
 ) -> Report:
     """Merge the live schema of one table, or of all, into `column_catalog`, keeping hand-written fields.
 
-    `catalog_changes` records what happened to each column. A dry run writes nothing, and reports the first
-    few changes along with the counts.
+    `catalog_changes` records what happened to each column. A dry run writes nothing, and reports every change, as
+    the DataFrame `changes`, along with the counts.
     """
     stored = _stored_catalog(inputs, warehouse)
-    in_scope = F.lit(True) if table is None else F.col("related_table") == table
-    live = catalog.current_entries(inputs.catalog("live"))
-    changes = catalog.merge_schema(stored.where(in_scope), live.where(in_scope), run_time)
+    changes = _merged_catalog(inputs, stored, run_time, table)
     if dry_run:
-        changed = changes.where(F.col("change") != "unchanged").select("change", *COLUMN_KEY).orderBy(*COLUMN_KEY)
-        return {**tally(changes, "change"), "first_changes": [" ".join(row) for row in changed.take(REPORTED_CHANGES)]}
+        return {**tally(changes, "change"), "changes": changes.where(F.col("change") != "unchanged")}
     warehouse["catalog_changes"].replace(changes)
     changes = warehouse["catalog_changes"].read()
-    synced = delete_where(changes, F.col("change") == "removed").drop("change")
-    warehouse["column_catalog"].replace(delete_where(stored, in_scope).unionByName(synced))
+    warehouse["column_catalog"].replace(delete_where(stored, _is_of(table)).unionByName(_remaining(changes)))
     return tally(changes, "change")
 
 
 def sync_catalog_vectors(
-    inputs: Inputs, warehouse: Warehouse, run_time: datetime, encoder: Encoder | None = None
+    inputs: Inputs, warehouse: Warehouse, run_time: datetime, encoder: Encoder | None = None, table: str | None = None
 ) -> Report:
-    """Apply the pending schema changes to `column_vectors`, encoding only the columns that changed.
+    """Bring `column_vectors` in line with the live schema of one table, or of all, encoding only what changed.
 
-    Run it before `sync_catalog`, after which nothing is pending. `vector_changes` records each column's outcome.
+    A vector is judged by the schema that is stored with it, so it makes no difference whether `sync_catalog` has
+    run yet. `vector_changes` records each column's outcome.
     """
-    live = catalog.current_entries(inputs.catalog("live"))
-    merged = catalog.merge_schema(_stored_catalog(inputs, warehouse), live, run_time)
-    warehouse["vector_changes"].replace(merged.withColumn("outcome", catalog.vector_outcome()))
+    stored, vectors = _stored_catalog(inputs, warehouse), stored_column_vectors(inputs, warehouse)
+    key, schema = list(COLUMN_KEY), [*COLUMN_KEY, *catalog.SCHEMA_FIELDS]
+    delivered = catalog.current_entries(inputs.catalog("stored")).join(stored, key, "left_semi")
+    encoded = upsert(delivered.select(schema), vectors.select(schema), vectors.select(key)).where(_is_of(table))
+    synced = _remaining(_merged_catalog(inputs, stored, run_time, table))
+    warehouse["vector_changes"].replace(catalog.vector_changes(encoded, synced))
     changes = warehouse["vector_changes"].read()
     outcome = F.col("outcome")
 
     documents = catalog.column_documents(changes.where(outcome == "embedded")).select(*COLUMN_METADATA)
-    fresh = embed(documents, "content", encoder or word_hashing(CATALOG_VECTOR_SIZE))
-    outdated = changes.where(outcome.isin("deleted", "embedded"))
-    kept = stored_column_vectors(inputs, warehouse).join(outdated, list(COLUMN_KEY), "left_anti")
+    size = _vector_size(vectors)
+    fresh = embed(documents, "content", encoder or word_hashing(size or CATALOG_VECTOR_SIZE), size=size)
+    kept = vectors.join(changes.where(outcome.isin("deleted", "embedded")), key, "left_anti")
     warehouse["column_vectors"].replace(kept.unionByName(fresh))
     return tally(changes, "outcome")
 
 
+def refresh_catalog(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    run_time: datetime,
+    table: str | None = None,
+    dry_run: bool = False,
+    encoder: Encoder | None = None,
+) -> Report:
+    """Sync the catalog and its vectors, of one table or all, and count the changes per table in `catalog_refresh`.
+
+    Should the run for all tables fail, each is tried on its own, so that a broken one cannot hold up the others.
+    """
+    if dry_run:
+        return sync_catalog(inputs, warehouse, run_time, table, dry_run=True)
+    refresh = partial(_refresh_catalog, inputs, warehouse, run_time, encoder)
+    if table is not None:
+        return refresh(table)
+    try:
+        return refresh(None)
+    except Exception:
+        logger.exception("the tables failed together; trying them one by one")
+    merged = _merged_catalog(inputs, _stored_catalog(inputs, warehouse), run_time, None)
+    return run_steps({name: partial(refresh, name) for name in tally(merged, "related_table")})
+
+
+def index_and_search(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    run_time: datetime,
+    matches: int = 8,
+    min_score: float = 0.3,
+    encoder: Encoder | None = None,
+    scorer: Scorer | None = None,
+) -> Report:
+    """Sync the catalog, build `column_vectors` anew with an encoder of any size, and run `search_catalog`."""
+    sync_catalog(inputs, warehouse, run_time)
+    documents = catalog.column_documents(warehouse["column_catalog"].read()).select(*COLUMN_METADATA)
+    vectors = warehouse["column_vectors"].replace(embed(documents, "content", encoder, normalize=False))
+    return {"vectors": vectors, **search_catalog(inputs, warehouse, matches, min_score, encoder, scorer)}
+
+
+def search_catalog(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    matches: int = 8,
+    min_score: float = 0.3,
+    encoder: Encoder | None = None,
+    scorer: Scorer | None = None,
+) -> Report:
+    """Encode every question's text, search `column_vectors`, and replace `question_matches` and `question_contexts`.
+
+    The encoder must be the one that the index was built with. A `scorer` judges the ten best again and keeps five.
+    """
+    index = warehouse["column_vectors"].read().withColumn("entry_id", F.concat_ws("\0", *COLUMN_KEY))
+    stored_size = _vector_size(index)
+    size = stored_size or CATALOG_VECTOR_SIZE
+    asked = _question_texts(inputs, "index_space")
+    encoded = embed(asked, "question", encoder or word_hashing(size), size=stored_size, normalize=False)
+    sides = (rows.where(has_direction(size)) for rows in (materialize(encoded, "questions"), index))
+    tile_rows = min(VALUES_PER_TILE // size + 1, TILE_ROWS)
+    found = exact_search(*sides, RESCORED_MATCHES if scorer else matches, min_score, tile_rows=tile_rows, rounded=True)
+    found = found.join(index.select("entry_id", *COLUMN_KEY, F.col("content").alias("passage")), "entry_id")
+    if scorer:
+        best = most_relevant(model_relevance(found.join(asked, "question_id"), scorer), KEPT_AFTER_RESCORING)
+        found = best.withColumn("match_rank", F.col("rerank"))
+    table = warehouse["question_matches"]
+    kept = table.replace(found.select("question_id", *COLUMN_KEY, "match_rank", "score", "passage"))
+    cited = table.read().withColumnsRenamed({"related_table": "source", "column_name": "section"})
+    contexts = assemble_contexts(_question_texts(inputs), cited)
+    return {"matches": kept, "questions": warehouse["question_contexts"].replace(contexts)}
+
+
 def stored_column_vectors(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """`column_vectors`, or the vectors that came with the catalog if no job has written it yet."""
     entries = catalog.current_entries(inputs.catalog("stored")).dropna(subset="embedding")
@@ -150,8 +225,8 @@ def searchable(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     return questions.where(has_direction(CATALOG_VECTOR_SIZE)), entries.where(has_direction(CATALOG_VECTOR_SIZE))
 
 
-def _question_texts(inputs: Inputs) -> DataFrame:
-    return inputs.workspace("question").select("document_id", "body").toDF("question_id", "question")
+def _question_texts(inputs: Inputs, *more: str) -> DataFrame:
+    return inputs.workspace("question").select("document_id", "body", *more).toDF("question_id", "question", *more)
 
 
 def _contexts(inputs: Inputs, questions: DataFrame, entries: DataFrame, matches: int, min_score: float) -> DataFrame:
@@ -165,10 +240,47 @@ def _stored_catalog(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     return warehouse["column_catalog"].read_or(initial)
 
 
+def _is_of(table: str | None) -> Column:
+    return F.lit(True) if table is None else F.col("related_table") == table
+
+
+def _merged_catalog(inputs: Inputs, stored: DataFrame, run_time: datetime, table: str | None) -> DataFrame:
+    live = catalog.current_entries(inputs.catalog("live"))
+    return catalog.merge_schema(stored.where(_is_of(table)), live.where(_is_of(table)), run_time)
+
+
+def _remaining(changes: DataFrame) -> DataFrame:
+    return delete_where(changes, F.col("change") == "removed").drop("change")
+
+
+def _refresh_catalog(
+    inputs: Inputs, warehouse: Warehouse, run_time: datetime, encoder: Encoder | None, table: str | None
+) -> Report:
+    before = stored_column_vectors(inputs, warehouse)
+    sync_catalog_vectors(inputs, warehouse, run_time, encoder, table)
+    sync_catalog(inputs, warehouse, run_time, table)
+    summary = catalog.refresh_summary(
+        warehouse["catalog_changes"].read(),
+        warehouse["vector_changes"].read(),
+        columns_after=warehouse["column_catalog"].read(),
+        vectors_before=before,
+        vectors_after=warehouse["column_vectors"].read(),
+    )
+    warehouse["catalog_refresh"].replace(summary.where(_is_of(table)))
+    counts = warehouse["catalog_refresh"].read().drop("related_table", "up_to_date")
+    return counts.agg(*(total(name).alias(name) for name in counts.columns)).first().asDict()
+
+
+def _vector_size(vectors: DataFrame) -> int | None:
+    """The size that most of the vectors have; None if there are none."""
+    return vectors.agg(F.mode(F.array_size("embedding"), deterministic=True)).first()[0] or None
+
+
 def _index(
     table: Table, documents: DataFrame, replaced: DataFrame, cleared: str | None, encoder: Encoder | None
 ) -> Report:
-    vectors = embed(documents, "content", encoder)
-    if table.exists():
-        vectors = upsert(delete_where(table.read(), F.col("index_space") == F.lit(cleared)), vectors, replaced)
-    return {"vectors": table.replace(vectors)}
+    if not table.exists():
+        return {"vectors": table.replace(embed(documents, "content", encoder))}
+    uncleared = delete_where(table.read(), F.col("index_space") == F.lit(cleared))
+    kept = join_null_safe(uncleared, replaced, replaced.columns, "left_anti")
+    return {"vectors": table.replace(union_all([kept, embed(documents, "content", encoder, size=_vector_size(kept))]))}

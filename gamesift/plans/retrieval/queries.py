@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gamesift.operators.retrieval import context
 from gamesift.operators.retrieval.catalog import COLUMN_KEY, CURATED_DEFAULTS, SCHEMA_FIELDS
 from gamesift.operators.retrieval.documents import overlapping_chunks
+from gamesift.operators.retrieval.embedding import word_counts
 from gamesift.operators.retrieval.search import approximate_search, exact_search
 from gamesift.plans.retrieval import jobs
 from gamesift.plans.snapshot import NOW, trial_run
@@ -34,6 +35,22 @@ def catalog_vector_sync(spark: SparkSession, data_dir: str, *, now: datetime = N
     return columns.fillna(False)
 
 
+def catalog_refresh_run(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+    """Per table, how many columns and vectors the joint sync of the catalog and its vectors changes and leaves."""
+    inputs, warehouse = trial_run(spark, data_dir)
+    jobs.refresh_catalog(inputs, warehouse, now)
+    columns = (f"columns_{what}" for what in ("inserted", "updated", "deleted", "after"))
+    vectors = (f"vectors_{what}" for what in ("embedded", "skipped", "before", "after"))
+    return warehouse["catalog_refresh"].read().select("related_table", "up_to_date", *columns, *vectors)
+
+
+def question_search_run(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+    """Each question's eight best documents in a freshly synced index of the catalog, by 3,072 word counts."""
+    inputs, warehouse = trial_run(spark, data_dir)
+    jobs.index_and_search(inputs, warehouse, now, encoder=word_counts(3072))
+    return warehouse["question_matches"].read().withColumnRenamed("passage", "content")
+
+
 def catalog_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indexed document of each catalog column."""
     inputs, warehouse = trial_run(spark, data_dir)

@@ -484,7 +484,8 @@ class _Maker(random.Random):
         ]
 
     def questions(self) -> list[dict]:
-        spaces, bodies = ("big", "small", "unknown", None), ("Which column has the revenue?", "", None)
+        spaces = ("big", "small", "unknown", None)
+        bodies = ("Which column of table é has 100% of the revenue?", "", None)
         return [
             {
                 "kind": "question",

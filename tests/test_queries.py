@@ -28,11 +28,14 @@ SENSITIVE_TO_EMPTY_INPUT = (
     "column_changes",
     "detect_minute_anomalies",
     "erase_user_events",
+    "erasure_completion_run",
     "erasure_intake_run",
     "nightly_metrics_refresh",
     "onboarding_report",
     "poll_distinct_user_alerts",
     "poll_trailing_alerts",
+    "question_search_run",
+    "rollup_refresh_run",
     "similarity_search_approx",
     "stream_alert_cooldown",
 )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gamesift.operators.frames import literal_frame
 from gamesift.operators.retrieval import context, search
 from gamesift.operators.retrieval.documents import overlapping_chunks
-from gamesift.operators.retrieval.embedding import embed
+from gamesift.operators.retrieval.embedding import embed, word_counts
 from gamesift.operators.retrieval.kernels import nearest_in_tile
 from gamesift.plans.expected import expected_sql
 from gamesift.plans.retrieval import jobs, queries
@@ -64,7 +64,7 @@ def test_a_tile_tells_apart_scores_that_single_precision_cannot(metric, scale):
 
 
 def test_approximate_search_keeps_its_recall_on_questions_it_was_not_calibrated_with(spark, monkeypatch):
-    monkeypatch.setattr(search, "CALIBRATION_QUESTIONS", 100)
+    monkeypatch.setattr(search, "CALIBRATION_QUESTIONS_PER_ROOT", 3)
     generator = np.random.default_rng(2)
     topics = generator.normal(size=(400, 32))
     asked, stored = (
@@ -203,8 +203,9 @@ def catalog_inputs(make_inputs):
 
 def test_a_catalog_sync_can_be_tried_stopped_limited_and_repeated(catalog_inputs, warehouse, stop_writing):
     changes = {"added": 1, "removed": 1, "unchanged": 1, "updated": 2}
-    listing = {"first_changes": ["updated t bare", "removed t dropped", "added t new", "updated t retyped"]}
-    assert jobs.sync_catalog(catalog_inputs, warehouse, RUN_TIME, "t", dry_run=True) == changes | listing
+    trial = jobs.sync_catalog(catalog_inputs, warehouse, RUN_TIME, "t", dry_run=True)
+    listing = dict(tuples(trial.pop("changes"), "column_name", "change"))
+    assert (trial, listing) == (changes, {"bare": "updated", "dropped": "removed", "new": "added", "retyped": "updated"})
     assert not warehouse["catalog_changes"].exists()
     with stop_writing("column_catalog"):
         jobs.sync_catalog(catalog_inputs, warehouse, RUN_TIME)
@@ -219,9 +220,9 @@ def test_a_vector_sync_encodes_only_changed_columns_with_a_description(catalog_i
         assert all("retyped" in text and "STRING" in text for text in texts)
         return [[0, 3]] * len(texts)
 
-    for _ in range(2):
+    for outcomes in ({"embedded": 1, "kept": 1}, {"kept": 2}):
         report = jobs.sync_catalog_vectors(catalog_inputs, warehouse, RUN_TIME, encoder)
-        assert report == {"deleted": 2, "embedded": 1, "kept": 1, "skipped": 2}
+        assert report == {"deleted": 2, "skipped": 2, **outcomes}
         vectors = dict(tuples(warehouse["column_vectors"].read(), "column_name", "embedding"))
         assert vectors == {"same": [0.5, 2], "bare": [0.5, 2], "retyped": [0, 1]}
 
@@ -229,3 +230,25 @@ def test_a_vector_sync_encodes_only_changed_columns_with_a_description(catalog_i
 def test_indexing_the_catalog_again_adds_nothing_and_can_clear_a_namespace(catalog_inputs, make_inputs, warehouse):
     assert [jobs.index_catalog(catalog_inputs, warehouse)["vectors"] for _ in range(2)] == [5, 5]
     assert jobs.index_catalog(make_inputs(), warehouse, clear_namespace="other") == {"vectors": 4}
+
+
+def test_a_refresh_after_the_catalog_alone_was_synced_still_mends_the_vectors(catalog_inputs, warehouse):
+    jobs.sync_catalog(catalog_inputs, warehouse, RUN_TIME)
+    with pytest.raises(Exception, match="the index has size 2"):
+        jobs.refresh_catalog(catalog_inputs, warehouse, RUN_TIME, "t", encoder=word_counts(5))
+    report = jobs.refresh_catalog(catalog_inputs, warehouse, RUN_TIME, "t", encoder=lambda texts: [[0, 3]] * len(texts))
+    assert (report["columns_updated"], report["vectors_before"], report["vectors_after"]) == (0, 4, 3)
+    vectors = dict(tuples(warehouse["column_vectors"].read(), "column_name", "embedding"))
+    assert vectors == {"same": [0.5, 2], "bare": [0.5, 2], "retyped": [0, 1]}
+
+
+def test_a_question_finds_a_newly_indexed_column_and_a_scorer_can_overrule(make_inputs, warehouse):
+    column = {"origin": "live", "related_table": "t", "column_type": "INT64", "index_space": "s"}
+    inputs = make_inputs(
+        column_catalog=[{"catalog_id": id_, "column_name": name, **column} for id_, name in enumerate(["churn", "age"])],
+        workspace_docs=[{"document_id": 1, "kind": "question", "index_space": "s", "body": "Which column has churn?"}],
+    )
+    jobs.index_and_search(inputs, warehouse, RUN_TIME, min_score=0.1, encoder=word_counts(500))
+    assert tuples(warehouse["question_matches"].read(), "match_rank", "column_name") == [(1, "churn"), (2, "age")]
+    jobs.search_catalog(inputs, warehouse, 8, 0.1, word_counts(500), lambda _, texts: ["age" in text for text in texts])
+    assert values(warehouse["question_contexts"].read(), "context")[0].startswith("[Context 1 - Source: t, Section: age")
