@@ -146,8 +146,9 @@ def _train_task(
     classes: _Classes, network: LogBilinear, settings: TrainingSettings, round_number: int, batches: Batches
 ) -> np.ndarray:
     """One pass of Adagrad. Returns the new weights and a line of ones, multiplied by the number of tokens."""
-    network = replace(network, weights=network.weights.copy())
-    squares = np.full_like(network.weights, INITIAL_SQUARES)
+    weights = network.weights.copy()
+    network = replace(network, weights=weights)
+    squares, spare = np.full_like(weights, INITIAL_SQUARES), np.empty_like(weights)
     rate = settings.learning_rate / (1 + round_number)
     cumulative_masses = np.cumsum(classes.masses)
     seen = 0
@@ -160,10 +161,11 @@ def _train_task(
             chosen = order[start : start + settings.minibatch]
             noise = np.searchsorted(cumulative_masses, random.random(settings.noise_samples) * cumulative_masses[-1])
             gradient = network.noise_contrast_gradient(histories[chosen], tokens.values[chosen], noise)
-            squares += gradient * gradient
-            network.weights[:] += rate * gradient / np.sqrt(squares)
+            squares += np.square(gradient, out=spare)
+            gradient /= np.sqrt(squares, out=spare)
+            weights += np.multiply(gradient, rate, out=spare)
         seen += len(order)
-    return seen * np.vstack([network.weights, np.ones(settings.dimensions)])
+    return seen * np.vstack([weights, np.ones(settings.dimensions)])
 
 
 def _score_batch(classes: _Classes, network: LogBilinear, batch: pa.RecordBatch) -> Columns:

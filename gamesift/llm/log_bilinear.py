@@ -5,7 +5,8 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-CONTEXTS_PER_PRODUCT = 128
+CONTEXTS_PER_PRODUCT = 24
+SAFE_EXPONENT = 50
 
 
 @dataclass(frozen=True)
@@ -33,10 +34,7 @@ class LogBilinear:
         _, predicted = self._predict(np.column_stack(np.unravel_index(distinct, shape)))
         targets = self._parts(self.weights)[1].T.copy()
         targets[0] += self.log_prior
-        normalizers = np.empty(len(distinct))
-        for start in range(0, len(distinct), CONTEXTS_PER_PRODUCT):
-            block = slice(start, start + CONTEXTS_PER_PRODUCT)
-            normalizers[block] = _log_sum_exp(predicted[block] @ targets)
+        normalizers = _log_normalizers(predicted, targets)
         scores = sum(prediction[which] * target[tokens] for prediction, target in zip(predicted.T.copy(), targets))
         return scores - normalizers[which]
 
@@ -44,7 +42,7 @@ class LogBilinear:
         """The direction in which the model gets better at telling each token from the noise, drawn from the prior."""
         _, targets, positions = self._parts(self.weights)
         inputs, predicted = self._predict(histories)
-        observed, contrasted = targets[tokens], targets[noise]
+        observed, contrasted = targets.take(tokens, axis=0), targets[noise]
         log_noise_ratio = np.float32(np.log(len(noise)))
         pull = _sigmoid(log_noise_ratio - np.einsum("ij,ij->i", predicted, observed))[:, None]
         push = _sigmoid(predicted @ contrasted.T - log_noise_ratio)
@@ -61,7 +59,7 @@ class LogBilinear:
 
     def _predict(self, histories: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         sources, _, positions = self._parts(self.weights)
-        inputs = sources[histories].reshape(len(histories), -1)
+        inputs = sources.take(histories, axis=0).reshape(len(histories), -1)
         predicted = inputs @ positions
         predicted[:, 0] = 1
         return inputs, predicted
@@ -72,15 +70,30 @@ class LogBilinear:
 
 
 def _add_rows(matrix: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
-    width = matrix.shape[1]
-    np.add.at(matrix.ravel(), (rows[:, None] * width + np.arange(width)).ravel(), amounts.ravel())
+    width, kind = matrix.shape[1], matrix.dtype.type
+    # An array that was pickled has a copy of its dtype, with which `at` is thirty times slower.
+    np.add.at(matrix.ravel().view(kind), (rows[:, None] * width + np.arange(width)).ravel(), amounts.ravel().view(kind))
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * values)
-
-
-def _log_sum_exp(scores: np.ndarray) -> np.ndarray:
-    highest = scores.max(axis=1, keepdims=True)
-    scores -= highest
-    return np.log(np.exp(scores, out=scores).sum(axis=1)) + highest[:, 0]
+    """In place."""
+    values *= 0.5
+    np.tanh(values, out=values)
+    values += 1
+    values *= 0.5
+    return values
+
+
+def _log_normalizers(predicted: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Noise contrast keeps the sums near 1, so the slower form that cannot overflow is rarely needed."""
+    scores = np.empty((CONTEXTS_PER_PRODUCT, targets.shape[1]), targets.dtype)
+    sums, ones = np.empty(len(predicted)), np.ones_like(targets[0])
+    with np.errstate(over="ignore", divide="ignore", invalid="ignore"):
+        for start in range(0, len(predicted), CONTEXTS_PER_PRODUCT):
+            block = predicted[start : start + CONTEXTS_PER_PRODUCT]
+            products = np.matmul(block, targets, out=scores[: len(block)])
+            sums[start : start + len(block)] = np.exp(products, out=products) @ ones
+        normalizers = np.log(sums)
+    for extreme in np.flatnonzero(~(np.abs(normalizers) < SAFE_EXPONENT)):
+        normalizers[extreme] = np.logaddexp.reduce(predicted[extreme] @ targets, dtype=float)
+    return normalizers

@@ -21,7 +21,9 @@ def network() -> LogBilinear:
     return replace(untrained, weights=random.normal(0, 0.5, untrained.weights.shape))
 
 
-def test_probabilities_sum_to_one_after_any_history(network):
+@pytest.mark.parametrize("scale", [1, 30])
+def test_probabilities_sum_to_one_after_any_history(network, scale):
+    network = replace(network, weights=scale * network.weights)
     events = np.indices((9, 9, 9)).reshape(3, -1).T
     probabilities = np.exp(network.log_probabilities(events[:, :2], events[:, 2]))
     assert probabilities.reshape(81, 9).sum(axis=1) == pytest.approx(1)
