@@ -104,18 +104,19 @@ class StreamingEncoder:
     def feed(self, chunk: str, final: bool = False) -> list[int]:
         """The tokens that have become stable. After a final chunk, the encoder is ready for another text."""
         ids = []
-        *closed, text = self._added.split(self._characters + chunk)
-        for plain, added in zip(closed[::2], closed[1::2]):
-            for word in self._rules.words.findall(plain):
+        text = self._characters + chunk
+        while added := self._added.search(text):
+            for word in self._rules.words.findall(text, 0, added.start()):
                 self._close_word(word, ids)
-            ids.append(self._rules.added[added])
+            ids.append(self._rules.added[added[0]])
+            text = text[added.end() :]
         # An added token may be starting in the last characters, and the words just before those may go on.
         known = len(text) if final else max(len(text) - self._longest_added, 0)
         settled = known if final else known - WORD_LOOKAHEAD
         at = 0
         for word in self._rules.words.findall(text, 0, known):
             if at + len(word) > settled:
-                self._extend_word(word[:-WORD_LOOKAHEAD], ids)
+                self._open_word = self._unstable_bytes(word[:-WORD_LOOKAHEAD], ids)
                 at += len(word[:-WORD_LOOKAHEAD])
                 break
             self._close_word(word, ids)
@@ -124,11 +125,11 @@ class StreamingEncoder:
         return ids
 
     def _close_word(self, rest: str, ids: list[int]) -> None:
-        self._extend_word(rest, ids)
-        ids += self._rules.merge(self._open_word)
+        ids += self._rules.merge(self._unstable_bytes(rest, ids))
         self._open_word = b""
 
-    def _extend_word(self, more: str, ids: list[int]) -> None:
+    def _unstable_bytes(self, more: str, ids: list[int]) -> bytes:
+        """Extend the open word, add its stable tokens to the ids, and return what is left of it."""
         data, at = self._open_word + more.encode(), 0
         while len(data) - at > self._window:
             stable_end = at + self._window - self._rules.lookahead
@@ -137,7 +138,7 @@ class StreamingEncoder:
                     break
                 ids.append(token)
                 at += self._rules.token_lengths[token]
-        self._open_word = data[at:]
+        return data[at:]
 
 
 class StreamingDecoder:

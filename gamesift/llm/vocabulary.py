@@ -1,9 +1,10 @@
-"""Byte-level BPE vocabularies, and encoding texts piece by piece so that no piece is encoded twice in a row."""
+"""Byte-level BPE vocabularies, and encoding texts piece by piece so that recent pieces are not encoded again."""
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Container, Iterable
 from dataclasses import dataclass
 from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -53,12 +54,19 @@ class Vocabulary:
     def safe_cuts(self, data: np.ndarray) -> np.ndarray:
         """Marks the bytes before which any text can be cut without changing its tokens.
 
-        Such a byte is whitespace, and what follows it can be neither whitespace nor an added token.
+        Such a byte is whitespace before something that can be neither whitespace nor an added token, or it is
+        punctuation after an ASCII letter, and no part of an added token.
         """
-        doubtful = WHITESPACE + WIDE_SPACE_LEADS + bytes(token.encode()[0] for token in self.added)
-        kinds = bytes((code in WHITESPACE) + (code in doubtful) for code in range(256))
-        kinds = np.frombuffer(data.tobytes().translate(kinds) + b"\1", np.uint8)
-        return (kinds[:-1] == 2) & (kinds[1:] == 0)
+        added, text = [token.encode() for token in self.added], data.tobytes()
+
+        def among(members: Container[int]) -> np.ndarray:
+            return np.frombuffer(text.translate(bytes(code in members for code in range(256))), bool)
+
+        doubtful = among(WHITESPACE + WIDE_SPACE_LEADS + bytes(token[0] for token in added))
+        cuts = np.zeros(len(data), bool)
+        cuts[:-1] = among(WHITESPACE)[:-1] & ~doubtful[1:]
+        cuts[1:] |= among(ascii_letters.encode())[:-1] & among(set(punctuation.encode()).difference(*added))[1:]
+        return cuts
 
 
 class PieceCache:
