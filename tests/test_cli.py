@@ -1,4 +1,5 @@
 import json
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -35,7 +36,11 @@ def test_only_the_run_time_may_be_left_to_the_clock():
 
 def test_a_job_prints_its_report(spark, odd_dir, tmp_path, capsys):
     assert cli.main(["sync_catalog", "--data", odd_dir, "--warehouse", str(tmp_path), "--dry-run"]) == 0
-    assert set(json.loads(capsys.readouterr().out)) == {"added", "removed", "unchanged", "updated", "first_changes"}
+    output = capsys.readouterr().out
+    report, end = json.JSONDecoder().raw_decode(output)
+    changes = Counter(json.loads(line)["change"] for line in output[end:].strip().splitlines())
+    assert set(report) == {"added", "removed", "unchanged", "updated"}
+    assert report == {**changes, "unchanged": report["unchanged"]}
 
 
 def test_failed_steps_are_printed_and_set_the_exit_code(spark, tmp_path, capsys):
