@@ -74,7 +74,8 @@ class Ragged:
 
     def append(self, value: int, times: int = 1) -> "Ragged":
         """The lists, each with the value added at its end."""
-        return Ragged.of_lengths(np.insert(self.values, np.repeat(self.offsets[1:], times), value), self.lengths + times)
+        values = np.insert(self.values, np.repeat(self.offsets[1:], times), value)
+        return Ragged.of_lengths(values, self.lengths + times)
 
     def sums(self, amounts: np.ndarray) -> np.ndarray:
         """Per list, the total of the amounts, which are given per value."""

@@ -63,8 +63,8 @@ def scan_licenses(docs: DataFrame, more_licenses: DataFrame | None = None) -> Da
     def of_entire(name: str) -> Column:
         return F.when(F.col("entire"), F.col(name))
 
-    license_id = F.min(of_entire("license_id"))
-    licenses = F.when(license_id.isNull(), F.collect_set("license_id")).otherwise(F.collect_set(of_entire("license_id")))
+    license_id, entire_licenses = F.min(of_entire("license_id")), F.collect_set(of_entire("license_id"))
+    licenses = F.when(license_id.isNull(), F.collect_set("license_id")).otherwise(entire_licenses)
     strictness = F.coalesce(F.max(of_entire("strictness")), F.max("strictness"), F.lit(0))
     found = relevant.groupBy(*KEY).agg(
         F.max(of_entire("digest")).alias("digest"),

@@ -86,7 +86,7 @@ def _digested(docs: DataFrame) -> DataFrame:
 
 
 def _classes(rows: DataFrame, rule: Similarity, block_size: int) -> DataFrame:
-    """Per distinct text: `digest`, `size`, the key of its first row, its ids, and whether it `is_first` in its class."""
+    """Per distinct text: `digest`, `size`, the key of its first row, its ids, and if it `is_first` in its class."""
     with workspace(rows.sparkSession, "near-duplicates") as work:
         texts = work.keep(_distinct_texts(rows, rule), "texts")
         placed = work.keep(_settle_around_centers(work, _prefixed_sets(work, rows, texts, rule), rule), "placed")
@@ -231,7 +231,8 @@ def _verify_cells(work: Workspace, sets: DataFrame, rule: Similarity, block_size
     blocks = sets.join(cells, "cell").groupBy(block.alias("block")).agg(members.alias("members"))
 
     # The heavy block is joined last, so its many copies are made in the task and never shuffled.
-    tiles = _tiles(pairs, cells).join(blocks.toDF("light", "left"), "light").join(blocks.toDF("heavy", "right"), "heavy")
+    tiles = _tiles(pairs, cells).join(blocks.toDF("light", "left"), "light")
+    tiles = tiles.join(blocks.toDF("heavy", "right"), "heavy")
     verify = partial(_verify_tiles, rule, spanning)
     return map_partitions(tiles.select("left", "right"), verify, "left long, right long, similarity double")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gamesift.llm.arrays import Ragged, changes, ranges
 from gamesift.llm.kmeans_tree import Node, grow_tree
-from gamesift.llm.tasks import Batches, Columns, map_batches, map_partitions, workspace
+from gamesift.llm.tasks import Batches, Columns, bounded_sample, map_batches, map_partitions, workspace
 from gamesift.operators.frames import literal_frame
 from gamesift.operators.ranking import top_per_group
 from gamesift.sources.scratch import Workspace, materialize
@@ -69,15 +69,15 @@ def nearest_neighbors(
         count, queries, width = usable.agg(F.count("*"), F.count_if(is_query), F.max(F.size("embedding"))).first()
         if count < 2 or not queries:
             return SearchResult(_ranked(literal_frame(spark, [], _FOUND), k), 0, 0, 1.0)
-        sample = _matrix(_sample(usable, count, max(settings.sample_values // width, 1)), width)
-        tree, leaves = grow_tree(sample, settings.branching, settings.leaf_size, settings.seed)
+        sample = bounded_sample(usable, ["vec_id"], max(settings.sample_values // width, 1)).toArrow()
+        tree, leaves = grow_tree(_matrix(sample, width), settings.branching, settings.leaf_size, settings.seed)
         filed = work.keep(map_batches(usable, partial(_file, tree, width), f"{_VECTORS}, leaf int"), "filed")
         sizes = np.zeros(leaves, np.int64)
         for leaf, size in filed.groupBy("leaf").count().collect():
             sizes[leaf] = size
         index = _Index(tree, width, sizes, *_shelve(sizes, settings.shelf_size))
 
-        probes = _sample(usable.where(is_query), queries, settings.calibration_queries)
+        probes = bounded_sample(usable.where(is_query), ["vec_id"], settings.calibration_queries).toArrow()
         visits, recall = _calibrate(index, filed, probes, k, settings.target_recall)
         found = _search(work, index, filed, usable.where(is_query), visits, k, settings.queries_per_block)
         return SearchResult(materialize(_ranked(found, k), "neighbors"), leaves, visits, recall)
@@ -111,12 +111,6 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def _sample(rows: DataFrame, count: int, limit: int) -> pa.Table:
-    """The rows with the least hashes of their ids. A threshold keeps most of the others out of the sort."""
-    lot = F.pmod(F.xxhash64("vec_id"), F.lit(count))
-    return rows.where(lot < 2 * limit + 100).orderBy(lot, "vec_id").limit(limit).toArrow()
-
-
 def _matrix(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
     vectors = Ragged.of_lists(rows["embedding"])
     matrix = np.zeros((len(vectors), width))

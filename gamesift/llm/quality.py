@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gamesift.llm.arrays import Ragged
 from gamesift.llm.documents import KEY, keyed_texts, text_bytes
 from gamesift.llm.network import Network, NetworkSettings, fit_network
-from gamesift.llm.tasks import BATCH_SETTINGS, Columns, map_batches, workspace
+from gamesift.llm.tasks import BATCH_SETTINGS, Columns, bounded_sample, map_batches, workspace
 from gamesift.llm.word_vectors import WordVectors, learn_word_vectors
 from gamesift.llm.words import split_words
 from gamesift.session import prefer
@@ -67,10 +67,11 @@ def train_quality_model(
     def pool(batch: pa.RecordBatch) -> Columns:
         words = split_words(batch["text"], lower=False)
         pooled = Ragged.of_lengths(word_vectors.pool(words).ravel(), [word_vectors.width] * len(batch))
-        return {**dict(zip(batch.column_names, batch.columns)), "n_words": words.codes.lengths, "features": pooled.to_lists()}
+        given = dict(zip(batch.column_names, batch.columns))
+        return {**given, "n_words": words.codes.lengths, "features": pooled.to_lists()}
 
     with workspace(docs.sparkSession, "quality") as work:
-        sample = work.keep(labelled.orderBy(F.xxhash64(*KEY)).limit(max_examples), "sample")
+        sample = work.keep(bounded_sample(work.keep(labelled, "labelled"), KEY, max_examples), "sample")
         schema = "doc_id long, fingerprint long, label double, n_words long, features array<double>"
         pooled = map_batches(texts.join(F.broadcast(sample), list(KEY)), pool, schema).where(F.col("n_words") > 0)
         examples = pooled.dropDuplicates(list(KEY)).toArrow().sort_by([(name, "ascending") for name in KEY])

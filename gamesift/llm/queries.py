@@ -94,7 +94,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty nearest neighbors of every twentieth vector, with the recall that was measured against brute force."""
-    found = nearest_neighbors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % QUERY_SPACING == 0, NEIGHBORS)
+    is_query = F.col("vec_id") % QUERY_SPACING == 0
+    found = nearest_neighbors(read_table(spark, data_dir, "embeddings"), is_query, NEIGHBORS)
     return found.neighbors.withColumn("measured_recall", F.lit(found.recall))
 
 

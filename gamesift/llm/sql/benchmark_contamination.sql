@@ -11,7 +11,8 @@ split AS (
     FROM texts
 ),
 windows AS (
-    SELECT DISTINCT id AS item_id, least(len(words), 10) AS width, array_to_string(words[start:start + 9], ' ') AS phrase
+    SELECT DISTINCT id AS item_id, least(len(words), 10) AS width,
+        array_to_string(words[start:start + 9], ' ') AS phrase
     FROM (SELECT *, unnest(range(1, greatest(len(words) - 8, 2))) AS start FROM split WHERE kind = 'item')
     WHERE len(words) > 0
 ),
@@ -23,7 +24,9 @@ phrases AS (
 ),
 hits AS (
     SELECT id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item_id)) AS items
-    FROM (SELECT id, item_id, unnest(range(start, start + width)) AS place FROM phrases JOIN windows USING (width, phrase))
+    FROM (
+        SELECT id, item_id, unnest(range(start, start + width)) AS place FROM phrases JOIN windows USING (width, phrase)
+    )
     GROUP BY id
 )
 SELECT

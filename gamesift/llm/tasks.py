@@ -1,6 +1,6 @@
 """Running NumPy code in Spark tasks on batches of bounded size, and storing what lies between the steps."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import numpy as np
@@ -56,6 +56,12 @@ def sum_matrices(rows: DataFrame, work: Callable[[Batches], np.ndarray], shape:
     return total
 
 
+def bounded_sample(rows: DataFrame, key: Sequence[str], limit: int) -> DataFrame:
+    """At most `limit` rows, chosen by a hash of their key. A threshold keeps most of the others out of the sort."""
+    lot = F.pmod(F.xxhash64(*key), F.lit(max(rows.count(), 1)))
+    return rows.where(lot < 2 * limit + 100).orderBy(lot, *key).limit(limit)
+
+
 def block_writer(blocks: DataFrame) -> DataFrameWriter:
     """A writer for rows of megabytes each. Parquet would otherwise buffer a hundred before it checks their size."""
     return blocks.write.options(

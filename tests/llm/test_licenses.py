@@ -58,7 +58,8 @@ def test_a_license_decides_the_category_of_a_text_that_is_nothing_else(spark):
 
 
 def test_further_licenses_can_be_given(spark):
-    own = [("House-1", None, "Use it only at home."), ("Blank", "permissive", "..."), (None, None, "x"), ("N", "", None)]
+    own = [("House-1", None, "Use it only at home."), ("Blank", "permissive", "...")]
+    own += [(None, None, "x"), ("No-Text", "", None)]
     more = literal_frame(spark, own * 2, "license_id string, category string, text string")
     rows = scan(spark, ["USE IT, only at home!", "", "x"], more)
     assert [(row.license_id, row.category) for row in rows] == [("House-1", "reserved"), *[(None, "unknown")] * 2]

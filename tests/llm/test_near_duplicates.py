@@ -54,7 +54,8 @@ def edited_copies(seed: int) -> list[Row]:
     for _ in range(300):
         words = list(draw.choice(texts))
         at = draw.randrange(len(words) + 1)
-        words[at : at + draw.randrange(3)] = draw.choice([[], ["new"], [f"x{draw.random()}"], footer[: draw.randrange(25)]])
+        inserted = draw.choice([[], ["new"], [f"x{draw.random()}"], footer[: draw.randrange(25)]])
+        words[at : at + draw.randrange(3)] = inserted
         texts.append(words)
     ids = draw.sample(range(1000), len(texts))
     return [(doc_id, draw.choice([" ", " ", "\n"]).join(words)) for doc_id, words in zip(ids, texts)]

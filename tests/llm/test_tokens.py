@@ -113,7 +113,7 @@ def test_other_kinds_of_tokenizer_are_refused(tokenizer_file, tmp_path):
         Vocabulary.load(str(tmp_path / "other.json"))
 
 
-def test_documents_encode_as_in_the_library_and_decode_to_themselves(spark, fine_grained, library, tokenizer_file, rows):
+def test_documents_encode_as_in_the_library_and_decode_again(spark, fine_grained, library, tokenizer_file, rows):
     encoded = encode_documents(documents(spark, rows), tokenizer_file, decode_again=True)
     actual = bag((row.doc_id, tuple(row.ids), row.decoded) for row in encoded.collect())
     assert actual == bag((doc_id, tuple(ids_of(library, text)), text or "") for doc_id, text in rows)
