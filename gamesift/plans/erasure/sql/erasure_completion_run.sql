@@ -41,7 +41,9 @@ WITH latest AS (
     FROM game_events WHERE distinct_id IN (SELECT distinct_id FROM tickets WHERE is_due) GROUP BY ALL
 ), devices AS (
     SELECT distinct_id, count(DISTINCT id) AS ids
-    FROM (SELECT distinct_id, trim(unnest([first_idfa, last_idfa, first_gaid, last_gaid]), e' \t\r\n') AS id FROM players)
+    FROM (
+        SELECT distinct_id, trim(unnest([first_idfa, last_idfa, first_gaid, last_gaid]), e' \t\r\n') AS id FROM players
+    )
     WHERE length(id) = 36 AND length(replace(id, '-', '')) = 32
     GROUP BY ALL
 )

@@ -18,7 +18,8 @@ WITH flagged AS (
     SELECT number, question_id IS NULL AS is_document, index_space, ('0x' || md5(word)[:8])::BIGINT % 3072 AS place,
            count(*) AS uses
     FROM (SELECT *, unnest(regexp_extract_all(
-        translate(content, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+        translate(content, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
     )) AS word FROM texts)
     GROUP BY ALL
 ), vectors AS (

@@ -66,7 +66,8 @@ def test_a_tutorial_balance_is_high_only_above_its_limit_and_without_payment(res
         for user in balances
         for minute, balance in enumerate(balances[user])
     ]
-    events += [purchase("paid", at(NOON), chapter=3.0), event("late", "merge", at(NOON), chapter=3.5, credit_balance=9e3)]
+    events.append(purchase("paid", at(NOON), chapter=3.0))
+    events.append(event("late", "merge", at(NOON), chapter=3.5, credit_balance=9000.0))
     assert result("fraud_tutorial_balance", events) == [("first", 4991, 0, 4991), ("last", 0, 4951, 4951)]
 
 

@@ -205,7 +205,8 @@ def test_a_catalog_sync_can_be_tried_stopped_limited_and_repeated(catalog_inputs
     changes = {"added": 1, "removed": 1, "unchanged": 1, "updated": 2}
     trial = jobs.sync_catalog(catalog_inputs, warehouse, RUN_TIME, "t", dry_run=True)
     listing = dict(tuples(trial.pop("changes"), "column_name", "change"))
-    assert (trial, listing) == (changes, {"bare": "updated", "dropped": "removed", "new": "added", "retyped": "updated"})
+    assert trial == changes
+    assert listing == {"bare": "updated", "dropped": "removed", "new": "added", "retyped": "updated"}
     assert not warehouse["catalog_changes"].exists()
     with stop_writing("column_catalog"):
         jobs.sync_catalog(catalog_inputs, warehouse, RUN_TIME)
@@ -245,10 +246,11 @@ def test_a_refresh_after_the_catalog_alone_was_synced_still_mends_the_vectors(ca
 def test_a_question_finds_a_newly_indexed_column_and_a_scorer_can_overrule(make_inputs, warehouse):
     column = {"origin": "live", "related_table": "t", "column_type": "INT64", "index_space": "s"}
     inputs = make_inputs(
-        column_catalog=[{"catalog_id": id_, "column_name": name, **column} for id_, name in enumerate(["churn", "age"])],
+        column_catalog=[{"catalog_id": n, "column_name": name, **column} for n, name in enumerate(["churn", "age"])],
         workspace_docs=[{"document_id": 1, "kind": "question", "index_space": "s", "body": "Which column has churn?"}],
     )
     jobs.index_and_search(inputs, warehouse, RUN_TIME, min_score=0.1, encoder=word_counts(500))
     assert tuples(warehouse["question_matches"].read(), "match_rank", "column_name") == [(1, "churn"), (2, "age")]
     jobs.search_catalog(inputs, warehouse, 8, 0.1, word_counts(500), lambda _, texts: ["age" in text for text in texts])
-    assert values(warehouse["question_contexts"].read(), "context")[0].startswith("[Context 1 - Source: t, Section: age")
+    (answer,) = values(warehouse["question_contexts"].read(), "context")
+    assert answer.startswith("[Context 1 - Source: t, Section: age")
