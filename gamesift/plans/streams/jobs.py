@@ -1,7 +1,7 @@
 """Jobs that run the streams. Each resumes from its checkpoint in the warehouse.
 
 `ingest_events`, `alert_on_minutes` and `send_with_cooldown` form a chain in which each reads what the one before
-it wrote. The files of one write are in no order of time, so the later two always take all new files together.
+it wrote. The files of one write are in no order of time, so the later two ignore `files_per_batch`.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from gamesift.operators.alerts.rules import active_rules, count_rules
+from gamesift.operators.temporary_users import is_fresh_start, is_restore
 from gamesift.plans.steps import Report
 from gamesift.sources.inputs import Inputs
 from gamesift.sources.warehouse import Warehouse
@@ -19,6 +20,7 @@ from gamesift.streaming.runner import Pace, StreamJob, read_stream
 from gamesift.streaming.temporary_users import restored_starts
 
 CATCH_UP = Pace()
+EVENT_COLUMNS = ("loaded_at", "res_timestamp", "mp_event_name", "distinct_id")
 
 
 def ingest_events(inputs: Inputs, warehouse: Warehouse, pace: Pace = CATCH_UP) -> Report:
@@ -35,7 +37,9 @@ def alert_on_minutes(inputs: Inputs, warehouse: Warehouse, pace: Pace = CATCH_UP
     """Stream `collected_events` into alerts for the minutes that break a rule."""
     stream = StreamJob(warehouse, "minute_alerts")
     rules = count_rules(inputs.read("alert_rules"))
-    return stream.append(alerts.minute_alerts(warehouse["collected_events"].read_stream(), rules, stream.clock()), pace)
+    collected = warehouse["collected_events"].read_stream().drop("distinct_id", "properties")
+    collected = stream.in_arrival_order(collected, "inserted_at", pace)
+    return stream.append(alerts.minute_alerts(collected, rules, stream.clock()), pace)
 
 
 def send_with_cooldown(
@@ -54,11 +58,13 @@ def alert_on_users(inputs: Inputs, warehouse: Warehouse, pace: Pace = CATCH_UP)
     """Stream the event log into alerts for the sliding windows in which too many users ran into a rule."""
     stream = StreamJob(warehouse, "user_alerts")
     rules = active_rules(inputs.read("alert_rules"), "users")
-    events = read_stream(inputs, "game_events", pace)
+    events = stream.in_arrival_order(read_stream(inputs, "game_events", pace).select(*EVENT_COLUMNS), "loaded_at", pace)
     return stream.append(alerts.sliding_user_alerts(events, rules, stream.clock()), pace)
 
 
 def spot_temporary_users(inputs: Inputs, warehouse: Warehouse, pace: Pace = CATCH_UP) -> Report:
     """Stream the event log into a table of the privacy screens that temporary users saw."""
-    matches = restored_starts(read_stream(inputs, "game_events", pace))
-    return StreamJob(warehouse, "temporary_users").append(matches, pace)
+    stream = StreamJob(warehouse, "temporary_users")
+    events = read_stream(inputs, "game_events", pace).where(is_fresh_start() | is_restore())
+    events = stream.in_arrival_order(events.select(*EVENT_COLUMNS, "event_id", "device_id", "mp_os"), "loaded_at", pace)
+    return stream.append(restored_starts(events), pace)

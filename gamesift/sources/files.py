@@ -34,6 +34,11 @@ class Folder:
         """Remove an entry, with all that it holds. It must be one that this run made."""
         self._fs.delete(self._to_path(self._root, name), True)
 
+    def move(self, name: str, target: str) -> None:
+        """Give an entry a new path on the same file system."""
+        if not self._fs.rename(self._to_path(self._root, name), self._to_path(target)):
+            raise OSError(f"could not move {self.path}/{name} to {target}")
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._to_path(self._root, name))
         try:

@@ -1,0 +1,94 @@
+"""Handing a backlog to a stateful stream in bounded ranges of arrival time, whatever the order of its files.
+
+A watermark frees state only between batches. Read as one batch, a year of history would all be in the state at
+once; read file by file, rows would fall behind the watermark unless the files happened to be in order.
+"""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from gamesift.sources.files import Folder
+
+MINUTES_PER_DAY = 24 * 60
+
+
+@dataclass(frozen=True)
+class BatchLimit:
+    """A batch covers at most `days` of arrival time, and at most `rows` besides those of its last minute."""
+
+    rows: int = 20_000_000
+    days: int = 180
+
+    def __post_init__(self) -> None:
+        if self.rows < 1 or self.days < 1:
+            raise ValueError("a batch holds at least one row and one day")
+
+
+class Inbox:
+    """Takes in new rows, cuts them into steps by their `arrival` column, and offers the steps one after another.
+
+    Rows without an arrival time can never be on time, and are not passed on.
+    """
+
+    def __init__(self, path: str, arrivals: DataFrame, arrival: str, limit: BatchLimit):
+        self._spark = arrivals.sparkSession
+        self._arrivals, self._arrival, self._limit = arrivals, arrival, limit
+        self._checkpoint = f"{path}/checkpoint"
+        self._loads = Folder(self._spark, f"{path}/loads")
+        self._waiting = Folder(self._spark, f"{path}/waiting")
+        self._offered = Folder(self._spark, f"{path}/offered")
+        self._run = uuid4().hex
+
+    def read(self) -> DataFrame:
+        """The offered rows as a stream."""
+        self._offered.create()
+        reader = self._spark.readStream.schema(self._arrivals.schema).option("recursiveFileLookup", True)
+        return reader.parquet(self._offered.path)
+
+    def intake(self) -> DataStreamWriter:
+        """A stream without state that stores all new rows as waiting steps, and then stops."""
+        writer = self._arrivals.writeStream.foreachBatch(self._store)
+        return writer.option("checkpointLocation", self._checkpoint).trigger(availableNow=True)
+
+    def waiting_steps(self) -> list[str]:
+        """The steps that have not been offered yet, earliest first, those of a stopped run included."""
+        loads = map(self._loads.read_text, self._loads.names())
+        folders = {load: Folder(self._spark, f"{self._waiting.path}/{load}") for load in loads}
+        return [f"{load}/{step}" for load, folder in folders.items() for step in folder.names()]
+
+    @contextmanager
+    def offering(self, steps: Sequence[str]) -> Iterator[None]:
+        """Let the block read these steps. If it succeeds, those that this run stored are removed."""
+        names = [step.replace("/step=", "-") for step in steps]
+        for step, name in zip(steps, names):
+            self._waiting.move(step, f"{self._offered.path}/{name}")
+        yield
+        for name in names:
+            if name.startswith(self._run):
+                self._offered.remove(name)
+
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
+        """A load counts only once it is listed, so a batch that is repeated after a stop is not offered twice."""
+        entry, load = f"{batch_id:012d}", f"{self._run}-{batch_id}"
+        if not self._loads.has_file(entry):
+            stepped = with_steps(rows, self._arrival, self._limit).hint("rebalance", "step")
+            stepped.write.partitionBy("step").parquet(f"{self._waiting.path}/{load}")
+            self._loads.publish_text(entry, load)
+
+
+def with_steps(rows: DataFrame, arrival: str, limit: BatchLimit) -> DataFrame:
+    """Add the `step` of each row, which sorts as its arrival does. Only one count per minute meets in one task."""
+    rows = rows.withColumn("arrival_minute", F.floor(F.unix_seconds(arrival) / 60))
+    so_far = Window.orderBy("arrival_minute")
+    rows_before = F.sum("count").over(so_far) - F.col("count")
+    minutes_before = F.col("arrival_minute") - F.min("arrival_minute").over(so_far)
+    step = F.floor(rows_before / limit.rows) + F.floor(minutes_before / (limit.days * MINUTES_PER_DAY))
+    minutes = rows.groupBy("arrival_minute").count()
+    steps = minutes.select("arrival_minute", F.format_string("%012d", step).alias("step"))
+    return rows.join(steps, "arrival_minute").drop("arrival_minute")

@@ -1,5 +1,6 @@
 """Reading the raw tables as streams, and running a stream from its checkpoint."""
 
+import time
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from uuid import uuid4
@@ -13,6 +14,7 @@ from gamesift.session import prefer
 from gamesift.sources.files import Folder
 from gamesift.sources.inputs import SCHEMAS, Inputs
 from gamesift.sources.warehouse import Warehouse
+from gamesift.streaming.inbox import BatchLimit, Inbox
 
 END_OF_STREAM = datetime(9999, 1, 1, tzinfo=UTC)
 PROGRESS_CHECK_SECONDS = 5
@@ -26,20 +28,29 @@ class RowsDropped(RuntimeError):
 class Pace:
     """How a stream is run.
 
-    By default it takes everything that has arrived as one batch and stops. `files_per_batch` works through a
-    backlog in steps, which requires that files were written in arrival order. `poll_seconds` keeps it running.
-    `is_final` declares that no more input will come, so that the last windows are closed as well. If files are out
-    of order, or rows come after a final run, their windows are closed already and the run fails with `RowsDropped`.
+    By default it takes everything that has arrived as one batch and stops. With `rows_per_batch` or
+    `days_per_batch`, streams that keep windows first sort what has arrived into batches within that `BatchLimit`,
+    so its files may be in any order. `files_per_batch` saves that copy, but requires that files were written in
+    arrival order. `poll_seconds` keeps a stream running. `is_final` declares that no more input will come, so that
+    the last windows are closed as well. Rows that are read after their windows closed raise `RowsDropped`.
     """
 
     files_per_batch: int | None = None
     poll_seconds: int | None = None
     is_final: bool = False
+    rows_per_batch: int | None = None
+    days_per_batch: int | None = None
 
     def __post_init__(self) -> None:
         if self.is_final and self.poll_seconds:
             raise ValueError("a stream that keeps polling has no final run")
 
+    @property
+    def batch_limit(self) -> BatchLimit | None:
+        limits = {"rows": self.rows_per_batch, "days": self.days_per_batch}
+        given = {name: limit for name, limit in limits.items() if limit is not None}
+        return BatchLimit(**given) if given else None
+
 
 def read_stream(inputs: Inputs, table: str, pace: Pace) -> DataFrame:
     """A raw table as a stream of its files, with its declared schema."""
@@ -61,6 +72,18 @@ class StreamJob:
         self.output_path = f"{warehouse.stream_path(name)}/output"
         self._checkpoint = f"{warehouse.stream_path(name)}/checkpoint"
         self._clock = Folder(self.spark, f"{warehouse.stream_path(name)}/clock")
+        self._inbox_path = f"{warehouse.stream_path(name)}/inbox"
+        self._inbox: Inbox | None = None
+
+    def in_arrival_order(self, rows: DataFrame, arrival: str, pace: Pace) -> DataFrame:
+        """Pass the rows through an `Inbox` if the pace has a `batch_limit`, or had one on the stream's first run."""
+        if not Folder(self.spark, self._inbox_path).exists():
+            if not pace.batch_limit:
+                return rows
+            if Folder(self.spark, self._checkpoint).exists():
+                raise ValueError("batches must be limited from the first run on; replay in a new warehouse")
+        self._inbox = Inbox(self._inbox_path, rows, arrival, pace.batch_limit or BatchLimit())
+        return self._inbox.read()
 
     def clock(self) -> DataFrame:
         """A stream of `tick` times. Windows close only when later rows arrive, so a final run sends one here."""
@@ -77,12 +100,32 @@ class StreamJob:
         return {"output": self.output_path}
 
     def run(self, writer: DataStreamWriter, pace: Pace) -> None:
-        trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
-        writer = writer.option("checkpointLocation", self._checkpoint).trigger(**trigger)
-        if pace.is_final and self._clock.exists():
-            if pace.files_per_batch:
+        writer = writer.option("checkpointLocation", self._checkpoint).trigger(availableNow=True)
+        closes_windows = pace.is_final and self._clock.exists()
+        if self._inbox:
+            self._empty_inbox(writer, closes_windows)
+            while pace.poll_seconds:
+                time.sleep(pace.poll_seconds)
+                self._empty_inbox(writer, closes_windows)
+        elif pace.poll_seconds:
+            self._until_stopped(writer.trigger(processingTime=f"{pace.poll_seconds} seconds"))
+        else:
+            if closes_windows and pace.files_per_batch:
                 # Files that were still waiting after the last tick would be dropped as late.
                 self._until_stopped(writer)
+            self._finish(writer, closes_windows)
+
+    def _empty_inbox(self, writer: DataStreamWriter, closes_windows: bool) -> None:
+        self._until_stopped(self._inbox.intake())
+        steps = self._inbox.waiting_steps()
+        for step in steps[:-1]:
+            with self._inbox.offering([step]):
+                self._until_stopped(writer)
+        with self._inbox.offering(steps[-1:]):
+            self._finish(writer, closes_windows)
+
+    def _finish(self, writer: DataStreamWriter, closes_windows: bool) -> None:
+        if closes_windows:
             self._clock.publish_text(uuid4().hex, str(epoch_millis(END_OF_STREAM)))
         self._until_stopped(writer)
 

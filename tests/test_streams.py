@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from gamesift.plans.expected import expected_sql
 from gamesift.plans.streams import jobs
 from gamesift.sources.inputs import Inputs
+from gamesift.streaming.inbox import BatchLimit, Inbox, with_steps
 from gamesift.streaming.runner import Pace, RowsDropped, StreamJob
 from tests.builders import at, event, rule, tuples, values
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -109,6 +111,58 @@ def test_files_out_of_arrival_order_fail_the_run_instead_of_vanishing(feed, ware
         jobs.alert_on_users(events.deliver(range(1)), warehouse)
 
 
+def test_steps_follow_arrival_and_keep_both_limits(make_inputs):
+    minutes = [0, 0, 0, 1, 2, 1439, 1440]
+    events = [event("a", "merge", at("2026-01-10", minutes=minute)) for minute in reversed(minutes)]
+    stepped = with_steps(make_inputs(game_events=events).events, "loaded_at", BatchLimit(rows=4, days=1))
+    assert [int(step) for _, step in tuples(stepped, "loaded_at", "step")] == [0, 0, 0, 0, 1, 1, 2]
+
+
+def test_a_sorted_backlog_survives_shuffled_files_and_stops(feed, warehouse, assert_output):
+    events = feed("game_events")
+    inputs = events.deliver(range(FILES))
+    for number in range(FILES):
+        os.utime(events.folder / f"{number}.parquet", (1e9 - number, 1e9 - number))
+    pace = Pace(is_final=True, rows_per_batch=len(events.rows) // 3 + 1, days_per_batch=9999)
+    store = Inbox._store
+
+    def store_then_stop(*arguments) -> None:
+        store(*arguments)
+        raise OSError("stopped for the test")
+
+    stops = (
+        patch.object(Inbox, "_store", store_then_stop),
+        patch.object(StreamJob, "_finish", side_effect=OSError("stopped for the test")),
+    )
+    for stop in stops:
+        with stop, pytest.raises(Exception, match="stopped for the test"):
+            jobs.alert_on_users(inputs, warehouse, pace)
+    jobs.alert_on_users(inputs, warehouse, Pace(is_final=True))
+    assert_output("user_alerts", "stream_sliding_users")
+
+
+def test_state_stays_flat_while_a_backlog_is_worked_off(make_inputs, warehouse):
+    days, users = 4, 20
+    bursts = [at("2026-01-01 12:01", days=day) for day in range(days)]
+    events = [event(f"u{user}", "crash", burst) for user in range(users) for burst in bursts]
+    inputs = make_inputs(game_events=events, alert_rules=[rule("users", "crash")])
+    jobs.alert_on_users(inputs, warehouse, Pace(rows_per_batch=users))
+    assert values(StreamJob(warehouse, "user_alerts").read_output(), "user_count") == [users] * (days - 1)
+    folder = Path(warehouse.stream_path("user_alerts"))
+    batches = [commit.name for commit in (folder / "checkpoint" / "commits").glob("[0-9]*")]
+    assert len(batches) >= days and not list((folder / "inbox").rglob("*.parquet"))
+    held = [state_rows(warehouse, "user_alerts", operatorId=1, batchId=batch) for batch in batches]
+    # A window holds its users and one row for the clock, and is freed once the next day's batch is through.
+    assert max(held) == 2 * (users + 1)
+
+
+def test_a_stream_that_read_files_directly_refuses_to_sort_them_later(make_inputs, warehouse):
+    inputs = make_inputs(game_events=[event("a", "merge", at("2026-01-10"))])
+    jobs.alert_on_users(inputs, warehouse)
+    with pytest.raises(ValueError, match="first run"):
+        jobs.alert_on_users(inputs, warehouse, Pace(days_per_batch=1))
+
+
 def test_a_polling_stream_has_no_final_run():
     with pytest.raises(ValueError):
         Pace(poll_seconds=10, is_final=True)
