@@ -4,8 +4,9 @@ from datetime import date
 
 import pytest
 
+from gamesift.operators.events import AD_REVENUE
 from gamesift.plans.index import all_queries
-from tests.builders import at, event, listed, player, purchase, tuples
+from tests.builders import ad_line, at, event, export_line, listed, player, purchase, rule, tuples
 
 NOON = at("2025-06-02 12:00")
 
@@ -151,3 +152,63 @@ def test_placeholders_leave_a_column_change_unconfirmed(result):
         ("chapter", "vanished", 1, True),
         ("screen_name", "appeared", 2, False),
     ]
+
+
+def test_equal_ad_revenue_differs_by_exactly_zero(result):
+    events = [event(user, AD_REVENUE, NOON, revenue=usd) for user in ("user", "alone", "", None) for usd in (0.1, 0.2)]
+    lines = [ad_line(day, "2025-06-03 06:00", revenue="0.3") for day in ("2025-06-01", "2025-06-02")]
+    columns = ("distinct_id", "status", "client_impressions", "network_impressions", "difference")
+    assert result("reconcile_ad_revenue", *columns, game_events=events, vendor_lines=lines) == [
+        ("alone", "client_only", 2, 0, -0.3),
+        ("user", "both", 2, 1, 0.0),
+        ("user", "network_only", 0, 1, 0.3),
+    ]
+
+
+def test_ads_are_broken_down_in_detail_for_the_last_week_only(result):
+    reported = (("2026-01-12", "1"), ("2026-01-13", "2"), ("2026-01-13", "x"))
+    lines = [ad_line(day, "2026-01-14 06:00", revenue=usd) for day, usd in reported]
+    assert result("ad_revenue_breakdown", "breakdown", "country", "impressions", "revenue", vendor_lines=lines) == [
+        ("day", "All", 1, 1.0),
+        ("day", "All", 2, 2.0),
+        ("detail", "US", 2, 2.0),
+    ]
+
+
+def test_properties_count_each_event_once_and_ties_go_to_the_smaller_value(result):
+    def sale(sku: object, price: object) -> dict:
+        return export_line("purchase_successful", at("2026-01-20 11:00"), sku=sku, price_usd=price, distinct_id="a")
+
+    lines = [sale("gems", 1.5), sale("gems", "2"), *[sale("Gems", "free")] * 3, sale(7, 4)]
+    tables = {"vendor_lines": lines, "alert_rules": [rule("count", "purchase_successful")]}
+    assert result("property_breakdown", "value_rank", "property_value", "event_count", "revenue_usd", **tables) == [
+        (1, "gems", 2, 3.5),
+        (2, "Gems", 1, 0.0),
+        (3, "Unknown", 1, 4.0),
+    ]
+
+
+def test_an_error_is_shared_among_the_users_active_in_its_hour(result):
+    events = [
+        *[event("hit", "impression_error_load", at("2025-06-02 12:59:59.999"))] * 2,
+        event("miscased", "Impression_error_load", NOON),
+        event("lookalike", "impressionXerrorXload", NOON),
+        event("fine", "merge", NOON),
+        event("later", "merge", at("2025-06-02 13:00")),
+        event(None, "impression_error_load", NOON),
+    ]
+    columns = ("affected_users", "active_users", "affected_pct")
+    assert result("affected_user_share", *columns, game_events=events) == [(1, 4, 25.0)]
+
+
+def test_spend_is_projected_from_the_days_with_cost_or_installs(result):
+    def cost(day: int, usd: float) -> dict:
+        return {"cost_id": day, "cost_date": date(2026, 1, day), "platform": "Apple", "cost": usd, "rt_cost": 50.0}
+
+    costs = [cost(1, 12.0), cost(19, -2.0), cost(20, 99.0)]
+    tables = {"marketing_costs": costs, "players": [player("a", "2026-01-05")]}
+    columns = ("platform", "months_ago", "cost", "days_with_data", "projected_cost")
+    assert result("monthly_spend_projection", *columns, **tables) == [
+        ("All", 0, 10.0, 3, 103.33),
+        ("Apple", 0, 10.0, 3, 103.33),
+    ]
