@@ -5,11 +5,12 @@ from unittest.mock import patch
 
 import pytest
 
+from gamesift.plans.index import all_queries
 from gamesift.session import build_session
 from gamesift.sources.inputs import Inputs
 from gamesift.sources.tables import Table
 from gamesift.sources.warehouse import Warehouse
-from tests.builders import write_tables
+from tests.builders import tuples, write_tables
 from tests.odd_tables import odd_tables
 
 
@@ -56,6 +57,14 @@ def make_inputs(spark, tmp_path_factory):
     return lambda **tables: Inputs(spark, write_tables(tmp_path_factory.mktemp("inputs"), **tables))
 
 
+@pytest.fixture
+def result(spark, make_inputs):
+    """Some or all columns of a query over the given tables."""
+    return lambda query, *columns, **tables: tuples(
+        all_queries()[query](spark, make_inputs(**tables).data_dir), *columns
+    )
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse")

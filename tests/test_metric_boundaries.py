@@ -2,23 +2,12 @@
 
 from datetime import date
 
-import pytest
-
 from gamesift.operators.events import AD_REVENUE
-from gamesift.plans.index import all_queries
 from tests.builders import ad_line, at, event, export_line, listed, player, purchase, rule, tuples
 
 NOON = at("2025-06-02 12:00")
 
 
-@pytest.fixture
-def result(spark, make_inputs):
-    """Some or all columns of a query over the given tables."""
-    return lambda query, *columns, **tables: tuples(
-        all_queries()[query](spark, make_inputs(**tables).data_dir), *columns
-    )
-
-
 def test_retention_counts_the_exact_day_and_only_once_it_is_over(result):
     players = [*(player(user, "2026-01-12") for user in "abc"), player("young", "2026-01-13")]
     players += [player("studio", "2026-01-12", first_country="IL"), player("temporary", "2026-01-12")]
