@@ -1,4 +1,4 @@
-"""The licenses that are known without further data: short full texts, standard headers and one-line notices."""
+"""The licenses that are known without further data: full texts, standard headers and one-line notices."""
 
 import json
 from collections.abc import Iterator
@@ -45,13 +45,36 @@ NOTICE_PARTS = (
     ("", "the", "the terms of the"),
 )
 RESERVED = ("LicenseRef-All-Rights-Reserved", "reserved", "All rights reserved.")
+# The `canonical_digest` of long licenses as they were published. A second one is of the text without the appendix
+# that follows 'END OF TERMS AND CONDITIONS'.
+FULL_TEXT_DIGESTS = {
+    "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2": "Apache-2.0",
+    "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa": "Apache-2.0",
+    "2fcc0a733ca86eb3d1d620d7edf798a1d8fb5566e70adccc61d5e430c420b60f": "CC0-1.0",
+    "a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9": "GFDL-1.2",
+    "45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103": "GFDL-1.3",
+    "5fc8d1eb79e6808272a01e6e9ae6b8d734050881e58db56a51c96db3926d9367": "GPL-2.0",
+    "3f4f55ef8c3c9732171ec35fe19de593a34a9657aabe4e69a32242e85e18b370": "GPL-2.0",
+    "b689a527ff3330ae8fefb6c4db95a9e7c8268acb7d9938fae86558fb2dfd560e": "GPL-3.0",
+    "7fcd902aa0da0d6989674f01ac9882fb3e8c4fe407ed1a8282b525465b261903": "GPL-3.0",
+    "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce": "LGPL-2.1",
+    "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9": "LGPL-2.1",
+    "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98": "LGPL-3.0",
+    "53c8158fd9e5836e06dd3720254f8992253d1b60fdcc6326be976d618adef4f3": "MPL-1.1",
+    "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d": "MPL-2.0",
+}
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """A fixed table of `license_id`, `category` and `text`, with many texts for each license."""
-    rows = F.from_json(F.lit(json.dumps([RESERVED, *_wordings()])), "array<array<string>>")
-    columns = (F.col("row")[place].alias(name) for place, name in enumerate(("license_id", "category", "text")))
-    return spark.range(1, numPartitions=1).select(F.explode(rows).alias("row")).select(*columns)
+    return _table(spark, [RESERVED, *_wordings()], "license_id", "category", "text")
+
+
+def known_digests(spark: SparkSession) -> DataFrame:
+    """A fixed table of `license_id`, `category` and `digest`, for the licenses whose texts are too long to carry."""
+    categories = {license_id: category for license_id, category, _ in _named_licenses()}
+    rows = [(license_id, categories[license_id], digest) for digest, license_id in FULL_TEXT_DIGESTS.items()]
+    return _table(spark, rows, "license_id", "category", "digest")
 
 
 def license_text(license_id: str) -> str | None:
@@ -60,6 +83,13 @@ def license_text(license_id: str) -> str | None:
     return file.read_text(encoding="utf-8") if file.exists() else None
 
 
+def _table(spark: SparkSession, rows: list[tuple[str, ...]], *names: str) -> DataFrame:
+    """The rows as one literal, so that reading them takes neither a Python worker nor Arrow."""
+    parsed = F.from_json(F.lit(json.dumps(rows)), "array<array<string>>")
+    columns = (F.col("row")[place].alias(name) for place, name in enumerate(names))
+    return spark.range(1, numPartitions=1).select(F.explode(parsed).alias("row")).select(*columns)
+
+
 def _wordings() -> Iterator[tuple[str, str, str]]:
     for license_id, category, names in _named_licenses():
         texts = [f"SPDX-License-Identifier: {license_id}", *map(" ".join, product(*NOTICE_PARTS, names))]

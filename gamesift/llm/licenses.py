@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamesift.llm.documents import KEY, keyed_texts, per_row
-from gamesift.llm.known_licenses import CATEGORIES, known_licenses
+from gamesift.llm.known_licenses import CATEGORIES, known_digests, known_licenses
 from gamesift.operators.frames import broadcast_if_small, with_computed
 
 # Spellings that count as the same, as they read without spaces and punctuation.
@@ -85,8 +85,9 @@ def _catalog(docs: DataFrame, more_licenses: DataFrame | None) -> DataFrame:
     if more_licenses is not None:
         licenses = licenses.union(more_licenses.select(licenses.columns))
     strictness = F.nullif(F.array_position(F.lit(list(CATEGORIES)), F.col("category")), F.lit(0))
-    catalog = licenses.select(
-        canonical_digest(F.col("text")).alias("digest"),
+    digested = licenses.select("license_id", "category", canonical_digest(F.col("text")).alias("digest"))
+    catalog = digested.union(known_digests(docs.sparkSession)).select(
+        "digest",
         "license_id",
         F.coalesce(strictness.cast("int"), F.lit(len(CATEGORIES))).alias("strictness"),
     )

@@ -1,5 +1,8 @@
 import hashlib
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from gamesift.llm.known_licenses import license_text
 from gamesift.llm.licenses import scan_licenses
@@ -10,6 +13,7 @@ from tests.llm.corpus import bag, documents, odd_rows, prose
 # The holders and the house license are made up for the tests.
 MIT = f"MIT License\n\nCopyright (c) 2021 Jo Example\n\n{license_text('MIT')}"
 BSD = f"Copyright 1999-2004, Example Inc.\nAll rights reserved.\n\n{license_text('BSD-3-Clause')}"
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
 def scan(spark, texts: list[str], more_licenses=None) -> list:
@@ -33,6 +37,22 @@ def test_entire_texts_match_whatever_their_layout_holder_and_spelling(spark):
     assert [row.license_id for row in scan(spark, list(cases))] == list(cases.values())
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="only Debian and its derivatives keep these license texts")
+def test_long_license_files_match_with_a_filled_in_appendix_or_without_one(spark):
+    apache, gpl, mpl = ((SYSTEM_LICENSES / name).read_text() for name in ("Apache-2.0", "GPL-3", "MPL-2.0"))
+    cases = [
+        (apache, "Apache-2.0"),
+        (apache.replace("[yyyy] [name of copyright owner]", "2021 Jo Example"), "Apache-2.0"),
+        (apache.partition("APPENDIX:")[0].replace("icense", "icence"), "Apache-2.0"),
+        (textwrap.indent(gpl, "# "), "GPL-3.0"),
+        (mpl.replace("\n", "\r\n"), "MPL-2.0"),
+        (apache.replace("irrevocable", "revocable", 1), None),
+    ]
+    rows = scan(spark, [text for text, _ in cases])
+    assert [row.license_id for row in rows] == [license_id for _, license_id in cases]
+    assert [row.category for row in rows[2:5]] == ["permissive", "copyleft", "copyleft"]
+
+
 def test_notices_count_as_lines_or_paragraphs_but_not_as_mentions(spark):
     rows = scan(
         spark,
