@@ -126,7 +126,7 @@ def train_language_model(docs: DataFrame, settings: TrainingSettings = TrainingS
             total = sum_matrices(share, partial(_train_task, classes, network, settings, number), (lines + 1, width))
             if total[-1, 0]:
                 network = replace(network, weights=(total[:-1] / total[-1]).astype(np.float32))
-    return LanguageModel(counts, words + ends, distinct + min(ends, 1), classes, network)
+    return LanguageModel(counts, words + ends, distinct + min(ends, 1), classes, network.tabulated())
 
 
 def _form_classes(counts: DataFrame, ends: int, settings: TrainingSettings) -> _Classes:

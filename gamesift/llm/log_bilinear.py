@@ -1,12 +1,13 @@
 """The arithmetic of a log-bilinear model (Mnih and Hinton, 2007), trained by noise contrast (Mnih and Teh, 2012)."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 
 CONTEXTS_PER_PRODUCT = 24
 SAFE_EXPONENT = 50
+MAX_TABULATED_HISTORIES = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -15,11 +16,12 @@ class LogBilinear:
 
     `weights` stacks a context vector per token, a target vector per token and a square matrix per context position.
     The first component of a prediction is always 1, which makes that of a target vector the token's bias. Scores
-    are added to `log_prior`, so an untrained model is the prior.
+    are added to `log_prior`, so an untrained model is the prior. `normalizers` is set by `tabulated`.
     """
 
     weights: np.ndarray
     log_prior: np.ndarray
+    normalizers: np.ndarray | None = None
 
     @classmethod
     def untrained(cls, prior: np.ndarray, context: int, dimensions: int, seed: int) -> "LogBilinear":
@@ -27,6 +29,23 @@ class LogBilinear:
         weights = np.vstack([sources, np.zeros_like(sources), *[np.eye(dimensions)] * context])
         return cls(weights.astype(np.float32), np.log(prior).astype(np.float32))
 
+    def tabulated(self) -> "LogBilinear":
+        """The finished model with the log normalizer of every history, which changes no score but saves most work.
+
+        With two tokens of history, the exponential of a score is the product of one factor for each. So a single
+        matrix product sums over the next tokens for all histories. Other models, and those whose table would be too
+        large to send to every task, go on normalizing the histories of each batch.
+        """
+        sources, targets, positions = self._parts(self.weights.astype(float))
+        if len(positions) != 2 * sources.shape[1] or len(sources) ** 2 > MAX_TABULATED_HISTORIES:
+            return self
+        near, far = (sources @ position[:, 1:] @ targets[:, 1:].T for position in np.split(positions, 2))
+        near += targets[:, 0] + self.log_prior
+        near_peaks, far_peaks = near.max(axis=1, keepdims=True), far.max(axis=1, keepdims=True)
+        sums = np.exp(near - near_peaks) @ np.exp(far - far_peaks).T
+        sums[sums < np.exp(-SAFE_EXPONENT)] = np.nan
+        return replace(self, normalizers=(np.log(sums) + near_peaks + far_peaks.T).astype(self.weights.dtype))
+
     def log_probabilities(self, histories: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The natural logarithm of each token's probability after its history, normalized over all tokens."""
         shape = (len(self.log_prior),) * histories.shape[1]
@@ -34,7 +53,9 @@ class LogBilinear:
         _, predicted = self._predict(np.column_stack(np.unravel_index(distinct, shape)))
         targets = self._parts(self.weights)[1].T.copy()
         targets[0] += self.log_prior
-        normalizers = _log_normalizers(predicted, targets)
+        normalizers = np.full(len(distinct), np.nan) if self.normalizers is None else self.normalizers.take(distinct)
+        unknown = np.isnan(normalizers)
+        normalizers[unknown] = _log_normalizers(predicted[unknown], targets)
         scores = sum(prediction[which] * target[tokens] for prediction, target in zip(predicted.T.copy(), targets))
         return scores - normalizers[which]
 

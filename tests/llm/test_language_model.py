@@ -29,6 +29,22 @@ def test_probabilities_sum_to_one_after_any_history(network, scale):
     assert probabilities.reshape(81, 9).sum(axis=1) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("scale", [1, 5, 30])
+def test_tabulated_normalizers_change_no_probability(network, scale):
+    network = replace(network, weights=scale * network.weights)
+    histories, tokens = np.hsplit(np.indices((9, 9, 9)).reshape(3, -1).T, [2])
+    tabulated = network.tabulated()
+    assert np.isfinite(tabulated.normalizers).any()
+    expected = network.log_probabilities(histories, tokens.ravel())
+    assert tabulated.log_probabilities(histories, tokens.ravel()) == pytest.approx(expected, abs=1e-9)
+
+
+def test_a_model_of_longer_histories_is_normalized_without_a_table():
+    network = LogBilinear.untrained(np.full(4, 0.25), context=3, dimensions=4, seed=0).tabulated()
+    assert network.normalizers is None
+    assert np.exp(network.log_probabilities(np.ones((4, 3), int), np.arange(4))).sum() == pytest.approx(1)
+
+
 def test_the_gradient_is_that_of_the_noise_contrast(network):
     histories, tokens, noise = np.array([[0, 1], [1, 1], [4, 2]]), np.array([2, 2, 7]), np.array([2, 5, 5])
 
