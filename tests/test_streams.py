@@ -141,6 +141,19 @@ def test_a_sorted_backlog_survives_shuffled_files_and_stops(feed, warehouse, ass
     assert_output("user_alerts", "stream_sliding_users")
 
 
+def test_a_polling_stream_sorts_what_arrives_between_its_polls(feed, warehouse, assert_output):
+    events, later = feed("game_events"), [range(2, FILES)]
+
+    def wait(seconds: int) -> None:
+        if not later:
+            raise OSError("stopped for the test")
+        events.deliver(later.pop())
+
+    with patch("gamesift.streaming.runner.time", sleep=wait), pytest.raises(OSError, match="stopped for the test"):
+        jobs.spot_temporary_users(events.deliver(range(2)), warehouse, Pace(poll_seconds=60, days_per_batch=9999))
+    assert_output("temporary_users", "stream_temporary_users")
+
+
 def test_state_stays_flat_while_a_backlog_is_worked_off(make_inputs, warehouse):
     days, users = 4, 20
     bursts = [at("2026-01-01 12:01", days=day) for day in range(days)]
