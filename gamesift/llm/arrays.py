@@ -90,6 +90,12 @@ class Ragged:
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
 
 
+def code_points(texts: pa.Array) -> Ragged:
+    """The characters of each text of a string column without nulls."""
+    wide = Ragged.of_bytes(texts).values.tobytes().decode().encode("utf-32-le")
+    return Ragged.of_lengths(np.frombuffer(wide, np.int32), np.asarray(pc.utf8_length(texts)))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Zero, followed by the running total."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

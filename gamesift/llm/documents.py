@@ -1,5 +1,7 @@
 """How operators identify documents and hand their findings back to the input's rows."""
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,12 @@ def text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with only A to Z lower-cased. For plain ASCII, `lower` does the same and is much faster."""
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Each row's `doc_id`, `fingerprint` and `text`, the last as bytes."""
     return docs.select(*_key_columns(), text_bytes().alias("text"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gamesift.llm.arrays import Ragged
+from gamesift.llm.arrays import Ragged, changes
+from gamesift.operators.frames import union_all
 from gamesift.session import prefer
 from gamesift.sources.scratch import Workspace
 
@@ -40,6 +42,37 @@ def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], sche
     return map_partitions(rows, lambda batches: map(work, batches), schema)
 
 
+def visit_groups(
+    residents: DataFrame,
+    visitors: DataFrame,
+    key: Sequence[str],
+    work: Callable[[pa.RecordBatch, Batches], Iterable[Columns]],
+    schema: str,
+) -> DataFrame:
+    """Call `work` for each group that has both kinds of rows, with all its residents and batches of its visitors.
+
+    Unlike in a cogroup, only the residents must fit in memory, so they need not be copied for blocks of visitors.
+    The key consists of integers that are never null.
+    """
+    order = [*key, "is_visitor"]
+
+    def runs(batches: Batches) -> Batches:
+        for batch in batches:
+            starts = np.flatnonzero(changes(*(np.asarray(batch[name]) for name in order))).tolist()
+            yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+    def visit(batches: Batches) -> Iterator[Columns]:
+        home, held = None, None
+        for (*group, is_visitor), parts in groupby(runs(batches), lambda run: [run[name][0].as_py() for name in order]):
+            if not is_visitor:
+                home, held = group, pa.concat_batches(list(parts))
+            elif group == home:
+                yield from work(held, parts)
+
+    rows = union_all(side.withColumn("is_visitor", F.lit(kind)) for kind, side in enumerate([residents, visitors]))
+    return map_partitions(rows.repartition(*key).sortWithinPartitions(*order), visit, schema)
+
+
 def sum_matrices(rows: DataFrame, work: Callable[[Batches], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
     """The sum of the matrices that `work` makes of each partition. Spark adds them; only the sum is collected."""
 
