@@ -3,9 +3,11 @@
 A window partitioned by player sends all of a device farm's events to a single task, and adaptive execution
 cannot split it. These operators cut every sequence into time slices, work inside the slices in parallel and
 then connect the slices through a few rows from each. No task sees more of a key than one slice, or a few
-rows per slice. Rows carry their time in the column `time_ms`, in epoch milliseconds.
+rows per slice. Slices have a fixed width, and `with_even_slices` cuts a burst further at its own quantiles. Rows carry
+their time in the column `time_ms`, in epoch milliseconds.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
@@ -14,8 +16,13 @@ from pyspark.sql import functions as F
 
 from gamesift.functions.numbers import floor_div, or_zero
 from gamesift.functions.times import millis
+from gamesift.operators.frames import broadcast_if_small, join_null_safe
+from gamesift.sources.scratch import materialize
 
 SLICE = timedelta(minutes=10)
+SLICE_ROWS = 20_000
+MAX_PIECES = 256
+MAX_BROADCAST_BURSTS = 10_000
 
 
 def time_slice(width: timedelta) -> Column:
@@ -28,6 +35,28 @@ def in_slices(rows: DataFrame, keys: Sequence[str], slices: Column) -> DataFrame
     return rows.withColumn("_slice", slices).repartition(*keys, "_slice")
 
 
+def with_even_slices(rows: DataFrame, keys: Sequence[str], width: timedelta, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Materialize the rows and add `_slice`, the time at which their slice begins.
+
+    A key's slice with more than `slice_rows` rows is cut into up to `MAX_PIECES` at the quantiles of its times. Only
+    rows of the same millisecond always stay together.
+    """
+    time, group = F.col("time_ms"), [*keys, "_slice"]
+    sliced = materialize(rows, "sequences").withColumn("_slice", time_slice(width) * millis(width))
+    bursts = sliced.groupBy(*group).agg(F.count("*").alias("_rows")).where(F.col("_rows") > slice_rows)
+    largest = bursts.agg(F.max("_rows")).first()[0]
+    if not largest:
+        return sliced
+    pieces = min(math.ceil(largest / slice_rows), MAX_PIECES)
+    quantiles = F.percentile_approx(time, [piece / pieces for piece in range(1, pieces)], 20 * pieces)
+    bursting = join_null_safe(sliced, broadcast_if_small(materialize(bursts, "bursts")), group, "left_semi")
+    # Estimated quantiles depend on the order of the rows, so they are fixed before any row is placed by them.
+    borders = materialize(bursting.groupBy(*group).agg(quantiles.alias("_borders")), "borders")
+    last_border = F.array_max(F.filter("_borders", lambda border: border <= time))
+    bordered = join_null_safe(sliced, broadcast_if_small(borders, MAX_BROADCAST_BURSTS), group, "left")
+    return bordered.withColumn("_slice", F.coalesce(last_border, "_slice")).drop("_borders")
+
+
 def filter_by_neighbors(
     rows: DataFrame,
     keys: Sequence[str],
@@ -36,6 +65,7 @@ def filter_by_neighbors(
     offsets: Mapping[str, int],
     condition: Column,
     width: timedelta = SLICE,
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Keep the rows for which a condition on them and their neighbors in time order holds.
 
@@ -46,7 +76,7 @@ def filter_by_neighbors(
     reach = max(abs(offset) for offset in offsets.values())
     in_slice = Window.partitionBy(*keys, "_slice").orderBy("time_ms", *tie_breakers)
     position = F.row_number().over(in_slice)
-    sliced = in_slices(rows, keys, time_slice(width)).withColumns(
+    sliced = with_even_slices(rows, keys, width, slice_rows).withColumns(
         {
             "_position": position,
             "_at_edge": (position <= reach) | F.lead("_slice", reach).over(in_slice).isNull(),

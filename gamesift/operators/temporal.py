@@ -17,8 +17,7 @@ from gamesift.functions.numbers import floor_div
 from gamesift.functions.times import millis
 from gamesift.operators.frames import union_all
 from gamesift.operators.ranking import first_per_key, latest_per_key
-from gamesift.operators.sequences import SLICE, time_slice
-from gamesift.sources.scratch import materialize
+from gamesift.operators.sequences import SLICE, SLICE_ROWS, time_slice, with_even_slices
 
 
 def slices_around(before: timedelta, after: timedelta, width: timedelta) -> Column:
@@ -65,6 +64,7 @@ def asof_join(
     name: str,
     lookback: timedelta | None = None,
     width: timedelta = SLICE,
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Add to each left row, as the struct `name`, the last right row strictly before it; null if none.
 
@@ -73,11 +73,10 @@ def asof_join(
     """
     order = ["time_ms", *tie_breakers]
     payload = [column for column in right.columns if column not in (*keys, *order)]
-    lefts = left.withColumns({"_slice": time_slice(width), "_is_left": F.lit(True)})
     rights = latest_per_key(right.dropna(subset=list(keys)), [*keys, "time_ms"], order).select(
-        *keys, "time_ms", time_slice(width).alias("_slice"), F.struct(*order, *payload).alias(name)
+        *keys, "time_ms", F.struct(*order, *payload).alias(name)
     )
-    both = materialize(union_all([lefts, rights]), "asof")
+    both = with_even_slices(union_all([left.withColumn("_is_left", F.lit(True)), rights]), keys, width, slice_rows)
 
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried_in = (

@@ -3,7 +3,7 @@
 import random
 import statistics
 from datetime import timedelta
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gamesift.operators.frames import literal_frame
 from gamesift.operators.medians import weighted_medians
 from gamesift.operators.ranking import top_per_group
-from gamesift.operators.sequences import filter_by_neighbors, number_in_sequence, session_spans
+from gamesift.operators.sequences import filter_by_neighbors, number_in_sequence, session_spans, with_even_slices
 from gamesift.operators.temporal import asof_join, followed_within, nearest_join
 from tests.builders import tuples
 
@@ -43,13 +43,23 @@ def partners(row: tuple, others: list[tuple]) -> list[tuple[int, int]]:
     return [(time - row[1], id_) for key, time, id_ in others if key == row[0] and key is not None]
 
 
-@WIDTHS
-def test_neighbors_are_found_across_slices(spark, width):
+def test_a_burst_within_one_slice_is_spread_by_its_own_quantiles(spark):
+    burst = spark.range(90_000).selectExpr("string(NULL) AS key", "int(sqrt(id)) AS time_ms")
+    rows = burst.union(literal_frame(spark, [("calm", 5), ("calm", 250)], "key string, time_ms int"))
+    slices = with_even_slices(rows, ["key"], timedelta(minutes=10)).groupBy("key", "_slice")
+    *pieces, calm = tuples(slices.agg(F.min("time_ms"), F.max("time_ms"), F.count("*")))
+    assert calm == ("calm", 0, 5, 250, 2)
+    assert len(pieces) == 5 and all(15_000 < count < 21_000 for *_, count in pieces)
+    assert all(earlier[3] < later[2] for earlier, later in pairwise(pieces))
+
+
+@pytest.mark.parametrize(("width", "slice_rows"), [(1, 999), (7, 999), (1000, 999), (1000, 4)])
+def test_neighbors_are_found_across_slices(spark, width, slice_rows):
     rows = timeline(3) + timeline(3)[:20]
     offsets = {"before": -1, "after": 1, "later": 3}
     condition = F.coalesce(F.col("later.id"), F.lit(0)) % 3 != 1
     found = filter_by_neighbors(
-        literal_frame(spark, rows, SCHEMA), ["key"], ["id"], ["id"], offsets, condition, ms(width)
+        literal_frame(spark, rows, SCHEMA), ["key"], ["id"], ["id"], offsets, condition, ms(width), slice_rows
     )
     expected = []
     for sequence in sequences(rows):
@@ -94,10 +104,12 @@ def test_followed_within_includes_both_ends(sides, limit):
     assert tuples(followed_within(*frames, ["key"], ms(limit)), "id") == expected
 
 
-@pytest.mark.parametrize(("width", "lookback"), [(1, None), (7, None), (1000, None), (7, 4)])
-def test_asof_join_takes_the_last_strictly_earlier_row(sides, width, lookback):
+@pytest.mark.parametrize(
+    ("width", "lookback", "slice_rows"), [(1, None, 999), (7, None, 999), (1000, None, 999), (7, 4, 999), (90, None, 4)]
+)
+def test_asof_join_takes_the_last_strictly_earlier_row(sides, width, lookback, slice_rows):
     left, right, *frames = sides
-    joined = asof_join(*frames, ["key"], ["id"], "match", lookback and ms(lookback), ms(width))
+    joined = asof_join(*frames, ["key"], ["id"], "match", lookback and ms(lookback), ms(width), slice_rows)
     earlier = ([pair for pair in partners(row, right) if -(lookback or 999) <= pair[0] < 0] for row in left)
     expected = [(row[2], max(pairs)[1] if pairs else None) for row, pairs in zip(left, earlier)]
     assert tuples(joined.select("id", F.col("match.id").alias("match"))) == expected
