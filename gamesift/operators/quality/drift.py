@@ -7,42 +7,47 @@ from pyspark.sql import functions as F
 
 from gamesift.functions.logic import exact_column
 from gamesift.functions.numbers import total
-from gamesift.functions.text import trimmed
-from gamesift.operators.quality.values import ValueComparison, is_numeric, value_text
-from gamesift.operators.ranking import smallest_values
+from gamesift.operators.frames import union_all
+from gamesift.operators.quality.digests import DIGEST_KEY, ValueDigests, is_real_number, is_real_text
+from gamesift.operators.quality.values import is_numeric
+from gamesift.sources.scratch import materialize
 
-# What clients send for a parameter that they do not use.
-PLACEHOLDERS = ("", "0", "0.0", "0.00")
+SHOWN_REAL_VALUES = 3
 
 
-def unseen_values(comparison: ValueComparison, shown: int = 20) -> DataFrame:
-    """The columns with values that only the new rows hold, with distinct counts and the first such values."""
-    is_unseen = F.col("old_rows") == 0
-    examples = smallest_values(
-        comparison.values.where(is_unseen), ["column_name"], value_text(), shown, "unseen_values"
-    )
-    counts = comparison.values.groupBy("column_name").agg(
+def unseen_values(baseline: DataFrame, new: ValueDigests, ignored: Sequence[str] = (), shown: int = 20) -> DataFrame:
+    """The columns with values that the baseline's digests lack, with distinct counts and the first such values."""
+    sides = _side_by_side(baseline, new).where(~F.col("column_name").isin(list(ignored)))
+    seen = (F.bool_or(F.isnotnull(rows)).alias(rows) for rows in ("old_rows", "new_rows"))
+    compared, is_unseen = materialize(sides.groupBy(*DIGEST_KEY).agg(*seen), "value-comparison"), ~F.col("old_rows")
+    counts = compared.groupBy("column_name").agg(
         F.count_if(is_unseen).alias("unseen_count"),
-        F.count_if(F.col("old_rows") > 0).alias("old_distinct"),
-        F.count_if(F.col("new_rows") > 0).alias("new_distinct"),
+        F.count_if("old_rows").alias("old_distinct"),
+        F.count_if("new_rows").alias("new_distinct"),
     )
-    return counts.join(examples, "column_name")
+    return counts.join(new.smallest(compared.where(is_unseen), shown, "unseen_values"), "column_name")
+
+
+def real_examples(digests: ValueDigests) -> DataFrame:
+    """The first real values of each column, to be shown should it vanish."""
+    return digests.smallest(digests.values.where("is_real"), SHOWN_REAL_VALUES, "examples")
 
 
-def appeared_and_vanished(comparison: ValueComparison, shown: int = 3) -> DataFrame:
+def appeared_and_vanished(baseline: DataFrame, old_examples: DataFrame, new: ValueDigests) -> DataFrame:
     """The columns that hold real values, not just zeros and blanks, on one side only.
 
     A change is `confirmed` if the other side does not even send placeholders.
     """
-    is_real = F.coalesce(_is_real_number(F.col("number")), _is_real_text(F.col("text")))
-    old_real, new_real = (total(F.when(is_real, F.col(rows))) for rows in ("old_rows", "new_rows"))
-    changes = comparison.values.groupBy("column_name").agg(
+    old_real, new_real = (total(F.when(F.col("is_real"), F.col(rows))) for rows in ("old_rows", "new_rows"))
+    verdicts = (
         F.when(old_real == 0, "appeared").when(new_real == 0, "vanished").alias("change"),
         (old_real + new_real).alias("real_rows"),
-        (F.least(F.sum("old_rows"), F.sum("new_rows")) == 0).alias("confirmed"),
+        (F.least(total("old_rows"), total("new_rows")) == 0).alias("confirmed"),
     )
-    examples = smallest_values(comparison.values.where(is_real), ["column_name"], value_text(), shown, "examples")
-    changed = changes.dropna(subset="change").join(examples, "column_name")
+    changes = _side_by_side(baseline, new).groupBy("column_name").agg(*verdicts).dropna(subset="change")
+    changes = materialize(changes, "column-changes")
+    appeared = new.smallest(new.join_columns(changes, "left_semi").where("is_real"), SHOWN_REAL_VALUES, "examples")
+    changed = changes.join(appeared.unionByName(old_examples), "column_name")
     return changed.select("column_name", "change", "real_rows", "examples", "confirmed")
 
 
@@ -50,16 +55,15 @@ def one_sided_columns(rows: DataFrame, columns: Sequence[str], is_old: Column, i
     """The columns that `appeared_and_vanished` would report, found without shuffling any values."""
 
     def is_one_sided(column: str) -> Column:
-        is_real = (_is_real_number if is_numeric(rows.schema[column]) else _is_real_text)(exact_column(column))
+        is_real = (is_real_number if is_numeric(rows.schema[column]) else is_real_text)(exact_column(column))
         return (F.count_if(is_old & is_real) == 0) != (F.count_if(is_new & is_real) == 0)
 
     verdicts = rows.where(is_old | is_new).agg(*map(is_one_sided, columns)).first()
     return [column for column, verdict in zip(columns, verdicts) if verdict]
 
 
-def _is_real_number(number: Column) -> Column:
-    return number != 0
-
-
-def _is_real_text(text: Column) -> Column:
-    return ~trimmed(text.cast("string")).isin(*PLACEHOLDERS)
+def _side_by_side(baseline: DataFrame, new: ValueDigests) -> DataFrame:
+    """The values of the new side's columns, with their `old_rows` or their `new_rows`."""
+    old = baseline.where(F.col("column_name").isin([field.name for field in new.fields]))
+    sides = {"old_rows": old, "new_rows": new.values}
+    return union_all(values.withColumnRenamed("occurrences", rows) for rows, values in sides.items())

@@ -5,30 +5,29 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamesift.functions.logic import any_of, first_label, is_true
+from gamesift.functions.logic import first_label, is_true
 from gamesift.functions.numbers import or_zero, ratio, total
-from gamesift.functions.text import fits
+from gamesift.functions.text import non_empty
 from gamesift.operators.frames import join_null_safe, union_all
 from gamesift.operators.quality import profiles
 from gamesift.operators.quality.audits import COUNTS
 from gamesift.operators.quality.checks import Check
-from gamesift.operators.quality.values import VALUE_KEY, ValueCounts, is_numeric, value_text
-from gamesift.operators.ranking import smallest_values
+from gamesift.operators.quality.digests import DIGEST_KEY, ValueDigests
 from gamesift.sources.scratch import materialize
 
 
-def learn_rules(trusted: ValueCounts) -> DataFrame:
+def learn_rules(trusted: ValueDigests) -> DataFrame:
     """One rule per column: the first of 'value_set', 'timestamp', 'pattern', 'range' and 'length' that suits."""
     number = F.col("number")
     distinct = F.col("distinct_count")
     kind = F.col("rule_kind")
     has_one_class = (F.count("text_class") == F.count("occurrences")) & (F.min("text_class") == F.max("text_class"))
-    columns = trusted.with_columns(text_class=profiles.text_class()).per_column(
+    columns = trusted.with_columns(text_class=non_empty(F.substring_index("patterns", ",", 1))).per_column(
         epoch_format=profiles.epoch_format(),
         only_class=F.when(has_one_class, F.min("text_class")),
         is_number=F.count(number) > 0,
-        least=F.min(F.coalesce(number, F.length("text"))),
-        most=F.max(F.coalesce(number, F.length("text"))),
+        least=F.min(F.coalesce(number, "length")),
+        most=F.max(F.coalesce(number, "length")),
     )
     is_rare = distinct * 100 <= F.col("row_count") * profiles.FIXED_SET_PERCENT
     kinds = {
@@ -52,10 +51,10 @@ def learn_rules(trusted: ValueCounts) -> DataFrame:
     )
 
 
-def learned_value_sets(trusted: ValueCounts, rules: DataFrame) -> DataFrame:
+def learned_value_sets(trusted: ValueDigests, rules: DataFrame) -> DataFrame:
     """The allowed values of every 'value_set' rule. They can be 1% of the rows, so they stay a table."""
     with_sets = rules.where(F.col("rule_kind") == "value_set")
-    return trusted.join_columns(with_sets, "left_semi").select(*VALUE_KEY)
+    return trusted.join_columns(with_sets, "left_semi").select(*DIGEST_KEY)
 
 
 def prefer_explicit(rules: DataFrame, explicit: Mapping[str, Check]) -> DataFrame:
@@ -71,7 +70,7 @@ def prefer_explicit(rules: DataFrame, explicit: Mapping[str, Check]) -> DataFram
 
 
 def validate(
-    candidate: ValueCounts,
+    candidate: ValueDigests,
     rules: DataFrame,
     value_sets: DataFrame,
     explicit: Mapping[str, Check],
@@ -80,12 +79,13 @@ def validate(
 ) -> DataFrame:
     """Per column of the candidate: how many rows keep its rule, and the smallest values that break it.
 
-    A column that did not exist when the rules were learned is left out.
+    The candidate must have been counted with the `explicit` checks. A column that did not exist when the rules were
+    learned is left out.
     """
     rules = prefer_explicit(rules, explicit).drop("distinct_count")
     allowed = value_sets.withColumn("is_in_set", F.lit(True))
-    checked = join_null_safe(candidate.join_columns(rules), allowed, VALUE_KEY, "left")
-    broken = checked.where(~is_true(_keeps_rule(candidate, explicit))).select(*VALUE_KEY, "occurrences")
+    checked = join_null_safe(candidate.join_columns(rules), allowed, DIGEST_KEY, "left")
+    broken = checked.where(~is_true(_keeps_rule())).select(*DIGEST_KEY, "occurrences")
     broken = materialize(broken, "invalid-values")
 
     invalid, tested = or_zero("invalid"), F.col("row_count")
@@ -94,7 +94,7 @@ def validate(
         candidate.per_column()
         .join(rules, "column_name")
         .join(broken.groupBy("column_name").agg(F.sum("occurrences").alias("invalid")), "column_name", "left")
-        .join(smallest_values(broken, ["column_name"], value_text(), examples, "shown"), "column_name", "left")
+        .join(candidate.smallest(broken, examples, "shown"), "column_name", "left")
         .select(
             "column_name",
             "rule_kind",
@@ -117,22 +117,12 @@ def failures_with_total(report: DataFrame) -> DataFrame:
     return union_all([failing, overall]).withColumn("is_total", F.col("column_name").isNull())
 
 
-def _keeps_rule(candidate: ValueCounts, explicit: Mapping[str, Check]) -> Column:
+def _keeps_rule() -> Column:
     kind = F.col("rule_kind")
-    number = F.col("number")
-    text = F.col("text")
-    passes_explicit = any_of(
-        (F.col("column_name") == field.name) & explicit[field.name](number if is_numeric(field) else text)
-        for field in candidate.fields
-        if field.name in explicit
-    )
-    fits_pattern = any_of(
-        (F.col("text_pattern") == name) & fits(text, pattern) for name, pattern in profiles.TEXT_PATTERNS.items()
-    )
-    measured = F.when(kind == "length", F.length(text)).otherwise(number)
+    measured = F.when(kind == "length", F.col("length")).otherwise(F.col("number"))
     return (
-        F.when(kind == "explicit", passes_explicit)
+        F.when(kind == "explicit", F.col("passes"))
         .when(kind == "value_set", F.col("is_in_set"))
-        .when(kind == "pattern", fits_pattern)
+        .when(kind == "pattern", F.find_in_set("text_pattern", "patterns") > 0)
         .otherwise(measured.between(F.col("lower_bound"), F.col("upper_bound")))
     )

@@ -5,7 +5,7 @@ Here only the non-null cells are emitted and counted. Profiles, learned rules an
 then work on the distinct values, so a costly check runs once per value rather than once per row.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -15,12 +15,13 @@ from pyspark.sql.types import LongType, NumericType, StructField
 from gamesift.functions.logic import exact_column, named
 from gamesift.functions.numbers import number_text, total
 from gamesift.operators.frames import literal_frame, union_all
-from gamesift.operators.merging import delete_where
 from gamesift.sources.scratch import materialize
 
 VALUE_KEY = ("column_name", "number", "text")
 LARGEST_EXACT_DOUBLE = 2**53
 
+TextKey = Callable[[Column], list[Column]]
+
 
 @dataclass(frozen=True)
 class ValueCounts:
@@ -63,44 +64,12 @@ class ValueCounts:
         )
 
 
-@dataclass(frozen=True)
-class ValueComparison:
-    """The `old_rows` and `new_rows` that hold each `VALUE_KEY`, laid out like `ValueCounts`."""
-
-    frame: DataFrame
-    fields: tuple[StructField, ...]
-
-    @property
-    def values(self) -> DataFrame:
-        return self.frame.dropna(subset="column_name")
-
-    @property
-    def old(self) -> ValueCounts:
-        return self._side("old_rows")
-
-    @property
-    def new(self) -> ValueCounts:
-        return self._side("new_rows")
-
-    def without(self, columns: Sequence[str]) -> "ValueComparison":
-        kept = delete_where(self.frame, F.col("column_name").isin(list(columns)))
-        return ValueComparison(kept, tuple(field for field in self.fields if field.name not in columns))
-
-    def _side(self, rows: str) -> ValueCounts:
-        present = self.frame.where(F.col(rows) > 0)
-        return ValueCounts(present.select(*VALUE_KEY, F.col(rows).alias("occurrences")), self.fields)
-
-
-def count_values(rows: DataFrame, columns: Sequence[str]) -> ValueCounts:
+def count_values(
+    rows: DataFrame, columns: Sequence[str], describe: TextKey = lambda text: [text.alias("text")]
+) -> ValueCounts:
+    """Count the values of the columns. `describe` gives the columns by which a text is counted."""
     fields = tuple(rows.schema[column] for column in columns)
-    return ValueCounts(_counted_cells(rows, fields, {"occurrences": F.lit(True)}), fields)
-
-
-def compare_values(rows: DataFrame, columns: Sequence[str], is_old: Column, is_new: Column) -> ValueComparison:
-    """Count the values of two sets of rows, which may overlap. The result is computed once, at the call."""
-    fields = tuple(rows.schema[column] for column in columns)
-    counts = _counted_cells(rows.where(is_old | is_new), fields, {"old_rows": is_old, "new_rows": is_new})
-    return ValueComparison(materialize(counts, "value-comparison"), fields)
+    return ValueCounts(_counted_cells(rows, fields, describe), fields)
 
 
 def is_numeric(field: StructField) -> bool:
@@ -122,7 +91,7 @@ def name_at_position(names: Sequence[str]) -> Column:
     return F.get(F.lit(list(names)).cast("array<string>"), "position").alias("column_name")
 
 
-def _counted_cells(rows: DataFrame, fields: Sequence[StructField], counts: Mapping[str, Column]) -> DataFrame:
+def _counted_cells(rows: DataFrame, fields: Sequence[StructField], describe: TextKey) -> DataFrame:
     """Numbers and texts are counted apart. They read different columns, and flat arrays explode fastest."""
     numbers, texts = {}, {}
     for field in fields:
@@ -137,16 +106,18 @@ def _counted_cells(rows: DataFrame, fields: Sequence[StructField], counts: Mappi
         else:
             texts[field.name] = value.cast("string")
 
-    def counted(names: Sequence[str], values: Sequence[Column], kind: str) -> DataFrame:
-        return (
-            filled_cells(rows, values, *named(counts))
-            .groupBy("position", "cell")
-            .agg(*(F.count_if(name).alias(name) for name in counts))
-            .select(name_at_position(names), F.col("cell").alias(kind), *counts)
-        )
-
-    row_marker, no_text = F.lit(0.0), F.lit(None).cast("string")
-    long_id = F.when(F.col("column_name").isin(list(numbers)), F.col("text").cast("double"))
-    counted_numbers = counted(list(numbers), [*numbers.values(), row_marker], "number")
-    counted_texts = counted(list(texts), [*texts.values(), no_text], "text").withColumn("number", long_id)
-    return union_all([counted_numbers, counted_texts]).select(*VALUE_KEY, *counts)
+    row_marker, no_text, occurrences = F.lit(0.0), F.lit(None).cast("string"), F.count("*").alias("occurrences")
+    counted_numbers = (
+        filled_cells(rows, [*numbers.values(), row_marker])
+        .groupBy("position", F.col("cell").alias("number"))
+        .agg(occurrences)
+        .select(name_at_position(list(numbers)), "number", "occurrences")
+    )
+    counted_texts = (
+        filled_cells(rows, [*texts.values(), no_text])
+        .select(name_at_position(list(texts)), "cell")
+        .groupBy("column_name", *describe(F.col("cell")))
+        .agg(occurrences)
+        .withColumn("number", F.when(F.col("column_name").isin(list(numbers)), F.col("text").cast("double")))
+    )
+    return union_all([counted_numbers, counted_texts])

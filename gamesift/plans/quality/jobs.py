@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from gamesift.operators.filters import clean_events
 from gamesift.operators.quality import drift, profiles, rulebook, validation
 from gamesift.operators.quality.checks import Check
+from gamesift.operators.quality.digests import digest_values
 from gamesift.operators.quality.sampling import sample_versions
-from gamesift.operators.quality.values import ValueCounts, compare_values, count_values
+from gamesift.operators.quality.values import count_values
 from gamesift.parallel import concurrently
 from gamesift.plans.lists.jobs import current_list
 from gamesift.plans.steps import Report
@@ -22,6 +24,7 @@ from gamesift.sources.warehouse import Warehouse
 BOOKKEEPING_COLUMNS = ("event_id", "event_date", "loaded_at")
 # Every value of these is new, so reporting them as unseen says nothing.
 TIME_COLUMNS = ("res_timestamp", "timestamp_client")
+BASELINE_TABLES = ("learned_rules", "learned_value_sets", "baseline_values", "baseline_examples")
 
 
 def parameters(rows: DataFrame, include: Sequence[str] = (), exclude: Sequence[str] = ()) -> list[str]:
@@ -51,9 +54,13 @@ def profile_table(
 def learn_rules(
     inputs: Inputs, warehouse: Warehouse, version: float, first_day: date | None = None, last_day: date | None = None
 ) -> Report:
-    """Replace `learned_rules` and `learned_value_sets` with what a trusted app version sends."""
+    """Store what a trusted app version sends, as the baseline for later releases.
+
+    Replaces `learned_rules` and `learned_value_sets`, the digests of all its values in `baseline_values`, and a few of
+    each column in full in `baseline_examples`.
+    """
     events = _checked_events(inputs, warehouse, first_day, last_day).where(is_version(version))
-    return _store_rules(warehouse, count_values(events, parameters(events)).materialized())
+    return _store_baseline(warehouse, events, parameters(events))
 
 
 def validate_release(
@@ -72,31 +79,33 @@ def validate_release(
     """Hold a new app version to explicit rules and to rules learned from an old one.
 
     Replaces `applied_rules`, `validation_report`, `validation_failures`, `unseen_values` and `column_changes`.
-    The learned rules are stored as well, unless `use_stored_rules` asks for those of an earlier run.
+    The old version is stored as by `learn_rules`. With `use_stored_rules`, the baseline of an earlier run takes its
+    place, and only the new version's events are read.
     """
     events = _checked_events(inputs, warehouse, first_day, last_day)
     columns = parameters(events, include, exclude)
-    comparison = compare_values(events, columns, is_version(old_version), is_version(new_version))
+    counting = {"new": partial(digest_values, events.where(is_version(new_version)), columns, explicit)}
+    if not use_stored_rules:
+        counting["old"] = partial(_store_baseline, warehouse, events.where(is_version(old_version)), columns)
+    new = concurrently(inputs.spark, counting)["new"]
+    rules, value_sets, baseline, examples = (warehouse[name].read() for name in BASELINE_TABLES)
 
     def check_rules() -> Report:
-        if not use_stored_rules:
-            _store_rules(warehouse, comparison.old)
-        rules = warehouse["learned_rules"].read()
-        value_sets = warehouse["learned_value_sets"].read()
         report = warehouse["validation_report"]
-        validated = report.replace(validation.validate(comparison.new, rules, value_sets, explicit, known_tickets))
+        validated = report.replace(validation.validate(new, rules, value_sets, explicit, known_tickets))
         return {"validation_report": validated} | warehouse.replace_all(
             applied_rules=validation.prefer_explicit(rules, explicit),
             validation_failures=validation.failures_with_total(report.read()),
         )
 
-    def check_drift() -> Report:
-        return warehouse.replace_all(
-            unseen_values=drift.unseen_values(comparison.without(TIME_COLUMNS)),
-            column_changes=drift.appeared_and_vanished(comparison),
-        )
+    def list_unseen() -> int:
+        return warehouse["unseen_values"].replace(drift.unseen_values(baseline, new, TIME_COLUMNS))
 
-    return concurrently(inputs.spark, {"rules": check_rules, "drift": check_drift})
+    def list_changes() -> int:
+        return warehouse["column_changes"].replace(drift.appeared_and_vanished(baseline, examples, new))
+
+    reports = {"rules": check_rules, "unseen_values": list_unseen, "column_changes": list_changes}
+    return concurrently(inputs.spark, reports)
 
 
 def export_samples(
@@ -125,8 +134,18 @@ def _checked_events(inputs: Inputs, warehouse: Warehouse, first_day: date | None
     return clean_events(inputs.read_all_columns("game_events", first_day, last_day), suspects)
 
 
-def _store_rules(warehouse: Warehouse, trusted: ValueCounts) -> Report:
-    rules = warehouse["learned_rules"]
-    learned = rules.replace(validation.learn_rules(trusted))
-    allowed = warehouse["learned_value_sets"].replace(validation.learned_value_sets(trusted, rules.read()))
-    return {"rules": learned, "allowed_values": allowed}
+def _store_baseline(warehouse: Warehouse, events: DataFrame, columns: Sequence[str]) -> Report:
+    trusted = digest_values(events, columns)
+    rules, value_sets, values, examples = (warehouse[name] for name in BASELINE_TABLES)
+
+    def store_rules() -> Report:
+        learned = rules.replace(validation.learn_rules(trusted))
+        allowed = value_sets.replace(validation.learned_value_sets(trusted, rules.read()))
+        return {"columns": learned, "allowed_values": allowed}
+
+    writes = {
+        "rules": store_rules,
+        "values": lambda: values.replace(trusted.values.drop("passes")),
+        "examples": lambda: examples.replace(drift.real_examples(trusted)),
+    }
+    return concurrently(warehouse.spark, writes)

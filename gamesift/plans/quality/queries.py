@@ -7,8 +7,9 @@ from gamesift.functions.numbers import number_text
 from gamesift.operators.filters import clean_events
 from gamesift.operators.quality import drift, profiles, rulebook
 from gamesift.operators.quality.audits import audit, audit_by_version
+from gamesift.operators.quality.digests import digest_values
 from gamesift.operators.quality.sampling import SAMPLE_MODES
-from gamesift.operators.quality.values import compare_values, count_values
+from gamesift.operators.quality.values import count_values
 from gamesift.plans.quality import jobs
 from gamesift.plans.quality.jobs import is_version, parameters
 from gamesift.plans.snapshot import trial_run
@@ -59,7 +60,8 @@ def new_value_drift(
     """The values that only the new version sends, per event parameter."""
     events = _checked_events(spark, data_dir)
     columns = parameters(events, exclude=jobs.TIME_COLUMNS)
-    return drift.unseen_values(compare_values(events, columns, is_version(old_version), is_version(new_version)))
+    old, new = (digest_values(events.where(is_version(version)), columns) for version in (old_version, new_version))
+    return drift.unseen_values(old.values, new)
 
 
 def column_changes(
@@ -69,7 +71,8 @@ def column_changes(
     events = _checked_events(spark, data_dir)
     sides = (is_version(old_version), is_version(new_version))
     changed = drift.one_sided_columns(events, parameters(events), *sides)
-    return drift.appeared_and_vanished(compare_values(events, changed, *sides))
+    old, new = (digest_values(events.where(side), changed) for side in sides)
+    return drift.appeared_and_vanished(old.values, drift.real_examples(old), new)
 
 
 def export_version_samples(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from gamesift.functions.numbers import parse_number
 from gamesift.operators.frames import literal_frame
 from gamesift.operators.quality import checks, profiles, rulebook, validation
+from gamesift.operators.quality.digests import HEAD_LENGTH, digest_values
 from gamesift.operators.quality.values import count_values
 from gamesift.plans.expected import expected_sql
 from gamesift.plans.quality import jobs
@@ -75,7 +76,7 @@ def test_each_kind_of_rule_is_learned_and_applied(spark):
     trusted = [("red", 1.7e12 + n, f"a-{n}", n, "!" * (n + 1)) for n in range(20)]
     candidate = [("red", 1.8e12, "b-c-d", 19, "?"), ("Red", 1.7e9, "a--1", 20, ""), (None,) * 5]
     old, new = (literal_frame(spark, rows, schema) for rows in (trusted, candidate))
-    old, new = (count_values(frame, frame.columns).materialized() for frame in (old, new))
+    old, new = (digest_values(frame, frame.columns) for frame in (old, new))
     rules = validation.learn_rules(old)
     report = validation.validate(new, rules, validation.learned_value_sets(old, rules), {}, {})
     assert tuples(report, "column_name", "rule_kind", "valid_count", "invalid_examples") == [
@@ -114,6 +115,32 @@ def test_a_version_keeps_the_stored_rules_that_were_learned_from_it(spark, odd_d
     assert values(warehouse["validation_report"].read(), "invalid_count") == [0] * 45
 
 
+def test_a_later_release_is_checked_against_stored_digests_without_the_old_events(make_inputs, warehouse):
+    def taps(count: object) -> str:
+        return json.dumps([{"padding": "x" * HEAD_LENGTH, "tap_count": count}])
+
+    def release(version: float, counts: list, **fields):
+        common = {"version_float": version, **fields}
+        events = [event("a", "tap", at("2026-01-01"), click_on_screen=taps(count), **common) for count in counts]
+        return make_inputs(game_events=events)
+
+    jobs.learn_rules(release(1.0, range(100, 200), race_snapshot=taps("gone")), warehouse, 1.0)
+    stored = warehouse["baseline_values"].read().where("column_name = 'click_on_screen'")
+    assert values(stored, "text") == [taps(0)[:HEAD_LENGTH]] * 100
+
+    new = release(2.0, [*range(100, 230), *"gfedcbaaa"], tbt_snapshot=taps("new"))
+    jobs.validate_release(new, warehouse, 1.0, 2.0, use_stored_rules=True)
+    unseen = sorted(map(taps, [*range(200, 230), *"abcdefg"]))
+    reports = (warehouse[name].read() for name in ("validation_report", "unseen_values"))
+    (checked,), (drifted,) = (rows_of(report.where("column_name = 'click_on_screen'")) for report in reports)
+    assert (checked["invalid_count"], checked["invalid_examples"]) == (9, unseen[:5])
+    assert (drifted["unseen_count"], drifted["old_distinct"], drifted["unseen_values"]) == (37, 100, unseen[:20])
+    assert tuples(warehouse["column_changes"].read(), "column_name", "change", "examples") == [
+        ("race_snapshot", "vanished", [taps("gone")]),
+        ("tbt_snapshot", "appeared", [taps("new")]),
+    ]
+
+
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_small_samples_follow_the_hash_and_are_exported_whole(spark, odd_dir, warehouse, file_format):
     inputs, modes = Inputs(spark, odd_dir), ("plain", "keep_purchases")
