@@ -58,6 +58,17 @@ def money(amount: Column) -> Column:
     return amount.try_cast(MONEY)
 
 
+def money_product(left: Column, right: Column) -> Column:
+    """The exact product of two numeric texts as `money`, halves rounded away from zero; null if it is too large.
+
+    No decimal type holds both a rate of 1e-30 and an amount of 1e15. So the digits, up to 38 in all, are multiplied
+    as integers and the exponents are added.
+    """
+    (left_digits, left_power), (right_digits, right_power) = map(_digits_and_power, (left, right))
+    digits = F.try_multiply(left_digits, right_digits).cast("string")
+    return money(F.concat(digits, F.lit("E"), F.greatest(left_power + right_power, F.lit(-99)).cast("string")))
+
+
 def total(values: Column | str) -> Column:
     """Aggregate: the sum, 0 if there is nothing to add."""
     return F.coalesce(F.sum(values), F.lit(0))
@@ -91,3 +102,12 @@ def rounded_quotient(amount: Column, count: Column, places: int) -> Column:
     unit = 10**places
     units = F.call_function("div", F.abs(amount) * (2 * unit) + count, F.nullif(count * 2, F.lit(0)))
     return F.when(amount < 0, -units).otherwise(units) / unit
+
+
+def _digits_and_power(text: Column) -> tuple[Column, Column]:
+    """Numeric text as an integer without trailing zeros, and the power of ten to multiply that by."""
+    digits = F.regexp_replace(text, r"\.|[eE].*", "")
+    significant = F.regexp_replace(digits, r"(?<=[0-9])0+$", "")
+    written_power = or_zero(F.regexp_extract(text, "[eE](.*)", 1).try_cast("bigint"))
+    decimals = F.length(F.regexp_extract(text, r"\.([0-9]*)", 1))
+    return significant.try_cast("decimal(38)"), written_power - decimals + F.length(digits) - F.length(significant)

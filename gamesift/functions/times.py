@@ -1,7 +1,7 @@
 """Calendar periods and strict parsing of dates and times. Everything is UTC."""
 
 from calendar import monthrange
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -80,6 +80,12 @@ def within(value: Column, first: date | None, last: date | None) -> Column:
     return condition
 
 
+def on_days(expression: str, days: Iterable[date]) -> Column:
+    """Whether a date in SQL is one of the days. `isin` would call the JVM several times for each of them."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"{expression} IN ({listed})") if listed else F.lit(False)
+
+
 def period_start(day: Column, grain: str, week_start: str = "sunday") -> Column:
     """The first day of the day, week, month or year that contains `day`."""
     if grain == "day":

@@ -42,7 +42,7 @@ def cohort_cells(players: DataFrame, costs: DataFrame) -> DataFrame:
     """Installs and spend per `CELL`. Spend without installs and installs without spend both stay."""
     spend = _in_cells(costs.withColumnRenamed("cost_date", "install_date"), "net_share", "cost", "rt_cost")
     cells = (
-        union_all([_installs(players), spend])
+        union_all([installs(players), spend])
         .groupBy(*CELL)
         .agg(
             F.when(F.bool_or(F.col("net_share") == "fixed_15"), "fixed_15").otherwise("actual").alias("net_share"),
@@ -70,28 +70,45 @@ def cohort_cube(
     """
     age, first_paid = F.col("age"), F.col("first_paid")
     first_paid_age = F.min(F.when(F.col("count_purchases") > 0, age)).over(Window.partitionBy("distinct_id"))
-
-    def net_revenue(fee: Decimal) -> Column:
-        return F.sum("purchase_revenue") * (1 - fee) + F.sum("ad_revenue")
-
-    # Ages between two horizons count alike, so merging them leaves few rows for the wide aggregate.
-    next_horizon = F.expr(f"CASE {' '.join(f'WHEN age <= {day} THEN {day}' for day in sorted(horizons))} END")
-    is_on_horizon = age.isin(*horizons)
     steps = (
         days.select("distinct_id", "event_date", "count_purchases", "purchase_revenue", "ad_revenue")
-        .join(_installs(players), "distinct_id")
+        .join(installs(players), "distinct_id")
         .withColumn("age", F.datediff("event_date", "install_date"))
         .where(age >= 0)
         .withColumn("first_paid", first_paid_age)
-        .groupBy(*CELL, next_horizon.alias("horizon"))
-        .agg(
-            net_revenue(store_fee).alias("total_net_revenue"),
-            net_revenue(FIXED_FEE).alias("total_net_revenue_15_pct"),
-            F.count_if(age == first_paid).alias("ftds"),
-            F.count_if(is_on_horizon).alias("retention"),
-            F.count_if(is_on_horizon & first_paid.isNotNull()).alias("payers_retention"),
+        .withColumns(
+            {
+                "horizon": next_horizon(horizons),
+                "pays_first": age == first_paid,
+                "is_retained": age.isin(*horizons),
+                "is_payer": first_paid.isNotNull(),
+            }
         )
     )
+    return with_outcomes(cohort_cells(players, costs), steps, horizons, store_fee)
+
+
+def next_horizon(horizons: Sequence[int]) -> Column:
+    """The first horizon that a row's `age` does not exceed; null beyond the last."""
+    return F.expr(f"CASE {' '.join(f'WHEN age <= {day} THEN {day}' for day in sorted(horizons))} END")
+
+
+def with_outcomes(
+    cells: DataFrame, steps: DataFrame, horizons: Sequence[int] = HORIZONS, store_fee: Decimal = STORE_FEE
+) -> DataFrame:
+    """Add the measures to the cells, from rows of what a player of a cell did on the way to a `horizon`."""
+
+    def net_revenue(fee: Decimal) -> Column:
+        return F.sum("purchase_revenue") * (1 - fee) + F.sum("ad_revenue")
+
+    # Ages between two horizons count alike, so merging them leaves few rows for the wide aggregate.
+    steps = steps.groupBy(*CELL, "horizon").agg(
+        net_revenue(store_fee).alias("total_net_revenue"),
+        net_revenue(FIXED_FEE).alias("total_net_revenue_15_pct"),
+        F.count_if("pays_first").alias("ftds"),
+        F.count_if("is_retained").alias("retention"),
+        F.count_if(F.col("is_retained") & F.col("is_payer")).alias("payers_retention"),
+    )
     measures = {
         f"d{horizon}_{measure}": F.expr(f"sum({measure}) FILTER (WHERE horizon {comparison} {horizon})")
         for horizon in horizons
@@ -99,10 +116,11 @@ def cohort_cube(
     }
     measures |= {"ltv_total_net_revenue": F.sum("total_net_revenue"), "ltv_ftds": F.sum("ftds")}
     outcomes = steps.groupBy(*CELL).agg(*named(measures))
-    return cohort_cells(players, costs).join(outcomes, list(CELL), "left").fillna(0, list(measures))
+    return cells.join(outcomes, list(CELL), "left").fillna(0, list(measures))
 
 
-def _installs(players: DataFrame) -> DataFrame:
+def installs(players: DataFrame) -> DataFrame:
+    """The `CELL` of each player with an install date."""
     return _in_cells(players.withColumnsRenamed(PLAYER_NAMES).dropna(subset="install_date"), "distinct_id")
 
 

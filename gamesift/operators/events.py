@@ -1,9 +1,11 @@
 """The vocabulary of the wide event log: names, times, order and what counts as revenue."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gamesift.functions.numbers import money
+from gamesift.functions.numbers import money, or_zero
 
 AD_REVENUE = "rewarded_video_revenue_from_impression_data"
 BUBBLE_PURCHASE = "bubble_purchase"
@@ -26,6 +28,8 @@ ERROR_PREFIX = "impression_error_"
 # Many events share a millisecond; these columns order them, nulls first.
 TIE_BREAKERS = ("counter_per_session_game_side", "event_id")
 EVENT_ORDER = ("res_timestamp", *TIE_BREAKERS)
+MILLIS_PER_DAY = 86_400_000
+COUNTER_BITS = 35
 
 # Test purchases are made at this price or in this currency.
 PENNY_PRICE = 0.01
@@ -60,9 +64,20 @@ def revenue() -> Column:
     return money(F.when(is_paid_purchase(), F.col("price_usd")).when(is_event(AD_REVENUE), F.col("revenue")))
 
 
-def first_known(value: Column) -> Column:
-    """Aggregate: the first non-null value in event order."""
-    return F.min_by(value, F.when(value.isNotNull(), F.struct(*EVENT_ORDER)))
+def packed_order() -> dict[str, Column]:
+    """Event order as one number, `place`, which holds among the events with the same `time_block` and `counter_block`.
+
+    A hash aggregate can only keep values of a fixed width, and the widest, a decimal, has 126 bits. They take the
+    time of day, the low bits of the counter and the whole id. The blocks are the rest, and rarely vary within a day.
+    """
+    time_of_day = F.pmod(event_millis(), F.lit(MILLIS_PER_DAY))
+    counter, event_id = map(F.col, TIE_BREAKERS)
+    moment = F.shiftleft(time_of_day, COUNTER_BITS) + F.pmod(or_zero(counter), F.lit(1 << COUNTER_BITS))
+    return {
+        "time_block": F.col("res_timestamp") - time_of_day,
+        "counter_block": F.shiftright(counter, COUNTER_BITS),
+        "place": moment * F.lit(Decimal(2**64)) + event_id,
+    }
 
 
 def last_known(value: Column) -> Column:

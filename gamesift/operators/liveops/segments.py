@@ -30,7 +30,7 @@ def mission_segments(days: DataFrame, today: date) -> DataFrame:
     recency = F.count_if(spent).over(Window.partitionBy("distinct_id").orderBy(F.desc("event_date")))
     recent_spend = F.when(spent & (F.col("recency") <= MEDIAN_DAYS), F.col("total_credits_spent"))
     chapter_day = F.when(F.col("last_chapter").isNotNull(), F.col("event_date"))
-    spenders = (
+    return segment_spenders(
         days.withColumn("recency", recency)
         .groupBy("distinct_id")
         .agg(
@@ -39,8 +39,12 @@ def mission_segments(days: DataFrame, today: date) -> DataFrame:
             F.max_by("last_chapter", chapter_day).alias("last_chapter"),
             F.datediff(F.lit(today), F.max("event_date")).alias("idle_days"),
         )
-        .where((F.col("spend_days") > 0) & (F.col("idle_days") <= MAX_IDLE_DAYS))
     )
+
+
+def segment_spenders(players: DataFrame) -> DataFrame:
+    """The segments that follow from each player's `median_spend`, `spend_days`, `last_chapter` and `idle_days`."""
+    spenders = players.where((F.col("spend_days") > 0) & (F.col("idle_days") <= MAX_IDLE_DAYS))
     median, chapter = F.col("median_spend"), F.col("last_chapter")
     tier = F.when(median > MEDIUM_SPEND[1], "mission_2").otherwise("mission_1")
     stage = F.when(chapter >= LATE_CHAPTER, f"_chapter_{LATE_CHAPTER}").when(chapter < LATE_CHAPTER, "")

@@ -6,13 +6,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamesift.functions.logic import first_label
-from gamesift.functions.numbers import money_total, or_zero
+from gamesift.functions.numbers import money_product, money_total, or_zero, total
+from gamesift.functions.text import or_unknown
 from gamesift.operators import events as log
 from gamesift.operators.events import is_event
-from gamesift.operators.frames import union_all
+from gamesift.operators.frames import broadcast_if_small, union_all
 from gamesift.operators.temporal import nearest_join
 from gamesift.sources.scratch import materialize
 
+CHARGED = "Charged"
+REFUNDS = ("Refund", "Partial refund")
+
+
+def store_sales(store_orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per day, product and buyer country: the store's distinct charges and refunds, and their exact sums in USD.
+
+    Each row is converted at the `written_rate` of its own day. One without an amount or a rate is counted in
+    `unconverted_rows` and adds to no sum.
+    """
+    is_charge, usd = F.col("financial_status") == CHARGED, F.col("usd")
+    rates = rates.withColumnsRenamed({"day": "order_charged_date", "currency": "currency_of_sale"})
+    return (
+        store_orders.where(F.col("financial_status").isin(CHARGED, *REFUNDS))
+        .distinct()
+        .join(broadcast_if_small(rates), ["order_charged_date", "currency_of_sale"], "left")
+        .withColumn("usd", money_product(F.col("charged_amount").cast("string"), F.col("written_rate")))
+        .groupBy("order_charged_date", *(or_unknown(name).alias(name) for name in ("sku_id", "country_of_buyer")))
+        .agg(
+            F.count_if(is_charge).alias("charges"),
+            F.count_if(~is_charge).alias("refunds"),
+            F.count_if(usd.isNull()).alias("unconverted_rows"),
+            total(F.when(is_charge, usd)).alias("gross_usd"),
+            total(F.when(~is_charge, usd)).alias("refund_usd"),
+            total(usd).alias("net_usd"),
+        )
+    )
+
 
 def purchases_against_store(events: DataFrame, store_orders: DataFrame, rates: DataFrame) -> DataFrame:
     """One row per order that the client or the Android store knows, with both amounts in USD.
@@ -32,7 +61,7 @@ def purchases_against_store(events: DataFrame, store_orders: DataFrame, rates: D
     )
     usd = F.col("charged_amount") * F.col("usd_rate")
     store = (
-        store_orders.where(F.col("financial_status") == "Charged")
+        store_orders.where(F.col("financial_status") == CHARGED)
         .distinct()
         .withColumnsRenamed({"order_charged_date": "day", "currency_of_sale": "currency"})
         .join(rates, ["day", "currency"], "left")

@@ -1,19 +1,19 @@
 """Per-player rollups. Metrics read these instead of the raw log.
 
-Catalyst computes only the measures that a metric goes on to use, so passing an unwritten rollup to a metric
-costs no more than aggregating the log for that metric alone.
+Taking the first or last text of a group would make Spark sort every event. So the log is first condensed, by a hash
+aggregate, into stretches: a player's events of one day and one state. Only those are put in order.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamesift.functions.logic import named
+from gamesift.functions.logic import is_true, named
 from gamesift.functions.numbers import money_total, to_integer, total
 from gamesift.operators import events as log
-from gamesift.operators.events import first_known, has_user, is_event, is_paid_purchase, last_known
+from gamesift.operators.events import has_user, is_event, is_paid_purchase
 from gamesift.operators.sequences import session_spans
 
 RETENTION_DAYS = (0, 1, 3, 7, 14, 21, 30, 45, 60, 75, 90, 120, 150, 180)
@@ -30,33 +30,39 @@ LIFETIME_TOTALS = {
     "ltv_merges_count": "merges_count",
     "ltv_total_credits_spent": "total_credits_spent",
 }
+LATEST_VALUES = ("last_event_time", "last_chapter", "last_credit_balance", "last_platform")
+
+
+def player_day_totals(events: DataFrame) -> DataFrame:
+    """The revenue and actions of `player_days`, for metrics that need no state. Only what they use is computed."""
+    return events.where(has_user()).groupBy("distinct_id", "event_date").agg(*named(_measures()))
 
 
 def player_days(events: DataFrame) -> DataFrame:
     """One row per player and day: revenue, actions, and the state at the day's start and end."""
-    purchase = F.when(is_paid_purchase(), F.struct(*log.EVENT_ORDER, log.event_time().alias("time"), "price_usd"))
+    key, is_paid = ["distinct_id", "event_date"], is_true(is_paid_purchase())
+    purchase = is_paid.alias("is_paid"), F.when(is_paid, F.col("price_usd")).alias("price")
+    stretches = _stretches(events.where(has_user()), *key, "chapter", "mp_os", "mp_country_code", *purchase)
+    first_paid = F.when(F.col("is_paid"), F.col("first"))
     state = {
-        "first_chapter": to_integer(first_known(F.col("chapter"))),
-        "last_chapter": to_integer(last_known(F.col("chapter"))),
-        **_first_and_last("credit_balance", "credit_balance"),
+        **{name: to_integer(chapter) for name, chapter in _first_and_last("chapter", "chapter").items()},
+        **_first_and_last("credit_balance", "first_balance", "last_balance"),
         **_first_and_last("platform", "mp_os"),
         **_first_and_last("country", "mp_country_code"),
-        "event_count": F.count("*"),
-        "first_purchase_time": F.min(purchase)["time"],
-        "first_purchase_value": F.min(purchase)["price_usd"],
-        "last_event_time": F.max(log.event_time()),
+        "event_count": F.sum("event_count"),
+        "first_purchase_time": F.timestamp_millis(F.min(first_paid["time"]).cast("bigint")),
+        "first_purchase_value": F.min_by("price", first_paid),
+        "last_event_time": F.timestamp_millis(F.max("last.time").cast("bigint")),
     }
-    return events.where(has_user()).groupBy("distinct_id", "event_date").agg(*named(_measures() | state))
+    return stretches.groupBy(*key).agg(*_summed_measures(), *named(state))
 
 
 def player_chapter_days(events: DataFrame) -> DataFrame:
     """One row per player, day and chapter: revenue, actions, and the first and last credit balance."""
-    return (
-        events.withColumn("chapter", to_integer(F.col("chapter")))
-        .where(has_user() & F.col("chapter").isNotNull())
-        .groupBy("distinct_id", "event_date", "chapter")
-        .agg(*named(_measures() | _first_and_last("credit_balance", "credit_balance")))
-    )
+    key = ["distinct_id", "event_date", "chapter"]
+    in_chapters = events.withColumn("chapter", to_integer(F.col("chapter"))).where(has_user() & F.isnotnull("chapter"))
+    balances = _first_and_last("credit_balance", "first_balance", "last_balance")
+    return _stretches(in_chapters, *key).groupBy(*key).agg(*_summed_measures(), *named(balances))
 
 
 def player_lifetimes(days: DataFrame, players: DataFrame, retention_days: Sequence[int] = RETENTION_DAYS) -> DataFrame:
@@ -70,7 +76,7 @@ def player_lifetimes(days: DataFrame, players: DataFrame, retention_days: Sequen
         F.collect_set("event_date").alias("active_dates"),
         *(total(measure).alias(name) for name, measure in LIFETIME_TOTALS.items()),
         *(F.min_by(name, purchase_day).alias(name) for name in ("first_purchase_time", "first_purchase_value")),
-        *map(latest, ("last_event_time", "last_chapter", "last_credit_balance", "last_platform")),
+        *map(latest, LATEST_VALUES),
     )
     returned = {
         f"d{day}_retention": F.array_contains("active_dates", F.date_add("install_date", day)).cast("int")
@@ -134,5 +140,31 @@ def _measures() -> dict[str, Column]:
     }
 
 
-def _first_and_last(name: str, column: str) -> dict[str, Column]:
-    return {f"first_{name}": first_known(F.col(column)), f"last_{name}": last_known(F.col(column))}
+def _summed_measures() -> list[Column]:
+    return [total(name).alias(name) for name in _measures()]
+
+
+def _stretches(events: DataFrame, *state: Column | str) -> DataFrame:
+    """Per state: the measures, where its `first` and `last` events stand in event order, and the balance at each."""
+
+    def end(extreme: Callable[[str], Column]) -> Column:
+        return F.struct(extreme("res_timestamp").alias("time"), "counter_block", extreme("place").alias("place"))
+
+    ordered = events.withColumns(log.packed_order())
+    return ordered.groupBy(*state, F.isnull("credit_balance"), "time_block", "counter_block").agg(
+        *named(_measures()),
+        F.count("*").alias("event_count"),
+        end(F.min).alias("first"),
+        end(F.max).alias("last"),
+        F.min_by("credit_balance", "place").alias("first_balance"),
+        F.max_by("credit_balance", "place").alias("last_balance"),
+    )
+
+
+def _first_and_last(name: str, at_start: str, at_end: str | None = None) -> dict[str, Column]:
+    """Aggregates over stretches: the first and the last value that is not null."""
+    is_known = F.isnotnull(at_start)
+    return {
+        f"first_{name}": F.min_by(at_start, F.when(is_known, F.col("first"))),
+        f"last_{name}": F.max_by(at_end or at_start, F.when(is_known, F.col("last"))),
+    }

@@ -36,8 +36,8 @@ def detect_anomalies(inputs: Inputs, warehouse: Warehouse, start: datetime, end:
     first, last = round_down(start, MINUTE), round_down(end, MINUTE)
     events = _stored_events(warehouse, first, last + MINUTE - timedelta.resolution)
     breaches = thresholds.minute_breaches(thresholds.counts_per_minute(events), count_rules(inputs.read("alert_rules")))
-    key, in_range = ["rule_id", "minute_start"], within(F.col("minute_start"), first, last)
-    return {"alerts": warehouse["minute_alert_outbox"].upsert(materialize(breaches, "breaches"), key, in_range)}
+    breaches = materialize(breaches, "breaches")
+    return {"alerts": warehouse["minute_alert_outbox"].merge(breaches, breaches.select("rule_id", "minute_start"))}
 
 
 def poll_event_counts(
@@ -52,9 +52,8 @@ def poll_event_counts(
     rules = count_rules(inputs.read("alert_rules"))
     longest_window = max(rules.agg(F.max("window_minutes")).first()[0] or 0, 0)
     events = _stored_events(warehouse, first_poll - timedelta(minutes=longest_window + 1), poll_time)
-    breaches = thresholds.trailing_breaches(events, rules, first_poll, poll_time)
-    these_polls = within(F.col("poll_time"), first_poll, poll_time)
-    return {"alerts": warehouse["trailing_alert_outbox"].append_new(breaches, POLL_KEY, these_polls)}
+    breaches = materialize(thresholds.trailing_breaches(events, rules, first_poll, poll_time), "breaches")
+    return {"alerts": warehouse["trailing_alert_outbox"].append_new(breaches, POLL_KEY)}
 
 
 def poll_user_counts(
@@ -87,11 +86,10 @@ def poll_user_counts(
     if history.exists():
         still_cooling = within(F.col("poll_time"), first_poll - cooldown, first_poll - timedelta.resolution)
         earlier_sends = history.read().where(F.col("sent") & still_cooling)
-    these_polls = within(F.col("poll_time"), first_poll, poll_time)
     outcomes = materialize(apply_cooldown(breaches, "poll_time", cooldown, earlier_sends), "outcomes")
     # The outbox comes first, so that the history never calls an alert sent that is not in it.
-    sent = warehouse["user_alert_outbox"].append_new(outcomes.where("sent").drop("sent"), POLL_KEY, these_polls)
-    recorded = history.append_new(outcomes, POLL_KEY, these_polls)
+    sent = warehouse["user_alert_outbox"].append_new(outcomes.where("sent").drop("sent"), POLL_KEY)
+    recorded = history.append_new(outcomes, POLL_KEY)
     return {"breaches": recorded, "sent": sent}
 
 
@@ -170,7 +168,7 @@ def _on_grid(first_poll: datetime | None, last_poll: datetime, step: timedelta)
 
 def _stored_events(warehouse: Warehouse, start: datetime, end: datetime) -> DataFrame:
     days = days_between(utc(start).date(), utc(end).date())
-    return warehouse["collected_events"].read_days(days).where(within(F.col("event_timestamp"), start, end))
+    return warehouse["collected_events"].read(days).where(within(F.col("event_timestamp"), start, end))
 
 
 def _evaluate_tiers(inputs: Inputs, warehouse: Warehouse, run_time: datetime, replay: bool, rules: DataFrame) -> Report:
@@ -187,5 +185,6 @@ def _evaluate_tiers(inputs: Inputs, warehouse: Warehouse, run_time: datetime, re
     history = warehouse["tier_history"]
     outcomes = tiers.tier_outcomes(counts, history.read().where(these_days) if history.exists() else None)
     outcomes = materialize(outcomes.withColumn("run_time", instant(run_time)), "tiers")
-    sent = warehouse["tier_alert_outbox"].upsert(outcomes.where(F.col("outcome") == "sent"), HISTORY_KEY, these_days)
-    return {"tiers": history.upsert(outcomes, HISTORY_KEY, these_days), "sent": sent}
+    sent = outcomes.where(F.col("outcome") == "sent")
+    newly_sent = warehouse["tier_alert_outbox"].merge(sent, sent.select(*HISTORY_KEY))
+    return {"tiers": history.merge(outcomes, outcomes.select(*HISTORY_KEY)), "sent": newly_sent}

@@ -11,7 +11,7 @@ from gamesift.operators.cohorts import onboarding, reports
 from gamesift.operators.cohorts.cube import HORIZONS, cohort_cube, with_install_periods
 from gamesift.operators.filters import Selection
 from gamesift.operators.frames import union_all
-from gamesift.operators.metrics.rollups import player_days
+from gamesift.operators.metrics.rollups import player_day_totals
 from gamesift.plans.steps import Report
 from gamesift.sources.exports import write_export
 from gamesift.sources.inputs import Inputs
@@ -22,7 +22,7 @@ EVERYTHING = Selection()
 
 
 def fresh_cohort_cube(inputs: Inputs, horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    return cohort_cube(inputs.players, player_days(inputs.events), inputs.read("marketing_costs"), horizons)
+    return cohort_cube(inputs.players, player_day_totals(inputs.events), inputs.read("marketing_costs"), horizons)
 
 
 def refresh_cohort_cube(inputs: Inputs, warehouse: Warehouse, run_date: date, from_rollup: bool = False) -> Report:
@@ -30,7 +30,7 @@ def refresh_cohort_cube(inputs: Inputs, warehouse: Warehouse, run_date: date, fr
 
     Once it exists, acquisition reports read it instead of the log, and judge maturity no later than its `as_of`.
     """
-    days = warehouse["player_daily"].read() if from_rollup else player_days(inputs.events)
+    days = warehouse["player_daily"].read() if from_rollup else player_day_totals(inputs.events)
     cube = cohort_cube(inputs.players, days, inputs.read("marketing_costs"))
     return {"rows": warehouse["cohort_cube"].replace(cube.withColumn("as_of", F.lit(run_date)))}
 
@@ -105,4 +105,4 @@ def _cohort_cube(
     if not warehouse["cohort_cube"].exists():
         return fresh_cohort_cube(inputs, horizons), run_date
     cube = warehouse["cohort_cube"].read()
-    return cube, min([run_date, *(row.as_of for row in cube.select("as_of").take(1))])
+    return cube, min(run_date, cube.agg(F.max("as_of")).first()[0] or run_date)

@@ -1,32 +1,34 @@
-"""Jobs that keep `erasure_ledger` and delete users from the event log."""
+"""Jobs that keep `erasure_ledger` and delete users from the warehouse."""
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamesift.functions.logic import is_true, record
+from gamesift.functions.logic import record
 from gamesift.functions.numbers import total
 from gamesift.functions.times import instant, utc, within
 from gamesift.operators.erasure import ledger as tickets
 from gamesift.operators.erasure.ledger import NOT_STARTED, PENDING
+from gamesift.operators.erasure.mentions import census, names_users
 from gamesift.operators.erasure.requests import advertising_ids, extract_requests, is_request, message_date
-from gamesift.operators.filters import are_few, only_users, without_events_of, without_users
-from gamesift.operators.frames import literal_frame, tally, union_all
-from gamesift.operators.merging import backfill_columns, update_by_key, with_missing_columns
-from gamesift.plans.lists.jobs import without_erased_users
+from gamesift.operators.filters import are_few
+from gamesift.operators.frames import join_null_safe, literal_frame, tally, union_all
+from gamesift.operators.merging import backfill_columns, diff_snapshots, update_by_key, with_missing_columns
+from gamesift.parallel import concurrently
+from gamesift.plans.ingestion.jobs import take_in_events
 from gamesift.plans.steps import Report
 from gamesift.sources.inputs import Inputs
 from gamesift.sources.scratch import Workspace, materialize
 from gamesift.sources.tables import Table
-from gamesift.sources.warehouse import Warehouse
+from gamesift.sources.warehouse import DELETION_RECORDS, Warehouse
 
 # Rows made here are numbered far above those of the delivered ledger, which keeps growing.
 FIRST_OWN_LEDGER_ID = 1 << 62
 OUTBOX_KEY = ("message_ts", "ticket_id", "system", "subject")
-# The tables that are built from the event log and have rows of single users.
-ROLLUPS = ("player_daily", "player_chapter_daily", "event_daily_summary", "player_dimension", "player_segments")
+SWEEP_SCHEMA = "table_name string, rows_before bigint, rows_deleted bigint, rows_after bigint, users_erased bigint"
 
 
 def complete_requests(
@@ -74,13 +76,14 @@ def take_in_requests(
     admitted = materialize(numbered, "requests")
 
     table = warehouse["erasure_ledger"]
-    table.replace(with_missing_columns(ledger, admitted))
+    _store_ledger(warehouse, with_missing_columns(ledger, admitted))
     unstarted = admitted.join(table.read().where("eligible"), "message_ts", "left_anti")
     to_vendors = union_all([_user_requests(unstarted), _device_requests(unstarted, inputs.players)])
     warehouse["erasure_outbox"].append_new(to_vendors, OUTBOX_KEY)
     untouched = {f"{system}_status": F.lit(NOT_STARTED) for system in tickets.MANUAL_SYSTEMS}
     rows = unstarted.withColumns({**untouched, "is_request_completed": F.lit(False)})
-    table.append_new(rows, ["message_ts", "eligible"])
+    request = ["message_ts", "eligible"]
+    table.append(join_null_safe(rows, table.read().select(request), request, "left_anti"))
 
     eligible = tally(admitted, "eligible")
     unreadable = messages.where(is_request()).join(requests, "message_ts", "left_anti").count()
@@ -113,7 +116,7 @@ def update_statuses(
     statuses = (f"{system}_status" for system in tickets.AUTOMATIC_SYSTEMS)
     closes = F.when(F.col("is_request_completed"), True).alias("is_request_completed")
     patches = checked.select("ledger_id", *statuses, closes, instant(run_time).alias("checked_at"))
-    warehouse["erasure_ledger"].replace(update_by_key(ledger, patches, ["ledger_id"]))
+    _store_ledger(warehouse, update_by_key(ledger, patches, ["ledger_id"]))
     closed = tally(checked, "is_request_completed")
     return {"closed": closed.get(True, 0), "still_open": closed.get(False, 0)}
 
@@ -124,7 +127,7 @@ def confirm_step(inputs: Inputs, warehouse: Warehouse, system: str, ticket_ids:
         raise ValueError(f"{system!r} is not a system that confirms its own step")
     ledger = _current_ledger(inputs, warehouse)
     confirmed = tickets.latest_tickets(ledger).where(F.col("ticket_id").isin(list(ticket_ids)))
-    warehouse["erasure_ledger"].replace(tickets.complete_step(ledger, confirmed, system))
+    _store_ledger(warehouse, tickets.complete_step(ledger, confirmed, system))
     return {"confirmed": confirmed.count()}
 
 
@@ -147,49 +150,65 @@ def repair_ledger(inputs: Inputs, warehouse: Warehouse) -> Report:
 
 
 def erase_due_users(inputs: Inputs, warehouse: Warehouse) -> Report:
-    """Remove the users whose warehouse step is due from `event_log` and the rollups, rewriting only their dates.
+    """Remove the users whose warehouse step is due from every table that names them, but for the deletion records.
 
-    The log first takes in the raw events that were loaded since. `erased_users` keeps the users from coming back,
-    and `erasure_footprint` gets the counts per date. Replaced files are deleted if this run wrote them; those of
-    earlier runs are named in `erasure_purge_list` for the storage's retention process. The warehouse step is
-    completed by the first run that finds none of them left.
+    `event_log` first takes in the raw events that were loaded since. Only partitions that name a due user are written
+    again, and `erased_users` keeps them out of all later writes. `erasure_sweep` gets the counts per table, and
+    `erasure_footprint` those of the log per date. Replaced files are deleted if this run wrote them; those of earlier
+    runs are named in `erasure_purge_list` for the storage's retention process. The warehouse step is completed by the
+    first run that finds every table clean and none of those files left.
     """
-    log, ledger = warehouse["event_log"], _current_ledger(inputs, warehouse)
-    arrived = without_erased_users(inputs.read_all_columns("game_events"), warehouse)
-    if log.exists():
-        arrived = arrived.where(~is_true(F.col("loaded_at") <= log.read().agg(F.max("loaded_at")).scalar()))
-    log.append(arrived)
-
+    ledger = _current_ledger(inputs, warehouse)
+    take_in_events(inputs, warehouse)
     due = tickets.due_tickets(ledger)
     users = materialize(due.select("distinct_id").distinct(), "due-users")
     footprint = warehouse["erasure_footprint"]
     with Workspace(inputs.spark, "erasure") as work:
-        user_days = work.keep(log.read().groupBy("event_date", "distinct_id").count(), "user-days")
+        user_days = work.keep(warehouse["event_log"].read().groupBy("event_date", "distinct_id").count(), "user-days")
         footprint.replace(tickets.erasure_footprint(user_days, users))
         erased = users.join(user_days, "distinct_id", "left").groupBy("distinct_id")
         warehouse["erased_users"].append_new(erased.agg(total("count").alias("events_deleted")), ["distinct_id"])
-    # At most one row per calendar day.
-    deleted = dict(footprint.read().where(F.col("rows_deleted") > 0).select("event_date", "rows_deleted").collect())
-
-    leftovers = _erase(log, users, list(deleted))
-    for rollup in filter(Table.exists, map(warehouse.__getitem__, ROLLUPS)):
-        theirs = only_users(rollup.read(), users).select(rollup.day_column or F.lit(None)).distinct()
-        leftovers += _erase(rollup, users, [day for (day,) in theirs.collect()])
-    warehouse["erasure_purge_list"].replace(literal_frame(inputs.spark, zip(leftovers), "path string").coalesce(1))
+
+    tables = {name: warehouse[name] for name in warehouse.table_names() if name not in DELETION_RECORDS}
+    tables = {name: table for name, table in tables.items() if names_users(table.current().schema.names)}
+    # With few enough users to broadcast, each file is filtered where it lies and stays with its partition.
+    sweep = partial(_sweep, users=users, in_place=are_few(warehouse["erased_users"].read()))
+    counts = concurrently(inputs.spark, {name: partial(sweep, table) for name, table in tables.items()})
+    leftovers = [path for table in tables.values() for path in table.purge()]
+    warehouse.replace_all(
+        erasure_sweep=literal_frame(inputs.spark, [(name, *counts[name]) for name in tables], SWEEP_SCHEMA).coalesce(1),
+        erasure_purge_list=literal_frame(inputs.spark, zip(leftovers), "path string").coalesce(1),
+    )
     if not leftovers:
-        warehouse["erasure_ledger"].replace(tickets.complete_step(ledger, due, "warehouse"))
-    return {"rows_deleted": sum(deleted.values()), "dates_rewritten": len(deleted), "folders_to_purge": len(leftovers)}
+        _store_ledger(warehouse, tickets.complete_step(ledger, due, "warehouse"))
+    deleted = {name: rows for name, (_, rows, _, _) in counts.items()}
+    return {"rows_deleted": deleted["event_log"], "rows_deleted_by_table": deleted, "folders_to_purge": len(leftovers)}
+
 
+def _sweep(table: Table, users: DataFrame, in_place: bool) -> tuple[int, int, int, int]:
+    """Write the partitions that name the users again, which screens them out, and check the table as it then is.
 
-def _erase(table: Table, users: DataFrame, days: Sequence[date | None]) -> list[str]:
-    """Rewrite the days that hold the users, None standing for a whole table, and return what is left to purge."""
-    if days and table.day_column:
-        # With few enough users to broadcast, each file is filtered where it lies and stays with its day.
-        in_place = are_few(users)
-        table.replace_days(without_events_of(table.read_days(days), users, in_place), days, is_gathered=in_place)
-    elif days:
-        table.replace(without_users(table.read(), users))
-    return table.purge()
+    Returns the rows before, deleted and after, and how many of the users the table named.
+    """
+    before = after = census(table.read(), users, table.layout.value).first()
+    if before.users:
+        partitions = before.partitions if table.layout.partition else None
+        table.replace(table.read(partitions), partitions, is_gathered=in_place)
+        after = census(table.read(), users, table.layout.value).first()
+    if after.users:
+        raise RuntimeError(f"{table.path} still names {after.users} of the users who are due")
+    return before.rows, before.rows - after.rows, after.rows, before.users
+
+
+def _store_ledger(warehouse: Warehouse, rows: DataFrame) -> None:
+    """Make `rows` the stored ledger, replacing only the blocks in which a row differs."""
+    table, key = warehouse["erasure_ledger"], ["ledger_id"]
+    if not table.exists():
+        table.replace(rows)
+        return
+    changes = diff_snapshots(with_missing_columns(table.read(), rows), rows, key, rows.columns)
+    changed = materialize(changes.where(F.col("change") != "unchanged").select(*key, "new"), "ledger-changes")
+    table.merge(changed.dropna(subset="new").select("new.*"), changed.select(key))
 
 
 def _current_ledger(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
@@ -224,4 +243,5 @@ def _rewrite_ledger(warehouse: Warehouse, rows: DataFrame, flag: str, record_nam
     """Store `rows`, in which `flag` marks the changed ones, as a record of the change and then as the ledger."""
     warehouse[record_name].replace(rows)
     stored = warehouse[record_name].read()
-    return {"rows": warehouse["erasure_ledger"].replace(stored.drop(flag)), "updated": stored.where(flag).count()}
+    _store_ledger(warehouse, stored.drop(flag))
+    return stored.agg(F.count("*").alias("rows"), F.count_if(flag).alias("updated")).first().asDict()

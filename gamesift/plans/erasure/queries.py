@@ -1,6 +1,7 @@
 """Deletion requests, and what each erasure job does to the ledger or the event log."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +9,24 @@ from pyspark.sql import functions as F
 from gamesift.operators.erasure.ledger import AUTOMATIC_SYSTEMS, SYSTEMS
 from gamesift.operators.erasure.requests import advertising_ids, extract_requests
 from gamesift.operators.frames import join_null_safe
+from gamesift.parallel import concurrently
 from gamesift.plans.erasure import jobs
-from gamesift.plans.snapshot import NOW, trial_run
+from gamesift.plans.fraud import jobs as fraud
+from gamesift.plans.ingestion import jobs as ingestion
+from gamesift.plans.metrics import jobs as metrics
+from gamesift.plans.snapshot import HISTORY_START, NOW, trial_run
 from gamesift.sources.inputs import Inputs
 
+# The raw table or the query whose rows a stored table holds, where their names differ.
+CONTENTS = {
+    "ad_impressions": "collect_ad_revenue",
+    "collected_events": "collect_event_export",
+    "event_log": "game_events",
+    "player_dimension": "player_lifetime",
+    "potential_fraudsters": "fraud_scorecard",
+    "state_losses": "state_loss_run",
+}
+
 
 def extract_erasure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user, ticket, date and stage of each deletion request in the support channel."""
@@ -28,7 +43,7 @@ def erasure_intake_run(spark: SparkSession, data_dir: str, *, now: datetime = NO
     """The ledger rows that today's intake appends."""
     inputs, warehouse = trial_run(spark, data_dir)
     jobs.take_in_requests(inputs, warehouse, now)
-    appended = warehouse["erasure_ledger"].read_last_load()
+    appended = warehouse["erasure_ledger"].read().join(inputs.read("erasure_ledger"), "ledger_id", "left_anti")
     return appended.select(
         "message_ts",
         "distinct_id",
@@ -72,6 +87,27 @@ def erase_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.select("event_date", "rows_before", "rows_deleted", "rows_after", "users_erased")
 
 
+def erasure_sweep_run(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+    """The rows of ten loaded and derived tables before and after the due users are removed from all of them."""
+    inputs, warehouse = trial_run(spark, data_dir)
+    builds = {
+        "log": ingestion.take_in_events,
+        "suspects": partial(fraud.rebuild_suspects, run_time=now),
+        "export": partial(ingestion.collect_events, start=HISTORY_START, end=now),
+        "ads": ingestion.collect_ad_reports,
+        "days": metrics.build_player_daily,
+        "summary": metrics.refresh_event_summary,
+        "losses": metrics.find_state_losses,
+        "dimension": metrics.build_player_dimension,
+        "users": ingestion.store_user_tables,
+    }
+    concurrently(spark, {name: partial(build, inputs, warehouse) for name, build in builds.items()})
+    jobs.erase_due_users(inputs, warehouse)
+    # The offer-wall cheaters are swept as well, but they are only a part of the scorecard.
+    swept = warehouse["erasure_sweep"].read().where(F.col("table_name") != "offerwall_cheaters")
+    return swept.replace(CONTENTS, subset="table_name")
+
+
 def erasure_completion_run(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Every ticket after intake, erasure and the vendors' answers, with what was deleted and requested for it."""
     inputs, warehouse = trial_run(spark, data_dir)

@@ -1,7 +1,8 @@
-"""Jobs that load downloaded files."""
+"""Jobs that load downloaded files and raw tables into the warehouse, and look after what they stored."""
 
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from gamesift.functions.times import days_between, instant, within
 from gamesift.operators.alerts.rules import count_rules
 from gamesift.operators.frames import literal_frame, tally
 from gamesift.plans.steps import Report, with_total
-from gamesift.sources import ad_reports, calendar
+from gamesift.sources import ad_reports, calendar, event_store
 from gamesift.sources.event_export import append_unseen, mark_watched, parse_event_lines
 from gamesift.sources.inputs import Inputs
 from gamesift.sources.scratch import stage
@@ -21,19 +22,79 @@ CALENDAR_PARSERS = {"calendar_csv": calendar.parse_calendar_records, "calendar_p
 
 
 def collect_events(
-    inputs: Inputs, warehouse: Warehouse, start: datetime, end: datetime, fetched_since: datetime | None = None
+    inputs: Inputs,
+    warehouse: Warehouse,
+    start: datetime,
+    end: datetime,
+    fetched_since: datetime | None = None,
+    fetched_until: datetime | None = None,
 ) -> Report:
     """Add the exported events of a time range that alert rules watch to `collected_events`, each only once.
 
-    Frequent runs can skip the lines before `fetched_since`.
+    Frequent runs can limit themselves to the lines of some fetches. `collected_event_ids` tells them on which days
+    to look for the ids that they bring.
     """
-    lines = inputs.feed("events").where(within(F.col("fetched_at"), fetched_since, None))
+    lines = inputs.feed("events").where(within(F.col("fetched_at"), fetched_since, fetched_until))
     parsed = mark_watched(parse_event_lines(lines), count_rules(inputs.read("alert_rules")))
     is_kept = F.col("is_wanted") & within(F.col("event_timestamp"), start, end)
-    table = warehouse["collected_events"]
     with stage(parsed, is_kept, invalid_lines=~F.col("is_valid")) as (staged, skipped):
-        append_unseen(table, staged)
-    return {**skipped, "loaded": with_total(tally(table.read_last_load(), "event_name"))}
+        loaded = append_unseen(warehouse["collected_events"], warehouse["collected_event_ids"], staged)
+    return {**skipped, "loaded": with_total(loaded)}
+
+
+def store_events(
+    inputs: Inputs, warehouse: Warehouse, run_date: date, loaded_before: datetime | None = None, keep_days: int = 400
+) -> Report:
+    """Take newly loaded events, however late, into `event_log`, and drop the dates older than `keep_days`.
+
+    The log is partitioned by date and clustered by event name and user. Dates that neither gain rows nor expire stay
+    as they are, and after a stop the job is simply run again.
+    """
+    if keep_days < 0:
+        raise ValueError("keep_days cannot be negative")
+    oldest_kept = run_date - timedelta(days=keep_days)
+    added = take_in_events(inputs, warehouse, loaded_before, oldest_kept)
+    return {"rows_added": added, "rows_expired": event_store.expire(warehouse["event_log"], oldest_kept)}
+
+
+def take_in_events(
+    inputs: Inputs, warehouse: Warehouse, loaded_before: datetime | None = None, first_day: date | None = None
+) -> int:
+    """Bring `event_log` up to date from a day on, with all columns of the raw log. Returns the rows that it gained."""
+    raw = inputs.read_all_columns("game_events")
+    with event_store.grown_dates(raw, warehouse["event_log_intake"], loaded_before) as (dates, events):
+        kept = events.where(within(F.col("event_date"), first_day, None))
+        return event_store.take_in(warehouse["event_log"], dates, kept)
+
+
+def look_up_events(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    first_day: date,
+    last_day: date,
+    event_names: Sequence[str] = (),
+    users: Sequence[str] = (),
+    summarized: bool = False,
+) -> Report:
+    """Report, as the DataFrame `rows`, the stored events of a date range that have any of the names and users.
+
+    With `summarized` they come from `event_daily_summary` instead of `event_log`.
+    """
+    table = warehouse["event_daily_summary" if summarized else "event_log"]
+    return {"rows": event_store.look_up(table, first_day, last_day, event_names, users)}
+
+
+def store_user_tables(inputs: Inputs, warehouse: Warehouse) -> Report:
+    """Replace the warehouse's copies of `players` and `user_lists`. Unlike the raw tables, they lack erased users."""
+    return warehouse.replace_all(**{name: inputs.read_all_columns(name) for name in ("players", "user_lists")})
+
+
+def compact_table(
+    inputs: Inputs, warehouse: Warehouse, table: str, first_day: date | None = None, last_day: date | None = None
+) -> Report:
+    """Write a table, or a date range of it, again as few sorted files. Frequent appends leave many small ones."""
+    stored, days = warehouse[table], days_between(first_day, last_day) if first_day or last_day else None
+    return {"rows": stored.replace(stored.read(days), days)}
 
 
 def collect_ad_reports(
@@ -54,8 +115,8 @@ def collect_ad_reports(
     key = ["platform", "impression_date"]
     with _stage_ads(lines, F.isnotnull("impression_date")) as (staged, rejected):
         fresh = ad_reports.final_impressions(staged, covered)
-        stored = table.read_days(days) if table.exists() else fresh.limit(0)
-        table.replace_days(fresh.unionByName(stored.join(covered, key, "left_anti")), days)
+        stored = table.read(days) if table.exists() else fresh.limit(0)
+        table.replace(fresh.unionByName(stored.join(covered, key, "left_anti")), days)
         deleted, loaded = (tally(rows, "platform") for rows in (stored.join(covered, key, "left_semi"), fresh))
     return {**rejected, "deleted": with_total(deleted), "loaded": with_total(loaded)}
 
@@ -69,16 +130,16 @@ def backfill_ad_reports(
         raise ValueError(f"unknown mode {mode!r}; choose from {LOAD_MODES}")
     table = warehouse["ad_impressions"]
     in_range = F.col("impression_date").between(first_day, last_day)
-    rows_before = table.read_days(days).count() if table.exists() else 0
+    rows_before = table.read(days).count() if table.exists() else 0
     with _stage_ads(inputs.feed("ads_backfill"), in_range) as (staged, rejected):
         rows = staged.select(*ad_reports.IMPRESSION_COLUMNS)
-        inserted = table.replace_days(rows, days) if mode == "replace" else table.append(rows)
+        inserted = table.replace(rows, days) if mode == "replace" else table.append(rows)
     return {
         **rejected,
         "rows_before": rows_before,
         "rows_deleted": rows_before if mode == "replace" else 0,
         "rows_inserted": inserted,
-        "rows_after": table.read_days(days).count(),
+        "rows_after": table.read(days).count(),
     }
 
 

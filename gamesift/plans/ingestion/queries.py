@@ -5,15 +5,17 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamesift.functions.numbers import money_total
-from gamesift.functions.times import add_months, within
+from gamesift.functions.numbers import money_total, or_zero
+from gamesift.functions.times import add_months, round_down, within
 from gamesift.operators.alerts.rules import count_rules
+from gamesift.operators.events import event_time
 from gamesift.operators.frames import union_all
 from gamesift.plans.ingestion import jobs
 from gamesift.plans.snapshot import HISTORY_START, NOW, trial_run, with_double_amounts
 from gamesift.sources import ad_reports
 from gamesift.sources.event_export import first_deliveries, mark_watched, parse_event_lines
 from gamesift.sources.inputs import Inputs
+from gamesift.sources.scratch import materialize
 from gamesift.sources.warehouse import Warehouse
 
 
@@ -42,6 +44,39 @@ def collect_event_export(spark: SparkSession, data_dir: str, *, now: datetime =
     return warehouse["collected_events"].read().drop("event_date")
 
 
+def event_export_catch_up(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+    """Per date and name, the collected events after a load of the last two weeks, of which one was stored already."""
+    inputs, warehouse = trial_run(spark, data_dir)
+    week, table = timedelta(days=7), warehouse["collected_events"]
+    jobs.collect_events(inputs, warehouse, HISTORY_START, now, fetched_until=now - week)
+    before = table.read().withColumn("sign", F.lit(-1))
+    jobs.collect_events(inputs, warehouse, HISTORY_START, now, fetched_since=now - 2 * week)
+    counts = F.count_if(F.col("sign") > 0).alias("event_count"), F.sum("sign").alias("added_count")
+    return before.union(table.read().withColumn("sign", F.lit(1))).groupBy("event_date", "event_name").agg(*counts)
+
+
+def event_store_run(
+    spark: SparkSession, data_dir: str, *, now: datetime = NOW, later_run: date = date(2026, 3, 1)
+) -> DataFrame:
+    """Per date and name, the stored log after yesterday's run, today's and a later one, and what today's added."""
+    inputs, warehouse = trial_run(spark, data_dir)
+    day, key, log = timedelta(days=1), ["event_date", "mp_event_name"], warehouse["event_log"]
+    jobs.store_events(inputs, warehouse, now.date() - day, loaded_before=round_down(now, day) - day)
+    before = materialize(log.read().groupBy(*key).count(), "stored-before")
+    for run_date in (now.date(), later_run):
+        jobs.store_events(inputs, warehouse, run_date)
+    copies = log.read().groupBy(*key, "distinct_id", "event_id", event_time().alias("time")).count()
+    stored = copies.groupBy(*key).agg(
+        F.sum("count").alias("event_count"),
+        F.count("*").alias("distinct_events"),
+        F.count_distinct("distinct_id").alias("users"),
+        F.min("time").alias("first_event_time"),
+        F.max("time").alias("last_event_time"),
+    )
+    added = (F.col("event_count") - or_zero("count")).alias("added_count")
+    return stored.join(before, key, "left").select(*key, "event_count", added, *stored.columns[3:])
+
+
 def collect_ad_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The impression table after every daily report has corrected the one before."""
     inputs, warehouse = trial_run(spark, data_dir)
@@ -62,10 +97,9 @@ def backfill_ad_revenue(
         table = copy["ad_impressions"]
         table.create_if_absent(before)
         jobs.backfill_ad_reports(inputs, copy, first_day, last_day, mode)
-        for state, rows in {"inserted": table.read_last_load(), "after": table.read()}.items():
-            states.append(rows.withColumns({"load_mode": F.lit(mode), "state": F.lit(state)}))
+        states.append(table.read().withColumns({"load_mode": F.lit(mode), "state": F.lit("after")}))
 
-    was_there, is_new, is_there = (F.col("state") == state for state in ("before", "inserted", "after"))
+    was_there, is_there = (F.col("state") == state for state in ("before", "after"))
     is_replaced = (F.col("load_mode") == "replace") & F.col("impression_date").between(first_day, last_day)
     return with_double_amounts(
         union_all(states)
@@ -73,7 +107,7 @@ def backfill_ad_revenue(
         .agg(
             F.count_if(was_there).alias("rows_before"),
             F.count_if(was_there & is_replaced).alias("rows_deleted"),
-            F.count_if(is_new).alias("rows_inserted"),
+            (F.count_if(is_there) - F.count_if(was_there & ~is_replaced)).alias("rows_inserted"),
             F.count_if(is_there).alias("rows_after"),
             money_total(F.when(is_there, F.col("revenue"))).alias("revenue_after"),
         )

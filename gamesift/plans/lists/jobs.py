@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamesift.functions.times import instant, utc
-from gamesift.operators.filters import are_few, without_events_of
 from gamesift.operators.frames import union_all
 from gamesift.operators.markers import MARKERS, marker_batches
 from gamesift.operators.temporary_users import temporary_users
@@ -26,14 +25,6 @@ def listed_users(inputs: Inputs, warehouse: Warehouse, names: Sequence[str]) ->
     return union_all(current_list(inputs, warehouse, name).select("distinct_id") for name in names)
 
 
-def without_erased_users(events: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Leave out the events of everyone in `erased_users`, who must not come back from the raw log."""
-    if not warehouse["erased_users"].exists():
-        return events
-    erased = warehouse["erased_users"].read()
-    return without_events_of(events, erased, are_few(erased))
-
-
 def refresh_temporary_users(inputs: Inputs, warehouse: Warehouse, run_time: datetime, days_back: int = 2) -> Report:
     """Add the raw list and the temporary ids of the last days to `temp_users`, and publish the whole list."""
     table = warehouse["temp_users"]

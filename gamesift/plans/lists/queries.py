@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamesift.functions.logic import is_true
 from gamesift.operators.markers import MARKERS, batched_updates
 from gamesift.plans.lists import jobs
 from gamesift.plans.snapshot import NOW, trial_run
@@ -15,9 +14,9 @@ def temporary_users_run(spark: SparkSession, data_dir: str, *, now: datetime = N
     """The list of temporary users after today's run, and which of them the run added."""
     inputs, warehouse = trial_run(spark, data_dir)
     jobs.refresh_temporary_users(inputs, warehouse, now)
-    table = warehouse["temp_users"]
-    added = table.read_last_load().select("distinct_id", F.lit(True).alias("is_new"))
-    return table.read().join(added, "distinct_id", "left").select("distinct_id", is_true("is_new").alias("is_new"))
+    known = inputs.user_list("temp_users").groupBy("distinct_id").count()
+    stored = warehouse["temp_users"].read().join(known, "distinct_id", "left")
+    return stored.select("distinct_id", F.isnull("count").alias("is_new"))
 
 
 def cohort_marker_batches(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:

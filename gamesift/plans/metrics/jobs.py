@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamesift.functions.times import days_between, instant, utc
+from gamesift.functions.times import days_between, utc
 from gamesift.operators.filters import (
     ACTIVITY_EXCLUSIONS,
     REVENUE_EXCLUSIONS,
@@ -17,14 +17,15 @@ from gamesift.operators.filters import (
     only_users,
     without_users,
 )
-from gamesift.operators.liveops.segments import mission_segments
-from gamesift.operators.metrics import engagement, progression, rollups
+from gamesift.operators.frames import literal_frame
+from gamesift.operators.metrics import engagement, progression, rollups, sketches
 from gamesift.operators.metrics.revenue import cleaning_effect, revenue_by_day
 from gamesift.parallel import concurrently
-from gamesift.plans.cohorts.jobs import refresh_cohort_cube
 from gamesift.plans.fraud.jobs import confirm_fraudsters, rebuild_suspects
-from gamesift.plans.lists.jobs import listed_users, refresh_temporary_users, without_erased_users
+from gamesift.plans.lists.jobs import listed_users, refresh_temporary_users
+from gamesift.plans.metrics.upkeep import PlayerTables
 from gamesift.plans.steps import Report
+from gamesift.sources.event_store import grown_dates
 from gamesift.sources.inputs import Inputs
 from gamesift.sources.scratch import materialize
 from gamesift.sources.warehouse import Warehouse
@@ -56,8 +57,7 @@ def build_player_dimension(inputs: Inputs, warehouse: Warehouse, from_rollup: bo
     They come from the event log, or with `from_rollup` from the stored `player_daily`.
     """
     days = warehouse["player_daily"].read() if from_rollup else rollups.player_days(inputs.events)
-    players = without_users(inputs.players, warehouse["erased_users"].read_or(inputs.players.limit(0)))
-    return {"rows": warehouse["player_dimension"].replace(rollups.player_lifetimes(days, players))}
+    return {"rows": warehouse["player_dimension"].replace(rollups.player_lifetimes(days, inputs.players))}
 
 
 def refresh_rollups(
@@ -66,33 +66,32 @@ def refresh_rollups(
     """Fold newly loaded events, however late, into both daily rollups, and derive the player tables from those.
 
     Only the dates that gained events are computed again. `player_dimension`, `player_segments` and `cohort_cube`
-    are then replaced without reading the log. `rollup_progress` holds the last load time that was taken in; it is
-    written last, so a run that stops is simply repeated.
+    then follow from what changed on those dates, without the log or the rollup's other dates. A run that stops is
+    simply repeated.
     """
-    progress, loaded = warehouse["rollup_progress"], F.col("loaded_at")
-    events = without_erased_users(inputs.events, warehouse)
-    if loaded_before:
-        events = events.where(loaded < instant(loaded_before))
-    new = events.where(loaded > progress.read().scalar()) if progress.exists() else events
-    gains = materialize(new.groupBy("event_date").agg(F.max(loaded).alias("loaded_at")), "gains")
-    # At most one row per calendar day.
-    days = [row.event_date for row in gains.select("event_date").collect()]
-    touched = events.where(F.col("event_date").isin(days))
-    rebuilt = {"player_daily": rollups.player_days, "player_chapter_daily": rollups.player_chapter_days}
-    report = concurrently(
-        inputs.spark,
-        {name: partial(warehouse[name].replace_days, rollup(touched), days) for name, rollup in rebuilt.items()},
-    )
-    segments = mission_segments(warehouse["player_daily"].read(), run_date)
-    derived = {
-        "player_dimension": partial(build_player_dimension, inputs, warehouse, from_rollup=True),
-        "player_segments": partial(warehouse["player_segments"].replace, segments),
-        "cohort_cube": partial(refresh_cohort_cube, inputs, warehouse, run_date, from_rollup=True),
-    }
-    report |= concurrently(inputs.spark, derived)
-    if days:
-        progress.replace(gains.agg(F.max(loaded).alias("loaded_through")))
-    return {"dates": len(days), **report}
+    with grown_dates(inputs.events, warehouse["rollup_intake"], loaded_before) as (dates, events):
+        derived = PlayerTables(inputs, warehouse, dates)
+        rebuilt = {"player_daily": rollups.player_days, "player_chapter_daily": rollups.player_chapter_days}
+        writes = {name: partial(warehouse[name].replace, rollup(events), dates) for name, rollup in rebuilt.items()}
+        return {"dates": len(dates), **concurrently(inputs.spark, writes), **derived.refresh(run_date)}
+
+
+def refresh_user_sketches(inputs: Inputs, warehouse: Warehouse, loaded_before: datetime | None = None) -> Report:
+    """Summarize the users of each date that gained events, however late, in `daily_user_sketches`.
+
+    A date is summarized from all of its events, so a rerun counts nothing twice.
+    """
+    with grown_dates(inputs.events, warehouse["sketch_intake"], loaded_before) as (dates, events):
+        summaries = sketches.daily_sketches(warehouse.without_erased(events))
+        return {"dates": len(dates), "sketches": warehouse["daily_user_sketches"].replace(summaries, dates)}
+
+
+def count_active_users(inputs: Inputs, warehouse: Warehouse, first_day: date, last_day: date) -> Report:
+    """Report the events and the estimated distinct users of a date range per platform, from `daily_user_sketches`."""
+    stored = warehouse["daily_user_sketches"].read(days_between(first_day, last_day))
+    asked = literal_frame(inputs.spark, [(first_day, last_day)], "first_day date, last_day date")
+    answers = sorted(sketches.users_in_ranges(stored, asked).collect())
+    return {row.platform: {"events": row.event_count, "users": row.approx_users} for row in answers}
 
 
 def report_chapters(inputs: Inputs, warehouse: Warehouse) -> Report:
@@ -106,7 +105,7 @@ def report_chapters(inputs: Inputs, warehouse: Warehouse) -> Report:
 
 def find_state_losses(inputs: Inputs, warehouse: Warehouse) -> Report:
     """Replace `state_losses`: every fall in chapter on a device, and whether it was restored or is permanent."""
-    losses = progression.state_losses(without_erased_users(inputs.events, warehouse))
+    losses = progression.state_losses(warehouse.without_erased(inputs.events))
     return {"rows": warehouse["state_losses"].replace(losses)}
 
 
@@ -126,9 +125,9 @@ def report_from_rollups(inputs: Inputs, warehouse: Warehouse, first_day: date, l
     They come from the stored `player_daily` and `event_daily_summary`, of which only the days needed are listed.
     """
     players = clean_players(inputs.players, listed_users(inputs, warehouse, REVENUE_EXCLUSIONS))
-    days = warehouse["player_daily"].read_days(days_between(first_day, last_day))
+    days = warehouse["player_daily"].read(days_between(first_day, last_day))
     with_month_before = days_between(first_day - timedelta(days=engagement.MONTH), last_day)
-    active_days = engagement.session_days(warehouse["event_daily_summary"].read_days(with_month_before))
+    active_days = engagement.session_days(warehouse["event_daily_summary"].read(with_month_before))
     return warehouse.replace_all(
         daily_revenue=revenue_by_day(only_users(days, players)),
         active_user_trends=engagement.rolling_actives(active_days, first_day, last_day),
@@ -168,8 +167,8 @@ def _rebuild(
     first_day: date | None,
     last_day: date | None,
 ) -> Report:
-    table, events = warehouse[name], without_erased_users(inputs.events, warehouse)
+    table, events = warehouse[name], inputs.events
     if first_day is None and last_day is None:
         return {"rows": table.replace(rollup(events))}
     days = days_between(first_day, last_day)
-    return {"rows": table.replace_days(rollup(events.where(F.col("event_date").between(first_day, last_day))), days)}
+    return {"rows": table.replace(rollup(events.where(F.col("event_date").between(first_day, last_day))), days)}

@@ -15,7 +15,7 @@ from gamesift.operators.filters import (
     is_outside,
     only_users,
 )
-from gamesift.operators.metrics import engagement, funnels, reconciliation, retention, revenue, rollups
+from gamesift.operators.metrics import engagement, funnels, reconciliation, retention, revenue, rollups, sketches
 from gamesift.operators.metrics.properties import top_property_values
 from gamesift.plans.ingestion.queries import ad_impressions, calendar_range, collected_events
 from gamesift.plans.metrics import jobs
@@ -140,6 +140,16 @@ def active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.estimated_actives(Inputs(spark, data_dir).events)
 
 
+def active_user_ranges_run(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+    """Estimated users of the day, week, month and quarter up to every day, from sketches stored by two refreshes."""
+    inputs, warehouse = trial_run(spark, data_dir)
+    day = timedelta(days=1)
+    for loaded_before in (round_down(now, day) - day, None):
+        jobs.refresh_user_sketches(inputs, warehouse, loaded_before)
+    ranges = sketches.trailing_ranges(spark, HISTORY_START.date(), now.date(), lookbacks=(0, 7, 30, 90))
+    return sketches.users_in_ranges(warehouse["daily_user_sketches"].read(), ranges).drop("first_day", "last_day")
+
+
 def session_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and mean length of sessions per day."""
     return engagement.sessions_by_day(Inputs(spark, data_dir).events)
@@ -168,7 +178,7 @@ def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and revenue per active user per day, without fraudsters and test traffic."""
     inputs = Inputs(spark, data_dir)
     players = clean_players(inputs.players, inputs.user_list(*REVENUE_EXCLUSIONS))
-    days = only_users(rollups.player_days(inputs.events), players)
+    days = only_users(rollups.player_day_totals(inputs.events), players)
     return with_double_amounts(revenue.revenue_by_day(days))
 
 
@@ -194,6 +204,13 @@ def calendar_entry_revenue(spark: SparkSession, data_dir: str, *, now: datetime
     return with_double_amounts(earned.select("document_id", "date_start", "last_day", "purchases", "payers", "revenue"))
 
 
+def store_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Android store's own sales in USD before and after refunds, per day, product and buyer country."""
+    inputs = Inputs(spark, data_dir)
+    rates = currency_rates(inputs.read("config_sheets"))
+    return with_double_amounts(reconciliation.store_sales(inputs.read("store_orders"), rates))
+
+
 def reconcile_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Android orders as the client and the store report them, and the difference in USD."""
     inputs = Inputs(spark, data_dir)

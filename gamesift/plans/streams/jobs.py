@@ -1,45 +1,42 @@
 """Jobs that run the streams. Each resumes from its checkpoint in the warehouse.
 
 `ingest_events`, `alert_on_minutes` and `send_with_cooldown` form a chain in which each reads what the one before
-it wrote. The files of one write are in no order of time, so the later two ignore `files_per_batch`.
+it wrote. The streams that keep windows give the same rows whatever the order of a backlog's files. If `ingest_events`
+is limited to small batches, it needs its files in the order of their fetches, and `send_with_cooldown` takes no limit.
 """
 
 from collections.abc import Sequence
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamesift.operators.alerts.rules import active_rules, count_rules
-from gamesift.operators.temporary_users import is_fresh_start, is_restore
 from gamesift.plans.steps import Report
 from gamesift.sources.inputs import Inputs
+from gamesift.sources.scratch import Workspace
 from gamesift.sources.warehouse import Warehouse
 from gamesift.streaming import alerts
 from gamesift.streaming.ingest import load_batch
-from gamesift.streaming.runner import Pace, StreamJob, read_stream
+from gamesift.streaming.runner import Feed, Pace, StreamJob
 from gamesift.streaming.temporary_users import restored_starts
 
 CATCH_UP = Pace()
-EVENT_COLUMNS = ("loaded_at", "res_timestamp", "mp_event_name", "distinct_id")
 
 
 def ingest_events(inputs: Inputs, warehouse: Warehouse, pace: Pace = CATCH_UP) -> Report:
     """Stream the event export into `collected_events`, with counts of skipped lines in `ingest_log`."""
-    lines = read_stream(inputs, "vendor_lines", pace).where(F.col("feed") == "events")
-    watched = count_rules(inputs.read("alert_rules"))
-    table = warehouse["collected_events"]
-    load = partial(load_batch, watched=watched, table=table, log=warehouse["ingest_log"])
-    StreamJob(warehouse, "event_ingest").run(lines.writeStream.foreachBatch(load), pace)
-    return {"output": table.path}
+    lines = Feed.of_input(inputs, "vendor_lines").stream(pace).where(F.col("feed") == "events")
+    load = partial(load_batch, watched=count_rules(inputs.read("alert_rules")), warehouse=warehouse)
+    StreamJob(warehouse, "event_ingest", pace).run(lines.writeStream.foreachBatch(load))
+    return {"output": warehouse["collected_events"].path}
 
 
 def alert_on_minutes(inputs: Inputs, warehouse: Warehouse, pace: Pace = CATCH_UP) -> Report:
     """Stream `collected_events` into alerts for the minutes that break a rule."""
-    stream = StreamJob(warehouse, "minute_alerts")
-    rules = count_rules(inputs.read("alert_rules"))
-    collected = warehouse["collected_events"].read_stream().drop("distinct_id", "properties")
-    collected = stream.in_arrival_order(collected, "inserted_at", pace)
-    return stream.append(alerts.minute_alerts(collected, rules, stream.clock()), pace)
+    stream = StreamJob(warehouse, "minute_alerts", pace)
+    collected, ticks = stream.read_with_ticks(Feed.of_appends(warehouse["collected_events"]), "inserted_at")
+    return stream.append(alerts.minute_alerts(collected, count_rules(inputs.read("alert_rules")), ticks))
 
 
 def send_with_cooldown(
@@ -51,20 +48,24 @@ def send_with_cooldown(
     """Stream the minute alerts into an outbox, leaving out those that repeat a recent send."""
     source = StreamJob(warehouse, "minute_alerts").output_path
     breaches = inputs.spark.readStream.schema(alerts.BREACH_SCHEMA).parquet(source)
-    return StreamJob(warehouse, "alert_outbox").append(alerts.cooled_down(breaches, cooldown_seconds), pace)
+    return StreamJob(warehouse, "alert_outbox", pace).append(alerts.cooled_down(breaches, cooldown_seconds))
 
 
 def alert_on_users(inputs: Inputs, warehouse: Warehouse, pace: Pace = CATCH_UP) -> Report:
     """Stream the event log into alerts for the sliding windows in which too many users ran into a rule."""
-    stream = StreamJob(warehouse, "user_alerts")
-    rules = active_rules(inputs.read("alert_rules"), "users")
-    events = stream.in_arrival_order(read_stream(inputs, "game_events", pace).select(*EVENT_COLUMNS), "loaded_at", pace)
-    return stream.append(alerts.sliding_user_alerts(events, rules, stream.clock()), pace)
+    stream = StreamJob(warehouse, "user_alerts", pace)
+    events, ticks = stream.read_with_ticks(Feed.of_input(inputs, "game_events"), "loaded_at")
+    return stream.append(alerts.sliding_user_alerts(events, active_rules(inputs.read("alert_rules"), "users"), ticks))
 
 
 def spot_temporary_users(inputs: Inputs, warehouse: Warehouse, pace: Pace = CATCH_UP) -> Report:
-    """Stream the event log into a table of the privacy screens that temporary users saw."""
-    stream = StreamJob(warehouse, "temporary_users")
-    events = read_stream(inputs, "game_events", pace).where(is_fresh_start() | is_restore())
-    events = stream.in_arrival_order(events.select(*EVENT_COLUMNS, "event_id", "device_id", "mp_os"), "loaded_at", pace)
-    return stream.append(restored_starts(events), pace)
+    """Stream the event log into `temporary_user_matches`, the privacy screens that temporary users saw."""
+    stream, table = StreamJob(warehouse, "temporary_users", pace), warehouse["temporary_user_matches"]
+
+    def store(matches: DataFrame, _: int) -> None:
+        with Workspace(inputs.spark, "matches") as work:
+            table.append_new(work.keep(matches, "batch"), ["event_id", "privacy_time"])
+
+    events, ticks = stream.read_with_ticks(Feed.of_input(inputs, "game_events"), "loaded_at")
+    stream.run(restored_starts(events, ticks).writeStream.foreachBatch(store))
+    return {"output": table.path}

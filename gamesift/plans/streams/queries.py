@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gamesift.plans.snapshot import trial_run
 from gamesift.plans.streams import jobs
-from gamesift.streaming.inbox import BatchLimit
 from gamesift.streaming.runner import Pace, StreamJob
 
-TO_THE_END = Pace(is_final=True, rows_per_batch=BatchLimit.rows)
+TO_THE_END = Pace(is_final=True, bytes_per_batch=16 << 30)
 
 
 def stream_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,4 +44,4 @@ def stream_temporary_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The privacy screens that a state restore on the same device followed within two minutes."""
     inputs, warehouse = trial_run(spark, data_dir)
     jobs.spot_temporary_users(inputs, warehouse, TO_THE_END)
-    return StreamJob(warehouse, "temporary_users").read_output()
+    return warehouse["temporary_user_matches"].read()

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from gamesift.functions.json_values import as_integer, as_string, member, parse_json
 from gamesift.functions.logic import record
 from gamesift.functions.text import non_empty
-from gamesift.operators.frames import with_computed
+from gamesift.operators.frames import tally, with_computed
 from gamesift.operators.ranking import first_per_key
+from gamesift.sources.event_ids import id_pointers, stored_ids
+from gamesift.sources.scratch import Workspace
 from gamesift.sources.tables import Table
 
 # The declared schema of a line: each field's path and JSON type. All other properties are open.
@@ -62,14 +64,16 @@ def first_deliveries(wanted: DataFrame) -> DataFrame:
     )
 
 
-def append_unseen(table: Table, staged: DataFrame) -> int:
-    """Append the `first_deliveries` of the staged lines whose ids the table lacks, and return how many.
+def append_unseen(events: Table, pointers: Table, staged: DataFrame) -> dict[str, int]:
+    """Append the `first_deliveries` of the staged lines whose ids the table lacks, and count them by name.
 
-    An id can come again with another time, so the id column of all days is looked at.
+    The pointers to new ids are written first, so that no stored event is ever without one.
     """
-    fresh = first_deliveries(staged)
-    if not table.exists():
-        return table.append(fresh)
-    # Unless the load is too large to broadcast, this filters the stored ids where they lie, without a shuffle.
-    seen = table.read().select("event_id").join(staged, "event_id", "left_semi")
-    return table.append(fresh.join(seen, "event_id", "left_anti"))
+    with Workspace(events.spark, "event-ids") as work:
+        if events.exists():
+            staged = staged.join(work.keep(stored_ids(events, pointers, staged), "seen"), "event_id", "left_anti")
+        fresh = events.screen(first_deliveries(staged))
+        if pointers.exists():
+            pointers.append(id_pointers(fresh))
+        events.append(fresh)
+        return tally(fresh, "event_name")

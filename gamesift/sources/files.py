@@ -10,7 +10,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._to_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -27,17 +28,20 @@ class Folder:
         """The sorted names of the entries, without those that Spark treats as hidden."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._root))
+        # One call for all paths, since a year of days would otherwise take a thousand round trips to the JVM.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._root))
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in joined.split("\0") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def remove(self, name: str) -> None:
         """Remove an entry, with all that it holds. It must be one that this run made."""
         self._fs.delete(self._to_path(self._root, name), True)
 
-    def move(self, name: str, target: str) -> None:
-        """Give an entry a new path on the same file system."""
-        if not self._fs.rename(self._to_path(self._root, name), self._to_path(target)):
-            raise OSError(f"could not move {self.path}/{name} to {target}")
+    def total_bytes(self) -> int:
+        """The size of all files below the path, which may also be a pattern."""
+        matches = self._fs.globStatus(self._root) or ()
+        return sum(self._fs.getContentSummary(status.getPath()).getLength() for status in matches)
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._to_path(self._root, name))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamesift.functions.numbers import parse_number
+from gamesift.functions.text import trimmed
 from gamesift.functions.times import parse_day
 from gamesift.operators.ranking import latest_per_key
 
@@ -26,8 +27,11 @@ def cell(header: str | Column) -> Column:
 
 
 def currency_rates(sheets: DataFrame) -> DataFrame:
-    """USD per unit of each `currency` on each `day`; null where the sheet holds no number."""
+    """USD per unit of each `currency` on each `day`, as a double and as written; null if it is no number."""
     days = current_rows(sheets, "currency_rates", ["row_key"])
     return days.select("row_key", F.explode("cells").alias("currency", "rate")).select(
-        parse_day(F.col("row_key")).alias("day"), "currency", parse_number("rate").alias("usd_rate")
+        parse_day(F.col("row_key")).alias("day"),
+        "currency",
+        parse_number("rate").alias("usd_rate"),
+        F.when(parse_number("rate").isNotNull(), trimmed("rate")).alias("written_rate"),
     )

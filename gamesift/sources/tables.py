@@ -1,65 +1,107 @@
 """The Parquet tables that jobs write.
 
-Jobs replace tables that they also read, such as the fraudster list with its hand-set flags. Overwriting in
-place would lose those rows if the job stopped halfway. So every write goes to a new folder, and one small
-file then names the folders that make up the table:
+Appending is Spark's own partitioned write. But jobs also replace rows that they read, such as the fraudster list with
+its hand-set flags, and overwriting in place would lose those if the job stopped halfway. So a replacement goes to a new
+folder, and one small file then names the folders that make up the table:
 
-    <table>/data/load=<tier>-<run>-<id>/[<day column>=<day>/]part-*.parquet
+    <table>/data/load=<kind>-<run>-<id>/[<partition>=<value>/]part-*.parquet
     <table>/versions/<number>.json
 
-A write that fails changes nothing, and a DataFrame keeps reading the folders it was made from. Appended folders
-are merged in tiers, so their number grows only with the logarithm of the appends. `purge` removes the unused
-folders that this run wrote; those of earlier runs are left to the storage's retention process. A table takes
-one writer at a time.
+A replacement that fails changes nothing, and a DataFrame keeps reading the files it was made from. `purge` removes the
+unused folders that this run wrote; all others are left to the storage's retention process. A table takes one writer at
+a time.
 """
 
 import json
 from bisect import bisect_left
-from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
-from datetime import date
-from itertools import count
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gamesift.operators.frames import join_null_safe, union_all
+from gamesift.operators.frames import join_null_safe
+from gamesift.operators.merging import upsert
 from gamesift.sources.files import Folder
 
-FOLDERS_PER_TIER = 8
-# Appended rows are in tier 0, merged ones in the tiers above, and a replacement is never merged.
-APPENDED, REPLACEMENT = 0, "r"
 THIS_RUN = uuid4().hex[:12]
+# Stands in for the run in the name of a folder to which several runs append.
+ANY_RUN = "any"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Parquet keeps the least and greatest value of each row group and page, so smaller ones let a lookup skip more.
+CLUSTERING_OPTIONS = {"parquet.block.size": 32 << 20, "parquet.page.row.count.limit": 4096}
+
+# Some values of the partition column, or None for the whole table.
+Partitions = Iterable | None
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a table's rows are arranged on storage.
+
+    There is a folder for each value of `partition`, a date or an integer. That is a column of the table, or one that
+    readers do not see and that is computed by the SQL expression `derived_from`. Within it, each write sorts the rows
+    by the columns `clustered_by`, so that filters on them skip files, row groups and pages. `options` go to Parquet.
+    """
+
+    partition: str | None = None
+    derived_from: str | None = None
+    clustered_by: Sequence[str] = ()
+    options: Mapping[str, object] = field(default_factory=dict)
+
+    @property
+    def value(self) -> Column:
+        """The partition of a row; null if there are none."""
+        return F.expr(self.derived_from or self.partition or "NULL::int")
+
+    def arrange(self, rows: DataFrame, is_gathered: bool) -> DataFrame:
+        """Bring each partition together so that it makes few files, yet split one that is too large for a task."""
+        if self.derived_from:
+            rows = rows.withColumn(self.partition, self.value)
+        if self.clustered_by:
+            return (rows.sortWithinPartitions if is_gathered else rows.orderBy)(self.partition, *self.clustered_by)
+        return rows.hint("rebalance", self.partition) if self.partition and not is_gathered else rows
 
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of after one write."""
+    """A table consists of the `folders`, and of whatever has been appended to `open_load`."""
 
     number: int
     schema: StructType
     folders: list[str]
-    load: str
+    open_load: str | None = None
 
 
 class Table:
-    """A Parquet table, optionally partitioned by one date column."""
+    """A Parquet table. All rows pass through `screen` before they are written."""
 
-    def __init__(self, spark: SparkSession, path: str, day_column: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout = Layout(),
+        screen: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self.day_column = day_column
+        self.layout = layout
+        self.screen = screen
         self._data = f"{self.path}/data"
         self._versions = Folder(spark, f"{self.path}/versions")
 
+    @property
+    def appended_files(self) -> str:
+        """A pattern for the folders in which each appended row shows up once, for a stream to follow."""
+        return f"{self._data}/load=appended-*"
+
     def exists(self) -> bool:
         return self._has_version(1)
 
     def current(self) -> Version:
-        """The latest version. It is found by bisection, since a streamed table has too many to list."""
+        """The latest version. It is found by bisection, since there may be too many to list."""
         beyond = 1
         while self._has_version(beyond):
             beyond *= 2
@@ -67,79 +109,82 @@ class Table:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         missing = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda number: not self._has_version(number))
         saved = json.loads(self._versions.read_text(f"{missing - 1}.json"))
-        return Version(**saved | {"schema": StructType.fromJson(saved["schema"])})
+        return Version(missing - 1, StructType.fromJson(saved["schema"]), saved["folders"], saved.get("open_load"))
 
-    def read(self) -> DataFrame:
+    def partitions(self) -> set[str]:
+        """The partitions that have rows, as text."""
+        return {folder.rpartition("=")[2] for folder in self._live(self.current())}
+
+    def partitions_of(self, rows: DataFrame) -> Partitions:
+        """The partitions to which the rows belong."""
+        if not self.layout.partition:
+            return None
+        return [value for (value,) in rows.select(self.layout.value).distinct().collect()]
+
+    def read(self, partitions: Partitions = None) -> DataFrame:
+        """All rows, or those of some partitions without listing the files of the others."""
         version = self.current()
-        return self._scan(version.schema, version.folders)
+        paths = [f"{self._data}/{folder}" for folder in filter(self._holds_any(partitions), self._live(version))]
+        if not paths:
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in version.schema))
+        reader = self.spark.read.schema(version.schema)
+        if self.layout.partition not in version.schema.names:
+            return reader.parquet(*paths)
+        return reader.option("basePath", self._data).parquet(*paths).to(version.schema.toNullable())
 
     def read_or(self, initial: DataFrame) -> DataFrame:
         """The stored rows, or `initial` if the table has never been written."""
         return self.read() if self.exists() else initial
 
-    def read_days(self, days: Iterable[date]) -> DataFrame:
-        """The rows of some days, without listing the files of the others."""
-        version = self.current()
-        return self._scan(version.schema, filter(self._holds_any(days), version.folders))
-
-    def read_last_load(self) -> DataFrame:
-        """The rows that the latest write added."""
-        version = self.current()
-        return self._scan(version.schema, (name for name in version.folders if name.startswith(version.load)))
-
-    def read_stream(self) -> DataFrame:
-        """The appended rows as a stream, without the day column. An append that stopped and was redone comes twice."""
-        stored = StructType([field for field in self.current().schema if field.name != self.day_column])
-        reader = self.spark.readStream.schema(stored).option("recursiveFileLookup", True)
-        return reader.parquet(f"{self._data}/load={APPENDED}-*")
+    def replace(self, rows: DataFrame, partitions: Partitions = None, is_gathered: bool = False) -> int:
+        """Make `rows` the whole table or the content of some partitions, and return their number.
 
-    def replace(self, rows: DataFrame) -> int:
-        """Make `rows` the whole table. Like all writes, returns the number of rows written."""
-        return self._write(self._gathered(rows), keeps=lambda folder: False)
+        `is_gathered` says that each task's rows are already of a few partitions only, which saves a shuffle.
+        """
+        is_replaced, previous = self._holds_any(partitions), self._current_or_empty()
+        kept = [folder for folder in self._live(previous) if not is_replaced(folder)]
+        schema = _widened(previous.schema, rows.schema) if kept else rows.schema
+        load = _new_load("replaced", THIS_RUN)
+        written = self._save(rows, load, is_gathered)
+        if not written:
+            Folder(self.spark, self._data).remove(load)
+        added = self._folders_of(load)
+        if strays := [folder for folder in added if not is_replaced(folder)]:
+            raise ValueError(f"rows lie outside the partitions being replaced: {strays}")
+        self._publish(Version(previous.number + 1, schema, kept + added))
+        return written
 
     def create_if_absent(self, initial: DataFrame) -> None:
         if not self.exists():
             self.replace(initial)
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows, creating the table if need be. New columns read as null in older rows."""
-        self._merge_full_tiers()
-        return self._write(self._gathered(rows), keeps=lambda folder: True, tier=APPENDED)
-
-    def append_new(self, rows: DataFrame, key: Sequence[str], among: Column | None = None) -> int:
-        """Add the rows whose key is not stored yet, which makes a rerun harmless.
+    def merge(self, rows: DataFrame, keys: DataFrame, initial: DataFrame | None = None) -> int:
+        """Put `rows` in place of the stored rows of these keys, and return by how many rows the table grew.
 
-        `among` is a condition on the key that all the rows meet. It lets the scan skip the other stored rows.
+        The keys must determine the partition. Only their partitions are read and replaced. A table that has never
+        been written is taken to hold `initial`.
         """
-        if self.exists():
-            stored = self.read() if among is None else self.read().where(among)
-            rows = join_null_safe(rows, stored.select(*key), key, "left_anti")
-        return self.append(rows)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str], among: Column) -> int:
-        """Like `append_new`, but rows also take the place of stored ones. Returns the number of new keys.
-
-        Only the folders that hold one of the keys are rewritten.
-        """
-        self._merge_full_tiers()
         if not self.exists():
-            return self.append(rows)
-        version = self.current()
-        located = self.read().where(among).select(*key, F.regexp_extract(F.input_file_name(), "/(load=.*)/", 1))
-        holding = join_null_safe(located, rows.select(*key), key, "left_semi").drop(*key).distinct()
-        touched = {folder for (folder,) in holding.collect()}
-        before = self._scan(version.schema, touched)
-        after = union_all([join_null_safe(before, rows.select(*key), key, "left_anti"), rows])
-        return self._write(self._gathered(after), lambda folder: folder not in touched, tier=APPENDED) - before.count()
-
-    def replace_days(self, rows: DataFrame, days: Iterable[date], is_gathered: bool = False) -> int:
-        """Make `rows` the content of these days, emptying those that get no row. Other days stay.
+            return self.replace(rows if initial is None else upsert(initial, rows, keys))
+        partitions = self.partitions_of(keys)
+        stored = self.read(partitions)
+        return self.replace(upsert(stored, rows, keys), partitions) - stored.count()
 
-        `is_gathered` says that each task's rows are already of a few days only, which saves a shuffle.
-        """
-        is_replaced = self._holds_any(days)
-        rows = rows if is_gathered else self._gathered(rows)
-        return self._write(rows, keeps=lambda folder: not is_replaced(folder), accepts=is_replaced)
+    def append(self, rows: DataFrame) -> int:
+        """Add rows, creating the table if need be, and return their number. New columns read as null in older rows."""
+        previous = self._current_or_empty()
+        schema, folders, load = _widened(previous.schema, rows.schema), previous.folders, previous.open_load
+        if not load or _run_of(load) not in (THIS_RUN, ANY_RUN):
+            folders, load = self._live(previous), _new_load("appended", ANY_RUN if load else THIS_RUN)
+        if (schema, load) != (previous.schema, previous.open_load):
+            self._publish(Version(previous.number + 1, schema, folders, load))
+        return self._save(rows, load)
+
+    def append_new(self, rows: DataFrame, key: Sequence[str]) -> int:
+        """Add the rows whose key is not stored yet, which makes a rerun harmless. It must determine the partition."""
+        if self.exists():
+            rows = join_null_safe(rows, self.read(self.partitions_of(rows)).select(*key), key, "left_anti")
+        return self.append(rows)
 
     def retired_folders(self) -> list[str]:
         """Paths whose rows are no longer part of the table: replaced data and leftovers of failed writes."""
@@ -149,93 +194,68 @@ class Table:
         """Remove the `retired_folders` that this run wrote, and return the others."""
         data = Folder(self.spark, self._data)
         for folder in self._retired():
-            if f"-{THIS_RUN}-" in folder:
+            if _run_of(folder) == THIS_RUN:
                 data.remove(folder)
         return self.retired_folders()
 
     def _retired(self) -> list[str]:
-        live = set(self.current().folders)
+        live = set(self._live(self.current()))
         live_loads = {folder.partition("/")[0] for folder in live}
         loads = Folder(self.spark, self._data).names()
         written = (folder for load in loads for folder in (self._folders_of(load) if load in live_loads else [load]))
         return [folder for folder in written if folder not in live]
 
-    def _merge_full_tiers(self) -> None:
-        """Wherever a day, or a table without days, has a tier's worth of folders, make them one of the next tier."""
-        for tier in count(APPENDED) if self.exists() else ():
-            version = self.current()
-            days = {name: name.partition("/")[2] for name in version.folders if name.startswith(f"load={tier}-")}
-            folders_of_day = Counter(days.values())
-            full = {name for name, day in days.items() if folders_of_day[day] >= FOLDERS_PER_TIER}
-            if not full:
-                break
-            rows = self._scan(version.schema, sorted(full))
-            merged = self._gathered(rows) if self.day_column else rows.hint("rebalance")
-            self._write(merged, keeps=lambda folder: folder not in full, tier=tier + 1)
-
     def _has_version(self, number: int) -> bool:
         return self._versions.has_file(f"{number}.json")
 
-    def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self._data}/{folder}" for folder in folders]
-        if not paths:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        reader = self.spark.read.schema(schema)
-        if not self.day_column:
-            return reader.parquet(*paths)
-        return reader.option("basePath", self._data).parquet(*paths).to(schema.toNullable())
+    def _current_or_empty(self) -> Version:
+        return self.current() if self.exists() else Version(0, StructType(), [])
 
-    def _holds_any(self, days: Iterable[date]) -> Callable[[str], bool]:
-        if not self.day_column:
-            raise ValueError(f"{self.path} is not partitioned by day")
-        partitions = {f"{self.day_column}={day.isoformat()}" for day in days}
-        return lambda folder: folder.rpartition("/")[2] in partitions
+    def _live(self, version: Version) -> list[str]:
+        return version.folders + (self._folders_of(version.open_load) if version.open_load else [])
 
     def _folders_of(self, load: str) -> list[str]:
-        if not self.day_column:
-            return [load]
-        return [f"{load}/{day}" for day in Folder(self.spark, f"{self._data}/{load}").names()]
+        folder = Folder(self.spark, f"{self._data}/{load}")
+        if self.layout.partition:
+            return [f"{load}/{partition}" for partition in folder.names()]
+        return [load] if folder.exists() else []
 
-    def _write(
-        self,
-        rows: DataFrame,
-        keeps: Callable[[str], bool],
-        accepts: Callable[[str], bool] = lambda folder: True,
-        tier: int | str = REPLACEMENT,
-    ) -> int:
-        previous = self.current() if self.exists() else Version(0, rows.schema, [], "")
-        kept = list(filter(keeps, previous.folders))
-        schema = _widened(previous.schema, rows.schema) if kept or tier != REPLACEMENT else rows.schema
-        load = f"load={tier}-{THIS_RUN}-{uuid4().hex[:12]}"
-
-        written = self._save(rows, f"{self._data}/{load}")
-        if not written:
-            Folder(self.spark, self._data).remove(load)
-        added = self._folders_of(load) if written else []
-        if strays := [folder for folder in added if not accepts(folder)]:
-            raise ValueError(f"rows lie outside the days being replaced: {strays}")
-        self._publish(Version(previous.number + 1, schema, kept + added, load))
-        return written
+    def _holds_any(self, partitions: Partitions) -> Callable[[str], bool]:
+        if partitions is None:
+            return lambda folder: True
+        wanted = {f"{self.layout.partition}={NULL_PARTITION if value is None else value}" for value in partitions}
+
+        def is_wanted(folder: str) -> bool:
+            if "/" not in folder:
+                raise ValueError(f"{self.path} is not stored in partitions; rewrite it as a whole first")
+            return folder.partition("/")[2] in wanted
+
+        return is_wanted
 
     def _publish(self, version: Version) -> None:
         saved = vars(version) | {"schema": version.schema.jsonValue()}
         self._versions.publish_text(f"{version.number}.json", json.dumps(saved))
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Bring each day together so that it makes few files, yet split a day that is too large for one task."""
-        return rows.hint("rebalance", self.day_column) if self.day_column else rows
-
-    def _save(self, rows: DataFrame, path: str) -> int:
-        partition_columns = [self.day_column] if self.day_column else []
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.partitionBy(partition_columns).parquet(path)
+    def _save(self, rows: DataFrame, load: str, is_gathered: bool = False) -> int:
+        layout, written = self.layout, Observation()
+        arranged = layout.arrange(self.screen(rows), is_gathered).observe(written, F.count("*").alias("rows"))
+        options = {**(CLUSTERING_OPTIONS if layout.clustered_by else {}), **layout.options}
+        arranged.write.options(**options).parquet(f"{self._data}/{load}", "append", layout.partition)
         return written.get["rows"]
 
 
+def _new_load(kind: str, run: str) -> str:
+    return f"load={kind}-{run}-{uuid4().hex[:12]}"
+
+
+def _run_of(folder: str) -> str:
+    return folder.split("-")[1]
+
+
 def _widened(stored: StructType, incoming: StructType) -> StructType:
     """The stored schema plus the incoming columns that it lacks. Changing a column's type is refused."""
-    types = {field.name: field.dataType.simpleString() for field in stored}
-    for field in incoming:
-        if field.name in types and types[field.name] != field.dataType.simpleString():
-            raise ValueError(f"{field.name} is stored as {types[field.name]}, not as {field.dataType}")
-    return StructType([*stored, *(field for field in incoming if field.name not in types)])
+    types = {column.name: column.dataType.simpleString() for column in stored}
+    for column in incoming:
+        if column.name in types and types[column.name] != column.dataType.simpleString():
+            raise ValueError(f"{column.name} is stored as {types[column.name]}, not as {column.dataType}")
+    return StructType([*stored, *(column for column in incoming if column.name not in types)])

@@ -6,24 +6,74 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gamesift.operators.erasure.mentions import without_mentions
 from gamesift.parallel import concurrently
+from gamesift.sources.files import Folder
 from gamesift.sources.scratch import scratch_folder
-from gamesift.sources.tables import Table
-
-# The tables that are partitioned, and by which column.
-DAY_COLUMNS = {
-    "ad_impressions": "impression_date",
-    "collected_events": "event_date",
-    "event_daily_summary": "event_date",
-    "event_log": "event_date",
-    "player_chapter_daily": "event_date",
-    "player_daily": "event_date",
-    "state_losses": "event_date",
+from gamesift.sources.tables import Layout, Table
+
+
+def _by_month(column: str) -> Layout:
+    return Layout("month", f"trunc({column}, 'month')")
+
+
+BY_DATE = Layout("event_date")
+BY_COHORT = _by_month("install_date")
+BY_CATALOG_TABLE = Layout("bucket", "pmod(xxhash64(related_table), 32)")
+
+# The tables that are partitioned. All others are one folder.
+LAYOUTS = {
+    "ad_impressions": Layout("impression_date"),
+    "cohort_cube": BY_COHORT,
+    "collected_event_ids": Layout(
+        "bucket",
+        "pmod(id_hash, 16)",
+        clustered_by=["id_hash"],
+        options={
+            "parquet.block.size": 2 << 20,
+            "parquet.bloom.filter.enabled#id_hash": True,
+            "parquet.bloom.filter.fpp#id_hash": 1e-6,
+            # Sizes each filter by the ids of its row group, so that a small append makes a small file.
+            "parquet.bloom.filter.adaptive.enabled": True,
+            "parquet.bloom.filter.candidates.number#id_hash": 10,
+        },
+    ),
+    "collected_events": BY_DATE,
+    "column_catalog": BY_CATALOG_TABLE,
+    "column_vectors": BY_CATALOG_TABLE,
+    "daily_user_sketches": BY_DATE,
+    # Open tickets are recent ones, so blocks of consecutive ids leave the closed history alone.
+    "erasure_ledger": Layout("block", "pmod(ledger_id div 1024, 256)"),
+    "event_daily_summary": Layout("event_date", clustered_by=["mp_event_name", "distinct_id"]),
+    "event_log": Layout("event_date", clustered_by=["mp_event_name", "distinct_id", "event_id"]),
+    "ingest_log": Layout("block", "batch_id div 256"),
+    "minute_alert_outbox": _by_month("minute_start"),
+    "player_chapter_daily": BY_DATE,
+    "player_daily": BY_DATE,
+    "player_dimension": BY_COHORT,
+    "player_summaries": BY_COHORT,
+    "state_losses": BY_DATE,
+    "temporary_user_matches": _by_month("privacy_time"),
+    "tier_alert_outbox": _by_month("period_start"),
+    "tier_history": _by_month("period_start"),
+    "trailing_alert_outbox": _by_month("poll_time"),
+    "user_alert_history": _by_month("poll_time"),
+    "user_alert_outbox": _by_month("poll_time"),
 }
 
+# These record the deletion requests themselves, and are the only tables that may go on naming an erased user.
+DELETION_RECORDS = (
+    "erased_users",
+    "erasure_ledger",
+    "erasure_outbox",
+    "erasure_tickets",
+    "ledger_backfill",
+    "ledger_repair",
+)
+
 
 class Warehouse:
-    """Named tables under one root folder."""
+    """Named tables under one root folder. No write puts anyone in `erased_users` back into any of them."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -35,7 +85,16 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse").path)
 
     def __getitem__(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", DAY_COLUMNS.get(name))
+        table = partial(Table, self.spark, f"{self.root}/{name}", LAYOUTS.get(name, Layout()))
+        return table() if name in DELETION_RECORDS else table(screen=self.without_erased)
+
+    def table_names(self) -> list[str]:
+        return [name for name in Folder(self.spark, self.root).names() if self[name].exists()]
+
+    def without_erased(self, rows: DataFrame) -> DataFrame:
+        """The rows without any mention of the users who have been erased."""
+        erased = self["erased_users"]
+        return without_mentions(rows, erased.read()) if erased.exists() else rows
 
     def replace_all(self, **tables: DataFrame) -> dict[str, int]:
         """Replace several tables side by side, and return how many rows each has."""
@@ -48,3 +107,7 @@ class Warehouse:
     def stream_path(self, name: str) -> str:
         """Where a stream keeps its progress between runs."""
         return f"{self.root}/streams/{name}"
+
+    def index_path(self, name: str) -> str:
+        """Where a search index is stored."""
+        return f"{self.root}/indexes/{name}"

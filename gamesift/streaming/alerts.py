@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -16,7 +16,7 @@ from gamesift.functions.times import duration, interval
 from gamesift.operators.alerts.rules import match_rules
 from gamesift.operators.alerts.thresholds import USER_POLL_INTERVAL, USER_WINDOW
 from gamesift.operators.events import event_time, has_user
-from gamesift.operators.frames import union_all
+from gamesift.streaming.clock import on_clock
 
 MINUTE = timedelta(minutes=1)
 GRACE = timedelta(minutes=5)
@@ -27,16 +27,17 @@ SEND_COLUMNS = ("rule_id", "cooldown_seconds", "second", "event_count", "suppres
 SEND_SCHEMA = "rule_id bigint, cooldown_seconds int, second bigint, event_count bigint, suppressed_before bigint"
 
 
-def minute_alerts(collected: DataFrame, rules: DataFrame, clock: DataFrame, grace: timedelta = GRACE) -> DataFrame:
-    """One row per rule and closed minute with more events than the rule allows."""
+def minute_alerts(collected: DataFrame, rules: DataFrame, ticks: DataFrame, grace: timedelta = GRACE) -> DataFrame:
+    """One row per rule and closed minute with more events than the rule allows. The state is a count for each."""
     closes_at = F.date_trunc("minute", "event_timestamp") + interval(MINUTE + grace)
     counted = (
         collected.where(F.col("inserted_at") <= closes_at)
         .join(rules.select("rule_id", "event_name", "threshold"), "event_name")
-        .select(F.col("event_timestamp").alias("time"), "event_id", "rule_id", "event_name", "threshold")
+        .select(F.col("event_timestamp").alias("time"), "rule_id", "event_name", "threshold")
     )
-    minutes = _count_distinct(counted, clock, "event_id", F.window("time", duration(MINUTE)), grace)
-    return minutes.select(
+    minutes = on_clock(counted, "time", ticks, grace)
+    breaches = _above_threshold(minutes.groupBy(F.window("time", duration(MINUTE)), "rule_id", "event_name"))
+    return breaches.select(
         "rule_id", F.col("window.start").alias("minute_start"), "event_name", F.col("count").alias("event_count")
     )
 
@@ -44,7 +45,7 @@ def minute_alerts(collected: DataFrame, rules: DataFrame, clock: DataFrame, grac
 def sliding_user_alerts(
     events: DataFrame,
     rules: DataFrame,
-    clock: DataFrame,
+    ticks: DataFrame,
     window: timedelta = USER_WINDOW,
     slide: timedelta = USER_POLL_INTERVAL,
     grace: timedelta = GRACE,
@@ -55,11 +56,11 @@ def sliding_user_alerts(
         has_user() & F.col("loaded_at").between(time, time + interval(grace))
     )
     matched = match_rules(on_time, rules).select("time", "distinct_id", "rule_id", "threshold")
-    # Every arrival moves the clock, or a burst of errors would only be reported once the next error comes.
-    clock = clock.union(events.select("loaded_at"))
     # The offset makes windows end, rather than start, on multiples of the slide.
     windows = F.window("time", duration(window), duration(slide), duration(-window % slide))
-    return _count_distinct(matched, clock, "distinct_id", windows, grace).select(
+    # Streams have no exact distinct count, so rows are grouped once with the user and once without.
+    users = on_clock(matched, "time", ticks, grace).groupBy(windows, "rule_id", "distinct_id")
+    return _above_threshold(users.agg(F.max("threshold").alias("threshold")).groupBy("window", "rule_id")).select(
         "rule_id",
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
@@ -98,21 +99,6 @@ def cooled_down(breaches: DataFrame, cooldown_seconds: Sequence[int] = COOLDOWN_
     return sent.withColumn("second", F.timestamp_seconds("second")).withColumnRenamed("second", "minute_start")
 
 
-def _count_distinct(rows: DataFrame, clock: DataFrame, counted: str, windows: Column, grace: timedelta) -> DataFrame:
-    """The closed windows of each rule with more distinct `counted` values than its threshold.
-
-    Streams have no exact distinct count, so rows are grouped once with that column and once without. Ticks have
-    no rule; they move the watermark and then fail the comparison, which is on aggregates so that the optimizer
-    cannot drop them any earlier.
-    """
-    rule = [column for column in rows.columns if column not in ("time", "threshold", counted)]
-    threshold = F.max("threshold").alias("threshold")
-    return (
-        union_all([rows, clock.toDF("time")])
-        .withWatermark("time", duration(grace + timedelta(seconds=1)))
-        .groupBy(windows, *rule, counted)
-        .agg(threshold)
-        .groupBy("window", *rule)
-        .agg(F.count("*").alias("count"), threshold)
-        .where(F.col("count") > F.col("threshold"))
-    )
+def _above_threshold(groups: GroupedData) -> DataFrame:
+    counted = groups.agg(F.count("*").alias("count"), F.max("threshold").alias("threshold"))
+    return counted.where(F.col("count") > F.col("threshold"))

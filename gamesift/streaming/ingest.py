@@ -9,16 +9,16 @@ from gamesift.functions.times import interval
 from gamesift.operators.frames import literal_frame
 from gamesift.sources.event_export import append_unseen, mark_watched, parse_event_lines
 from gamesift.sources.scratch import stage
-from gamesift.sources.tables import Table
+from gamesift.sources.warehouse import Warehouse
 
 MAX_DELAY = timedelta(minutes=15)
 LOG_SCHEMA = "batch_id bigint, invalid_lines bigint, late_lines bigint"
 
 
 def load_batch(
-    lines: DataFrame, batch_id: int, watched: DataFrame, table: Table, log: Table, max_delay: timedelta = MAX_DELAY
+    lines: DataFrame, batch_id: int, watched: DataFrame, warehouse: Warehouse, max_delay: timedelta = MAX_DELAY
 ) -> None:
-    """Append one micro-batch's on-time events that the table lacks, and log the lines that were skipped.
+    """Append a batch's on-time events that `collected_events` lacks, and count skipped lines in `ingest_log`.
 
     The stream itself holds no state, however long it runs: the table says which ids were seen. That also makes
     it harmless to repeat a batch after a stop. `dropDuplicates` would keep any line of a batch, not the first.
@@ -28,6 +28,6 @@ def load_batch(
     counted = {"invalid_lines": ~is_valid, "late_lines": is_valid & ~is_on_time}
     parsed = mark_watched(parse_event_lines(lines), watched)
     with stage(parsed, F.col("is_wanted") & is_on_time, **counted) as (staged, skipped):
-        append_unseen(table, staged)
+        append_unseen(warehouse["collected_events"], warehouse["collected_event_ids"], staged)
     entry = (batch_id, skipped["invalid_lines"], skipped["late_lines"])
-    log.append_new(literal_frame(table.spark, [entry], LOG_SCHEMA), ["batch_id"], F.col("batch_id") == batch_id)
+    warehouse["ingest_log"].append_new(literal_frame(warehouse.spark, [entry], LOG_SCHEMA), ["batch_id"])

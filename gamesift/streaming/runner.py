@@ -1,145 +1,202 @@
-"""Reading the raw tables as streams, and running a stream from its checkpoint."""
+"""Reading tables as streams, and running a stream from its checkpoint."""
 
-import time
+from collections import Counter
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime, timedelta
+from threading import Event, Lock
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
+from pyspark.sql.types import StructType
 
-from gamesift.functions.times import epoch_millis
-from gamesift.session import prefer
+from gamesift.functions.times import EPOCH, epoch_millis
+from gamesift.session import temporarily
 from gamesift.sources.files import Folder
 from gamesift.sources.inputs import SCHEMAS, Inputs
+from gamesift.sources.scratch import materialize
+from gamesift.sources.tables import Table
 from gamesift.sources.warehouse import Warehouse
-from gamesift.streaming.inbox import BatchLimit, Inbox
+from gamesift.streaming.clock import CLOCK_SETTINGS, END_OF_STREAM, held_ticks, holds
 
-END_OF_STREAM = datetime(9999, 1, 1, tzinfo=UTC)
-PROGRESS_CHECK_SECONDS = 5
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+LAST_EVENT_SECONDS = 60
+_starting = Lock()
 
 
 class RowsDropped(RuntimeError):
-    """Rows were read after later ones had closed their windows, so the output lacks them."""
+    """Rows were delivered after later ones had closed their windows, so the output lacks them."""
 
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream is run.
 
-    By default it takes everything that has arrived as one batch and stops. With `rows_per_batch` or
-    `days_per_batch`, streams that keep windows first sort what has arrived into batches within that `BatchLimit`,
-    so its files may be in any order. `files_per_batch` saves that copy, but requires that files were written in
-    arrival order. `poll_seconds` keeps a stream running. `is_final` declares that no more input will come, so that
-    the last windows are closed as well. Rows that are read after their windows closed raise `RowsDropped`.
+    By default it takes everything that has arrived as one batch and stops. With `bytes_per_batch` or `files_per_batch`
+    one running query works that off in several batches. `poll_seconds` keeps it running afterwards. `is_final` declares
+    that no more input will come, so that the last windows are closed as well.
     """
 
     files_per_batch: int | None = None
+    bytes_per_batch: int | None = None
     poll_seconds: int | None = None
     is_final: bool = False
-    rows_per_batch: int | None = None
-    days_per_batch: int | None = None
 
     def __post_init__(self) -> None:
         if self.is_final and self.poll_seconds:
             raise ValueError("a stream that keeps polling has no final run")
+        if self.files_per_batch and self.bytes_per_batch:
+            raise ValueError("a batch is limited either by files or by bytes")
 
-    @property
-    def batch_limit(self) -> BatchLimit | None:
-        limits = {"rows": self.rows_per_batch, "days": self.days_per_batch}
-        given = {name: limit for name, limit in limits.items() if limit is not None}
-        return BatchLimit(**given) if given else None
 
+@dataclass(frozen=True)
+class Feed:
+    """Parquet files that keep arriving under a path or a pattern. Their rows get the `file_time` of their file."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType | str
+    is_nested: bool = False
 
-def read_stream(inputs: Inputs, table: str, pace: Pace) -> DataFrame:
-    """A raw table as a stream of its files, with its declared schema."""
-    reader = inputs.spark.readStream.schema(SCHEMAS[table])
-    path = inputs.path(table)
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    if not Folder(inputs.spark, path).exists():
+    @classmethod
+    def of_input(cls, inputs: Inputs, table: str) -> "Feed":
         # A file source takes a folder or a pattern, so a single file is named by a pattern.
-        path = f"{inputs.data_dir}/{{{table}}}.parquet"
-    return reader.parquet(path)
+        is_folder = Folder(inputs.spark, inputs.path(table)).exists()
+        path = inputs.path(table) if is_folder else f"{inputs.data_dir}/{{{table}}}.parquet"
+        return cls(inputs.spark, path, SCHEMAS[table])
+
+    @classmethod
+    def of_appends(cls, table: Table) -> "Feed":
+        """The rows that are appended to a table, without its partition column."""
+        stored = StructType([field for field in table.current().schema if field.name != table.layout.partition])
+        return cls(table.spark, table.appended_files, stored, is_nested=True)
+
+    def stream(self, pace: Pace) -> DataFrame:
+        limits = {"maxFilesPerTrigger": pace.files_per_batch, "maxBytesPerTrigger": pace.bytes_per_batch}
+        return self._read(self.spark.readStream.options(**{name: limit for name, limit in limits.items() if limit}))
+
+    def so_far(self) -> DataFrame:
+        return self._read(self.spark.read)
+
+    def may_take_several_batches(self, pace: Pace) -> bool:
+        if not (pace.files_per_batch or pace.bytes_per_batch):
+            return False
+        return Folder(self.spark, self.path).total_bytes() > (pace.bytes_per_batch or 0)
+
+    def _read(self, reader) -> DataFrame:
+        rows = reader.schema(self.schema).option("recursiveFileLookup", self.is_nested).parquet(self.path)
+        return rows.withColumn("file_time", F.col("_metadata.file_modification_time"))
 
 
 class StreamJob:
-    """A named stream in a warehouse, with its checkpoint and its output."""
+    """One run of a named stream in a warehouse, with its checkpoint and its output."""
 
-    def __init__(self, warehouse: Warehouse, name: str):
+    def __init__(self, warehouse: Warehouse, name: str, pace: Pace = Pace()):
         self.spark = warehouse.spark
         self.output_path = f"{warehouse.stream_path(name)}/output"
+        self._pace = pace
         self._checkpoint = f"{warehouse.stream_path(name)}/checkpoint"
         self._clock = Folder(self.spark, f"{warehouse.stream_path(name)}/clock")
-        self._inbox_path = f"{warehouse.stream_path(name)}/inbox"
-        self._inbox: Inbox | None = None
-
-    def in_arrival_order(self, rows: DataFrame, arrival: str, pace: Pace) -> DataFrame:
-        """Pass the rows through an `Inbox` if the pace has a `batch_limit`, or had one on the stream's first run."""
-        if not Folder(self.spark, self._inbox_path).exists():
-            if not pace.batch_limit:
-                return rows
-            if Folder(self.spark, self._checkpoint).exists():
-                raise ValueError("batches must be limited from the first run on; replay in a new warehouse")
-        self._inbox = Inbox(self._inbox_path, rows, arrival, pace.batch_limit or BatchLimit())
-        return self._inbox.read()
-
-    def clock(self) -> DataFrame:
-        """A stream of `tick` times. Windows close only when later rows arrive, so a final run sends one here."""
+        self._backlog_end: datetime | None = None
+
+    def read_with_ticks(self, feed: Feed, arrival: str) -> tuple[DataFrame, DataFrame]:
+        """The feed as a stream, and the ticks of its `arrival` column for `on_clock`."""
+        rows = feed.stream(self._pace)
+        ticks = rows.select(arrival)
         self._clock.create()
-        ticks = self.spark.readStream.text(self._clock.path)
-        return ticks.select(F.timestamp_millis(F.col("value").cast("bigint")).alias("tick"))
+        if feed.may_take_several_batches(self._pace):
+            # Rows from before the last tick that was sent are through, and their files' statistics let them be skipped.
+            reached = max((int(name.partition("_")[0]) for name in self._clock.names()), default=0)
+            backlog = feed.so_far().where(F.col(arrival) >= F.timestamp_millis(F.lit(reached)))
+            backlog_holds = materialize(holds(backlog, arrival), "holds")
+            latest = backlog_holds.agg(F.unix_millis(F.max("latest"))).first()[0]
+            self._backlog_end = EPOCH + timedelta(milliseconds=latest or reached)
+            ticks = held_ticks(rows, arrival, backlog_holds)
+        sent = self.spark.readStream.text(self._clock.path).select(F.timestamp_millis(F.col("value").cast("bigint")))
+        return rows, ticks.union(sent)
 
     def read_output(self) -> DataFrame:
         return self.spark.read.parquet(self.output_path)
 
-    def append(self, rows: DataFrame, pace: Pace) -> dict[str, str]:
+    def append(self, rows: DataFrame) -> dict[str, str]:
         """Run the stream into its output. Spark's file sink commits each row exactly once."""
-        self.run(rows.writeStream.format("parquet").option("path", self.output_path), pace)
+        self.run(rows.writeStream.format("parquet").option("path", self.output_path))
         return {"output": self.output_path}
 
-    def run(self, writer: DataStreamWriter, pace: Pace) -> None:
-        writer = writer.option("checkpointLocation", self._checkpoint).trigger(availableNow=True)
-        closes_windows = pace.is_final and self._clock.exists()
-        if self._inbox:
-            self._empty_inbox(writer, closes_windows)
-            while pace.poll_seconds:
-                time.sleep(pace.poll_seconds)
-                self._empty_inbox(writer, closes_windows)
-        elif pace.poll_seconds:
-            self._until_stopped(writer.trigger(processingTime=f"{pace.poll_seconds} seconds"))
-        else:
-            if closes_windows and pace.files_per_batch:
-                # Files that were still waiting after the last tick would be dropped as late.
-                self._until_stopped(writer)
-            self._finish(writer, closes_windows)
-
-    def _empty_inbox(self, writer: DataStreamWriter, closes_windows: bool) -> None:
-        self._until_stopped(self._inbox.intake())
-        steps = self._inbox.waiting_steps()
-        for step in steps[:-1]:
-            with self._inbox.offering([step]):
-                self._until_stopped(writer)
-        with self._inbox.offering(steps[-1:]):
-            self._finish(writer, closes_windows)
-
-    def _finish(self, writer: DataStreamWriter, closes_windows: bool) -> None:
-        if closes_windows:
-            self._clock.publish_text(uuid4().hex, str(epoch_millis(END_OF_STREAM)))
-        self._until_stopped(writer)
-
-    def _until_stopped(self, writer: DataStreamWriter) -> None:
-        context = self.spark.sparkContext
-        if context.master.startswith("local"):
-            # Streams cannot coalesce partitions, so one machine would otherwise keep 200 state stores.
-            prefer(self.spark, {"spark.sql.shuffle.partitions": str(context.defaultParallelism)})
-        query, has_ended = writer.start(), False
-        try:
-            while not has_ended:
-                has_ended = query.awaitTermination(PROGRESS_CHECK_SECONDS)
-                operators = (operator for batch in query.recentProgress for operator in batch.stateOperators)
-                if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
-                    raise RowsDropped(f"at least {dropped} rows came out of arrival order; replay in a new warehouse")
-        finally:
+    def run(self, writer: DataStreamWriter) -> None:
+        """Start the query once, and return when it has caught up, or when it is stopped if it keeps polling."""
+        pace, writer = self._pace, writer.option("checkpointLocation", self._checkpoint)
+        if pace.poll_seconds:
+            writer = writer.trigger(processingTime=f"{pace.poll_seconds} seconds")
+        elif not self._backlog_end:
+            writer = writer.trigger(availableNow=True)
+            if pace.is_final and self._clock.exists():
+                self._tick(END_OF_STREAM)
+        with _DropWatch(self.spark) as watch:
+            query = watch.watched = self._start(writer)
+            try:
+                if self._backlog_end:
+                    self._work_off_backlog(query)
+                query.awaitTermination()
+            finally:
+                query.stop()
+            if dropped := watch.dropped_by(query):
+                raise RowsDropped(f"at least {dropped} rows came out of arrival order; replay in a new warehouse")
+
+    def _work_off_backlog(self, query: StreamingQuery) -> None:
+        """Wait until all files are through, and then release the clock from their holds."""
+        query.processAllAvailable()
+        if query.isActive:
+            self._tick(END_OF_STREAM if self._pace.is_final else self._backlog_end)
+            query.processAllAvailable()
+        if not self._pace.poll_seconds:
             query.stop()
+
+    def _tick(self, time: datetime) -> None:
+        self._clock.publish_text(f"{epoch_millis(time)}_{uuid4().hex}", str(epoch_millis(time)))
+
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """A query copies the session's settings as it starts, so they are put back at once."""
+        context, settings = self.spark.sparkContext, dict(CLOCK_SETTINGS)
+        with _starting:
+            if context.master.startswith("local") and self.spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+                # Streams cannot coalesce partitions, so one machine would otherwise keep 200 state stores.
+                settings[SHUFFLE_PARTITIONS] = str(context.defaultParallelism)
+            with temporarily(self.spark, settings):
+                return writer.start()
+
+
+class _DropWatch(StreamingQueryListener):
+    """Counts, for the length of a `with` block, the rows that each query's watermark drops."""
+
+    def __init__(self, spark: SparkSession):
+        self.watched: StreamingQuery | None = None
+        self._streams = spark.streams
+        self._dropped: Counter[str] = Counter()
+        self._ended: dict[str, Event] = {}
+
+    def __enter__(self) -> "_DropWatch":
+        self._streams.addListener(self)
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._streams.removeListener(self)
+
+    def dropped_by(self, query: StreamingQuery) -> int:
+        """The count for a query that has stopped. Events are delivered with a delay, so its last one is awaited."""
+        self._ended.setdefault(query.runId, Event()).wait(LAST_EVENT_SECONDS)
+        return self._dropped[query.runId]
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        """Stops the `watched` query at its first loss."""
+        run = str(event.progress.runId)
+        self._dropped[run] += sum(operator.numRowsDroppedByWatermark for operator in event.progress.stateOperators)
+        if self._dropped[run] and self.watched and self.watched.runId == run:
+            self.watched.stop()
+
+    def onQueryTerminated(self, event) -> None:
+        self._ended.setdefault(str(event.runId), Event()).set()

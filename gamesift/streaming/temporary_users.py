@@ -5,16 +5,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamesift.functions.times import duration, interval
+from gamesift.functions.times import interval
 from gamesift.operators.events import event_millis, event_time
 from gamesift.operators.sequences import time_slice
 from gamesift.operators.temporal import slices_around
 from gamesift.operators.temporary_users import RESTORE_LIMIT, is_fresh_start, is_restore
+from gamesift.streaming.clock import beside_clock, on_clock
 
 MAX_DELAY = timedelta(hours=48)
 
 
-def restored_starts(events: DataFrame, limit: timedelta = RESTORE_LIMIT, max_delay: timedelta = MAX_DELAY) -> DataFrame:
+def restored_starts(
+    events: DataFrame, ticks: DataFrame, limit: timedelta = RESTORE_LIMIT, max_delay: timedelta = MAX_DELAY
+) -> DataFrame:
     """Each privacy screen that a restore on the same device follows, once, as soon as both have arrived.
 
     The join key includes a time slice, so a busy device's state is spread over partitions and a row is only
@@ -22,24 +25,15 @@ def restored_starts(events: DataFrame, limit: timedelta = RESTORE_LIMIT, max_del
     """
     timed = events.withColumns({"time": event_time(), "time_ms": event_millis()})
     on_time = timed.where(F.col("loaded_at").between(F.col("time"), F.col("time") + interval(max_delay)))
-    delay = duration(max_delay + timedelta(seconds=1))
-    starts = (
-        on_time.where(is_fresh_start())
-        .select("event_id", "distinct_id", "device_id", "time", time_slice(limit).alias("slice"))
-        .withColumnRenamed("time", "privacy_time")
-        .withWatermark("privacy_time", delay)
-        .dropDuplicates(["event_id", "privacy_time"])
-    )
-    restores = (
-        on_time.where(is_restore())
-        .select("device_id", "time", slices_around(limit, timedelta(0), limit))
-        .toDF("restored_device", "restore_time", "restore_slice")
-        .withWatermark("restore_time", delay)
-        .dropDuplicates()
+    starts = on_time.where(is_fresh_start()).select(
+        "event_id", "distinct_id", "device_id", F.col("time").alias("privacy_time"), time_slice(limit).alias("slice")
     )
+    starts = on_clock(starts, "privacy_time", ticks, max_delay).dropDuplicates(["event_id", "privacy_time"])
+    restores = on_time.where(is_restore()).select("device_id", "time", slices_around(limit, timedelta(0), limit))
+    restores = beside_clock(restores.toDF("restored_device", "restore_time", "restore_slice"), "restore_time")
     is_match = (
         (F.col("device_id") == F.col("restored_device"))
         & (F.col("slice") == F.col("restore_slice"))
         & F.col("restore_time").between(F.col("privacy_time"), F.col("privacy_time") + interval(limit))
     )
-    return starts.join(restores, is_match, "left_semi").drop("slice")
+    return starts.join(restores.dropDuplicates(), is_match, "left_semi").drop("slice")

@@ -76,14 +76,16 @@ def stop_writing():
 
     @contextmanager
     def stopping(table_name: str):
-        publish = Table._publish
+        def for_others(method):
+            def write(table: Table, *arguments):
+                if table.path.endswith(f"/{table_name}"):
+                    raise OSError("stopped for the test")
+                return method(table, *arguments)
 
-        def publish_others(table: Table, version) -> None:
-            if table.path.endswith(f"/{table_name}"):
-                raise OSError("stopped for the test")
-            publish(table, version)
+            return write
 
-        with patch.object(Table, "_publish", publish_others), pytest.raises(Exception, match="stopped for the test"):
+        failing = patch.multiple(Table, _publish=for_others(Table._publish), append=for_others(Table.append))
+        with failing, pytest.raises(Exception, match="stopped for the test"):
             yield
 
     return stopping

@@ -111,7 +111,7 @@ def test_a_refresh_replaces_only_the_dates_that_gained_events(make_inputs, wareh
     with stop_writing("player_daily"):
         refresh_rollups(inputs, warehouse, date(2025, 7, 2))
     assert refresh_rollups(inputs, warehouse, date(2025, 7, 2))["dates"] == 1
-    assert warehouse["player_daily"].read_days([date(2025, 6, 3)]).inputFiles() == untouched
+    assert warehouse["player_daily"].read([date(2025, 6, 3)]).inputFiles() == untouched
     assert tuples(warehouse["player_dimension"].read(), "active_days", "ltv_revenue") == [(2, 5.0)]
 
 

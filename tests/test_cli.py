@@ -26,7 +26,7 @@ def test_options_become_typed_job_arguments():
     }
     assert arguments("run_fraud_day", "--run-time", "2026-01-20T14:00+02:00") == {"run_time": at("2026-01-20 12:00")}
     assert arguments("alert_on_users", "--poll-seconds", "60") == {"pace": Pace(poll_seconds=60)}
-    assert arguments("alert_on_users", "--days-per-batch", "7") == {"pace": Pace(days_per_batch=7)}
+    assert arguments("alert_on_users", "--bytes-per-batch", "7") == {"pace": Pace(bytes_per_batch=7)}
 
 
 def test_only_the_run_time_may_be_left_to_the_clock():

@@ -1,5 +1,6 @@
 """The chat messages and advertising ids here are made up for the tests."""
 
+import json
 import shutil
 from datetime import date
 from pathlib import Path
@@ -8,10 +9,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from gamesift.operators import filters
+from gamesift.parallel import concurrently
+from gamesift.plans.alerts.jobs import detect_anomalies
 from gamesift.plans.erasure import jobs
+from gamesift.plans.fraud.jobs import run_fraud_day
+from gamesift.plans.ingestion import jobs as ingestion
+from gamesift.plans.metrics import jobs as metrics
 from gamesift.plans.metrics.jobs import build_player_daily
-from tests.builders import at, event, player, tuples, values
+from gamesift.plans.quality.jobs import validate_release
+from gamesift.sources.warehouse import DELETION_RECORDS
+from tests.builders import at, event, export_line, listed, player, rule, tuples, values
 from tests.compare import rows_of
+from tests.scans import changed_partitions, files_by_partition
 
 RUN_TIME = at("2026-01-20 12:00")
 AD_ID = "11111111-2222-3333-4444-555555555555"
@@ -108,14 +117,14 @@ def test_erasing_rewrites_only_the_dates_of_due_users(
     )
     log = warehouse["event_log"]
     log.replace(inputs.events)
-    untouched = log.read_days([date(2026, 1, 1)]).inputFiles()
+    untouched = log.read([date(2026, 1, 1)]).inputFiles()
     with stop_writing("event_log"):
         jobs.erase_due_users(inputs, warehouse)
     assert log.read().count() == 6
 
     assert [jobs.erase_due_users(inputs, warehouse)["rows_deleted"] for _ in range(2)] == [3, 0]
     assert tuples(log.read()) == tuples(inputs.events.where("distinct_id IS DISTINCT FROM 'due'"))
-    assert log.read_days([date(2026, 1, 1)]).inputFiles() == untouched
+    assert log.read([date(2026, 1, 1)]).inputFiles() == untouched
     on_storage = {str(path) for path in Path(log.path).glob("data/*/event_date=*")}
     in_use = {str(Path(file.removeprefix("file://")).parent) for file in log.read().inputFiles()}
     assert set(values(warehouse["erasure_purge_list"].read(), "path")) == on_storage - in_use
@@ -171,3 +180,65 @@ def test_replies_and_rows_that_come_between_two_runs_are_applied(make_inputs, wa
     stored = tuples(warehouse["erasure_ledger"].read(), "ticket_id", "analytics_status", "ad_network_status")
     assert stored == [("7", "completed", "pending"), ("8", None, None)]
     assert tuples(warehouse["erasure_outbox"].read(), "system", "subject") == [("ad_network", AD_ID)]
+
+
+def test_confirming_a_ticket_leaves_the_other_blocks_of_the_ledger_alone(make_inputs, warehouse):
+    inputs = make_inputs(erasure_ledger=[ticket(1, "7", "a"), ticket(5000, "8", "b"), ticket(5001, "9", "c")])
+    jobs.confirm_step(inputs, warehouse, "game_state", ["7"])
+    ledger = warehouse["erasure_ledger"]
+    before = files_by_partition(ledger)
+    jobs.confirm_step(inputs, warehouse, "game_state", ["8"])
+    assert (set(before), changed_partitions(ledger, before)) == ({"0", "4"}, {"4"})
+    statuses = tuples(ledger.read(), "ticket_id", "game_state_status")
+    assert statuses == [("7", "completed"), ("8", "completed"), ("9", None)]
+
+
+def test_an_erased_user_is_in_no_file_of_any_table_even_after_all_are_built_again(make_inputs, warehouse):
+    noon, users = at("2026-01-10 12:00"), ("leaver", "stayer")
+    state = {"device_id": "shared", "version_float": 2.0, "credit_balance": -1.0, "delta_credits": -5.0}
+    inputs = make_inputs(
+        game_events=[
+            event(user, "generation", at("2026-01-10 12:00", minutes=turn, seconds=second), chapter=9.0 - turn, **state)
+            for turn, user in zip((0, 5), users)
+            for second in range(101)
+        ],
+        players=list(map(player, users)),
+        user_lists=[listed("fraudsters", user, manual_flag=1) for user in users],
+        vendor_lines=[export_line("crash", noon, distinct_id=user) for user in users],
+        alert_rules=[rule("count", "crash", alert_threshold=0.0)],
+        erasure_ledger=[ticket(1, "7", "leaver", analytics_status="pending")],
+    )
+
+    def build() -> None:
+        first = {
+            "export": lambda: ingestion.collect_events(inputs, warehouse, noon, noon),
+            "log": lambda: ingestion.store_events(inputs, warehouse, RUN_TIME.date()),
+            "users": lambda: ingestion.store_user_tables(inputs, warehouse),
+            "rollups": lambda: metrics.refresh_rollups(inputs, warehouse, RUN_TIME.date()),
+            "summary": lambda: metrics.refresh_event_summary(inputs, warehouse),
+            "losses": lambda: metrics.find_state_losses(inputs, warehouse),
+            "engagement": lambda: metrics.report_engagement(inputs, warehouse),
+            "release": lambda: validate_release(inputs, warehouse, 1.0, 2.0, include=["distinct_id"]),
+        }
+        then = {
+            "alerts": lambda: detect_anomalies(inputs, warehouse, noon, noon),
+            "fraud": lambda: run_fraud_day(inputs, warehouse, RUN_TIME),
+        }
+        for step in (first, then):
+            concurrently(inputs.spark, step)
+
+    def tables_naming(user: str) -> set[str]:
+        files = Path(warehouse.root).rglob("*.parquet")
+        naming = (file for file in files if user in str(pq.ParquetFile(file).read().to_pylist()))
+        return {file.relative_to(warehouse.root).parts[0] for file in naming} - set(DELETION_RECORDS)
+
+    build()
+    named = tables_naming("leaver")
+    assert {"marker_outbox", "minute_alert_outbox", "power_user_days", "state_losses", "validation_report"} < named
+    assert jobs.erase_due_users(inputs, warehouse)["rows_deleted_by_table"]["state_losses"] == 1
+    assert (tables_naming("leaver"), tables_naming("stayer")) == (set(), named - {"state_losses"})
+    (body,) = values(warehouse["marker_outbox"].read(), "body")
+    assert [update["$distinct_id"] for update in json.loads(body)] == ["stayer"]
+    assert values(warehouse["erasure_ledger"].read(), "warehouse_status") == ["completed"]
+    build()
+    assert not tables_naming("leaver")

@@ -3,7 +3,7 @@ import io
 import json
 import random
 from datetime import date, datetime
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,3 +113,21 @@ def test_csv_fields_read_back_what_was_written(spark):
         lines.append(out.getvalue())
     assert evaluate(spark, csv_fields, lines) == records
     assert evaluate(spark, csv_fields, ['a,"open', '"a"b,c', "a\nb"]) == [None] * 3
+
+
+def test_a_product_of_money_is_exact_before_it_is_rounded(spark):
+    factors = [
+        ("0.5", "0.000001"),
+        ("-0.5", "0.000001"),
+        ("1.0", "0.00000049999999999999999999"),
+        ("1.0E15", "+25e-22"),
+        ("1200.0", ".50"),
+        ("0.0", "-3."),
+        ("0.30000000000000004", "1.23456789012345678"),
+        ("4.99", "1e-300"),
+    ]
+    with localcontext(prec=99, rounding=ROUND_HALF_UP):
+        expected = [float(round(Decimal(left) * Decimal(right), 6)) for left, right in factors]
+    pairs = [*factors, ("1", None)]
+    products = evaluate(spark, lambda pair: numbers.money_product(pair[0], pair[1]), pairs, "array<string>")
+    assert products == [*expected, None]

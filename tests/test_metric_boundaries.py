@@ -3,7 +3,7 @@
 from datetime import date
 
 from gamesift.operators.events import AD_REVENUE
-from tests.builders import ad_line, at, event, export_line, listed, player, purchase, rule, tuples
+from tests.builders import ad_line, at, event, export_line, listed, player, purchase, rule
 
 NOON = at("2025-06-02 12:00")
 

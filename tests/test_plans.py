@@ -7,8 +7,9 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrame
 
-from gamesift.operators import temporal
+from gamesift.operators import sequences
 from gamesift.operators.fraud import scorecard
+from gamesift.operators.metrics import rollups
 from gamesift.plans.fraud.jobs import find_suspects
 from gamesift.plans.index import all_queries
 from gamesift.sources.inputs import Inputs
@@ -67,6 +68,13 @@ def test_a_metric_reads_only_the_columns_it_needs_from_the_rollup(plan):
     assert "SortAggregate" not in text and "credit_balance" not in text
 
 
+@pytest.mark.parametrize("rollup", [rollups.player_days, rollups.player_chapter_days])
+def test_a_rollup_condenses_the_log_before_it_sorts_anything(spark, odd_dir, plan, rollup):
+    tree = plan(rollup(Inputs(spark, odd_dir).events)).split("\n\n")[0]
+    from_the_scan_up = re.findall(r"\w*Aggregate|Sort|Exchange", tree)[::-1]
+    assert from_the_scan_up[:3] == ["HashAggregate", "Exchange", "HashAggregate"]
+
+
 def test_a_fraud_pattern_pushes_its_period_and_events_into_the_scan(plan):
     pushed = " ".join(re.findall("PushedFilters: .*", plan("fraud_excessive_harvests")))
     assert "GreaterThanOrEqual(event_date,2025-03-01)" in pushed and "In(mp_event_name" in pushed
@@ -74,7 +82,8 @@ def test_a_fraud_pattern_pushes_its_period_and_events_into_the_scan(plan):
 
 def test_fifteen_fraud_patterns_share_four_scans_of_the_log(spark, odd_dir, plan):
     with patch.object(scorecard, "materialize", wraps=scorecard.materialize) as materialize:
-        suspects = find_suspects(Inputs(spark, odd_dir))
+        with patch.object(sequences, "materialize", materialize):
+            suspects = find_suspects(Inputs(spark, odd_dir))
     frames = [suspects, *(call.args[0] for call in materialize.call_args_list)]
     assert sum(len(re.findall(r"Location: .*game_events", plan(frame))) for frame in frames) == 4
 
@@ -84,7 +93,7 @@ def test_each_export_line_is_parsed_once(plan):
 
 
 def test_the_served_segments_take_two_scans_of_the_log(spark, odd_dir, plan):
-    with patch.object(temporal, "materialize", wraps=temporal.materialize) as materialize:
+    with patch.object(sequences, "materialize", wraps=sequences.materialize) as materialize:
         frames = [QUERIES["resolve_active_segments"](spark, odd_dir), materialize.call_args.args[0]]
     assert sum(len(re.findall(r"Location: .*game_events", plan(frame))) for frame in frames) == 2
 

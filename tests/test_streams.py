@@ -1,18 +1,21 @@
 """Streams that are cut into batches, stopped and resumed must write what the SQL states for the whole input."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from gamesift.plans.expected import expected_sql
 from gamesift.plans.streams import jobs
 from gamesift.sources.inputs import Inputs
-from gamesift.streaming.inbox import BatchLimit, Inbox, with_steps
+from gamesift.streaming.clock import CLOCK_SETTINGS
 from gamesift.streaming.runner import Pace, RowsDropped, StreamJob
-from tests.builders import at, event, rule, tuples, values
+from tests.builders import arrow_table, at, event, rule, tuples, values
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 ARRIVAL_ORDER = {"game_events": ["loaded_at"], "vendor_lines": ["fetched_at", "line_id"]}
@@ -20,6 +23,14 @@ FILES = 5
 STEPWISE, STEPWISE_TO_THE_END = Pace(files_per_batch=1), Pace(files_per_batch=1, is_final=True)
 
 
+def write_file(rows, folder: Path, number: int) -> None:
+    """Add a file that appears at once, and is read in the order of its number."""
+    hidden = folder / f".{number}"
+    pq.write_table(rows, hidden)
+    os.utime(hidden, (1e9 + number, 1e9 + number))
+    hidden.rename(folder / f"{number}.parquet")
+
+
 class Feed:
     """Hands out a table of the odd data in arrival order, a few files at a time."""
 
@@ -35,9 +46,7 @@ class Feed:
     def deliver(self, numbers: range) -> Inputs:
         size = len(self.rows) // FILES + 1
         for number in numbers:
-            path = self.folder / f"{number}.parquet"
-            pq.write_table(self.rows.slice(number * size, size), path)
-            os.utime(path, (1e9 + number, 1e9 + number))
+            write_file(self.rows.slice(number * size, size), self.folder, number)
         return self.inputs
 
 
@@ -49,7 +58,8 @@ def feed(spark, odd_dir, tmp_path):
 @pytest.fixture
 def assert_output(warehouse, odd_dir):
     def check(stream: str, statement: str) -> None:
-        assert_same_rows(rows_of(StreamJob(warehouse, stream).read_output()), run_sql(expected_sql(statement), odd_dir))
+        output = warehouse[stream].read() if warehouse[stream].exists() else StreamJob(warehouse, stream).read_output()
+        assert_same_rows(rows_of(output), run_sql(expected_sql(statement), odd_dir))
 
     return check
 
@@ -101,7 +111,7 @@ def test_temporary_users_are_matched_across_batches(feed, warehouse, assert_outp
     events = feed("game_events")
     for numbers in (range(3), range(3, FILES)):
         jobs.spot_temporary_users(events.deliver(numbers), warehouse, STEPWISE)
-    assert_output("temporary_users", "stream_temporary_users")
+    assert_output("temporary_user_matches", "stream_temporary_users")
 
 
 def test_files_out_of_arrival_order_fail_the_run_instead_of_vanishing(feed, warehouse):
@@ -111,69 +121,60 @@ def test_files_out_of_arrival_order_fail_the_run_instead_of_vanishing(feed, ware
         jobs.alert_on_users(events.deliver(range(1)), warehouse)
 
 
-def test_steps_follow_arrival_and_keep_both_limits(make_inputs):
-    minutes = [0, 0, 0, 1, 2, 1439, 1440]
-    events = [event("a", "merge", at("2026-01-10", minutes=minute)) for minute in reversed(minutes)]
-    stepped = with_steps(make_inputs(game_events=events).events, "loaded_at", BatchLimit(rows=4, days=1))
-    assert [int(step) for _, step in tuples(stepped, "loaded_at", "step")] == [0, 0, 0, 0, 1, 1, 2]
-
-
-def test_a_sorted_backlog_survives_shuffled_files_and_stops(feed, warehouse, assert_output):
+@pytest.mark.parametrize(
+    ("job", "output", "statement"),
+    [
+        (jobs.alert_on_users, "user_alerts", "stream_sliding_users"),
+        (jobs.spot_temporary_users, "temporary_user_matches", "stream_temporary_users"),
+    ],
+)
+def test_one_query_works_off_shuffled_files_in_many_batches(feed, warehouse, assert_output, job, output, statement):
     events = feed("game_events")
     inputs = events.deliver(range(FILES))
-    for number in range(FILES):
-        os.utime(events.folder / f"{number}.parquet", (1e9 - number, 1e9 - number))
-    pace = Pace(is_final=True, rows_per_batch=len(events.rows) // 3 + 1, days_per_batch=9999)
-    store = Inbox._store
-
-    def store_then_stop(*arguments) -> None:
-        store(*arguments)
-        raise OSError("stopped for the test")
-
-    stops = (
-        patch.object(Inbox, "_store", store_then_stop),
-        patch.object(StreamJob, "_finish", side_effect=OSError("stopped for the test")),
-    )
-    for stop in stops:
-        with stop, pytest.raises(Exception, match="stopped for the test"):
-            jobs.alert_on_users(inputs, warehouse, pace)
+    for number, turn in enumerate([1, 0, 3, 3, 2]):
+        os.utime(events.folder / f"{number}.parquet", (1e9 + turn, 1e9 + turn))
+    with patch.object(DataStreamWriter, "start", autospec=True, side_effect=DataStreamWriter.start) as start:
+        job(inputs, warehouse, Pace(bytes_per_batch=1, is_final=True))
+    assert start.call_count == 1 and len(list(Path(warehouse.root).glob("streams/*/*/commits/[0-9]*"))) > FILES
+    assert_output(output, statement)
+    assert all(inputs.spark.conf.get(setting, None) is None for setting in CLOCK_SETTINGS)
+
+
+def test_a_backlog_that_stops_before_its_last_tick_is_finished_at_any_pace(feed, warehouse, assert_output):
+    inputs, stop = feed("game_events").deliver(range(FILES)), OSError("stopped for the test")
+    with patch.object(StreamJob, "_tick", side_effect=stop), pytest.raises(OSError, match="stopped for the test"):
+        jobs.alert_on_users(inputs, warehouse, Pace(files_per_batch=3, is_final=True))
     jobs.alert_on_users(inputs, warehouse, Pace(is_final=True))
     assert_output("user_alerts", "stream_sliding_users")
 
 
-def test_a_polling_stream_sorts_what_arrives_between_its_polls(feed, warehouse, assert_output):
-    events, later = feed("game_events"), [range(2, FILES)]
-
-    def wait(seconds: int) -> None:
-        if not later:
-            raise OSError("stopped for the test")
-        events.deliver(later.pop())
-
-    with patch("gamesift.streaming.runner.time", sleep=wait), pytest.raises(OSError, match="stopped for the test"):
-        jobs.spot_temporary_users(events.deliver(range(2)), warehouse, Pace(poll_seconds=60, days_per_batch=9999))
-    assert_output("temporary_users", "stream_temporary_users")
-
-
-def test_state_stays_flat_while_a_backlog_is_worked_off(make_inputs, warehouse):
-    days, users = 4, 20
-    bursts = [at("2026-01-01 12:01", days=day) for day in range(days)]
-    events = [event(f"u{user}", "crash", burst) for user in range(users) for burst in bursts]
-    inputs = make_inputs(game_events=events, alert_rules=[rule("users", "crash")])
-    jobs.alert_on_users(inputs, warehouse, Pace(rows_per_batch=users))
+def test_a_polling_stream_goes_on_after_its_backlog(spark, feed, warehouse, assert_output):
+    events, pace = feed("game_events"), Pace(files_per_batch=3, poll_seconds=1)
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(jobs.spot_temporary_users, events.deliver(range(2)), warehouse, pace)
+        while not job.done() and not list(Path(warehouse.root).glob("streams/*/clock/[0-9]*")):
+            time.sleep(0.1)
+        events.deliver(range(2, FILES))
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    job.result()
+    assert_output("temporary_user_matches", "stream_temporary_users")
+
+
+def test_state_stays_flat_while_a_backlog_is_worked_off(spark, warehouse, tmp_path):
+    days, users, log = 5, 20, tmp_path / "game_events.parquet"
+    log.mkdir()
+    for day in range(days):
+        burst = [event(f"u{user}", "crash", at("2026-01-01 12:01", days=day)) for user in range(users)]
+        write_file(arrow_table("game_events", burst), log, day)
+    pq.write_table(arrow_table("alert_rules", [rule("users", "crash")]), tmp_path / "alert_rules.parquet")
+    jobs.alert_on_users(Inputs(spark, tmp_path), warehouse, Pace(bytes_per_batch=1))
     assert values(StreamJob(warehouse, "user_alerts").read_output(), "user_count") == [users] * (days - 1)
-    folder = Path(warehouse.stream_path("user_alerts"))
-    batches = [commit.name for commit in (folder / "checkpoint" / "commits").glob("[0-9]*")]
-    assert len(batches) >= days and not list((folder / "inbox").rglob("*.parquet"))
+    batches = [commit.name for commit in Path(warehouse.root).glob("streams/*/*/commits/[0-9]*")]
     held = [state_rows(warehouse, "user_alerts", operatorId=1, batchId=batch) for batch in batches]
-    # A window holds its users and one row for the clock, and is freed once the next day's batch is through.
-    assert max(held) == 2 * (users + 1)
-
-
-def test_a_stream_that_read_files_directly_refuses_to_sort_them_later(make_inputs, warehouse):
-    inputs = make_inputs(game_events=[event("a", "merge", at("2026-01-10"))])
-    jobs.alert_on_users(inputs, warehouse)
-    with pytest.raises(ValueError, match="first run"):
-        jobs.alert_on_users(inputs, warehouse, Pace(days_per_batch=1))
+    # A window holds its users, and is freed once the next day's batch is through.
+    assert len(batches) >= days and max(held) == 2 * users
 
 
 def test_a_polling_stream_has_no_final_run():

@@ -9,8 +9,9 @@ from gamesift.operators.frames import literal_frame
 from gamesift.operators.merging import backfill_columns, delete_where, merge_snapshots, update_by_key, upsert
 from gamesift.sources.exports import read_export, write_export
 from gamesift.sources.scratch import materialize, scratch_folder, stage
-from gamesift.sources.tables import Table
+from gamesift.sources.tables import Layout, Table
 from tests.builders import at, tuples, values
+from tests.scans import changed_partitions, files_by_partition
 
 DAYS = [date(2026, 1, day) for day in (1, 2, 3)]
 
@@ -22,22 +23,22 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path, rows) -> Table:
-    table = Table(spark, tmp_path / "table", "day")
+    table = Table(spark, tmp_path / "table", Layout("day"))
     table.replace(rows((0, "a"), (1, "b"), (2, "c")))
     return table
 
 
 def test_replacing_days_empties_those_without_rows_and_leaves_the_others(table, rows):
-    untouched = table.read_days(DAYS[:1]).inputFiles()
-    assert table.replace_days(rows((1, "new")), DAYS[1:]) == 1
+    untouched = table.read(DAYS[:1]).inputFiles()
+    assert table.replace(rows((1, "new")), DAYS[1:]) == 1
     assert tuples(table.read()) == [(DAYS[0], "a"), (DAYS[1], "new")]
-    assert table.read_days(DAYS[:1]).inputFiles() == untouched
+    assert table.read(DAYS[:1]).inputFiles() == untouched
     assert [Path(path).name for path in table.retired_folders()] == ["day=2026-01-02", "day=2026-01-03"]
 
 
 def test_rows_outside_the_replaced_days_are_refused(table, rows):
     with pytest.raises(ValueError, match="outside"):
-        table.replace_days(rows((0, "stray")), DAYS[1:])
+        table.replace(rows((0, "stray")), DAYS[1:])
     assert values(table.read(), "name") == ["a", "b", "c"]
 
 
@@ -58,18 +59,29 @@ def test_a_table_can_be_rewritten_from_itself(table):
 
 @pytest.mark.parametrize("day_column", ["day", None])
 def test_many_appends_leave_few_folders(spark, tmp_path, rows, monkeypatch, day_column):
-    monkeypatch.setattr("gamesift.sources.tables.FOLDERS_PER_TIER", 2)
-    table = Table(spark, tmp_path / "appended", day_column)
+    table = Table(spark, tmp_path / "appended", Layout(day_column))
     for name in "abcdefghi":
+        monkeypatch.setattr("gamesift.sources.tables.THIS_RUN", name)
         table.append(rows((0, name)))
-    assert len(table.current().folders) == 2
-    assert (values(table.read(), "name"), values(table.read_last_load(), "name")) == (list("abcdefghi"), ["i"])
+    assert (table.current().number, len(list(Path(table.path, "data").iterdir()))) == (2, 2)
+    assert values(table.read(), "name") == list("abcdefghi")
+    table.replace(rows())
+    assert len(table.purge()) == 2
+
+
+def test_a_merge_replaces_only_the_derived_partitions_of_its_keys(spark, tmp_path, rows):
+    table = Table(spark, tmp_path / "merged", Layout("size", "length(name)"))
+    table.replace(rows((0, "a"), (0, "b"), (0, "cc"), (0, None)))
+    before = files_by_partition(table)
+    assert table.merge(rows((1, "a")), rows((0, "a"), (0, None)).select("name")) == -1
+    assert tuples(table.read()) == [(DAYS[0], "b"), (DAYS[0], "cc"), (DAYS[1], "a")]
+    assert set(before) - changed_partitions(table, before) == {"2"}
 
 
 def test_a_purge_removes_only_what_this_run_wrote(table, rows, monkeypatch):
     monkeypatch.setattr("gamesift.sources.tables.THIS_RUN", "later")
     for name in ("first", "second"):
-        table.replace_days(rows((1, name)), DAYS[1:2])
+        table.replace(rows((1, name)), DAYS[1:2])
     retired = table.retired_folders()
     (of_earlier_run,) = table.purge()
     assert [path for path in retired if Path(path).exists()] == [of_earlier_run] != retired
