@@ -19,6 +19,7 @@ from gamesift.sources.scratch import materialize, materialize_all
 
 METRICS = ("cosine", "dot", "euclidean")
 TILE_ROWS = 8192
+VALUES_PER_TILE = 1 << 21
 
 # The approximate index has this many cells, and is calibrated on this many questions, per square root of its input.
 CELLS_PER_ROOT = 2
@@ -32,6 +33,15 @@ def has_direction(size: int) -> Column:
     return is_complete & ((F.array_min("embedding") != 0) | (F.array_max("embedding") != 0))
 
 
+def vector_length() -> Column:
+    return F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, value: total + F.pow(value, 2)))
+
+
+def rows_per_tile(size: int) -> int:
+    """How many vectors of this size one side of a tile may have."""
+    return min(VALUES_PER_TILE // size + 1, TILE_ROWS)
+
+
 def exact_search(
     questions: DataFrame,
     entries: DataFrame,
@@ -143,10 +153,9 @@ def _filed(entries: DataFrame, centroids: DataFrame) -> DataFrame:
 
 def _recentered(centroids: DataFrame, filed: DataFrame) -> DataFrame:
     """The mean direction of each cell that has entries. Sums are of integers, so their order does not matter."""
-    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, value: total + F.pow(value, 2)))
     mean = F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].cast(centroids.schema["embedding"].dataType)
     means = (
-        filed.withColumn("length", length)
+        filed.withColumn("length", vector_length())
         .select("cell", "length", F.posexplode("embedding"))
         .groupBy("cell", "pos")
         .agg(F.sum((F.col("col") / F.col("length") * 2**20).cast("bigint")).alias("sum"))

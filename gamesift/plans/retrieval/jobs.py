@@ -1,5 +1,6 @@
 """Jobs that maintain the column catalog and the vector tables, and search them."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gamesift.functions.numbers import total
 from gamesift.functions.text import is_blank
+from gamesift.functions.times import instant
 from gamesift.operators.frames import join_null_safe, tally, union_all
 from gamesift.operators.merging import delete_where, upsert
 from gamesift.operators.retrieval import catalog
@@ -15,8 +17,9 @@ from gamesift.operators.retrieval.catalog import COLUMN_KEY
 from gamesift.operators.retrieval.context import Scorer, assemble_contexts, model_relevance, most_relevant
 from gamesift.operators.retrieval.documents import markdown_sections
 from gamesift.operators.retrieval.embedding import Encoder, embed, word_hashing
-from gamesift.operators.retrieval.search import TILE_ROWS, exact_search, has_direction
-from gamesift.plans.steps import Report, logger, run_steps
+from gamesift.operators.retrieval.index import IndexSettings, VectorIndex
+from gamesift.operators.retrieval.search import exact_search, has_direction, rows_per_tile
+from gamesift.plans.steps import Report, attempt, conclude, logger
 from gamesift.sources.inputs import Inputs
 from gamesift.sources.scratch import materialize
 from gamesift.sources.tables import Table
@@ -24,7 +27,6 @@ from gamesift.sources.warehouse import Warehouse
 
 # The length of the vectors that the catalog and the questions come with.
 CATALOG_VECTOR_SIZE = 32
-VALUES_PER_TILE = 1 << 21
 RESCORED_MATCHES, KEPT_AFTER_RESCORING = 10, 5
 COLUMN_METADATA = (*COLUMN_KEY, "index_space", "vector_id", "title", "content", *catalog.SCHEMA_FIELDS)
 
@@ -43,7 +45,8 @@ def sync_catalog(
         return {**tally(changes, "change"), "changes": changes.where(F.col("change") != "unchanged")}
     warehouse["catalog_changes"].replace(changes)
     changes = warehouse["catalog_changes"].read()
-    warehouse["column_catalog"].replace(delete_where(stored, _is_of(table)).unionByName(_remaining(changes)))
+    changed = changes.where(F.col("change") != "unchanged")
+    warehouse["column_catalog"].merge(_remaining(changed), changed.select(*COLUMN_KEY), initial=stored)
     return tally(changes, "change")
 
 
@@ -67,8 +70,8 @@ def sync_catalog_vectors(
     documents = catalog.column_documents(changes.where(outcome == "embedded")).select(*COLUMN_METADATA)
     size = _vector_size(vectors)
     fresh = embed(documents, "content", encoder or word_hashing(size or CATALOG_VECTOR_SIZE), size=size)
-    kept = vectors.join(changes.where(outcome.isin("deleted", "embedded")), key, "left_anti")
-    warehouse["column_vectors"].replace(kept.unionByName(fresh))
+    outdated = changes.where(outcome.isin("deleted", "embedded")).select(key)
+    warehouse["column_vectors"].merge(fresh, outdated, initial=vectors)
     return tally(changes, "outcome")
 
 
@@ -82,7 +85,8 @@ def refresh_catalog(
 ) -> Report:
     """Sync the catalog and its vectors, of one table or all, and count the changes per table in `catalog_refresh`.
 
-    Should the run for all tables fail, each is tried on its own, so that a broken one cannot hold up the others.
+    Should the run for all tables fail, each is tried on its own, so that a broken one cannot hold up the others. The
+    report then tells how each table went, and has the `totals` of those that were synced.
     """
     if dry_run:
         return sync_catalog(inputs, warehouse, run_time, table, dry_run=True)
@@ -94,7 +98,11 @@ def refresh_catalog(
     except Exception:
         logger.exception("the tables failed together; trying them one by one")
     merged = _merged_catalog(inputs, _stored_catalog(inputs, warehouse), run_time, None)
-    return run_steps({name: partial(refresh, name) for name in tally(merged, "related_table")})
+    summary = warehouse["catalog_refresh"]
+    if summary.exists():
+        summary.replace(summary.read().limit(0))
+    outcomes = {f"table {name}": attempt(partial(refresh, name)) for name in tally(merged, "related_table")}
+    return conclude(outcomes | {"totals": attempt(lambda: _totals(summary.read()))})
 
 
 def index_and_search(
@@ -131,7 +139,7 @@ def search_catalog(
     asked = _question_texts(inputs, "index_space")
     encoded = embed(asked, "question", encoder or word_hashing(size), size=stored_size, normalize=False)
     sides = (rows.where(has_direction(size)) for rows in (materialize(encoded, "questions"), index))
-    tile_rows = min(VALUES_PER_TILE // size + 1, TILE_ROWS)
+    tile_rows = rows_per_tile(size)
     found = exact_search(*sides, RESCORED_MATCHES if scorer else matches, min_score, tile_rows=tile_rows, rounded=True)
     found = found.join(index.select("entry_id", *COLUMN_KEY, F.col("content").alias("passage")), "entry_id")
     if scorer:
@@ -144,6 +152,57 @@ def search_catalog(
     return {"matches": kept, "questions": warehouse["question_contexts"].replace(contexts)}
 
 
+def build_search_index(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    metric: str = "cosine",
+    size: int = CATALOG_VECTOR_SIZE,
+    cell_entries: int = IndexSettings.cell_entries,
+    updated_before: datetime | None = None,
+) -> Report:
+    """Store the curated catalog's vectors, optionally only the older ones, as the index that `search_index` asks."""
+    entries = catalog.current_entries(inputs.catalog("stored"))
+    if updated_before:
+        entries = entries.where(F.col("updated_at") < instant(updated_before))
+    index = catalog_index(warehouse)
+    return _index_report(index, index.build(_indexed(entries), IndexSettings(size, metric, cell_entries)))
+
+
+def sync_search_index(inputs: Inputs, warehouse: Warehouse) -> Report:
+    """Bring the stored index in line with the catalog: every curated column that still exists, with its live type.
+
+    Only the parts of the index that hold a changed entry are written, and they take effect together.
+    """
+    stored, live = (catalog.current_entries(inputs.catalog(origin)) for origin in ("stored", "live"))
+    schema = live.select(*COLUMN_KEY, *catalog.SCHEMA_FIELDS)
+    entries, index = stored.drop(*catalog.SCHEMA_FIELDS).join(schema, list(COLUMN_KEY)), catalog_index(warehouse)
+    return _index_report(index, index.sync(_indexed(entries)))
+
+
+def search_index(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    matches: int = 8,
+    min_score: float = 0.7,
+    where: str = "true",
+    question_ids: Sequence[int] = (),
+) -> Report:
+    """Replace `index_matches` with the best entries of the stored index for some questions, or for all.
+
+    `where` is a condition in SQL on the catalog's columns, such as "column_type = 'INT64'". Euclidean scores are
+    negated distances.
+    """
+    questions = inputs.workspace("question").withColumnRenamed("document_id", "question_id")
+    if question_ids:
+        questions = questions.where(F.col("question_id").isin(*question_ids))
+    found = catalog_index(warehouse).search(questions, matches, min_score, F.expr(where))
+    return {"matches": warehouse["index_matches"].replace(found.withColumnRenamed("entry_id", "catalog_id"))}
+
+
+def catalog_index(warehouse: Warehouse) -> VectorIndex:
+    return VectorIndex(warehouse.spark, warehouse.index_path("catalog"))
+
+
 def stored_column_vectors(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """`column_vectors`, or the vectors that came with the catalog if no job has written it yet."""
     entries = catalog.current_entries(inputs.catalog("stored")).dropna(subset="embedding")
@@ -225,6 +284,15 @@ def searchable(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     return questions.where(has_direction(CATALOG_VECTOR_SIZE)), entries.where(has_direction(CATALOG_VECTOR_SIZE))
 
 
+def _indexed(entries: DataFrame) -> DataFrame:
+    return entries.select(F.col("catalog_id").alias("entry_id"), *catalog.CATALOG_COLUMNS, "embedding")
+
+
+def _index_report(index: VectorIndex, changes: Report) -> Report:
+    """The counts of the changes, and as the DataFrame `namespaces` the entries that each one has now."""
+    return {**changes, "namespaces": index.entries().groupBy("index_space").agg(F.count("*").alias("entries"))}
+
+
 def _question_texts(inputs: Inputs, *more: str) -> DataFrame:
     return inputs.workspace("question").select("document_id", "body", *more).toDF("question_id", "question", *more)
 
@@ -266,8 +334,14 @@ def _refresh_catalog(
         vectors_before=before,
         vectors_after=warehouse["column_vectors"].read(),
     )
-    warehouse["catalog_refresh"].replace(summary.where(_is_of(table)))
-    counts = warehouse["catalog_refresh"].read().drop("related_table", "up_to_date")
+    report = warehouse["catalog_refresh"]
+    others = delete_where(report.read_or(summary.limit(0)), _is_of(table))
+    report.replace(others.unionByName(summary.where(_is_of(table))))
+    return _totals(report.read().where(_is_of(table)))
+
+
+def _totals(summary: DataFrame) -> Report:
+    counts = summary.drop("related_table", "up_to_date")
     return counts.agg(*(total(name).alias(name) for name in counts.columns)).first().asDict()
 
 

@@ -1,10 +1,11 @@
 """The catalog's changes, the searchable documents, and the matches for analysts' questions."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gamesift.operators.frames import union_all
 from gamesift.operators.retrieval import context
 from gamesift.operators.retrieval.catalog import COLUMN_KEY, CURATED_DEFAULTS, SCHEMA_FIELDS
 from gamesift.operators.retrieval.documents import overlapping_chunks
@@ -96,6 +97,22 @@ def similarity_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.withColumnRenamed("entry_id", "catalog_id")
 
 
+def vector_index_run(
+    spark: SparkSession, data_dir: str, *, built_before: datetime = datetime(2025, 11, 1, tzinfo=UTC)
+) -> DataFrame:
+    """The stored index's matches when built from the older entries, when synced, and among numeric columns only."""
+    inputs, warehouse = trial_run(spark, data_dir)
+
+    def search(name: str, **options) -> DataFrame:
+        jobs.search_index(inputs, warehouse, **options)
+        return warehouse["index_matches"].read().select(F.lit(name).alias("search_name"), "*")
+
+    jobs.build_search_index(inputs, warehouse, updated_before=built_before)
+    built = search("built")
+    jobs.sync_search_index(inputs, warehouse)
+    return union_all([built, search("synced"), search("filtered", where="column_type IN ('INT64', 'FLOAT64')")])
+
+
 def rerank_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most relevant of each question's ten nearest catalog entries, counting shared words as well."""
     questions, entries = jobs.searchable(Inputs(spark, data_dir))

@@ -12,9 +12,11 @@ from gamesift.operators.retrieval.embedding import embed, word_counts
 from gamesift.operators.retrieval.kernels import nearest_in_tile
 from gamesift.plans.expected import expected_sql
 from gamesift.plans.retrieval import jobs, queries
+from gamesift.plans.steps import StepsFailed
 from gamesift.sources.inputs import Inputs
 from tests.builders import at, tuples, values
 from tests.compare import rows_of, run_sql
+from tests.scans import changed_partitions, files_by_partition
 
 RUN_TIME = at("2026-01-20")
 
@@ -254,3 +256,28 @@ def test_a_question_finds_a_newly_indexed_column_and_a_scorer_can_overrule(make_
     jobs.search_catalog(inputs, warehouse, 8, 0.1, word_counts(500), lambda _, texts: ["age" in text for text in texts])
     (answer,) = values(warehouse["question_contexts"].read(), "context")
     assert answer.startswith("[Context 1 - Source: t, Section: age")
+
+
+def test_a_failing_table_spares_the_others_and_is_later_synced_without_touching_them(make_inputs, warehouse):
+    sides = {"stored": {"column_type": "INT64", "embedding": [1.0, 0.0]}, "live": {"column_type": "STRING"}}
+    rows = [
+        {"origin": origin, "related_table": table, "column_name": "c", "column_description": "text", **fields}
+        for table in ("first", "broken", "last")
+        for origin, fields in sides.items()
+    ]
+    inputs = make_inputs(column_catalog=[{"catalog_id": id_, **row} for id_, row in enumerate(rows)])
+
+    def choosy(texts):
+        return [[0, 1] for text in texts if "broken" not in text]
+
+    with pytest.raises(StepsFailed) as failure:
+        jobs.refresh_catalog(inputs, warehouse, RUN_TIME, encoder=choosy)
+    report = failure.value.report
+    assert [name for name, outcome in report.items() if not outcome["succeeded"]] == ["table broken"]
+    assert report["totals"]["result"]["vectors_embedded"] == 2
+
+    tables = [warehouse["column_catalog"], warehouse["column_vectors"]]
+    before = list(map(files_by_partition, tables))
+    jobs.refresh_catalog(inputs, warehouse, RUN_TIME, "broken", encoder=lambda texts: [[0, 1]] * len(texts))
+    assert [(len(files), len(changed_partitions(table, files))) for table, files in zip(tables, before)] == [(3, 1)] * 2
+    assert values(warehouse["catalog_refresh"].read(), "columns_updated") == [1, 1, 1]
