@@ -12,6 +12,7 @@ QUERIES = all_queries()
 STATED_IN_SQL = [name for name in QUERIES if name in FILES]
 # These have open or approximate results, and tests of their own.
 TESTED_OTHERWISE = {
+    "active_user_ranges_run",
     "active_users_approx",
     "build_cohort_cube",
     "cohort_marker_batches",
@@ -20,6 +21,7 @@ TESTED_OTHERWISE = {
     "profile_columns_approx",
     "rerank_matches",
     "similarity_search_approx",
+    "vector_index_run",
 }
 # Their jobs read back counts, tables or settings that are missing when there is no input.
 SENSITIVE_TO_EMPTY_INPUT = (
@@ -30,6 +32,8 @@ SENSITIVE_TO_EMPTY_INPUT = (
     "erase_user_events",
     "erasure_completion_run",
     "erasure_intake_run",
+    "event_export_catch_up",
+    "event_store_run",
     "nightly_metrics_refresh",
     "onboarding_report",
     "poll_distinct_user_alerts",
@@ -38,6 +42,8 @@ SENSITIVE_TO_EMPTY_INPUT = (
     "rollup_refresh_run",
     "similarity_search_approx",
     "stream_alert_cooldown",
+    "stream_temporary_users",
+    "vector_index_run",
 )
 
 
