@@ -51,15 +51,20 @@ class QualityModel:
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, settings: NetworkSettings = NetworkSettings()
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 50_000,
+    settings: NetworkSettings = NetworkSettings(),
+    word_vectors: WordVectors | None = None,
 ) -> QualityModel:
     """Learn word vectors from all documents, and the network from at most `max_examples` labelled ones.
 
     `labels` has `doc_id` and `quality`, which is 1 for good and 0 for junk. Other values, null ids and ids without
     a document are ignored, and the labels of a repeated id are averaged. The examples are chosen by a hash of
-    their key, and only their pooled vectors are collected.
+    their key, and only their pooled vectors are collected. For another vocabulary or width than the standard one,
+    pass the `word_vectors` of `learn_word_vectors`.
     """
-    word_vectors = learn_word_vectors(docs)
+    word_vectors = word_vectors or learn_word_vectors(docs)
     texts = keyed_texts(docs)
     verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
     labelled = texts.select(*KEY).distinct().join(verdicts, "doc_id")

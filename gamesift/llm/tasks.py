@@ -42,6 +42,17 @@ def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], sche
     return map_partitions(rows, lambda batches: map(work, batches), schema)
 
 
+def in_groups(batches: Batches, key: Sequence[str]) -> Iterator[tuple[list, Batches]]:
+    """Each stretch of rows with the same key, as that key and the slices of batches that hold it."""
+
+    def slices() -> Batches:
+        for batch in batches:
+            starts = np.flatnonzero(changes(*(np.asarray(batch[name]) for name in key))).tolist()
+            yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+    return groupby(slices(), lambda rows: [rows[name][0].as_py() for name in key])
+
+
 def visit_groups(
     residents: DataFrame,
     visitors: DataFrame,
@@ -56,14 +67,9 @@ def visit_groups(
     """
     order = [*key, "is_visitor"]
 
-    def runs(batches: Batches) -> Batches:
-        for batch in batches:
-            starts = np.flatnonzero(changes(*(np.asarray(batch[name]) for name in order))).tolist()
-            yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
-
     def visit(batches: Batches) -> Iterator[Columns]:
         home, held = None, None
-        for (*group, is_visitor), parts in groupby(runs(batches), lambda run: [run[name][0].as_py() for name in order]):
+        for (*group, is_visitor), parts in in_groups(batches, order):
             if not is_visitor:
                 home, held = group, pa.concat_batches(list(parts))
             elif group == home:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gamesift.llm.arrays import Ragged, changes
 from gamesift.llm.documents import keyed_texts
 from gamesift.llm.tasks import Batches, sum_matrices, workspace
-from gamesift.llm.words import Words, count_words, frequent_words, positions_in, split_words
+from gamesift.llm.words import Words, count_words, frequent_words, listed_positions, split_words
 
 # The kinds of byte in a word's shape. All other ASCII bytes are one more kind.
 BYTE_KINDS = (
@@ -108,5 +108,5 @@ def _terms(words: Words, vocabulary: pa.Array) -> Ragged:
     first, last = spelled.offsets[:-1], spelled.offsets[1:] - 1
     traits = [kinds[spelled.values[place]] for place in (first, (first + last + 1) // 2, last)]
     shapes = np.ravel_multi_index([*traits, np.digitize(spelled.lengths, LENGTH_BANDS)], SHAPES)
-    listed = positions_in(words.distinct, vocabulary)
+    listed = listed_positions(words.distinct, vocabulary)
     return words.codes.look_up(np.where(listed >= 0, listed, len(vocabulary) + shapes))

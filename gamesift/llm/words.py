@@ -1,5 +1,6 @@
 """Splitting texts into words, and counting the words of a corpus."""
 
+import hashlib
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -64,15 +65,27 @@ def count_words(texts: DataFrame, lower: bool = True) -> DataFrame:
 
 
 def frequent_words(counts: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray]:
-    """Up to `limit` short words and their counts, most frequent first.
+    """The `limit` most frequent words, of equals the first in byte order, and their counts.
 
-    The words are taken in whole narrow bands of frequency. A histogram of the bands tells where to stop, whereas a
-    plain top-k would send k words of every partition to one task.
+    A histogram of narrow bands of frequency tells which band the limit falls in. Only that one needs a top-k, which
+    sends k words of every partition to one task. A long word is listed as a space, its digest and its last two bytes.
     """
-    short = counts.where(F.length("word") <= MAX_LISTED_WORD_BYTES)
-    band = F.floor(F.log2("count") * BANDS_PER_DOUBLING)
-    histogram = sorted(short.groupBy(band).count().collect(), reverse=True)
-    totals = accumulate(words for _, words in histogram)
-    bands = [number for (number, _), total in zip(histogram, totals) if total <= limit]
-    chosen = short.where(band.isin(bands)).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    return chosen["word"].combine_chunks(), np.asarray(chosen["count"])
+    word, band = F.col("word"), F.floor(F.log2("count") * BANDS_PER_DOUBLING)
+    abridged = F.concat(F.lit(b" "), F.unhex(F.md5(word)), F.substring(word, -2, 2))
+    counts = counts.withColumn("word", F.when(F.length(word) > MAX_LISTED_WORD_BYTES, abridged).otherwise(word))
+    histogram = sorted(counts.groupBy(band).count().collect(), reverse=True)
+    totals = [total for total in accumulate(words for _, words in histogram) if total <= limit]
+    bands = [number for number, _ in histogram]
+    divided = counts.where(band.isin(bands[len(totals) : len(totals) + 1])).orderBy(F.desc("count"), word)
+    chosen = counts.where(band.isin(bands[: len(totals)])).union(divided.limit(limit - max(totals, default=0)))
+    listed = chosen.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    return listed["word"].combine_chunks(), np.asarray(listed["count"])
+
+
+def listed_positions(words: pa.Array, listed: pa.Array) -> np.ndarray:
+    """Where each word stands among the `frequent_words`, or -1."""
+    positions = positions_in(words, listed).copy()
+    if len(long := np.flatnonzero(np.asarray(pc.binary_length(words)) > MAX_LISTED_WORD_BYTES)):
+        abridged = [b" " + hashlib.md5(word).digest() + word[-2:] for word in words.take(long).to_pylist()]
+        positions[long] = positions_in(pa.array(abridged), listed)
+    return positions

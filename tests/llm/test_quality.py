@@ -53,6 +53,19 @@ def test_odd_rows_and_labels_get_defined_scores(spark, fine_grained):
     assert bag(model.keep_good(documents(spark, unseen))) == with_clashing(row for row in unseen if row[0] % 3)
 
 
+def test_a_score_is_the_network_applied_to_the_mean_word_vector_and_the_repetition(spark):
+    rows = [(number, prose(number, 30, vocabulary=4 + 8 * (number % 2))) for number in range(60)]
+    labels = literal_frame(spark, [(number, number % 2) for number in range(60)], LABELS)
+    learned = learn_word_vectors(documents(spark, rows), vocabulary=12, min_count=1, dimensions=8)
+    model = train_quality_model(documents(spark, rows), labels, word_vectors=learned)
+    words, vectors = "w1 w1 w9 w2 w1".split(), dict(zip(learned.words.to_pylist(), learned.vectors))
+    pooled = [*np.mean([vectors[word.encode()] for word in words], axis=0), 1 / 5, 2 / 5, np.log(6)]
+    network = model.network
+    hidden = np.maximum(np.append((pooled - network.center) / network.spread, 1) @ network.hidden, 0)
+    expected = 1 / (1 + np.exp(-np.append(hidden, 1) @ network.output / network.temperature))
+    assert model.score(documents(spark, [(1, " ".join(words))])).first().score == pytest.approx(expected, abs=1e-9)
+
+
 def test_without_examples_only_texts_without_words_are_rejected(spark):
     model = train_quality_model(documents(spark, []), literal_frame(spark, [], LABELS))
     assert model.score(documents(spark, [])).isEmpty()
