@@ -6,6 +6,8 @@ words are classed by their last two bytes. Within a class, words share the proba
 one more share goes to the unseen word. So probabilities sum to one over the whole vocabulary, however large it is.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -14,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamesift.llm.arrays import Ragged
-from gamesift.llm.documents import keyed_texts
+from gamesift.llm.arrays import Ragged, offsets_of
+from gamesift.llm.documents import KEY, keyed_texts
 from gamesift.llm.log_bilinear import LogBilinear
-from gamesift.llm.tasks import Batches, Columns, map_batches, sum_matrices, workspace
-from gamesift.llm.words import Words, count_words, frequent_words, positions_in, split_words
+from gamesift.llm.tasks import Batches, Columns, in_groups, map_batches, sum_matrices, workspace
+from gamesift.llm.words import Words, count_words, frequent_words, listed_positions, split_words
 from gamesift.sources.scratch import materialize
 
 SMOOTHING = 0.1
@@ -26,6 +28,7 @@ END = 0
 ENDING_CLASSES = 509
 # Adagrad starts from this sum of squares, so that a class seen once or twice hardly moves.
 INITIAL_SQUARES = 1.0
+SHUFFLED_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -40,6 +43,7 @@ class TrainingSettings:
     minibatch: int = 1024
     learning_rate: float = 0.1
     rounds: int = 4
+    shard_tokens: int = 1 << 20
     seed: int = 0
 
 
@@ -108,11 +112,12 @@ class LanguageModel:
 def train_language_model(docs: DataFrame, settings: TrainingSettings = TrainingSettings()) -> LanguageModel:
     """Count and learn from every token of every row, repeated rows included.
 
-    The texts are dealt into rounds. In each round, every task continues from the current weights on its own texts,
-    and the results are averaged by tokens. The counts are exact; the weights depend slightly on how the input is
-    partitioned. Without any text, all classes are equally likely.
+    A hash deals the texts into rounds, and within those into shards of about `shard_tokens`, and puts them in order.
+    Every shard continues from the weights and the Adagrad state of the last round. Each weight then moves by the mean
+    of the shards' steps, weighted by the gradient that they saw of it. So the model depends on the rows alone, not on
+    their partitions or the cluster. Without any text, all classes are equally likely.
     """
-    texts = keyed_texts(docs).select("fingerprint", "text")
+    texts = keyed_texts(docs).select(F.shiftrightunsigned(F.xxhash64(*KEY), 1).alias("lot"), "text")
     with workspace(docs.sparkSession, "training"):
         counts = materialize(count_words(texts), "word-counts")
         ends = texts.count()
@@ -120,12 +125,17 @@ def train_language_model(docs: DataFrame, settings: TrainingSettings = TrainingS
         classes = _form_classes(counts, ends, settings)
         prior = classes.masses / classes.masses.sum()
         network = LogBilinear.untrained(prior, settings.context, settings.dimensions, settings.seed)
-        lines, width = network.weights.shape
+        squares = np.full_like(network.weights, INITIAL_SQUARES)
+        shards = max(math.ceil((words + ends) / (settings.rounds * settings.shard_tokens)), 1)
+        dealt = texts.withColumn("shard", F.expr(f"int(lot div {settings.rounds} % {shards})"))
         for number in range(settings.rounds):
-            share = texts.where(F.pmod("fingerprint", F.lit(settings.rounds)) == number)
-            total = sum_matrices(share, partial(_train_task, classes, network, settings, number), (lines + 1, width))
-            if total[-1, 0]:
-                network = replace(network, weights=(total[:-1] / total[-1]).astype(np.float32))
+            share = dealt.where(F.col("lot") % settings.rounds == number).repartitionById(shards, "shard")
+            train = partial(_train_shards, classes, network, squares, settings)
+            sums = sum_matrices(share.sortWithinPartitions("shard", "lot"), train, np.tile(squares, (3, 1)).shape)
+            seen, steps, gained = np.split(sums, 3)
+            seen[seen == 0] = 1
+            network = replace(network, weights=(network.weights + steps / seen).astype(np.float32))
+            squares = (squares + gained / seen).astype(np.float32)
     return LanguageModel(counts, words + ends, distinct + min(ends, 1), classes, network.tabulated())
 
 
@@ -142,36 +152,55 @@ def _form_classes(counts: DataFrame, ends: int, settings: TrainingSettings) -> _
     return _Classes(words, frequencies, masses, settings.context)
 
 
-def _train_task(
-    classes: _Classes, network: LogBilinear, settings: TrainingSettings, round_number: int, batches: Batches
+def _train_shards(
+    classes: _Classes, network: LogBilinear, squares: np.ndarray, settings: TrainingSettings, batches: Batches
 ) -> np.ndarray:
-    """One pass of Adagrad. Returns the new weights and a line of ones, multiplied by the number of tokens."""
-    weights = network.weights.copy()
-    network = replace(network, weights=weights)
-    squares, spare = np.full_like(weights, INITIAL_SQUARES), np.empty_like(weights)
-    rate = settings.learning_rate / (1 + round_number)
+    """Sums over a task's shards, stacked: the squared gradients, and the steps and squares weighted by them."""
+    sums = np.zeros((3, *squares.shape))
+    for _, shard in in_groups(batches, ["shard"]):
+        own, own_squares = replace(network, weights=network.weights.copy()), squares.copy()
+        for texts in _even_chunks(shard):
+            _descend(classes, own, own_squares, settings, texts)
+        seen = (own_squares - squares).astype(float)
+        sums += seen, seen * (own.weights - network.weights), seen * seen
+    return np.vstack(sums)
+
+
+def _even_chunks(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Recut the texts by their running size, which does not depend on where Spark ends a batch."""
+
+    def numbered() -> Batches:
+        before = 0
+        for batch in batches:
+            *starts, before = before + offsets_of(Ragged.of_bytes(batch["text"]).lengths + 1)
+            yield batch.append_column("chunk", pa.array(np.floor_divide(starts, SHUFFLED_BYTES)))
+
+    return (pa.concat_batches(list(parts)) for _, parts in in_groups(numbered(), ["chunk"]))
+
+
+def _descend(
+    classes: _Classes, network: LogBilinear, squares: np.ndarray, settings: TrainingSettings, texts: pa.RecordBatch
+) -> None:
+    """One pass of Adagrad over the texts' tokens in random order, which changes the weights and squares in place."""
+    weights, spare = network.weights, np.empty_like(squares)
     cumulative_masses = np.cumsum(classes.masses)
-    seen = 0
-    for batch in batches:
-        random = np.random.default_rng([settings.seed, batch["fingerprint"][0].as_py() % 2**64])
-        words = split_words(batch["text"])
-        histories, tokens = classes.events(words, positions_in(words.distinct, classes.words[: settings.own_classes]))
-        order = random.permutation(len(histories))
-        for start in range(0, len(order), settings.minibatch):
-            chosen = order[start : start + settings.minibatch]
-            noise = np.searchsorted(cumulative_masses, random.random(settings.noise_samples) * cumulative_masses[-1])
-            gradient = network.noise_contrast_gradient(histories[chosen], tokens.values[chosen], noise)
-            squares += np.square(gradient, out=spare)
-            gradient /= np.sqrt(squares, out=spare)
-            weights += np.multiply(gradient, rate, out=spare)
-        seen += len(order)
-    return seen * np.vstack([weights, np.ones(settings.dimensions)])
+    random = np.random.default_rng([settings.seed, texts["lot"][0].as_py()])
+    words = split_words(texts["text"])
+    histories, tokens = classes.events(words, listed_positions(words.distinct, classes.words[: settings.own_classes]))
+    order = random.permutation(len(histories))
+    for start in range(0, len(order), settings.minibatch):
+        chosen = order[start : start + settings.minibatch]
+        noise = np.searchsorted(cumulative_masses, random.random(settings.noise_samples) * cumulative_masses[-1])
+        gradient = network.noise_contrast_gradient(histories[chosen], tokens.values[chosen], noise)
+        squares += np.square(gradient, out=spare)
+        gradient /= np.sqrt(squares, out=spare)
+        weights += np.multiply(gradient, settings.learning_rate, out=spare)
 
 
 def _score_batch(classes: _Classes, network: LogBilinear, batch: pa.RecordBatch) -> Columns:
     """Score the texts as if the words that are not listed had never been seen, and return those words as `rare`."""
     words = split_words(batch["text"])
-    listed = positions_in(words.distinct, classes.words)
+    listed = listed_positions(words.distinct, classes.words)
     histories, tokens = classes.events(words, listed)
     log_shares = network.log_probabilities(histories, tokens.values) - np.log(classes.masses)[tokens.values]
     log_counts = np.log10(np.append(classes.counts, 0)[listed] + SMOOTHING)

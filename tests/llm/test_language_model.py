@@ -4,11 +4,14 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gamesift.llm.language_model import ENDING_CLASSES, TrainingSettings, train_language_model
 from gamesift.llm.log_bilinear import LogBilinear
 from gamesift.llm.queries import language_model_scores
+from gamesift.llm.words import frequent_words, listed_positions
+from gamesift.operators.frames import literal_frame
 from tests.llm.corpus import documents, lower_words, odd_rows, prose
 
 SMALL = TrainingSettings(own_classes=30, listed_words=60, minibatch=64, rounds=2)
@@ -90,6 +93,45 @@ def test_the_model_learns_word_order(spark):
     assert ordered.perplexity < 2 < 20 < shuffled.perplexity
 
 
+def test_the_model_does_not_depend_on_the_partitions_or_batches_of_its_input(spark, request):
+    rows = [(number, prose(number, 60, vocabulary=5 + number % 50)) for number in range(400)]
+    settings = replace(SMALL, shard_tokens=3000)
+    whole = train_language_model(documents(spark, rows, 1), settings).network.weights
+    request.getfixturevalue("fine_grained")
+    scattered = train_language_model(documents(spark, rows[::-1], 32), settings).network.weights
+    assert scattered == pytest.approx(whole, abs=1e-4)
+
+
+def test_a_score_is_the_networks_softmax_times_each_words_share_of_its_class(spark):
+    training = [(number, prose(number, 40, vocabulary=150)) for number in range(100)]
+    model = train_language_model(documents(spark, training), SMALL)
+    counts = Counter(token for _, text in training for token in (*lower_words(text), None))
+    own = sorted(filter(None, counts), key=lambda word: (-counts[word], word))[: SMALL.own_classes]
+
+    def class_of(token: bytes | None) -> int:
+        if token in own:
+            return 1 + ENDING_CLASSES + own.index(token)
+        return 0 if token is None else 1 + int.from_bytes(token[-2:]) % ENDING_CLASSES
+
+    masses = np.bincount(list(map(class_of, counts)), np.add(list(counts.values()), 0.1))
+    masses[1 : 1 + ENDING_CLASSES] += 0.1
+    sources, targets, positions = np.split(model.network.weights.astype(float), [len(masses), 2 * len(masses)])
+    text, history, expected = f"{prose(7, 30, vocabulary=150)} unseen", [0, 0], 0.0
+    for token in (*lower_words(text), None):
+        odds = masses * np.exp(targets @ np.append(1, (sources[history].ravel() @ positions)[1:]))
+        history = [class_of(token), history[0]]
+        expected += math.log10(odds[history[0]] / odds.sum() * (counts[token] + 0.1) / masses[history[0]])
+    assert model.score(documents(spark, [(1, text)])).first().score == pytest.approx(expected, rel=1e-5)
+
+
+def test_the_vocabulary_is_cut_within_a_tie_and_may_hold_long_words(spark):
+    words = [b"z" * 5000, *(b"w%02d" % number for number in range(20))]
+    counts = literal_frame(spark, zip(words, [99] + [7] * 20), "word binary, count long").repartition(3)
+    listed, frequencies = frequent_words(counts, 6)
+    assert frequencies.tolist() == [99] + [7] * 5
+    assert listed_positions(pa.array([*words[:7], b"z" * 4999]), listed).tolist() == [0, 1, 2, 3, 4, 5, -1, -1]
+
+
 def test_a_model_of_nothing_still_scores(spark):
     model = train_language_model(documents(spark, []), SMALL)
     assert model.score(documents(spark, [])).isEmpty()
