@@ -5,12 +5,11 @@ length, and all bytes of a repeat go. No machine could sort all suffixes of a co
 
 1. Equal windows have the same anchor, so the suffixes of each anchor can be sorted on their own. Consecutive windows
    with one anchor form a run and travel as one row. Runs whose anchor occurs once hold no repeat and stay behind.
-2. Equal runs would be ties in suffix order from end to end. They are folded into their first before any text moves,
-   so a passage with a million copies is sorted once.
-3. The remaining suffixes of each anchor are sorted, and their longest previous factors tell which windows are first
-   occurrences. An anchor with too many runs for one task has its windows dealt out singly.
+2. The suffixes of each anchor are sorted, and their longest previous factors tell which windows are repeats.
+3. An anchor with too many runs for one task is sorted in blocks. The windows that are first in their block then meet
+   their equals from the other blocks in further rounds of sorting, so a passage may have any number of copies.
 
-Runs are taken as equal if their anchors and their 64-bit hashes are. All other comparisons are of the bytes.
+Only later copies of an entire text are found without sorting, by a digest of the text.
 """
 
 from collections.abc import Iterator
@@ -23,16 +22,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamesift.llm.arrays import Ragged, bounded_slices, changes, hash_spans, merge_spans, ranges
-from gamesift.llm.documents import KEY, beside, earliest, keyed_texts, per_row
+from gamesift.llm.documents import KEY, beside, keyed_texts, per_row
 from gamesift.llm.suffixes import anchor_changes, longest_previous_factors
 from gamesift.llm.tasks import Batches, Columns, map_batches, map_partitions, workspace
-from gamesift.sources.scratch import materialize
+from gamesift.operators.frames import union_all
+from gamesift.sources.scratch import Workspace, materialize
 
 MIN_BYTES = 100
 RUNS_PER_GROUP = 4096
 WINDOWS_PER_BLOCK = 1 << 16
 
 _PLACE = "doc_id long, fingerprint long, start long, windows long"
+_PIECES = f"{_PLACE}, group long, block long, blocks long, text binary"
 _SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -69,52 +70,63 @@ def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
 def _find_spans(texts: DataFrame, length: int, runs_per_group: int) -> DataFrame:
     """The key and `spans` of each document that holds a repeat."""
-    if length < 8:
-        raise ValueError("min_bytes must be at least 8")
-    runs = map_partitions(texts, partial(_runs, length), f"{_PLACE}, extent long, anchor long, digest long")
+    if length < 8 or runs_per_group < 2:
+        raise ValueError("min_bytes must be at least 8, and a group must hold at least two runs")
+    runs = map_partitions(texts, partial(_runs, length), f"{_PLACE}, anchor long, recurs boolean")
     with workspace(texts.sparkSession, "repeats") as work:
-        recurs = (F.count("*") > 1) | F.bool_or(F.col("extent") > F.col("windows"))
-        shared = work.keep(runs.groupBy("anchor").agg(recurs.alias("recurs")).where("recurs"), "anchors")
+        copies = work.keep(_later_copies(texts, length, work), "copies")
+        shared = work.keep(_recurring_anchors(runs).select("anchor"), "anchors")
         suspects = work.keep(runs.join(shared, "anchor", "left_semi"), "suspects")
-        distinct = work.keep(_first_of_each(suspects, "anchor", "digest").drop("digest"), "distinct")
+        suspects = _keyed(suspects).join(_keyed(copies), "key", "left_anti")
         # Spark splits a skewed join only if neither side is an aggregate that is still to be computed.
-        rivals = work.keep(distinct.groupBy("anchor").agg(F.count("*").alias("rivals")), "counts")
-        distinct = work.keep(distinct.join(rivals, "anchor"), "rivals")
-
-        run = F.struct("anchor", "start", "windows", (F.col("rivals") > runs_per_group).alias("crowded"))
-        wanted = distinct.where(F.col("rivals") > 1).groupBy(*KEY).agg(F.collect_list(run).alias("runs"))
-        fetched = per_row(texts, wanted).where(F.col("runs").isNotNull())
-        pieces = map_partitions(fetched, partial(_pieces, length), f"{_PLACE}, group long, text binary")
-        grouped = _first_of_each(pieces, "group", "text").repartition("group").sortWithinPartitions("group")
-        originals = work.keep(map_partitions(grouped, partial(_first_occurrences, length), _PLACE), "originals")
-
-        unrivaled = distinct.where(F.col("rivals") == 1).select(originals.columns)
-        edges = _edges_of_difference(suspects.withColumn("windows", F.col("extent")), originals.union(unrivaled))
-        spans = map_batches(edges, partial(_spans, length), f"doc_id long, fingerprint long, spans {_SPANS}")
+        rivals = work.keep(_recurring_anchors(suspects), "rivals")
+
+        blocks = F.ceil(F.col("runs") / runs_per_group)
+        run = F.struct("start", "windows", "anchor", F.pmod(F.xxhash64("key", "start"), blocks), blocks)
+        wanted = work.keep(suspects.join(rivals, "anchor").groupBy("key").agg(F.collect_set(run).alias("runs")), "runs")
+        fetched = _keyed(texts).join(wanted, "key").dropDuplicates(["key"]).select("key.*", "text", "runs")
+        pieces = map_partitions(fetched, partial(_pieces, length), _PIECES)
+        repeats = union_all([copies, *_sort_in_rounds(pieces, length, runs_per_group, work)])
+
+        stretches = repeats.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "windows"))).alias("runs"))
+        spans = map_batches(stretches, partial(_spans, length), f"doc_id long, fingerprint long, spans {_SPANS}")
         return materialize(spans, "repeated-spans")
 
 
-def _first_of_each(runs: DataFrame, *content: str) -> DataFrame:
-    first = earliest("fingerprint", "start", "windows")
-    return runs.groupBy(*content).agg(first.alias("first")).select(*content, "first.*")
+def _later_copies(texts: DataFrame, length: int, work: Workspace) -> DataFrame:
+    """All windows, as one run, of each document whose entire text an earlier one has."""
+    windows = (F.length("text") - length + 1).cast("long").alias("windows")
+    described = texts.select(*KEY, F.lit(0).cast("long").alias("start"), windows, F.md5("text").alias("digest"))
+    described = work.keep(described.where(F.col("windows") > 0).distinct(), "texts")
+    firsts = work.keep(described.groupBy("digest").agg(F.min("doc_id").alias("first_id")), "firsts")
+    is_later = ~F.col("doc_id").eqNullSafe(F.col("first_id"))
+    return described.join(firsts, "digest").where(is_later).drop("digest", "first_id")
+
 
+def _recurring_anchors(runs: DataFrame) -> DataFrame:
+    counted = runs.groupBy("anchor").agg(F.count("*").alias("runs"), F.bool_or("recurs").alias("recurs"))
+    return counted.where((F.col("runs") > 1) | F.col("recurs")).drop("recurs")
 
-def _edges_of_difference(suspects: DataFrame, originals: DataFrame) -> DataFrame:
-    """Per document, the sorted `edges` at which windows that are suspects but no originals begin and end in turn."""
 
-    def marks(runs: DataFrame, opening: int, closing: int) -> DataFrame:
-        edges = F.stack(F.lit(2), "start", F.lit(opening), F.col("start") + F.col("windows"), F.lit(closing))
-        return runs.select(*KEY, edges.alias("edge", "mark"))
+def _keyed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("key", F.struct(*KEY)).drop(*KEY)
 
-    # Marks are bits, so a repeated row counts once. Low bits begin a stretch of repeats and high bits end one.
-    marked = marks(suspects, 0b0001, 0b0100).union(marks(originals, 0b1000, 0b0010))
-    merged = marked.groupBy(*KEY, "edge").agg(F.bit_or("mark").alias("mark"))
-    begins, ends = (F.bit_count(F.col("mark").bitwiseAND(bits)) for bits in (0b0011, 0b1100))
-    return merged.where(begins != ends).groupBy(*KEY).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+
+def _sort_in_rounds(pieces: DataFrame, length: int, runs_per_group: int, work: Workspace) -> Iterator[DataFrame]:
+    """The runs of repeats that each round finds. A block hands on a window once, so many blocks can be merged."""
+    while True:
+        grouped = pieces.withColumn("group", F.xxhash64("group", "block")).repartition("group")
+        outcomes = map_partitions(grouped.sortWithinPartitions("group"), partial(_sort_suffixes, length), _PIECES)
+        outcomes = work.keep(outcomes, "sorted")
+        yield outcomes.where(F.isnull("text")).select(*KEY, "start", "windows")
+        merged = {"block": F.floor(F.col("block") / runs_per_group), "blocks": F.ceil(F.col("blocks") / runs_per_group)}
+        pieces = outcomes.where(F.isnotnull("text")).withColumns(merged)
+        if pieces.isEmpty():
+            return
 
 
 def _runs(length: int, batches: Batches) -> Iterator[Columns]:
-    """The runs of all texts. In a text like 'ababab', equal runs follow each other; `extent` covers them all."""
+    """The runs of all texts. In a text like 'ababab' the anchor `recurs` within a run, whose size is bounded."""
     for batch in batches:
         texts = Ragged.of_bytes(batch["text"])
         limits = np.maximum(texts.offsets[1:] - length + 1, texts.offsets[:-1])
@@ -129,51 +141,57 @@ def _runs(length: int, batches: Batches) -> Iterator[Columns]:
             whole = (windows > 0) & (base + starts < limits[owners])
             starts, windows, owners = starts[whole], windows[whole], owners[whole]
             anchors = anchors[np.searchsorted(moves, starts, "right") - 1]
-            digests = hash_spans(block, starts, starts + windows + length - 1)
-            first = np.flatnonzero(changes(owners, digests))
+            first = np.flatnonzero(changes(owners, anchors, starts // length))
             yield {
                 **_keys(batch, owners[first]),
                 "start": (base + starts - texts.offsets[owners])[first],
-                "windows": windows[first],
-                "extent": np.add.reduceat(windows, first),
+                "windows": np.add.reduceat(windows, first),
                 "anchor": anchors[first],
-                "digest": digests[first],
+                "recurs": np.diff(first, append=len(starts)) > 1,
             }
 
 
 def _pieces(length: int, batches: Batches) -> Iterator[Columns]:
-    """Cut the wanted runs out of the texts. Those of a crowded anchor become single windows, grouped by own hash."""
+    """Cut the wanted runs out of the texts."""
     for batch in batches:
         texts = Ragged.of_bytes(batch["text"])
-        owners = np.asarray(pc.list_parent_indices(batch["runs"]))
-        anchors, starts, windows, crowded = map(np.asarray, batch["runs"].flatten().flatten())
-        parts = np.where(crowded, windows, 1)
-        for some in bounded_slices(parts, RUNS_PER_GROUP):
-            run = np.repeat(np.arange(some.start, some.stop), parts[some])
-            start, count = ranges(starts[some], parts[some]), np.where(crowded[run], 1, windows[run])
-            sizes = count + length - 1
-            cut = Ragged.of_lengths(texts.values[ranges(texts.offsets[owners[run]] + start, sizes)], sizes)
-            group = np.where(crowded[run], hash_spans(cut.values, cut.offsets[:-1], cut.offsets[1:]), anchors[run])
-            place = {**_keys(batch, owners[run]), "start": start, "windows": count}
-            yield {**place, "group": group, "text": cut.to_binary()}
-
-
-def _first_occurrences(length: int, batches: Batches) -> Iterator[Columns]:
-    """The stretches of windows whose longest previous factor is shorter than a window."""
+        fields = [pc.list_parent_indices(batch["runs"]), *batch["runs"].flatten().flatten()]
+        for at in range(0, len(fields[0]), RUNS_PER_GROUP):
+            owners, starts, windows, *place = (np.asarray(field[at : at + RUNS_PER_GROUP]) for field in fields)
+            cut = _cut(texts.values, texts.offsets[owners] + starts, windows + length - 1)
+            run = {**_keys(batch, owners), "start": starts, "windows": windows, "text": cut.to_binary()}
+            yield run | dict(zip(("group", "block", "blocks"), place))
+
+
+def _sort_suffixes(length: int, batches: Batches) -> Iterator[Columns]:
+    """The runs of windows whose longest previous factor is as long as a window, without their text.
+
+    Where a group is one of several blocks, each of its other windows is handed on as a piece, grouped by its hash.
+    """
     for pieces in _whole_groups(batches):
-        pieces = pieces.sort_by([(name, "ascending") for name in KEY])
+        pieces = pieces.sort_by([(name, "ascending") for name in (*KEY, "start")])
         ids = pieces["doc_id"]
         documents = np.cumsum(changes(*map(np.asarray, (ids.is_null(), ids.fill_null(0), pieces["fingerprint"]))))
         texts, windows = Ragged.of_bytes(pieces["text"]), np.asarray(pieces["windows"])
-        positions = Ragged.of_lengths(ranges(documents << 32 | np.asarray(pieces["start"]), windows), windows)
-        factors = longest_previous_factors(texts.values, ranges(texts.offsets[:-1], windows), positions.values, length)
-        new = positions.where(factors < length)
-        first = np.flatnonzero(changes(new.values - np.arange(len(new.values))))
-        yield {
-            **_keys(pieces, new.owners()[first]),
-            "start": new.values[first] & 0xFFFFFFFF,
-            "windows": np.diff(first, append=len(new.values)),
-        }
+        positions = ranges(documents << 32 | np.asarray(pieces["start"]), windows)
+        owners, suffixes = np.repeat(np.arange(len(pieces)), windows), ranges(texts.offsets[:-1], windows)
+        is_repeat = longest_previous_factors(texts.values, suffixes, positions, length) >= length
+
+        def runs_from(first: np.ndarray, counts: np.ndarray) -> Columns:
+            carried = {name: pieces[name].take(owners[first]) for name in (*KEY, "group", "block", "blocks")}
+            return {**carried, "start": positions[first] & 0xFFFFFFFF, "windows": counts, "text": pa.nulls(len(first))}
+
+        repeats = np.flatnonzero(is_repeat)
+        opening = np.flatnonzero(changes(positions[repeats] - np.arange(len(repeats))))
+        yield runs_from(repeats[opening], np.diff(opening, append=len(repeats)))
+        if len(undecided := np.flatnonzero(~is_repeat & (np.asarray(pieces["blocks"]) > 1)[owners])):
+            cut = _cut(texts.values, suffixes[undecided], np.full(len(undecided), length))
+            hashes = hash_spans(cut.values, cut.offsets[:-1], cut.offsets[1:])
+            yield runs_from(undecided, np.ones_like(undecided)) | {"group": hashes, "text": cut.to_binary()}
+
+
+def _cut(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Ragged:
+    return Ragged.of_lengths(data[ranges(starts, sizes)], sizes)
 
 
 def _whole_groups(batches: Batches) -> Batches:
@@ -190,11 +208,13 @@ def _whole_groups(batches: Batches) -> Batches:
 
 def _spans(length: int, batch: pa.RecordBatch) -> Columns:
     """Turn stretches of repeated windows into the maximal spans of bytes that they cover."""
-    spans = []
-    for edges in Ragged.of_lists(batch["edges"]):
-        first, ends = merge_spans(edges[::2], edges[1::2] + length - 1)
-        spans.append(list(zip(edges[::2][first].tolist(), ends.tolist())))
-    return {**_keys(batch, np.arange(len(batch))), "spans": spans}
+    owners = np.asarray(pc.list_parent_indices(batch["runs"]))
+    starts, windows = map(np.asarray, batch["runs"].flatten().flatten())
+    apart = owners << 32
+    first, ends = merge_spans(apart + starts, apart + starts + windows + length - 1)
+    spans = pa.StructArray.from_arrays([starts[first], ends - apart[first]], ["start", "end"])
+    offsets = np.searchsorted(owners[first], np.arange(len(batch) + 1))
+    return {**_keys(batch, np.arange(len(batch))), "spans": pa.LargeListArray.from_arrays(offsets, spans)}
 
 
 def _keys(batch: pa.RecordBatch, rows: np.ndarray) -> Columns:

@@ -15,7 +15,10 @@ def longest_previous_factors(data: np.ndarray, starts: np.ndarray, positions: np
     The suffixes begin at `starts` in the data and have at least `depth` bytes. Of all earlier suffixes, the best
     match is the nearest on one side or the other in suffix order: the previous or the next smaller position.
     """
-    order, common = suffix_array(data, starts, depth)
+    # With ties in the order of their positions, the search for a smaller one would pass them one at a time.
+    mixed = np.random.default_rng(0).permutation(len(starts))
+    order, common = suffix_array(data, starts[mixed], depth)
+    order = mixed[order]
     ordered = positions[order]
     before = _common_with_previous_smaller(ordered, common)
     after = _common_with_previous_smaller(ordered[::-1], np.append(0, common[:0:-1]))[::-1]

@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -13,8 +14,12 @@ from tests.llm.corpus import Row, bag, documents, odd_rows, prose, with_clashing
 
 
 def brute_force(rows: list[Row], length: int) -> list[tuple]:
+    def place(row: Row) -> tuple:
+        fingerprint = xxhash.xxh64_digest((row[1] or "").encode(), seed=42)
+        return row[0] is None, row[0] or 0, int.from_bytes(fingerprint, signed=True)
+
     seen, results = set(), {}
-    for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
+    for doc_id, text in sorted(set(rows), key=place):
         data = (text or "").encode()
         gone = bytearray(len(data))
         for start in range(len(data) - length + 1):
@@ -72,6 +77,15 @@ def test_spans_equal_brute_force(spark, fine_grained, length, runs_per_group):
     assert bag(report(spark, rows, min_bytes=length, runs_per_group=runs_per_group)) == bag(brute_force(rows, length))
 
 
+def test_without_the_factor_array_only_copies_of_entire_texts_go(spark, monkeypatch):
+    monkeypatch.setattr("gamesift.llm.repeats.longest_previous_factors", lambda data, starts, *_: 0 * starts)
+    passage = prose(1, 80)
+    rows = [*((number, f"{number} {passage}") for number in range(20)), (20, "ab" * 200), (21, "ab" * 200)]
+    assert [(doc_id, spans) for doc_id, _, spans, _ in report(spark, rows, runs_per_group=8) if spans] == [
+        (21, ((0, 400),))
+    ]
+
+
 def test_cutting_keeps_whole_characters_and_drops_emptied_documents(spark):
     passage = prose(1, 30)
     untouched = [(1, f"é{passage}é"), (4, None), (5, ""), (None, "short")]
