@@ -29,8 +29,8 @@ def assign_shards(rows: DataFrame, shards: int, key: Column, size: Column, order
     """Give each row a `shard`, from 0, and a `slot` in it, from 0 without gaps. The row itself is the struct `row`.
 
     `key` and `size` are integers; a null key is 0, and a size counts as at least 1. Slots follow the key and then
-    `order`, nulls last; repeated rows get a slot each. If a very large group leaves shards unused, the heaviest
-    others are halved in the same way, so a shard is empty only if there are fewer groups than shards.
+    `order`, nulls last; repeated rows get a slot each. A group that alone sets the capacity keeps its shard, and the
+    search is repeated on either side of it. A shard is empty only if there are fewer groups than shards.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -95,12 +95,30 @@ class _SizeProfile:
 
     def first_keys(self, shards: int) -> list[int]:
         """The first key of each shard after the first."""
-        edges = self._minimax_edges(0, self._offsets[-1], shards)
+        edges = self._edges_around_giants(shards)
         while len(edges) <= shards and (divisible := [span for span in pairwise(edges) if self._is_divisible(*span)]):
             start, end = max(divisible, key=lambda span: span[1] - span[0])
             edges = sorted({*edges, *self._minimax_edges(start, end, 2)})
         return [self._cells[self._cell_at(edge)].low for edge in edges[1:-1]]
 
+    def _edges_around_giants(self, shards: int) -> list[int]:
+        """A giant group would let all other shards be as large as itself, so the rest is shared out by size."""
+        settled, pending = set(), [(0, self._offsets[-1], shards)]
+        while pending:
+            start, end, shards = pending.pop()
+            edges = self._minimax_edges(start, end, shards)
+            first, last = max(pairwise(edges), key=lambda span: span[1] - span[0], default=(start, end))
+            if len(edges) <= 2 or self._is_divisible(first, last):
+                settled.update(edges)
+                continue
+            needed_before, spare = edges.index(first), shards + 1 - len(edges)
+            before = min(
+                range(needed_before, needed_before + spare + 1),
+                key=lambda count: max((first - start) / max(count, 1), (end - last) / max(shards - 1 - count, 1)),
+            )
+            pending += [(start, first, before), (last, end, shards - 1 - before)]
+        return sorted(settled)
+
     def _minimax_edges(self, start: int, end: int, shards: int) -> list[int]:
         """The offsets, from `start` to `end`, between which the shards of the smallest capacity lie."""
         while True:

@@ -39,6 +39,14 @@ def test_the_largest_shard_is_as_small_as_any_contiguous_cut_allows(spark, fine_
     assert max(loads.values()) == smallest_capacity(list(groups.values()), shards)
 
 
+@pytest.mark.parametrize("giant_key", [-1, 6500, 10_000])
+def test_the_shards_beside_a_giant_group_are_of_like_size(spark, giant_key):
+    rows = spark.range(30_000).select(F.when(F.col("id") < 20_000, F.col("id")).otherwise(giant_key).alias("key"))
+    placed = assign_shards(rows, 8, F.col("key"), F.lit(1), F.lit(0))
+    *others, giant = sorted(count for _, count in placed.groupBy("shard").count().collect())
+    assert len(others) == 7 and giant <= 10_001 and others[-1] < 1.4 * others[0]
+
+
 def test_odd_rows_each_get_a_slot_and_equal_texts_stay_together(spark):
     rows = [*odd_rows(), *((number, prose(number % 20, 9000)) for number in range(40))]
     placed = shard_documents(documents(spark, rows), 8).collect()
