@@ -5,13 +5,14 @@ list numbers, copyright lines and some spellings. Two texts match only if all th
 one changed word, or a sentence that merely mentions one, is not taken for it.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamesift.llm.documents import KEY, keyed_texts, per_row
-from gamesift.llm.known_licenses import CATEGORIES, known_digests, known_licenses
+from gamesift.llm.known_licenses import CATEGORIES, RESERVED, known_digests, known_licenses
 from gamesift.operators.frames import broadcast_if_small, with_computed
 
 # Spellings that count as the same, as they read without spaces and punctuation.
@@ -34,38 +35,55 @@ EQUIVALENT_SPELLINGS = {
     "whilst": "while",
     "wilful": "willful",
 }
-# These apply to lower-cased text. A wrapped line that merely begins with 'copyright' is no copyright line.
+# What follows 'copyright' within the sentences of licenses, as opposed to the name of a holder.
+AFTER_COPYRIGHT_IN_PROSE = (
+    "and|are|disclaimers?|doctrines|holders?|if|interests?|laws?|licen[cs]es?|notices?|on|owner(?:s|ship)?|"
+    "permissions?|resulting|statements?|the library|the software|treaty"
+)
+# A text of this many letters and digits is a license or a standard header, and not just a notice.
+FULL_TEXT_LENGTH = 140
+OPENING_LENGTH = 24
+# These apply to lower-cased text.
 _LEADING_MARKS = r"[^\p{L}\p{N}\n©(]*+"
-_COPYRIGHT_LINE = r"(?:copyright[ \t:]*+(?:\(c\)|[©\d<\[{])|©|\(c\)[ \t]*+\d{4}).*"
+_HOLDER = rf"[ \t:]++(?!(?:{AFTER_COPYRIGHT_IN_PROSE})\b|the[ \t]*+$)\p{{L}}"
+_COPYRIGHT_LINE = rf"(?:copyright(?:[ \t:]*+(?:\(c\)|[©\d<\[{{])|{_HOLDER})|©|\(c\)[ \t]*+\d{{4}}).*"
 _LIST_NUMBER = r"\(?(?:\d{1,2}|[a-z])[.)](?=[ \t]++\p{L})"
 IGNORED_LINE_STARTS = rf"(?md)^{_LEADING_MARKS}(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})"
 IGNORED_CHARACTERS = r"[^\p{L}\p{N}\n]+"
 
 
 def scan_licenses(docs: DataFrame, more_licenses: DataFrame | None = None) -> DataFrame:
-    """Look up each entire text, and each of its paragraphs and lines, among the digests of the known licenses.
+    """Look up each entire text, its header, and each of its paragraphs and lines among the known licenses' digests.
 
     Reports `doc_id`; the text's canonical `digest`; `license_id`, if the entire text is a license or a notice;
     the sorted ids of all `licenses` found; and the strictest `category` of these, or 'unknown' if there is none.
-    If the entire text matches, its parts do not count. A null or empty text has the digest of the empty string
-    and no license.
+    If the entire text matches, its parts do not count. A text that opens like a license is also looked up cut to that
+    license's length, and next to such a grant 'All rights reserved' does not count. A null or empty text has the digest
+    of the empty string and no license.
 
     `more_licenses` adds rows like those of `known_licenses`, such as the SPDX license list. Rows without an id or
     without letters and digits are ignored, and a category outside `CATEGORIES` counts as the strictest.
     """
     texts = keyed_texts(docs)
     lines = with_computed(texts, "lines", _canonical_lines(F.col("text").cast("string")))
-    passages = lines.select(*KEY, F.posexplode(_passages(F.col("lines"))).alias("place", "passage"))
+    known = _with_further(known_licenses(docs.sparkSession), more_licenses)
+    opened = lines.withColumn("opening", _opening(F.col("lines"))).join(_lengths_by_opening(known), "opening", "left")
+    passages = opened.select(*KEY, F.posexplode(_passages(F.col("lines"), F.col("lengths"))).alias("place", "passage"))
     digests = passages.select(*KEY, (F.col("place") == 0).alias("entire"), _digest(F.col("passage")).alias("digest"))
-    looked_up = digests.join(_catalog(docs, more_licenses), "digest", "left")
+    looked_up = digests.join(_catalog(known), "digest", "left")
     relevant = looked_up.where(F.col("entire") | F.col("license_id").isNotNull())
 
     def of_entire(name: str) -> Column:
         return F.when(F.col("entire"), F.col(name))
 
     license_id, entire_licenses = F.min(of_entire("license_id")), F.collect_set(of_entire("license_id"))
-    licenses = F.when(license_id.isNull(), F.collect_set("license_id")).otherwise(entire_licenses)
-    strictness = F.coalesce(F.max(of_entire("strictness")), F.max("strictness"), F.lit(0))
+    grants = F.col("license_id") != RESERVED[0]
+
+    def of_parts(aggregate: Callable[[Column], Column], name: str) -> Column:
+        return F.when(F.bool_or("is_full"), aggregate(F.when(grants, F.col(name)))).otherwise(aggregate(F.col(name)))
+
+    licenses = F.when(license_id.isNull(), of_parts(F.collect_set, "license_id")).otherwise(entire_licenses)
+    strictness = F.coalesce(F.max(of_entire("strictness")), of_parts(F.max, "strictness"), F.lit(0))
     found = relevant.groupBy(*KEY).agg(
         F.max(of_entire("digest")).alias("digest"),
         license_id.alias("license_id"),
@@ -80,13 +98,25 @@ def canonical_digest(text: Column) -> Column:
     return _digest(_canonical_lines(text))
 
 
-def _catalog(docs: DataFrame, more_licenses: DataFrame | None) -> DataFrame:
-    licenses = known_licenses(docs.sparkSession)
+def _with_further(licenses: DataFrame, more_licenses: DataFrame | None) -> DataFrame:
+    """All license texts, each with its canonical `lines`, its canonical `length` and whether that `is_full`."""
     if more_licenses is not None:
         licenses = licenses.union(more_licenses.select(licenses.columns))
+    measured = with_computed(licenses, "lines", _canonical_lines(F.col("text")))
+    measured = with_computed(measured, "length", F.length(_canonical(F.col("lines"))))
+    return measured.withColumn("is_full", F.col("length") >= FULL_TEXT_LENGTH)
+
+
+def _lengths_by_opening(known: DataFrame) -> DataFrame:
+    openings = known.where("is_full").groupBy(_opening(F.col("lines")).alias("opening"))
+    return broadcast_if_small(openings.agg(F.collect_set("length").alias("lengths")))
+
+
+def _catalog(known: DataFrame) -> DataFrame:
     strictness = F.nullif(F.array_position(F.lit(list(CATEGORIES)), F.col("category")), F.lit(0))
-    digested = licenses.select("license_id", "category", canonical_digest(F.col("text")).alias("digest"))
-    catalog = digested.union(known_digests(docs.sparkSession)).select(
+    digested = known.select("license_id", "category", _digest(F.col("lines")).alias("digest"), "is_full")
+    catalog = digested.union(known_digests(known.sparkSession).withColumn("is_full", F.lit(True))).select(
+        "is_full",
         "digest",
         "license_id",
         F.coalesce(strictness.cast("int"), F.lit(len(CATEGORIES))).alias("strictness"),
@@ -102,11 +132,21 @@ def _canonical_lines(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(lines, IGNORED_LINE_STARTS, ""), IGNORED_CHARACTERS, "")
 
 
-def _passages(lines: Column) -> Column:
-    """The entire text, followed by its other distinct paragraphs and lines."""
-    return F.array_distinct(F.concat(F.array(lines), F.split(lines, "\n\n+"), F.split(lines, "\n")))
+def _passages(lines: Column, header_lengths: Column) -> Column:
+    """The entire text, followed by its other distinct headers, paragraphs and lines."""
+    headers = F.coalesce(F.transform(header_lengths, lambda length: F.left(_canonical(lines), length)), F.array())
+    return F.array_distinct(F.concat(F.array(lines), headers, F.split(lines, "\n\n+"), F.split(lines, "\n")))
 
 
-def _digest(passage: Column) -> Column:
+def _opening(lines: Column) -> Column:
+    """The start of the canonical form. Ten times as much is enough to allow for line breaks and longer spellings."""
+    return F.substring(_canonical(F.substring(F.ltrim(lines, F.lit("\n")), 1, 10 * OPENING_LENGTH)), 1, OPENING_LENGTH)
+
+
+def _canonical(passage: Column) -> Column:
     replacements = {"\n": "", **EQUIVALENT_SPELLINGS}.items()
-    return F.sha2(reduce(lambda text, pair: F.replace(text, *map(F.lit, pair)), replacements, passage), 256)
+    return reduce(lambda text, pair: F.replace(text, *map(F.lit, pair)), replacements, passage)
+
+
+def _digest(passage: Column) -> Column:
+    return F.sha2(_canonical(passage), 256)

@@ -48,6 +48,8 @@ def test_long_license_files_match_with_a_filled_in_appendix_or_without_one(spark
         (mpl.replace("\n", "\r\n"), "MPL-2.0"),
         (apache.replace("irrevocable", "revocable", 1), None),
     ]
+    others = ("CC0-1.0", "GFDL-1.2", "GFDL-1.3", "GPL-2", "LGPL-2.1", "LGPL-3", "MPL-1.1")
+    cases += [((SYSTEM_LICENSES / name).read_text(), name if "." in name else f"{name}.0") for name in others]
     rows = scan(spark, [text for text, _ in cases])
     assert [row.license_id for row in rows] == [license_id for _, license_id in cases]
     assert [row.category for row in rows[2:5]] == ["permissive", "copyleft", "copyleft"]
@@ -77,6 +79,26 @@ def test_a_license_decides_the_category_of_a_text_that_is_nothing_else(spark):
     assert [(row.licenses, row.category) for row in scan(spark, [BSD])] == [(["BSD-3-Clause"], "permissive")]
 
 
+def test_holders_without_a_year_are_ignored_and_headers_are_found_above_code(spark):
+    code = "import os\n\nprint(os.name)\n"
+    apache = textwrap.indent(f"Copyright The Example Authors\n{license_text('Apache-2.0')}", "# ")
+    cases = {
+        MIT.replace("(c) 2021 ", ""): ("MIT", ["MIT"], "permissive"),
+        f"/*\n{textwrap.indent(BSD, ' * ')} */\n{code}": (None, ["BSD-3-Clause"], "permissive"),
+        textwrap.indent(MIT, "// ") + code: (None, ["MIT"], "permissive"),
+        apache + code: (None, ["Apache-2.0"], "permissive"),
+        f"{apache}{code}# Licensed under GPL 3": (None, ["Apache-2.0", "GPL-3.0"], "copyleft"),
+        MIT.replace("without restriction", "with restriction") + code: (None, [], "unknown"),
+    }
+    assert [(row.license_id, row.licenses, row.category) for row in scan(spark, list(cases))] == list(cases.values())
+
+
+def test_the_digest_is_that_of_the_canonical_form(spark):
+    text = "# Copyright Jo Example\r\n# 1. This LICENCE & its\n# copyright notice: see https://é.example/2!"
+    canonical = "thislicenseanditscopyrightnoticeseehttpéexample2"
+    assert scan(spark, [text])[0].digest == hashlib.sha256(canonical.encode()).hexdigest()
+
+
 def test_further_licenses_can_be_given(spark):
     own = [("House-1", None, "Use it only at home."), ("Blank", "permissive", "...")]
     own += [(None, None, "x"), ("No-Text", "", None)]
