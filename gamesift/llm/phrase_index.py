@@ -5,9 +5,9 @@ by document: each row is a segment that covers a few megabytes of text and holds
 A frequent term therefore has a short list in every segment instead of one huge list, and a search needs no shuffle.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from gamesift.operators.frames import union_all
 from gamesift.sources.scratch import materialize
 
 ITEM_BYTES_PER_BLOCK = 2 << 20
+BLOCKS_PER_SCAN = 16
 CANDIDATES_PER_STEP = 1 << 19
 
 _SEGMENTS = """doc_id array<long>, fingerprint array<long>, n_words array<long>,
@@ -55,25 +56,34 @@ class PhraseIndex:
         an item that overlap or touch are one row: the document's key, `item_id` as text, the word positions from
         `start` to before `end`, and the fewest `gaps` among them, which is 0 if one is exact.
 
-        The items are taken in blocks of bounded size, each of which is sent to all segments.
+        The items are cut into blocks of bounded size. `BLOCKS_PER_SCAN` of them, 32 MB of text, are sent to all
+        segments together, and each segment is read and decoded once for all of those.
         """
         items = items.select(F.col("item_id").cast("string").alias("item_id"), text_bytes().alias("text"))
         items = items.where(F.length("text") > 0).distinct()
         blocks = (items.agg(F.sum(F.length("text") + 64)).first()[0] or 0) // ITEM_BYTES_PER_BLOCK + 1
+        numbered = items.withColumn("block", F.pmod(F.xxhash64("*"), F.lit(blocks)))
 
-        def search_block(number: int) -> DataFrame:
-            phrases = _Phrases.of(items.where(F.pmod(F.xxhash64("*"), F.lit(blocks)) == number).toArrow(), window)
+        def search_blocks(first: int) -> DataFrame:
+            taken = numbered.where(F.col("block").between(first, first + BLOCKS_PER_SCAN - 1)).toArrow()
+            numbers = np.asarray(taken["block"])
+            phrases = [_Phrases.of(taken.filter(numbers == number), window) for number in np.unique(numbers)]
             return materialize(map_partitions(self._segments, partial(_search, phrases, slop), _MATCHES), "matches")
 
-        return union_all(map(search_block, range(blocks)))
+        return union_all(map(search_blocks, range(0, blocks, BLOCKS_PER_SCAN)))
 
 
 @dataclass(frozen=True)
 class _Phrases:
-    """The distinct phrases of some items, as rows of positions in `vocabulary` padded with -1, and who has them."""
+    """The distinct phrases of some items, by where they start in `words`, and the distinct items that have each.
+
+    `words` holds the items one after another as positions in `vocabulary`, each padded with -1.
+    """
 
     vocabulary: pa.Array
     words: np.ndarray
+    starts: np.ndarray
+    window: int
     items: Ragged
     item_ids: pa.Array
 
@@ -82,10 +92,19 @@ class _Phrases:
         split = split_words(items["text"].combine_chunks(), ASCII_NON_ALPHANUMERIC)
         lengths, padded = split.codes.lengths, split.codes.append(-1, window - 1)
         counts = np.maximum(lengths - window + 1, lengths > 0)
-        windows = padded.values[ranges(padded.offsets[:-1], counts)[:, None] + np.arange(window)]
-        words, which, uses = np.unique(windows, axis=0, return_inverse=True, return_counts=True)
-        owners = np.repeat(np.arange(len(items)), counts)[np.argsort(which)]
-        return cls(split.distinct, words, Ragged.of_lengths(owners, uses), items["item_id"].combine_chunks())
+        starts = ranges(padded.offsets[:-1], counts).astype(np.int32)
+        windows = padded.values[starts[:, None] + np.arange(window)]
+        _, distinct, which = np.unique(windows, axis=0, return_index=True, return_inverse=True)
+        phrases, owners = np.divmod(np.unique(which << 32 | np.repeat(np.arange(len(items)), counts)), 1 << 32)
+        users = Ragged.of_lengths(owners.astype(np.int32), np.bincount(phrases))
+        return cls(split.distinct, padded.values, starts[distinct], window, users, items["item_id"].combine_chunks())
+
+    def among(self, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The phrases all of whose words are among the terms, and for each a row of those terms, padded with -1."""
+        translated = np.append(positions_in(self.vocabulary, terms), -1)[self.words]
+        missing = offsets_of((translated < 0) & (self.words >= 0))
+        present = np.flatnonzero(missing[self.starts + self.window] == missing[self.starts])
+        return present, translated[self.starts[present, None] + np.arange(self.window)]
 
 
 class _Postings:
@@ -129,34 +148,44 @@ def _invert(batch: pa.RecordBatch) -> Columns:
     return {**columns, "control": [control], "data": [data]}
 
 
-def _search(phrases: _Phrases, slop: int, batches: Batches) -> Iterator[Columns]:
+def _search(blocks: Sequence[_Phrases], slop: int, batches: Batches) -> Iterator[Columns]:
     for segment in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-        terms = np.append(positions_in(phrases.vocabulary, segment["terms"].flatten()), -1)[phrases.words]
-        present = np.flatnonzero(((terms >= 0) == (phrases.words >= 0)).all(axis=1))
-        if not len(present):
-            continue
-        phrase, start, end = map(np.concatenate, zip(*_occurrences(_Postings(segment), terms[present], slop)))
+        postings = cache(partial(_Postings, segment))
         doc_offsets = offsets_of(np.asarray(segment["n_words"].flatten()))
-        doc = np.searchsorted(doc_offsets, start, "right") - 1
-        within = np.flatnonzero(end <= doc_offsets[doc + 1])
-        gaps = end - start - (terms[present] >= 0).sum(axis=1)[phrase]
-
-        items = phrases.items.take(present[phrase[within]])
-        match = within[items.owners()]
-        order = np.lexsort((start[match], items.values))
-        match, item = match[order], items.values[order]
-        # Matches are merged only within one item and one document.
-        apart = (item << 33) + doc[match]
-        first, ends = merge_spans(apart + start[match], apart + end[match])
-        own = doc[match[first]]
-        yield {
-            "doc_id": segment["doc_id"].flatten().take(own),
-            "fingerprint": segment["fingerprint"].flatten().take(own),
-            "item_id": phrases.item_ids.take(item[first]),
-            "start": start[match[first]] - doc_offsets[own],
-            "end": ends - apart[first] - doc_offsets[own],
-            "gaps": np.minimum.reduceat(gaps[match], first),
-        }
+        for phrases in blocks:
+            present, terms = phrases.among(segment["terms"].flatten())
+            if not len(present):
+                continue
+            phrase, start, end = map(np.concatenate, zip(*_occurrences(postings(), terms, slop)))
+            doc = np.searchsorted(doc_offsets, start, "right") - 1
+            within = np.flatnonzero(end <= doc_offsets[doc + 1])
+            gaps = end - start - (terms >= 0).sum(axis=1)[phrase]
+            for item, match in _by_item(phrases.items, present[phrase[within]], within):
+                order = np.lexsort((start[match], item))
+                match, item = match[order], item[order]
+                # Matches are merged only within one item and one document.
+                apart = (item << 33) + doc[match]
+                first, ends = merge_spans(apart + start[match], apart + end[match])
+                own = doc[match[first]]
+                yield {
+                    "doc_id": segment["doc_id"].flatten().take(own),
+                    "fingerprint": segment["fingerprint"].flatten().take(own),
+                    "item_id": phrases.item_ids.take(item[first]),
+                    "start": start[match[first]] - doc_offsets[own],
+                    "end": ends - apart[first] - doc_offsets[own],
+                    "gaps": np.minimum.reduceat(gaps[match], first),
+                }
+
+
+def _by_item(items: Ragged, phrases: np.ndarray, matches: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pair each match with the items that have its phrase. A prompt may have thousands, so a few at a time."""
+    matched, counts = np.unique(phrases, return_counts=True)
+    of_phrase, users = Ragged.of_lengths(matches[np.argsort(phrases)], counts), items.take(matched)
+    of_item = Ragged.of_lengths(users.owners()[np.argsort(users.values)], np.bincount(users.values))
+    for some in bounded_slices(of_item.sums(counts[of_item.values]).astype(np.int64), CANDIDATES_PER_STEP):
+        uses = of_item.take(np.arange(some.start, some.stop))
+        found = of_phrase.take(uses.values)
+        yield some.start + uses.owners()[found.owners()], found.values
 
 
 def _occurrences(postings: _Postings, terms: np.ndarray, slop: int) -> Iterator[tuple[np.ndarray, ...]]:

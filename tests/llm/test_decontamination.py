@@ -1,8 +1,12 @@
 import random
 import re
+from unittest.mock import patch
 
+import numpy as np
 import pytest
 
+from gamesift.llm import phrase_index
+from gamesift.llm.arrays import Ragged
 from gamesift.llm.decontamination import contamination, drop_contaminated
 from gamesift.llm.expected import BENCHMARK_CONTAMINATION
 from gamesift.llm.phrase_index import PhraseIndex
@@ -53,6 +57,23 @@ def test_hits_equal_brute_force(spark, fine_grained, monkeypatch, window, slop,
     assert bag((*row[:3], tuple(row["items"])) for row in report) == expected
 
 
+def test_ten_blocks_of_items_with_a_common_prompt_share_one_scan(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(phrase_index, "ITEM_BYTES_PER_BLOCK", 4000)
+    monkeypatch.setattr(phrase_index, "CANDIDATES_PER_STEP", 500)
+    rows = [(number, f"{prose(1, 10)} {number}") for number in range(300)]
+    index = PhraseIndex.build(documents(spark, rows), str(tmp_path / "index"))
+    with patch.object(phrase_index, "materialize", wraps=phrase_index.materialize) as scans:
+        matches = index.search(literal_frame(spark, rows, ITEMS), 10)
+    assert scans.call_count == 1
+    assert dict(matches.groupBy("end").count().collect()) == {10: 300 * 299, 11: 300}
+
+
+def test_the_matches_of_a_common_prompt_are_paired_with_its_items_in_bounded_steps():
+    items, matches = Ragged.of_lengths(np.arange(4000), [4000]), np.arange(4000)
+    sizes = [len(found) for _, found in phrase_index._by_item(items, 0 * matches, matches)]
+    assert sum(sizes) == 4000 * 4000 and max(sizes) <= phrase_index.CANDIDATES_PER_STEP + 4000
+
+
 def test_a_stored_index_answers_exact_and_near_searches(spark, tmp_path):
     rows = [(1, "so to be, or not"), (2, "to be maybe or not"), (3, "not or be to be"), (4, "or not")]
     PhraseIndex.build(literal_frame(spark, rows, "doc_id long, text string").coalesce(1), str(tmp_path / "index"))
