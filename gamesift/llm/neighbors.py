@@ -2,7 +2,7 @@
 
 The tree is fitted on a bounded sample, and every vector is then filed under a leaf. Some of the queries are answered
 by brute force. The number of leaves that a query visits, best first, is widened until those queries reach the wanted
-recall. Neighboring leaves share a shelf, and a task scores one shelf against one block of the queries that visit it.
+recall. Neighboring leaves share a shelf, and the queries that visit it stream past it, so no vector is copied.
 """
 
 from collections.abc import Iterable, Iterator
@@ -11,15 +11,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamesift.llm.arrays import Ragged, changes, ranges
 from gamesift.llm.kmeans_tree import Node, grow_tree
-from gamesift.llm.tasks import Batches, Columns, bounded_sample, map_batches, map_partitions, workspace
+from gamesift.llm.tasks import Batches, Columns, bounded_sample, map_batches, map_partitions, visit_groups, workspace
 from gamesift.operators.frames import literal_frame
 from gamesift.operators.ranking import top_per_group
-from gamesift.sources.scratch import Workspace, materialize
+from gamesift.sources.scratch import materialize
 
 VECTORS_PER_PRODUCT = 1024
 QUERIES_PER_ROUTING = 64
@@ -61,7 +61,8 @@ def nearest_neighbors(
 
     Scores are exact, in double precision, and ties go to the smaller id. A query gets k neighbors if there are so
     many. Rows take no part if `vec_id` is null, or if `embedding` is null, empty, zero or holds a null or non-finite
-    number. An id counts once, with its least vector, and shorter vectors are filled up with zeros.
+    number. An id counts once, with its least vector, and shorter vectors are filled up with zeros, so all cost as
+    much as the longest. Other columns are not read, and an empty table has no neighbors.
     """
     spark = vectors.sparkSession
     with workspace(spark, "neighbors") as work:
@@ -79,7 +80,7 @@ def nearest_neighbors(
 
         probes = bounded_sample(usable.where(is_query), ["vec_id"], settings.calibration_queries).toArrow()
         visits, recall = _calibrate(index, filed, probes, k, settings.target_recall)
-        found = _search(work, index, filed, usable.where(is_query), visits, k, settings.queries_per_block)
+        found = _search(index, filed, usable.where(is_query), visits, k, settings.queries_per_block)
         return SearchResult(materialize(_ranked(found, k), "neighbors"), leaves, visits, recall)
 
 
@@ -145,33 +146,22 @@ def _calibrate(index: _Index, filed: DataFrame, probes: pa.Table, k: int, target
     return last_visit + 1, float(recalls[last_visit])
 
 
-def _search(
-    work: Workspace, index: _Index, filed: DataFrame, queries: DataFrame, visits: int, k: int, block_size: int
-) -> DataFrame:
+def _search(index: _Index, filed: DataFrame, queries: DataFrame, visits: int, k: int, block_size: int) -> DataFrame:
     """Each query's best k of each shelf that it visits."""
-    route = partial(_route, index, visits, k)
-    requests = work.keep(map_partitions(queries, route, f"{_VECTORS}, shelf long, leaves array<int>"), "requests")
-    demand = work.keep(requests.groupBy("shelf").agg(F.ceil(F.count("*") / block_size).alias("blocks")), "demand")
-    blocked = requests.join(demand, "shelf").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
-
+    requests = map_partitions(queries, partial(_route, index, visits, k), f"{_VECTORS}, shelf long, leaves array<int>")
     # The layout has one row per leaf, and the sample bounds the leaves.
     places = zip(range(len(index.sizes)), index.first_shelves.tolist(), index.shelf_counts.tolist())
     layout = F.broadcast(literal_frame(filed.sparkSession, places, "leaf int, first long, shelves long"))
     shelf = F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("shelves"))
-    shelved = filed.join(layout, "leaf").select(*filed.columns, shelf.alias("shelf")).join(demand, "shelf")
-    copied = shelved.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    shelved, width = filed.join(layout, "leaf").select(*filed.columns, shelf.alias("shelf")), index.width
 
-    def score(asking: pa.Table, stored: pa.Table) -> pa.Table:
+    def score(stored: pa.RecordBatch, batches: Batches) -> Iterator[Columns]:
         stored = stored.sort_by("leaf")
-        ids, matrix = np.asarray(asking["vec_id"]), _matrix(asking, index.width)
-        meetings = _meetings(Ragged.of_lists(asking["leaves"]), np.asarray(stored["leaf"]))
-        return pa.table(_best(ids, matrix, stored, meetings, k))
-
-    def by_tile(rows: DataFrame, *columns: str) -> GroupedData:
-        return rows.select((F.shiftleft("shelf", 32) + F.col("block")).alias("tile"), *columns).groupBy("tile")
+        for asking in (batch.slice(at, block_size) for batch in batches for at in range(0, len(batch), block_size)):
+            meetings = _meetings(Ragged.of_lists(asking["leaves"]), np.asarray(stored["leaf"]))
+            yield _best(np.asarray(asking["vec_id"]), _matrix(asking, width), stored, meetings, k)
 
-    tiles = by_tile(blocked, "vec_id", "embedding", "leaves").cogroup(by_tile(copied, *filed.columns))
-    return tiles.applyInArrow(score, _FOUND)
+    return visit_groups(shelved, requests, ["shelf"], score, _FOUND)
 
 
 def _route(index: _Index, visits: int, k: int, batches: Batches) -> Iterator[Columns]:
