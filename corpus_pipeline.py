@@ -6,6 +6,7 @@ empty table gives an empty table. `gamesift.llm` says how null ids and repeated
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from gamesift.llm.bpe import encode_documents
 from gamesift.llm.decontamination import drop_contaminated
@@ -26,11 +27,14 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut later copies of passages of 100 bytes, drop the documents that this empties, and update `n_chars`."""
+    """Cut later copies of passages of 100 bytes, drop the documents that this empties, and update `n_chars`.
+
+    A column of that name is left alone unless it holds numbers, and is null where its type is too small.
+    """
     cut = cut_repeats(docs)
-    if "n_chars" not in docs.columns:
+    if "n_chars" not in docs.columns or not isinstance(docs.schema["n_chars"].dataType, NumericType):
         return cut
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.withColumn("n_chars", F.length("text").try_cast(docs.schema["n_chars"].dataType))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
