@@ -50,3 +50,8 @@ def test_a_stage_takes_odd_rows_and_an_empty_table(spark, data_dir, name, stage)
     assert name == "bpe_encoding" or result.dtypes == docs.dtypes
     assert name != "repeated_passages" or all(row.n_chars == len(row.text) for row in rows if row.text is not None)
     assert stage(spark, docs.limit(0), data_dir).isEmpty()
+
+
+def test_a_length_column_that_holds_no_numbers_is_left_alone(spark, data_dir):
+    docs = documents(spark, CLEAN[:1]).withColumn("n_chars", F.array(F.lit("many")))
+    assert corpus_pipeline.cut_repeated_passages(spark, docs, data_dir).first().n_chars == ["many"]
