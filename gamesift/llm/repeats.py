@@ -72,18 +72,11 @@ def _find_spans(texts: DataFrame, length: int, runs_per_group: int) -> DataFrame
     """The key and `spans` of each document that holds a repeat."""
     if length < 8 or runs_per_group < 2:
         raise ValueError("min_bytes must be at least 8, and a group must hold at least two runs")
-    runs = map_partitions(texts, partial(_runs, length), f"{_PLACE}, anchor long, recurs boolean")
     with workspace(texts.sparkSession, "repeats") as work:
         copies = work.keep(_later_copies(texts, length, work), "copies")
-        shared = work.keep(_recurring_anchors(runs).select("anchor"), "anchors")
-        suspects = work.keep(runs.join(shared, "anchor", "left_semi"), "suspects")
-        suspects = _keyed(suspects).join(_keyed(copies), "key", "left_anti")
-        # Spark splits a skewed join only if neither side is an aggregate that is still to be computed.
-        rivals = work.keep(_recurring_anchors(suspects), "rivals")
-
-        blocks = F.ceil(F.col("runs") / runs_per_group)
-        run = F.struct("start", "windows", "anchor", F.pmod(F.xxhash64("key", "start"), blocks), blocks)
-        wanted = work.keep(suspects.join(rivals, "anchor").groupBy("key").agg(F.collect_set(run).alias("runs")), "runs")
+        # The tables of single runs are removed before any text moves.
+        with workspace(texts.sparkSession, "anchors") as early:
+            wanted = work.keep(_runs_to_sort(texts, copies, length, runs_per_group, early), "runs")
         fetched = _keyed(texts).join(wanted, "key").dropDuplicates(["key"]).select("key.*", "text", "runs")
         pieces = map_partitions(fetched, partial(_pieces, length), _PIECES)
         repeats = union_all([copies, *_sort_in_rounds(pieces, length, runs_per_group, work)])
@@ -103,6 +96,19 @@ def _later_copies(texts: DataFrame, length: int, work: Workspace) -> DataFrame:
     return described.join(firsts, "digest").where(is_later).drop("digest", "first_id")
 
 
+def _runs_to_sort(texts: DataFrame, copies: DataFrame, length: int, runs_per_group: int, work: Workspace) -> DataFrame:
+    """Per `key` of a document that is no copy, the `runs` whose anchor recurs, each with its block and their number."""
+    runs = map_partitions(texts, partial(_runs, length), f"{_PLACE}, anchor long, recurs boolean")
+    shared = work.keep(_recurring_anchors(runs).select("anchor"), "anchors")
+    suspects = work.keep(runs.join(shared, "anchor", "left_semi"), "suspects")
+    suspects = _keyed(suspects).join(_keyed(copies), "key", "left_anti")
+    # Spark splits a skewed join only if neither side is an aggregate that is still to be computed.
+    rivals = work.keep(_recurring_anchors(suspects), "rivals")
+    blocks = F.ceil(F.col("runs") / runs_per_group)
+    run = F.struct("start", "windows", "anchor", F.pmod(F.xxhash64("key", "start"), blocks), blocks)
+    return suspects.join(rivals, "anchor").groupBy("key").agg(F.collect_set(run).alias("runs"))
+
+
 def _recurring_anchors(runs: DataFrame) -> DataFrame:
     counted = runs.groupBy("anchor").agg(F.count("*").alias("runs"), F.bool_or("recurs").alias("recurs"))
     return counted.where((F.col("runs") > 1) | F.col("recurs")).drop("recurs")
