@@ -167,6 +167,19 @@ class VectorIndex:
         self.table.replace(stored.withMetadata("embedding", asdict(settings)), parts)
 
 
+def approximate_search(
+    questions: DataFrame, entries: DataFrame, size: int, k: int = 8, min_score: float = 0.7
+) -> DataFrame:
+    """Close entries by cosine across all namespaces, through an index that is built for this search alone."""
+    everywhere = F.lit("").alias("index_space")
+    # Larger cells mean fewer copies of each question, and smaller ones fewer comparisons.
+    settings = IndexSettings(size, cell_entries=max(math.isqrt(entries.count()), IndexSettings.cell_entries))
+    with Workspace(entries.sparkSession, "index") as work:
+        index = VectorIndex(entries.sparkSession, work.new_path("index"))
+        index.build(entries.select("entry_id", "embedding", everywhere), settings)
+        return index.search(questions.select("question_id", "embedding", everywhere), k, min_score)
+
+
 def _in_spaces(rows: DataFrame, settings: IndexSettings) -> DataFrame:
     usable = rows.where(F.isnotnull("index_space") & has_direction(settings.size))
     return usable.withColumn("space", F.xxhash64("index_space"))

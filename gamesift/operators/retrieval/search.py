@@ -1,4 +1,4 @@
-"""Nearest-neighbor search for many questions at once.
+"""Exact nearest-neighbor search for many questions at once.
 
 Questions have a `question_id` and entries an `entry_id`; both have an `embedding`. Results have one row per
 match, with `match_rank` and `score`. A higher score is better, so 'euclidean' scores are negated distances.
@@ -15,17 +15,12 @@ from pyspark.sql.types import StructType
 from gamesift.operators.frames import broadcast_if_small, union_all
 from gamesift.operators.ranking import top_per_group
 from gamesift.operators.retrieval import kernels
-from gamesift.sources.scratch import materialize, materialize_all
+from gamesift.sources.scratch import materialize
 
 METRICS = ("cosine", "dot", "euclidean")
 TILE_ROWS = 8192
 VALUES_PER_TILE = 1 << 21
 
-# The approximate index has this many cells, and is calibrated on this many questions, per square root of its input.
-CELLS_PER_ROOT = 2
-CALIBRATION_QUESTIONS_PER_ROOT = 10
-LLOYD_STEPS = 1
-
 
 def has_direction(size: int) -> Column:
     """Whether `embedding` has exactly `size` values, none null and not all zero."""
@@ -92,40 +87,6 @@ def exact_search(
     return best.select("question_id", "entry_id", "match_rank", "score")
 
 
-def approximate_search(
-    questions: DataFrame, entries: DataFrame, k: int = 8, min_score: float = 0.7, recall: float = 0.97
-) -> DataFrame:
-    """Close entries by cosine across all namespaces, finding about `recall` of the true matches.
-
-    This is an inverted-file index that is built and searched with `exact_search`, so no vector leaves Spark.
-    Entries are filed under their nearest k-means centroid, and a question is compared only with the cells of its
-    nearest centroids. How many is measured rather than guessed: some of the questions are searched exactly.
-    """
-    questions = questions.select("question_id", "embedding")
-    entries = entries.select("entry_id", "embedding")
-    question_count, entry_count = questions.count(), entries.count()
-    if question_count == 0 or entry_count == 0:
-        return exact_search(questions, entries, k, min_score, namespace=None)
-    cells = CELLS_PER_ROOT * math.isqrt(entry_count)
-    bucket = F.pmod(F.xxhash64("entry_id"), F.lit(cells)).alias("cell")
-    centroids = materialize(entries.groupBy(bucket).agg(F.min_by("embedding", "entry_id").alias("embedding")), "seeds")
-    for _ in range(LLOYD_STEPS):
-        centroids = materialize(_recentered(centroids, _filed(entries, centroids)), "centroids")
-    lot = F.pmod(F.xxhash64("question_id"), F.lit(question_count))
-    filed, sample = materialize_all(
-        cells=_filed(entries, centroids),
-        calibration=questions.where(lot < CALIBRATION_QUESTIONS_PER_ROOT * math.sqrt(question_count)),
-    )
-
-    true_matches = exact_search(sample, entries, k, namespace=None).join(filed.drop("embedding"), "entry_id")
-    needed = true_matches.join(_nearest_cells(sample, centroids, cells), ["question_id", "cell"])
-    # The sample may hold few matches that score enough, so the weaker ones must be reached as well.
-    turns = F.col("turn"), F.when(F.col("score") >= min_score, F.col("turn"))
-    visits = needed.agg(F.ceil(F.greatest(*(F.percentile(turn, recall) for turn in turns)))).first()[0] or cells
-    probes = materialize(questions.join(_nearest_cells(questions, centroids, visits), "question_id"), "probes")
-    return exact_search(probes, filed, k, min_score, namespace="cell")
-
-
 def _with_block_counts(sides: dict[str, DataFrame], namespace: str | None, tile_rows: int) -> dict[str, DataFrame]:
     """Give the rows of both sides their `space`, and the number of blocks that each side has in it."""
     if namespace is None:
@@ -139,27 +100,3 @@ def _with_block_counts(sides: dict[str, DataFrame], namespace: str | None, tile_
     )
     blocks = broadcast_if_small(materialize(blocks, "blocks"))
     return {side: rows.join(blocks, namespace).withColumn("space", F.col(namespace)) for side, rows in sides.items()}
-
-
-def _nearest_cells(vectors: DataFrame, centroids: DataFrame, count: int) -> DataFrame:
-    """For rows of an id and an `embedding`: the id, and the nearest centroids as `cell`, numbered by `turn`."""
-    sides = vectors.toDF("question_id", "embedding"), centroids.toDF("entry_id", "embedding")
-    return exact_search(*sides, count, namespace=None).drop("score").toDF(vectors.columns[0], "cell", "turn")
-
-
-def _filed(entries: DataFrame, centroids: DataFrame) -> DataFrame:
-    return entries.join(_nearest_cells(entries, centroids, 1).drop("turn"), "entry_id")
-
-
-def _recentered(centroids: DataFrame, filed: DataFrame) -> DataFrame:
-    """The mean direction of each cell that has entries. Sums are of integers, so their order does not matter."""
-    mean = F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].cast(centroids.schema["embedding"].dataType)
-    means = (
-        filed.withColumn("length", vector_length())
-        .select("cell", "length", F.posexplode("embedding"))
-        .groupBy("cell", "pos")
-        .agg(F.sum((F.col("col") / F.col("length") * 2**20).cast("bigint")).alias("sum"))
-        .groupBy("cell")
-        .agg(F.when(F.bool_or(F.col("sum") != 0), mean).alias("mean"))
-    )
-    return centroids.join(means, "cell").select("cell", F.coalesce("mean", "embedding").alias("embedding"))

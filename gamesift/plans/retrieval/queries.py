@@ -10,7 +10,8 @@ from gamesift.operators.retrieval import context
 from gamesift.operators.retrieval.catalog import COLUMN_KEY, CURATED_DEFAULTS, SCHEMA_FIELDS
 from gamesift.operators.retrieval.documents import overlapping_chunks
 from gamesift.operators.retrieval.embedding import word_counts
-from gamesift.operators.retrieval.search import approximate_search, exact_search
+from gamesift.operators.retrieval.index import approximate_search
+from gamesift.operators.retrieval.search import exact_search
 from gamesift.plans.retrieval import jobs
 from gamesift.plans.snapshot import NOW, trial_run
 from gamesift.sources.inputs import Inputs
@@ -93,7 +94,8 @@ def similarity_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similarity_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all of each question's eight most similar entries in any namespace that score at least 0.7."""
-    matches = approximate_search(*jobs.searchable(Inputs(spark, data_dir)), k=8, min_score=0.7)
+    questions, entries = jobs.searchable(Inputs(spark, data_dir))
+    matches = approximate_search(questions, entries, jobs.CATALOG_VECTOR_SIZE, k=8, min_score=0.7)
     return matches.withColumnRenamed("entry_id", "catalog_id")
 
 

@@ -3,13 +3,11 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gamesift.parallel import concurrently
 from gamesift.sources.files import TemporaryFolder
 
 
@@ -31,13 +29,6 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _written(rows, f"{scratch_folder(rows.sparkSession, label).path}/rows")
 
 
-def materialize_all(**frames: DataFrame) -> list[DataFrame]:
-    """`materialize` several frames side by side, labelled by their keywords."""
-    spark = next(iter(frames.values())).sparkSession
-    writes = {label: partial(materialize, rows, label) for label, rows in frames.items()}
-    return list(concurrently(spark, writes).values())
-
-
 @contextmanager
 def stage(rows: DataFrame, keep: Column, **counted: Column) -> Iterator[tuple[DataFrame, dict[str, int]]]:
     """Materialize the rows to keep for the length of a block, counting how many of all rows meet each condition.

@@ -9,6 +9,7 @@ from gamesift.operators.frames import literal_frame
 from gamesift.operators.retrieval import context, search
 from gamesift.operators.retrieval.documents import overlapping_chunks
 from gamesift.operators.retrieval.embedding import embed, word_counts
+from gamesift.operators.retrieval.index import approximate_search
 from gamesift.operators.retrieval.kernels import nearest_in_tile
 from gamesift.plans.expected import expected_sql
 from gamesift.plans.retrieval import jobs, queries
@@ -65,19 +66,18 @@ def test_a_tile_tells_apart_scores_that_single_precision_cannot(metric, scale):
     assert found == [id_ for question in asked for id_ in np.argsort(-true_scores(question, stored, metric))[:3]]
 
 
-def test_approximate_search_keeps_its_recall_on_questions_it_was_not_calibrated_with(spark, monkeypatch):
-    monkeypatch.setattr(search, "CALIBRATION_QUESTIONS_PER_ROOT", 3)
+def test_approximate_search_keeps_its_recall_on_small_topics_and_repeats_itself(spark):
     generator = np.random.default_rng(2)
     topics = generator.normal(size=(400, 32))
     asked, stored = (
         (generator.choice(topics, n) + generator.normal(0, 0.5, (n, 32))).astype("f") for n in (1000, 4000)
     )
     frames = vector_frame(spark, asked, "question_id"), vector_frame(spark, stored, "entry_id")
-    found = tuples(search.approximate_search(*frames))
+    found = tuples(approximate_search(*frames, 32))
     scores = np.array([true_scores(question, stored, "cosine") for question in asked])
     true = {(q, e) for q, row in enumerate(scores) for e in np.argsort(-row)[:8] if row[e] >= 0.7}
     assert len(true & {row[:2] for row in found}) >= 0.9 * len(true)
-    assert tuples(search.approximate_search(*(frame.repartition(3) for frame in frames))) == found
+    assert tuples(approximate_search(*(frame.repartition(3) for frame in frames), 32)) == found
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
