@@ -104,7 +104,7 @@ def number_in_sequence(
 ) -> DataFrame:
     """Add each row's `position` in its non-null key's time order, and the `previous` row's `value`."""
     order = ["time_ms", *tie_breakers]
-    sliced = rows.withColumn("_slice", time_slice(width))
+    sliced = with_even_slices(rows, keys, width)
     by_slice = Window.partitionBy(*keys).orderBy("_slice")
     earlier_slices = by_slice.rowsBetween(Window.unboundedPreceding, -1)
     handed_over = (
