@@ -162,7 +162,7 @@ class Table:
         """Put `rows` in place of the stored rows of these keys, and return by how many rows the table grew.
 
         The keys must determine the partition. Only their partitions are read and replaced. A table that has never
-        been written is taken to hold `initial`.
+        been written also gets the rows of `initial` that have other keys.
         """
         if not self.exists():
             return self.replace(rows if initial is None else upsert(initial, rows, keys))

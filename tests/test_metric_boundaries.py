@@ -201,3 +201,40 @@ def test_spend_is_projected_from_the_days_with_cost_or_installs(result):
         ("All", 0, 10.0, 3, 103.33),
         ("Apple", 0, 10.0, 3, 103.33),
     ]
+
+
+def test_chapters_count_activity_without_suspects_and_revenue_without_fraudsters(result):
+    spends = [("a", 1, 10), ("a", 1, 20), ("a", 118, 7), ("a", 119, 1), ("a", 0, 1), ("b", 1, 0), ("fraudster", 1, 4)]
+    spends += [(user, 1, 1000) for user in ("suspect", "temporary", "studio", "stranger")]
+    events = [
+        event(user, "generation", at("2025-06-02", days=day), chapter=float(chapter), delta_credits=-float(credits))
+        for day, (user, chapter, credits) in enumerate(spends)
+    ]
+    events += [event("c", "bubble_purchase", NOON, chapter=1.0, bubble_cost=-3)]
+    events += [purchase(user, NOON, usd, chapter=2.0) for user, usd in (("suspect", 2.0), ("fraudster", 50.0))]
+    players = [*map(player, ("a", "b", "c", "suspect", "fraudster", "temporary")), player("studio", first_country="AM")]
+    names = {"potential_fraudsters": "suspect", "fraudsters": "fraudster", "temp_users": "temporary"}
+    lists = [listed(*entry) for entry in names.items()]
+    assert result("chapter_progression", game_events=events, players=players, user_lists=lists) == [
+        (1, 4, 5, 2, 31, 2, 0, 0, 0),
+        (2, 1, 1, 1, 0, 0, 1, 2, 0),
+        (118, 1, 1, 1, 7, 7, 0, 0, 0),
+    ]
+
+
+def test_store_sales_use_only_their_own_days_rate_and_count_copies_once(result):
+    def order(status: str, amount: float | None, currency: str = "EUR", day: int = 1) -> dict:
+        sale = {"financial_status": status, "charged_amount": amount, "currency_of_sale": currency}
+        return {"order_number": "o", "order_charged_date": date(2025, 6, day), **sale}
+
+    def rates(row_id: int, **cells: str) -> dict:
+        pairs = [{"header": header, "cell": cell} for header, cell in cells.items()]
+        return {"row_id": row_id, "sheet": "currency_rates", "row_key": "2025-06-01", "cells": pairs}
+
+    orders = [order("Charged", 10.0)] * 2 + [order("Partial refund", -0.5), order("charged", 99.0)]
+    orders += [order("Charged", None), order("Charged", 1.0, "USD"), order("Refund", -10.0, day=2)]
+    sheets = [rates(1, EUR="9", USD="1"), rates(2, EUR=" 1.100001 ", USD="n/a")]
+    assert result("store_net_revenue", store_orders=orders, config_sheets=sheets) == [
+        (date(2025, 6, 1), "Unknown", "Unknown", 3, 1, 2, 11.00001, -0.550001, 10.450009),
+        (date(2025, 6, 2), "Unknown", "Unknown", 0, 1, 1, 0, 0, 0),
+    ]

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 from gamesift.operators import sequences
 from gamesift.operators.fraud import scorecard
 from gamesift.operators.metrics import rollups
+from gamesift.operators.quality import values
+from gamesift.operators.quality.digests import HEAD_LENGTH, digest_values
+from gamesift.operators.quality.rulebook import JSON_PAYLOADS
 from gamesift.plans.fraud.jobs import find_suspects
 from gamesift.plans.index import all_queries
 from gamesift.sources.inputs import Inputs
@@ -75,6 +78,15 @@ def test_a_rollup_condenses_the_log_before_it_sorts_anything(spark, odd_dir, pla
     assert from_the_scan_up[:3] == ["HashAggregate", "Exchange", "HashAggregate"]
 
 
+def test_a_payload_enters_a_shuffle_only_as_its_head_and_digest(spark, odd_dir, plan):
+    with patch.object(values, "materialize", wraps=values.materialize) as materialize:
+        digests = digest_values(Inputs(spark, odd_dir).events, ["click_on_screen"], JSON_PAYLOADS)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*column_name.*)", plan(materialize.call_args.args[0]))
+    assert shuffled and not re.search("click_on_screen|cell", " ".join(shuffled))
+    kept, whole = digests.values.selectExpr("max(length(text))", "max(length)").first()
+    assert kept == HEAD_LENGTH < whole
+
+
 def test_a_fraud_pattern_pushes_its_period_and_events_into_the_scan(plan):
     pushed = " ".join(re.findall("PushedFilters: .*", plan("fraud_excessive_harvests")))
     assert "GreaterThanOrEqual(event_date,2025-03-01)" in pushed and "In(mp_event_name" in pushed
