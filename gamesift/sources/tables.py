@@ -31,7 +31,7 @@ THIS_RUN = uuid4().hex[:12]
 ANY_RUN = "any"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Parquet keeps the least and greatest value of each row group and page, so smaller ones let a lookup skip more.
-CLUSTERING_OPTIONS = {"parquet.block.size": 32 << 20, "parquet.page.row.count.limit": 4096}
+SMALL_PAGES = {"parquet.block.size": 32 << 20, "parquet.page.row.count.limit": 4096}
 
 # Some values of the partition column, or None for the whole table.
 Partitions = Iterable | None
@@ -56,13 +56,11 @@ class Layout:
         """The partition of a row; null if there are none."""
         return F.expr(self.derived_from or self.partition or "NULL::int")
 
-    def arrange(self, rows: DataFrame, is_gathered: bool) -> DataFrame:
+    def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each partition together so that it makes few files, yet split one that is too large for a task."""
-        if self.derived_from:
-            rows = rows.withColumn(self.partition, self.value)
         if self.clustered_by:
-            return (rows.sortWithinPartitions if is_gathered else rows.orderBy)(self.partition, *self.clustered_by)
-        return rows.hint("rebalance", self.partition) if self.partition and not is_gathered else rows
+            return rows.repartitionByRange(self.partition, *self.clustered_by)
+        return rows.hint("rebalance", self.partition) if self.partition else rows
 
 
 @dataclass(frozen=True)
@@ -237,10 +235,15 @@ class Table:
         self._versions.publish_text(f"{version.number}.json", json.dumps(saved))
 
     def _save(self, rows: DataFrame, load: str, is_gathered: bool = False) -> int:
-        layout, written = self.layout, Observation()
-        arranged = layout.arrange(self.screen(rows), is_gathered).observe(written, F.count("*").alias("rows"))
-        options = {**(CLUSTERING_OPTIONS if layout.clustered_by else {}), **layout.options}
-        arranged.write.options(**options).parquet(f"{self._data}/{load}", "append", layout.partition)
+        layout, rows, written = self.layout, self.screen(rows), Observation()
+        if layout.derived_from:
+            rows = rows.withColumn(layout.partition, layout.value)
+        rows = (rows if is_gathered else layout.gather(rows)).observe(written, F.count("*").alias("rows"))
+        writer = rows.write
+        if layout.clustered_by:
+            # This sort comes last, or the writer would add its own by the partition alone.
+            writer = rows.sortWithinPartitions(layout.partition, *layout.clustered_by).write.options(**SMALL_PAGES)
+        writer.options(**layout.options).parquet(f"{self._data}/{load}", "append", layout.partition)
         return written.get["rows"]
 
 
