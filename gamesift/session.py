@@ -19,6 +19,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # The JVM does not compile larger methods, which the wide event log could otherwise give rise to.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Beyond this many listed values, 10 by default, Parquet skips sorted pages only by the least and greatest of them.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "200",
     # A stream that catches up on a backlog holds more state than the default store can keep on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -6,10 +6,12 @@ to look, and the ids of those days decide. So the answer is exact even if two id
 after it had written pointers and before it had written their events.
 """
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamesift.operators.frames import broadcast_if_small
+from gamesift.operators.frames import broadcast_if_small, union_all
 from gamesift.sources.tables import Table
 
 MAX_PUSHED_IDS = 10_000
@@ -23,15 +25,18 @@ def id_pointers(events: DataFrame) -> DataFrame:
 def pointers_for(pointers: Table, load: DataFrame) -> DataFrame:
     """The stored pointers with the hash of an id of the load.
 
-    A small load becomes a filter, with which Parquet skips every row group whose Bloom filter knows none of its ids.
-    A larger one is joined with the pointers.
+    A small load becomes one filter per bucket, with which Parquet skips the row groups whose range or Bloom filter has
+    none of its ids. A larger one is joined with the pointers.
     """
     hashes = id_pointers(load).select("id_hash").distinct()
-    buckets = dict(hashes.select("id_hash", pointers.layout.value).take(MAX_PUSHED_IDS + 1))
-    if len(buckets) > MAX_PUSHED_IDS:
+    few = hashes.select(pointers.layout.value, "id_hash").take(MAX_PUSHED_IDS + 1)
+    if len(few) > MAX_PUSHED_IDS:
         return pointers.read().join(broadcast_if_small(hashes, MAX_BROADCAST_IDS), "id_hash", "left_semi")
-    listed = ", ".join(f"{id_hash}L" for id_hash in buckets) or "NULL"
-    return pointers.read(set(buckets.values())).where(f"id_hash IN ({listed})")
+    literals = defaultdict(list)
+    for bucket, id_hash in few:
+        literals[bucket].append(f"{id_hash}L")
+    found = (pointers.read([bucket]).where(f"id_hash IN ({', '.join(own)})") for bucket, own in literals.items())
+    return union_all([pointers.read([]), *found])
 
 
 def stored_ids(events: Table, pointers: Table, load: DataFrame) -> DataFrame:
