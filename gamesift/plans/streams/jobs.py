@@ -1,8 +1,8 @@
 """Jobs that run the streams. Each resumes from its checkpoint in the warehouse.
 
 `ingest_events`, `alert_on_minutes` and `send_with_cooldown` form a chain in which each reads what the one before
-it wrote. The streams that keep windows give the same rows whatever the order of a backlog's files. If `ingest_events`
-is limited to small batches, it needs its files in the order of their fetches, and `send_with_cooldown` takes no limit.
+it wrote. They give the same rows whatever the order of a backlog's files and the size of its batches, but
+`send_with_cooldown` takes no limit on a batch.
 """
 
 from collections.abc import Sequence
@@ -17,7 +17,7 @@ from gamesift.sources.inputs import Inputs
 from gamesift.sources.scratch import Workspace
 from gamesift.sources.warehouse import Warehouse
 from gamesift.streaming import alerts
-from gamesift.streaming.ingest import load_batch
+from gamesift.streaming.ingest import load_batch, overtaken_deliveries
 from gamesift.streaming.runner import Feed, Pace, StreamJob
 from gamesift.streaming.temporary_users import restored_starts
 
@@ -26,9 +26,13 @@ CATCH_UP = Pace()
 
 def ingest_events(inputs: Inputs, warehouse: Warehouse, pace: Pace = CATCH_UP) -> Report:
     """Stream the event export into `collected_events`, with counts of skipped lines in `ingest_log`."""
-    lines = Feed.of_input(inputs, "vendor_lines").stream(pace).where(F.col("feed") == "events")
-    load = partial(load_batch, watched=count_rules(inputs.read("alert_rules")), warehouse=warehouse)
-    StreamJob(warehouse, "event_ingest", pace).run(lines.writeStream.foreachBatch(load))
+    feed, is_event = Feed.of_input(inputs, "vendor_lines"), F.col("feed") == "events"
+    watched, overtaken = count_rules(inputs.read("alert_rules")), None
+    with Workspace(inputs.spark, "backlog") as work:
+        if feed.may_take_several_batches(pace):
+            overtaken = overtaken_deliveries(feed.so_far().where(is_event), watched, work)
+        load = partial(load_batch, watched=watched, warehouse=warehouse, overtaken=overtaken)
+        StreamJob(warehouse, "event_ingest", pace).run(feed.stream(pace).where(is_event).writeStream.foreachBatch(load))
     return {"output": warehouse["collected_events"].path}
 
 

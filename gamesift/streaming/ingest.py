@@ -1,14 +1,19 @@
-"""Loading the event export as it arrives."""
+"""Loading the event export as it arrives.
+
+An event is taken from the first line that delivered it. Spark reads files in the order of their modification times, so
+a backlog that was copied in any other order may show a later delivery first. Such a line must give way to the one that
+it has overtaken, which is why those are looked for before the stream starts.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamesift.functions.times import interval
-from gamesift.operators.frames import literal_frame
+from gamesift.operators.frames import broadcast_if_small, literal_frame
 from gamesift.sources.event_export import append_unseen, mark_watched, parse_event_lines
-from gamesift.sources.scratch import stage
+from gamesift.sources.scratch import Workspace, stage
 from gamesift.sources.warehouse import Warehouse
 
 MAX_DELAY = timedelta(minutes=15)
@@ -16,18 +21,65 @@ LOG_SCHEMA = "batch_id bigint, invalid_lines bigint, late_lines bigint"
 
 
 def load_batch(
-    lines: DataFrame, batch_id: int, watched: DataFrame, warehouse: Warehouse, max_delay: timedelta = MAX_DELAY
+    lines: DataFrame,
+    batch_id: int,
+    watched: DataFrame,
+    warehouse: Warehouse,
+    max_delay: timedelta = MAX_DELAY,
+    overtaken: DataFrame | None = None,
 ) -> None:
     """Append a batch's on-time events that `collected_events` lacks, and count skipped lines in `ingest_log`.
 
     The stream itself holds no state, however long it runs: the table says which ids were seen. That also makes
     it harmless to repeat a batch after a stop. `dropDuplicates` would keep any line of a batch, not the first.
+    An event with an earlier line among the `overtaken_deliveries` is left to that line's batch.
     """
-    is_valid, fetched = F.col("is_valid"), F.col("inserted_at")
-    is_on_time = F.col("event_timestamp").between(fetched - interval(max_delay), fetched)
+    is_valid, is_on_time = F.col("is_valid"), _is_on_time(max_delay)
     counted = {"invalid_lines": ~is_valid, "late_lines": is_valid & ~is_on_time}
     parsed = mark_watched(parse_event_lines(lines), watched)
     with stage(parsed, F.col("is_wanted") & is_on_time, **counted) as (staged, skipped):
+        if overtaken is not None:
+            gives_way = (F.col("event_id") == F.col("overtaken_id")) & (F.col("turn") < _turn("inserted_at"))
+            staged = staged.join(overtaken, gives_way, "left_anti")
         append_unseen(warehouse["collected_events"], warehouse["collected_event_ids"], staged)
     entry = (batch_id, skipped["invalid_lines"], skipped["late_lines"])
     warehouse["ingest_log"].append_new(literal_frame(warehouse.spark, [entry], LOG_SCHEMA), ["batch_id"])
+
+
+def overtaken_deliveries(
+    backlog: DataFrame, watched: DataFrame, work: Workspace, max_delay: timedelta = MAX_DELAY
+) -> DataFrame | None:
+    """Per event, as `overtaken_id`, the first `turn` among its lines that may be read after a later line of the feed.
+
+    Only those lines are parsed. If the files are in fetch order, no line's text is even read, and the result is None.
+    """
+    lines = backlog.withColumns({"file": F.col("_metadata.file_path"), "turn": _turn("fetched_at")})
+    files = work.keep(_overtaken_files(lines), "files")
+    if files.isEmpty():
+        return None
+    behind = lines.join(broadcast_if_small(files), "file").where(F.col("turn") < F.col("reached"))
+    wanted = mark_watched(parse_event_lines(behind), watched).where(F.col("is_wanted") & _is_on_time(max_delay))
+    first = wanted.groupBy(F.col("event_id").alias("overtaken_id")).agg(F.min(_turn("inserted_at")).alias("turn"))
+    return broadcast_if_small(work.keep(first, "deliveries"))
+
+
+def _overtaken_files(lines: DataFrame) -> DataFrame:
+    """Each `file` with a line from before the turn that the stream may have `reached` when it gets there.
+
+    Files of the same time may be read in any order. Only one row per file meets in one task.
+    """
+    files = lines.groupBy("file", "file_time").agg(F.min("turn").alias("earliest"), F.max("turn").alias("latest"))
+    reading = Window.orderBy("file_time", F.desc("latest"))
+    before = F.max("latest").over(reading.rowsBetween(Window.unboundedPreceding, -1))
+    beside = F.when(F.lead("file_time").over(reading) == F.col("file_time"), F.lead("latest").over(reading))
+    files = files.withColumn("reached", F.greatest(before, beside))
+    return files.where(F.col("earliest") < F.col("reached")).select("file", "reached")
+
+
+def _turn(fetch_time: str) -> Column:
+    """A line's place in fetch order."""
+    return F.struct(F.col(fetch_time).alias("fetched_at"), "line_id")
+
+
+def _is_on_time(max_delay: timedelta) -> Column:
+    return F.col("event_timestamp").between(F.col("inserted_at") - interval(max_delay), F.col("inserted_at"))
