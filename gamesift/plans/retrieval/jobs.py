@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gamesift.functions.numbers import total
 from gamesift.functions.text import is_blank
 from gamesift.functions.times import instant
-from gamesift.operators.frames import join_null_safe, tally, union_all
+from gamesift.operators.frames import join_null_safe, literal_frame, tally, union_all
 from gamesift.operators.merging import delete_where, upsert
 from gamesift.operators.retrieval import catalog
 from gamesift.operators.retrieval.catalog import COLUMN_KEY
@@ -21,7 +21,7 @@ from gamesift.operators.retrieval.index import IndexSettings, VectorIndex
 from gamesift.operators.retrieval.search import exact_search, has_direction, rows_per_tile
 from gamesift.plans.steps import Report, attempt, conclude, logger
 from gamesift.sources.inputs import Inputs
-from gamesift.sources.scratch import materialize
+from gamesift.sources.scratch import Workspace, materialize
 from gamesift.sources.tables import Table
 from gamesift.sources.warehouse import Warehouse
 
@@ -37,9 +37,9 @@ def sync_catalog(
     """Merge the live schema of one table, or of all, into `column_catalog`, keeping hand-written fields.
 
     `catalog_changes` records what happened to each column. A dry run writes nothing, and reports every change, as
-    the DataFrame `changes`, along with the counts.
+    the DataFrame `changes`, along with the counts. For one table, only its bucket of the catalog is read.
     """
-    stored = _stored_catalog(inputs, warehouse)
+    stored = _stored_catalog(inputs, warehouse, table)
     changes = _merged_catalog(inputs, stored, run_time, table)
     if dry_run:
         return {**tally(changes, "change"), "changes": changes.where(F.col("change") != "unchanged")}
@@ -56,9 +56,9 @@ def sync_catalog_vectors(
     """Bring `column_vectors` in line with the live schema of one table, or of all, encoding only what changed.
 
     A vector is judged by the schema that is stored with it, so it makes no difference whether `sync_catalog` has
-    run yet. `vector_changes` records each column's outcome.
+    run yet. `vector_changes` records each column's outcome. For one table, only its bucket of the vectors is read.
     """
-    stored, vectors = _stored_catalog(inputs, warehouse), stored_column_vectors(inputs, warehouse)
+    stored, vectors = _stored_catalog(inputs, warehouse, table), stored_column_vectors(inputs, warehouse, table)
     key, schema = list(COLUMN_KEY), [*COLUMN_KEY, *catalog.SCHEMA_FIELDS]
     delivered = catalog.current_entries(inputs.catalog("stored")).join(stored, key, "left_semi")
     encoded = upsert(delivered.select(schema), vectors.select(schema), vectors.select(key)).where(_is_of(table))
@@ -68,10 +68,10 @@ def sync_catalog_vectors(
     outcome = F.col("outcome")
 
     documents = catalog.column_documents(changes.where(outcome == "embedded")).select(*COLUMN_METADATA)
-    size = _vector_size(vectors)
+    size = _declared_size(vectors) or _vector_size(stored_column_vectors(inputs, warehouse))
     fresh = embed(documents, "content", encoder or word_hashing(size or CATALOG_VECTOR_SIZE), size=size)
     outdated = changes.where(outcome.isin("deleted", "embedded")).select(key)
-    warehouse["column_vectors"].merge(fresh, outdated, initial=vectors)
+    warehouse["column_vectors"].merge(fresh, outdated, initial=_declaring(vectors, size))
     return tally(changes, "outcome")
 
 
@@ -117,7 +117,7 @@ def index_and_search(
     """Sync the catalog, build `column_vectors` anew with an encoder of any size, and run `search_catalog`."""
     sync_catalog(inputs, warehouse, run_time)
     documents = catalog.column_documents(warehouse["column_catalog"].read()).select(*COLUMN_METADATA)
-    vectors = warehouse["column_vectors"].replace(embed(documents, "content", encoder, normalize=False))
+    vectors = _replace_vectors(warehouse["column_vectors"], embed(documents, "content", encoder, normalize=False))
     return {"vectors": vectors, **search_catalog(inputs, warehouse, matches, min_score, encoder, scorer)}
 
 
@@ -203,10 +203,11 @@ def catalog_index(warehouse: Warehouse) -> VectorIndex:
     return VectorIndex(warehouse.spark, warehouse.index_path("catalog"))
 
 
-def stored_column_vectors(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    """`column_vectors`, or the vectors that came with the catalog if no job has written it yet."""
+def stored_column_vectors(inputs: Inputs, warehouse: Warehouse, table: str | None = None) -> DataFrame:
+    """`column_vectors` or one table's bucket of it; all vectors that came with the catalog if it is not written yet."""
     entries = catalog.current_entries(inputs.catalog("stored")).dropna(subset="embedding")
-    return warehouse["column_vectors"].read_or(catalog.column_documents(entries).select(*COLUMN_METADATA, "embedding"))
+    initial = catalog.column_documents(entries).select(*COLUMN_METADATA, "embedding")
+    return _bucket_or(warehouse["column_vectors"], table, initial)
 
 
 def index_catalog(
@@ -303,9 +304,16 @@ def _contexts(inputs: Inputs, questions: DataFrame, entries: DataFrame, matches:
     return assemble_contexts(_question_texts(inputs), found)
 
 
-def _stored_catalog(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+def _stored_catalog(inputs: Inputs, warehouse: Warehouse, table: str | None = None) -> DataFrame:
     initial = catalog.current_entries(inputs.catalog("stored")).select(*catalog.CATALOG_COLUMNS)
-    return warehouse["column_catalog"].read_or(initial)
+    return _bucket_or(warehouse["column_catalog"], table, initial)
+
+
+def _bucket_or(stored: Table, table: str | None, initial: DataFrame) -> DataFrame:
+    """Like `read_or`, but of the stored rows only the bucket that holds `table`, if one is named."""
+    if table is None or not stored.exists():
+        return stored.read_or(initial)
+    return stored.read(stored.partitions_of(literal_frame(stored.spark, [(table,)], "related_table string")))
 
 
 def _is_of(table: str | None) -> Column:
@@ -324,15 +332,15 @@ def _remaining(changes: DataFrame) -> DataFrame:
 def _refresh_catalog(
     inputs: Inputs, warehouse: Warehouse, run_time: datetime, encoder: Encoder | None, table: str | None
 ) -> Report:
-    before = stored_column_vectors(inputs, warehouse)
+    before = stored_column_vectors(inputs, warehouse, table)
     sync_catalog_vectors(inputs, warehouse, run_time, encoder, table)
     sync_catalog(inputs, warehouse, run_time, table)
     summary = catalog.refresh_summary(
         warehouse["catalog_changes"].read(),
         warehouse["vector_changes"].read(),
-        columns_after=warehouse["column_catalog"].read(),
+        columns_after=_stored_catalog(inputs, warehouse, table),
         vectors_before=before,
-        vectors_after=warehouse["column_vectors"].read(),
+        vectors_after=stored_column_vectors(inputs, warehouse, table),
     )
     report = warehouse["catalog_refresh"]
     others = delete_where(report.read_or(summary.limit(0)), _is_of(table))
@@ -350,11 +358,31 @@ def _vector_size(vectors: DataFrame) -> int | None:
     return vectors.agg(F.mode(F.array_size("embedding"), deterministic=True)).first()[0] or None
 
 
+def _declaring(vectors: DataFrame, size: int | None) -> DataFrame:
+    """Note the vectors' size in their schema, so that whoever adds a few need not read the others to learn it."""
+    return vectors.withMetadata("embedding", {"size": size} if size else {})
+
+
+def _declared_size(vectors: DataFrame) -> int | None:
+    return vectors.schema["embedding"].metadata.get("size")
+
+
+def _replace_vectors(table: Table, vectors: DataFrame) -> int:
+    """Replace a table's vectors. One that is synced by bucket gets their size, which only the encoder's run tells."""
+    if not table.layout.partition:
+        return table.replace(_declaring(vectors, None))
+    with Workspace(table.spark, "vectors") as work:
+        encoded = work.keep(vectors, "encoded")
+        return table.replace(_declaring(encoded, _vector_size(encoded)))
+
+
 def _index(
     table: Table, documents: DataFrame, replaced: DataFrame, cleared: str | None, encoder: Encoder | None
 ) -> Report:
     if not table.exists():
-        return {"vectors": table.replace(embed(documents, "content", encoder))}
+        return {"vectors": _replace_vectors(table, embed(documents, "content", encoder))}
     uncleared = delete_where(table.read(), F.col("index_space") == F.lit(cleared))
     kept = join_null_safe(uncleared, replaced, replaced.columns, "left_anti")
-    return {"vectors": table.replace(union_all([kept, embed(documents, "content", encoder, size=_vector_size(kept))]))}
+    size = _vector_size(kept)
+    vectors = union_all([kept, embed(documents, "content", encoder, size=size)])
+    return {"vectors": table.replace(_declaring(vectors, size)) if size else _replace_vectors(table, vectors)}

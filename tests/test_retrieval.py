@@ -1,4 +1,5 @@
-from itertools import combinations
+from itertools import combinations, product
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -8,13 +9,14 @@ from pyspark.sql import functions as F
 from gamesift.operators.frames import literal_frame
 from gamesift.operators.retrieval import context, search
 from gamesift.operators.retrieval.documents import overlapping_chunks
-from gamesift.operators.retrieval.embedding import embed, word_counts
+from gamesift.operators.retrieval.embedding import embed, word_counts, word_hashing
 from gamesift.operators.retrieval.index import approximate_search
 from gamesift.operators.retrieval.kernels import nearest_in_tile
 from gamesift.plans.expected import expected_sql
 from gamesift.plans.retrieval import jobs, queries
 from gamesift.plans.steps import StepsFailed
 from gamesift.sources.inputs import Inputs
+from gamesift.sources.tables import Table
 from tests.builders import at, tuples, values
 from tests.compare import rows_of, run_sql
 from tests.scans import changed_partitions, files_by_partition
@@ -281,3 +283,28 @@ def test_a_failing_table_spares_the_others_and_is_later_synced_without_touching_
     jobs.refresh_catalog(inputs, warehouse, RUN_TIME, "broken", encoder=lambda texts: [[0, 1]] * len(texts))
     assert [(len(files), len(changed_partitions(table, files))) for table, files in zip(tables, before)] == [(3, 1)] * 2
     assert values(warehouse["catalog_refresh"].read(), "columns_updated") == [1, 1, 1]
+
+
+@pytest.mark.parametrize("size", [2, 3])
+def test_syncing_one_table_reads_only_its_bucket_and_keeps_the_size_of_the_vectors(make_inputs, warehouse, size):
+    def with_live_type(live_type: str) -> Inputs:
+        shared = {"column_name": "id", "column_description": "The id.", "embedding": [1.0, 0.0]}
+        rows = enumerate(product("abc", (("stored", "INT64"), ("live", live_type))))
+        return make_inputs(
+            column_catalog=[
+                {"catalog_id": number, "related_table": table, "origin": origin, "column_type": kind, **shared}
+                for number, (table, (origin, kind)) in rows
+            ]
+        )
+
+    jobs.refresh_catalog(with_live_type("INT64"), warehouse, RUN_TIME)
+    if size == 3:
+        encoder = word_hashing(size)
+        jobs.index_and_search(with_live_type("INT64"), warehouse, RUN_TIME, encoder=encoder)
+    with patch.object(Table, "read", autospec=True, side_effect=Table.read) as read:
+        report = jobs.refresh_catalog(with_live_type("STRING"), warehouse, RUN_TIME, "b")
+    asked = [call.args[1:] for call in read.call_args_list if call.args[0].layout.partition]
+    assert asked and all(partitions and len(partitions[0]) == 1 for partitions in asked)
+    assert (report["vectors_embedded"], report["vectors_after"]) == (1, 1)
+    vectors = warehouse["column_vectors"].read().select("related_table", "column_type", F.size("embedding"))
+    assert tuples(vectors) == [("a", "INT64", size), ("b", "STRING", size), ("c", "INT64", size)]
