@@ -31,7 +31,7 @@ def latest_tickets(ledger: DataFrame) -> DataFrame:
 
 def with_news(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The stored ledger with what the delivered one has gained: rows, request ids, replies and completed steps."""
-    news = {f"{system}_status": F.when(_is_completed(system), COMPLETED) for system in SYSTEMS}
+    news = {f"{system}_status": F.when(is_completed(system), COMPLETED) for system in SYSTEMS}
     for vendor in FINISHED_REPLIES:
         news |= {name: F.col(name) for name in (f"{vendor}_request_id", f"{vendor}_reply")}
     common = [name for name in stored.columns if name in delivered.columns]
@@ -45,6 +45,10 @@ def has_started() -> Column:
     return F.col("analytics_status").isin(PENDING, COMPLETED)
 
 
+def is_completed(system: str) -> Column:
+    return F.col(f"{system}_status").eqNullSafe(COMPLETED)
+
+
 def known_dates(users: DataFrame, players: DataFrame, events: DataFrame) -> DataFrame:
     """The `install_date` and `last_activity_date` of those users who are in either table."""
     sightings = union_all([players.select("distinct_id", "install_date"), events.select("distinct_id", "event_date")])
@@ -62,7 +66,7 @@ def admit_requests(
     The ad network has nothing to do if it has already finished the ticket or never had an id for the user.
     """
     is_idle = ~is_true(F.datediff(F.lit(today), "last_activity_date") < IDLE_DAYS)
-    earlier = latest_tickets(ledger).select("ticket_id", _is_completed("ad_network").alias("was_completed"))
+    earlier = latest_tickets(ledger).select("ticket_id", is_completed("ad_network").alias("was_completed"))
     started = {
         "analytics": F.lit(PENDING),
         "attribution": F.lit(PENDING),
@@ -94,13 +98,13 @@ def check_tickets(ledger: DataFrame, picked_up: DataFrame, players: DataFrame) -
 
     def after_reply(vendor: str) -> Column:
         reply = F.col(f"{vendor}_reply")
-        applies = checked & (F.col(f"{vendor}_request_id") != "") & reply.isNotNull() & ~_is_completed(vendor)
+        applies = checked & (F.col(f"{vendor}_request_id") != "") & reply.isNotNull() & ~is_completed(vendor)
         answer = F.when(fits(reply, FINISHED_REPLIES[vendor]), COMPLETED).otherwise(PENDING)
         return F.when(applies, answer).otherwise(F.col(f"{vendor}_status"))
 
     statuses = {f"{vendor}_status": after_reply(vendor) for vendor in FINISHED_REPLIES}
     statuses["ad_network_status"] = F.coalesce("ad_network_status", F.when(checked, _initial_ad_network_status()))
-    unfinished = (F.when(~_is_completed(system), system) for system in SYSTEMS)
+    unfinished = (F.when(~is_completed(system), system) for system in SYSTEMS)
     pending = F.concat_ws(",", *unfinished)
     was_closed = is_true("is_request_completed")
     return (
@@ -115,7 +119,7 @@ def check_tickets(ledger: DataFrame, picked_up: DataFrame, players: DataFrame) -
             "distinct_id",
             "checked",
             *statuses,
-            all_of(map(_is_completed, AUTOMATIC_SYSTEMS)).alias("automatic_done"),
+            all_of(map(is_completed, AUTOMATIC_SYSTEMS)).alias("automatic_done"),
             (was_closed | (checked & (pending == ""))).alias("is_request_completed"),
             pending.alias("pending_systems"),
         )
@@ -136,7 +140,7 @@ def repair_tickets(ledger: DataFrame, requests: DataFrame) -> DataFrame:
 
 def due_tickets(ledger: DataFrame) -> DataFrame:
     """The latest rows of the started requests whose warehouse step is still open."""
-    return latest_tickets(ledger).where(has_started() & ~_is_completed("warehouse")).dropna(subset="distinct_id")
+    return latest_tickets(ledger).where(has_started() & ~is_completed("warehouse")).dropna(subset="distinct_id")
 
 
 def complete_step(ledger: DataFrame, rows: DataFrame, system: str) -> DataFrame:
@@ -157,10 +161,6 @@ def erasure_footprint(user_days: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def _is_completed(system: str) -> Column:
-    return F.col(f"{system}_status").eqNullSafe(COMPLETED)
-
-
 def _known_to_ad_network(players: DataFrame) -> DataFrame:
     has_id = any_of(F.col(column) != "" for column in ADVERTISING_IDS)
     return players.select("distinct_id", has_id.alias("has_advertising_id"))

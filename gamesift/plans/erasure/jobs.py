@@ -122,15 +122,31 @@ def update_statuses(
 
 
 def confirm_step(inputs: Inputs, warehouse: Warehouse, system: str, ticket_ids: Sequence[str]) -> Report:
-    """Record that a system, such as 'ad_network' or 'game_state', has finished these tickets."""
+    """Record that a system, such as 'ad_network' or 'game_state', has finished these tickets.
+
+    The tickets are looked up through Parquet's filters, and only the blocks of the ledger that hold them are read.
+    """
     if system not in tickets.SYSTEMS or system == "warehouse":
         raise ValueError(f"{system!r} is not a system that confirms its own step")
-    ledger = _current_ledger(inputs, warehouse)
-    confirmed = tickets.latest_tickets(ledger).where(F.col("ticket_id").isin(list(ticket_ids)))
-    _store_ledger(warehouse, tickets.complete_step(ledger, confirmed, system))
+    confirmed = materialize(tickets.latest_tickets(ticket_rows(inputs, warehouse, ticket_ids)), "confirmed")
+    unfinished = confirmed.where(~tickets.is_completed(system))
+    completed, delivered = tickets.complete_step(unfinished, unfinished, system), inputs.read("erasure_ledger")
+    warehouse["erasure_ledger"].merge(completed, unfinished.select("ledger_id"), initial=delivered)
     return {"confirmed": confirmed.count()}
 
 
+def ticket_rows(inputs: Inputs, warehouse: Warehouse, ticket_ids: Sequence[str]) -> DataFrame:
+    """The current ledger rows of some tickets, with what has been delivered since they were stored."""
+    table, is_named = warehouse["erasure_ledger"], F.col("ticket_id").isin(list(ticket_ids))
+    delivered = _delivered_ledger(inputs, warehouse)
+    if not table.exists():
+        return delivered.where(is_named)
+    # After a repair, the stored row has another ticket than the delivered one, so rows are matched within blocks.
+    ids = union_all(rows.where(is_named).select("ledger_id") for rows in (table.read(), delivered))
+    blocks = table.partitions_of(ids)
+    return tickets.with_news(table.read(blocks), delivered.where(table.layout.value.isin(blocks))).where(is_named)
+
+
 def backfill_ledger(inputs: Inputs, warehouse: Warehouse) -> Report:
     """Fill the ledger's missing install and last-activity dates. `ledger_backfill` tells which rows changed."""
     ledger = _current_ledger(inputs, warehouse)
@@ -213,14 +229,19 @@ def _store_ledger(warehouse: Warehouse, rows: DataFrame) -> None:
 
 def _current_ledger(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """The stored ledger with everything that has been delivered since, except the rows that a repair dropped."""
-    delivered = inputs.read("erasure_ledger")
+    delivered = _delivered_ledger(inputs, warehouse)
     if not warehouse["erasure_ledger"].exists():
         return delivered
-    if warehouse["dropped_ledger_rows"].exists():
-        delivered = delivered.join(warehouse["dropped_ledger_rows"].read(), "ledger_id", "left_anti")
     return materialize(tickets.with_news(warehouse["erasure_ledger"].read(), delivered), "ledger")
 
 
+def _delivered_ledger(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    delivered, dropped = inputs.read("erasure_ledger"), warehouse["dropped_ledger_rows"]
+    if warehouse["erasure_ledger"].exists() and dropped.exists():
+        return delivered.join(dropped.read(), "ledger_id", "left_anti")
+    return delivered
+
+
 def _messages(inputs: Inputs, first_day: date | None, last_day: date | None) -> DataFrame:
     return inputs.read("erasure_messages").where(within(message_date(), first_day, last_day))
 

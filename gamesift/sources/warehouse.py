@@ -43,7 +43,11 @@ LAYOUTS = {
     "column_vectors": BY_CATALOG_TABLE,
     "daily_user_sketches": BY_DATE,
     # Open tickets are recent ones, so blocks of consecutive ids leave the closed history alone.
-    "erasure_ledger": Layout("block", "pmod(ledger_id div 1024, 256)"),
+    "erasure_ledger": Layout(
+        "block",
+        "pmod(ledger_id div 1024, 256)",
+        options={"parquet.bloom.filter.enabled#ticket_id": True, "parquet.bloom.filter.adaptive.enabled": True},
+    ),
     "event_daily_summary": Layout("event_date", clustered_by=["mp_event_name", "distinct_id"]),
     "event_log": Layout("event_date", clustered_by=["mp_event_name", "distinct_id", "event_id"]),
     "ingest_log": Layout("block", "batch_id div 256"),

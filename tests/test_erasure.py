@@ -20,7 +20,7 @@ from gamesift.plans.quality.jobs import validate_release
 from gamesift.sources.warehouse import DELETION_RECORDS
 from tests.builders import at, event, export_line, listed, player, rule, tuples, values
 from tests.compare import rows_of
-from tests.scans import changed_partitions, files_by_partition
+from tests.scans import changed_partitions, files_by_partition, rows_scanned
 
 RUN_TIME = at("2026-01-20 12:00")
 AD_ID = "11111111-2222-3333-4444-555555555555"
@@ -193,6 +193,22 @@ def test_confirming_a_ticket_leaves_the_other_blocks_of_the_ledger_alone(make_in
     assert statuses == [("7", "completed"), ("8", "completed"), ("9", None)]
 
 
+def test_a_ticket_is_read_from_its_own_blocks_with_its_news_and_confirmed_once(make_inputs, warehouse):
+    stored = [ticket(number, str(number), "a") for number in range(0, 8000, 10)]
+    jobs.confirm_step(make_inputs(erasure_ledger=stored), warehouse, "game_state", ["0"])
+    inputs = make_inputs(erasure_ledger=[*stored, ticket(9000, "5000", "a", analytics_reply="done")])
+    rows, ledger = jobs.ticket_rows(inputs, warehouse, ["5000", "unknown"]), warehouse["erasure_ledger"]
+    assert tuples(rows, "ledger_id", "analytics_reply") == [(5000, None), (9000, "done")]
+    assert {file for file in rows.inputFiles() if ledger.path in file} == files_by_partition(ledger)["4"]
+    assert rows_scanned(ledger.read().where("ticket_id IN ('5000', 'unknown')")) < len(stored) / 4
+
+    for ticket_ids, written in ((["5000"], {"8"}), (["5000"], set()), (["unknown"], set())):
+        before = files_by_partition(ledger)
+        jobs.confirm_step(inputs, warehouse, "game_state", ticket_ids)
+        assert changed_partitions(ledger, before) == written
+    assert values(ledger.read().where("game_state_status = 'completed'"), "ledger_id") == [0, 9000]
+
+
 def test_an_erased_user_is_in_no_file_of_any_table_even_after_all_are_built_again(make_inputs, warehouse):
     noon, users = at("2026-01-10 12:00"), ("leaver", "stayer")
     state = {"device_id": "shared", "version_float": 2.0, "credit_balance": -1.0, "delta_credits": -5.0}
