@@ -4,18 +4,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamesift.llm.arrays import Ragged
-from gamesift.llm.documents import KEY, keyed_texts, text_bytes
+from gamesift.llm.documents import KEY, beside, keyed_texts
 from gamesift.llm.network import Network, NetworkSettings, fit_network
-from gamesift.llm.tasks import BATCH_SETTINGS, Columns, bounded_sample, map_batches, workspace
+from gamesift.llm.tasks import Columns, bounded_sample, map_batches, workspace
 from gamesift.llm.word_vectors import WordVectors, learn_word_vectors
-from gamesift.llm.words import split_words
-from gamesift.session import prefer
+from gamesift.operators.frames import broadcast_if_small
+from gamesift.sources.scratch import materialize
 
 ACCEPTED_SCORE = 0.7
+MAX_BROADCAST_KEYS = 500_000
 
 
 @dataclass(frozen=True)
@@ -30,24 +31,25 @@ class QualityModel:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Report `doc_id` and `score`."""
-        return docs.select(F.col("doc_id").cast("long").alias("doc_id"), self._scores(docs).alias("score"))
+        return self._judged(docs).select("doc_id", "score")
 
     def keep_good(self, docs: DataFrame, threshold: float = ACCEPTED_SCORE) -> DataFrame:
         """The rows that score at least the threshold."""
-        return docs.where(self._scores(docs) >= threshold)
+        rejected = self._judged(docs).where(F.col("score") < threshold).select(*KEY)
+        return beside(docs, broadcast_if_small(rejected, MAX_BROADCAST_KEYS), "left_anti").select("row.*")
 
-    def _scores(self, docs: DataFrame) -> Column:
-        prefer(docs.sparkSession, BATCH_SETTINGS)
-        word_vectors, network = self.word_vectors, self.network
+    def _judged(self, docs: DataFrame) -> DataFrame:
+        network = self.network
 
-        @F.arrow_udf("double")
-        def probabilities(texts: pa.Array) -> pa.Array:
-            words = split_words(texts, lower=False)
-            scores = network.probabilities(word_vectors.pool(words)) if network else 1.0
+        def judge(batch: pa.RecordBatch) -> Columns:
+            scores = network.probabilities(_matrix(batch)) if network else 1.0
             # The last bits of a matrix product depend on the batch, and equal texts must score the same.
-            return pa.array(np.where(words.codes.lengths > 0, np.round(scores, 10), 0.0))
+            scores = np.where(np.asarray(batch["n_words"]) > 0, np.round(scores, 10), 0.0)
+            return {**{name: batch[name] for name in KEY}, "score": scores}
 
-        return probabilities(text_bytes())
+        with workspace(docs.sparkSession, "quality") as work:
+            pooled = self.word_vectors.pool(keyed_texts(docs), work)
+            return materialize(map_batches(pooled, judge, "doc_id long, fingerprint long, score double"), "quality")
 
 
 def train_quality_model(
@@ -68,19 +70,15 @@ def train_quality_model(
     texts = keyed_texts(docs)
     verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
     labelled = texts.select(*KEY).distinct().join(verdicts, "doc_id")
-
-    def pool(batch: pa.RecordBatch) -> Columns:
-        words = split_words(batch["text"], lower=False)
-        pooled = Ragged.of_lengths(word_vectors.pool(words).ravel(), [word_vectors.width] * len(batch))
-        given = dict(zip(batch.column_names, batch.columns))
-        return {**given, "n_words": words.codes.lengths, "features": pooled.to_lists()}
-
     with workspace(docs.sparkSession, "quality") as work:
         sample = work.keep(bounded_sample(work.keep(labelled, "labelled"), KEY, max_examples), "sample")
-        schema = "doc_id long, fingerprint long, label double, n_words long, features array<double>"
-        pooled = map_batches(texts.join(F.broadcast(sample), list(KEY)), pool, schema).where(F.col("n_words") > 0)
+        pooled = word_vectors.pool(texts.join(F.broadcast(sample), list(KEY), "left_semi"), work)
+        pooled = pooled.where(F.col("n_words") > 0).join(F.broadcast(sample), list(KEY))
         examples = pooled.dropDuplicates(list(KEY)).toArrow().sort_by([(name, "ascending") for name in KEY])
     if not examples.num_rows:
         return QualityModel(word_vectors, None)
-    features = Ragged.of_lists(examples["features"]).values.reshape(-1, word_vectors.width)
-    return QualityModel(word_vectors, fit_network(features, np.asarray(examples["label"]), settings))
+    return QualityModel(word_vectors, fit_network(_matrix(examples), np.asarray(examples["label"]), settings))
+
+
+def _matrix(pooled: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return Ragged.of_lists(pooled["features"]).values.reshape(len(pooled), -1)

@@ -1,24 +1,30 @@
 """Word vectors by random indexing (Kanerva et al., 2000; Sahlgren, 2005), and their pooling per text.
 
-Every term has a fixed sparse random index vector. Its word vector is the mean index vector of the terms next to it,
-anywhere in the corpus. Frequent words, as written, are terms of their own. The others stand for their shape: the
-kinds of their first, middle and last byte and their rough length. So every word has a vector, and the model has a
-bounded size.
+Every word, as written, has a sparse index vector that follows from its hash. Its word vector is the mean index vector
+of the words next to it, anywhere in the corpus. A word that is too rare for one takes that of its shape: the kinds of
+its first, middle and last byte and its rough length.
+
+The vectors are a table that grows with the vocabulary. Tasks hold the most frequent ones, and the others are joined.
+Components are whole numbers, so a text's sum is exactly the same whichever way its vectors came.
 """
 
+import math
 import string
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamesift.llm.arrays import Ragged, changes
-from gamesift.llm.documents import keyed_texts
-from gamesift.llm.tasks import Batches, sum_matrices, workspace
-from gamesift.llm.words import Words, count_words, frequent_words, listed_positions, split_words
+from gamesift.llm.arrays import Ragged, changes, hash_spans, scramble
+from gamesift.llm.documents import KEY, keyed_texts
+from gamesift.llm.tasks import Batches, Columns, map_batches, map_partitions, sum_matrices, visit_groups, workspace
+from gamesift.llm.words import BANDS_PER_DOUBLING, split_words
+from gamesift.sources.scratch import Workspace, materialize
 
 # The kinds of byte in a word's shape. All other ASCII bytes are one more kind.
 BYTE_KINDS = (
@@ -30,83 +36,223 @@ BYTE_KINDS = (
 )
 LENGTH_BANDS = (2, 5, 10, 20)
 SHAPES = (len(BYTE_KINDS) + 1,) * 3 + (len(LENGTH_BANDS) + 1,)
-NONZERO_COMPONENTS = 4
-TEXTS_PER_PRODUCT = 128
+# A word's term is its hash with its shape in these bits. A shape's term is just those.
+SHAPE_BITS = (1 << math.prod(SHAPES).bit_length()) - 1
+# So many components of an index vector are chosen by the word, and so many by its shape. They are +1 and -1 in turn.
+WORD_COMPONENTS, SHAPE_COMPONENTS = 4, 2
+VECTOR_LENGTH = 127
+TERMS_PER_BUCKET = 1 << 15
+
+Index = Callable[[np.ndarray], Iterator[tuple[int, np.ndarray]]]
+
+_KEY_SCHEMA = "doc_id long, fingerprint long"
 
 
 @dataclass(frozen=True)
-class WordVectors:
-    """The frequent words, and one unit vector for each of them and then for each shape."""
+class HeldVectors:
+    """The sorted terms that every task holds, all shapes among them, and their vectors."""
 
-    words: pa.Array
+    terms: np.ndarray
     vectors: np.ndarray
+    is_complete: bool
+
+    def sums(self, rows: Ragged) -> np.ndarray:
+        return np.array([self.vectors.take(own, axis=0).sum(axis=0, dtype=np.int64) for own in rows])
+
+    def shape_rows(self, terms: np.ndarray) -> np.ndarray:
+        return self.terms.searchsorted(0) + (terms & SHAPE_BITS)
+
+
+@dataclass(frozen=True)
+class WordVectors:
+    """`table` has the `term`, `count` and `vector`, in signed bytes, of every word and shape."""
+
+    table: DataFrame
+    held: HeldVectors
 
-    @property
-    def width(self) -> int:
-        """The number of values that `pool` gives per text."""
-        return self.vectors.shape[1] + 3
-
-    def pool(self, words: Words) -> np.ndarray:
-        """Per text: the mean of its word vectors, and three figures of repetition and length, which a mean hides."""
-        codes, size = words.codes, len(self.vectors)
-        terms, owners = _terms(words, self.words), codes.owners()
-        sums = np.empty((len(codes), self.vectors.shape[1]))
-        for start in range(0, len(codes), TEXTS_PER_PRODUCT):
-            texts = np.arange(start, min(start + TEXTS_PER_PRODUCT, len(codes)))
-            block = terms.take(texts)
-            counts = np.bincount(block.owners() * size + block.values, minlength=len(texts) * size)
-            sums[texts] = counts.reshape(-1, size).astype(float) @ self.vectors
-        occurrences = owners << 32 | codes.values
-        echoes = codes.sums(~changes(occurrences))
-        reuses = codes.sums(~changes(np.sort(occurrences)))
-        means = np.column_stack([sums, echoes, reuses]) / np.maximum(codes.lengths, 1)[:, None]
-        return np.column_stack([means, np.log1p(codes.lengths)])
+    def pool(self, texts: DataFrame, work: Workspace) -> DataFrame:
+        """For each row of `keyed_texts`, its key, `n_words` and `features`.
+
+        Those are the mean of its word vectors, and three figures of repetition and length, which a mean hides.
+        """
+        schema = f"{_KEY_SCHEMA}, n_words long, sums array<long>, others array<long>"
+        summed = map_batches(texts.select(*KEY, "text"), partial(_sum_held, self.held), schema)
+        summed = work.keep(summed.withColumn("row", F.monotonically_increasing_id()), "sums")
+        found = (
+            summed.select("row", F.explode("others").alias("term"))
+            .join(self.table, "term")
+            .groupBy("row")
+            .agg(
+                F.listagg("vector").alias("vectors"),
+                F.collect_list(F.col("term").bitwiseAND(SHAPE_BITS).cast("short")).alias("shapes"),
+            )
+        )
+        joined = summed.drop("others").join(found, "row", "left").withColumn("vectors", F.ifnull("vectors", F.lit(b"")))
+        schema = f"{_KEY_SCHEMA}, n_words long, features array<double>"
+        return map_batches(joined, partial(_features, self.held), schema)
 
 
 def learn_word_vectors(
-    docs: DataFrame, vocabulary: int = 4096, min_count: int = 10, dimensions: int = 64, window: int = 2, seed: int = 0
+    docs: DataFrame,
+    min_count: int = 10,
+    dimensions: int = 64,
+    window: int = 2,
+    seed: int = 0,
+    held_words: int = 1 << 18,
 ) -> WordVectors:
-    """Learn vectors from all texts, for at most `vocabulary` words, with `window` neighbors on either side."""
-    texts = keyed_texts(docs).select("text")
-    with workspace(docs.sparkSession, "word-vectors") as work:
-        counts = work.keep(count_words(texts, lower=False).where(F.col("count") >= min_count), "counts")
-        words, _ = frequent_words(counts, vocabulary)
-        size = len(words) + int(np.prod(SHAPES))
-        components = np.random.default_rng(seed).random((size, dimensions)).argsort()[:, :NONZERO_COMPONENTS]
-        gather = partial(_sum_neighbors, words, components.T.copy(), dimensions, window)
-        totals = sum_matrices(texts, gather, (size, dimensions + 1))
-    sums, neighbors = totals[:, :-1], totals[:, -1:]
-    # What all contexts have in common says nothing about a word.
-    vectors = sums - neighbors * sums.sum(axis=0) / max(neighbors.sum(), 1)
-    return WordVectors(words, vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9))
-
-
-def _sum_neighbors(
-    vocabulary: pa.Array, components: np.ndarray, dimensions: int, window: int, batches: Batches
-) -> np.ndarray:
-    """Per term, the sum of its neighbors' index vectors, whose `components` are +1 and -1 in turn, and their number."""
-    size = components.shape[1]
-    sums, neighbors = np.zeros(size * dimensions), np.zeros(size)
-    for batch in batches:
-        terms = _terms(split_words(batch["text"], lower=False), vocabulary)
-        places = terms.places()
-        for distance in range(1, window + 1):
-            later = np.flatnonzero(places >= distance)
-            pair = terms.values[later], terms.values[later - distance]
-            for term, neighbor in (pair, pair[::-1]):
-                neighbors += np.bincount(term, minlength=size)
-                for number, component in enumerate(components):
-                    sums += (-1) ** number * np.bincount(term * dimensions + component[neighbor], minlength=len(sums))
-    return np.column_stack([sums.reshape(size, dimensions), neighbors])
+    """Learn from all texts a vector for every word of `min_count` occurrences, with `window` neighbors on either side.
+
+    `held_words` bounds a task's memory and changes no result. Without any text, all vectors are zero.
+    """
+    spark, texts = docs.sparkSession, keyed_texts(docs).select("text")
+    index = partial(index_components, dimensions=dimensions, seed=seed)
+    with workspace(spark, "word-vectors") as work:
+        counted = map_batches(texts, _count_terms, "term long, count long")
+        counts = work.keep(counted.groupBy("term").agg(F.sum("count").alias("count")), "counts")
+        *common, tokens = sum_matrices(counts, partial(_sum_indexes, index, dimensions), (1, dimensions + 1))[0]
+        shapes = spark.range(math.prod(SHAPES), numPartitions=1).select("id", F.lit(None).cast("long"))
+        vocabulary = counts.where(F.col("count") >= min_count).union(shapes)
+        buckets = math.ceil(vocabulary.count() / TERMS_PER_BUCKET)
+        gather = partial(_sum_neighbors, index, dimensions, window, buckets)
+        vectors = visit_groups(
+            vocabulary.withColumn("bucket", F.pmod(F.shiftright("term", 32), F.lit(buckets))),
+            map_partitions(texts, gather, "bucket long, terms binary, sums binary"),
+            ["bucket"],
+            partial(_average, np.array(common) / max(tokens, 1)),
+            "term long, count long, vector binary",
+        )
+        if not tokens:
+            vectors = shapes.select("*", F.lit(bytes(dimensions))).toDF(*vectors.columns)
+        table = materialize(vectors, "word-vectors")
+    return WordVectors(table, _most_frequent(table, held_words))
 
 
-def _terms(words: Words, vocabulary: pa.Array) -> Ragged:
+def terms_of(words: pa.Array) -> np.ndarray:
+    """The number under which each word is known."""
     kinds = np.full(256, len(BYTE_KINDS))
     for kind, members in enumerate(BYTE_KINDS):
         kinds[list(members)] = kind
-    spelled = Ragged.of_bytes(words.distinct)
+    spelled = Ragged.of_bytes(words)
     first, last = spelled.offsets[:-1], spelled.offsets[1:] - 1
     traits = [kinds[spelled.values[place]] for place in (first, (first + last + 1) // 2, last)]
     shapes = np.ravel_multi_index([*traits, np.digitize(spelled.lengths, LENGTH_BANDS)], SHAPES)
-    listed = listed_positions(words.distinct, vocabulary)
-    return words.codes.look_up(np.where(listed >= 0, listed, len(vocabulary) + shapes))
+    return hash_spans(spelled.values, first, last + 1) & ~SHAPE_BITS | shapes
+
+
+def index_components(terms: np.ndarray, dimensions: int, seed: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each nonzero component of the terms' index vectors, its sign and its position in each of them."""
+    for number, source in enumerate([terms] * WORD_COMPONENTS + [terms & SHAPE_BITS] * SHAPE_COMPONENTS):
+        salt = np.random.default_rng([seed, number]).integers(1 << 63)
+        yield (-1) ** number, (scramble((source ^ salt).view(np.uint64)) % dimensions).astype(np.int16)
+
+
+def _count_terms(batch: pa.RecordBatch) -> Columns:
+    words = split_words(batch["text"], lower=False)
+    return {"term": terms_of(words.distinct), "count": np.bincount(words.codes.values)}
+
+
+def _sum_indexes(index: Index, dimensions: int, batches: Batches) -> np.ndarray:
+    """The sum of the index vectors of all counted occurrences, and their number."""
+    totals = np.zeros((1, dimensions + 1))
+    for batch in batches:
+        counts = np.asarray(batch["count"])
+        totals[0, -1] += counts.sum()
+        for sign, positions in index(np.asarray(batch["term"])):
+            totals[0, :-1] += sign * np.bincount(positions, counts, dimensions)
+    return totals
+
+
+def _sum_neighbors(index: Index, dimensions: int, window: int, buckets: int, batches: Batches) -> Iterator[Columns]:
+    """Per batch and bucket: words and shapes, each with the sum of its neighbors' index vectors and their number."""
+    for batch in batches:
+        words = split_words(batch["text"], lower=False)
+        terms, places = terms_of(words.distinct), words.codes.places()
+        shapes, members = np.unique(terms & SHAPE_BITS, return_counts=True)
+        sums, components = np.zeros((len(terms) + len(shapes), dimensions + 1), np.int32), list(index(terms))
+        for distance in range(1, window + 1):
+            later = np.flatnonzero(places >= distance)
+            pair = [words.codes.values[tokens].astype(np.int64) for tokens in (later, later - distance)]
+            for word, neighbor in (pair, pair[::-1]):
+                sums[:, -1] += np.bincount(word, minlength=len(sums))
+                lines = word * sums.shape[1]
+                for sign, positions in components:
+                    np.add.at(sums.ravel(), lines + positions.take(neighbor), np.int32(sign))
+        for line, rows in enumerate(Ragged.of_lengths(np.argsort(terms & SHAPE_BITS), members), len(terms)):
+            sums[line] = sums[rows].sum(axis=0, dtype=np.int32)
+        terms = np.concatenate([terms, shapes])
+        homes = (terms >> 32) % buckets
+        used, sizes = np.unique(homes, return_counts=True)
+        parts = Ragged.of_lengths(np.lexsort((sums[:, -1], homes)), sizes)
+        packed = [_pack(sums[rows]) for rows in parts]
+        yield {"bucket": used, "terms": [terms[rows].tobytes() for rows in parts], "sums": packed}
+
+
+def _pack(sums: np.ndarray) -> bytes:
+    """Most sums are tiny. With the sign in the lowest bit and bytes of equal rank together, they compress well."""
+    folded = (sums << 1 ^ sums >> 31).ravel()
+    return pa.compress(folded.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, shape: tuple[int, int]) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 4 * math.prod(shape), "zstd"), np.uint8).reshape(4, -1)
+    folded = np.stack(planes, axis=1).view(np.int32).reshape(shape)
+    return folded >> 1 ^ -(folded & 1)
+
+
+def _average(common: np.ndarray, vocabulary: pa.RecordBatch, batches: Batches) -> Iterator[Columns]:
+    """The vectors of one bucket's terms. What all contexts have in `common` says nothing about a word."""
+    vocabulary = vocabulary.sort_by("term")
+    known, totals = np.asarray(vocabulary["term"]), np.zeros((len(vocabulary), len(common) + 1), np.int64)
+    for batch in batches:
+        for terms, packed in zip(batch["terms"].to_pylist(), batch["sums"].to_pylist()):
+            rows, is_known = _look_up(known, np.frombuffer(terms, np.int64))
+            totals[rows[is_known]] += _unpack(packed, (len(rows), totals.shape[1]))[is_known]
+    vectors = totals[:, :-1] - totals[:, -1:] * common
+    vectors *= VECTOR_LENGTH / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    rounded = Ragged.of_lengths(np.rint(vectors).astype(np.int8).ravel(), [len(common)] * len(known))
+    yield {"term": known, "count": vocabulary["count"], "vector": rounded.to_binary()}
+
+
+def _most_frequent(table: DataFrame, limit: int) -> HeldVectors:
+    """All shapes, and the highest bands of frequency that have at most `limit` words together."""
+    band = F.floor(F.log2("count") * BANDS_PER_DOUBLING)
+    histogram = sorted(table.dropna(subset="count").groupBy(band).count().collect(), reverse=True)
+    fitting = sum(total <= limit for total in accumulate(words for _, words in histogram))
+    chosen = table.where(F.isnull("count") | band.isin([number for number, _ in histogram[:fitting]]))
+    held = chosen.select("term", "vector").toArrow().sort_by("term")
+    vectors = Ragged.of_bytes(held["vector"].combine_chunks()).values.view(np.int8).reshape(len(held), -1)
+    return HeldVectors(np.asarray(held["term"]), vectors, is_complete=fitting == len(histogram))
+
+
+def _sum_held(held: HeldVectors, batch: pa.RecordBatch) -> Columns:
+    """Sum each text as if the words that are not held had no vector of their own, and return those as `others`."""
+    words = split_words(batch["text"], lower=False)
+    codes, terms = words.codes, terms_of(words.distinct)
+    rows, is_held = _look_up(held.terms, terms)
+    occurrences = codes.owners() << 32 | codes.values
+    repeats = [codes.sums(~changes(order)).astype(np.int64) for order in (occurrences, np.sort(occurrences))]
+    sums = np.column_stack([held.sums(codes.look_up(np.where(is_held, rows, held.shape_rows(terms)))), *repeats])
+    return {
+        **{name: batch[name] for name in KEY},
+        "n_words": codes.lengths,
+        "sums": Ragged.of_lengths(sums.ravel(), [sums.shape[1]] * len(batch)).to_lists(),
+        "others": codes.where(~(is_held | held.is_complete)[codes.values]).look_up(terms).to_lists(),
+    }
+
+
+def _features(held: HeldVectors, batch: pa.RecordBatch) -> Columns:
+    """Put the joined vectors in place of those of their shapes, and turn the sums into means."""
+    sums, counts = Ragged.of_lists(batch["sums"]).values.reshape(len(batch), -1), np.asarray(batch["n_words"])
+    shapes, dimensions = Ragged.of_lists(batch["shapes"]), held.vectors.shape[1]
+    joined = [own.view(np.int8).reshape(-1, dimensions).sum(axis=0) for own in Ragged.of_bytes(batch["vectors"])]
+    totals = sums[:, :dimensions] + joined - held.sums(Ragged(held.shape_rows(shapes.values), shapes.offsets))
+    means = np.column_stack([totals / VECTOR_LENGTH, sums[:, dimensions:]]) / np.maximum(counts, 1)[:, None]
+    features = np.column_stack([means, np.log1p(counts)])
+    lists = Ragged.of_lengths(features.ravel(), [features.shape[1]] * len(batch)).to_lists()
+    return {**{name: batch[name] for name in (*KEY, "n_words")}, "features": lists}
+
+
+def _look_up(known: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each term's row among the sorted known ones, and whether it is really there."""
+    rows = np.minimum(known.searchsorted(terms), len(known) - 1)
+    return rows, known[rows] == terms

@@ -1,18 +1,30 @@
+from collections import Counter, defaultdict
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from gamesift.llm.documents import keyed_texts
 from gamesift.llm.network import best_temperature, fit_network
 from gamesift.llm.quality import train_quality_model
 from gamesift.llm.queries import quality_scores, read_table
-from gamesift.llm.word_vectors import learn_word_vectors
-from gamesift.llm.words import positions_in
+from gamesift.llm.word_vectors import SHAPE_BITS, VECTOR_LENGTH, index_components, learn_word_vectors, terms_of
 from gamesift.operators.frames import literal_frame
+from gamesift.sources.scratch import Workspace
 from tests.llm.corpus import bag, documents, odd_rows, prose, with_clashing
 
 LABELS = "doc_id long, quality int"
 
 
+def term(word: str) -> int:
+    return int(terms_of(pa.array([word.encode()]))[0])
+
+
+def vectors_of(learned, words: list[str]) -> np.ndarray:
+    stored = {row.term: np.frombuffer(row.vector, np.int8) for row in learned.table.collect()}
+    return np.array([stored[term(word)] for word in words]) / VECTOR_LENGTH
+
+
 def test_the_network_learns_what_no_line_separates():
     points = np.random.default_rng(0).normal(size=(1200, 2))
     labels = (points[:, 0] * points[:, 1] > 0).astype(float)
@@ -30,11 +42,37 @@ def test_the_temperature_undoes_overconfidence():
 def test_words_of_like_contexts_get_like_vectors(spark):
     lines = ["the cat sleeps here", "the dog sleeps here", "we add two numbers", "we add six numbers"]
     learned = learn_word_vectors(documents(spark, enumerate(lines * 10)))
-    cat, dog, six = learned.vectors[positions_in(pa.array([b"cat", b"dog", b"six"]), learned.words)]
+    cat, dog, six = (vector / np.linalg.norm(vector) for vector in vectors_of(learned, ["cat", "dog", "six"]))
     assert cat @ dog == pytest.approx(1)
     assert cat @ six < 0.3
 
 
+@pytest.mark.parametrize("held_words", [20, 1000])
+def test_pooled_vectors_equal_brute_force_however_few_words_the_tasks_hold(spark, fine_grained, monkeypatch, held_words):
+    monkeypatch.setattr("gamesift.llm.word_vectors.TERMS_PER_BUCKET", 300)
+    texts = [prose(number, 40, vocabulary=3 + 4 * number) for number in range(60)] + [f"{'é' * 99} " * 400]
+    texts_terms = [list(map(term, text.split())) for text in texts]
+    counts = Counter(own for terms in texts_terms for own in terms)
+    index = {own: sum(sign * np.eye(8)[at[0]] for sign, at in index_components(np.array([own]), 8, 0)) for own in counts}
+    common = sum(index[own] * count for own, count in counts.items()) / counts.total()
+    contexts = defaultdict(float)
+    for terms in texts_terms:
+        for place, own in enumerate(terms):
+            for neighbor in terms[max(place - 2, 0) : place] + terms[place + 1 : place + 3]:
+                for key in (own, own & SHAPE_BITS):
+                    contexts[key] = contexts[key] + index[neighbor] - common
+    vectors = {key: np.rint(VECTOR_LENGTH * total / np.linalg.norm(total)) for key, total in contexts.items()}
+    means = [np.mean([vectors[t if counts[t] >= 5 else t & SHAPE_BITS] for t in terms], 0) for terms in texts_terms]
+
+    docs = documents(spark, enumerate(texts))
+    learned = learn_word_vectors(docs, min_count=5, dimensions=8, held_words=held_words)
+    assert learned.table.dropna().count() == sum(count >= 5 for count in counts.values()) > 100
+    assert learned.held.is_complete == (held_words == 1000)
+    with Workspace(spark, "test") as work:
+        pooled = [row.features[:8] for row in sorted(learned.pool(keyed_texts(docs), work).collect())]
+    assert np.array(pooled) * VECTOR_LENGTH == pytest.approx(np.array(means))
+
+
 def test_odd_rows_and_labels_get_defined_scores(spark, fine_grained):
     def text(number: int) -> str:
         return prose(number, 40, 50) if number % 3 else prose(number, 40, 50).upper().replace(" ", "!! ")
@@ -56,10 +94,10 @@ def test_odd_rows_and_labels_get_defined_scores(spark, fine_grained):
 def test_a_score_is_the_network_applied_to_the_mean_word_vector_and_the_repetition(spark):
     rows = [(number, prose(number, 30, vocabulary=4 + 8 * (number % 2))) for number in range(60)]
     labels = literal_frame(spark, [(number, number % 2) for number in range(60)], LABELS)
-    learned = learn_word_vectors(documents(spark, rows), vocabulary=12, min_count=1, dimensions=8)
+    learned = learn_word_vectors(documents(spark, rows), min_count=1, dimensions=8)
     model = train_quality_model(documents(spark, rows), labels, word_vectors=learned)
-    words, vectors = "w1 w1 w9 w2 w1".split(), dict(zip(learned.words.to_pylist(), learned.vectors))
-    pooled = [*np.mean([vectors[word.encode()] for word in words], axis=0), 1 / 5, 2 / 5, np.log(6)]
+    words = "w1 w1 w9 w2 w1".split()
+    pooled = [*vectors_of(learned, words).mean(axis=0), 1 / 5, 2 / 5, np.log(6)]
     network = model.network
     hidden = np.maximum(np.append((pooled - network.center) / network.spread, 1) @ network.hidden, 0)
     expected = 1 / (1 + np.exp(-np.append(hidden, 1) @ network.output / network.temperature))
