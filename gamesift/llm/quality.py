@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gamesift.llm.arrays import Ragged
 from gamesift.llm.documents import KEY, beside, keyed_texts
 from gamesift.llm.network import Network, NetworkSettings, fit_network
-from gamesift.llm.tasks import Columns, bounded_sample, map_batches, workspace
+from gamesift.llm.tasks import bounded_sample, workspace
 from gamesift.llm.word_vectors import WordVectors, learn_word_vectors
 from gamesift.operators.frames import broadcast_if_small
 from gamesift.sources.scratch import materialize
@@ -41,15 +41,13 @@ class QualityModel:
     def _judged(self, docs: DataFrame) -> DataFrame:
         network = self.network
 
-        def judge(batch: pa.RecordBatch) -> Columns:
-            scores = network.probabilities(_matrix(batch)) if network else 1.0
+        def judge(features: np.ndarray) -> np.ndarray:
             # The last bits of a matrix product depend on the batch, and equal texts must score the same.
-            scores = np.where(np.asarray(batch["n_words"]) > 0, np.round(scores, 10), 0.0)
-            return {**{name: batch[name] for name in KEY}, "score": scores}
+            return np.round(network.probabilities(features) if network else np.ones(len(features)), 10)[:, None]
 
+        score = F.when(F.col("n_words") > 0, F.col("features")[0]).otherwise(0.0).alias("score")
         with workspace(docs.sparkSession, "quality") as work:
-            pooled = self.word_vectors.pool(keyed_texts(docs), work)
-            return materialize(map_batches(pooled, judge, "doc_id long, fingerprint long, score double"), "quality")
+            return materialize(self.word_vectors.pool(keyed_texts(docs), work, judge).select(*KEY, score), "quality")
 
 
 def train_quality_model(

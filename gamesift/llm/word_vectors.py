@@ -5,7 +5,8 @@ of the words next to it, anywhere in the corpus. A word that is too rare for one
 its first, middle and last byte and its rough length.
 
 The vectors are a table that grows with the vocabulary. Tasks hold the most frequent ones, and the others are joined.
-Components are whole numbers, so a text's sum is exactly the same whichever way its vectors came.
+A component is one of four whole numbers. That keeps the join small, and a text's sum exactly the same whichever way
+its vectors came.
 """
 
 import math
@@ -16,6 +17,7 @@ from functools import partial
 from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,24 +42,44 @@ SHAPES = (len(BYTE_KINDS) + 1,) * 3 + (len(LENGTH_BANDS) + 1,)
 SHAPE_BITS = (1 << math.prod(SHAPES).bit_length()) - 1
 # So many components of an index vector are chosen by the word, and so many by its shape. They are +1 and -1 in turn.
 WORD_COMPONENTS, SHAPE_COMPONENTS = 4, 2
-VECTOR_LENGTH = 127
+# A component's value by its sign, and by whether it exceeds the root mean square of its vector.
+LEVELS = (-3, -1, 1, 3)
 TERMS_PER_BUCKET = 1 << 15
+PAIRS_PER_SUM = 1 << 26
+SLOT_BITS = 24
 
+Head = Callable[[np.ndarray], np.ndarray]
 Index = Callable[[np.ndarray], Iterator[tuple[int, np.ndarray]]]
 
 _KEY_SCHEMA = "doc_id long, fingerprint long"
 
 
+@dataclass(frozen=True)
+class TermFilter:
+    """A bit for each slot that a word of the vocabulary hashes to. It keeps most other words out of the shuffles."""
+
+    bits: np.ndarray
+
+    @classmethod
+    def of(cls, vocabulary: DataFrame) -> "TermFilter":
+        slots = vocabulary.select(F.shiftrightunsigned("term", 64 - SLOT_BITS).alias("slot"))
+        taken = slots.groupBy(F.shiftright("slot", 6)).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))")).toArrow()
+        bits = np.zeros(1 << SLOT_BITS - 6, np.int64)
+        bits[np.asarray(taken[0])] = np.asarray(taken[1])
+        return cls(bits)
+
+    def passes(self, terms: np.ndarray) -> np.ndarray:
+        slots = terms >> 64 - SLOT_BITS & (1 << SLOT_BITS) - 1
+        return (self.bits[slots >> 6] >> (slots & 63) & 1).astype(bool)
+
+
 @dataclass(frozen=True)
 class HeldVectors:
-    """The sorted terms that every task holds, all shapes among them, and their vectors."""
+    """The sorted terms that every task holds, all shapes among them, their vectors, and a filter of the `others`."""
 
     terms: np.ndarray
     vectors: np.ndarray
-    is_complete: bool
-
-    def sums(self, rows: Ragged) -> np.ndarray:
-        return np.array([self.vectors.take(own, axis=0).sum(axis=0, dtype=np.int64) for own in rows])
+    others: TermFilter
 
     def shape_rows(self, terms: np.ndarray) -> np.ndarray:
         return self.terms.searchsorted(0) + (terms & SHAPE_BITS)
@@ -65,15 +87,16 @@ class HeldVectors:
 
 @dataclass(frozen=True)
 class WordVectors:
-    """`table` has the `term`, `count` and `vector`, in signed bytes, of every word and shape."""
+    """`table` has the `term`, `count` and `vector` of every word and shape. `decode_vectors` reads the last."""
 
     table: DataFrame
     held: HeldVectors
 
-    def pool(self, texts: DataFrame, work: Workspace) -> DataFrame:
+    def pool(self, texts: DataFrame, work: Workspace, head: Head = np.asarray) -> DataFrame:
         """For each row of `keyed_texts`, its key, `n_words` and `features`.
 
         Those are the mean of its word vectors, and three figures of repetition and length, which a mean hides.
+        `head` turns a batch's matrix of them into other columns, without another Python worker.
         """
         schema = f"{_KEY_SCHEMA}, n_words long, sums array<long>, others array<long>"
         summed = map_batches(texts.select(*KEY, "text"), partial(_sum_held, self.held), schema)
@@ -81,15 +104,15 @@ class WordVectors:
         found = (
             summed.select("row", F.explode("others").alias("term"))
             .join(self.table, "term")
+            # A text's words are scattered over the tasks, so there is nothing to gather before this shuffle.
+            .select("row", "vector", F.col("term").bitwiseAND(SHAPE_BITS).cast("short").alias("shape"))
+            .repartition("row")
             .groupBy("row")
-            .agg(
-                F.listagg("vector").alias("vectors"),
-                F.collect_list(F.col("term").bitwiseAND(SHAPE_BITS).cast("short")).alias("shapes"),
-            )
+            .agg(F.listagg("vector").alias("vectors"), F.collect_list("shape").alias("shapes"))
         )
         joined = summed.drop("others").join(found, "row", "left").withColumn("vectors", F.ifnull("vectors", F.lit(b"")))
         schema = f"{_KEY_SCHEMA}, n_words long, features array<double>"
-        return map_batches(joined, partial(_features, self.held), schema)
+        return map_batches(joined, partial(_features, self.held, head), schema)
 
 
 def learn_word_vectors(
@@ -102,8 +125,10 @@ def learn_word_vectors(
 ) -> WordVectors:
     """Learn from all texts a vector for every word of `min_count` occurrences, with `window` neighbors on either side.
 
-    `held_words` bounds a task's memory and changes no result. Without any text, all vectors are zero.
+    `held_words` bounds a task's memory and changes no result. Without any text, all vectors are alike.
     """
+    if dimensions < 4 or dimensions % 4:
+        raise ValueError("four components share a byte, so the dimensions must be a positive multiple of four")
     spark, texts = docs.sparkSession, keyed_texts(docs).select("text")
     index = partial(index_components, dimensions=dimensions, seed=seed)
     with workspace(spark, "word-vectors") as work:
@@ -113,7 +138,7 @@ def learn_word_vectors(
         shapes = spark.range(math.prod(SHAPES), numPartitions=1).select("id", F.lit(None).cast("long"))
         vocabulary = counts.where(F.col("count") >= min_count).union(shapes)
         buckets = math.ceil(vocabulary.count() / TERMS_PER_BUCKET)
-        gather = partial(_sum_neighbors, index, dimensions, window, buckets)
+        gather = partial(_sum_neighbors, index, TermFilter.of(vocabulary), dimensions, window, buckets, held_words)
         vectors = visit_groups(
             vocabulary.withColumn("bucket", F.pmod(F.shiftright("term", 32), F.lit(buckets))),
             map_partitions(texts, gather, "bucket long, terms binary, sums binary"),
@@ -122,7 +147,7 @@ def learn_word_vectors(
             "term long, count long, vector binary",
         )
         if not tokens:
-            vectors = shapes.select("*", F.lit(bytes(dimensions))).toDF(*vectors.columns)
+            vectors = shapes.select("*", F.lit(bytes(dimensions // 4))).toDF(*vectors.columns)
         table = materialize(vectors, "word-vectors")
     return WordVectors(table, _most_frequent(table, held_words))
 
@@ -139,6 +164,12 @@ def terms_of(words: pa.Array) -> np.ndarray:
     return hash_spans(spelled.values, first, last + 1) & ~SHAPE_BITS | shapes
 
 
+def decode_vectors(coded: np.ndarray) -> np.ndarray:
+    """The components of a matrix of stored vectors, in which each byte holds four."""
+    by_byte = np.array(LEVELS, np.int8)[np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3]
+    return by_byte.view(np.int32).ravel()[coded].view(np.int8)
+
+
 def index_components(terms: np.ndarray, dimensions: int, seed: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each nonzero component of the terms' index vectors, its sign and its position in each of them."""
     for number, source in enumerate([terms] * WORD_COMPONENTS + [terms & SHAPE_BITS] * SHAPE_COMPONENTS):
@@ -162,35 +193,72 @@ def _sum_indexes(index: Index, dimensions: int, batches: Batches) -> np.ndarray:
     return totals
 
 
-def _sum_neighbors(index: Index, dimensions: int, window: int, buckets: int, batches: Batches) -> Iterator[Columns]:
-    """Per batch and bucket: words and shapes, each with the sum of its neighbors' index vectors and their number."""
-    for batch in batches:
-        words = split_words(batch["text"], lower=False)
-        terms, places = terms_of(words.distinct), words.codes.places()
-        shapes, members = np.unique(terms & SHAPE_BITS, return_counts=True)
-        sums, components = np.zeros((len(terms) + len(shapes), dimensions + 1), np.int32), list(index(terms))
+class _Contexts:
+    """A task's running sums of neighbors' index vectors, and their number: a line per shape, then one per word.
+
+    Words that the filter rules out are added straight to the line of their shape.
+    """
+
+    def __init__(self, lines: int, dimensions: int):
+        self.terms = np.arange(math.prod(SHAPES))
+        self.sums = np.zeros((len(self.terms) + lines, dimensions + 1), np.int32)
+        self.pairs = 0
+
+    def admit(self, terms: np.ndarray, wanted: np.ndarray) -> np.ndarray | None:
+        """The line of each term, or None if there is no room for the new ones or the sums might overflow."""
+        lines = pd.Index(self.terms).get_indexer(terms)
+        new = np.flatnonzero(wanted & (lines < 0))
+        if len(self.terms) + len(new) > len(self.sums) or self.pairs > PAIRS_PER_SUM:
+            return None
+        lines[new] = len(self.terms) + np.arange(len(new))
+        self.terms = np.concatenate([self.terms, terms[new]])
+        return np.where(wanted, lines, terms & SHAPE_BITS)
+
+    def add(self, codes: Ragged, lines: np.ndarray, components: list[tuple[int, np.ndarray]], window: int) -> None:
+        places, cells, width = codes.places(), self.sums.ravel(), self.sums.shape[1]
         for distance in range(1, window + 1):
             later = np.flatnonzero(places >= distance)
-            pair = [words.codes.values[tokens].astype(np.int64) for tokens in (later, later - distance)]
+            pair = codes.values[later], codes.values[later - distance]
+            self.pairs += len(later)
             for word, neighbor in (pair, pair[::-1]):
-                sums[:, -1] += np.bincount(word, minlength=len(sums))
-                lines = word * sums.shape[1]
+                starts, neighbor = lines[word] * width, neighbor.astype(np.intp)
+                np.add.at(cells, starts + width - 1, np.int32(1))
                 for sign, positions in components:
-                    np.add.at(sums.ravel(), lines + positions.take(neighbor), np.int32(sign))
-        for line, rows in enumerate(Ragged.of_lengths(np.argsort(terms & SHAPE_BITS), members), len(terms)):
-            sums[line] = sums[rows].sum(axis=0, dtype=np.int32)
-        terms = np.concatenate([terms, shapes])
-        homes = (terms >> 32) % buckets
+                    np.add.at(cells, starts + positions.take(neighbor), np.int32(sign))
+
+    def finish(self, buckets: int) -> Columns:
+        """Add each word to its shape, and give one row per bucket."""
+        shapes = self.terms & SHAPE_BITS
+        for shape, lines in enumerate(Ragged.of_lengths(np.argsort(shapes, kind="stable"), np.bincount(shapes))):
+            for start in range(1, len(lines), TERMS_PER_BUCKET):
+                self.sums[shape] += self.sums[lines[start : start + TERMS_PER_BUCKET]].sum(axis=0, dtype=np.int32)
+        homes = (self.terms >> 32) % buckets
         used, sizes = np.unique(homes, return_counts=True)
-        parts = Ragged.of_lengths(np.lexsort((sums[:, -1], homes)), sizes)
-        packed = [_pack(sums[rows]) for rows in parts]
-        yield {"bucket": used, "terms": [terms[rows].tobytes() for rows in parts], "sums": packed}
+        parts = Ragged.of_lengths(np.lexsort((self.sums[: len(homes), -1], homes)), sizes)
+        terms = [self.terms[lines].tobytes() for lines in parts]
+        return {"bucket": used, "terms": terms, "sums": [_pack(self.sums[lines]) for lines in parts]}
+
+
+def _sum_neighbors(
+    index: Index, vocabulary: TermFilter, dimensions: int, window: int, buckets: int, limit: int, batches: Batches
+) -> Iterator[Columns]:
+    """The contexts of a task's texts, handed on whenever they would hold more than `limit` words."""
+    contexts = _Contexts(limit, dimensions)
+    for batch in batches:
+        words = split_words(batch["text"], lower=False)
+        terms = terms_of(words.distinct)
+        while (lines := contexts.admit(terms, vocabulary.passes(terms))) is None:
+            yield contexts.finish(buckets)
+            contexts = _Contexts(max(limit, len(terms)), dimensions)
+        contexts.add(words.codes, lines, list(index(terms)), window)
+    yield contexts.finish(buckets)
 
 
 def _pack(sums: np.ndarray) -> bytes:
     """Most sums are tiny. With the sign in the lowest bit and bytes of equal rank together, they compress well."""
-    folded = (sums << 1 ^ sums >> 31).ravel()
-    return pa.compress(folded.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+    folded = sums << 1 ^ sums >> 31
+    planes = ((folded >> shift).astype(np.uint8).tobytes() for shift in range(0, 32, 8))
+    return pa.compress(b"".join(planes), "zstd", asbytes=True)
 
 
 def _unpack(packed: bytes, shape: tuple[int, int]) -> np.ndarray:
@@ -208,9 +276,11 @@ def _average(common: np.ndarray, vocabulary: pa.RecordBatch, batches: Batches) -
             rows, is_known = _look_up(known, np.frombuffer(terms, np.int64))
             totals[rows[is_known]] += _unpack(packed, (len(rows), totals.shape[1]))[is_known]
     vectors = totals[:, :-1] - totals[:, -1:] * common
-    vectors *= VECTOR_LENGTH / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    rounded = Ragged.of_lengths(np.rint(vectors).astype(np.int8).ravel(), [len(common)] * len(known))
-    yield {"term": known, "count": vocabulary["count"], "vector": rounded.to_binary()}
+    sizes = np.sqrt(np.square(vectors).mean(axis=1, keepdims=True))
+    levels = sum((vectors > border * sizes).view(np.uint8) for border in (-1, 0, 1))
+    coded = sum(levels[:, place::4] << 2 * place for place in range(4))
+    coded = Ragged.of_lengths(coded.ravel(), [coded.shape[1]] * len(known))
+    yield {"term": known, "count": vocabulary["count"], "vector": coded.to_binary()}
 
 
 def _most_frequent(table: DataFrame, limit: int) -> HeldVectors:
@@ -218,10 +288,10 @@ def _most_frequent(table: DataFrame, limit: int) -> HeldVectors:
     band = F.floor(F.log2("count") * BANDS_PER_DOUBLING)
     histogram = sorted(table.dropna(subset="count").groupBy(band).count().collect(), reverse=True)
     fitting = sum(total <= limit for total in accumulate(words for _, words in histogram))
-    chosen = table.where(F.isnull("count") | band.isin([number for number, _ in histogram[:fitting]]))
-    held = chosen.select("term", "vector").toArrow().sort_by("term")
-    vectors = Ragged.of_bytes(held["vector"].combine_chunks()).values.view(np.int8).reshape(len(held), -1)
-    return HeldVectors(np.asarray(held["term"]), vectors, is_complete=fitting == len(histogram))
+    is_held = F.isnull("count") | band.isin([number for number, _ in histogram[:fitting]])
+    held = table.where(is_held).select("term", "vector").toArrow().sort_by("term")
+    vectors = Ragged.of_bytes(held["vector"].combine_chunks()).values.reshape(len(held), -1)
+    return HeldVectors(np.asarray(held["term"]), vectors, TermFilter.of(table.where(~is_held)))
 
 
 def _sum_held(held: HeldVectors, batch: pa.RecordBatch) -> Columns:
@@ -231,23 +301,26 @@ def _sum_held(held: HeldVectors, batch: pa.RecordBatch) -> Columns:
     rows, is_held = _look_up(held.terms, terms)
     occurrences = codes.owners() << 32 | codes.values
     repeats = [codes.sums(~changes(order)).astype(np.int64) for order in (occurrences, np.sort(occurrences))]
-    sums = np.column_stack([held.sums(codes.look_up(np.where(is_held, rows, held.shape_rows(terms)))), *repeats])
+    vectors = decode_vectors(held.vectors[np.where(is_held, rows, held.shape_rows(terms))])
+    sums = np.column_stack([[vectors.take(own, axis=0).sum(axis=0) for own in codes], *repeats])
     return {
         **{name: batch[name] for name in KEY},
         "n_words": codes.lengths,
         "sums": Ragged.of_lengths(sums.ravel(), [sums.shape[1]] * len(batch)).to_lists(),
-        "others": codes.where(~(is_held | held.is_complete)[codes.values]).look_up(terms).to_lists(),
+        "others": codes.where((~is_held & held.others.passes(terms))[codes.values]).look_up(terms).to_lists(),
     }
 
 
-def _features(held: HeldVectors, batch: pa.RecordBatch) -> Columns:
+def _features(held: HeldVectors, head: Head, batch: pa.RecordBatch) -> Columns:
     """Put the joined vectors in place of those of their shapes, and turn the sums into means."""
     sums, counts = Ragged.of_lists(batch["sums"]).values.reshape(len(batch), -1), np.asarray(batch["n_words"])
-    shapes, dimensions = Ragged.of_lists(batch["shapes"]), held.vectors.shape[1]
-    joined = [own.view(np.int8).reshape(-1, dimensions).sum(axis=0) for own in Ragged.of_bytes(batch["vectors"])]
-    totals = sums[:, :dimensions] + joined - held.sums(Ragged(held.shape_rows(shapes.values), shapes.offsets))
-    means = np.column_stack([totals / VECTOR_LENGTH, sums[:, dimensions:]]) / np.maximum(counts, 1)[:, None]
-    features = np.column_stack([means, np.log1p(counts)])
+    shapes = Ragged.of_lists(batch["shapes"])
+    joined = Ragged.of_bytes(batch["vectors"]).values.reshape(-1, held.vectors.shape[1])
+    gains = decode_vectors(joined) - decode_vectors(held.vectors[held.shape_rows(shapes.values)])
+    totals = sums[:, :-2] + [own.sum(axis=0) for own in Ragged(gains, shapes.offsets)]
+    # Components have a size of about 2, so this makes a word's vector about one long.
+    means = np.column_stack([totals / (2 * totals.shape[1] ** 0.5), sums[:, -2:]]) / np.maximum(counts, 1)[:, None]
+    features = head(np.column_stack([means, np.log1p(counts)]))
     lists = Ragged.of_lengths(features.ravel(), [features.shape[1]] * len(batch)).to_lists()
     return {**{name: batch[name] for name in (*KEY, "n_words")}, "features": lists}
 

@@ -8,7 +8,7 @@ from gamesift.llm.documents import keyed_texts
 from gamesift.llm.network import best_temperature, fit_network
 from gamesift.llm.quality import train_quality_model
 from gamesift.llm.queries import quality_scores, read_table
-from gamesift.llm.word_vectors import SHAPE_BITS, VECTOR_LENGTH, index_components, learn_word_vectors, terms_of
+from gamesift.llm.word_vectors import SHAPE_BITS, decode_vectors, index_components, learn_word_vectors, terms_of
 from gamesift.operators.frames import literal_frame
 from gamesift.sources.scratch import Workspace
 from tests.llm.corpus import bag, documents, odd_rows, prose, with_clashing
@@ -21,8 +21,9 @@ def term(word: str) -> int:
 
 
 def vectors_of(learned, words: list[str]) -> np.ndarray:
-    stored = {row.term: np.frombuffer(row.vector, np.int8) for row in learned.table.collect()}
-    return np.array([stored[term(word)] for word in words]) / VECTOR_LENGTH
+    stored = {row.term: np.frombuffer(row.vector, np.uint8) for row in learned.table.collect()}
+    vectors = decode_vectors(np.array([stored[term(word)] for word in words]))
+    return vectors / (2 * np.sqrt(vectors.shape[1]))
 
 
 def test_the_network_learns_what_no_line_separates():
@@ -48,12 +49,12 @@ def test_words_of_like_contexts_get_like_vectors(spark):
 
 
 @pytest.mark.parametrize("held_words", [20, 1000])
-def test_pooled_vectors_equal_brute_force_however_few_words_the_tasks_hold(spark, fine_grained, monkeypatch, held_words):
+def test_pooled_vectors_equal_brute_force_however_few_words_tasks_hold(spark, fine_grained, monkeypatch, held_words):
     monkeypatch.setattr("gamesift.llm.word_vectors.TERMS_PER_BUCKET", 300)
     texts = [prose(number, 40, vocabulary=3 + 4 * number) for number in range(60)] + [f"{'é' * 99} " * 400]
     texts_terms = [list(map(term, text.split())) for text in texts]
     counts = Counter(own for terms in texts_terms for own in terms)
-    index = {own: sum(sign * np.eye(8)[at[0]] for sign, at in index_components(np.array([own]), 8, 0)) for own in counts}
+    index = {t: sum(sign * np.eye(8)[at[0]] for sign, at in index_components(np.array([t]), 8, 0)) for t in counts}
     common = sum(index[own] * count for own, count in counts.items()) / counts.total()
     contexts = defaultdict(float)
     for terms in texts_terms:
@@ -61,16 +62,16 @@ def test_pooled_vectors_equal_brute_force_however_few_words_the_tasks_hold(spark
             for neighbor in terms[max(place - 2, 0) : place] + terms[place + 1 : place + 3]:
                 for key in (own, own & SHAPE_BITS):
                     contexts[key] = contexts[key] + index[neighbor] - common
-    vectors = {key: np.rint(VECTOR_LENGTH * total / np.linalg.norm(total)) for key, total in contexts.items()}
+    vectors = {key: np.sign(own) * np.where(own**2 > np.mean(own**2), 3, 1) for key, own in contexts.items()}
     means = [np.mean([vectors[t if counts[t] >= 5 else t & SHAPE_BITS] for t in terms], 0) for terms in texts_terms]
 
     docs = documents(spark, enumerate(texts))
     learned = learn_word_vectors(docs, min_count=5, dimensions=8, held_words=held_words)
     assert learned.table.dropna().count() == sum(count >= 5 for count in counts.values()) > 100
-    assert learned.held.is_complete == (held_words == 1000)
+    assert learned.held.others.bits.any() == (held_words == 20)
     with Workspace(spark, "test") as work:
         pooled = [row.features[:8] for row in sorted(learned.pool(keyed_texts(docs), work).collect())]
-    assert np.array(pooled) * VECTOR_LENGTH == pytest.approx(np.array(means))
+    assert np.array(pooled) * 2 * np.sqrt(8) == pytest.approx(np.array(means))
 
 
 def test_odd_rows_and_labels_get_defined_scores(spark, fine_grained):
