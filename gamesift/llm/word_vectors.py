@@ -6,7 +6,7 @@ its first, middle and last byte and its rough length.
 
 The vectors are a table that grows with the vocabulary. Tasks hold the most frequent ones, and the others are joined.
 A component is one of four whole numbers. That keeps the join small, and a text's sum exactly the same whichever way
-its vectors came.
+its vectors came. Words cross every shuffle in packed blocks, one for each range of hashes, rather than a row each.
 """
 
 import math
@@ -14,7 +14,7 @@ import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pandas as pd
@@ -22,9 +22,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamesift.llm.arrays import Ragged, changes, hash_spans, scramble
+from gamesift.llm.arrays import Ragged, changes, hash_spans, offsets_of, scramble
 from gamesift.llm.documents import KEY, keyed_texts
-from gamesift.llm.tasks import Batches, Columns, map_batches, map_partitions, sum_matrices, visit_groups, workspace
+from gamesift.llm.packing import pack, pack_sorted, unpack, unpack_sorted
+from gamesift.llm.tasks import (
+    Batches,
+    Columns,
+    in_groups,
+    map_batches,
+    map_partitions,
+    sum_matrices,
+    visit_groups,
+    workspace,
+)
 from gamesift.llm.words import BANDS_PER_DOUBLING, split_words
 from gamesift.sources.scratch import Workspace, materialize
 
@@ -45,18 +55,25 @@ WORD_COMPONENTS, SHAPE_COMPONENTS = 4, 2
 # A component's value by its sign, and by whether it exceeds the root mean square of its vector.
 LEVELS = (-3, -1, 1, 3)
 TERMS_PER_BUCKET = 1 << 15
-PAIRS_PER_SUM = 1 << 26
+WORDS_PER_CHUNK = 1 << 22
 SLOT_BITS = 24
 
 Head = Callable[[np.ndarray], np.ndarray]
 Index = Callable[[np.ndarray], Iterator[tuple[int, np.ndarray]]]
 
-_KEY_SCHEMA = "doc_id long, fingerprint long"
+# The bucket of the blocks that hold the shapes' sums, and a last line with the index vectors of all occurrences.
+_OVERALL = -1
+# A line of `sums` has the sum of the neighbors' index vectors, the number of neighbors and that of occurrences.
+_CONTEXTS = "bucket long, terms binary, sums binary"
+_SUMMED = (
+    "doc_id array<long>, fingerprint array<long>, sums binary, places binary, "
+    "requests array<struct<bucket: long, terms: binary>>"
+)
 
 
 @dataclass(frozen=True)
 class TermFilter:
-    """A bit for each slot that a word of the vocabulary hashes to. It keeps most other words out of the shuffles."""
+    """A bit for each slot that a word of the vocabulary hashes to. It keeps most other words out of the join."""
 
     bits: np.ndarray
 
@@ -75,11 +92,16 @@ class TermFilter:
 
 @dataclass(frozen=True)
 class HeldVectors:
-    """The sorted terms that every task holds, all shapes among them, their vectors, and a filter of the `others`."""
+    """The sorted terms that every task holds, all shapes among them, and their vectors.
+
+    The `others` occur at most `most_joined` times each, and are joined in so many `buckets`.
+    """
 
     terms: np.ndarray
     vectors: np.ndarray
     others: TermFilter
+    most_joined: int
+    buckets: int
 
     def shape_rows(self, terms: np.ndarray) -> np.ndarray:
         return self.terms.searchsorted(0) + (terms & SHAPE_BITS)
@@ -98,21 +120,23 @@ class WordVectors:
         Those are the mean of its word vectors, and three figures of repetition and length, which a mean hides.
         `head` turns a batch's matrix of them into other columns, without another Python worker.
         """
-        schema = f"{_KEY_SCHEMA}, n_words long, sums array<long>, others array<long>"
-        summed = map_batches(texts.select(*KEY, "text"), partial(_sum_held, self.held), schema)
-        summed = work.keep(summed.withColumn("row", F.monotonically_increasing_id()), "sums")
-        found = (
-            summed.select("row", F.explode("others").alias("term"))
-            .join(self.table, "term")
-            # A text's words are scattered over the tasks, so there is nothing to gather before this shuffle.
-            .select("row", "vector", F.col("term").bitwiseAND(SHAPE_BITS).cast("short").alias("shape"))
-            .repartition("row")
-            .groupBy("row")
-            .agg(F.listagg("vector").alias("vectors"), F.collect_list("shape").alias("shapes"))
+        held = self.held
+        summed = map_batches(texts.select(*KEY, "text"), partial(_sum_held, held), _SUMMED)
+        summed = work.keep(summed.withColumn("block", F.monotonically_increasing_id()), "sums")
+        bucket = F.shiftright((F.shiftright("term", 64 - SLOT_BITS) + (1 << SLOT_BITS - 1)) * held.buckets, SLOT_BITS)
+        replies = visit_groups(
+            self.table.where(F.col("count") <= held.most_joined).select(bucket.alias("bucket"), "term", "vector"),
+            summed.select("block", F.inline("requests")),
+            ["bucket"],
+            partial(_reply, held.vectors[held.shape_rows(np.arange(math.prod(SHAPES)))]),
+            "block long, bucket long, vectors binary",
+        )
+        blocks = summed.drop("requests").unionByName(replies, allowMissingColumns=True)
+        return map_partitions(
+            blocks.repartition("block").sortWithinPartitions("block", "bucket"),
+            partial(_features, held.vectors.shape[1], head),
+            "doc_id long, fingerprint long, n_words long, features array<double>",
         )
-        joined = summed.drop("others").join(found, "row", "left").withColumn("vectors", F.ifnull("vectors", F.lit(b"")))
-        schema = f"{_KEY_SCHEMA}, n_words long, features array<double>"
-        return map_batches(joined, partial(_features, self.held, head), schema)
 
 
 def learn_word_vectors(
@@ -131,24 +155,21 @@ def learn_word_vectors(
         raise ValueError("four components share a byte, so the dimensions must be a positive multiple of four")
     spark, texts = docs.sparkSession, keyed_texts(docs).select("text")
     index = partial(index_components, dimensions=dimensions, seed=seed)
+    words = texts.select(F.explode(F.split(F.col("text").cast("string"), r"\s")).alias("word"))
+    buckets = math.ceil(words.agg(F.approx_count_distinct("word")).first()[0] / TERMS_PER_BUCKET)
     with workspace(spark, "word-vectors") as work:
-        counted = map_batches(texts, _count_terms, "term long, count long")
-        counts = work.keep(counted.groupBy("term").agg(F.sum("count").alias("count")), "counts")
-        *common, tokens = sum_matrices(counts, partial(_sum_indexes, index, dimensions), (1, dimensions + 1))[0]
-        shapes = spark.range(math.prod(SHAPES), numPartitions=1).select("id", F.lit(None).cast("long"))
-        vocabulary = counts.where(F.col("count") >= min_count).union(shapes)
-        buckets = math.ceil(vocabulary.count() / TERMS_PER_BUCKET)
-        gather = partial(_sum_neighbors, index, TermFilter.of(vocabulary), dimensions, window, buckets, held_words)
-        vectors = visit_groups(
-            vocabulary.withColumn("bucket", F.pmod(F.shiftright("term", 32), F.lit(buckets))),
-            map_partitions(texts, gather, "bucket long, terms binary, sums binary"),
-            ["bucket"],
-            partial(_average, np.array(common) / max(tokens, 1)),
-            "term long, count long, vector binary",
-        )
-        if not tokens:
-            vectors = shapes.select("*", F.lit(bytes(dimensions // 4))).toDF(*vectors.columns)
-        table = materialize(vectors, "word-vectors")
+        parts = map_partitions(texts, partial(_sum_neighbors, index, dimensions, window, buckets), _CONTEXTS)
+        # Every task has a block of overall sums, so those are spread out and added up in a later step.
+        parts = parts.repartition("bucket", F.when(F.col("bucket") == _OVERALL, F.xxhash64("sums")))
+        merge = partial(_merge_contexts, dimensions, min_count)
+        contexts = work.keep(map_partitions(parts.sortWithinPartitions("bucket"), merge, _CONTEXTS), "contexts")
+        size = math.prod(SHAPES) + 1, dimensions + 2
+        overall = sum_matrices(contexts.where(F.col("bucket") == _OVERALL), partial(_add_blocks, size), size)
+        common = overall[-1, :-2] / max(overall[-1, -1], 1)
+        shapes = pa.table({"term": np.arange(len(overall) - 1), "vector": _encode_vectors(overall[:-1], common)})
+        schema = "term long, count long, vector binary"
+        vectors = map_partitions(contexts.where(F.col("bucket") != _OVERALL), partial(_average, common), schema)
+        table = materialize(vectors.unionByName(spark.createDataFrame(shapes).coalesce(1), True), "word-vectors")
     return WordVectors(table, _most_frequent(table, held_words))
 
 
@@ -177,110 +198,93 @@ def index_components(terms: np.ndarray, dimensions: int, seed: int) -> Iterator[
         yield (-1) ** number, (scramble((source ^ salt).view(np.uint64)) % dimensions).astype(np.int16)
 
 
-def _count_terms(batch: pa.RecordBatch) -> Columns:
-    words = split_words(batch["text"], lower=False)
-    return {"term": terms_of(words.distinct), "count": np.bincount(words.codes.values)}
-
-
-def _sum_indexes(index: Index, dimensions: int, batches: Batches) -> np.ndarray:
-    """The sum of the index vectors of all counted occurrences, and their number."""
-    totals = np.zeros((1, dimensions + 1))
-    for batch in batches:
-        counts = np.asarray(batch["count"])
-        totals[0, -1] += counts.sum()
-        for sign, positions in index(np.asarray(batch["term"])):
-            totals[0, :-1] += sign * np.bincount(positions, counts, dimensions)
-    return totals
-
-
-class _Contexts:
-    """A task's running sums of neighbors' index vectors, and their number: a line per shape, then one per word.
-
-    Words that the filter rules out are added straight to the line of their shape.
-    """
-
-    def __init__(self, lines: int, dimensions: int):
-        self.terms = np.arange(math.prod(SHAPES))
-        self.sums = np.zeros((len(self.terms) + lines, dimensions + 1), np.int32)
-        self.pairs = 0
-
-    def admit(self, terms: np.ndarray, wanted: np.ndarray) -> np.ndarray | None:
-        """The line of each term, or None if there is no room for the new ones or the sums might overflow."""
-        lines = pd.Index(self.terms).get_indexer(terms)
-        new = np.flatnonzero(wanted & (lines < 0))
-        if len(self.terms) + len(new) > len(self.sums) or self.pairs > PAIRS_PER_SUM:
-            return None
-        lines[new] = len(self.terms) + np.arange(len(new))
-        self.terms = np.concatenate([self.terms, terms[new]])
-        return np.where(wanted, lines, terms & SHAPE_BITS)
-
-    def add(self, codes: Ragged, lines: np.ndarray, components: list[tuple[int, np.ndarray]], window: int) -> None:
-        places, cells, width = codes.places(), self.sums.ravel(), self.sums.shape[1]
-        for distance in range(1, window + 1):
-            later = np.flatnonzero(places >= distance)
-            pair = codes.values[later], codes.values[later - distance]
-            self.pairs += len(later)
-            for word, neighbor in (pair, pair[::-1]):
-                starts, neighbor = lines[word] * width, neighbor.astype(np.intp)
-                np.add.at(cells, starts + width - 1, np.int32(1))
+def _by_bucket(terms: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
+    """The stretch of the sorted terms that falls in each bucket. A bucket is a range of the filter's slots."""
+    homes = ((terms >> 64 - SLOT_BITS) + (1 << SLOT_BITS - 1)) * buckets >> SLOT_BITS
+    borders = [*np.flatnonzero(changes(homes)).tolist(), len(terms)]
+    return ((int(homes[start]), slice(start, end)) for start, end in pairwise(borders))
+
+
+def _chunks(batches: Batches, gap: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """About `WORDS_PER_CHUNK` words at a time, as sorted terms and positions among them, with -1 between the texts."""
+    while True:
+        parts, size = [], 0
+        for batch in batches:
+            words = split_words(batch["text"], lower=False)
+            parts.append((terms_of(words.distinct), words.codes.append(-1, gap).values))
+            if (size := size + len(parts[-1][1])) >= WORDS_PER_CHUNK:
+                break
+        if not parts:
+            return
+        terms, lines = np.unique(np.concatenate([own for own, _ in parts]), return_inverse=True)
+        lines = Ragged.of_lengths(lines, [len(own) for own, _ in parts])
+        yield terms, np.concatenate([np.append(own, -1)[codes] for own, (_, codes) in zip(lines, parts)], dtype="i4")
+
+
+def _sum_neighbors(index: Index, dimensions: int, window: int, buckets: int, batches: Batches) -> Iterator[Columns]:
+    """The contexts of all words of a task. A chunk is summed bucket by bucket, so few lines exist at a time."""
+    distances = [distance for distance in range(-window, window + 1) if distance]
+    for terms, words in _chunks(batches, window):
+        counts, components = np.bincount(words + 1)[1:], list(index(terms))
+        occurrences, starts = np.argsort(words)[len(words) - counts.sum() :], offsets_of(counts)
+        overall = np.zeros((math.prod(SHAPES) + 1, dimensions + 2), np.int64)
+        overall[-1, :-2] = sum(sign * np.bincount(positions, counts, dimensions) for sign, positions in components)
+        overall[-1, -1] = counts.sum()
+        for bucket, own in _by_bucket(terms, buckets):
+            sums = np.zeros((own.stop - own.start, dimensions + 2), np.int32)
+            sums[:, -1], places = counts[own], occurrences[starts[own.start] : starts[own.stop]]
+            lines = np.repeat(np.arange(0, sums.size, sums.shape[1]), counts[own])
+            for distance in distances:
+                neighbors = words[places + distance].astype(np.intp)
+                cells, neighbors = lines[neighbors >= 0], neighbors[neighbors >= 0]
+                np.add.at(sums.ravel(), cells + dimensions, np.int32(1))
                 for sign, positions in components:
-                    np.add.at(cells, starts + positions.take(neighbor), np.int32(sign))
-
-    def finish(self, buckets: int) -> Columns:
-        """Add each word to its shape, and give one row per bucket."""
-        shapes = self.terms & SHAPE_BITS
-        for shape, lines in enumerate(Ragged.of_lengths(np.argsort(shapes, kind="stable"), np.bincount(shapes))):
-            for start in range(1, len(lines), TERMS_PER_BUCKET):
-                self.sums[shape] += self.sums[lines[start : start + TERMS_PER_BUCKET]].sum(axis=0, dtype=np.int32)
-        homes = (self.terms >> 32) % buckets
-        used, sizes = np.unique(homes, return_counts=True)
-        parts = Ragged.of_lengths(np.lexsort((self.sums[: len(homes), -1], homes)), sizes)
-        terms = [self.terms[lines].tobytes() for lines in parts]
-        return {"bucket": used, "terms": terms, "sums": [_pack(self.sums[lines]) for lines in parts]}
-
-
-def _sum_neighbors(
-    index: Index, vocabulary: TermFilter, dimensions: int, window: int, buckets: int, limit: int, batches: Batches
-) -> Iterator[Columns]:
-    """The contexts of a task's texts, handed on whenever they would hold more than `limit` words."""
-    contexts = _Contexts(limit, dimensions)
-    for batch in batches:
-        words = split_words(batch["text"], lower=False)
-        terms = terms_of(words.distinct)
-        while (lines := contexts.admit(terms, vocabulary.passes(terms))) is None:
-            yield contexts.finish(buckets)
-            contexts = _Contexts(max(limit, len(terms)), dimensions)
-        contexts.add(words.codes, lines, list(index(terms)), window)
-    yield contexts.finish(buckets)
-
-
-def _pack(sums: np.ndarray) -> bytes:
-    """Most sums are tiny. With the sign in the lowest bit and bytes of equal rank together, they compress well."""
-    folded = sums << 1 ^ sums >> 31
-    planes = ((folded >> shift).astype(np.uint8).tobytes() for shift in range(0, 32, 8))
-    return pa.compress(b"".join(planes), "zstd", asbytes=True)
-
-
-def _unpack(packed: bytes, shape: tuple[int, int]) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, 4 * math.prod(shape), "zstd"), np.uint8).reshape(4, -1)
-    folded = np.stack(planes, axis=1).view(np.int32).reshape(shape)
-    return folded >> 1 ^ -(folded & 1)
-
-
-def _average(common: np.ndarray, vocabulary: pa.RecordBatch, batches: Batches) -> Iterator[Columns]:
-    """The vectors of one bucket's terms. What all contexts have in `common` says nothing about a word."""
-    vocabulary = vocabulary.sort_by("term")
-    known, totals = np.asarray(vocabulary["term"]), np.zeros((len(vocabulary), len(common) + 1), np.int64)
-    for batch in batches:
-        for terms, packed in zip(batch["terms"].to_pylist(), batch["sums"].to_pylist()):
-            rows, is_known = _look_up(known, np.frombuffer(terms, np.int64))
-            totals[rows[is_known]] += _unpack(packed, (len(rows), totals.shape[1]))[is_known]
-    vectors = totals[:, :-1] - totals[:, -1:] * common
+                    np.add.at(sums.ravel(), cells + positions.take(neighbors), np.int32(sign))
+            shapes = terms[own] & SHAPE_BITS
+            for shape in pd.unique(shapes):
+                overall[shape] += sums[shapes == shape].sum(axis=0)
+            yield {"bucket": [bucket], "terms": [pack_sorted(terms[own])], "sums": [pack(sums)]}
+        yield {"bucket": [_OVERALL], "terms": [None], "sums": [pack(overall)]}
+
+
+def _merge_contexts(dimensions: int, min_count: int, batches: Batches) -> Iterator[Columns]:
+    """Add up the blocks of each bucket as they stream past, and keep the words that are frequent enough."""
+    for (bucket,), parts in in_groups(batches, ["bucket"]):
+        if bucket == _OVERALL:
+            overall = _add_blocks((math.prod(SHAPES) + 1, dimensions + 2), parts)
+            yield {"bucket": [bucket], "terms": [None], "sums": [pack(overall)]}
+            continue
+        known, totals = np.empty(0, np.int64), np.zeros((0, dimensions + 2), np.int64)
+        for part in parts:
+            terms = [unpack_sorted(packed) for packed in part["terms"].to_pylist()]
+            lines, known = pd.factorize(np.concatenate([known, *terms]))
+            lines = Ragged.of_lengths(lines[len(totals) :], list(map(len, terms)))
+            totals = np.pad(totals, [(0, len(known) - len(totals)), (0, 0)])
+            for own, packed in zip(lines, part["sums"].to_pylist()):
+                totals[own] += unpack(packed).reshape(len(own), -1)
+        order = np.argsort(known)
+        kept = order[totals[order, -1] >= min_count]
+        yield {"bucket": [bucket], "terms": [pack_sorted(known[kept])], "sums": [pack(totals[kept])]}
+
+
+def _add_blocks(size: tuple[int, int], batches: Batches) -> np.ndarray:
+    blocks = (unpack(packed).reshape(size) for batch in batches for packed in batch["sums"].to_pylist())
+    return sum(blocks, np.zeros(size, np.int64))
+
+
+def _average(common: np.ndarray, batches: Batches) -> Iterator[Columns]:
+    for block in (row for batch in batches for row in batch.to_pylist()):
+        sums = unpack(block["sums"]).reshape(-1, len(common) + 2)
+        yield {"term": unpack_sorted(block["terms"]), "count": sums[:, -1], "vector": _encode_vectors(sums, common)}
+
+
+def _encode_vectors(sums: np.ndarray, common: np.ndarray) -> pa.Array:
+    """The stored vector for each line of sums. What all contexts have in `common` says nothing about a word."""
+    vectors = sums[:, :-2] - sums[:, -2:-1] * common
     sizes = np.sqrt(np.square(vectors).mean(axis=1, keepdims=True))
     levels = sum((vectors > border * sizes).view(np.uint8) for border in (-1, 0, 1))
     coded = sum(levels[:, place::4] << 2 * place for place in range(4))
-    coded = Ragged.of_lengths(coded.ravel(), [coded.shape[1]] * len(known))
-    yield {"term": known, "count": vocabulary["count"], "vector": coded.to_binary()}
+    return Ragged.of_lengths(coded.ravel(), [coded.shape[1]] * len(coded)).to_binary()
 
 
 def _most_frequent(table: DataFrame, limit: int) -> HeldVectors:
@@ -291,38 +295,63 @@ def _most_frequent(table: DataFrame, limit: int) -> HeldVectors:
     is_held = F.isnull("count") | band.isin([number for number, _ in histogram[:fitting]])
     held = table.where(is_held).select("term", "vector").toArrow().sort_by("term")
     vectors = Ragged.of_bytes(held["vector"].combine_chunks()).values.reshape(len(held), -1)
-    return HeldVectors(np.asarray(held["term"]), vectors, TermFilter.of(table.where(~is_held)))
+    others = table.where(~is_held)
+    joined, most_joined = others.agg(F.count("*"), F.ifnull(F.max("count"), F.lit(0))).first()
+    buckets = math.ceil(joined / TERMS_PER_BUCKET)
+    return HeldVectors(np.asarray(held["term"]), vectors, TermFilter.of(others), most_joined, buckets)
 
 
 def _sum_held(held: HeldVectors, batch: pa.RecordBatch) -> Columns:
-    """Sum each text as if the words that are not held had no vector of their own, and return those as `others`."""
+    """One row for the batch: its texts' sums without the words that must be joined, and requests for those.
+
+    A text's sums end with its two counts of repeats and its numbers of words, all and joined. `places` tells where
+    each of the latter stands among the requested terms.
+    """
     words = split_words(batch["text"], lower=False)
     codes, terms = words.codes, terms_of(words.distinct)
     rows, is_held = _look_up(held.terms, terms)
+    is_joined = ~is_held & held.others.passes(terms)
     occurrences = codes.owners() << 32 | codes.values
     repeats = [codes.sums(~changes(order)).astype(np.int64) for order in (occurrences, np.sort(occurrences))]
     vectors = decode_vectors(held.vectors[np.where(is_held, rows, held.shape_rows(terms))])
-    sums = np.column_stack([[vectors.take(own, axis=0).sum(axis=0) for own in codes], *repeats])
+    vectors[is_joined] = 0
+    joined = codes.where(is_joined[codes.values]).look_up(terms)
+    wanted, places = np.unique(joined.values, return_inverse=True)
+    sums = [vectors.take(own, axis=0).sum(axis=0) for own in codes]
     return {
-        **{name: batch[name] for name in KEY},
-        "n_words": codes.lengths,
-        "sums": Ragged.of_lengths(sums.ravel(), [sums.shape[1]] * len(batch)).to_lists(),
-        "others": codes.where((~is_held & held.others.passes(terms))[codes.values]).look_up(terms).to_lists(),
+        **{name: [batch[name].to_pylist()] for name in KEY},
+        "sums": [pack(np.column_stack([sums, *repeats, codes.lengths, joined.lengths]))],
+        "places": [pack(places)],
+        "requests": [[(bucket, pack_sorted(wanted[own])) for bucket, own in _by_bucket(wanted, held.buckets)]],
     }
 
 
-def _features(held: HeldVectors, head: Head, batch: pa.RecordBatch) -> Columns:
-    """Put the joined vectors in place of those of their shapes, and turn the sums into means."""
-    sums, counts = Ragged.of_lists(batch["sums"]).values.reshape(len(batch), -1), np.asarray(batch["n_words"])
-    shapes = Ragged.of_lists(batch["shapes"])
-    joined = Ragged.of_bytes(batch["vectors"]).values.reshape(-1, held.vectors.shape[1])
-    gains = decode_vectors(joined) - decode_vectors(held.vectors[held.shape_rows(shapes.values)])
-    totals = sums[:, :-2] + [own.sum(axis=0) for own in Ragged(gains, shapes.offsets)]
-    # Components have a size of about 2, so this makes a word's vector about one long.
-    means = np.column_stack([totals / (2 * totals.shape[1] ** 0.5), sums[:, -2:]]) / np.maximum(counts, 1)[:, None]
-    features = head(np.column_stack([means, np.log1p(counts)]))
-    lists = Ragged.of_lengths(features.ravel(), [features.shape[1]] * len(batch)).to_lists()
-    return {**{name: batch[name] for name in (*KEY, "n_words")}, "features": lists}
+def _reply(shape_vectors: np.ndarray, stored: pa.RecordBatch, requests: Batches) -> Iterator[Columns]:
+    """The vector of each term that is asked of a bucket, or that of its shape if it passed the filter by chance."""
+    stored = stored.sort_by("term")
+    known, vectors = np.asarray(stored["term"]), Ragged.of_bytes(stored["vector"]).values.reshape(len(stored), -1)
+    for batch in requests:
+        asked = [unpack_sorted(packed) for packed in batch["terms"].to_pylist()]
+        rows, is_known = _look_up(known, terms := np.concatenate(asked))
+        found = np.where(is_known[:, None], vectors[rows], shape_vectors[terms & SHAPE_BITS])
+        replies = Ragged.of_lengths(found.ravel(), [len(own) * found.shape[1] for own in asked])
+        yield {"block": batch["block"], "bucket": batch["bucket"], "vectors": replies.to_binary()}
+
+
+def _features(vector_bytes: int, head: Head, batches: Batches) -> Iterator[Columns]:
+    """Add the vectors in the replies that follow each block to its sums, and turn those into means."""
+    for _, parts in in_groups(batches, ["block"]):
+        rows = pa.concat_batches(list(parts))
+        (block,) = rows[:1].to_pylist()
+        sums = unpack(block["sums"]).reshape(len(block["doc_id"]), -1)
+        totals, repeats, counts = sums[:, :-4], sums[:, -4:-2], sums[:, -2]
+        vectors = decode_vectors(Ragged.of_bytes(rows["vectors"][1:]).values.reshape(-1, vector_bytes))
+        totals += [vectors[own].sum(axis=0) for own in Ragged.of_lengths(unpack(block["places"]), sums[:, -1])]
+        # Components have a size of about 2, so this makes a word's vector about one long.
+        means = np.column_stack([totals / (2 * totals.shape[1] ** 0.5), repeats]) / np.maximum(counts, 1)[:, None]
+        features = head(np.column_stack([means, np.log1p(counts)]))
+        lists = Ragged.of_lengths(features.ravel(), [features.shape[1]] * len(features)).to_lists()
+        yield {**{name: block[name] for name in KEY}, "n_words": counts, "features": lists}
 
 
 def _look_up(known: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

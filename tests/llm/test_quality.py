@@ -50,7 +50,8 @@ def test_words_of_like_contexts_get_like_vectors(spark):
 
 @pytest.mark.parametrize("held_words", [20, 1000])
 def test_pooled_vectors_equal_brute_force_however_few_words_tasks_hold(spark, fine_grained, monkeypatch, held_words):
-    monkeypatch.setattr("gamesift.llm.word_vectors.TERMS_PER_BUCKET", 300)
+    monkeypatch.setattr("gamesift.llm.word_vectors.TERMS_PER_BUCKET", 30)
+    monkeypatch.setattr("gamesift.llm.word_vectors.WORDS_PER_CHUNK", 500)
     texts = [prose(number, 40, vocabulary=3 + 4 * number) for number in range(60)] + [f"{'é' * 99} " * 400]
     texts_terms = [list(map(term, text.split())) for text in texts]
     counts = Counter(own for terms in texts_terms for own in terms)
