@@ -66,8 +66,8 @@ _OVERALL = -1
 # A line of `sums` has the sum of the neighbors' index vectors, the number of neighbors and that of occurrences.
 _CONTEXTS = "bucket long, terms binary, sums binary"
 _SUMMED = (
-    "doc_id array<long>, fingerprint array<long>, sums binary, places binary, "
-    "requests array<struct<bucket: long, terms: binary>>"
+    "doc_id array<long>, fingerprint array<long>, sums binary, "
+    "requests array<struct<bucket: long, terms: binary, owners: binary>>"
 )
 
 
@@ -94,7 +94,7 @@ class TermFilter:
 class HeldVectors:
     """The sorted terms that every task holds, all shapes among them, and their vectors.
 
-    The `others` occur at most `most_joined` times each, and are joined in so many `buckets`.
+    The `others` occur at most `most_joined` times each, and are joined in `buckets` of no more words than are held.
     """
 
     terms: np.ndarray
@@ -129,12 +129,12 @@ class WordVectors:
             summed.select("block", F.inline("requests")),
             ["bucket"],
             partial(_reply, held.vectors[held.shape_rows(np.arange(math.prod(SHAPES)))]),
-            "block long, bucket long, vectors binary",
+            "block long, bucket long, owners binary, sums binary",
         )
         blocks = summed.drop("requests").unionByName(replies, allowMissingColumns=True)
         return map_partitions(
             blocks.repartition("block").sortWithinPartitions("block", "bucket"),
-            partial(_features, held.vectors.shape[1], head),
+            partial(_features, head),
             "doc_id long, fingerprint long, n_words long, features array<double>",
         )
 
@@ -297,15 +297,15 @@ def _most_frequent(table: DataFrame, limit: int) -> HeldVectors:
     vectors = Ragged.of_bytes(held["vector"].combine_chunks()).values.reshape(len(held), -1)
     others = table.where(~is_held)
     joined, most_joined = others.agg(F.count("*"), F.ifnull(F.max("count"), F.lit(0))).first()
-    buckets = math.ceil(joined / TERMS_PER_BUCKET)
+    buckets = math.ceil(joined / max(limit, 1))
     return HeldVectors(np.asarray(held["term"]), vectors, TermFilter.of(others), most_joined, buckets)
 
 
 def _sum_held(held: HeldVectors, batch: pa.RecordBatch) -> Columns:
     """One row for the batch: its texts' sums without the words that must be joined, and requests for those.
 
-    A text's sums end with its two counts of repeats and its numbers of words, all and joined. `places` tells where
-    each of the latter stands among the requested terms.
+    A text's sums end with its two counts of repeats and its number of words. A request names each occurrence's term,
+    and as its owner the text's place in the batch.
     """
     words = split_words(batch["text"], lower=False)
     codes, terms = words.codes, terms_of(words.distinct)
@@ -316,37 +316,42 @@ def _sum_held(held: HeldVectors, batch: pa.RecordBatch) -> Columns:
     vectors = decode_vectors(held.vectors[np.where(is_held, rows, held.shape_rows(terms))])
     vectors[is_joined] = 0
     joined = codes.where(is_joined[codes.values]).look_up(terms)
-    wanted, places = np.unique(joined.values, return_inverse=True)
+    order = np.argsort(joined.values)
+    wanted, owners = joined.values[order], joined.owners()[order]
+    stretches = _by_bucket(wanted, held.buckets)
     sums = [vectors.take(own, axis=0).sum(axis=0) for own in codes]
     return {
         **{name: [batch[name].to_pylist()] for name in KEY},
-        "sums": [pack(np.column_stack([sums, *repeats, codes.lengths, joined.lengths]))],
-        "places": [pack(places)],
-        "requests": [[(bucket, pack_sorted(wanted[own])) for bucket, own in _by_bucket(wanted, held.buckets)]],
+        "sums": [pack(np.column_stack([sums, *repeats, codes.lengths]))],
+        "requests": [[(bucket, pack_sorted(wanted[own]), pack(owners[own])) for bucket, own in stretches]],
     }
 
 
 def _reply(shape_vectors: np.ndarray, stored: pa.RecordBatch, requests: Batches) -> Iterator[Columns]:
-    """The vector of each term that is asked of a bucket, or that of its shape if it passed the filter by chance."""
+    """Per text, the sum of the vectors asked of a bucket. A term that passed the filter by chance has its shape's."""
     stored = stored.sort_by("term")
     known, vectors = np.asarray(stored["term"]), Ragged.of_bytes(stored["vector"]).values.reshape(len(stored), -1)
+
+    def answer(terms: np.ndarray, owners: np.ndarray) -> tuple[bytes, bytes]:
+        rows, is_known = _look_up(known, terms)
+        found = np.where(is_known[:, None], vectors[rows], shape_vectors[terms & SHAPE_BITS])[np.argsort(owners)]
+        owners, counts = np.unique(owners, return_counts=True)
+        return pack_sorted(owners), pack(np.add.reduceat(decode_vectors(found), offsets_of(counts)[:-1], dtype="i8"))
+
     for batch in requests:
-        asked = [unpack_sorted(packed) for packed in batch["terms"].to_pylist()]
-        rows, is_known = _look_up(known, terms := np.concatenate(asked))
-        found = np.where(is_known[:, None], vectors[rows], shape_vectors[terms & SHAPE_BITS])
-        replies = Ragged.of_lengths(found.ravel(), [len(own) * found.shape[1] for own in asked])
-        yield {"block": batch["block"], "bucket": batch["bucket"], "vectors": replies.to_binary()}
+        asked = zip(batch["terms"].to_pylist(), batch["owners"].to_pylist())
+        owners, sums = zip(*(answer(unpack_sorted(terms), unpack(owners)) for terms, owners in asked))
+        yield {"block": batch["block"], "bucket": batch["bucket"], "owners": owners, "sums": sums}
 
 
-def _features(vector_bytes: int, head: Head, batches: Batches) -> Iterator[Columns]:
-    """Add the vectors in the replies that follow each block to its sums, and turn those into means."""
+def _features(head: Head, batches: Batches) -> Iterator[Columns]:
+    """Add the replies that follow each block to its sums, and turn those into means."""
     for _, parts in in_groups(batches, ["block"]):
-        rows = pa.concat_batches(list(parts))
-        (block,) = rows[:1].to_pylist()
+        block, *replies = (row for part in parts for row in part.to_pylist())
         sums = unpack(block["sums"]).reshape(len(block["doc_id"]), -1)
-        totals, repeats, counts = sums[:, :-4], sums[:, -4:-2], sums[:, -2]
-        vectors = decode_vectors(Ragged.of_bytes(rows["vectors"][1:]).values.reshape(-1, vector_bytes))
-        totals += [vectors[own].sum(axis=0) for own in Ragged.of_lengths(unpack(block["places"]), sums[:, -1])]
+        totals, repeats, counts = sums[:, :-3], sums[:, -3:-1], sums[:, -1]
+        for reply in replies:
+            totals[unpack_sorted(reply["owners"])] += unpack(reply["sums"]).reshape(-1, totals.shape[1])
         # Components have a size of about 2, so this makes a word's vector about one long.
         means = np.column_stack([totals / (2 * totals.shape[1] ** 0.5), repeats]) / np.maximum(counts, 1)[:, None]
         features = head(np.column_stack([means, np.log1p(counts)]))
