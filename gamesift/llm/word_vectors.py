@@ -56,6 +56,7 @@ WORD_COMPONENTS, SHAPE_COMPONENTS = 4, 2
 LEVELS = (-3, -1, 1, 3)
 TERMS_PER_BUCKET = 1 << 15
 WORDS_PER_CHUNK = 1 << 22
+SIZING_SHARE = 0.125
 SLOT_BITS = 24
 
 Head = Callable[[np.ndarray], np.ndarray]
@@ -155,8 +156,7 @@ def learn_word_vectors(
         raise ValueError("four components share a byte, so the dimensions must be a positive multiple of four")
     spark, texts = docs.sparkSession, keyed_texts(docs).select("text")
     index = partial(index_components, dimensions=dimensions, seed=seed)
-    words = texts.select(F.explode(F.split(F.col("text").cast("string"), r"\s")).alias("word"))
-    buckets = math.ceil(words.agg(F.approx_count_distinct("word")).first()[0] / TERMS_PER_BUCKET)
+    buckets = _count_buckets(texts)
     with workspace(spark, "word-vectors") as work:
         parts = map_partitions(texts, partial(_sum_neighbors, index, dimensions, window, buckets), _CONTEXTS)
         # Every task has a block of overall sums, so those are spread out and added up in a later step.
@@ -198,6 +198,17 @@ def index_components(terms: np.ndarray, dimensions: int, seed: int) -> Iterator[
         yield (-1) ** number, (scramble((source ^ salt).view(np.uint64)) % dimensions).astype(np.int16)
 
 
+def _count_buckets(texts: DataFrame) -> int:
+    """Into how many buckets to divide the words, which bounds a task's memory and changes no result.
+
+    A random share of the texts has at least that share of all distinct words, on average. So a bucket has between
+    `TERMS_PER_BUCKET` words and that number divided by the share.
+    """
+    words = F.explode(F.split(F.col("text").cast("string"), r"\s")).alias("word")
+    (distinct,) = texts.sample(SIZING_SHARE, seed=0).select(words).agg(F.approx_count_distinct("word")).first()
+    return distinct // TERMS_PER_BUCKET + 1
+
+
 def _by_bucket(terms: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
     """The stretch of the sorted terms that falls in each bucket. A bucket is a range of the filter's slots."""
     homes = ((terms >> 64 - SLOT_BITS) + (1 << SLOT_BITS - 1)) * buckets >> SLOT_BITS
@@ -225,21 +236,23 @@ def _sum_neighbors(index: Index, dimensions: int, window: int, buckets: int, bat
     """The contexts of all words of a task. A chunk is summed bucket by bucket, so few lines exist at a time."""
     distances = [distance for distance in range(-window, window + 1) if distance]
     for terms, words in _chunks(batches, window):
-        counts, components = np.bincount(words + 1)[1:], list(index(terms))
-        occurrences, starts = np.argsort(words)[len(words) - counts.sum() :], offsets_of(counts)
+        counts, (signs, positions) = np.bincount(words + 1)[1:], zip(*index(terms))
         overall = np.zeros((math.prod(SHAPES) + 1, dimensions + 2), np.int64)
-        overall[-1, :-2] = sum(sign * np.bincount(positions, counts, dimensions) for sign, positions in components)
+        overall[-1, :-2] = sum(sign * np.bincount(own, counts, dimensions) for sign, own in zip(signs, positions))
         overall[-1, -1] = counts.sum()
+        occurrences = np.flatnonzero(words >= 0)
+        occurrences = np.sort(words[occurrences].astype(np.int64) << 32 | occurrences) & 0xFFFFFFFF
+        starts, positions = offsets_of(counts), np.column_stack(positions)
         for bucket, own in _by_bucket(terms, buckets):
             sums = np.zeros((own.stop - own.start, dimensions + 2), np.int32)
             sums[:, -1], places = counts[own], occurrences[starts[own.start] : starts[own.stop]]
             lines = np.repeat(np.arange(0, sums.size, sums.shape[1]), counts[own])
             for distance in distances:
-                neighbors = words[places + distance].astype(np.intp)
+                neighbors = words.take(places + distance)
                 cells, neighbors = lines[neighbors >= 0], neighbors[neighbors >= 0]
                 np.add.at(sums.ravel(), cells + dimensions, np.int32(1))
-                for sign, positions in components:
-                    np.add.at(sums.ravel(), cells + positions.take(neighbors), np.int32(sign))
+                for sign, columns in zip(signs, positions.take(neighbors, axis=0).T):
+                    np.add.at(sums.ravel(), cells + columns, np.int32(sign))
             shapes = terms[own] & SHAPE_BITS
             for shape in pd.unique(shapes):
                 overall[shape] += sums[shapes == shape].sum(axis=0)
