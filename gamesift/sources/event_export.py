@@ -71,7 +71,8 @@ def append_unseen(events: Table, pointers: Table, staged: DataFrame) -> dict[str
     """
     with Workspace(events.spark, "event-ids") as work:
         if events.exists():
-            staged = staged.join(work.keep(stored_ids(events, pointers, staged), "seen"), "event_id", "left_anti")
+            seen = work.keep(stored_ids(events, pointers, staged, work), "seen")
+            staged = staged.join(seen, "event_id", "left_anti")
         fresh = events.screen(first_deliveries(staged))
         if pointers.exists():
             pointers.append(id_pointers(fresh))

@@ -3,7 +3,8 @@
 An id may come again with any other time, so its day is unknown. A table of pointers tells it: the 64-bit hash of every
 stored id with its `event_date`, in hash buckets, sorted, and with a Bloom filter per row group. Pointers only say where
 to look, and the ids of those days decide. So the answer is exact even if two ids share a hash, or if a run stopped
-after it had written pointers and before it had written their events.
+after it had written pointers and before it had written their events. The events have Bloom filters too, so a few
+repeats do not cost a scan of their whole days.
 """
 
 from collections import defaultdict
@@ -12,9 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamesift.operators.frames import broadcast_if_small, union_all
+from gamesift.sources.scratch import Workspace
 from gamesift.sources.tables import Table
 
 MAX_PUSHED_IDS = 10_000
+MAX_PUSHED_ID_BYTES = 256
 MAX_BROADCAST_IDS = 2_000_000
 
 
@@ -39,9 +42,22 @@ def pointers_for(pointers: Table, load: DataFrame) -> DataFrame:
     return union_all([pointers.read([]), *found])
 
 
-def stored_ids(events: Table, pointers: Table, load: DataFrame) -> DataFrame:
+def stored_ids(events: Table, pointers: Table, load: DataFrame, work: Workspace) -> DataFrame:
     """Each `event_id` of the load that the table holds. The pointers are built when they are first needed."""
     if not pointers.exists():
         pointers.replace(id_pointers(events.read()))
-    days = events.partitions_of(pointers_for(pointers, load))
-    return events.read(days).select("event_id").join(load, "event_id", "left_semi")
+    found = work.keep(pointers_for(pointers, load), "pointers")
+    days = events.partitions_of(found)
+    stored = events.read(days).select("event_id")
+    suspects = load.select("event_id").join(found, F.xxhash64("event_id") == F.col("id_hash"), "left_semi")
+    return _among(stored, suspects.distinct()) if days else stored
+
+
+def _among(stored: DataFrame, ids: DataFrame) -> DataFrame:
+    """The stored rows with one of the ids: by a filter that reaches Parquet if those are few and short, else a join."""
+    few = ids.select(F.when(F.octet_length("event_id") <= MAX_PUSHED_ID_BYTES, F.hex("event_id")))
+    few = [digits for (digits,) in few.take(MAX_PUSHED_IDS + 1)]
+    if len(few) > MAX_PUSHED_IDS or None in few:
+        return stored.join(ids, "event_id", "left_semi")
+    literals = ", ".join(f"string(X'{digits}')" for digits in few)
+    return stored.where(f"event_id IN ({literals})")

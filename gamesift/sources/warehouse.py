@@ -17,6 +17,18 @@ def _by_month(column: str) -> Layout:
     return Layout("month", f"trunc({column}, 'month')")
 
 
+def _bloom_filters(column: str, row_group_bytes: int) -> dict[str, object]:
+    """Parquet options with which a lookup of thousands of values still skips the row groups that hold none."""
+    return {
+        "parquet.block.size": row_group_bytes,
+        f"parquet.bloom.filter.enabled#{column}": True,
+        f"parquet.bloom.filter.fpp#{column}": 1e-6,
+        # Sizes each filter by the values of its row group, so that a small append makes a small file.
+        "parquet.bloom.filter.adaptive.enabled": True,
+        f"parquet.bloom.filter.candidates.number#{column}": 10,
+    }
+
+
 BY_DATE = Layout("event_date")
 BY_COHORT = _by_month("install_date")
 BY_CATALOG_TABLE = Layout("bucket", "pmod(xxhash64(related_table), 32)")
@@ -26,19 +38,9 @@ LAYOUTS = {
     "ad_impressions": Layout("impression_date"),
     "cohort_cube": BY_COHORT,
     "collected_event_ids": Layout(
-        "bucket",
-        "pmod(id_hash, 16)",
-        clustered_by=["id_hash"],
-        options={
-            "parquet.block.size": 2 << 20,
-            "parquet.bloom.filter.enabled#id_hash": True,
-            "parquet.bloom.filter.fpp#id_hash": 1e-6,
-            # Sizes each filter by the ids of its row group, so that a small append makes a small file.
-            "parquet.bloom.filter.adaptive.enabled": True,
-            "parquet.bloom.filter.candidates.number#id_hash": 10,
-        },
+        "bucket", "pmod(id_hash, 16)", clustered_by=["id_hash"], options=_bloom_filters("id_hash", 2 << 20)
     ),
-    "collected_events": BY_DATE,
+    "collected_events": Layout("event_date", options=_bloom_filters("event_id", 8 << 20)),
     "column_catalog": BY_CATALOG_TABLE,
     "column_vectors": BY_CATALOG_TABLE,
     "daily_user_sketches": BY_DATE,

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from gamesift.operators.frames import literal_frame
 from gamesift.operators.metrics import sketches
 from gamesift.plans.expected import expected_sql
 from gamesift.plans.ingestion import jobs
@@ -12,6 +13,7 @@ from gamesift.plans.metrics.jobs import count_active_users, refresh_user_sketche
 from gamesift.plans.metrics.queries import active_user_ranges_run
 from gamesift.sources import event_ids
 from gamesift.sources.event_store import look_up
+from gamesift.sources.scratch import Workspace
 from tests.builders import at, event, export_line, tuples, values
 from tests.compare import assert_estimates, rows_of, run_sql
 from tests.scans import changed_partitions, files_by_partition, rows_scanned
@@ -65,6 +67,34 @@ def test_a_small_load_reads_a_small_part_of_the_stored_ids(spark, warehouse):
     assert 0 < rows_scanned(found) < 40_000
 
 
+def on_one_day(ids):
+    return ids.withColumns({"event_timestamp": F.lit(LOAD), "event_date": F.to_date(F.lit(LOAD))})
+
+
+def test_repeated_ids_are_confirmed_from_a_small_part_of_their_day(spark, warehouse):
+    def events(first: int, last: int):
+        return on_one_day(spark.range(first, last).selectExpr("md5(string(id)) AS event_id"))
+
+    table, pointers = warehouse["collected_events"], warehouse["collected_event_ids"]
+    table.append(events(0, 300_000))
+    table.append(events(300_000, 302_000))
+    with Workspace(spark, "test") as work:
+        found = event_ids.stored_ids(table, pointers, events(301_000, 304_000), work)
+        assert (found.count(), rows_scanned(found)) == (1000, 2000)
+
+
+@pytest.mark.parametrize("repeated", [["it's", "a\\b", "${x}", "\u00e9\n"], ["short", "long" * 100]])
+def test_ids_of_any_spelling_and_length_are_recognized(spark, warehouse, repeated):
+    def events(*ids: str):
+        return on_one_day(literal_frame(spark, zip(ids), "event_id string"))
+
+    table, pointers = warehouse["collected_events"], warehouse["collected_event_ids"]
+    table.append(events("old", *repeated))
+    with Workspace(spark, "test") as work:
+        found = event_ids.stored_ids(table, pointers, events("new", *repeated, *repeated), work)
+        assert values(found, "event_id") == sorted(repeated)
+
+
 @pytest.mark.parametrize("max_pushed_ids", [100, 1])
 def test_an_id_is_stored_once_whatever_its_day_and_wherever_a_run_stops(
     make_inputs, warehouse, stop_writing, monkeypatch, max_pushed_ids
