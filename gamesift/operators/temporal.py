@@ -108,22 +108,23 @@ def nearest_join(
     name: str,
     tolerance: timedelta,
     width: timedelta | None = None,
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Add to each left row, as the struct `name`, the right row nearest in time; null if none is close.
 
-    Ties go to the earlier right row, then to the lowest `tie_breakers`. Right rows near the border of a slice
-    are copied across it, so each left row finds both of its neighbors in its own slice. Slices without a left
-    row are dropped before anything is sorted, for which `left` is read twice.
+    Ties go to the earlier right row, then to the lowest `tie_breakers`. A burst is cut at its own quantiles. Every
+    slice with left rows is also given the right rows next to its borders, so each left row finds both of its neighbors
+    in its own slice. Right rows far from any left row are dropped first, for which `left` is read twice.
     """
     width = width or overlap_width(2 * tolerance)
     order = ["time_ms", *tie_breakers]
     payload = [column for column in right.columns if column not in (*keys, *order)]
-    lefts = left.withColumns({"_slice": time_slice(width), "_is_left": F.lit(True)})
     sliced = right.withColumn("_slice", slices_around(tolerance, tolerance, width))
-    near = sliced.join(lefts.select(*keys, "_slice").distinct(), [*keys, "_slice"], "left_semi")
-    rights = first_per_key(near, [*keys, "_slice", "time_ms"], order).select(
-        *keys, "_slice", "time_ms", F.struct(*order, *payload).alias("_right")
+    near = sliced.join(left.select(*keys, time_slice(width).alias("_slice")).distinct(), [*keys, "_slice"], "left_semi")
+    rights = first_per_key(near.drop("_slice"), [*keys, "time_ms"], order).select(
+        *keys, "time_ms", F.struct(*order, *payload).alias("_right")
     )
+    both = with_even_slices(union_all([left.withColumn("_is_left", F.lit(True)), rights]), keys, width, slice_rows)
     in_order = Window.partitionBy(*keys, "_slice").orderBy("time_ms", "_is_left")
     sides = {
         "_before": F.last("_right", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
@@ -133,8 +134,22 @@ def nearest_join(
     shortest = F.least(*distances.values(), F.lit(millis(tolerance)))
     nearest = F.coalesce(*(F.when(distance == shortest, F.col(side)) for side, distance in distances.items()))
     return (
-        union_all([lefts, rights])
+        union_all([both, _beyond_borders(both, keys)])
         .withColumns(sides)
         .where("_is_left")
         .select(*left.columns, nearest.alias(name))
     )
+
+
+def _beyond_borders(both: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each slice with left rows, the last `_right` before it and the first after it, as rows of that slice."""
+    by_slice = Window.partitionBy(*keys).orderBy("_slice")
+    outside = F.array(*(F.expr(f"{edge} IGNORE NULLS").over(by_slice) for edge in ("lag(_last)", "lead(_first)")))
+    return (
+        both.groupBy(*keys, "_slice")
+        .agg(F.min("_right").alias("_first"), F.max("_right").alias("_last"), F.bool_or("_is_left").alias("_has_left"))
+        .withColumn("_outside", outside)
+        .where("_has_left")
+        .select(*keys, "_slice", F.explode(F.array_compact("_outside")).alias("_right"))
+        .withColumn("time_ms", F.col("_right.time_ms"))
+    )

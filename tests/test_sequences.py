@@ -115,10 +115,12 @@ def test_asof_join_takes_the_last_strictly_earlier_row(sides, width, lookback, s
     assert tuples(joined.select("id", F.col("match.id").alias("match"))) == expected
 
 
-@pytest.mark.parametrize(("width", "tolerance"), [(1, 0), (7, 3), (7, 20), (1000, 3)])
-def test_nearest_join_breaks_ties_by_time_and_id(sides, width, tolerance):
+@pytest.mark.parametrize(
+    ("width", "tolerance", "slice_rows"), [(1, 0, 999), (7, 3, 999), (7, 20, 999), (1000, 3, 999), (1000, 20, 3)]
+)
+def test_nearest_join_breaks_ties_by_time_and_id(sides, width, tolerance, slice_rows):
     left, right, *frames = sides
-    joined = nearest_join(*frames, ["key"], ["id"], "match", ms(tolerance), ms(width))
+    joined = nearest_join(*frames, ["key"], ["id"], "match", ms(tolerance), ms(width), slice_rows)
     near = ([(abs(gap), gap, id_) for gap, id_ in partners(row, right) if abs(gap) <= tolerance] for row in left)
     expected = [(row[2], min(pairs)[2] if pairs else None) for row, pairs in zip(left, near)]
     assert tuples(joined.select("id", F.col("match.id").alias("match"))) == expected
