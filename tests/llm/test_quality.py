@@ -112,6 +112,11 @@ def test_without_examples_only_texts_without_words_are_rejected(spark):
     assert dict(model.score(documents(spark, [(1, "some words"), (2, None)])).collect()) == {1: 1, 2: 0}
 
 
+def test_texts_without_words_give_only_the_vectors_of_shapes(spark):
+    learned = learn_word_vectors(documents(spark, [(1, None), (None, ""), (3, " \n")]))
+    assert learned.table.select("count", "vector").distinct().collect() == [(None, bytes(16))]
+
+
 def test_held_out_labels_are_predicted(spark, sample_dir):
     labelled = quality_scores(spark, sample_dir).join(read_table(spark, sample_dir, "labels"), "doc_id")
     rows = labelled.where("held_out").collect()
