@@ -20,6 +20,15 @@ PASSAGE_FORMAT = "[Context %d - Source: %s, Section: %s, Relevance: %.2f]\n%s\n"
 PASSAGE_SEPARATOR = "\n---\n"
 
 
+def join_texts(rows: DataFrame, texts: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join questions, passages or contexts to the rows, without broadcasting either side.
+
+    The planner judges a table by its compressed files and takes every text for 20 bytes. Passages repeat and contexts
+    are long, so it would gather hundreds of megabytes on the driver that it believes to be a few.
+    """
+    return rows.join(texts.hint("merge"), key, how)
+
+
 def lexical_relevance(matches: DataFrame, passages: DataFrame, weight: float = 0.5) -> DataFrame:
     """Add a `relevance` that blends the vector `score` with how much of the `question` the `passage` covers.
 
@@ -45,11 +54,8 @@ def lexical_relevance(matches: DataFrame, passages: DataFrame, weight: float = 0
 
     covered = F.filter("terms", lambda term: F.array_contains("passage_words", term["word"]))
     coverage = or_zero(ratio(weight_of(covered), weight_of(F.col("terms"))))
-    return (
-        matches.withColumn("passage_words", _words("passage"))
-        .join(questions, "question_id", "left")
-        .select(*matches.columns, ((1 - weight) * F.col("score") + weight * coverage).alias("relevance"))
-    )
+    compared = join_texts(matches.withColumn("passage_words", _words("passage")), questions, "question_id", "left")
+    return compared.select(*matches.columns, ((1 - weight) * F.col("score") + weight * coverage).alias("relevance"))
 
 
 def model_relevance(matches: DataFrame, scorer: Scorer) -> DataFrame:
@@ -77,7 +83,7 @@ def assemble_contexts(questions: DataFrame, matches: DataFrame) -> DataFrame:
     contexts = matches.groupBy("question_id").agg(
         F.count("*").cast("int").alias("passages"), F.array_join(blocks["text"], PASSAGE_SEPARATOR).alias("context")
     )
-    return questions.join(contexts, "question_id", "left").fillna({"passages": 0, "context": ""})
+    return join_texts(questions, contexts, "question_id", "left").fillna({"passages": 0, "context": ""})
 
 
 def _words(text: str) -> Column:

@@ -28,6 +28,26 @@ def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
 
 
+def pack_vectors(vectors: pa.Array) -> pa.Array:
+    """Equally long vectors as their `values` other than zero, and a bit for each position that is `filled`."""
+    matrix = np.asarray(pc.list_flatten(vectors)).reshape(len(vectors), -1)
+    is_filled = matrix != 0
+    bits = np.packbits(is_filled, axis=1).view(np.int8)
+    filled = to_lists(bits.ravel(), np.full(len(bits), bits.shape[1]))
+    values = to_lists(matrix[is_filled].astype(np.float64), is_filled.sum(axis=1))
+    return pa.StructArray.from_arrays([filled, values], ["filled", "values"])
+
+
+def unpack_vectors(rows: pa.Table) -> pa.Table:
+    """Undo `pack_vectors` on `embedding`. Zeros fill it up to a multiple of eight values, which changes no score."""
+    filled, values = (np.asarray(pc.list_flatten(part)) for part in rows["embedding"].flatten())
+    is_filled = np.unpackbits(filled.view(np.uint8)).view(bool)
+    flat = np.zeros(len(is_filled))
+    flat[is_filled] = values
+    vectors = to_lists(flat, np.full(len(rows), len(flat) // len(rows)))
+    return rows.drop_columns("embedding").append_column("embedding", vectors)
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
     return matrix / np.where(lengths > 0, lengths, 1)

@@ -47,11 +47,13 @@ def exact_search(
     where: Column | None = None,
     tile_rows: int = TILE_ROWS,
     rounded: bool = False,
+    packed: bool = False,
 ) -> DataFrame:
     """Each question's k best entries in its own namespace that meet `where`; ties go to the lower id.
 
     With `namespace` None, all entries are candidates for all questions. With `rounded`, cosines are rounded to six
-    places before they are compared.
+    places before they are compared. With `packed`, the vectors are read once and travel to their tiles without their
+    zeros, which gives the same scores and pays for long vectors such as word counts.
 
     A namespace's questions and entries are hashed into blocks of about `tile_rows`, and each pair of blocks is
     a tile for one matrix product. So a large namespace spreads over many tasks, no vector is broadcast, and
@@ -62,6 +64,8 @@ def exact_search(
     if k < 1:
         raise ValueError("k must be at least 1")
     sides = {"question": questions, "entry": entries if where is None else entries.where(where)}
+    if packed:
+        sides = {side: _packed(rows, f"{side}_id", namespace) for side, rows in sides.items()}
     sides = _with_block_counts(sides, namespace, tile_rows)
 
     def tiled(side: str, other: str) -> GroupedData:
@@ -80,6 +84,8 @@ def exact_search(
     def search_tile(asked: pa.Table, stored: pa.Table) -> pa.Table:
         if len(asked) == 0 or len(stored) == 0:
             return no_matches
+        if packed:
+            asked, stored = kernels.unpack_vectors(asked), kernels.unpack_vectors(stored)
         return kernels.nearest_in_tile(asked, stored, k, metric, min_score, rounded)
 
     found = tiled("question", "entry").cogroup(tiled("entry", "question")).applyInArrow(search_tile, schema)
@@ -87,6 +93,12 @@ def exact_search(
     return best.select("question_id", "entry_id", "match_rank", "score")
 
 
+def _packed(rows: DataFrame, id_column: str, namespace: str | None) -> DataFrame:
+    pack = F.arrow_udf(kernels.pack_vectors, "struct<filled: array<tinyint>, values: array<double>>")
+    keys = [id_column] if namespace is None else [id_column, namespace]
+    return materialize(rows.select(*keys, pack("embedding").alias("embedding")), "packed-vectors")
+
+
 def _with_block_counts(sides: dict[str, DataFrame], namespace: str | None, tile_rows: int) -> dict[str, DataFrame]:
     """Give the rows of both sides their `space`, and the number of blocks that each side has in it."""
     if namespace is None:

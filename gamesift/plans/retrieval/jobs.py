@@ -14,7 +14,7 @@ from gamesift.operators.frames import join_null_safe, literal_frame, tally, unio
 from gamesift.operators.merging import delete_where, upsert
 from gamesift.operators.retrieval import catalog
 from gamesift.operators.retrieval.catalog import COLUMN_KEY
-from gamesift.operators.retrieval.context import Scorer, assemble_contexts, model_relevance, most_relevant
+from gamesift.operators.retrieval.context import Scorer, assemble_contexts, join_texts, model_relevance, most_relevant
 from gamesift.operators.retrieval.documents import markdown_sections
 from gamesift.operators.retrieval.embedding import Encoder, embed, word_hashing
 from gamesift.operators.retrieval.index import IndexSettings, VectorIndex
@@ -139,11 +139,11 @@ def search_catalog(
     asked = _question_texts(inputs, "index_space")
     encoded = embed(asked, "question", encoder or word_hashing(size), size=stored_size, normalize=False)
     sides = (rows.where(has_direction(size)) for rows in (materialize(encoded, "questions"), index))
-    tile_rows = rows_per_tile(size)
-    found = exact_search(*sides, RESCORED_MATCHES if scorer else matches, min_score, tile_rows=tile_rows, rounded=True)
-    found = found.join(index.select("entry_id", *COLUMN_KEY, F.col("content").alias("passage")), "entry_id")
+    k = RESCORED_MATCHES if scorer else matches
+    found = exact_search(*sides, k, min_score, tile_rows=rows_per_tile(size), rounded=True, packed=True)
+    found = join_texts(found, index.select("entry_id", *COLUMN_KEY, F.col("content").alias("passage")), "entry_id")
     if scorer:
-        best = most_relevant(model_relevance(found.join(asked, "question_id"), scorer), KEPT_AFTER_RESCORING)
+        best = most_relevant(model_relevance(join_texts(found, asked, "question_id"), scorer), KEPT_AFTER_RESCORING)
         found = best.withColumn("match_rank", F.col("rerank"))
     table = warehouse["question_matches"]
     kept = table.replace(found.select("question_id", *COLUMN_KEY, "match_rank", "score", "passage"))
@@ -300,7 +300,7 @@ def _question_texts(inputs: Inputs, *more: str) -> DataFrame:
 
 def _contexts(inputs: Inputs, questions: DataFrame, entries: DataFrame, matches: int, min_score: float) -> DataFrame:
     passages = entries.select("entry_id", "source", "section", "passage")
-    found = exact_search(questions, entries, matches, min_score).join(passages, "entry_id")
+    found = join_texts(exact_search(questions, entries, matches, min_score), passages, "entry_id")
     return assemble_contexts(_question_texts(inputs), found)
 
 

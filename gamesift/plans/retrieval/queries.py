@@ -119,12 +119,10 @@ def rerank_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most relevant of each question's ten nearest catalog entries, counting shared words as well."""
     questions, entries = jobs.searchable(Inputs(spark, data_dir))
     passages = entries.select("entry_id", F.concat_ws(" ", *COLUMN_KEY, "column_description").alias("passage"))
-    matches = (
-        materialize(exact_search(questions, entries, k=10), "matches")
-        .join(questions.select("question_id", F.col("body").alias("question")), "question_id")
-        .join(passages, "entry_id")
-        .withColumnRenamed("entry_id", "catalog_id")
-    )
+    matches = materialize(exact_search(questions, entries, k=10), "matches")
+    asked = questions.select("question_id", F.col("body").alias("question"))
+    matches = context.join_texts(matches, asked, "question_id")
+    matches = context.join_texts(matches, passages, "entry_id").withColumnRenamed("entry_id", "catalog_id")
     best = context.most_relevant(context.lexical_relevance(matches, passages), keep=5)
     return best.select("question_id", "catalog_id", "rerank", "relevance", "match_rank", "score")
 

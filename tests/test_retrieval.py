@@ -308,3 +308,32 @@ def test_syncing_one_table_reads_only_its_bucket_and_keeps_the_size_of_the_vecto
     assert (report["vectors_embedded"], report["vectors_after"]) == (1, 1)
     vectors = warehouse["column_vectors"].read().select("related_table", "column_type", F.size("embedding"))
     assert tuples(vectors) == [("a", "INT64", size), ("b", "STRING", size), ("c", "INT64", size)]
+
+
+def test_passages_and_contexts_are_never_gathered_for_a_broadcast(make_inputs, warehouse, capsys):
+    column = {"catalog_id": 1, "origin": "live", "related_table": "t", "column_name": "churn", "column_type": "INT64"}
+    inputs = make_inputs(
+        column_catalog=[{**column, "index_space": "s"}],
+        workspace_docs=[{"document_id": 1, "kind": "question", "index_space": "s", "body": "Which column has churn?"}],
+    )
+    with patch.object(Table, "replace", autospec=True, side_effect=Table.replace) as replace:
+        report = jobs.index_and_search(inputs, warehouse, RUN_TIME, min_score=0.1, encoder=word_counts(500))
+    assert report == {"vectors": 1, "matches": 1, "questions": 1}
+    written = {call.args[0].path: call.args[1] for call in replace.call_args_list}
+    for name in ("question_matches", "question_contexts"):
+        written[warehouse[name].path].explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan
+        assert "BroadcastHashJoin [entry_id" not in plan and "BroadcastHashJoin [question_id" not in plan
+
+
+@pytest.mark.parametrize("metric, namespace", [("cosine", "index_space"), ("euclidean", None)])
+def test_vectors_packed_without_their_zeros_get_the_same_matches(spark, metric, namespace):
+    random = np.random.default_rng(5)
+    vectors = random.normal(size=(90, 43)) * (random.random((90, 43)) < 0.3)
+    sides = vector_frame(spark, vectors[:30], "question_id"), vector_frame(spark, vectors[30:], "entry_id")
+    plain, packed = (
+        tuples(search.exact_search(*sides, k=3, metric=metric, namespace=namespace, tile_rows=20, packed=is_packed))
+        for is_packed in (False, True)
+    )
+    assert packed == plain and len(plain) == 90
