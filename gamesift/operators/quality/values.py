@@ -3,11 +3,16 @@
 Exact distinct counts of many columns in one aggregate would copy every row once per column, nulls and all.
 Here only the non-null cells are emitted and counted. Profiles, learned rules and comparisons
 then work on the distinct values, so a costly check runs once per value rather than once per row.
+
+A column of times or ids has about as many values as rows, and a plain grouping would hold all of a task's values in
+memory. So values are counted in chunks of a fixed size, and those counts are added up by as many tasks as the number
+of cells calls for.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, NumericType, StructField
@@ -19,6 +24,8 @@ from gamesift.sources.scratch import materialize
 
 VALUE_KEY = ("column_name", "number", "text")
 LARGEST_EXACT_DOUBLE = 2**53
+CHUNK_BYTES = 32 << 20
+CELLS_PER_TASK = 1 << 22
 
 TextKey = Callable[[Column], list[Column]]
 
@@ -92,7 +99,7 @@ def name_at_position(names: Sequence[str]) -> Column:
 
 
 def _counted_cells(rows: DataFrame, fields: Sequence[StructField], describe: TextKey) -> DataFrame:
-    """Numbers and texts are counted apart. They read different columns, and flat arrays explode fastest."""
+    """Numbers and texts are counted apart. They read different columns, and numbers make shorter keys."""
     numbers, texts = {}, {}
     for field in fields:
         value = exact_column(field.name)
@@ -106,18 +113,49 @@ def _counted_cells(rows: DataFrame, fields: Sequence[StructField], describe: Tex
         else:
             texts[field.name] = value.cast("string")
 
-    row_marker, no_text, occurrences = F.lit(0.0), F.lit(None).cast("string"), F.count("*").alias("occurrences")
+    row_marker, no_text, row_count = F.lit(0.0), F.lit(None).cast("string"), rows.count()
     counted_numbers = (
-        filled_cells(rows, [*numbers.values(), row_marker])
-        .groupBy("position", F.col("cell").alias("number"))
-        .agg(occurrences)
-        .select(name_at_position(list(numbers)), "number", "occurrences")
+        _counts_per_chunk(rows, [*numbers.values(), row_marker], "double")
+        .transform(_added_up, row_count * len(numbers))
+        .select(name_at_position(list(numbers)), F.col("cell").alias("number"), "occurrences")
     )
     counted_texts = (
-        filled_cells(rows, [*texts.values(), no_text])
-        .select(name_at_position(list(texts)), "cell")
-        .groupBy("column_name", *describe(F.col("cell")))
-        .agg(occurrences)
+        _counts_per_chunk(rows, [*texts.values(), no_text], "string")
+        .select(name_at_position(list(texts)), "cell", "occurrences")
+        .select("column_name", *describe(F.col("cell")), "occurrences")
+        .transform(_added_up, row_count * len(texts))
         .withColumn("number", F.when(F.col("column_name").isin(list(numbers)), F.col("text").cast("double")))
     )
     return union_all([counted_numbers, counted_texts])
+
+
+def _counts_per_chunk(rows: DataFrame, values: Sequence[Column], cell_type: str) -> DataFrame:
+    """Like `filled_cells`, but equal cells within about `CHUNK_BYTES` of rows make one row with their `occurrences`."""
+
+    def count_chunk(chunk: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for position, column in enumerate(pa.Table.from_batches(chunk).columns):
+            if column.null_count < len(column):
+                cells, occurrences = column.drop_null().value_counts().flatten()
+                positions = pa.repeat(pa.scalar(position, pa.int32()), len(cells))
+                yield pa.record_batch({"position": positions, "cell": cells, "occurrences": occurrences})
+
+    def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, held = [], 0
+        for batch in batches:
+            chunk.append(batch)
+            held += batch.nbytes
+            if held >= CHUNK_BYTES:
+                yield from count_chunk(chunk)
+                chunk, held = [], 0
+        if chunk:
+            yield from count_chunk(chunk)
+
+    cells = rows.select(*(value.alias(f"cell_{position}") for position, value in enumerate(values)))
+    return cells.mapInArrow(count_chunks, f"position int, cell {cell_type}, occurrences bigint")
+
+
+def _added_up(counts: DataFrame, cells: int) -> DataFrame:
+    """Sum the `occurrences` of equal rows. A task gets about `CELLS_PER_TASK` values even if all cells differ."""
+    key = [exact_column(name) for name in counts.columns if name != "occurrences"]
+    spread = counts.repartition(cells // CELLS_PER_TASK + 1, *key)
+    return spread.groupBy(*key).agg(total("occurrences").alias("occurrences"))

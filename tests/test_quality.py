@@ -1,5 +1,6 @@
 import bisect
 import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -177,3 +178,16 @@ def test_the_estimated_profile_is_close_to_the_exact_one(request, spark, data):
             first, last = bisect.bisect_left(numbers, median) + 1, bisect.bisect_right(numbers, median)
             leeway = 0.01 * len(numbers) + 1
             assert first - leeway <= len(numbers) / 2 <= last + leeway
+
+
+def test_values_that_all_differ_are_counted_in_chunks_and_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr("gamesift.operators.quality.values.CHUNK_BYTES", 1, raising=False)
+    monkeypatch.setattr("gamesift.operators.quality.values.CELLS_PER_TASK", 5000, raising=False)
+    odd = "double(get(array('0.0', '-0.0', 'NaN'), int(id % 4))) AS odd"
+    rows = spark.range(0, 24_000, 1, 1).selectExpr("double(id) AS time", odd, "string(id % 2) AS side")
+    counts = count_values(rows, rows.columns).frame.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in counts).values()) <= 5000
+    times = sorted((row.number, row.occurrences) for row in counts if row.column_name == "time")
+    assert times == [(time, 1) for time in range(24_000)]
+    others = [(row.text or str(row.number), row.occurrences) for row in counts if row.column_name in ("odd", "side")]
+    assert sorted(others) == [("0", 12_000), ("0.0", 12_000), ("1", 12_000), ("nan", 6000)]
