@@ -27,12 +27,23 @@ def names_users(columns: Sequence[str]) -> bool:
     return bool(_subjects(columns) or _lists(columns))
 
 
-def census(rows: DataFrame, users: DataFrame, partition: Column) -> DataFrame:
+def nameless_except(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """Blank every `distinct_id` but those of these distinct users, who must be few enough to broadcast.
+
+    A count per user then has one group for everyone else, instead of shuffling a row for each of them.
+    """
+    kept = F.broadcast(users.select(F.col("distinct_id").alias("_kept")))
+    matched = rows.join(kept, F.col("distinct_id") == F.col("_kept"), "left")
+    return matched.withColumn("distinct_id", F.col("_kept")).drop("_kept")
+
+
+def census(rows: DataFrame, users: DataFrame, partition: Column, can_broadcast: bool = False) -> DataFrame:
     """One row: the number of `rows`, how many of these distinct `users` they name, and in which `partitions`."""
     lists = (F.coalesce(listed, F.array()) for listed in _lists(rows.columns).values())
     ids = F.concat(F.array(*_subjects(rows.columns)), *lists)
+    mentions = rows.select(partition.alias("partition"), F.posexplode_outer(ids).alias("place", "distinct_id"))
     named = (
-        rows.select(partition.alias("partition"), F.posexplode_outer(ids).alias("place", "distinct_id"))
+        (nameless_except(mentions, users) if can_broadcast else mentions)
         .groupBy("partition", "distinct_id")
         .agg(F.count_if(or_zero("place") == 0).alias("rows"))
         .join(users.select("distinct_id", F.col("distinct_id").alias("found")), "distinct_id", "left")

@@ -12,7 +12,7 @@ from gamesift.functions.numbers import total
 from gamesift.functions.times import instant, utc, within
 from gamesift.operators.erasure import ledger as tickets
 from gamesift.operators.erasure.ledger import NOT_STARTED, PENDING
-from gamesift.operators.erasure.mentions import census, names_users
+from gamesift.operators.erasure.mentions import census, nameless_except, names_users
 from gamesift.operators.erasure.requests import advertising_ids, extract_requests, is_request, message_date
 from gamesift.operators.filters import are_few
 from gamesift.operators.frames import join_null_safe, literal_frame, tally, union_all
@@ -180,7 +180,10 @@ def erase_due_users(inputs: Inputs, warehouse: Warehouse) -> Report:
     users = materialize(due.select("distinct_id").distinct(), "due-users")
     footprint = warehouse["erasure_footprint"]
     with Workspace(inputs.spark, "erasure") as work:
-        user_days = work.keep(warehouse["event_log"].read().groupBy("event_date", "distinct_id").count(), "user-days")
+        events = warehouse["event_log"].read().select("event_date", "distinct_id")
+        if are_few(users):
+            events = nameless_except(events, users)
+        user_days = work.keep(events.groupBy("event_date", "distinct_id").count(), "user-days")
         footprint.replace(tickets.erasure_footprint(user_days, users))
         erased = users.join(user_days, "distinct_id", "left").groupBy("distinct_id")
         warehouse["erased_users"].append_new(erased.agg(total("count").alias("events_deleted")), ["distinct_id"])
@@ -206,11 +209,11 @@ def _sweep(table: Table, users: DataFrame, in_place: bool) -> tuple[int, int, in
 
     Returns the rows before, deleted and after, and how many of the users the table named.
     """
-    before = after = census(table.read(), users, table.layout.value).first()
+    before = after = census(table.read(), users, table.layout.value, in_place).first()
     if before.users:
         partitions = before.partitions if table.layout.partition else None
         table.replace(table.read(partitions), partitions, is_gathered=in_place)
-        after = census(table.read(), users, table.layout.value).first()
+        after = census(table.read(), users, table.layout.value, in_place).first()
     if after.users:
         raise RuntimeError(f"{table.path} still names {after.users} of the users who are due")
     return before.rows, before.rows - after.rows, after.rows, before.users

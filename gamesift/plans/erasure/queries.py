@@ -16,6 +16,7 @@ from gamesift.plans.ingestion import jobs as ingestion
 from gamesift.plans.metrics import jobs as metrics
 from gamesift.plans.snapshot import HISTORY_START, NOW, trial_run
 from gamesift.sources.inputs import Inputs
+from gamesift.sources.warehouse import Warehouse
 
 # The raw table or the query whose rows a stored table holds, where their names differ.
 CONTENTS = {
@@ -93,12 +94,11 @@ def erasure_sweep_run(spark: SparkSession, data_dir: str, *, now: datetime = NOW
     builds = {
         "log": ingestion.take_in_events,
         "suspects": partial(fraud.rebuild_suspects, run_time=now),
+        "losses": metrics.find_state_losses,
+        "days": _build_days_and_dimension,
+        "summary": metrics.refresh_event_summary,
         "export": partial(ingestion.collect_events, start=HISTORY_START, end=now),
         "ads": ingestion.collect_ad_reports,
-        "days": metrics.build_player_daily,
-        "summary": metrics.refresh_event_summary,
-        "losses": metrics.find_state_losses,
-        "dimension": metrics.build_player_dimension,
         "users": ingestion.store_user_tables,
     }
     concurrently(spark, {name: partial(build, inputs, warehouse) for name, build in builds.items()})
@@ -126,3 +126,9 @@ def erasure_completion_run(spark: SparkSession, data_dir: str, *, now: datetime
         "pending_systems",
         "is_request_completed",
     )
+
+
+def _build_days_and_dimension(inputs: Inputs, warehouse: Warehouse) -> None:
+    """The dimension follows from the stored days, so the log is rolled up only once."""
+    metrics.build_player_daily(inputs, warehouse)
+    metrics.build_player_dimension(inputs, warehouse, from_rollup=True)

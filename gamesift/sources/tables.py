@@ -57,9 +57,10 @@ class Layout:
         return F.expr(self.derived_from or self.partition or "NULL::int")
 
     def gather(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition together so that it makes few files, yet split one that is too large for a task."""
-        if self.clustered_by:
-            return rows.repartitionByRange(self.partition, *self.clustered_by)
+        """Bring each partition together so that it makes few files, yet split one that is too large for a task.
+
+        Clustered rows are sorted file by file. A shuffle into ranges would compute them twice, first to sample them.
+        """
         return rows.hint("rebalance", self.partition) if self.partition else rows
 
 

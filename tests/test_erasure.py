@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from gamesift.operators import filters
+from gamesift.operators.erasure.mentions import census
+from gamesift.operators.frames import literal_frame
 from gamesift.parallel import concurrently
 from gamesift.plans.alerts.jobs import detect_anomalies
 from gamesift.plans.erasure import jobs
@@ -258,3 +260,12 @@ def test_an_erased_user_is_in_no_file_of_any_table_even_after_all_are_built_agai
     assert values(warehouse["erasure_ledger"].read(), "warehouse_status") == ["completed"]
     build()
     assert not tables_naming("leaver")
+
+
+@pytest.mark.parametrize("can_broadcast", [True, False])
+def test_a_census_counts_every_row_once_and_only_the_given_users(spark, can_broadcast):
+    losses = [(1, "a", "b"), (1, "a", "b"), (2, "kept", None), (2, None, None), (3, "other", "a")]
+    rows = literal_frame(spark, losses, "day int, distinct_id_before string, distinct_id_after string")
+    users = literal_frame(spark, zip(["a", "b", "absent", None]), "distinct_id string")
+    found = census(rows, users, rows["day"], can_broadcast).first()
+    assert (found.rows, found.users, sorted(found.partitions)) == (5, 2, [1, 3])

@@ -54,6 +54,22 @@ def test_a_narrow_lookup_reads_a_small_part_of_a_large_day(spark, warehouse, nam
     assert rows_scanned(of_name) < 30_000 and 0 < rows_scanned(of_user) < 13_000
 
 
+@pytest.mark.parametrize("name", ["event_log", "event_daily_summary"])
+def test_a_clustered_write_computes_its_rows_once(spark, warehouse, name):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    day = spark.range(1000).selectExpr(
+        "id AS event_id", f"DATE '{TODAY}' AS event_date", "'merge' AS mp_event_name", "string(id % 7) AS distinct_id"
+    )
+    assert warehouse[name].replace(day.mapInArrow(counting, day.schema)) == 1000
+    assert computed.value == 1000
+
+
 def test_a_small_load_reads_a_small_part_of_the_stored_ids(spark, warehouse):
     def events(first: int, last: int):
         ids = F.format_string("id%d", "id").alias("event_id")
